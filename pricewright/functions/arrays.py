@@ -1,35 +1,23 @@
-"""Statistics of a short array of doubles: a row's earlier prices, or a model's members."""
+"""Statistics of a short array of doubles: a row's earlier prices, or a model's members.
 
-from __future__ import annotations
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+Lambdas over arrays are interpreted, not compiled, so these take plain column names and do as
+little as possible per element.
+"""
 
-
-def _mean_sql(values: str) -> str:
-    return f"aggregate({values}, 0D, (total, x) -> total + x) / size({values})"
+from __future__ import annotations
 
 
-def array_mean(values: str) -> Column:
-    """The mean of the array column ``values``: null if it is empty, exact for equal values."""
-    return F.expr(
-        f"""CASE WHEN array_min({values}) = array_max({values}) THEN array_min({values})
-                 WHEN size({values}) > 0 THEN {_mean_sql(values)} END"""
-    )
+def array_mean(values: str) -> str:
+    """SQL for the mean of the array ``values``: null if it is empty, exact for equal values."""
+    mean = f"try_divide(aggregate({values}, 0D, (total, x) -> total + x), size({values}))"
+    return f"greatest(array_min({values}), least(array_max({values}), {mean}))"
 
 
-def array_deviation(values: str, *, sample: bool) -> Column:
-    """The sample or population deviation of the array column ``values``.
+def array_deviation(values: str, mean: str, *, sample: bool) -> str:
+    """SQL for the sample or population deviation of ``values`` about their :func:`array_mean`.
 
-    It is exactly 0 for equal values and null if there are too few. Values are measured from the
-    first one, which keeps small spreads of large prices precise.
+    It is exactly 0 for equal values, and null if there are too few.
     """
-    freedom = f"(size({values}) - {int(sample)})"
-    offset = f"(x - {values}[0])"
-    squares = f"aggregate({values}, 0D, (total, x) -> total + {offset} * {offset})"
-    squared_sum = f"aggregate({values}, 0D, (total, x) -> total + {offset}, s -> s * s)"
-    return F.expr(
-        f"""CASE WHEN {freedom} > 0
-                 THEN sqrt(greatest({squares} - {squared_sum} / size({values}), 0D) / {freedom})
-            END"""
-    )
+    squares = f"aggregate({values}, 0D, (total, x) -> total + pow(x - {mean}, 2D))"
+    freedom = f"size({values}) - {int(sample)}"
+    return f"IF({freedom} > 0, sqrt({squares} / ({freedom})), NULL)"

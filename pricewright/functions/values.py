@@ -25,9 +25,9 @@ def is_finite(name: str) -> Column:
     return F.expr(f"coalesce(abs({quoted(name)}) < double('inf'), false)")
 
 
-def truncate(value: Column) -> Column:
-    """Cut off the fraction, toward zero, without the overflow of a cast to an integer."""
-    return value - value % 1
+def truncate(name: str) -> str:
+    """SQL that cuts off a column's fraction, toward zero. Huge doubles have none to begin with."""
+    return f"IF(abs({name}) < 1e18, double(bigint({name})), {name})"
 
 
 def to_cents(value: Column) -> Column:

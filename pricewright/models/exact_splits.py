@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricewright.operators.ranking import top_rows
-from pricewright.runtime import broadcast_if_small, materialize
+from pricewright.runtime import as_lookup, materialize
 from pricewright.trees.exact_search import TIE_TOLERANCE
 
 _BUCKET = "int(signum(value) * (floor(log2(greatest(abs(value), 1e-46)) * 64) + 10000))"
@@ -62,7 +62,7 @@ def best_splits(rows: DataFrame, node: Sequence[str], criterion: Criterion) -> D
     promising = materialize(_promising_buckets(values, node, criterion))
     in_bucket = f"OVER (PARTITION BY {', '.join(bucket)}, missing_left ORDER BY value)"
     splits = (
-        values.join(broadcast_if_small(promising, promising.count()), bucket)
+        values.join(as_lookup(promising, promising.count()), bucket)
         .groupBy(*promising.columns, "value")
         .agg(F.count("*").alias("n"), F.sum("target").alias("total"))
         .selectExpr(

@@ -12,14 +12,9 @@ from pricewright.functions.bands import forecast_band, intervals
 from pricewright.functions.metrics import MACHINE_EPSILON
 from pricewright.models import reports
 from pricewright.models.fitting import FIT_COST, HOLDOUT, SCORING, fit_and_report
-from pricewright.operators.features import (
-    ForecastInputs,
-    configured_bars,
-    feature_rows,
-    with_features,
-)
+from pricewright.operators.features import ForecastInputs, feature_rows, with_features
 from pricewright.operators.history import as_known_at
-from pricewright.operators.recipes import apply_recipes
+from pricewright.operators.recipes import apply_recipes, configured_bars
 from pricewright.operators.series import SeriesFrame
 
 BOOTSTRAP_RESAMPLES = 100
@@ -67,7 +62,7 @@ def replay_forecasts(inputs: ForecastInputs, months: Sequence[date]) -> DataFram
 
     The reference month is one more key column, so all months are trained in a single job.
     """
-    bars, reach = configured_bars(inputs.prices, inputs.plan, inputs.month)
+    bars, reach = configured_bars(inputs.prices, inputs.models, inputs.month)
     cost = FIT_COST * len(months)
     prepared = apply_recipes(as_known_at(bars, months), inputs.models, reach, cost=cost)
     trials = inputs.models.withColumn("snapshot_dt", F.explode(F.lit(list(months))))

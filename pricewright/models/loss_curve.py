@@ -14,7 +14,7 @@ from pricewright.models.fitting import fit_in_groups
 from pricewright.operators.features import split_rows
 from pricewright.operators.series import SeriesFrame
 from pricewright.operators.specs import MODEL_KEY
-from pricewright.runtime import broadcast_if_small, materialize
+from pricewright.runtime import as_lookup, materialize
 from pricewright.trees.exact_search import MIN_GAIN
 
 _CRITERION = Criterion(penalty=1.0, min_leaf_rows=1, min_gain=MIN_GAIN)
@@ -76,4 +76,4 @@ def _add_tree(rows: DataFrame, deepest: int) -> DataFrame:
 
 def _lookup(table: DataFrame) -> DataFrame:
     computed = materialize(table)
-    return broadcast_if_small(computed, computed.count())
+    return as_lookup(computed, computed.count())

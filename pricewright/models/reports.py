@@ -133,13 +133,12 @@ STORED_MODEL = Report(
 
 def with_member_spread(predictions: DataFrame) -> DataFrame:
     """Replace ``members`` by their number, ``member_mean`` and population deviation ``sigma``."""
-    return predictions.withColumns(
-        {
-            "n_members": F.size("members"),
-            "member_mean": array_mean("members"),
-            "sigma": array_deviation("members", sample=False),
-        }
-    ).drop("members")
+    sigma = array_deviation("members", "member_mean", sample=False)
+    return (
+        predictions.selectExpr("*", f"{array_mean('members')} AS member_mean")
+        .selectExpr("*", "size(members) AS n_members", f"{sigma} AS sigma")
+        .drop("members")
+    )
 
 
 def mean_attributions(sums: DataFrame) -> DataFrame:

@@ -10,23 +10,30 @@ from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from pricewright.functions.arrays import array_deviation, array_mean
-from pricewright.operators import history
 from pricewright.operators.calendar import with_calendar_counts
 from pricewright.operators.indicators import IndicatorSpine
-from pricewright.operators.recipes import Reach, apply_recipes
+from pricewright.operators.recipes import Reach, apply_recipes, configured_bars
 from pricewright.operators.series import SeriesFrame
 from pricewright.operators.specs import MODEL_KEY, accepted
-from pricewright.runtime import concurrently
+from pricewright.runtime import as_lookup
 
 HOLDOUT_ROWS = 6
 FEATURE_COST = 4.0
 
+
+def _labels_in_window(length: str) -> str:
+    """SQL for the ``length`` labels that end ``first_lag`` rows before the current one."""
+    return f"slice(earlier, 1 - first_lag - {length}, {length})"
+
+
+# NaN is greater than any number, so a maximum shows at little cost whether a label is missing.
 _WIDEST_WINDOW = "greatest(first_window, second_window, 1)"
 _HAS_PRICE_FEATURES = f"""
-    (label IS NOT NULL OR row_kind = 'future')
-    AND size(earlier) - first_lag + 1 >= {_WIDEST_WINDOW}
-    AND NOT isnan(array_max(slice(earlier, first_lag, {_WIDEST_WINDOW})))
-    AND forall(price_lags, n -> NOT isnan(get(earlier, n - 1)))"""
+    CASE WHEN label IS NULL AND row_kind != 'future' THEN false
+         WHEN size(earlier) - first_lag + 1 < {_WIDEST_WINDOW} THEN false
+         WHEN NOT isnan(array_max(earlier)) THEN true
+         ELSE NOT isnan(array_max({_labels_in_window(_WIDEST_WINDOW)}))
+              AND forall(price_lags, n -> NOT isnan(element_at(earlier, -n))) END"""
 
 # The values of a plan's ``feature_names``, in the same order.
 _FEATURES = """
@@ -35,7 +42,7 @@ _FEATURES = """
         IF(use_holidays, array(double(holidays)), array()),
         IF(use_weekends, array(double(weekends)), array()),
         transform(flag_months, m -> IF(month(dt) = m, 1D, 0D)),
-        transform(price_lags, n -> earlier[n - 1]),
+        transform(price_lags, n -> element_at(earlier, -n)),
         IF(first_window IS NULL, array(),
            array(first_mean, first_std, array_min(first_values), array_max(first_values))),
         IF(second_window IS NULL, array(), array(second_mean, second_std)),
@@ -76,19 +83,9 @@ class ForecastInputs:
         return replace(self, plan=self.plan.join(keys, keys.columns, "left_anti"))
 
 
-def configured_bars(prices: DataFrame, plan: DataFrame, month: date) -> tuple[SeriesFrame, Reach]:
-    """The ordered bars of the series in the plan, and how far its accepted models look."""
-    bars, reach = concurrently(
-        prices.sparkSession,
-        lambda: history.ordered_bars(prices.join(plan, "grain_id", "left_semi"), month),
-        lambda: Reach.of(accepted(plan)),
-    )
-    return bars, reach
-
-
 def feature_rows(inputs: ForecastInputs, cost: float = FEATURE_COST) -> SeriesFrame:
     """The rows of :func:`with_features` for every accepted model, from raw bars."""
-    bars, reach = configured_bars(inputs.prices, inputs.plan, inputs.month)
+    bars, reach = configured_bars(inputs.prices, inputs.models, inputs.month)
     return with_features(apply_recipes(bars, inputs.models, reach, cost=cost), inputs, reach)
 
 
@@ -111,7 +108,7 @@ def with_features(prepared: SeriesFrame, inputs: ForecastInputs, reach: Reach) -
     return (
         prepared.windowed(reach.back, lambda rows, w: _with_earlier_labels(rows, w, reach.back))
         .where(F.expr(_HAS_PRICE_FEATURES) & has_indicators)
-        .numbered(["seq"], "row_no")
+        .numbered(prepared.order, "row_no")
         .with_totals(n_labelled=F.count("label"), last_seq=F.max("seq"))
         .transform(lambda rows: _assemble(rows, prepared.key, inputs))
     )
@@ -142,7 +139,7 @@ def feature_values(rows: DataFrame, *columns: str) -> DataFrame:
 def name_features(numbered: DataFrame, models: DataFrame) -> DataFrame:
     """Add the ``feature`` name to rows that have a model key and a ``feature_no``."""
     return (
-        numbered.join(models.select(*MODEL_KEY, "feature_names"), list(MODEL_KEY))
+        numbered.join(as_lookup(models.select(*MODEL_KEY, "feature_names")), list(MODEL_KEY))
         .withColumn("feature", F.expr("feature_names[feature_no - 1]"))
         .drop("feature_names")
     )
@@ -165,30 +162,23 @@ def exclude_features(
 
 
 def _with_earlier_labels(rows: DataFrame, window: WindowSpec, reach: int) -> DataFrame:
-    """``earlier[n - 1]`` is the label n rows back. NaN holds the place of a missing one."""
+    """``earlier`` ends with the label one row back. NaN holds the place of a missing one."""
     labels = F.collect_list(F.expr("coalesce(label, double('nan'))"))
-    return rows.withColumn("earlier", F.reverse(labels.over(window.rowsBetween(-reach, -1))))
+    return rows.withColumn("earlier", labels.over(window.rowsBetween(-reach, -1)))
 
 
 def _assemble(rows: DataFrame, key: Sequence[str], inputs: ForecastInputs) -> DataFrame:
     with_months = inputs.spine.attach(
         with_calendar_counts(rows, inputs.holidays), F.col("first_lag"), "left"
     )
+    windows = ("first", "second")
+    values = (f"{_labels_in_window(f'{w}_window')} AS {w}_values" for w in windows)
+    means = (f"{array_mean(f'{w}_values')} AS {w}_mean" for w in windows)
+    stds = (f"{array_deviation(f'{w}_values', f'{w}_mean', sample=True)} AS {w}_std" for w in windows)
     return (
-        with_months.selectExpr(
-            "*",
-            "slice(earlier, first_lag, first_window) AS first_values",
-            "slice(earlier, first_lag, second_window) AS second_values",
-            f"int(n_labelled - {inputs.holdout_rows}) AS n_train",
-        )
-        .withColumns(
-            {
-                "first_mean": array_mean("first_values"),
-                "first_std": array_deviation("first_values", sample=True),
-                "second_mean": array_mean("second_values"),
-                "second_std": array_deviation("second_values", sample=True),
-            }
-        )
+        with_months.selectExpr("*", *values, f"int(n_labelled - {inputs.holdout_rows}) AS n_train")
+        .selectExpr("*", *means)
+        .selectExpr("*", *stds)
         .selectExpr(
             *key,
             "seq",

@@ -9,11 +9,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricewright.functions.dates import months_until
-from pricewright.operators.series import SeriesFrame
+from pricewright.operators.series import SeriesFrame, SeriesSizes
+from pricewright.sources import schemas
 
 # Conflicting bars of one date all stay, so their values complete the order.
 BAR_ORDER = ("dt", "v_mean", "v_low", "v_high", "v_std", "v_count")
 BAR_RANGES = ("v_low", "v_high", "v_std")
+# A bar of one price has no sample deviation. This makes it 0.
+REPAIRED_DEVIATION = "IF(v_count = 1, 0D, v_std)"
 
 
 def identified(prices: DataFrame) -> DataFrame:
@@ -26,16 +29,30 @@ def known_before(prices: DataFrame, month: date) -> DataFrame:
     return identified(prices).where(F.col("dt") < F.lit(month))
 
 
-def distinct_bars(prices: DataFrame, month: date, fan_out: int = 1) -> SeriesFrame:
-    """The bars before ``month``, rows that are equal in every column counting once."""
-    series = SeriesFrame.measure(known_before(prices, month))
-    return series.colocated(fan_out=fan_out).transform(lambda bars: bars.distinct())
+def measured_bars(prices: DataFrame, month: date) -> SeriesFrame:
+    """The bars before ``month``, with those of long series set apart."""
+    known = known_before(prices, month)
+    return SeriesFrame.split(known, SeriesSizes.count(known))
+
+
+def without_copies(bars: SeriesFrame, fan_out: int = 1) -> SeriesFrame:
+    """Count rows that are equal in every column once, then drop the columns no model reads.
+
+    ``fan_out`` is the number of rows that each bar will become, for sizing the partitions.
+    """
+    unread = [name for name in schemas.BARS if name not in ("grain_id", *BAR_ORDER)]
+    return bars.colocated(fan_out=fan_out).transform(lambda rows: rows.distinct().drop(*unread))
+
+
+def in_order(bars: SeriesFrame) -> SeriesFrame:
+    """Number each series' bars from 1, as ``seq``."""
+    return bars.numbered(BAR_ORDER)
 
 
 def ordered_bars(prices: DataFrame, month: date, fan_out: int = 1) -> SeriesFrame:
-    """The distinct bars before ``month``, numbered from 1 by ``seq`` within their series."""
-    numbered = distinct_bars(prices, month, fan_out).numbered(BAR_ORDER)
-    return numbered.transform(lambda bars: bars.select("grain_id", "seq", *BAR_ORDER))
+    """The distinct bars before ``month``, numbered within their series."""
+    distinct = without_copies(measured_bars(prices, month), fan_out)
+    return in_order(distinct).transform(lambda bars: bars.select("grain_id", "seq", *BAR_ORDER))
 
 
 def as_known_at(bars: SeriesFrame, months: Sequence[date]) -> SeriesFrame:
@@ -46,16 +63,11 @@ def as_known_at(bars: SeriesFrame, months: Sequence[date]) -> SeriesFrame:
     ).keyed_by("snapshot_dt", *bars.key)
 
 
-def repaired_deviation() -> Column:
-    """``v_std``, but 0 for a bar of one price, whose sample deviation is undefined."""
-    return F.expr("IF(v_count = 1, 0D, v_std)")
-
-
 def with_neighbours(bars: SeriesFrame) -> SeriesFrame:
     """Add ``previous_dt`` and ``is_last``, which let each bar generate the rows next to it."""
     return (
         bars.windowed(1, lambda rows, w: rows.withColumn("previous_dt", F.lag("dt").over(w)))
-        .with_totals(n_bars=F.max("seq"))
+        .with_totals(n_bars=F.count("dt"))
         .transform(lambda rows: rows.selectExpr("*", "seq = n_bars AS is_last").drop("n_bars"))
     )
 
@@ -88,15 +100,15 @@ def insert_anchors(bars: DataFrame) -> DataFrame:
     )
 
 
-def append_future(bars: DataFrame) -> DataFrame:
-    """Add a ``future`` row without prices for each of the ``horizon`` months after the last bar."""
-    columns = {name: f"IF(step = 0, {name}, NULL)" for name in ("v_mean", *BAR_RANGES, "v_count")}
+def append_future(bars: DataFrame, months: int) -> DataFrame:
+    """Add a ``future`` row without prices for each ``step`` of 1 to ``months`` after the last bar."""
+    columns = {name: f"IF(step = 0, {name}, NULL)" for name in ("v_mean", *BAR_RANGES)}
     columns["dt"] = "IF(step = 0, dt, add_months(dt, step))"
     columns["row_kind"] = "IF(step = 0, row_kind, 'future')"
     return (
-        bars.selectExpr("*", "explode(sequence(0, IF(is_last, horizon, 0))) AS step")
+        bars.selectExpr("*", f"explode(sequence(0, IF(is_last, {months}, 0))) AS step")
         .withColumns({name: F.expr(rule) for name, rule in columns.items()})
-        .drop("step", "is_last")
+        .drop("is_last")
     )
 
 

@@ -4,19 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from pricewright.functions.values import truncate
 from pricewright.operators import history
-from pricewright.operators.series import SeriesFrame
+from pricewright.operators.series import SeriesFrame, SeriesSizes
+from pricewright.runtime import concurrently
 
-# Settings that the rows of a model carry, because they decide its features.
-_ROW_SETTINGS = (
-    "fix_single_std",
-    "anchor_month",
-    "anchor_value",
+_SERIES_SETTINGS = ("fix_single_std", "anchor_month", "anchor_value")
+_MODEL_SETTINGS = (
     "bar_lags",
     "use_holidays",
     "use_weekends",
@@ -31,22 +30,39 @@ _LONGEST_FRAME = 2**31 - 2
 
 @dataclass(frozen=True)
 class Reach:
-    """How far the models of a plan look ahead, in months, and back, in rows.
+    """How many models a plan has, and how far they look ahead, in months, and back, in rows.
 
     Window frames need literal bounds. So all models share the widest frame, and each takes its
     own lags from it.
     """
 
+    n_models: int
     ahead: int
     back: int
 
     @classmethod
     def of(cls, models: DataFrame) -> Reach:
-        ahead, back = models.selectExpr(
+        n_models, ahead, back = models.selectExpr(
+            "count(*)",
             "max(horizon)",
             "max(bigint(first_lag) - 1 + greatest(first_window, second_window, 1))",
         ).first()
-        return cls(ahead or 1, min(back or 1, _LONGEST_FRAME))
+        return cls(n_models, ahead or 1, min(back or 1, _LONGEST_FRAME))
+
+
+def configured_bars(prices: DataFrame, models: DataFrame, month: date) -> tuple[SeriesFrame, Reach]:
+    """The ordered bars that ``models`` may see, with their series' settings, and their reach."""
+    known = history.known_before(prices, month)
+    sizes, reach = concurrently(
+        prices.sparkSession, lambda: SeriesSizes.count(known, models), lambda: Reach.of(models)
+    )
+    return recipe_bars(SeriesFrame.split(known, sizes), models, reach.n_models), reach
+
+
+def recipe_bars(bars: SeriesFrame, settings: DataFrame, n_settings: int) -> SeriesFrame:
+    """The distinct, ordered bars of the series in ``settings``, ready for their recipes."""
+    per_series = settings.select("grain_id", *_SERIES_SETTINGS).distinct()
+    return history.in_order(history.without_copies(bars.join(per_series, n_rows=n_settings)))
 
 
 def apply_recipes(
@@ -56,51 +72,53 @@ def apply_recipes(
     model_columns: Sequence[str] = ("horizon",),
     cost: float = 1.0,
 ) -> SeriesFrame:
-    """One ordered sequence of rows per model, with ``label`` and the lagged bar ranges.
+    """One sequence of rows per model, numbered by ``seq``, with ``label`` and lagged bar ranges.
 
     The steps are deviation repair, season anchors, and for series with ``bar_lags`` truncation
     and the low, high and deviation of ``horizon`` rows earlier. After its last bar, a model gets
     one ``future`` row without a label for every month up to its horizon. These come last, so
-    they never affect an earlier row.
+    they never affect an earlier row. All that horizons share is done once per series.
 
     ``model_columns`` tell the ``models`` of one series apart, and ``cost`` is the work that will
     follow per row (see :meth:`SeriesFrame.colocated`).
     """
+    key = (*bars.key, *model_columns)
     return (
         history.with_neighbours(bars)
-        .join(models.select("grain_id", *model_columns, *_ROW_SETTINGS))
-        .keyed_by(*bars.key, *model_columns)
+        .transform(lambda rows: _extend(rows, reach.ahead))
+        .numbered(["dt", "seq"], "place")
+        .windowed(reach.ahead, lambda rows, window: _with_ranges(rows, window, reach.ahead))
+        .join(models.select("grain_id", *model_columns, *_MODEL_SETTINGS), n_rows=reach.n_models)
+        .transform(lambda rows: _complete_rows(rows, key))
+        .keyed_by(*key)
         .colocated(cost, fan_out=reach.ahead)
-        .transform(_extend)
-        .numbered(["dt", "seq"])
-        .windowed(reach.ahead, lambda rows, window: _lag_ranges(rows, window, reach.ahead))
-        .where(
-            """NOT bar_lags OR ((label IS NOT NULL OR row_kind = 'future')
-               AND low_lag IS NOT NULL AND high_lag IS NOT NULL AND std_lag IS NOT NULL)"""
-        )
-        .numbered(["seq"])
+        .numbered(["place"])
     )
 
 
-def _extend(bars: DataFrame) -> DataFrame:
-    anchored = history.insert_anchors(bars).where("NOT collides").drop("collides")
-    return history.append_future(anchored)
+def _extend(bars: DataFrame, months: int) -> DataFrame:
+    deviation = F.expr(f"IF(fix_single_std, {history.REPAIRED_DEVIATION}, v_std)")
+    anchored = history.insert_anchors(bars.withColumn("v_std", deviation)).where("NOT collides")
+    return history.append_future(anchored, months).drop("collides", "fix_single_std", "v_count")
 
 
-def _lag_ranges(rows: DataFrame, window: WindowSpec, longest_horizon: int) -> DataFrame:
-    bar_lags = F.col("bar_lags")
-    repaired = F.when(F.col("fix_single_std"), history.repaired_deviation())
-    ranges = F.struct(
-        F.col("v_low").alias("low_lag"),
-        F.col("v_high").alias("high_lag"),
-        repaired.otherwise(F.col("v_std")).alias("std_lag"),
-    )
-    earlier = F.collect_list(F.when(bar_lags, ranges)).over(
-        window.rowsBetween(-longest_horizon, -1)
+def _with_ranges(rows: DataFrame, window: WindowSpec, longest_horizon: int) -> DataFrame:
+    """``earlier_ranges`` ends with the low, high and deviation one row back."""
+    earlier = F.expr("collect_list(struct(v_low, v_high, v_std))")
+    return rows.withColumn("earlier_ranges", earlier.over(window.rowsBetween(-longest_horizon, -1)))
+
+
+def _complete_rows(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    lagged = (
+        f"IF(bar_lags, try_element_at(earlier_ranges, -horizon).v_{name}, NULL) AS {name}_lag"
+        for name in ("low", "high", "std")
     )
-    label = F.when(bar_lags, truncate(F.col("v_mean"))).otherwise(F.col("v_mean"))
+    label = f"IF(bar_lags, {truncate('v_mean')}, v_mean) AS label"
     return (
-        rows.withColumns({"lagged": F.try_element_at(earlier, -F.col("horizon")), "label": label})
-        .select("*", "lagged.*")
-        .drop("lagged", "fix_single_std", "v_mean", *history.BAR_RANGES, "v_count")
+        rows.where("step <= horizon")
+        .selectExpr(*key, "place", "dt", "row_kind", label, *lagged, *_MODEL_SETTINGS)
+        .where(
+            """NOT bar_lags OR ((label IS NOT NULL OR row_kind = 'future')
+               AND low_lag IS NOT NULL AND high_lag IS NOT NULL AND std_lag IS NOT NULL)"""
+        )
     )

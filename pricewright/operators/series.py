@@ -15,46 +15,62 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from pricewright.operators.ranking import rank_in_ranges
-from pricewright.runtime import SERIES_ROWS, broadcast_if_small, materialize, task_count
+from pricewright.runtime import SERIES_ROWS, as_lookup, materialize, task_count
 
 _BLOCKS_PER_LIMIT = 16
+# A generous allowance for the settings or totals of one series, in narrow lookup rows.
+_LOOKUP_ROWS_PER_SERIES = 100
 
 Step = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
 class SeriesSizes:
-    """What counting the input showed. ``long_ids`` is ``None`` if no series is long."""
+    """What counting the series showed. ``long_ids`` is ``None`` if no series is long."""
 
     total_rows: int
     longest: int
     n_long: int
     long_ids: DataFrame | None
 
+    @classmethod
+    def count(cls, rows: DataFrame, among: DataFrame | None = None) -> SeriesSizes:
+        """Count the rows of every ``grain_id``, or of those ``among`` another table's."""
+        counts = rows.groupBy("grain_id").count()
+        if among is not None:
+            counts = counts.join(among, "grain_id", "left_semi")
+        is_long = f"count > {SERIES_ROWS.of(rows.sparkSession)}"
+        summary = counts.selectExpr("sum(count)", "max(count)", f"count_if({is_long})")
+        total, longest, n_long = (value or 0 for value in summary.first())
+        if not n_long:
+            return cls(total, longest, 0, None)
+        long_ids = materialize(counts.where(is_long).drop("count"))
+        return cls(total, longest, n_long, as_lookup(long_ids, n_long))
+
 
 @dataclass(frozen=True)
 class SeriesFrame:
-    """Rows of many ordered sequences, one per ``key``, with those of long series kept apart."""
+    """Rows of many sequences, one per ``key``, with those of long series kept apart.
+
+    Once the rows are :meth:`numbered`, ``number`` is the column that counts them and ``order``
+    the columns they were sorted by. Windows use that same order and so need no further sort.
+    """
 
     short: DataFrame
     long: DataFrame | None
     sizes: SeriesSizes
     key: tuple[str, ...] = ("grain_id",)
+    order: tuple[str, ...] = ()
+    number: str = "seq"
 
     @classmethod
-    def measure(cls, rows: DataFrame) -> SeriesFrame:
-        """Count the rows of every ``grain_id``, which reads no value column, and split them."""
-        counts = rows.groupBy("grain_id").count()
-        is_long = F.col("count") > SERIES_ROWS.of(rows.sparkSession)
-        summary = counts.agg(F.sum("count"), F.max("count"), F.count_if(is_long))
-        total, longest, n_long = (value or 0 for value in summary.first())
-        if not n_long:
-            return cls(rows, None, SeriesSizes(total, longest, 0, None))
-        long_ids = broadcast_if_small(materialize(counts.where(is_long).drop("count")), n_long)
+    def split(cls, rows: DataFrame, sizes: SeriesSizes) -> SeriesFrame:
+        if sizes.long_ids is None:
+            return cls(rows, None, sizes)
         return cls(
-            rows.join(long_ids, "grain_id", "left_anti"),
-            rows.join(long_ids, "grain_id", "left_semi"),
-            SeriesSizes(total, longest, n_long, long_ids),
+            rows.join(sizes.long_ids, "grain_id", "left_anti"),
+            rows.join(sizes.long_ids, "grain_id", "left_semi"),
+            sizes,
         )
 
     @property
@@ -73,14 +89,19 @@ class SeriesFrame:
     def where(self, condition: Column | str) -> SeriesFrame:
         return self.transform(lambda rows: rows.where(condition))
 
-    def join(self, settings: DataFrame, on: Sequence[str] = ("grain_id",)) -> SeriesFrame:
-        """Inner join with a table of a few rows per ``grain_id``, leaving long series spread."""
+    def join(
+        self, settings: DataFrame, on: Sequence[str] = ("grain_id",), n_rows: int | None = None
+    ) -> SeriesFrame:
+        """Inner join with a few rows per ``grain_id``, ``n_rows`` in all if that is known.
+
+        Long series get their own rows of ``settings`` by broadcast, and so stay spread out.
+        """
 
         def join_long(rows: DataFrame) -> DataFrame:
             needed = settings.join(self.sizes.long_ids, "grain_id", "left_semi")
-            return rows.join(broadcast_if_small(needed, self.sizes.n_long), list(on))
+            return rows.join(self._lookup_for_long(needed), list(on))
 
-        return self._each(lambda rows: rows.join(settings, list(on)), join_long)
+        return self._each(lambda rows: rows.join(as_lookup(settings, n_rows), list(on)), join_long)
 
     def keyed_by(self, *key: str) -> SeriesFrame:
         """The same rows as one sequence per ``key``, such as per series and horizon."""
@@ -95,34 +116,34 @@ class SeriesFrame:
         tasks = task_count(self.spark, self.sizes.total_rows * fan_out, cost)
         return replace(self, short=self.short.repartition(tasks, *self.key))
 
-    def numbered(self, order: Sequence[Column | str], name: str = "seq") -> SeriesFrame:
-        """Number each sequence's rows from 1 by ``order``."""
+    def numbered(self, order: Sequence[str], name: str = "seq") -> SeriesFrame:
+        """Number each sequence's rows from 1 by ``order``, in a new column ``name``."""
 
         def in_ranges(rows: DataFrame) -> DataFrame:
             ranked = rank_in_ranges(rows, self.key, order)
-            return ranked.withColumn(name, F.col("rank").cast("int")).drop("rank", "group_size")
+            return ranked.selectExpr(*rows.columns, f"int(rank) AS {name}")
 
-        number = F.row_number().over(Window.partitionBy(*self.key).orderBy(*order))
-        return self._each(lambda rows: rows.withColumn(name, number), in_ranges)
+        ordered = replace(self, order=tuple(order), number=name)
+        number = F.row_number().over(ordered._window())
+        return ordered._each(lambda rows: rows.withColumn(name, number), in_ranges)
 
     def windowed(
         self, reach: int, step: Callable[[DataFrame, WindowSpec], DataFrame]
     ) -> SeriesFrame:
-        """Apply window functions that look back at most ``reach`` rows in ``seq`` order.
+        """Apply window functions that look back at most ``reach`` rows.
 
-        ``seq`` must have no gaps. Each block of a long series borrows the ``reach`` rows before
-        it, and gives them back once its windows are computed.
+        The rows must be numbered without gaps. Each block of a long series borrows the ``reach``
+        rows before it, and gives them back once its windows are computed.
         """
 
         def in_blocks(rows: DataFrame) -> DataFrame:
             size = max(reach, SERIES_ROWS.of(self.spark) // _BLOCKS_PER_LIMIT, 1)
-            own, borrower = F.expr(f"seq div {size}"), F.expr(f"(seq + {reach}L) div {size}")
-            blocks = rows.withColumn("_block", F.explode(F.sequence(own, borrower)))
-            window = Window.partitionBy(*self.key, "_block").orderBy("seq")
-            return step(blocks, window).where(F.col("_block") == own).drop("_block")
+            own, borrower = f"{self.number} div {size}", f"({self.number} + {reach}L) div {size}"
+            blocks = rows.selectExpr("*", f"explode(sequence({own}, {borrower})) AS _block")
+            window = Window.partitionBy(*self.key, "_block").orderBy(self.number)
+            return step(blocks, window).where(f"_block = {own}").drop("_block")
 
-        whole = Window.partitionBy(*self.key).orderBy("seq")
-        return self._each(lambda rows: step(rows, whole), in_blocks)
+        return self._each(lambda rows: step(rows, self._window()), in_blocks)
 
     def with_totals(self, **aggregates: Column) -> SeriesFrame:
         """Put aggregates of a whole sequence on each of its rows."""
@@ -130,12 +151,19 @@ class SeriesFrame:
         def by_join(rows: DataFrame) -> DataFrame:
             named = (aggregate.alias(name) for name, aggregate in aggregates.items())
             totals = rows.groupBy(*self.key).agg(*named)
-            return rows.join(broadcast_if_small(totals, self.sizes.n_long), list(self.key))
+            return rows.join(self._lookup_for_long(totals), list(self.key))
 
-        whole = Window.partitionBy(*self.key)
+        whole = self._window().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         by_window = {name: aggregate.over(whole) for name, aggregate in aggregates.items()}
         return self._each(lambda rows: rows.withColumns(by_window), by_join)
 
+    def _window(self) -> WindowSpec:
+        still_sorted = set(self.order) <= set(self.short.columns)
+        return Window.partitionBy(*self.key).orderBy(*(self.order if still_sorted else [self.number]))
+
+    def _lookup_for_long(self, table: DataFrame) -> DataFrame:
+        return as_lookup(table, self.sizes.n_long * _LOOKUP_ROWS_PER_SERIES)
+
     def _each(self, for_short: Step, for_long: Step) -> SeriesFrame:
         long = None if self.long is None else for_long(self.long)
         return replace(self, short=for_short(self.short), long=long)

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricewright.operators.features import ForecastInputs, configured_bars, with_features
-from pricewright.operators.recipes import apply_recipes
+from pricewright.operators.features import ForecastInputs, feature_rows
+from pricewright.operators.history import known_before
 from pricewright.operators.specs import MODEL_KEY
 
 CV_FOLDS = 5
@@ -42,9 +42,9 @@ def describe_folds(features: DataFrame) -> DataFrame:
 
 def untrainable_models(inputs: ForecastInputs) -> DataFrame:
     """The rows of the plan that cannot be trained, with the ``reason`` and their row counts."""
-    bars, reach = configured_bars(inputs.prices, inputs.plan, inputs.month)
-    features = with_features(apply_recipes(bars, inputs.models, reach), inputs, reach)
-    bar_counts = bars.rows.groupBy("grain_id").agg(F.count("*").alias("n_bars"))
+    bars = known_before(inputs.prices, inputs.month).join(inputs.plan, "grain_id", "left_semi")
+    bar_counts = bars.distinct().groupBy("grain_id").agg(F.count("*").alias("n_bars"))
+    features = feature_rows(inputs)
     row_counts = features.rows.groupBy(*MODEL_KEY).agg(F.count("label").alias("n_rows"))
     return (
         inputs.plan.join(bar_counts, "grain_id", "left")

@@ -80,8 +80,8 @@ def season_anchors(
     anchored = (
         history.with_neighbours(load_bars(spark, data_dir, reference_date))
         .transform(lambda bars: history.insert_anchors(bars.withColumns(anchor)))
-        .numbered(["dt", F.expr("row_kind = 'anchor'"), "seq"])
+        .numbered(["dt", "collides", "seq"], "place")
     )
-    return anchored.rows.select(
-        "grain_id", "seq", "dt", "row_kind", "collides", "v_mean", *history.BAR_RANGES
+    return anchored.rows.selectExpr(
+        "grain_id", "place AS seq", "dt", "row_kind", "collides", "v_mean", *history.BAR_RANGES
     )

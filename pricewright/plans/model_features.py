@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pricewright.functions.dates import month_of
 from pricewright.operators import features, scaling, validation
 from pricewright.operators.indicators import WEATHER_INDICATORS
-from pricewright.operators.recipes import apply_recipes
+from pricewright.operators.recipes import apply_recipes, configured_bars
 from pricewright.operators.specs import MODEL_KEY, accepted, plan_models
 from pricewright.plans.inputs import REFERENCE_DATE, Day, load_inputs
 from pricewright.runtime import concurrently, new_folder
@@ -31,10 +31,10 @@ def recipe_rows(
 ) -> DataFrame:
     """Each model's bars after its series' preparation: repair, anchors, truncation and lags."""
     tables = Tables(spark, data_dir)
-    plan = plan_models(tables.series_spec, tables.horizon_spec)
-    bars, reach = features.configured_bars(tables.prices, plan, month_of(reference_date))
+    models = accepted(plan_models(tables.series_spec, tables.horizon_spec))
+    bars, reach = configured_bars(tables.prices, models, month_of(reference_date))
     return (
-        apply_recipes(bars, accepted(plan), reach)
+        apply_recipes(bars, models, reach)
         .rows.where("row_kind != 'future'")
         .select(*MODEL_KEY, "seq", "dt", "row_kind", "label", "low_lag", "high_lag", "std_lag")
     )

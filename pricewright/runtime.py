@@ -33,7 +33,7 @@ class Limit:
 # Rows of one series that a single task may sort. Longer series are cut into blocks.
 SERIES_ROWS = Limit("spark.pricewright.seriesRows", 250_000)
 # Rows of a narrow lookup table that may be broadcast. Larger ones are joined by shuffle.
-BROADCAST_ROWS = Limit("spark.pricewright.broadcastRows", 20_000)
+BROADCAST_ROWS = Limit("spark.pricewright.broadcastRows", 100_000)
 # Feature rows of one model that may be handed to Python as one group.
 GROUP_ROWS = Limit("spark.pricewright.groupRows", 2_048)
 # Binned training rows, of 25 to 60 bytes, that one task may hold while it grows whole trees.
@@ -67,9 +67,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def broadcast_if_small(table: DataFrame, n_rows: int) -> DataFrame:
-    """Mark ``table`` for broadcast only if its counted size allows it."""
-    return F.broadcast(table) if n_rows <= BROADCAST_ROWS.of(table.sparkSession) else table
+def as_lookup(table: DataFrame, n_rows: int | None = None) -> DataFrame:
+    """Mark the small side of a join: for broadcast if its counted size allows, else for a shuffle.
+
+    Spark takes a joined or aggregated lookup table to be huge, and without a hint it may choose to
+    broadcast the side that really grows.
+    """
+    if n_rows is not None and n_rows <= BROADCAST_ROWS.of(table.sparkSession):
+        return F.broadcast(table)
+    return table.hint("merge")
 
 
 def task_count(spark: SparkSession, n_rows: int, cost: float = 1.0) -> int:

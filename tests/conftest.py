@@ -9,17 +9,18 @@ import pytest
 from pyspark.sql import SparkSession
 
 from pricewright.runtime import Limit
+from pricewright.session import session_builder
+from tests.odd_tables import odd_tables, write_tables
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     session = (
-        SparkSession.builder.master("local[*]")
+        session_builder("tests")
+        .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "6g")
-        .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.sql.codegen.cache.maxEntries", "5000")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         # A zone with daylight saving time shows any dependence on the session's zone.
@@ -42,6 +43,12 @@ def small_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    """Small tables with every kind of awkward row."""
+    return write_tables(tmp_path_factory.mktemp("odd"), odd_tables())
+
+
 @pytest.fixture
 def set_limit(spark: SparkSession) -> Iterator[Callable[[Limit, int], None]]:
     """Lowers a size limit for one test, so that small data takes the path meant for large data."""
