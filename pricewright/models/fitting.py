@@ -142,7 +142,7 @@ def _fit_large_model(rows: DataFrame, model: Row, reporter: Reporter) -> DataFra
     n_own, train = len(center) - model.n_monthly, rows.where("is_train")
     binned = BinnedRows.pack(
         train.selectExpr(
-            "xxhash64(seq) AS row_id", "dt", "fold", "label", f"slice(features, 1, {n_own}) AS own"
+            "row_no AS row_id", "dt", "fold", "label", f"slice(features, 1, {n_own}) AS own"
         ),
         train.selectExpr(
             "dt", f"slice(features, {n_own + 1}, {model.n_monthly}) AS monthly"

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pricewright.models import reports
 from pricewright.models.exact_splits import Criterion, best_splits
 from pricewright.models.fitting import fit_in_groups
+from pricewright.models.trials import complete_trials
 from pricewright.operators.features import split_rows
 from pricewright.operators.series import SeriesFrame
 from pricewright.operators.specs import MODEL_KEY
@@ -34,7 +35,9 @@ def loss_curves(features: SeriesFrame, models: DataFrame) -> DataFrame:
     curves = _errors(staged.selectExpr("*", "posexplode(stages) AS (round_no, pred)"))
     if rows.long is None:
         return curves
-    settings = models.select(*MODEL_KEY, "n_estimators", "max_depth", "learning_rate")
+    settings = complete_trials(models, MODEL_KEY).select(
+        *MODEL_KEY, "n_estimators", "max_depth", "learning_rate"
+    )
     return curves.unionByName(_curves_of_long_series(rows.join(settings).long))
 
 

@@ -155,7 +155,7 @@ def exclude_features(
         "array_except(feature_names, excluded) AS feature_names",
     )
     narrowed = F.expr("filter(features, (value, slot) -> is_kept[slot])")
-    rows = features.join(kept.drop("feature_names"), MODEL_KEY).transform(
+    rows = features.join(kept.drop("feature_names")).transform(
         lambda rows: rows.withColumn("features", narrowed).drop("is_kept")
     )
     return rows, kept.drop("is_kept")

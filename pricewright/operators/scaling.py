@@ -52,7 +52,7 @@ def apply_scalers(features: SeriesFrame, scalers: DataFrame) -> SeriesFrame:
         .selectExpr(*MODEL_KEY, "scaler.center AS centers", "scaler.spread AS spreads")
     )
     scaled = F.expr("transform(features, (x, i) -> try_divide(x - centers[i], spreads[i]))")
-    return features.join(per_model.hint("shuffle_hash"), MODEL_KEY).transform(
+    return features.join(per_model).transform(
         lambda rows: rows.withColumn("scaled", scaled).drop("centers", "spreads")
     )
 

@@ -89,19 +89,19 @@ class SeriesFrame:
     def where(self, condition: Column | str) -> SeriesFrame:
         return self.transform(lambda rows: rows.where(condition))
 
-    def join(
-        self, settings: DataFrame, on: Sequence[str] = ("grain_id",), n_rows: int | None = None
-    ) -> SeriesFrame:
-        """Inner join with a few rows per ``grain_id``, ``n_rows`` in all if that is known.
+    def join(self, settings: DataFrame, n_rows: int | None = None) -> SeriesFrame:
+        """Inner join, on the key columns it has, with a table of a few rows per series.
 
-        Long series get their own rows of ``settings`` by broadcast, and so stay spread out.
+        ``n_rows`` is its size, if known. Long series get their own rows of it by broadcast, and so
+        stay spread out.
         """
+        on = [name for name in self.key if name in settings.columns]
 
         def join_long(rows: DataFrame) -> DataFrame:
             needed = settings.join(self.sizes.long_ids, "grain_id", "left_semi")
-            return rows.join(self._lookup_for_long(needed), list(on))
+            return rows.join(self._lookup_for_long(needed), on)
 
-        return self._each(lambda rows: rows.join(as_lookup(settings, n_rows), list(on)), join_long)
+        return self._each(lambda rows: rows.join(as_lookup(settings, n_rows), on), join_long)
 
     def keyed_by(self, *key: str) -> SeriesFrame:
         """The same rows as one sequence per ``key``, such as per series and horizon."""

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from pricewright.functions.dates import month_of
 from pricewright.operators.features import ForecastInputs
@@ -24,34 +25,51 @@ Day = date | str
 REFERENCE_DATE = date(2024, 12, 1)
 
 
+@dataclass(frozen=True)
+class Configuration:
+    """Which series are forecast and how, the holidays they observe and the indicators they use."""
+
+    series_spec: DataFrame
+    horizon_spec: DataFrame
+    holidays: DataFrame
+    indicator_names: Sequence[str] = MODEL_INDICATORS
+
+    @classmethod
+    def read(cls, spark: SparkSession, folder: str) -> Configuration:
+        """The tables ``series_spec``, ``horizon_spec`` and ``holiday_calendar`` of a folder."""
+        tables = Tables(spark, folder)
+        reads = (lambda: tables.series_spec, lambda: tables.horizon_spec, lambda: tables.holidays)
+        return cls(*concurrently(spark, *reads))
+
+
 def read_inputs(
-    config: Tables,
+    spark: SparkSession,
     reference_date: Day,
     price_path: str,
     indicator_paths: str | Sequence[str],
-    indicator_names: Sequence[str] = MODEL_INDICATORS,
+    config: Configuration,
 ) -> ForecastInputs:
-    """Read and check prices and indicators, with the specs and holidays in ``config``."""
-    spark, month = config.spark, month_of(reference_date)
+    """Read and check the prices and indicators, and plan the configured models."""
+    month, names = month_of(reference_date), config.indicator_names
 
     def read_spine() -> IndicatorSpine:
         tables = read_indicator_files(spark, indicator_paths)
-        return IndicatorSpine.build(spark, tables, month, names=indicator_names)
+        return IndicatorSpine.build(spark, tables, month, names=names)
 
-    prices, plan, holidays, spine = concurrently(
+    prices, plan, spine = concurrently(
         spark,
         lambda: read_prices(spark, price_path),
-        lambda: plan_models(config.series_spec, config.horizon_spec, indicator_names),
-        lambda: config.holidays,
+        lambda: plan_models(config.series_spec, config.horizon_spec, names),
         read_spine,
     )
-    return ForecastInputs(month, prices, plan, holidays, spine)
+    return ForecastInputs(month, prices, plan, config.holidays, spine)
 
 
 def load_inputs(spark: SparkSession, data_dir: str, reference_date: Day) -> ForecastInputs:
     """The inputs of per-series models, all from one data folder."""
-    tables = Tables(spark, data_dir)
-    return read_inputs(tables, reference_date, tables.path("price_history"), tables.indicator_paths)
+    tables, config = Tables(spark, data_dir), Configuration.read(spark, data_dir)
+    prices = tables.path("price_history")
+    return read_inputs(spark, reference_date, prices, tables.indicator_paths, config)
 
 
 def load_bars(spark: SparkSession, data_dir: str, reference_date: Day) -> SeriesFrame:

@@ -17,9 +17,7 @@ from pricewright.operators.series import SeriesFrame
 from pricewright.operators.specs import MODEL_KEY, accepted, plan_models
 from pricewright.plans.inputs import REFERENCE_DATE, Day, load_inputs
 from pricewright.runtime import concurrently, new_folder
-from pricewright.sources import schemas
 from pricewright.sources.files import save_table
-from pricewright.sources.keyed_table import KeyedTable
 from pricewright.sources.tables import Tables
 
 _MIN_TOTAL_ATTRIBUTION = 1e-6
@@ -135,8 +133,7 @@ def model_store_refresh(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Renew a writable copy of the model store, and list its models with what happened to each."""
-    folder = output_dir or new_folder(spark, "model-store")
-    table = KeyedTable(spark, folder, schemas.MODELS, MODEL_KEY)
+    table = store.model_table(spark, output_dir or new_folder(spark, "model-store"))
     inputs, _ = concurrently(
         spark,
         lambda: load_inputs(spark, data_dir, reference_date),

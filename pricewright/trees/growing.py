@@ -77,14 +77,20 @@ def bagged(labels: np.ndarray, copies: np.ndarray, tree_nos: Sequence[int], bloc
 
 
 def subsampled(sample: Sample, share: float, tree_no: int, block: int) -> Sample:
-    """Keep each copy of a row with probability ``share``. A tree left with none keeps all."""
+    """Keep each copy of a row with probability ``share``. A tree left with none keeps all.
+
+    Every tree uses the same draws for its first, second, ... copy, so what it keeps does not
+    depend on the other trees in the sample. The entries must be ordered by tree.
+    """
     if share >= 1:
         return sample
+    sizes = np.bincount(sample.node, sample.weight).astype(np.intp)
     random = np.random.default_rng([SEED, _SUBSAMPLING, block, tree_no])
-    entry = np.repeat(np.arange(len(sample.row)), sample.weight.astype(np.intp))
-    weight = np.bincount(entry, random.random(len(entry)) < share, len(sample.row))
-    has_rows = np.bincount(sample.node, weight) > 0
-    return sample._replace(weight=np.where(has_rows[sample.node], weight, sample.weight))
+    kept_so_far = np.append(0.0, np.cumsum(random.random(sizes.max(initial=0)) < share))
+    copies = sample.weight.astype(np.intp)
+    last_copy = np.cumsum(copies) - (np.cumsum(sizes) - sizes)[sample.node]
+    kept = kept_so_far[last_copy] - kept_so_far[last_copy - copies]
+    return sample._replace(weight=np.where(kept_so_far[sizes][sample.node] > 0, kept, copies))
 
 
 def grow(search: Search, sample: Sample, n_trees: int, learner: Learner) -> tuple[Trees, np.ndarray]:
