@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 _DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _TIME = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
-_SATURDAY = 5
 
 
 def parse_day(value: date | str) -> date:
@@ -60,12 +59,12 @@ def months_until(day: Column, month: date) -> Column:
     return F.lit(month.year * 12 + month.month) - month_number(day)
 
 
-def weekend_days(day: Column) -> Column:
-    """The number of Saturdays and Sundays in the month of ``day``.
+def weekend_days(day: str) -> Column:
+    """The number of Saturdays and Sundays in the month of the date column ``day``."""
 
-    The first 28 days always hold eight. Days 29 to 31 repeat the weekdays of days 1 to 3.
-    """
-    first_weekday = F.weekday(F.trunc(day, "month"))
-    length = F.dayofmonth(F.last_day(day))
-    extra = [(length > 28 + n) & ((first_weekday + n) % 7 >= _SATURDAY) for n in range(3)]
-    return sum((is_weekend.cast("int") for is_weekend in extra), F.lit(8))
+    def up_to(end: str) -> str:
+        # Days 2 and 3 since 1970 were the first Saturday and Sunday.
+        return f"(floor(({end} - 2) / 7) + floor(({end} - 3) / 7))"
+
+    before, last = f"unix_date(trunc({day}, 'month')) - 1", f"unix_date(last_day({day}))"
+    return F.expr(f"int({up_to(last)} - {up_to(before)})")

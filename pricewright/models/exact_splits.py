@@ -14,11 +14,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricewright.operators.ranking import top_rows
-from pricewright.runtime import as_lookup, materialize
+from pricewright.runtime import counted_lookup
 from pricewright.trees.exact_search import TIE_TOLERANCE
 
 _BUCKET = "int(signum(value) * (floor(log2(greatest(abs(value), 1e-46)) * 64) + 10000))"
@@ -59,15 +59,15 @@ def best_splits(rows: DataFrame, node: Sequence[str], criterion: Criterion) -> D
         "*", f"{_BUCKET} AS bucket"
     )
     bucket = [*node, "slot", "bucket"]
-    promising = materialize(_promising_buckets(values, node, criterion))
+    promising = counted_lookup(_promising_buckets(values, node, criterion))
     in_bucket = f"OVER (PARTITION BY {', '.join(bucket)}, missing_left ORDER BY value)"
     splits = (
-        values.join(as_lookup(promising, promising.count()), bucket)
-        .groupBy(*promising.columns, "value")
+        values.join(promising, bucket, "left_semi")
+        .groupBy(*bucket, "value")
         .agg(F.count("*").alias("n"), F.sum("target").alias("total"))
+        .join(promising, bucket)
         .selectExpr(
-            *node,
-            "slot",
+            *bucket,
             "value",
             f"coalesce(lead(value) {in_bucket}, next_low) AS next_value",
             "missing_left",
@@ -79,12 +79,14 @@ def best_splits(rows: DataFrame, node: Sequence[str], criterion: Criterion) -> D
         .where(f"next_value IS NOT NULL AND {criterion.allows('left_n')}")
         .selectExpr("*", f"{criterion.gain('left_n', 'left_sum')} AS gain")
     )
-    leaders = (
-        splits.selectExpr("*", f"max(gain) OVER (PARTITION BY {', '.join(node)}) AS best")
-        .where(f"best > {criterion.min_gain} AND gain >= best * (1 - {TIE_TOLERANCE})")
-        .drop("best")
-    )
-    return top_rows(leaders, node, ["slot", "value", F.desc("missing_left")], 1).drop("place")
+    leaders = _nearly_best(_nearly_best(splits, [*bucket, "missing_left"]), node)
+    winners = top_rows(leaders, node, ["slot", "value", F.desc("missing_left")], 1)
+    return winners.where(f"best > {criterion.min_gain}").drop("place", "best")
+
+
+def _nearly_best(splits: DataFrame, group: Sequence[str]) -> DataFrame:
+    best = F.max("gain").over(Window.partitionBy(*group))
+    return splits.withColumn("best", best).where(f"gain > 0 AND gain >= best * (1 - {TIE_TOLERANCE})")
 
 
 def _promising_buckets(values: DataFrame, node: Sequence[str], criterion: Criterion) -> DataFrame:

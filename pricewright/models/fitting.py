@@ -20,6 +20,7 @@ from pricewright.models.large import BinnedRows
 from pricewright.models.model import Model, Scaler, matrix
 from pricewright.models.reports import Report, Reporter
 from pricewright.models.trials import Trial, complete_trials
+from pricewright.operators.features import set_aside_large
 from pricewright.operators.scaling import fit_scalers
 from pricewright.operators.series import SeriesFrame
 from pricewright.operators.validation import fold_number
@@ -27,7 +28,7 @@ from pricewright.runtime import GROUP_ROWS, SPLIT_BINS, concurrently, new_folder
 from pricewright.sources.files import save_table
 from pricewright.trees.binned_search import BinnedSearch
 from pricewright.trees.exact_search import ExactSearch
-from pricewright.trees.growing import fit
+from pricewright.trees.growing import count_copies, fit
 
 HOLDOUT = "split_role = 'holdout'"
 SCORING = "is_scoring"
@@ -43,13 +44,11 @@ def fit_and_report(features: SeriesFrame, trials: DataFrame, report: Report, on:
     Models without a train row give nothing. A model depends on nothing but its own train rows
     and settings: not on other series, on partitioning or on which attempt of a task computed it.
     """
-    limit = GROUP_ROWS.of(features.spark)
-    # Season anchors add a few rows to the counted bars, hence the margin.
-    if 2 * features.sizes.longest <= limit:
-        return fit_in_groups(features, trials, report, on)
-    is_small = F.col("n_train") <= limit
-    large = _fit_large_models(features.where(~is_small), trials, report, on)
-    return fit_in_groups(features.where(is_small), trials, report, on).unionByName(large)
+    small, large = set_aside_large(features, GROUP_ROWS.of(features.spark))
+    reported = fit_in_groups(small, trials, report, on)
+    if large is None:
+        return reported
+    return reported.unionByName(_fit_large_models(large, features.key, trials, report, on))
 
 
 def fit_in_groups(features: SeriesFrame, trials: DataFrame, report: Report, on: str) -> DataFrame:
@@ -98,16 +97,16 @@ def _fit_in_task(train: pa.Table, trial: Trial, bins: int) -> Model:
     else:
         scaler = Scaler.fit(trial.scaler_kind, trial.feature_names, features).without(trial.excluded)
         search = BinnedSearch.of_few_rows(scaler.apply(features), bins)
-    copies = np.array([member.copies(folds, block=0) for member in trial.members])
+    copies = count_copies(trial.members, folds)
     return Model(scaler, fit(search, train["label"].to_numpy(), copies, trial.learner))
 
 
 def _fit_large_models(
-    features: SeriesFrame, trials: DataFrame, report: Report, on: str
+    features: DataFrame, key: Sequence[str], trials: DataFrame, report: Report, on: str
 ) -> DataFrame:
     """Fit the models a few at a time, each as Spark jobs of its own, into one written table."""
-    spark, key = features.spark, features.key
-    rows, trials = _needed_rows(features.rows, on), complete_trials(trials, key)
+    spark = features.sparkSession
+    rows, trials = _needed_rows(features, on), complete_trials(trials, key)
     reporter = Reporter(report, rows, key)
     folder = new_folder(spark, "large-models")
     model_id = F.concat(F.lit("m"), F.md5(F.to_json(F.struct(*key))))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -12,10 +11,10 @@ from pricewright.models import reports
 from pricewright.models.exact_splits import Criterion, best_splits
 from pricewright.models.fitting import fit_in_groups
 from pricewright.models.trials import complete_trials
-from pricewright.operators.features import split_rows
+from pricewright.operators.features import set_aside_large, split_rows
 from pricewright.operators.series import SeriesFrame
 from pricewright.operators.specs import MODEL_KEY
-from pricewright.runtime import as_lookup, materialize
+from pricewright.runtime import EXACT_ROWS, counted_lookup, materialize
 from pricewright.trees.exact_search import MIN_GAIN
 
 _CRITERION = Criterion(penalty=1.0, min_leaf_rows=1, min_gain=MIN_GAIN)
@@ -30,15 +29,13 @@ def loss_curves(features: SeriesFrame, models: DataFrame) -> DataFrame:
     """
     single = F.expr("CAST(CAST(features AS array<float>) AS array<double>)")
     rows = split_rows(features).transform(lambda some: some.withColumn("features", single))
+    small, large = set_aside_large(rows, EXACT_ROWS.of(features.spark))
     trials = models.withColumns({"exact": F.lit(True), "subsample": F.lit(1.0)})
-    staged = fit_in_groups(replace(rows, long=None), trials, reports.STAGES, on="true")
+    staged = fit_in_groups(small, trials, reports.STAGES, on="true")
     curves = _errors(staged.selectExpr("*", "posexplode(stages) AS (round_no, pred)"))
-    if rows.long is None:
+    if large is None:
         return curves
-    settings = complete_trials(models, MODEL_KEY).select(
-        *MODEL_KEY, "n_estimators", "max_depth", "learning_rate"
-    )
-    return curves.unionByName(_curves_of_long_series(rows.join(settings).long))
+    return curves.unionByName(_curves_of_large_models(large, complete_trials(trials, MODEL_KEY)))
 
 
 def _errors(scored: DataFrame) -> DataFrame:
@@ -48,11 +45,15 @@ def _errors(scored: DataFrame) -> DataFrame:
     )
 
 
-def _curves_of_long_series(rows: DataFrame) -> DataFrame:
-    """The same boosting as DataFrame steps, for series whose rows no single task can hold."""
-    rows = materialize(rows.selectExpr("*", "split_role = 'train' AS is_train"))
-    start = rows.where("is_train").groupBy(*MODEL_KEY).agg(F.avg("label").alias("pred"))
-    rows = rows.join(_lookup(start), list(MODEL_KEY))
+def _curves_of_large_models(features: DataFrame, trials: DataFrame) -> DataFrame:
+    """The same boosting as DataFrame steps, for models whose rows no single task can hold."""
+    rows = materialize(
+        features.selectExpr(*MODEL_KEY, "label", "features", "split_role = 'train' AS is_train")
+    )
+    settings = trials.select(*MODEL_KEY, "n_estimators", "max_depth", "learning_rate")
+    means = rows.where("is_train").groupBy(*MODEL_KEY).agg(F.avg("label").alias("pred"))
+    start = counted_lookup(means.join(settings, list(MODEL_KEY)))
+    rows = rows.join(start, list(MODEL_KEY))
     most_trees, deepest = rows.agg(F.max("n_estimators"), F.max("max_depth")).first()
     curves = [_errors(rows.withColumn("round_no", F.lit(0)))]
     for n_trees in range(1, (most_trees or 0) + 1):
@@ -70,13 +71,8 @@ def _add_tree(rows: DataFrame, deepest: int) -> DataFrame:
     rule = ("slot", "value", "next_value", "missing_left")
     for depth in range(deepest):
         growing = rows.where(f"is_train AND length(path) = {depth} AND max_depth > {depth}")
-        splits = _lookup(best_splits(growing, _NODE, _CRITERION).select(*_NODE, *rule))
+        splits = counted_lookup(best_splits(growing, _NODE, _CRITERION).select(*_NODE, *rule))
         rows = rows.join(splits, _NODE, "left").withColumn("path", onward).drop(*rule)
     leaves = rows.where("is_train").groupBy(*_NODE).agg(F.expr("sum(target) / (count(*) + 1) AS leaf"))
     updated = F.expr("pred + learning_rate * leaf")
-    return rows.join(_lookup(leaves), _NODE).withColumn("pred", updated).select(*columns)
-
-
-def _lookup(table: DataFrame) -> DataFrame:
-    computed = materialize(table)
-    return as_lookup(computed, computed.count())
+    return rows.join(counted_lookup(leaves), _NODE).withColumn("pred", updated).select(*columns)

@@ -23,7 +23,7 @@ def with_calendar_counts(rows: DataFrame, holidays: DataFrame) -> DataFrame:
         rows.join(F.broadcast(per_month), F.expr("trunc(dt, 'month') = holiday_month"), "left")
         .drop("holiday_month")
         .withColumns(
-            {"holidays": F.expr("coalesce(holidays, 0)"), "weekends": weekend_days(F.col("dt"))}
+            {"holidays": F.expr("coalesce(holidays, 0)"), "weekends": weekend_days("dt")}
         )
     )
 

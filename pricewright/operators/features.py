@@ -15,7 +15,7 @@ from pricewright.operators.indicators import IndicatorSpine
 from pricewright.operators.recipes import Reach, apply_recipes, configured_bars
 from pricewright.operators.series import SeriesFrame
 from pricewright.operators.specs import MODEL_KEY, accepted
-from pricewright.runtime import as_lookup
+from pricewright.runtime import as_lookup, counted_lookup
 
 HOLDOUT_ROWS = 6
 FEATURE_COST = 4.0
@@ -104,13 +104,12 @@ def with_features(prepared: SeriesFrame, inputs: ForecastInputs, reach: Reach) -
     Rows are chosen and numbered while they are narrow. The wide array is built last, so it is
     never shuffled or sorted, and is not built at all for rows that a job filters out.
     """
-    has_indicators = inputs.spine.covers(F.expr("add_months(dt, -first_lag)"))
     return (
         prepared.windowed(reach.back, lambda rows, w: _with_earlier_labels(rows, w, reach.back))
-        .where(F.expr(_HAS_PRICE_FEATURES) & has_indicators)
+        .where(F.expr(_HAS_PRICE_FEATURES) & inputs.spine.covers("first_lag"))
         .numbered(prepared.order, "row_no")
         .with_totals(n_labelled=F.count("label"), last_seq=F.max("seq"))
-        .transform(lambda rows: _assemble(rows, prepared.key, inputs))
+        .transform(lambda rows: _assemble(rows, (*prepared.key, *prepared.order), inputs))
     )
 
 
@@ -129,11 +128,26 @@ def scoring_rows(features: SeriesFrame) -> SeriesFrame:
     return features.where("is_scoring")
 
 
+def set_aside_large(features: SeriesFrame, limit: int) -> tuple[SeriesFrame, DataFrame | None]:
+    """The rows of models with at most ``limit`` train rows, and of the others if there can be any.
+
+    Season anchors add a few rows to the counted bars, hence the margin. The join with the suspect
+    series moves down to the scan, so the features of all others are not built twice.
+    """
+    if 2 * features.sizes.longest <= limit:
+        return features, None
+    suspects = counted_lookup(features.sizes.counts.where(f"2 * count > {limit}"))
+    of_suspects = features.transform(lambda rows: rows.join(suspects, "grain_id", "left_semi"))
+    return features.where(f"n_train <= {limit}"), of_suspects.rows.where(f"n_train > {limit}")
+
+
 def feature_values(rows: DataFrame, *columns: str) -> DataFrame:
-    """``features`` in long form: ``feature_no`` from 1 and ``feature_value``, with ``columns``."""
-    return rows.selectExpr(*columns, "posexplode(features) AS (slot, feature_value)").selectExpr(
-        *columns, "slot + 1 AS feature_no", "feature_value"
-    )
+    """``features`` in long form: ``feature_no`` from 1 and ``feature_value``, with ``columns``.
+
+    The outer form keeps Spark from building every array a second time just to test its size.
+    """
+    exploded = rows.selectExpr(*columns, "posexplode_outer(features) AS (slot, feature_value)")
+    return exploded.selectExpr(*columns, "slot + 1 AS feature_no", "feature_value")
 
 
 def name_features(numbered: DataFrame, models: DataFrame) -> DataFrame:
@@ -167,7 +181,7 @@ def _with_earlier_labels(rows: DataFrame, window: WindowSpec, reach: int) -> Dat
     return rows.withColumn("earlier", labels.over(window.rowsBetween(-reach, -1)))
 
 
-def _assemble(rows: DataFrame, key: Sequence[str], inputs: ForecastInputs) -> DataFrame:
+def _assemble(rows: DataFrame, kept: Sequence[str], inputs: ForecastInputs) -> DataFrame:
     with_months = inputs.spine.attach(
         with_calendar_counts(rows, inputs.holidays), F.col("first_lag"), "left"
     )
@@ -180,7 +194,7 @@ def _assemble(rows: DataFrame, key: Sequence[str], inputs: ForecastInputs) -> Da
         .selectExpr("*", *means)
         .selectExpr("*", *stds)
         .selectExpr(
-            *key,
+            *kept,
             "seq",
             "dt",
             "label",

@@ -29,30 +29,18 @@ def known_before(prices: DataFrame, month: date) -> DataFrame:
     return identified(prices).where(F.col("dt") < F.lit(month))
 
 
-def measured_bars(prices: DataFrame, month: date) -> SeriesFrame:
-    """The bars before ``month``, with those of long series set apart."""
-    known = known_before(prices, month)
-    return SeriesFrame.split(known, SeriesSizes.count(known))
-
-
-def without_copies(bars: SeriesFrame, fan_out: int = 1) -> SeriesFrame:
-    """Count rows that are equal in every column once, then drop the columns no model reads.
+def distinct_bars(prices: DataFrame, month: date, fan_out: int = 1) -> SeriesFrame:
+    """The bars before ``month``, rows that are equal in every column counting once.
 
     ``fan_out`` is the number of rows that each bar will become, for sizing the partitions.
     """
-    unread = [name for name in schemas.BARS if name not in ("grain_id", *BAR_ORDER)]
-    return bars.colocated(fan_out=fan_out).transform(lambda rows: rows.distinct().drop(*unread))
-
-
-def in_order(bars: SeriesFrame) -> SeriesFrame:
-    """Number each series' bars from 1, as ``seq``."""
-    return bars.numbered(BAR_ORDER)
+    return SeriesFrame.split(known_before(prices, month)).distinct(fan_out)
 
 
 def ordered_bars(prices: DataFrame, month: date, fan_out: int = 1) -> SeriesFrame:
-    """The distinct bars before ``month``, numbered within their series."""
-    distinct = without_copies(measured_bars(prices, month), fan_out)
-    return in_order(distinct).transform(lambda bars: bars.select("grain_id", "seq", *BAR_ORDER))
+    """The distinct bars before ``month``, numbered from 1 by ``seq`` within their series."""
+    numbered = distinct_bars(prices, month, fan_out).numbered(BAR_ORDER)
+    return numbered.transform(lambda bars: bars.select("grain_id", "seq", *BAR_ORDER))
 
 
 def as_known_at(bars: SeriesFrame, months: Sequence[date]) -> SeriesFrame:

@@ -82,9 +82,12 @@ class IndicatorSpine:
         spine = cls.build(spark, tables, last, first)
         return replace(spine, months=materialize(spine.months))
 
-    def covers(self, day: Column) -> Column:
-        """Whether ``day`` is a date of the spine."""
-        return _is_month_start_within(day, self.first, self.last)
+    def covers(self, lag: str = "0") -> Column:
+        """Whether the date ``lag`` months before a row's ``dt`` is a date of the spine."""
+        months = month_starts(self.first, self.last)
+        numbers = [month.year * 12 + month.month for month in months] or [1, 0]
+        source = f"year(dt) * 12 + month(dt) - {lag}"
+        return F.expr(f"day(dt) = 1 AND {source} BETWEEN {numbers[0]} AND {numbers[-1]}")
 
     def vectors(self) -> DataFrame:
         """``source_dt`` and the month's values as one array, ``indicators``."""
@@ -98,11 +101,14 @@ class IndicatorSpine:
         dated = rows.withColumn("source_dt", F.add_months("dt", -lag))
         return dated.join(F.broadcast(self.vectors()), "source_dt", how)
 
-    def attach_columns(self, rows: DataFrame, lag: int) -> DataFrame:
-        """As :meth:`attach`, but with one column per indicator."""
-        dated = rows.withColumn("source_dt", F.add_months("dt", -lag))
-        months = self.months.withColumnRenamed("dt", "source_dt")
-        return dated.join(F.broadcast(months), "source_dt")
+    def as_columns(self) -> Column:
+        """A select item that turns an attached ``indicators`` array into a column per indicator.
+
+        The lambda keeps this wide projection out of the method that Spark generates for the join.
+        The JVM needs seconds to optimise such a method, and runs it very slowly until then.
+        """
+        fields = ", ".join(f"v[{slot}] AS {quoted(name)}" for slot, name in enumerate(self.names))
+        return F.expr(f"inline(transform(array(indicators), v -> struct({fields})))")
 
 
 def month_calendar(spark: SparkSession, first: date, last: date) -> DataFrame:
@@ -149,17 +155,16 @@ def strongest_correlations(
         .selectExpr("grain_id", "lag_months", "v_mean", "posexplode(indicators) AS (slot, reading)")
         .where("reading IS NOT NULL")
     )
-    moments = pairs.groupBy("grain_id", "lag_months", "slot").agg(
-        F.expr("int(count(*)) AS n"),
-        F.expr("covar_pop(v_mean, reading) AS covariance"),
-        F.expr("stddev_pop(v_mean) * stddev_pop(reading) AS spread"),
-        F.expr("min(v_mean) < max(v_mean) AND min(reading) < max(reading) AS both_vary"),
-    )
-    scored = moments.where(f"n >= {min_pairs} AND both_vary").withColumns(
-        {
-            "correlation": F.try_divide("covariance", "spread"),
-            "indicator": F.lit(list(spine.names))[F.col("slot")],
-        }
+    spread = "stddev_pop(v_mean) * stddev_pop(reading)"
+    scored = (
+        pairs.groupBy("grain_id", "lag_months", "slot")
+        .agg(
+            F.expr("int(count(*)) AS n"),
+            F.expr(f"try_divide(covar_pop(v_mean, reading), {spread}) AS correlation"),
+            F.expr("min(v_mean) < max(v_mean) AND min(reading) < max(reading) AS both_vary"),
+        )
+        .where(f"n >= {min_pairs} AND both_vary")
+        .withColumn("indicator", F.lit(list(spine.names))[F.col("slot")])
     )
     strongest_first = [F.round(F.abs("correlation"), 9).desc(), "indicator"]
     return top_rows(scored, ["grain_id", "lag_months"], strongest_first, keep).select(
@@ -167,11 +172,7 @@ def strongest_correlations(
     )
 
 
-def _is_month_start_within(day: Column, first: date, last: date) -> Column:
-    return day.between(F.lit(first), F.lit(last)) & (F.dayofmonth(day) == 1)
-
-
 def _join_months(calendar: DataFrame, table: DataFrame, first: date, last: date) -> DataFrame:
     """Left join of a table with unique dates, cut down to at most one row per calendar month."""
-    on_calendar = table.where(_is_month_start_within(F.col("dt"), first, last))
+    on_calendar = table.where(f"day(dt) = 1 AND dt BETWEEN DATE '{first}' AND DATE '{last}'")
     return calendar.join(F.broadcast(on_calendar), "dt", "left")

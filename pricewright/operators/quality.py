@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricewright.functions.dates import month_number, months_until
-from pricewright.operators.history import identified, known_before
+from pricewright.operators.history import distinct_bars, identified
+from pricewright.operators.series import SeriesFrame
 from pricewright.sources import schemas
 
 # What breaks each rule. A comparison with null breaks none.
@@ -27,9 +28,8 @@ BAR_RULES = {
 def coverage(prices: DataFrame, series_spec: DataFrame, month: date) -> DataFrame:
     """The extent, gaps and staleness of every series that has bars before ``month`` or settings."""
     months = (
-        known_before(prices, month)
-        .distinct()
-        .groupBy("grain_id", month_number(F.col("dt")).alias("month_no"))
+        distinct_bars(prices, month)
+        .rows.groupBy("grain_id", month_number(F.col("dt")).alias("month_no"))
         .agg(F.count("*").alias("n"), F.min("dt").alias("first"), F.max("dt").alias("last"))
     )
     previous = F.lag("month_no").over(Window.partitionBy("grain_id").orderBy("month_no"))
@@ -60,8 +60,9 @@ def conflicts(prices: DataFrame) -> DataFrame:
         for name in compared
     )
     return (
-        identified(prices)
-        .groupBy(*schemas.BARS)
+        SeriesFrame.split(identified(prices))
+        .colocated()
+        .rows.groupBy(*schemas.BARS)
         .agg(F.count("*").alias("copies"))
         .groupBy("grain_id", "dt")
         .agg(

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricewright.runtime import materialize
+from pricewright.runtime import counted_lookup, materialize
 
 
 def top_rows(
@@ -22,36 +22,48 @@ def top_rows(
     return rows.withColumn("place", place).where(F.col("place") <= limit)
 
 
-def rank_in_ranges(
-    rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]
-) -> DataFrame:
+def rank_in_ranges(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add each row's ``rank`` by ``order`` and its ``group_size``, sorting no group in one task.
 
-    The rows are sorted across range partitions. A row's rank is its offset in its partition
-    plus the size of its group in earlier partitions. Range bounds come from a sample, so the
-    sorted rows are checkpointed: both uses must see the same partitions, also after a retry.
+    The rows are sorted across range partitions, whose bounds Spark takes from a sample. A hash of
+    the row spreads even rows that tie in ``order``.
     """
     sort_order = [*key, *order, "_tie_break"]
-    placed = materialize(
+    placed = (
         rows.withColumn("_tie_break", F.xxhash64(*rows.columns))
         .repartitionByRange(*sort_order)
         .sortWithinPartitions(*sort_order)
-        .withColumns({"_range": F.spark_partition_id(), "_at": F.monotonically_increasing_id()})
-        .drop("_tie_break")
+        .withColumns({"_part": F.spark_partition_id(), "_at": F.monotonically_increasing_id()})
     )
-    group = Window.partitionBy(*key)
+    return _rank_across_parts(placed.drop("_tie_break"), key)
+
+
+def rank_in_parts(
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], part: Column
+) -> DataFrame:
+    """As :func:`rank_in_ranges`, for a ``part`` that cuts ``order`` into runs of bounded size."""
+    within_part = F.row_number().over(Window.partitionBy(*key, "_part").orderBy(*order))
+    return _rank_across_parts(rows.withColumn("_part", part).withColumn("_at", within_part), key)
+
+
+def _rank_across_parts(placed: DataFrame, key: Sequence[str]) -> DataFrame:
+    """A row's rank is its place in its part plus the size of its group in the earlier parts.
+
+    The rows are checkpointed, so that sizes and ranks see the same parts, also after a retry.
+    """
+    placed, group = materialize(placed), Window.partitionBy(*key)
     shifts = (
-        placed.groupBy(*key, "_range")
+        placed.groupBy(*key, "_part")
         .agg(F.count("*").alias("size"), F.max("_at").alias("last"))
         .select(
             *key,
-            "_range",
-            (F.sum("size").over(group.orderBy("_range")) - F.col("last")).alias("_shift"),
+            "_part",
+            (F.sum("size").over(group.orderBy("_part")) - F.col("last")).alias("_shift"),
             F.sum("size").over(group).alias("group_size"),
         )
     )
     return (
-        placed.join(shifts, [*key, "_range"])
+        placed.join(counted_lookup(shifts), [*key, "_part"])
         .withColumn("rank", F.col("_at") + F.col("_shift"))
-        .drop("_range", "_at", "_shift")
+        .drop("_part", "_at", "_shift")
     )

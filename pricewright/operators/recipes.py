@@ -62,7 +62,7 @@ def configured_bars(prices: DataFrame, models: DataFrame, month: date) -> tuple[
 def recipe_bars(bars: SeriesFrame, settings: DataFrame, n_settings: int) -> SeriesFrame:
     """The distinct, ordered bars of the series in ``settings``, ready for their recipes."""
     per_series = settings.select("grain_id", *_SERIES_SETTINGS).distinct()
-    return history.in_order(history.without_copies(bars.join(per_series, n_rows=n_settings)))
+    return bars.join(per_series, n_settings).distinct().numbered(history.BAR_ORDER)
 
 
 def apply_recipes(

@@ -14,10 +14,10 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from pricewright.operators.ranking import rank_in_ranges
+from pricewright.operators.ranking import rank_in_parts, rank_in_ranges
 from pricewright.runtime import SERIES_ROWS, as_lookup, materialize, task_count
 
-_BLOCKS_PER_LIMIT = 16
+_BLOCKS_PER_LIMIT = 50
 # A generous allowance for the settings or totals of one series, in narrow lookup rows.
 _LOOKUP_ROWS_PER_SERIES = 100
 
@@ -28,6 +28,7 @@ Step = Callable[[DataFrame], DataFrame]
 class SeriesSizes:
     """What counting the series showed. ``long_ids`` is ``None`` if no series is long."""
 
+    counts: DataFrame
     total_rows: int
     longest: int
     n_long: int
@@ -43,9 +44,9 @@ class SeriesSizes:
         summary = counts.selectExpr("sum(count)", "max(count)", f"count_if({is_long})")
         total, longest, n_long = (value or 0 for value in summary.first())
         if not n_long:
-            return cls(total, longest, 0, None)
+            return cls(counts, total, longest, 0, None)
         long_ids = materialize(counts.where(is_long).drop("count"))
-        return cls(total, longest, n_long, as_lookup(long_ids, n_long))
+        return cls(counts, total, longest, n_long, as_lookup(long_ids, n_long))
 
 
 @dataclass(frozen=True)
@@ -59,19 +60,20 @@ class SeriesFrame:
     short: DataFrame
     long: DataFrame | None
     sizes: SeriesSizes
+    tasks: int
     key: tuple[str, ...] = ("grain_id",)
     order: tuple[str, ...] = ()
     number: str = "seq"
 
     @classmethod
-    def split(cls, rows: DataFrame, sizes: SeriesSizes) -> SeriesFrame:
-        if sizes.long_ids is None:
-            return cls(rows, None, sizes)
-        return cls(
-            rows.join(sizes.long_ids, "grain_id", "left_anti"),
-            rows.join(sizes.long_ids, "grain_id", "left_semi"),
-            sizes,
-        )
+    def split(cls, rows: DataFrame, sizes: SeriesSizes | None = None) -> SeriesFrame:
+        """Set the long series apart, counting them first unless their ``sizes`` are known."""
+        sizes = sizes or SeriesSizes.count(rows)
+        short, long = rows, None
+        if sizes.long_ids is not None:
+            short = rows.join(sizes.long_ids, "grain_id", "left_anti")
+            long = rows.join(sizes.long_ids, "grain_id", "left_semi")
+        return cls(short, long, sizes, task_count(rows.sparkSession, sizes.total_rows))
 
     @property
     def spark(self) -> SparkSession:
@@ -114,18 +116,33 @@ class SeriesFrame:
         each of those, relative to one pass of a window.
         """
         tasks = task_count(self.spark, self.sizes.total_rows * fan_out, cost)
-        return replace(self, short=self.short.repartition(tasks, *self.key))
+        return replace(self, short=self.short.repartition(tasks, *self.key), tasks=tasks)
+
+    def distinct(self, fan_out: int = 1) -> SeriesFrame:
+        """Count equal rows once, and leave short sequences :meth:`colocated`.
+
+        A long series is shuffled by all its columns, after each task has merged its own copies.
+        """
+        return self.colocated(fan_out=fan_out).transform(lambda rows: rows.distinct())
 
     def numbered(self, order: Sequence[str], name: str = "seq") -> SeriesFrame:
-        """Number each sequence's rows from 1 by ``order``, in a new column ``name``."""
+        """Number each sequence's rows from 1 by ``order``, in a new column ``name``.
 
-        def in_ranges(rows: DataFrame) -> DataFrame:
-            ranked = rank_in_ranges(rows, self.key, order)
+        To close gaps or make room for inserted rows, number again by an order that keeps the
+        earlier one. Long series then reuse the earlier numbers to form their blocks.
+        """
+
+        def across_tasks(rows: DataFrame) -> DataFrame:
+            if self.order:
+                block = F.expr(f"{self.number} div {self._block_rows()}")
+                ranked = rank_in_parts(rows, self.key, order, block)
+            else:
+                ranked = rank_in_ranges(rows, self.key, order)
             return ranked.selectExpr(*rows.columns, f"int(rank) AS {name}")
 
         ordered = replace(self, order=tuple(order), number=name)
         number = F.row_number().over(ordered._window())
-        return ordered._each(lambda rows: rows.withColumn(name, number), in_ranges)
+        return ordered._each(lambda rows: rows.withColumn(name, number), across_tasks)
 
     def windowed(
         self, reach: int, step: Callable[[DataFrame, WindowSpec], DataFrame]
@@ -137,9 +154,10 @@ class SeriesFrame:
         """
 
         def in_blocks(rows: DataFrame) -> DataFrame:
-            size = max(reach, SERIES_ROWS.of(self.spark) // _BLOCKS_PER_LIMIT, 1)
+            size = max(reach, self._block_rows())
             own, borrower = f"{self.number} div {size}", f"({self.number} + {reach}L) div {size}"
-            blocks = rows.selectExpr("*", f"explode(sequence({own}, {borrower})) AS _block")
+            copied = rows.selectExpr("*", f"explode(sequence({own}, {borrower})) AS _block")
+            blocks = copied.repartition(self.tasks, *self.key, "_block")
             window = Window.partitionBy(*self.key, "_block").orderBy(self.number)
             return step(blocks, window).where(f"_block = {own}").drop("_block")
 
@@ -158,8 +176,10 @@ class SeriesFrame:
         return self._each(lambda rows: rows.withColumns(by_window), by_join)
 
     def _window(self) -> WindowSpec:
-        still_sorted = set(self.order) <= set(self.short.columns)
-        return Window.partitionBy(*self.key).orderBy(*(self.order if still_sorted else [self.number]))
+        return Window.partitionBy(*self.key).orderBy(*self.order)
+
+    def _block_rows(self) -> int:
+        return max(1, SERIES_ROWS.of(self.spark) // _BLOCKS_PER_LIMIT)
 
     def _lookup_for_long(self, table: DataFrame) -> DataFrame:
         return as_lookup(table, self.sizes.n_long * _LOOKUP_ROWS_PER_SERIES)

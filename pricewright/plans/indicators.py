@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from pricewright.functions.dates import month_of, parse_day
-from pricewright.operators.history import measured_bars, without_copies
+from pricewright.operators.history import distinct_bars
 from pricewright.operators.indicators import (
     FIRST_INDICATOR_MONTH,
     IndicatorSpine,
@@ -53,8 +53,8 @@ def indicator_lag_join(
         lambda: load_bars(spark, data_dir, reference_date),
         lambda: load_spine(spark, data_dir, reference_date),
     )
-    return spine.attach_columns(bars.rows, lag_months).select(
-        "grain_id", "seq", "dt", "source_dt", "v_mean", *spine.names
+    return spine.attach(bars.rows, lag_months).select(
+        "grain_id", "seq", "dt", "source_dt", "v_mean", spine.as_columns()
     )
 
 
@@ -65,7 +65,7 @@ def indicator_lag_correlation(
     prices, month = Tables(spark, data_dir).prices, month_of(reference_date)
     bars, spine = concurrently(
         spark,
-        lambda: without_copies(measured_bars(prices, month), fan_out=len(HORIZONS)),
+        lambda: distinct_bars(prices, month, fan_out=len(HORIZONS)),
         lambda: load_spine(spark, data_dir, month),
     )
     return strongest_correlations(bars.rows, spine, HORIZONS, min_pairs=24, keep=3)

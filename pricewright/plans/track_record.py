@@ -13,7 +13,7 @@ from pricewright.functions.metrics import error_metrics, mape, relative_error
 from pricewright.models.store import forecast_with_stored
 from pricewright.operators import archive
 from pricewright.operators.features import HOLDOUT_ROWS
-from pricewright.operators.history import known_before
+from pricewright.operators.history import distinct_bars
 from pricewright.operators.lags import naive_errors
 from pricewright.operators.ranking import top_rows
 from pricewright.operators.specs import HORIZONS
@@ -112,7 +112,7 @@ def naive_baseline_errors(
     spark: SparkSession, data_dir: str, reference_date: Day = REFERENCE_DATE
 ) -> DataFrame:
     """The holdout error of two naive forecasts: the baseline that any model must beat."""
-    bars = known_before(Tables(spark, data_dir).prices, month_of(reference_date)).distinct()
+    bars = distinct_bars(Tables(spark, data_dir).prices, month_of(reference_date)).rows
     return naive_errors(bars, HORIZONS, HOLDOUT_ROWS)
 
 

@@ -38,6 +38,8 @@ BROADCAST_ROWS = Limit("spark.pricewright.broadcastRows", 100_000)
 GROUP_ROWS = Limit("spark.pricewright.groupRows", 2_048)
 # Binned training rows, of 25 to 60 bytes, that one task may hold while it grows whole trees.
 BINNED_ROWS = Limit("spark.pricewright.binnedRows", 1_000_000)
+# Feature rows of one model on which one task may run an exact split search.
+EXACT_ROWS = Limit("spark.pricewright.exactRows", 400_000)
 # Quantile bins per feature in the split search of a per-series model.
 SPLIT_BINS = Limit("spark.pricewright.splitBins", 16)
 
@@ -78,6 +80,12 @@ def as_lookup(table: DataFrame, n_rows: int | None = None) -> DataFrame:
     return table.hint("merge")
 
 
+def counted_lookup(table: DataFrame) -> DataFrame:
+    """Compute and count a lookup table of unknown size, then mark it :func:`as_lookup`."""
+    computed = materialize(table)
+    return as_lookup(computed, computed.count())
+
+
 def task_count(spark: SparkSession, n_rows: int, cost: float = 1.0) -> int:
     """Tasks for a stage over ``n_rows`` that each take ``cost`` times the work of a plain window.
 

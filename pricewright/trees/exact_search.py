@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 
 from pricewright.trees.ensemble import LEAF, Rules
@@ -9,7 +11,7 @@ from pricewright.trees.growing import Sample
 
 MIN_GAIN = 1e-6
 TIE_TOLERANCE = 1e-9
-_VALUES_PER_SCAN = 500_000
+_VALUES_PER_SCAN = 50_000
 
 
 class ExactSearch:
@@ -28,47 +30,52 @@ class ExactSearch:
     def send_left(self, rows: np.ndarray, rule: np.ndarray) -> np.ndarray:
         return self.rules.send_left(self.x, rows, rule)
 
-    def best_rules(self, sample: Sample, n_nodes: int, penalty: float) -> np.ndarray:
-        targets = np.zeros(len(self.x))
-        targets[sample.row] = sample.target
-        best = np.full(n_nodes, LEAF)
-        for node in np.flatnonzero(np.bincount(sample.node, minlength=n_nodes) > 1):
-            inside = np.zeros(len(self.x), dtype=bool)
-            inside[sample.row[sample.node == node]] = True
-            if split := self._best_split(inside, targets, penalty):
+    def best_rules(
+        self, sample: Sample, cover: np.ndarray, total: np.ndarray, penalty: float
+    ) -> np.ndarray:
+        targets, node_of_row = np.zeros(len(self.x)), np.full(len(self.x), -1)
+        targets[sample.row], node_of_row[sample.row] = sample.target, sample.node
+        best = np.full(len(cover), LEAF)
+        for node in np.flatnonzero(cover > 1):
+            contenders = list(self._contenders(node_of_row == node, targets, total[node], penalty))
+            top = max((gain for gain, _ in contenders), default=0.0)
+            if top > MIN_GAIN:
+                tied = (split for gain, split in contenders if gain >= top * (1 - TIE_TOLERANCE))
+                feature, threshold, missing_right = min(tied)
                 best[node] = len(self.rules.feature)
-                self.rules = Rules(*map(np.append, self.rules, split))
+                rule = (feature, threshold, not missing_right)
+                self.rules = Rules(*map(np.append, self.rules, rule))
         return best
 
-    def _best_split(self, inside, targets, penalty) -> tuple[int, float, bool] | None:
-        step, contenders = max(1, _VALUES_PER_SCAN // len(self.x)), []
+    def _contenders(
+        self, inside: np.ndarray, targets: np.ndarray, total: float, penalty: float
+    ) -> Iterator[tuple[float, tuple[int, float, bool]]]:
+        """The best splits of a node with their gains, scanning a few features at a time."""
+        step = max(1, _VALUES_PER_SCAN // len(self.x))
         for first in range(0, self.x.shape[1], step):
             order = self._order[first : first + step]
-            here = inside[order]
-            values = self._sorted[first : first + step][here].reshape(len(order), -1)
-            gains = _gains(values, targets[order[here]].reshape(values.shape), penalty)
+            here = np.flatnonzero(inside.take(order)).reshape(len(order), -1)
+            values = self._sorted[first : first + step].take(here)
+            gains = _gains(values, targets.take(order.take(here)), total, penalty)
             if (top := gains.max()) > 0:
                 tied = np.flatnonzero(gains >= top * (1 - TIE_TOLERANCE))
                 for side, feature, place in zip(*np.unravel_index(tied, gains.shape)):
                     threshold = (values[feature, place] + values[feature, place + 1]) / 2
-                    contenders.append((first + feature, threshold, side, gains[side, feature, place]))
-        top = max((gain for *_, gain in contenders), default=0.0)
-        if top <= MIN_GAIN:
-            return None
-        feature, threshold, side, _ = min(c for c in contenders if c[3] >= top * (1 - TIE_TOLERANCE))
-        return feature, threshold, side == 0
+                    yield gains[side, feature, place], (first + feature, threshold, side == 1)
 
 
-def _gains(values: np.ndarray, targets: np.ndarray, penalty: float) -> np.ndarray:
-    """The gain of a cut after each sorted value, by side of the missing values, feature and place."""
-    n_rows, total, missing = values.shape[1], targets[0].sum(), np.isnan(values)
-    sums, counts = np.cumsum(targets[:, :-1], axis=1), np.arange(1.0, n_rows)
+def _gains(values: np.ndarray, targets: np.ndarray, total: float, penalty: float) -> np.ndarray:
+    """The gain of a cut after each sorted value: by side of the missing ones, feature and place."""
+    n_rows, missing = values.shape[1], np.isnan(values)
+    sums, counts = targets[:, :-1].cumsum(axis=1), np.arange(1.0, n_rows)
     with_missing = (
         sums + (targets * missing).sum(axis=1, keepdims=True),
         np.minimum(counts + missing.sum(axis=1, keepdims=True), n_rows - 1),
     )
-    scores = [
-        left**2 / (size + penalty) + (total - left) ** 2 / (n_rows + penalty - size)
-        for left, size in (with_missing, (sums, counts))
-    ]
-    return (np.array(scores) - total**2 / (n_rows + penalty)) * (values[:, :-1] < values[:, 1:])
+    gains = np.empty((2, *sums.shape))
+    for gain, (left, size) in zip(gains, (with_missing, (sums, counts))):
+        np.divide(np.square(left), size + penalty, out=gain)
+        gain += np.square(total - left) / (n_rows + penalty - size)
+    gains -= total**2 / (n_rows + penalty)
+    gains *= values[:, :-1] < values[:, 1:]
+    return gains

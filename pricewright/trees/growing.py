@@ -15,6 +15,7 @@ from pricewright.trees.ensemble import BOOSTED, FOREST, LEAF, Ensemble, Rules, T
 
 SEED = 42
 _RESAMPLING, _BAGGING, _SUBSAMPLING = range(3)
+_STREAM_SPACING = 3**40
 _ELEMENTS_PER_PASS = 500_000
 
 
@@ -38,11 +39,12 @@ class Member(NamedTuple):
     resample: int = 0
     fold: int = 0
 
-    def copies(self, folds: np.ndarray, block: int) -> np.ndarray:
-        """How often each row of a ``block`` occurs, given the fold that each row lies in."""
-        if self.resample:
-            return _draw(len(folds), _RESAMPLING, block, self.resample)
-        return (folds != self.fold).astype(np.int64)
+
+def count_copies(members: Sequence[Member], folds: np.ndarray, block: int = 0) -> np.ndarray:
+    """How often each member sees each row of a ``block``, given the fold that each row lies in."""
+    resample, left_out = np.array(members).T
+    drawn = _resamples(len(folds), _RESAMPLING, block, resample)
+    return np.where(resample[:, None] > 0, drawn, folds != left_out[:, None])
 
 
 class Sample(NamedTuple):
@@ -63,7 +65,9 @@ class Search(Protocol):
     rules: Rules
     n_cells: int
 
-    def best_rules(self, sample: Sample, n_nodes: int, penalty: float) -> np.ndarray: ...
+    def best_rules(
+        self, sample: Sample, cover: np.ndarray, total: np.ndarray, penalty: float
+    ) -> np.ndarray: ...
 
     def send_left(self, rows: np.ndarray, rule: np.ndarray) -> np.ndarray: ...
 
@@ -71,7 +75,7 @@ class Search(Protocol):
 def bagged(labels: np.ndarray, copies: np.ndarray, tree_nos: Sequence[int], block: int) -> Sample:
     """For each of a forest's ``tree_nos``, a same-size resample of the rows that have copies."""
     pool = np.flatnonzero(copies)
-    draws = np.array([_draw(len(pool), _BAGGING, block, tree_no) for tree_no in tree_nos])
+    draws = _resamples(len(pool), _BAGGING, block, tree_nos)
     tree, place = np.nonzero(draws)
     return Sample(pool[place], tree, draws[tree, place].astype(float), labels[pool[place]])
 
@@ -85,37 +89,38 @@ def subsampled(sample: Sample, share: float, tree_no: int, block: int) -> Sample
     if share >= 1:
         return sample
     sizes = np.bincount(sample.node, sample.weight).astype(np.intp)
-    random = np.random.default_rng([SEED, _SUBSAMPLING, block, tree_no])
-    kept_so_far = np.append(0.0, np.cumsum(random.random(sizes.max(initial=0)) < share))
+    draws = _uniform(int(sizes.max(initial=0)) + 1, _SUBSAMPLING, block, [tree_no])
+    kept_so_far = (draws < share).cumsum(dtype=float)
     copies = sample.weight.astype(np.intp)
     last_copy = np.cumsum(copies) - (np.cumsum(sizes) - sizes)[sample.node]
     kept = kept_so_far[last_copy] - kept_so_far[last_copy - copies]
-    return sample._replace(weight=np.where(kept_so_far[sizes][sample.node] > 0, kept, copies))
+    return sample._replace(weight=np.where((kept_so_far[sizes] > kept_so_far[0])[sample.node], kept, copies))
 
 
 def grow(search: Search, sample: Sample, n_trees: int, learner: Learner) -> tuple[Trees, np.ndarray]:
     """One tree per ``sample.node``, and the leaf value that each entry of the sample reaches."""
-    levels, width = [], n_trees
+    levels, penalty = [], learner.penalty
     entries, reached = np.arange(len(sample.row)), np.empty(len(sample.row))
-    while width:
-        cover = np.bincount(sample.node, sample.weight, width)
+    cover = np.bincount(sample.node, sample.weight, n_trees)
+    while width := len(cover):
         total = np.bincount(sample.node, sample.weight * sample.target, width)
-        value = total / np.maximum(cover + learner.penalty, 1)
-        reached[entries] = value[sample.node]
+        value = total / (cover + penalty)
         if len(levels) == learner.max_depth:
             levels.append((np.full(width, LEAF), value, cover))
+            reached[entries] = value[sample.node]
             break
-        rule = search.best_rules(sample, width, learner.penalty)
-        goes_right = ~search.send_left(sample.row, rule[sample.node])
-        on_right = np.bincount(sample.node, sample.weight * goes_right, width)
-        splits = (on_right > 0) & (on_right < cover)
+        rule = search.best_rules(sample, cover, total, penalty)
+        child = 2 * sample.node + ~search.send_left(sample.row, rule[sample.node])
+        child_cover = np.bincount(child, sample.weight, 2 * width)
+        splits = child_cover[::2] * child_cover[1::2] > 0
         levels.append((np.where(splits, rule, LEAF), value, cover))
-        first_child = np.where(splits, 2 * np.cumsum(splits) - 2, -2)
-        sample = sample._replace(node=first_child[sample.node] + goes_right)
+        sample, cover = sample._replace(node=child), child_cover
         if not splits.all():
-            going_on = np.flatnonzero(sample.node >= 0)
-            sample, entries = sample.take(going_on), entries[going_on]
-        width = 2 * np.count_nonzero(splits)
+            reached[entries] = value.repeat(2)[child]
+            exists = splits.repeat(2)
+            (going_on,) = exists[child].nonzero()
+            sample = sample._replace(node=(exists.cumsum() - 1)[child]).take(going_on)
+            entries, cover = entries[going_on], cover[exists]
     return Trees.from_levels(levels), reached
 
 
@@ -166,7 +171,20 @@ def _boost(search, labels, copies, base, learner) -> Trees:
     return Trees.joined(added, axis=1)
 
 
-def _draw(size: int, *stream: int) -> np.ndarray:
-    """How often each of ``size`` rows is drawn. Equal ``stream`` numbers repeat the draw."""
-    random = np.random.default_rng([SEED, *stream])
-    return np.bincount(random.integers(max(size, 1), size=size), minlength=size)
+def _resamples(size: int, purpose: int, block: int, numbers: Sequence[int]) -> np.ndarray:
+    """How often each of ``size`` rows is drawn, in each of the numbered same-size resamples."""
+    drawn = (_uniform(size, purpose, block, numbers) * size).astype(np.intp)
+    drawn += np.arange(len(numbers))[:, None] * size
+    return np.bincount(drawn.ravel(), minlength=drawn.size).reshape(drawn.shape)
+
+
+def _uniform(size: int, purpose: int, block: int, numbers: Sequence[int]) -> np.ndarray:
+    """The first ``size`` draws of each numbered stream. Any task can repeat any stream."""
+    random, position = np.random.default_rng([SEED, purpose, block]), 0
+    draws = np.empty((len(numbers), size))
+    for number, stream in zip(numbers, draws):
+        start = int(number) * _STREAM_SPACING
+        random.bit_generator.advance(start - position)
+        random.random(out=stream)
+        position = start + size
+    return draws

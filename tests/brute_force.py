@@ -12,7 +12,9 @@ import numpy as np
 def scale(stored: Mapping, values: Mapping[str, float | None]) -> dict[str, float | None]:
     """Feature ``values`` by name, in the units of a ``stored`` model."""
     return {
-        s["feature"]: None if (x := values[s["feature"]]) is None else (x - s["center"]) / s["spread"]
+        s["feature"]: None if (
+            x := values[s["feature"]]
+        ) is None else (x - s["center"]) / s["spread"]
         for s in stored["scaler"]
     }
 
@@ -28,7 +30,9 @@ def model_value(stored: Mapping, known: Mapping[str, float | None]) -> float:
         if node["feature"] not in known:
             return (left["cover"] * value(left) + right["cover"] * value(right)) / node["cover"]
         x = known[node["feature"]]
-        return value(left if (node["missing_left"] if x is None else x <= node["threshold"]) else right)
+        return value(
+            left if (node["missing_left"] if x is None else x <= node["threshold"]) else right
+        )
 
     trees = [value(node) for node in stored["nodes"] if node["node_no"] == 0]
     return np.mean(trees) if stored["learner"] == "forest" else stored["base_value"] + sum(trees)

@@ -58,7 +58,9 @@ def model(grain_id: str, horizon: int, lags: list | None = None, window: int | N
     """A ``horizon_spec`` row for a small model, with any column changed."""
     lags = [horizon, horizon + 1] if lags is None else lags
     sizes = {"n_estimators": 5, "max_depth": 3}
-    return {"grain_id": grain_id, "horizon": horizon, "lags": lags, "window_rows": window, **sizes} | changes
+    return {
+        "grain_id": grain_id, "horizon": horizon, "lags": lags, "window_rows": window, **sizes
+    } | changes
 
 
 def write_tables(folder: Path, tables: Mapping[str, Rows]) -> str:
@@ -140,14 +142,20 @@ _MODELS = [
 def _prices(rng: random.Random) -> Rows:
     def seasonal(grain_id: str, first: str, last: str, level: float = 100.0) -> Rows:
         return [
-            bar(grain_id, dt, round(level * (1 + 0.2 * math.sin(dt.month / 2)) + rng.gauss(0, 2), 2))
+            bar(
+                grain_id, dt, round(level * (1 + 0.2 * math.sin(dt.month / 2)) + rng.gauss(0, 2), 2)
+            )
             for dt in month_starts(first, last)
         ]
 
     rows = [
         *seasonal("steady", "2019-01-01", "2025-06-01"),
         *(row for _ in range(6) for row in seasonal("noisy", "2020-01-01", "2025-06-01", 2e6)),
-        *(row for row in seasonal("winter", "2016-12-01", "2025-05-01") if row["dt"].month % 12 < 6),
+        *(
+            row
+            for row in seasonal("winter", "2016-12-01", "2025-05-01")
+            if row["dt"].month % 12 < 6
+        ),
         bar("winter", date(2020, 11, 1), 95.0),
         *seasonal(QUOTED, "2021-01-01", "2024-10-01"),
         bar(QUOTED, date(2024, 11, 1), 99.0, v_std=NAN),
@@ -158,7 +166,11 @@ def _prices(rng: random.Random) -> Rows:
         *seasonal("ancient", "1998-01-01", "2002-01-01"),
         *seasonal("brief", "2024-01-01", "2024-11-01"),
         *seasonal("no horizons", "2019-06-01", "2025-01-01"),
-        *(row for grain_id in UNCONFIGURED for row in seasonal(grain_id, "2021-01-01", "2025-03-01")),
+        *(
+            row
+            for grain_id in UNCONFIGURED
+            for row in seasonal(grain_id, "2021-01-01", "2025-03-01")
+        ),
     ]
     faults = (
         {"v_mean": None},
@@ -222,7 +234,9 @@ def _deliveries(rng: random.Random, prices: Rows) -> Rows:
     rows += [unchanged | {"dt": str(unchanged["dt"])}, bar("new", "0001-01-01", 1.0)]
     days = [datetime(2025, month, day) for month in (7, 8, 9, 10) for day in (1, 15)]
     numbers = rng.sample(range(999), len(rows))
-    return [row | {"delivery_id": n, "delivered_at": rng.choice(days)} for row, n in zip(rows, numbers)]
+    return [
+        row | {"delivery_id": n, "delivered_at": rng.choice(days)} for row, n in zip(rows, numbers)
+    ]
 
 
 def _indicators(rng: random.Random, names: Iterable[str], first: str) -> Rows:

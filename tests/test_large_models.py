@@ -16,13 +16,19 @@ from pricewright.operators.history import ordered_bars
 from pricewright.operators.panel import PRICE_FEATURES
 from pricewright.plans import pooled as pooled_jobs
 from pricewright.plans.inputs import REFERENCE_DATE, load_inputs, load_panel
-from pricewright.runtime import BINNED_ROWS, GROUP_ROWS, SERIES_ROWS
+from pricewright.runtime import BINNED_ROWS, EXACT_ROWS, GROUP_ROWS
 from pricewright.sources.tables import Tables
 from pricewright.trees import binned_search
 from pricewright.trees.growing import Learner, Member
 from tests.comparing import assert_same_rows
 
 
+@pytest.fixture(autouse=True)
+def double_precision(monkeypatch):
+    """The small nodes here stand for large ones, which are searched in double precision."""
+    monkeypatch.setattr(binned_search, "_SINGLE_PRECISION_ROWS", 0)
+
+
 @pytest.fixture(scope="module")
 def inputs(spark, odd_dir):
     return load_inputs(spark, odd_dir, REFERENCE_DATE)
@@ -66,9 +72,7 @@ def test_totals_of_many_blocks_add_up(data, set_limit, monkeypatch):
     assert (forest.cover[forest.roots] == data.n_train[1]).all()
 
 
-def test_an_oversized_model_is_the_same_model(inputs, set_limit, monkeypatch):
-    # These small nodes stand for large ones, which are searched in double precision.
-    monkeypatch.setattr(binned_search, "_SINGLE_PRECISION_ROWS", 0)
+def test_an_oversized_model_is_the_same_model(inputs, set_limit):
     some = inputs.where("(grain_id, horizon) IN (('noisy', 1), ('winter', 2), ('brief', 1))")
     some = some.excluding(["v_prev_2", "stat022", "rainfall"])
 
@@ -85,13 +89,13 @@ def test_an_oversized_model_is_the_same_model(inputs, set_limit, monkeypatch):
         assert_same_rows(across_tasks, expected)
 
 
-def test_loss_curves_of_long_series_are_exact_too(inputs, set_limit):
+def test_loss_curves_of_large_models_are_exact_too(inputs, set_limit):
     some = inputs.where("grain_id IN ('noisy', 'steady', 'brief') AND horizon < 4")
     models = some.models.withColumns(
         {"n_estimators": F.expr("1 + horizon % 2"), "max_depth": F.expr("least(horizon + 1, 3)")}
     )
     in_tasks = loss_curves(feature_rows(some), models).toArrow()
-    set_limit(SERIES_ROWS, 48)
+    set_limit(EXACT_ROWS, 20)
     assert_same_rows(loss_curves(feature_rows(some), models), in_tasks)
 
 
@@ -106,7 +110,9 @@ def test_saved_pooled_models_predict_the_same(spark, data, tmp_path):
 def test_pooled_models_ignore_row_order_and_holdout_rows(spark, odd_dir, data):
     changed = F.expr("IF(dt >= '2024-06-01', 2, 1) * v_mean")
     prices = Tables(spark, odd_dir).prices.withColumn("v_mean", changed).repartition(3, "v_low")
-    other = pooled.PooledData.prepare(replace(data.panel, bars=ordered_bars(prices, REFERENCE_DATE)))
+    other = pooled.PooledData.prepare(
+        replace(data.panel, bars=ordered_bars(prices, REFERENCE_DATE))
+    )
     learner = Learner("forest", 8, 4)
     assert_same_trees(data.binned(3).fit(learner), other.binned(3).fit(learner))
 

@@ -18,7 +18,7 @@ from pricewright.operators.indicators import MODEL_INDICATORS, WEATHER_INDICATOR
 from pricewright.operators.specs import plan_models
 from pricewright.plans import model_features, publishing, stored, training, tuning
 from pricewright.plans.inputs import REFERENCE_DATE, load_inputs
-from pricewright.runtime import SERIES_ROWS
+from pricewright.runtime import GROUP_ROWS
 from pricewright.sources.tables import Tables
 from pricewright.trees.binned_search import BinnedSearch
 from pricewright.trees.growing import Learner, fit
@@ -38,7 +38,9 @@ def result(spark, odd_dir):
 @pytest.fixture(scope="module")
 def trained_dir(spark, odd_dir, tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("trained"))
-    training.train_horizon_models(spark, odd_dir, output_dir=folder).write.parquet(f"{folder}/summary")
+    training.train_horizon_models(
+        spark, odd_dir, output_dir=folder
+    ).write.parquet(f"{folder}/summary")
     return folder
 
 
@@ -76,7 +78,9 @@ def assert_well_formed(model: dict) -> None:
             assert filled == {"tree_no", "node_no", "leaf_value", "cover"} and node["cover"] > 0
             continue
         assert len(filled) == 8 and node["feature"] in inputs and np.isfinite(node["threshold"])
-        assert node["cover"] == sum(nodes[tree_no, node[n]]["cover"] for n in ("left_no", "right_no"))
+        assert node["cover"] == sum(
+            nodes[tree_no, node[n]]["cover"] for n in ("left_no", "right_no")
+        )
 
 
 def test_every_model_is_either_trained_or_reported(spark, result, trained_dir, plan, backtest):
@@ -88,13 +92,19 @@ def test_every_model_is_either_trained_or_reported(spark, result, trained_dir, p
     for key, rows in backtest.groupby(KEY):
         assert summary[key]["n_trees"] == plan[key]["n_estimators"]
         assert summary[key]["n_features"] == len(plan[key]["feature_names"])
-        assert summary[key]["mape"] == pytest.approx(round(mape(rows.price_test, rows.price_pred), 4))
+        assert summary[key]["mape"] == pytest.approx(
+            round(mape(rows.price_test, rows.price_pred), 4)
+        )
 
 
 def test_saved_models_reproduce_the_backtest_exactly(spark, odd_dir, trained_dir):
-    inputs, saved = load_inputs(spark, odd_dir, REFERENCE_DATE), spark.read.parquet(f"{trained_dir}/models")
+    inputs, saved = load_inputs(spark, odd_dir, REFERENCE_DATE), spark.read.parquet(
+        f"{trained_dir}/models"
+    )
     holdout = feature_rows(inputs).where("split_role = 'holdout'")
-    again = store.apply_models(holdout, store.usable_models(saved, inputs.models), reports.PREDICTIONS)
+    again = store.apply_models(
+        holdout, store.usable_models(saved, inputs.models), reports.PREDICTIONS
+    )
     before = saved.selectExpr(*KEY, "inline(scored)")
     assert_same_rows(again.select(*before.columns), before, tolerance=0)
     written = spark.read.parquet(f"{trained_dir}/holdout")
@@ -108,7 +118,9 @@ def test_saved_scalers_are_those_that_spark_aggregates(spark, odd_dir, trained_d
 
 
 def test_models_are_loaded_by_product_and_horizons(spark, trained_dir):
-    loaded = by_model(store.load_models(spark, f"{trained_dir}/models", "winter product", [1, 5, 6]))
+    loaded = by_model(
+        store.load_models(spark, f"{trained_dir}/models", "winter product", [1, 5, 6])
+    )
     assert sorted(loaded) == [("winter", 1), ("winter", 5)]
 
 
@@ -119,18 +131,24 @@ def test_holdout_metrics_follow_from_the_backtest(result, backtest):
         mse, spread = np.mean(error**2), np.ptp(actual)
         r2 = 1 - mse / actual.var() if spread else float(mse == 0)
         nrmse = mse**0.5 / spread if spread else np.nan
-        expected = [6, spread, 100 * mape(actual, rows.price_pred), mse**0.5, nrmse, abs(error).mean(), r2]
+        expected = [
+            6, spread, 100 * mape(actual, rows.price_pred), mse**0.5, nrmse, abs(error).mean(), r2
+        ]
         assert list(metrics.loc[key]) == pytest.approx(expected, nan_ok=True)
     assert metrics.loc["flat", 1].r2 == 1
 
 
 def test_intervals_and_the_report_agree_with_the_backtest(result, backtest, plan):
-    forests, boosted = result(training.forest_holdout_intervals), result(training.boosted_holdout_intervals)
+    forests, boosted = result(training.forest_holdout_intervals), result(
+        training.boosted_holdout_intervals
+    )
     both = pd.concat([forests.assign(member_mean=forests.pred), boosted]).merge(backtest, "outer")
     assert (both.pred == both.price_pred).all() and (both.actual == both.price_test).all()
     assert (boosted.n_members == 100).all() and (forests.n_members == 5).all()
     assert (both.sigma > 0).mean() > 0.75 and (both.query("grain_id == 'flat'").sigma == 0).all()
-    for name, z in {"lower_95": -1.96, "lower_90": -1.645, "upper_90": 1.645, "upper_95": 1.96}.items():
+    for name, z in {
+        "lower_95": -1.96, "lower_90": -1.645, "upper_90": 1.645, "upper_95": 1.96
+    }.items():
         np.testing.assert_allclose(both[name], both.member_mean + z * both.sigma)
 
     report = result(training.backtest_report)
@@ -148,9 +166,13 @@ def test_an_unknown_interval_method_is_refused(spark, odd_dir):
 
 def test_published_forecasts_are_those_of_the_saved_models(spark, odd_dir, result, trained_dir):
     saved = spark.read.parquet(f"{trained_dir}/models")
-    exact = store.forecast_with_stored(load_inputs(spark, odd_dir, REFERENCE_DATE), saved).toPandas()
+    exact = store.forecast_with_stored(
+        load_inputs(spark, odd_dir, REFERENCE_DATE), saved
+    ).toPandas()
     published = result(publishing.monthly_forecast_run)
-    both = published.merge(exact, "outer", ["snapshot_dt", "grain_id", "h"], suffixes=("", "_exact"))
+    both = published.merge(
+        exact, "outer", ["snapshot_dt", "grain_id", "h"], suffixes=("", "_exact")
+    )
     assert len(both) == len(published.dropna()) == len(exact)
     for name in ("pred", "pred_min", "pred_max"):
         assert (both[name] - both[f"{name}_exact"]).abs().max() <= 0.005 + 1e-9
@@ -172,18 +194,28 @@ def test_exported_attributions_survive_the_csv(spark, odd_dir, trained_dir, tmp_
     for _ in range(2):
         exported = publishing.forecast_attribution_export(spark, odd_dir, output_dir=str(tmp_path))
     assert [path.name for path in tmp_path.iterdir()] == ["shap_results_20241205"]
-    inputs, saved = load_inputs(spark, odd_dir, REFERENCE_DATE), spark.read.parquet(f"{trained_dir}/models")
-    usable, rows = store.usable_models(saved, inputs.models), feature_rows(inputs).where("is_scoring")
+    inputs, saved = load_inputs(spark, odd_dir, REFERENCE_DATE), spark.read.parquet(
+        f"{trained_dir}/models"
+    )
+    usable, rows = store.usable_models(
+        saved, inputs.models
+    ), feature_rows(inputs).where("is_scoring")
     expected = (
         store.apply_models(rows, usable, reports.ATTRIBUTIONS)
-        .join(saved.selectExpr(*KEY, "product", "explode(feature_names) AS feature"), [*KEY, "feature"], "right")
+        .join(
+            saved.selectExpr(*KEY, "product", "explode(feature_names) AS feature"),
+            [*KEY, "feature"],
+            "right",
+        )
         .selectExpr("feature", "coalesce(sum_abs, 0D)", "horizon || '_months'", "product")
     )
     assert_same_rows(exported, expected.toDF(*exported.columns))
 
 
 def test_attributions_of_stored_models_match_brute_force(spark, odd_dir, result, plan):
-    models, found = by_model(Tables(spark, odd_dir).stored_models), result(stored.stored_model_attributions)
+    models, found = by_model(Tables(spark, odd_dir).stored_models), result(
+        stored.stored_model_attributions
+    )
     scoring = result(model_features.scoring_features).groupby(KEY)
     shares, n_models = defaultdict(list), defaultdict(int)
     for key, rows in found.groupby(KEY):
@@ -201,19 +233,27 @@ def test_attributions_of_stored_models_match_brute_force(spark, odd_dir, result,
     assert len(ranked) == len(shares) > 0
     for row in ranked.itertuples():
         own = shares[row.horizon, row.indicator]
-        assert (row.n_models, row.mean_share) == pytest.approx((len(own), sum(own) / n_models[row.horizon]))
+        assert (row.n_models, row.mean_share) == pytest.approx(
+            (len(own), sum(own) / n_models[row.horizon])
+        )
     assert ranked.groupby("horizon").mean_share.is_monotonic_decreasing.all()
 
 
-@pytest.mark.parametrize("series_rows", [250_000, 48])
-def test_importance_of_stored_models_matches_brute_force(spark, odd_dir, result, plan, set_limit, series_rows):
-    set_limit(SERIES_ROWS, series_rows)
+@pytest.mark.parametrize("group_rows", [GROUP_ROWS.default, 20])
+def test_importance_of_stored_models_matches_brute_force(
+    spark, odd_dir, result, plan, set_limit, group_rows
+):
+    set_limit(GROUP_ROWS, group_rows)
     models = by_model(Tables(spark, odd_dir).stored_models)
     history = result(model_features.training_features).groupby(KEY)
     for key, rows in stored.stored_model_importance(spark, odd_dir).toPandas().groupby(KEY):
         values = (named(plan[key]["feature_names"], row) for row in history.get_group(key).features)
-        each = pd.DataFrame(brute_force.shapley(models[key], brute_force.scale(models[key], v)) for v in values)
-        assert named(rows.feature, rows.mean_abs) == pytest.approx(each.abs().mean().to_dict(), abs=1e-9)
+        each = pd.DataFrame(
+            brute_force.shapley(models[key], brute_force.scale(models[key], v)) for v in values
+        )
+        assert named(rows.feature, rows.mean_abs) == pytest.approx(
+            each.abs().mean().to_dict(), abs=1e-9
+        )
         split_on = [node["feature"] for node in models[key]["nodes"]]
         assert list(rows.n_splits) == [split_on.count(name) for name in rows.feature]
         assert (rows.n_rows == len(each)).all()
@@ -242,14 +282,18 @@ def test_refreshing_the_store(spark, odd_dir, result, trained_dir, tmp_path):
 def test_grid_scores_match_one_fit_per_candidate_and_fold(result, plan):
     scores = result(tuning.grid_search_scores).sort_values("candidate_no").groupby(KEY)
     assert set(scores.groups) == set(result(model_features.cv_folds).set_index(KEY).index)
-    scaled = result(model_features.scaled_features).query("split_role == 'train'").sort_values("seq")
+    scaled = result(
+        model_features.scaled_features
+    ).query("split_role == 'train'").sort_values("seq")
     for key in [("steady", 4), ("noisy", 3), ("winter", 2)]:
         spec, rows = plan[key], scaled.groupby(KEY).get_group(key)
         x, labels = np.stack(rows.scaled), rows.label.to_numpy()
         rates, shares = spec["grid_rates"] or [0.3], spec["grid_subsamples"] or [1.0]
         grid = product(rates, spec["grid_depths"], spec["grid_trees"], shares)
         found = scores.get_group(key).itertuples()
-        for number, ((rate, depth, trees, share), row) in enumerate(zip(grid, found, strict=True), 1):
+        for number, ((rate, depth, trees, share), row) in enumerate(
+            zip(grid, found, strict=True), 1
+        ):
             assert (row.candidate_no, row.n_estimators, row.max_depth) == (number, trees, depth)
             shown = (np.nan, np.nan) if spec["learner"] == "forest" else (rate, share)
             assert (row.learning_rate, row.subsample) == pytest.approx(shown, nan_ok=True)
@@ -264,8 +308,12 @@ def test_grid_scores_match_one_fit_per_candidate_and_fold(result, plan):
 
 def test_the_winners_settings_can_be_used_as_configuration(spark, odd_dir, result, tmp_path):
     winners = by_model(tuning.grid_search_refit(spark, odd_dir, output_dir=str(tmp_path / "out")))
-    for key, rows in result(tuning.grid_search_scores).sort_values(["cv_mape", "candidate_no"]).groupby(KEY):
-        assert (winners[key]["candidate_no"], winners[key]["n_candidates"]) == (rows.candidate_no.iloc[0], len(rows))
+    for key, rows in result(tuning.grid_search_scores).sort_values(
+        ["cv_mape", "candidate_no"]
+    ).groupby(KEY):
+        assert (winners[key]["candidate_no"], winners[key]["n_candidates"]) == (
+            rows.candidate_no.iloc[0], len(rows)
+        )
     tuned = Tables(spark, str(tmp_path / "out")).horizon_spec.toArrow().to_pylist()
     tuned_dir = write_tables(tmp_path / "tuned", odd_tables() | {"horizon_spec": tuned})
     retrained = by_model(training.train_horizon_models(spark, tuned_dir))
@@ -288,7 +336,9 @@ def test_excluded_indicators_have_no_influence(spark, result, backtest, tmp_path
         row.update(dict.fromkeys(WEATHER_INDICATORS, float(number)))
     key = [*KEY, "feature_set"]
     before = result(tuning.indicator_ablation).set_index(key).sort_index()
-    after = tuning.indicator_ablation(spark, write_tables(tmp_path, tables)).toPandas().set_index(key).sort_index()
+    after = tuning.indicator_ablation(
+        spark, write_tables(tmp_path, tables)
+    ).toPandas().set_index(key).sort_index()
     unchanged = (before.mape == after.mape).groupby("feature_set").all()
     assert sorted(unchanged[unchanged].index) == ["no_indicators", "no_weather"]
     for model, rows in backtest.groupby(KEY):
@@ -307,9 +357,13 @@ def test_loss_curves_match_brute_force(result, plan):
         x, labels = np.stack(rows.features).astype(np.float32).astype(float), rows.label.to_numpy()
         is_train = np.arange(len(x)) < len(x) - 6
         settings = (spec["n_estimators"], spec["max_depth"], spec["learning_rate"] or 0.3)
-        squared = (np.array(brute_force.boost_exactly(x, labels, is_train, *settings)) - labels) ** 2
+        squared = (
+            np.array(brute_force.boost_exactly(x, labels, is_train, *settings)) - labels
+        ) ** 2
         expected = [np.sqrt(squared[:, part].mean(axis=1)) for part in (is_train, ~is_train)]
-        np.testing.assert_allclose(curves.get_group(key)[["train_rmse", "holdout_rmse"]].T, expected)
+        np.testing.assert_allclose(
+            curves.get_group(key)[["train_rmse", "holdout_rmse"]].T, expected
+        )
 
 
 def test_holdout_labels_other_series_and_row_order_change_no_model(spark, odd_dir):
@@ -331,7 +385,11 @@ def test_found_lags_are_a_usable_configuration(spark, odd_dir, tmp_path):
     assert {"no horizons", "#hash"} <= searched
     assert not searched & {row["grain_id"] for row in tables["horizon_spec"]}
     series_spec = Tables(spark, odd_dir).series_spec.union(written.series_spec)
-    assert [row.status for row in plan_models(series_spec, written.horizon_spec).collect()] == ["ok"] * len(found)
+    assert [
+        row.status for row in plan_models(series_spec, written.horizon_spec).collect()
+    ] == ["ok"] * len(found)
     specs = {"series_spec": series_spec, "horizon_spec": written.horizon_spec}
-    new_dir = write_tables(tmp_path / "new", tables | {n: t.toArrow().to_pylist() for n, t in specs.items()})
+    new_dir = write_tables(
+        tmp_path / "new", tables | {n: t.toArrow().to_pylist() for n, t in specs.items()}
+    )
     assert set(by_model(training.train_horizon_models(spark, new_dir))) == set(found)

@@ -57,7 +57,9 @@ def test_the_command_line_publishes_and_a_rerun_replaces(spark, odd_dir, monthly
     assert sorted(tuple(record[:3]) for record in records) == sorted(expected)
     assert all(re.fullmatch(r"-?\d+\.\d\d", price) for record in records for price in record[3:])
     skipped = spark.read.parquet(str(tmp_path / "_skipped" / "models")).collect()
-    assert {row.reason for row in skipped} == {"no_series", "bad_spec", "leaks", "too_little_history"}
+    assert {row.reason for row in skipped} == {
+        "no_series", "bad_spec", "leaks", "too_little_history"
+    }
     assert len(skipped) + len(records) == tables.horizon_spec.count()
 
 
@@ -80,7 +82,9 @@ def test_a_folder_with_other_files_is_never_overwritten(monthly_run, tmp_path):
     assert (tmp_path / "notes.txt").exists()
 
 
-def test_a_resumed_run_equals_an_uninterrupted_one(spark, odd_dir, monthly_run, tmp_path, monkeypatch):
+def test_a_resumed_run_equals_an_uninterrupted_one(
+    spark, odd_dir, monthly_run, tmp_path, monkeypatch
+):
     inputs = load_inputs(spark, odd_dir, REFERENCE_DATE)
     ResumableRun(inputs, str(tmp_path)).train(up_to_horizon=3)
     assert not (tmp_path / "forecasts").exists()
@@ -95,13 +99,17 @@ def test_a_resumed_run_equals_an_uninterrupted_one(spark, odd_dir, monthly_run,
 
     monkeypatch.setattr(resumable, "forecast", lambda _: pytest.fail("trained again"))
     assert_same_rows(ResumableRun(inputs, str(tmp_path)).finish(), resumed, tolerance=0)
-    assert not ResumableRun(replace(inputs, month=date(2025, 1, 1)), str(tmp_path)).progress.exists()
+    assert not ResumableRun(
+        replace(inputs, month=date(2025, 1, 1)), str(tmp_path)
+    ).progress.exists()
 
 
 def test_a_refresh_equals_a_full_run_on_the_merged_history(spark, odd_dir, tmp_path):
     refreshed = publishing.forecast_refresh_changed(spark, odd_dir)
     full = run_on_history(spark, updates.history_upsert(spark, odd_dir), tmp_path, REFERENCE_DATE)
-    before, after = (set(intake.clean_history(spark, d).collect()) for d in (odd_dir, str(tmp_path)))
+    before, after = (
+        set(intake.clean_history(spark, d).collect()) for d in (odd_dir, str(tmp_path))
+    )
     ids = {row.grain_id for row in before ^ after}
     assert "steady" in ids and "flat" not in ids
     changed = F.col("grain_id").isin(*ids)
@@ -116,9 +124,13 @@ def test_quotes_to_forecast_equals_a_run_on_the_extended_history(spark, odd_dir,
 
 def test_a_backfilled_month_equals_running_it_alone(spark, odd_dir, tmp_path):
     folder = str(tmp_path)
-    together = publishing.forecast_backfill(spark, odd_dir, "2023-10-15", "2024-01-01", folder).toArrow()
+    together = publishing.forecast_backfill(
+        spark, odd_dir, "2023-10-15", "2024-01-01", folder
+    ).toArrow()
     alone = publishing.forecast_backfill(spark, odd_dir, "2023-11-01", "2023-11-01", folder)
-    monthly = forecasting.forecast(load_inputs(spark, odd_dir, "2023-11-01")).drop("pred_min", "pred_max")
+    monthly = forecasting.forecast(load_inputs(spark, odd_dir, "2023-11-01")).drop(
+        "pred_min", "pred_max"
+    )
     assert_same_rows(alone.select(*monthly.columns), monthly, tolerance=0)
     assert_same_rows(spark.read.parquet(folder).select(*alone.columns), together, tolerance=0)
 

@@ -10,7 +10,7 @@ from pricewright.models.model import Model, Scaler
 from pricewright.trees import exact_search, growing
 from pricewright.trees.binned_search import BinnedSearch, propose_rules
 from pricewright.trees.exact_search import ExactSearch
-from pricewright.trees.growing import Learner, Member, Sample, fit
+from pricewright.trees.growing import Learner, Member, Sample, count_copies, fit
 from pricewright.trees.shapley import shapley_values
 from tests import brute_force
 
@@ -29,8 +29,7 @@ def problem(n_rows: int, seed: int = 0) -> tuple[np.ndarray, np.ndarray]:
 
 def fitted(x, labels, learner, members=(Member(),), folds=None):
     folds = np.ones(len(x)) if folds is None else folds
-    copies = np.array([member.copies(folds, 0) for member in members])
-    return fit(BinnedSearch.of_few_rows(x, 16), labels, copies, learner)
+    return fit(BinnedSearch.of_few_rows(x, 16), labels, count_copies(members, folds), learner)
 
 
 def predict(ensemble, x):
@@ -48,7 +47,8 @@ def test_binned_search_finds_the_best_proposed_rule(n_rows, penalty):
             brute_force.split_gain(targets, search.rules.send_left(x, rows, rule), penalty)
             for rule in range(len(search.rules.feature))
         ]
-        (chosen,) = search.best_rules(Sample(rows, 0 * rows, np.ones(n_rows), targets), 1, penalty)
+        sample = Sample(rows, 0 * rows, np.ones(n_rows), targets)
+        (chosen,) = search.best_rules(sample, np.r_[float(n_rows)], np.r_[targets.sum()], penalty)
         assert gains[chosen] >= 0.99 * max(gains)
 
 
@@ -148,7 +148,9 @@ def test_exact_boosting_matches_brute_force(monkeypatch, seed, values_per_scan):
     monkeypatch.setattr(exact_search, "_VALUES_PER_SCAN", values_per_scan)
     x, labels = problem(60, seed)
     x = np.column_stack([x, -x[:, 0]])
-    ensemble = fit(ExactSearch(x[:40]), labels[:40], np.ones((1, 40)), Learner("boosted", 5, 4, 0.3))
+    ensemble = fit(
+        ExactSearch(x[:40]), labels[:40], np.ones((1, 40)), Learner("boosted", 5, 4, 0.3)
+    )
     expected = brute_force.boost_exactly(x, labels, np.arange(60) < 40, 5, 4, 0.3)
     np.testing.assert_allclose(ensemble.staged(ensemble.leaves(x))[0], expected, rtol=1e-12)
 

@@ -126,7 +126,9 @@ def test_a_month_is_emitted_at_its_close_and_never_again(spark, odd_dir, tables,
     late = spark.read.parquet(str(tmp_path / "late_quotes"))
     closes = "date_add(add_months(trunc(date(observed_at), 'month'), 1), 5)"
     assert_same_rows(late, quotes.where(f"date(received_at) >= {closes}").distinct())
-    assert [row.received_at for row in late.where("grain_id = 'edge'").collect()] == [datetime(2025, 11, 6)]
+    assert [row.received_at for row in late.where("grain_id = 'edge'").collect()] == [
+        datetime(2025, 11, 6)
+    ]
 
 
 def test_alerts_are_not_repeated_for_resent_deliveries(odd_dir, tables, feed, tmp_path):
