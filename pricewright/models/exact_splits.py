@@ -86,13 +86,16 @@ def best_splits(rows: DataFrame, node: Sequence[str], criterion: Criterion) -> D
 
 def _nearly_best(splits: DataFrame, group: Sequence[str]) -> DataFrame:
     best = F.max("gain").over(Window.partitionBy(*group))
-    return splits.withColumn("best", best).where(f"gain > 0 AND gain >= best * (1 - {TIE_TOLERANCE})")
+    is_tied = f"gain > 0 AND gain >= best * (1 - {TIE_TOLERANCE})"
+    return splits.withColumn("best", best).where(is_tied)
 
 
 def _promising_buckets(values: DataFrame, node: Sequence[str], criterion: Criterion) -> DataFrame:
-    """The buckets whose bound reaches the best gain at any bucket's end, with what precedes them."""
+    """Buckets whose bound reaches the best gain at any bucket's end, with what precedes them."""
     per_node = f"PARTITION BY {', '.join(node)}"
-    feature, so_far = f"OVER ({per_node}, slot)", f"OVER ({per_node}, slot ORDER BY bucket NULLS LAST)"
+    feature = f"OVER ({per_node}, slot)"
+    so_far = f"OVER ({per_node}, slot ORDER BY bucket NULLS LAST)"
+    sides_for_missing = "IF(missing_n > 0, array(true, false), array(true))"
     totals = values.groupBy(*node, "slot", "bucket").agg(
         F.count("*").alias("n"),
         F.sum("target").alias("total"),
@@ -112,7 +115,7 @@ def _promising_buckets(values: DataFrame, node: Sequence[str], criterion: Criter
             f"lead(low) {so_far} AS next_low",
         )
         .where("bucket IS NOT NULL")
-        .selectExpr("*", "explode(IF(missing_n > 0, array(true, false), array(true))) AS missing_left")
+        .selectExpr("*", f"explode({sides_for_missing}) AS missing_left")
         .selectExpr(
             "*",
             "lower_n + IF(missing_left, missing_n, 0) AS before_n",
@@ -129,9 +132,8 @@ def _promising_buckets(values: DataFrame, node: Sequence[str], criterion: Criter
     ends_in_split = f"next_low IS NOT NULL AND {criterion.allows('before_n + n')}"
     at_end = f"IF({ends_in_split}, {criterion.gain('before_n + n', 'before_sum + total')}, 0D)"
     return (
-        placed.selectExpr(
-            "*", f"greatest({', '.join(corners)}) AS bound", f"max({at_end}) OVER ({per_node}) AS best"
-        )
+        placed.selectExpr("*", f"max({at_end}) OVER ({per_node}) AS best")
+        .selectExpr("*", f"greatest({', '.join(corners)}) AS bound")
         .where(f"bound >= greatest(best, {criterion.min_gain}) * (1 - {_BOUND_SLACK})")
         .select(*node, "slot", "bucket", "missing_left", "next_low", *_TOTALS)
     )

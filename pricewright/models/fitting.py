@@ -7,35 +7,32 @@ them. A model with too many rows for one group is fitted by the whole cluster in
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import partial
-from itertools import batched
+from itertools import groupby
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricewright.models.large import BinnedRows
 from pricewright.models.model import Model, Scaler, matrix
+from pricewright.models.oversized import fit_oversized
 from pricewright.models.reports import Report, Reporter
 from pricewright.models.trials import Trial, complete_trials
 from pricewright.operators.features import set_aside_large
-from pricewright.operators.scaling import fit_scalers
 from pricewright.operators.series import SeriesFrame
 from pricewright.operators.validation import fold_number
-from pricewright.runtime import GROUP_ROWS, SPLIT_BINS, concurrently, new_folder
-from pricewright.sources.files import save_table
+from pricewright.runtime import GROUP_ROWS, SPLIT_BINS
 from pricewright.trees.binned_search import BinnedSearch
 from pricewright.trees.exact_search import ExactSearch
-from pricewright.trees.growing import count_copies, fit
+from pricewright.trees.growing import fit
+from pricewright.trees.sampling import count_copies
 
 HOLDOUT = "split_role = 'holdout'"
 SCORING = "is_scoring"
 
 # Work per feature row for one fit of a typical model, relative to one pass of a window.
 FIT_COST = 60.0
-_LARGE_MODELS_AT_ONCE = 8
 
 
 def fit_and_report(features: SeriesFrame, trials: DataFrame, report: Report, on: str) -> DataFrame:
@@ -48,7 +45,8 @@ def fit_and_report(features: SeriesFrame, trials: DataFrame, report: Report, on:
     reported = fit_in_groups(small, trials, report, on)
     if large is None:
         return reported
-    return reported.unionByName(_fit_large_models(large, features.key, trials, report, on))
+    oversized = fit_oversized(_needed_rows(large, on), features.key, trials, report)
+    return reported.unionByName(oversized)
 
 
 def fit_in_groups(features: SeriesFrame, trials: DataFrame, report: Report, on: str) -> DataFrame:
@@ -62,10 +60,8 @@ def fit_in_groups(features: SeriesFrame, trials: DataFrame, report: Report, on:
             return reporter.table([])
         ordered = own_rows.sort_by("seq")
         train, wanted = ordered.filter(ordered["is_train"]), ordered.filter(ordered["is_wanted"])
-        parts = []
-        for trial in map(Trial.of, own_trials.to_pylist()):
-            parts += reporter.report(_fit_in_task(train, trial, bins), wanted, trial.number)
-        return reporter.table(parts)
+        fitted = _fit_in_task(train, [Trial.of(row) for row in own_trials.to_pylist()], bins)
+        return reporter.table([reporter.report(model, wanted, number) for number, model in fitted])
 
     def in_groups(some: DataFrame) -> DataFrame:
         groups = some.groupBy(*key).cogroup(complete_trials(trials, key).groupBy(*key))
@@ -74,11 +70,6 @@ def fit_in_groups(features: SeriesFrame, trials: DataFrame, report: Report, on:
     return rows.transform(in_groups).rows
 
 
-def row_block(size: int) -> Column:
-    """A grouping column that cuts a model's train rows into blocks and keeps the rest together."""
-    return F.expr(f"IF(split_role = 'train', row_no div {size}, -1) AS block")
-
-
 def _needed_rows(features: DataFrame, on: str) -> DataFrame:
     return features.withColumns(
         {
@@ -89,72 +80,19 @@ def _needed_rows(features: DataFrame, on: str) -> DataFrame:
     ).where("n_train > 0 AND (is_train OR is_wanted)")
 
 
-def _fit_in_task(train: pa.Table, trial: Trial, bins: int) -> Model:
-    features, folds = matrix(train["features"]), train["fold"].to_numpy()
-    if trial.exact:
-        scaler = Scaler.identity(trial.feature_names).without(trial.excluded)
-        search = ExactSearch(scaler.apply(features))
-    else:
-        scaler = Scaler.fit(trial.scaler_kind, trial.feature_names, features).without(trial.excluded)
-        search = BinnedSearch.of_few_rows(scaler.apply(features), bins)
-    copies = count_copies(trial.members, folds)
-    return Model(scaler, fit(search, train["label"].to_numpy(), copies, trial.learner))
-
-
-def _fit_large_models(
-    features: DataFrame, key: Sequence[str], trials: DataFrame, report: Report, on: str
-) -> DataFrame:
-    """Fit the models a few at a time, each as Spark jobs of its own, into one written table."""
-    spark = features.sparkSession
-    rows, trials = _needed_rows(features, on), complete_trials(trials, key)
-    reporter = Reporter(report, rows, key)
-    folder = new_folder(spark, "large-models")
-    model_id = F.concat(F.lit("m"), F.md5(F.to_json(F.struct(*key))))
-    staged = save_table(rows.withColumn("model_id", model_id), f"{folder}/rows", ["model_id"])
-    scalers = (
-        fit_scalers(staged, trials.select(*key, "scaler_kind").distinct(), key)
-        .groupBy(*key)
-        .agg(F.expr("sort_array(collect_list(struct(feature_no, center, spread))) AS scaler"))
-    )
-    models = (
-        staged.select(*key, "model_id", "n_train", "n_monthly")
-        .distinct()
-        .join(scalers, list(key))
-        .join(trials.groupBy(*key).agg(F.collect_list(F.struct("*")).alias("trials")), list(key))
-    )
-
-    def fit_and_write(model: Row) -> None:
-        own_rows = staged.where(F.col("model_id") == model.model_id)
-        reported = _fit_large_model(own_rows, model, reporter)
-        reported.write.parquet(f"{folder}/reports/{model.model_id}")
-
-    spark.createDataFrame([], reporter.schema).limit(0).write.parquet(f"{folder}/reports/none")
-    for some in batched(models.toLocalIterator(), _LARGE_MODELS_AT_ONCE):
-        concurrently(spark, *(partial(fit_and_write, model) for model in some))
-    return spark.read.schema(reporter.schema).parquet(f"{folder}/reports", recursiveFileLookup=True)
-
-
-def _fit_large_model(rows: DataFrame, model: Row, reporter: Reporter) -> DataFrame:
-    trials = [Trial.of(row) for row in model.trials]
-    _, center, spread = np.array(model.scaler, dtype=float).T
-    scaler = Scaler.identity(trials[0].feature_names)._replace(center=center, spread=spread)
-    n_own, train = len(center) - model.n_monthly, rows.where("is_train")
-    binned = BinnedRows.pack(
-        train.selectExpr(
-            "row_no AS row_id", "dt", "fold", "label", f"slice(features, 1, {n_own}) AS own"
-        ),
-        train.selectExpr(
-            "dt", f"slice(features, {n_own + 1}, {model.n_monthly}) AS monthly"
-        ).dropDuplicates(["dt"]),
-        model.n_train,
-        scaler,
-        SPLIT_BINS.of(rows.sparkSession),
-    )
-    fitted = {t.number: binned.fit(t.learner, t.members, t.excluded) for t in trials}
-
-    def report_block(block: pa.Table) -> pa.Table:
-        reports = (reporter.report(fitted[number], block, number) for number in fitted)
-        return reporter.table([part for parts in reports for part in parts])
-
-    blocks = rows.where("is_wanted").withColumn("block", row_block(GROUP_ROWS.of(rows.sparkSession)))
-    return blocks.groupBy("block").applyInArrow(report_block, reporter.schema)
+def _fit_in_task(
+    train: pa.Table, trials: Sequence[Trial], bins: int
+) -> Iterator[tuple[int, Model]]:
+    """Each trial's number and model. Trials on the same inputs share a scaler and a search."""
+    features = matrix(train["features"])
+    labels, folds = train["label"].to_numpy(), train["fold"].to_numpy()
+    for inputs, alike in groupby(trials, key=lambda trial: trial.inputs):
+        if inputs.exact:
+            scaler = Scaler.identity(inputs.names).without(inputs.excluded)
+            search = ExactSearch(scaler.apply(features))
+        else:
+            scaler = Scaler.fit(inputs.scaler_kind, inputs.names, features).without(inputs.excluded)
+            search = BinnedSearch.of_few_rows(scaler.apply(features), bins)
+        for trial in alike:
+            ensemble = fit(search, labels, count_copies(trial.members, folds), trial.learner)
+            yield trial.number, Model(scaler, ensemble)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -16,28 +17,54 @@ from pricewright.operators.features import ForecastInputs, feature_rows, with_fe
 from pricewright.operators.history import as_known_at
 from pricewright.operators.recipes import apply_recipes, configured_bars
 from pricewright.operators.series import SeriesFrame
+from pricewright.operators.specs import MODEL_KEY
 
 BOOTSTRAP_RESAMPLES = 100
-BAND_COST = 10 * FIT_COST
 
 # Refits of a boosted model per interval method. A forest's members are always its own trees, so
 # ``tree`` gives bands for forests only.
 _RESAMPLES_BY_METHOD = {"bootstrap": BOOTSTRAP_RESAMPLES, "tree": 0}
 
+# Refits are grown together, so each costs only this share of a fit on its own.
+_REFIT_SHARE = 0.1
+# How a model's refits are cut into batches, by the number of splits that one fit may make.
+_SPLITS_PER_BATCH = 1_000
+_MOST_SPLITS_PER_TREE = 100
+_MOST_BATCHES = 10
 
-def with_members(models: DataFrame, method: str = "bootstrap") -> DataFrame:
-    """Trials that also fit the members whose spread gives a band."""
+
+def member_predictions(inputs: ForecastInputs, on: str, method: str = "bootstrap") -> DataFrame:
+    """Train every accepted model, and give its ``pred`` and its ``members``' for the rows ``on``.
+
+    The refits of a boosted model with many or deep trees are shared out among several tasks, as
+    numbered batches, so that it does not hold up the whole run.
+    """
     if method not in _RESAMPLES_BY_METHOD:
-        raise ValueError(f"unknown interval method {method!r}; use {' or '.join(_RESAMPLES_BY_METHOD)}")
-    resamples = F.expr(f"IF(learner = 'boosted', {_RESAMPLES_BY_METHOD[method]}, 0)")
-    return models.withColumn("resamples", resamples)
+        known = " or ".join(_RESAMPLES_BY_METHOD)
+        raise ValueError(f"unknown interval method {method!r}; use {known}")
+    n_resamples = _RESAMPLES_BY_METHOD[method]
+    splits = f"n_estimators * least(pow(2, max_depth), {_MOST_SPLITS_PER_TREE})"
+    batches = f"least(int(ceil({splits} / {_SPLITS_PER_BATCH})), {_MOST_BATCHES})"
+    own_resamples = "filter(sequence(0, n_resamples), n -> n > 0 AND n % n_batches = batch)"
+    trials = (
+        inputs.models.selectExpr("*", f"IF(learner = 'boosted', {n_resamples}, 0) AS n_resamples")
+        .selectExpr("*", f"IF(n_resamples > 0, {batches}, 1) AS n_batches")
+        .selectExpr("*", "explode(sequence(0, n_batches - 1)) AS batch")
+        .selectExpr("*", f"{own_resamples} AS resamples")
+    )
+    cost = FIT_COST * (1 + n_resamples * _REFIT_SHARE)
+    features = feature_rows(replace(inputs, plan=trials), cost, ("horizon", "batch"))
+    members = "flatten(sort_array(collect_list(struct(batch, members))).members) AS members"
+    return (
+        fit_and_report(features, trials, reports.PREDICTIONS, on)
+        .groupBy(*MODEL_KEY, *reports.PREDICTIONS.carried)
+        .agg(F.max("pred").alias("pred"), F.expr(members))
+    )
 
 
 def forecast(inputs: ForecastInputs) -> DataFrame:
     """Train every accepted model and forecast its target month with a 90% band."""
-    features = feature_rows(inputs, BAND_COST)
-    scored = fit_and_report(features, with_members(inputs.models), reports.PREDICTIONS, SCORING)
-    return as_forecasts(scored, inputs.month)
+    return as_forecasts(member_predictions(inputs, SCORING), inputs.month)
 
 
 def as_forecasts(scored: DataFrame, month: date) -> DataFrame:
@@ -77,11 +104,9 @@ def holdout_predictions(features: SeriesFrame, trials: DataFrame) -> DataFrame:
     return fit_and_report(features, trials, reports.PREDICTIONS, HOLDOUT).drop("members")
 
 
-def holdout_intervals(
-    features: SeriesFrame, models: DataFrame, method: str = "bootstrap"
-) -> DataFrame:
+def holdout_intervals(inputs: ForecastInputs, method: str = "bootstrap") -> DataFrame:
     """Holdout predictions with 90% and 95% intervals around the mean of the members."""
-    scored = fit_and_report(features, with_members(models, method), reports.PREDICTIONS, HOLDOUT)
+    scored = member_predictions(inputs, HOLDOUT, method)
     spread = reports.with_member_spread(scored).withColumnRenamed("label", "actual")
     return spread.withColumns(intervals(F.col("member_mean"), F.col("sigma")))
 

@@ -73,6 +73,7 @@ def _add_tree(rows: DataFrame, deepest: int) -> DataFrame:
         growing = rows.where(f"is_train AND length(path) = {depth} AND max_depth > {depth}")
         splits = counted_lookup(best_splits(growing, _NODE, _CRITERION).select(*_NODE, *rule))
         rows = rows.join(splits, _NODE, "left").withColumn("path", onward).drop(*rule)
-    leaves = rows.where("is_train").groupBy(*_NODE).agg(F.expr("sum(target) / (count(*) + 1) AS leaf"))
+    leaf = F.expr(f"sum(target) / (count(*) + {_CRITERION.penalty}D) AS leaf")
+    leaves = rows.where("is_train").groupBy(*_NODE).agg(leaf)
     updated = F.expr("pred + learning_rate * leaf")
     return rows.join(counted_lookup(leaves), _NODE).withColumn("pred", updated).select(*columns)

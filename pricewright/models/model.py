@@ -27,7 +27,7 @@ class Scaler(NamedTuple):
 
     @classmethod
     def fit(cls, kind: str, names: Sequence[str], train: np.ndarray) -> Scaler:
-        """What :func:`pricewright.operators.scaling.fit_scalers` gives, for rows already at hand."""
+        """As :func:`pricewright.operators.scaling.fit_scalers`, for rows already at hand."""
         low, high = np.fmin.reduce(train), np.fmax.reduce(train)
         center, spread = low, high - low
         if kind == "standard":

@@ -31,8 +31,8 @@ def grow_readable_trees(panel: Panel, max_depth: int = MAX_DEPTH) -> DataFrame:
     Node k has the children 2k and 2k + 1, and a leaf has no ``feature``. The node tables have at
     most ``2 ** max_depth`` rows per horizon, so they are broadcast to route the rows.
     """
-    train = panel.with_month_features(panel.price_rows()).where("split_role = 'train' AND mw_mean > 0")
-    relative = train.selectExpr(
+    train = panel.price_rows().where("split_role = 'train' AND mw_mean > 0")
+    relative = panel.with_month_features(train).selectExpr(
         "horizon",
         "label / mw_mean AS ratio",
         *(f"float({name} / mw_mean) AS {name}" for name in _RATIOS),
@@ -46,7 +46,8 @@ def grow_readable_trees(panel: Panel, max_depth: int = MAX_DEPTH) -> DataFrame:
     )
     finished = []
     for _ in range(max_depth):
-        centred = rows.join(F.broadcast(level), _NODE).selectExpr("*", "ratio - mean_target AS target")
+        in_nodes = rows.join(F.broadcast(level), _NODE)
+        centred = in_nodes.selectExpr("*", "ratio - mean_target AS target")
         splits = best_splits(centred, _NODE, CRITERION)
         decided = materialize(level.join(F.broadcast(splits), _NODE, "left"))
         finished.append(decided)

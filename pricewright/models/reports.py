@@ -45,15 +45,16 @@ class Reporter:
         self.schema = StructType([*(rows.schema[n] for n in self._carried), *added]).toNullable()
         self._arrow_schema = to_arrow_schema(self.schema)
 
-    def report(self, model: Model, rows: pa.Table, trial: int = 0) -> list[pa.Table]:
+    def report(self, model: Model, rows: pa.Table, trial: int = 0) -> pa.Table:
         parts = []
         for start in range(0, len(rows), _ROWS_PER_CALL):
             some = rows.slice(start, _ROWS_PER_CALL)
             columns = self._compute(model, model.scaler.apply(matrix(some["features"])), some)
             carried = some.select(self._carried).take(columns.pop("row"))
-            columns.update(zip(self._carried, carried), trial=np.full(len(carried), trial, np.int32))
+            columns.update(zip(self._carried, carried.columns))
+            columns["trial"] = np.full(len(carried), trial, np.int32)
             parts.append(pa.table(columns, schema=self._arrow_schema))
-        return parts
+        return self.table(parts)
 
     def table(self, parts: Sequence[pa.Table]) -> pa.Table:
         if not parts:

@@ -11,7 +11,8 @@ from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
 
-from pricewright.trees.growing import Learner, Member
+from pricewright.trees.growing import Learner
+from pricewright.trees.sampling import Member
 
 DEFAULT_LEARNING_RATE = 0.3
 DEFAULT_SUBSAMPLE = 1.0
@@ -19,22 +20,28 @@ DEFAULT_SUBSAMPLE = 1.0
 _OPTIONAL_COLUMNS = {
     "trial": "0",
     "excluded": "CAST(array() AS array<string>)",
-    "resamples": "0",
+    "resamples": "CAST(array() AS array<int>)",
     "folds": "0",
     "exact": "false",
 }
 
 
+class TrialInputs(NamedTuple):
+    """Which features a trial uses, and how they are prepared."""
+
+    names: Sequence[str]
+    excluded: Sequence[str]
+    scaler_kind: str
+    exact: bool
+
+
 class Trial(NamedTuple):
     """A row of :func:`complete_trials` inside a task."""
 
     number: int
     learner: Learner
     members: Sequence[Member]
-    scaler_kind: str
-    feature_names: Sequence[str]
-    excluded: Sequence[str]
-    exact: bool
+    inputs: TrialInputs
 
     @classmethod
     def of(cls, row: Mapping[str, Any]) -> Trial:
@@ -43,11 +50,8 @@ class Trial(NamedTuple):
         return cls(
             row["trial"],
             Learner(*(row[name] for name in settings)),
-            per_fold or [Member(resample=number) for number in range(row["resamples"] + 1)],
-            row["scaler_kind"],
-            row["feature_names"],
-            row["excluded"],
-            row["exact"],
+            per_fold or [Member(), *(Member(resample=number) for number in row["resamples"])],
+            TrialInputs(row["feature_names"], row["excluded"], row["scaler_kind"], row["exact"]),
         )
 
 
@@ -56,7 +60,7 @@ def complete_trials(models: DataFrame, key: Sequence[str]) -> DataFrame:
 
     * ``trial`` tells the trials of one model apart.
     * ``excluded`` names features that the model must not use.
-    * ``resamples`` asks for that many refits on bootstrap resamples, beside the model itself.
+    * ``resamples`` numbers the bootstrap resamples to refit on, beside the model itself.
     * ``folds`` asks for one fit per fold, on the other folds, in place of the model itself.
     * ``exact`` asks for an exact split search on unscaled features.
     """

@@ -88,7 +88,7 @@ def skill_against_last_price(archive: DataFrame, prices: DataFrame) -> DataFrame
     return (
         settled_forecasts(archive, prices)
         .join(last_known_prices(archive, prices), ["grain_id", "snapshot_dt"])
-        .selectExpr("grain_id", "h", "abs(actual - pred) AS own", "abs(actual - last_known) AS naive")
+        .selectExpr("*", "abs(actual - pred) AS own", "abs(actual - last_known) AS naive")
         .groupBy("grain_id", "h")
         .agg(
             F.count("*").alias("n"),
@@ -116,16 +116,16 @@ def revisions(archive: DataFrame) -> DataFrame:
     )
 
 
-def band_breaches(bars: DataFrame, archive: DataFrame) -> DataFrame:
-    """Delivered ``bars`` outside a band published for their month, one row per earlier run.
-
-    Reruns of one reference month form a single band, from their lowest to their highest bound.
-    """
-    bands = with_target(
-        archive.groupBy("snapshot_dt", "grain_id", "h").agg(
-            F.min("pred_min").alias("pred_min"), F.max("pred_max").alias("pred_max")
-        )
+def published_bands(archive: DataFrame) -> DataFrame:
+    """One band per run, series and horizon; for reruns, from the lowest to the highest bound."""
+    widest = archive.groupBy("snapshot_dt", "grain_id", "h").agg(
+        F.min("pred_min").alias("pred_min"), F.max("pred_max").alias("pred_max")
     )
+    return with_target(widest)
+
+
+def band_breaches(bars: DataFrame, bands: DataFrame) -> DataFrame:
+    """Delivered ``bars`` outside one of the ``bands`` for their month, one row per earlier run."""
     return (
         bars.selectExpr("delivery_id", "grain_id", "dt AS target_dt", "v_mean AS actual")
         .join(bands, ["grain_id", "target_dt"])

@@ -83,10 +83,13 @@ class ForecastInputs:
         return replace(self, plan=self.plan.join(keys, keys.columns, "left_anti"))
 
 
-def feature_rows(inputs: ForecastInputs, cost: float = FEATURE_COST) -> SeriesFrame:
-    """The rows of :func:`with_features` for every accepted model, from raw bars."""
+def feature_rows(
+    inputs: ForecastInputs, cost: float = FEATURE_COST, model_columns: Sequence[str] = ("horizon",)
+) -> SeriesFrame:
+    """From raw bars through :func:`apply_recipes` to :func:`with_features`, for every model."""
     bars, reach = configured_bars(inputs.prices, inputs.models, inputs.month)
-    return with_features(apply_recipes(bars, inputs.models, reach, cost=cost), inputs, reach)
+    prepared = apply_recipes(bars, inputs.models, reach, model_columns, cost)
+    return with_features(prepared, inputs, reach)
 
 
 def with_features(prepared: SeriesFrame, inputs: ForecastInputs, reach: Reach) -> SeriesFrame:
@@ -188,7 +191,9 @@ def _assemble(rows: DataFrame, kept: Sequence[str], inputs: ForecastInputs) -> D
     windows = ("first", "second")
     values = (f"{_labels_in_window(f'{w}_window')} AS {w}_values" for w in windows)
     means = (f"{array_mean(f'{w}_values')} AS {w}_mean" for w in windows)
-    stds = (f"{array_deviation(f'{w}_values', f'{w}_mean', sample=True)} AS {w}_std" for w in windows)
+    stds = (
+        f"{array_deviation(f'{w}_values', f'{w}_mean', sample=True)} AS {w}_std" for w in windows
+    )
     return (
         with_months.selectExpr("*", *values, f"int(n_labelled - {inputs.holdout_rows}) AS n_train")
         .selectExpr("*", *means)

@@ -5,12 +5,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricewright.functions.dates import months_until
-from pricewright.operators.series import SeriesFrame, SeriesSizes
-from pricewright.sources import schemas
+from pricewright.operators.series import SeriesFrame
 
 # Conflicting bars of one date all stay, so their values complete the order.
 BAR_ORDER = ("dt", "v_mean", "v_low", "v_high", "v_std", "v_count")
@@ -89,7 +88,7 @@ def insert_anchors(bars: DataFrame) -> DataFrame:
 
 
 def append_future(bars: DataFrame, months: int) -> DataFrame:
-    """Add a ``future`` row without prices for each ``step`` of 1 to ``months`` after the last bar."""
+    """Add ``months`` rows of the kind ``future`` after the last bar, counted by ``step``."""
     columns = {name: f"IF(step = 0, {name}, NULL)" for name in ("v_mean", *BAR_RANGES)}
     columns["dt"] = "IF(step = 0, dt, add_months(dt, step))"
     columns["row_kind"] = "IF(step = 0, row_kind, 'future')"

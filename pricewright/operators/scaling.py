@@ -16,7 +16,9 @@ CONSTANT_TOLERANCE = 1e-12
 _DRIFT_TOLERANCE = 1e-9
 
 
-def fit_scalers(features: DataFrame, models: DataFrame, key: Sequence[str] = MODEL_KEY) -> DataFrame:
+def fit_scalers(
+    features: DataFrame, models: DataFrame, key: Sequence[str] = MODEL_KEY
+) -> DataFrame:
     """``center`` and ``spread`` of every feature of every model, from its train rows alone.
 
     A ``standard`` scaler uses the mean and population deviation, any other the minimum and range.
@@ -44,15 +46,19 @@ def fit_scalers(features: DataFrame, models: DataFrame, key: Sequence[str] = MOD
     )
 
 
-def apply_scalers(features: SeriesFrame, scalers: DataFrame) -> SeriesFrame:
-    """Add ``scaled``: each feature less its center, over its spread. Nothing is clipped."""
-    per_model = (
-        scalers.groupBy(*MODEL_KEY)
+def scaler_arrays(scalers: DataFrame, key: Sequence[str] = MODEL_KEY) -> DataFrame:
+    """One row per model, with ``centers`` and ``spreads`` in the order of its features."""
+    return (
+        scalers.groupBy(*key)
         .agg(F.expr("sort_array(collect_list(struct(feature_no, center, spread))) AS scaler"))
-        .selectExpr(*MODEL_KEY, "scaler.center AS centers", "scaler.spread AS spreads")
+        .selectExpr(*key, "scaler.center AS centers", "scaler.spread AS spreads")
     )
+
+
+def apply_scalers(features: SeriesFrame, scalers: DataFrame) -> SeriesFrame:
+    """Add ``scaled``: each feature less its center, over its spread. Nothing is clipped."""
     scaled = F.expr("transform(features, (x, i) -> try_divide(x - centers[i], spreads[i]))")
-    return features.join(per_model).transform(
+    return features.join(scaler_arrays(scalers)).transform(
         lambda rows: rows.withColumn("scaled", scaled).drop("centers", "spreads")
     )
 

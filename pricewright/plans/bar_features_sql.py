@@ -45,7 +45,8 @@ FROM (SELECT grain_id, max(dt) AS last_dt FROM bars GROUP BY 1),
 
 SEASON_ANCHORS = f"""{_BARS},
 novembers AS (
-    SELECT grain_id, last_dt, make_date(unnest(range(year(first_dt), year(last_dt) + 1)), 11, 1) AS dt
+    SELECT grain_id, last_dt,
+           make_date(unnest(range(year(first_dt), year(last_dt) + 1)), 11, 1) AS dt
     FROM (SELECT grain_id, min(dt) AS first_dt, max(dt) AS last_dt FROM bars GROUP BY 1)
 ),
 together AS (

@@ -32,16 +32,17 @@ def approx_quote_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delivery_intake(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write usable deliveries to ``accepted`` and others to ``quarantine``; list every outcome."""
-    delivered, folder = Tables(spark, data_dir).deliveries, output_dir or new_folder(spark, "intake")
+    delivered = Tables(spark, data_dir).deliveries
+    folder = output_dir or new_folder(spark, "intake")
     accepted, rejected = concurrently(
         spark,
         lambda: save_table(deliveries.accepted_bars(delivered).distinct(), f"{folder}/accepted"),
         lambda: save_table(deliveries.rejected(delivered), f"{folder}/quarantine"),
     )
-    identity = ("delivery_id", "grain_id")
-    return accepted.selectExpr(*identity, "raw_dt", "dt AS bar_month", "'ok' AS status").unionByName(
-        rejected.selectExpr(*identity, "dt AS raw_dt", "bar_month", "status")
+    outcomes = accepted.selectExpr(
+        "delivery_id", "grain_id", "raw_dt", "dt AS bar_month", "'ok' AS status"
     )
+    return outcomes.union(rejected.withColumnRenamed("dt", "raw_dt").select(*outcomes.columns))
 
 
 def series_coverage(

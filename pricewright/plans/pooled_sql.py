@@ -17,7 +17,8 @@ WITH remembered AS (
     FROM ({ordered_bars()})
 ),
 framed AS (SELECT *, earlier[horizon:horizon + 11] AS frame FROM remembered, {HORIZONS})
-SELECT grain_id, horizon, seq, f.dt, if(f.dt >= DATE '2024-06-01', 'holdout', 'train') AS split_role,
+SELECT grain_id, horizon, seq, f.dt,
+       if(f.dt >= DATE '2024-06-01', 'holdout', 'train') AS split_role,
        v_mean AS label, earlier[horizon] AS lag_h, earlier[horizon + 1] AS lag_next,
        earlier[12] AS lag_12, list_avg(frame) AS mw_mean, list_stddev_samp(frame) AS mw_std,
        list_min(frame) AS mw_min, list_max(frame) AS mw_max, holidays, weekends,
@@ -65,4 +66,5 @@ SELECT horizon, node_no, n_rows, mean_target,
 FROM (SELECT horizon, node_no, count(*) AS n_rows, avg(target) AS mean_target
       FROM (FROM rows_0 UNION ALL FROM rows_1 UNION ALL FROM rows_2 UNION ALL FROM rows_3)
       GROUP BY ALL)
-LEFT JOIN (FROM splits_0 UNION ALL FROM splits_1 UNION ALL FROM splits_2) USING (horizon, node_no)"""
+LEFT JOIN (FROM splits_0 UNION ALL FROM splits_1 UNION ALL FROM splits_2)
+USING (horizon, node_no)"""

@@ -82,7 +82,9 @@ def stored_model_attributions(
 ) -> DataFrame:
     """Each saved model's forecast, split exactly into signed contributions of its features."""
     explained = _apply_stored(spark, data_dir, reference_date, scoring_rows, reports.ATTRIBUTIONS)
-    return explained.selectExpr(*MODEL_KEY, "feature", "sum_signed AS attribution", "expected_value")
+    return explained.selectExpr(
+        *MODEL_KEY, "feature", "sum_signed AS attribution", "expected_value"
+    )
 
 
 def stored_model_importance(

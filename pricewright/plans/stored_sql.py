@@ -3,11 +3,12 @@
 from pricewright.plans.inputs_sql import DISTINCT_PRICES, MONTH
 from pricewright.plans.model_features_sql import PLAN, by_feature, feature_tables
 
-_NODES = "tree_nodes AS (SELECT grain_id, horizon, unnest(nodes, recursive := true) FROM stored_models)"
+_NODES = """
+tree_nodes AS (SELECT grain_id, horizon, unnest(nodes, recursive := true) FROM stored_models)"""
 
 
 def _scored(rows: str, month: str = MONTH, prices: str = DISTINCT_PRICES) -> str:
-    """A ``WITH`` clause whose table ``scored`` has a prediction for each of the feature ``rows``."""
+    """A ``WITH`` clause whose table ``scored`` has a prediction for each of the ``rows``."""
     return f"""WITH RECURSIVE {feature_tables(month, prices)}, {_NODES},
 usable AS (
     SELECT m.* FROM stored_models m JOIN planned USING (grain_id, horizon)

@@ -45,7 +45,8 @@ FROM (SELECT *, if(actual < pred_min, 'below', if(actual > pred_max, 'above', 'i
 GROUP BY snapshot_dt, h"""
 
 BAND_CALIBRATION = f"""{_SETTLED}
-SELECT h, len(scores) AS n, scores[(n * 90 + 99) // 100] AS z_90, scores[(n * 95 + 99) // 100] AS z_95
+SELECT h, len(scores) AS n,
+       scores[(n * 90 + 99) // 100] AS z_90, scores[(n * 95 + 99) // 100] AS z_95
 FROM (SELECT h, list_sort(list(abs(actual - pred) / ((pred_max - pred) / 1.645))) AS scores
       FROM settled WHERE pred_max > pred GROUP BY h)"""
 

@@ -1,4 +1,4 @@
-"""Folder listings and Parquet outputs, on any file system that Spark can reach."""
+"""Folder listings and job outputs, on any file system that Spark can reach."""
 
 from __future__ import annotations
 
@@ -6,16 +6,18 @@ from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewright.runtime import concurrently, materialize
 
+_FINISHED = "_SUCCESS"
+_OWN_OUTPUT = "_PRICEWRIGHT"
+
 
 def list_folder(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in ``folder``; none if it does not exist."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    file_system = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    file_system, path = _hadoop_path(spark, folder)
     if not file_system.exists(path):
         return []
     return sorted(status.getPath().getName() for status in file_system.listStatus(path))
@@ -23,24 +25,32 @@ def list_folder(spark: SparkSession, folder: str) -> list[str]:
 
 def is_finished(spark: SparkSession, folder: str) -> bool:
     """Whether a Spark write into ``folder`` ran to its end."""
-    marker = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")
-    return marker.getFileSystem(spark._jsc.hadoopConfiguration()).exists(marker)
+    file_system, marker = _hadoop_path(spark, f"{folder}/{_FINISHED}")
+    return file_system.exists(marker)
 
 
-def replacing(rows: DataFrame, folder: str) -> DataFrameWriter:
-    """A writer that replaces an earlier Spark output in ``folder``, and refuses anything else.
+def write_output(
+    rows: DataFrame, folder: str, file_format: str, partition_by: Sequence[str] = (), **options: str
+) -> None:
+    """Write ``rows`` into a new folder, or in place of what this function wrote there before.
 
-    A mistyped output path must not cost anyone their files.
+    Any other content is refused, so that a mistyped output path cannot cost anyone their data.
     """
-    for name in list_folder(rows.sparkSession, folder):
-        if not (name.startswith(("part-", "_", ".spark-staging")) or "=" in name):
-            raise ValueError(f"{folder} is not an earlier output: it holds {name!r}")
-    return rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    names = list_folder(rows.sparkSession, folder)
+    foreign = [name for name in names if not name.startswith(("_", ".spark-staging"))]
+    if _OWN_OUTPUT in names or "_temporary" in names:
+        foreign = [name for name in foreign if not name.startswith("part-") and "=" not in name]
+    if foreign:
+        raise ValueError(f"{folder} is not an earlier output: it holds {foreign[0]!r}")
+    writer = rows.write.options(partitionOverwriteMode="static", **options)
+    writer.save(folder, file_format, "overwrite", list(partition_by))
+    file_system, marker = _hadoop_path(rows.sparkSession, f"{folder}/{_OWN_OUTPUT}")
+    file_system.create(marker).close()
 
 
 def save_table(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write ``rows`` as Parquet in place of an earlier output, and return the written table."""
-    replacing(rows, folder).partitionBy(*partition_by).parquet(folder)
+    """Write ``rows`` as a Parquet output, and return the written table."""
+    write_output(rows, folder, "parquet", partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder).select(*rows.columns)
 
 
@@ -49,9 +59,14 @@ def save_partitions(rows: DataFrame, folder: str, column: str, days: Sequence[da
     computed = materialize(rows.hint("rebalance", column))
 
     def save(day: date) -> None:
-        partition = f"{folder}/{column}={day}"
-        replacing(computed.where(F.col(column) == day).drop(column), partition).parquet(partition)
+        own_rows = computed.where(F.col(column) == day).drop(column)
+        write_output(own_rows, f"{folder}/{column}={day}", "parquet")
 
     concurrently(rows.sparkSession, *(partial(save, day) for day in days))
     table = rows.sparkSession.read.schema(rows.schema).parquet(folder)
     return table.where(F.col(column).isin(*days)).select(*rows.columns)
+
+
+def _hadoop_path(spark: SparkSession, location: str) -> tuple:
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

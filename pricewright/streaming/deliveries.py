@@ -3,21 +3,24 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import replace
+from dataclasses import dataclass, replace
+from typing import ClassVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from pricewright.models.store import forecast_with_stored
-from pricewright.operators.archive import band_breaches
+from pricewright.operators.archive import band_breaches, published_bands
 from pricewright.operators.calendar import with_calendar_counts
 from pricewright.operators.deliveries import accepted_bars
 from pricewright.operators.features import ForecastInputs
 from pricewright.operators.history_store import DeliveredHistory
 from pricewright.operators.indicators import IndicatorSpine
 from pricewright.operators.lags import latest_features
+from pricewright.runtime import new_folder
 from pricewright.sources import schemas
+from pricewright.sources.files import save_table
 from pricewright.sources.keyed_table import KeyedTable
 from pricewright.streaming.landing import appending, per_batch
 
@@ -54,12 +57,11 @@ class LiveSeriesTable(LiveHistory):
 
     def __init__(self, prices: DataFrame, folder: str, name: str, derive: Derivation):
         super().__init__(prices, folder)
-        everything = derive(self.history.prices(), None)
         self.derive = derive
-        self.table = KeyedTable(
-            prices.sparkSession, f"{folder}/{name}", dict(everything.dtypes), ["grain_id"]
-        )
-        self.table.create(everything)
+        initial = derive(self.history.prices(), None)
+        schema = dict(initial.dtypes)
+        self.table = KeyedTable(prices.sparkSession, f"{folder}/{name}", schema, ["grain_id"])
+        self.table.create(initial)
 
     def apply(self, batch: DataFrame) -> None:
         super().apply(batch)
@@ -70,23 +72,32 @@ class LiveSeriesTable(LiveHistory):
         return self.table.read()
 
 
+@dataclass(frozen=True)
 class PerDelivery:
-    """A table to which ``transform`` appends rows once for every accepted delivery."""
+    """A table to which ``transform`` appends rows once for every accepted delivery.
 
-    source_schema = schemas.DELIVERIES
+    A delivery may be sent again at any time, so the stream remembers every delivery id.
+    """
 
-    def __init__(self, folder: str, name: str, transform: Callable[[DataFrame], DataFrame]):
-        self.folder, self.name, self.transform = folder, name, transform
+    source_schema: ClassVar[schemas.Schema] = schemas.DELIVERIES
+
+    spark: SparkSession
+    folder: str
+    name: str
+    transform: Callable[[DataFrame], DataFrame]
 
     def writers(self, stream: DataFrame) -> list[DataStreamWriter]:
-        bars = accepted_bars(stream).select("delivery_id", "grain_id", "dt", "v_mean")
-        self._rows = self.transform(bars.dropDuplicates(["delivery_id"]))
-        return [appending(self._rows, self.folder, self.name)]
+        return [appending(self._rows(stream), self.folder, self.name)]
 
     def result(self) -> DataFrame:
-        reader = self._rows.sparkSession.read.schema(self._rows.schema)
+        no_deliveries = self.spark.createDataFrame([], schemas.ddl(self.source_schema))
+        reader = self.spark.read.schema(self._rows(no_deliveries).schema)
         return reader.parquet(f"{self.folder}/{self.name}")
 
+    def _rows(self, deliveries: DataFrame) -> DataFrame:
+        bars = accepted_bars(deliveries).select("delivery_id", "grain_id", "dt", "v_mean")
+        return self.transform(bars.dropDuplicates(["delivery_id"]))
+
 
 def live_features(prices: DataFrame, folder: str) -> LiveSeriesTable:
     """A job that keeps every series' latest lag and rolling features current."""
@@ -124,9 +135,11 @@ def enrichment(
             F.coalesce("indicators", unknown).alias("indicators"),
         )
 
-    return PerDelivery(folder, "enriched_bars", enrich)
+    return PerDelivery(holidays.sparkSession, folder, "enriched_bars", enrich)
 
 
 def breach_alerts(archive: DataFrame, folder: str) -> PerDelivery:
     """A job that records each arriving price that lies outside a band published for its month."""
-    return PerDelivery(folder, "alerts", lambda bars: band_breaches(bars, archive))
+    spark = archive.sparkSession
+    bands = save_table(published_bands(archive), new_folder(spark, "bands"))
+    return PerDelivery(spark, folder, "alerts", lambda bars: band_breaches(bars, bands))

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,20 +45,18 @@ def replay(
 
 def stream_monthly_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running monthly bars from the quote stream, corrected however late a quote comes."""
-    quotes = Tables(spark, data_dir).quotes
-    return replay(quotes, "received_at", lambda folder: RunningBars(spark, folder))
+    return replay(Tables(spark, data_dir).quotes, "received_at", partial(RunningBars, spark))
 
 
 def stream_closed_month_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each monthly bar once, when its month closes after five days' grace."""
-    quotes = Tables(spark, data_dir).quotes
-    return replay(quotes, "received_at", lambda folder: ClosedMonthBars(spark, folder))
+    return replay(Tables(spark, data_dir).quotes, "received_at", partial(ClosedMonthBars, spark))
 
 
 def stream_history_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price history after the stream of delivered bars has been applied to it."""
     tables = Tables(spark, data_dir)
-    return _replay_deliveries(tables, lambda folder: deliveries.LiveHistory(tables.prices, folder))
+    return _replay_deliveries(tables, partial(deliveries.LiveHistory, tables.prices))
 
 
 def stream_bar_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +73,7 @@ def stream_bar_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_latest_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every series' latest lag and rolling features, kept current as bars stream in."""
     tables = Tables(spark, data_dir)
-    return _replay_deliveries(tables, lambda folder: deliveries.live_features(tables.prices, folder))
+    return _replay_deliveries(tables, partial(deliveries.live_features, tables.prices))
 
 
 def stream_stored_model_forecasts(
@@ -93,8 +92,7 @@ def stream_stored_model_forecasts(
 def stream_band_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for every arriving price outside a band that was published for its month."""
     tables = Tables(spark, data_dir)
-    archive = tables.forecast_archive
-    return _replay_deliveries(tables, lambda folder: deliveries.breach_alerts(archive, folder))
+    return _replay_deliveries(tables, partial(deliveries.breach_alerts, tables.forecast_archive))
 
 
 def _replay_deliveries(tables: Tables, make_job: Callable[[str], StreamJob]) -> DataFrame:

@@ -45,7 +45,7 @@ class Trees(NamedTuple):
 
     @classmethod
     def from_levels(cls, levels: Sequence[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> Trees:
-        """Trees from the rules, values and covers of each depth, children in their parents' order."""
+        """Trees from each depth's rules, values and covers, children in their parents' order."""
         rule, value, cover = (np.concatenate(column) for column in zip(*levels))
         n_trees, splits = len(levels[0][0]), rule != LEAF
         left = np.where(splits, n_trees - 2 + 2 * np.cumsum(splits), np.arange(len(rule)))

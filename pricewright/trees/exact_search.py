@@ -7,7 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 
 from pricewright.trees.ensemble import LEAF, Rules
-from pricewright.trees.growing import Sample
+from pricewright.trees.sampling import Sample
 
 MIN_GAIN = 1e-6
 TIE_TOLERANCE = 1e-9

@@ -6,16 +6,14 @@ Scalable Tree Boosting System" (2016), whose leaf penalty shrinks small leaves.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from typing import NamedTuple, Protocol
 
 import numpy as np
 
 from pricewright.trees.ensemble import BOOSTED, FOREST, LEAF, Ensemble, Rules, Trees
+from pricewright.trees.sampling import Sample, bagged, subsampled
 
-SEED = 42
-_RESAMPLING, _BAGGING, _SUBSAMPLING = range(3)
-_STREAM_SPACING = 3**40
+# Trees are grown together while their arrays stay about this small.
 _ELEMENTS_PER_PASS = 500_000
 
 
@@ -33,32 +31,6 @@ class Learner(NamedTuple):
         return 1.0 if self.kind == BOOSTED else 0.0
 
 
-class Member(NamedTuple):
-    """Which rows a fit sees: all, those of a numbered ``resample``, or all but one ``fold``."""
-
-    resample: int = 0
-    fold: int = 0
-
-
-def count_copies(members: Sequence[Member], folds: np.ndarray, block: int = 0) -> np.ndarray:
-    """How often each member sees each row of a ``block``, given the fold that each row lies in."""
-    resample, left_out = np.array(members).T
-    drawn = _resamples(len(folds), _RESAMPLING, block, resample)
-    return np.where(resample[:, None] > 0, drawn, folds != left_out[:, None])
-
-
-class Sample(NamedTuple):
-    """The rows of several trees together: one entry per tree and row that it holds."""
-
-    row: np.ndarray
-    node: np.ndarray
-    weight: np.ndarray
-    target: np.ndarray
-
-    def take(self, entries: np.ndarray) -> Sample:
-        return Sample(*(column[entries] for column in self))
-
-
 class Search(Protocol):
     """A way of choosing splits over one set of training rows."""
 
@@ -72,32 +44,9 @@ class Search(Protocol):
     def send_left(self, rows: np.ndarray, rule: np.ndarray) -> np.ndarray: ...
 
 
-def bagged(labels: np.ndarray, copies: np.ndarray, tree_nos: Sequence[int], block: int) -> Sample:
-    """For each of a forest's ``tree_nos``, a same-size resample of the rows that have copies."""
-    pool = np.flatnonzero(copies)
-    draws = _resamples(len(pool), _BAGGING, block, tree_nos)
-    tree, place = np.nonzero(draws)
-    return Sample(pool[place], tree, draws[tree, place].astype(float), labels[pool[place]])
-
-
-def subsampled(sample: Sample, share: float, tree_no: int, block: int) -> Sample:
-    """Keep each copy of a row with probability ``share``. A tree left with none keeps all.
-
-    Every tree uses the same draws for its first, second, ... copy, so what it keeps does not
-    depend on the other trees in the sample. The entries must be ordered by tree.
-    """
-    if share >= 1:
-        return sample
-    sizes = np.bincount(sample.node, sample.weight).astype(np.intp)
-    draws = _uniform(int(sizes.max(initial=0)) + 1, _SUBSAMPLING, block, [tree_no])
-    kept_so_far = (draws < share).cumsum(dtype=float)
-    copies = sample.weight.astype(np.intp)
-    last_copy = np.cumsum(copies) - (np.cumsum(sizes) - sizes)[sample.node]
-    kept = kept_so_far[last_copy] - kept_so_far[last_copy - copies]
-    return sample._replace(weight=np.where((kept_so_far[sizes] > kept_so_far[0])[sample.node], kept, copies))
-
-
-def grow(search: Search, sample: Sample, n_trees: int, learner: Learner) -> tuple[Trees, np.ndarray]:
+def grow(
+    search: Search, sample: Sample, n_trees: int, learner: Learner
+) -> tuple[Trees, np.ndarray]:
     """One tree per ``sample.node``, and the leaf value that each entry of the sample reaches."""
     levels, penalty = [], learner.penalty
     entries, reached = np.arange(len(sample.row)), np.empty(len(sample.row))
@@ -129,7 +78,7 @@ def fit(
     labels: np.ndarray,
     copies: np.ndarray,
     learner: Learner,
-    tree_nos: Sequence[int] | None = None,
+    tree_nos: range | None = None,
 ) -> Ensemble:
     """One model per row of ``copies``. A forest may be limited to some of its ``tree_nos``."""
     widest_level = min(2 ** min(learner.max_depth - 1, 30), len(labels))
@@ -137,7 +86,8 @@ def fit(
     if learner.kind == FOREST:
         tree_nos = tree_nos or range(learner.n_estimators)
         base = np.zeros(len(copies))
-        parts = [_bag(search, labels, member, learner, tree_nos, per_pass) for member in copies]
+        passes = [tree_nos[at : at + per_pass] for at in range(0, len(tree_nos), per_pass)]
+        parts = [_bag(search, labels, member, learner, passes) for member in copies]
     elif learner.kind == BOOSTED:
         means = (copies * labels).sum(axis=1) / copies.sum(axis=1)
         base = means.clip(labels.min(), labels.max())
@@ -148,43 +98,24 @@ def fit(
     return Ensemble(learner.kind, base, Trees.joined(parts), search.rules)
 
 
-def _bag(search, labels, copies, learner, tree_nos, per_pass) -> Trees:
-    batches = (tree_nos[at : at + per_pass] for at in range(0, len(tree_nos), per_pass))
-    trees = Trees.joined(
-        [grow(search, bagged(labels, copies, b, 0), len(b), learner)[0] for b in batches]
-    )
+def _bag(
+    search: Search, labels: np.ndarray, copies: np.ndarray, learner: Learner, passes: list[range]
+) -> Trees:
+    grown = (grow(search, bagged(labels, copies, some), len(some), learner) for some in passes)
+    trees = Trees.joined([trees for trees, _ in grown])
     value = trees.value.clip(labels.min(), labels.max())
     return trees._replace(roots=trees.roots[None, :], value=value)
 
 
-def _boost(search, labels, copies, base, learner) -> Trees:
+def _boost(
+    search: Search, labels: np.ndarray, copies: np.ndarray, base: np.ndarray, learner: Learner
+) -> Trees:
     member, row = np.nonzero(copies)
     sample = Sample(row, member, copies[member, row].astype(float), labels[row] - base[member])
-    added = []
+    added, rate = [], learner.learning_rate
     for tree_no in range(learner.n_estimators):
-        drawn = subsampled(sample, learner.subsample, tree_no, 0)
+        drawn = subsampled(sample, learner.subsample, tree_no)
         trees, reached = grow(search, drawn, len(copies), learner)
-        sample = sample._replace(target=sample.target - learner.learning_rate * reached)
-        added.append(
-            trees._replace(roots=trees.roots[:, None], value=learner.learning_rate * trees.value)
-        )
+        sample = sample._replace(target=sample.target - rate * reached)
+        added.append(trees._replace(roots=trees.roots[:, None], value=rate * trees.value))
     return Trees.joined(added, axis=1)
-
-
-def _resamples(size: int, purpose: int, block: int, numbers: Sequence[int]) -> np.ndarray:
-    """How often each of ``size`` rows is drawn, in each of the numbered same-size resamples."""
-    drawn = (_uniform(size, purpose, block, numbers) * size).astype(np.intp)
-    drawn += np.arange(len(numbers))[:, None] * size
-    return np.bincount(drawn.ravel(), minlength=drawn.size).reshape(drawn.shape)
-
-
-def _uniform(size: int, purpose: int, block: int, numbers: Sequence[int]) -> np.ndarray:
-    """The first ``size`` draws of each numbered stream. Any task can repeat any stream."""
-    random, position = np.random.default_rng([SEED, purpose, block]), 0
-    draws = np.empty((len(numbers), size))
-    for number, stream in zip(numbers, draws):
-        start = int(number) * _STREAM_SPACING
-        random.bit_generator.advance(start - position)
-        random.random(out=stream)
-        position = start + size
-    return draws

@@ -19,7 +19,8 @@ from pricewright.plans.inputs import REFERENCE_DATE, load_inputs, load_panel
 from pricewright.runtime import BINNED_ROWS, EXACT_ROWS, GROUP_ROWS
 from pricewright.sources.tables import Tables
 from pricewright.trees import binned_search
-from pricewright.trees.growing import Learner, Member
+from pricewright.trees.growing import Learner
+from pricewright.trees.sampling import Member
 from tests.comparing import assert_same_rows
 
 
@@ -79,7 +80,7 @@ def test_an_oversized_model_is_the_same_model(inputs, set_limit):
     def run():
         rows = feature_rows(some)
         return [
-            forecasting.holdout_intervals(rows, some.models).toArrow(),
+            forecasting.holdout_intervals(some).toArrow(),
             tuning.cross_validate(rows, some.models).toArrow(),
         ]
 

@@ -159,6 +159,13 @@ def test_intervals_and_the_report_agree_with_the_backtest(result, backtest, plan
     assert (report.in_short_view == (from_end <= 14)).all()
 
 
+def test_refits_in_several_batches_give_the_same_band(spark, odd_dir, monkeypatch):
+    inputs = load_inputs(spark, odd_dir, REFERENCE_DATE)
+    in_one_batch = forecasting.holdout_intervals(inputs).toArrow()
+    monkeypatch.setattr(forecasting, "_SPLITS_PER_BATCH", 13)
+    assert_same_rows(forecasting.holdout_intervals(inputs), in_one_batch, tolerance=1e-12)
+
+
 def test_an_unknown_interval_method_is_refused(spark, odd_dir):
     with pytest.raises(ValueError, match="unknown interval method 'jackknife'"):
         training.boosted_holdout_intervals(spark, odd_dir, method="jackknife")
@@ -318,6 +325,8 @@ def test_the_winners_settings_can_be_used_as_configuration(spark, odd_dir, resul
     tuned_dir = write_tables(tmp_path / "tuned", odd_tables() | {"horizon_spec": tuned})
     retrained = by_model(training.train_horizon_models(spark, tuned_dir))
     assert all(retrained[key]["mape"] == row["holdout_mape"] for key, row in winners.items())
+    in_one_go = publishing.tuned_forecast_run(spark, odd_dir)
+    assert_same_rows(in_one_go, publishing.monthly_forecast_run(spark, tuned_dir), tolerance=0)
 
 
 def test_learner_comparison(result, plan):

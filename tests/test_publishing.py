@@ -82,6 +82,24 @@ def test_a_folder_with_other_files_is_never_overwritten(monthly_run, tmp_path):
     assert (tmp_path / "notes.txt").exists()
 
 
+def test_a_table_that_others_wrote_is_never_overwritten(monthly_run, tmp_path):
+    monthly_run.write.parquet(str(tmp_path / "prices"))
+    with pytest.raises(ValueError, match="not an earlier output"):
+        csv_files.write_forecasts(monthly_run, str(tmp_path / "prices"))
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        publishing.monthly_forecast_run,
+        publishing.forecast_backfill,
+        track_record.forecast_csv_export,
+    ],
+)
+def test_empty_tables_give_an_empty_output(spark, tmp_path, job):
+    assert job(spark, write_tables(tmp_path, {})).count() == 0
+
+
 def test_a_resumed_run_equals_an_uninterrupted_one(
     spark, odd_dir, monthly_run, tmp_path, monkeypatch
 ):

@@ -27,7 +27,8 @@ def assert_quantiles(found, values, shares, slack: float) -> None:
 
 def test_quote_quantiles_and_market_counts(spark, data_dir):
     quotes = """
-        SELECT DISTINCT quote_id, grain_id, date_trunc('month', observed_at)::DATE AS dt, price, market_id
+        SELECT DISTINCT quote_id, grain_id, price, market_id,
+               date_trunc('month', observed_at)::DATE AS dt
         FROM price_quotes WHERE isfinite(price)"""
     groups = dict(list(run_sql(quotes, data_dir).to_pandas().groupby(["grain_id", "dt"])))
     found = intake.approx_quote_quantiles(spark, data_dir).collect()

@@ -10,7 +10,8 @@ from pricewright.models.model import Model, Scaler
 from pricewright.trees import exact_search, growing
 from pricewright.trees.binned_search import BinnedSearch, propose_rules
 from pricewright.trees.exact_search import ExactSearch
-from pricewright.trees.growing import Learner, Member, Sample, count_copies, fit
+from pricewright.trees.growing import Learner, fit
+from pricewright.trees.sampling import Member, Sample, count_copies
 from pricewright.trees.shapley import shapley_values
 from tests import brute_force
 
