@@ -37,7 +37,7 @@ BROADCAST_ROWS = Limit("spark.pricewright.broadcastRows", 100_000)
 # Feature rows of one model that may be handed to Python as one group.
 GROUP_ROWS = Limit("spark.pricewright.groupRows", 2_048)
 # Binned training rows, of 25 to 60 bytes, that one task may hold while it grows whole trees.
-BINNED_ROWS = Limit("spark.pricewright.binnedRows", 1_000_000)
+BINNED_ROWS = Limit("spark.pricewright.binnedRows", 3_000_000)
 # Feature rows of one model on which one task may run an exact split search.
 EXACT_ROWS = Limit("spark.pricewright.exactRows", 400_000)
 # Quantile bins per feature in the split search of a per-series model.

@@ -65,7 +65,7 @@ class LiveSeriesTable(LiveHistory):
 
     def apply(self, batch: DataFrame) -> None:
         super().apply(batch)
-        touched = accepted_bars(batch).select("grain_id")
+        touched = accepted_bars(batch).select("grain_id").distinct()
         self.table.replace(self.derive(self.history.prices(), touched), keys=touched)
 
     def result(self) -> DataFrame:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,6 +44,18 @@ def drain(spark: SparkSession, job: StreamJob, landing: str) -> None:
             query.stop()
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, count: int) -> Iterator[None]:
+    """Give ``count`` state partitions, for good, to the streams that first start in this block."""
+    setting = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, count)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def appending(rows: DataFrame, folder: str, table: str) -> DataStreamWriter:
     """A writer that appends ``rows`` to a Parquet table exactly once, also across restarts."""
     return rows.writeStream.format("parquet").options(

@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from pricewright.operators.indicators import IndicatorSpine
 from pricewright.plans.inputs import Day, load_inputs
-from pricewright.runtime import concurrently, new_folder
+from pricewright.runtime import concurrently, new_folder, task_count
 from pricewright.sources.tables import Tables
 from pricewright.streaming import deliveries
-from pricewright.streaming.landing import StreamJob, drain
+from pricewright.streaming.landing import StreamJob, drain, state_partitions
 from pricewright.streaming.quotes import ClosedMonthBars, RunningBars
 
 BATCHES = 3
@@ -33,13 +33,13 @@ def replay(
     """
     spark = rows.sparkSession
     folder, day = new_folder(spark, "replay"), F.expr(f"unix_date(date({arrived}))")
-    job, (first, last) = concurrently(
-        spark, lambda: make_job(folder), lambda: rows.agg(F.min(day), F.max(day)).fillna(0).first()
-    )
+    extent = rows.agg(F.min(day), F.max(day), F.count("*")).fillna(0)
+    job, (first, last, n_rows) = concurrently(spark, lambda: make_job(folder), extent.first)
     batch_of_row = F.floor((day - first) * batches / (last - first + 1))
-    for batch in range(batches):
-        rows.where(batch_of_row == batch).write.mode("append").parquet(f"{folder}/landing")
-        drain(spark, job, f"{folder}/landing")
+    with state_partitions(spark, task_count(spark, n_rows)):
+        for batch in range(batches):
+            rows.where(batch_of_row == batch).write.mode("append").parquet(f"{folder}/landing")
+            drain(spark, job, f"{folder}/landing")
     return job.result()
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import csv
 import re
 from dataclasses import replace
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -19,6 +19,7 @@ from pricewright.operators.indicators import MODEL_INDICATORS
 from pricewright.operators.specs import plan_models
 from pricewright.plans import intake, publishing, resumable, track_record, updates
 from pricewright.plans.inputs import REFERENCE_DATE, load_inputs
+from pricewright.plans.refreshing import RefreshedForecasts
 from pricewright.plans.resumable import ResumableRun
 from pricewright.sources import csv_files, schemas
 from pricewright.sources.tables import Tables
@@ -134,6 +135,21 @@ def test_a_refresh_equals_a_full_run_on_the_merged_history(spark, odd_dir, tmp_p
     assert_same_rows(refreshed, full.withColumn("refreshed", changed), tolerance=0)
 
 
+def test_each_refresh_retrains_what_changed_since_the_last(spark, odd_dir, tmp_path):
+    def delivery(number: int, price: float):
+        arrival = {"delivery_id": number, "delivered_at": datetime(2025, 7, number)}
+        rows = [bar("flat", "2024-01-01", price) | arrival]
+        return spark.createDataFrame(rows, schemas.ddl(schemas.DELIVERIES))
+
+    inputs = load_inputs(spark, odd_dir, REFERENCE_DATE).where("learner = 'forest'")
+    forecasts = RefreshedForecasts(inputs, str(tmp_path))
+    forecasts.start()
+    first = forecasts.table.read().drop("refreshed")
+    revised, resent, withdrawn = delivery(1, 50.0), delivery(2, 50.0), delivery(3, 0.1)
+    assert [forecasts.refresh(each).count() for each in (revised, resent, withdrawn)] == [1, 0, 1]
+    assert_same_rows(forecasts.table.read().drop("refreshed"), first, tolerance=0)
+
+
 def test_quotes_to_forecast_equals_a_run_on_the_extended_history(spark, odd_dir, tmp_path):
     history = updates.quotes_into_history(spark, odd_dir)
     expected = run_on_history(spark, history, tmp_path, date(2025, 12, 1))
