@@ -1,8 +1,8 @@
 """Fitting the models of all series in one job.
 
 Spark brings each model's feature rows and trials together, and a task fits them and reports on
-the rows the job asks about. Fitted trees never cross a shuffle unless the job wants to store
-them. A model with too many rows for one group is fitted by the whole cluster instead.
+the rows the job asks about. Fitted trees leave the task only if the job wants to store them. A
+model with too many rows for one group is fitted by the whole cluster instead.
 """
 
 from __future__ import annotations

@@ -115,7 +115,9 @@ def train_models(features: SeriesFrame, trials: DataFrame, month: date) -> DataF
     """Rows for a model table, each with its ``scored`` holdout rows and their rounded ``mape``."""
     error = f"abs(row.label - row.pred) / greatest(abs(row.label), {MACHINE_EPSILON})"
     mape = f"bround(aggregate(scored, 0D, (total, row) -> total + {error}) / size(scored), 4)"
-    fitted = fit_and_report(features, trials, reports.STORED_MODEL, HOLDOUT)
+    # Joining the names beforehand spares the fitted trees a shuffle.
+    named = features.join(trials.select(*MODEL_KEY, "product"))
+    fitted = fit_and_report(named, trials, reports.STORED_MODEL, HOLDOUT)
     return fitted.withColumns({"trained_for": F.lit(month), "mape": F.expr(mape)}).drop("trial")
 
 

@@ -98,7 +98,12 @@ def _attributions(model: Model, x: np.ndarray, rows: pa.Table) -> Columns:
 def _stored_model(model: Model, x: np.ndarray, rows: pa.Table) -> Columns:
     pred = pa.array(_predictions(model, x, rows)["pred"])
     scored = rows.select(["seq", "dt", "label"]).append_column("pred", pred).to_struct_array()
-    return {"row": np.array([0]), **model.to_stored(), "scored": one_list(scored.combine_chunks())}
+    return {
+        "row": np.array([0]),
+        **model.to_stored(),
+        "feature_names": one_list(pa.array(model.scaler.names, pa.string())),
+        "scored": one_list(scored.combine_chunks()),
+    }
 
 
 # Per row: the model's prediction, and those of its trees (forest) or its refits (boosted).
@@ -123,9 +128,10 @@ ATTRIBUTIONS = Report(
 )
 # Per model: its stored form, with its predictions for a few rows as ``scored``.
 STORED_MODEL = Report(
-    ("n_train",),
+    ("product", "n_train"),
     {
         **{name: schemas.MODELS[name] for name in ("learner", "base_value", "scaler", "nodes")},
+        "feature_names": "array<string>",
         "scored": "array<struct<seq:int,dt:date,label:double,pred:double>>",
     },
     _stored_model,

@@ -4,9 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-# A feature plan generates more classes than Spark keeps by default. With a larger cache, later
-# jobs of a session reuse code that the JVM has already optimised.
-SETTINGS = {"spark.sql.codegen.cache.maxEntries": "5000", "spark.ui.enabled": "false"}
+SETTINGS = {
+    # A feature plan generates more classes than Spark keeps by default. With a larger cache, later
+    # jobs of a session reuse code that the JVM has already optimised.
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    # pandas writes timestamps in nanoseconds, which Spark otherwise refuses to read.
+    "spark.sql.legacy.parquet.nanosAsLong": "true",
+    "spark.ui.enabled": "false",
+}
 
 
 def session_builder(name: str = "pricewright") -> SparkSession.Builder:

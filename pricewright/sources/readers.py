@@ -13,6 +13,11 @@ from pricewright.functions.values import finite_sql
 from pricewright.runtime import concurrently
 from pricewright.sources import schemas
 
+# Timestamps in nanoseconds arrive as numbers. Any that is not a whole second is something else.
+_NANOSECONDS_AS_DATE = """
+    IF(dt % 1000000000 = 0, date_from_unix_date(int(floor((dt div 1000000000) / 86400))), NULL)"""
+_PANDAS_ROW_INDEX = "__index_level_0__"
+
 
 def require_columns(table: DataFrame, names: Iterable[str], source: str) -> None:
     """Fail with the names of the columns that ``table`` lacks."""
@@ -66,7 +71,7 @@ def read_indicator_files(spark: SparkSession, paths: str | Sequence[str]) -> lis
 def _read_indicator_file(spark: SparkSession, path: str) -> DataFrame:
     table = spark.read.parquet(path)
     require_columns(table, ["dt"], path)
-    return table
+    return table.drop(_PANDAS_ROW_INDEX)
 
 
 def _reject_shared_columns(paths: Sequence[str], tables: Sequence[DataFrame]) -> None:
@@ -98,8 +103,11 @@ def _reject_bad_dates(paths: Sequence[str], tables: Sequence[DataFrame]) -> None
 
 
 def _date_or_null(table: DataFrame) -> Column:
-    if table.schema["dt"].dataType.typeName() in ("date", "timestamp", "timestamp_ntz"):
+    stored_as = table.schema["dt"].dataType.typeName()
+    if stored_as in ("date", "timestamp", "timestamp_ntz"):
         return F.col("dt").cast("date")
+    if stored_as == "long":
+        return F.expr(_NANOSECONDS_AS_DATE)
     return text_to_date(F.col("dt").cast("string"))
 
 

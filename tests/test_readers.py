@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import date, datetime
 
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -34,12 +35,20 @@ def test_price_dates_may_be_dates_timestamps_or_text(spark, file_of, stored):
     assert [row.dt for row in prices.collect()] == [MAY, None]
 
 
-@pytest.mark.parametrize("text", ["2024-02-30", "2024-5-1", "May", ""])
+@pytest.mark.parametrize("text", ["2024-02-30", "2024-5-1", "May", "", 20240501])
 def test_price_dates_that_are_no_dates_fail_the_job(spark, file_of, text):
     with pytest.raises(Exception, match="has a dt that is no date"):
         ordered_bars(read_prices(spark, file_of(bar("a", text, 1.0))), MAY)
 
 
+def test_files_written_by_pandas_are_read(spark, tmp_path):
+    for name in "xy":
+        frame = pd.DataFrame({"dt": pd.to_datetime(["2024-05-01"]).as_unit("ns"), name: 1.0}, [7])
+        frame.to_parquet(tmp_path / name, index=True)
+    tables = read_indicator_files(spark, [str(tmp_path / name) for name in "xy"])
+    assert [tuple(table.first()) for table in tables] == [(MAY, 1.0)] * 2
+
+
 def test_an_absent_price_column_is_named(spark, file_of):
     row = bar("a", MAY, 1.0)
     del row["v_high"]
