@@ -21,7 +21,10 @@ from pricewright.operators.ranking import top_rows
 from pricewright.runtime import counted_lookup
 from pricewright.trees.exact_search import TIE_TOLERANCE
 
-_BUCKET = "int(signum(value) * (floor(log2(greatest(abs(value), 1e-46)) * 64) + 10000))"
+SPLIT_COLUMNS = ("slot", "value", "next_value", "missing_left")
+
+_MAGNITUDE = "least(greatest(abs(value), 1e-46), 1e39)"
+_BUCKET = f"int(signum(value) * (floor(log2({_MAGNITUDE}) * 64) + 10000))"
 _BOUND_SLACK = 1e-6
 _TOTALS = ("before_n", "before_sum", "node_n", "node_sum")
 
@@ -50,10 +53,9 @@ class Criterion:
 def best_splits(rows: DataFrame, node: Sequence[str], criterion: Criterion) -> DataFrame:
     """The best split of every ``node`` that has one, from its rows' ``target`` and ``features``.
 
-    The result has the feature's ``slot``, the greatest ``value`` that goes left and the
-    ``next_value`` after it, ``missing_left``, and the count and target sum of the left side and of
-    the node. Ties go to the earlier feature, the lower value, then to missing values going left.
-    The closer a node's targets sum to zero, the fewer buckets have to be opened.
+    A split has the feature's ``slot``, the greatest ``value`` that goes left, the ``next_value``
+    after it, and ``missing_left``. Ties go to the earlier feature, the lower value, then to missing
+    values going left. The closer a node's targets sum to zero, the fewer buckets are opened.
     """
     values = rows.selectExpr(*node, "target", "posexplode(features) AS (slot, value)").selectExpr(
         "*", f"{_BUCKET} AS bucket"
@@ -81,7 +83,7 @@ def best_splits(rows: DataFrame, node: Sequence[str], criterion: Criterion) -> D
     )
     leaders = _nearly_best(_nearly_best(splits, [*bucket, "missing_left"]), node)
     winners = top_rows(leaders, node, ["slot", "value", F.desc("missing_left")], 1)
-    return winners.where(f"best > {criterion.min_gain}").drop("place", "best")
+    return winners.where(f"best > {criterion.min_gain}").select(*node, *SPLIT_COLUMNS)
 
 
 def _nearly_best(splits: DataFrame, group: Sequence[str]) -> DataFrame:

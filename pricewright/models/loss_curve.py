@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricewright.models import reports
-from pricewright.models.exact_splits import Criterion, best_splits
+from pricewright.models.exact_splits import SPLIT_COLUMNS, Criterion, best_splits
 from pricewright.models.fitting import fit_in_groups
 from pricewright.models.trials import complete_trials
 from pricewright.operators.features import set_aside_large, split_rows
@@ -68,11 +68,10 @@ def _add_tree(rows: DataFrame, deepest: int) -> DataFrame:
     rows = rows.selectExpr("*", "label - pred AS target", "'' AS path")
     goes_left = "coalesce(features[slot] <= (value + next_value) / 2, missing_left)"
     onward = F.expr(f"IF(slot IS NULL, path, path || IF({goes_left}, 'L', 'R'))")
-    rule = ("slot", "value", "next_value", "missing_left")
     for depth in range(deepest):
         growing = rows.where(f"is_train AND length(path) = {depth} AND max_depth > {depth}")
-        splits = counted_lookup(best_splits(growing, _NODE, _CRITERION).select(*_NODE, *rule))
-        rows = rows.join(splits, _NODE, "left").withColumn("path", onward).drop(*rule)
+        splits = counted_lookup(best_splits(growing, _NODE, _CRITERION))
+        rows = rows.join(splits, _NODE, "left").withColumn("path", onward).drop(*SPLIT_COLUMNS)
     leaf = F.expr(f"sum(target) / (count(*) + {_CRITERION.penalty}D) AS leaf")
     leaves = rows.where("is_train").groupBy(*_NODE).agg(leaf)
     updated = F.expr("pred + learning_rate * leaf")

@@ -17,13 +17,6 @@ _RATIOS = tuple(name for name in PRICE_FEATURES if name != "mw_mean")
 FEATURES = (*_RATIOS, "holidays", "weekends")
 _NODE = ["horizon", "node_no"]
 
-_CHILDREN = """
-    inline(array(
-        named_struct('node_no', 2 * node_no, 'n_rows', left_n,
-                     'mean_target', mean_target + left_sum / left_n),
-        named_struct('node_no', 2 * node_no + 1, 'n_rows', node_n - left_n,
-                     'mean_target', mean_target + (node_sum - left_sum) / (node_n - left_n))))"""
-
 
 def grow_readable_trees(panel: Panel, max_depth: int = MAX_DEPTH) -> DataFrame:
     """The nodes of a tree per horizon that predicts a price relative to its yearly mean.
@@ -41,21 +34,16 @@ def grow_readable_trees(panel: Panel, max_depth: int = MAX_DEPTH) -> DataFrame:
     rows = save_table(relative, new_folder(train.sparkSession, "tree-rows")).selectExpr(
         "horizon", "1 AS node_no", "ratio", f"array({', '.join(FEATURES)}) AS features"
     )
-    level = materialize(
-        rows.groupBy(*_NODE).agg(F.count("*").alias("n_rows"), F.avg("ratio").alias("mean_target"))
-    )
-    finished = []
+    level, finished = _nodes_of(rows), []
     for _ in range(max_depth):
         in_nodes = rows.join(F.broadcast(level), _NODE)
         centred = in_nodes.selectExpr("*", "ratio - mean_target AS target")
-        splits = best_splits(centred, _NODE, CRITERION)
-        decided = materialize(level.join(F.broadcast(splits), _NODE, "left"))
-        finished.append(decided)
-        parents = decided.where("slot IS NOT NULL")
-        level = parents.selectExpr("horizon", _CHILDREN)
-        rows = rows.join(F.broadcast(parents), _NODE).selectExpr(
+        splits = materialize(best_splits(centred, _NODE, CRITERION))
+        finished.append(level.join(splits, _NODE, "left"))
+        rows = rows.join(F.broadcast(splits), _NODE).selectExpr(
             "horizon", "2 * node_no + int(features[slot] > value) AS node_no", "ratio", "features"
         )
+        level = _nodes_of(rows)
     for decided in finished:
         level = level.unionByName(decided, allowMissingColumns=True)
     return level.select(
@@ -65,3 +53,9 @@ def grow_readable_trees(panel: Panel, max_depth: int = MAX_DEPTH) -> DataFrame:
         F.get(F.lit(list(FEATURES)), "slot").alias("feature"),
         F.expr("double(value) AS threshold"),
     )
+
+
+def _nodes_of(rows: DataFrame) -> DataFrame:
+    return materialize(
+        rows.groupBy(*_NODE).agg(F.count("*").alias("n_rows"), F.avg("ratio").alias("mean_target"))
+    )

@@ -26,10 +26,12 @@ def _labels_in_window(length: str) -> str:
     return f"slice(earlier, 1 - first_lag - {length}, {length})"
 
 
-# NaN is greater than any number, so a maximum shows at little cost whether a label is missing.
+# A window of one row has no sample deviation, so it leaves every row incomplete. NaN is greater
+# than any number, so a maximum shows at little cost whether a label is missing.
 _WIDEST_WINDOW = "greatest(first_window, second_window, 1)"
 _HAS_PRICE_FEATURES = f"""
     CASE WHEN label IS NULL AND row_kind != 'future' THEN false
+         WHEN first_window = 1 THEN false
          WHEN size(earlier) - first_lag + 1 < {_WIDEST_WINDOW} THEN false
          WHEN NOT isnan(array_max(earlier)) THEN true
          ELSE NOT isnan(array_max({_labels_in_window(_WIDEST_WINDOW)}))

@@ -95,7 +95,8 @@ remembered AS (
     FROM recipe
 ),
 named AS (
-    SELECT *, try_cast(split_part(name, '_', -1) AS INT) AS n, earlier[shift:shift + n - 1] AS frame
+    SELECT *, try_cast(split_part(name, '_', -1) AS BIGINT) AS n,
+           earlier[shift:shift + n - 1] AS frame
     FROM (SELECT r.*, lags[1] AS shift, unnest(own_names) AS name,
                  generate_subscripts(own_names, 1) AS place
           FROM remembered r JOIN planned USING (grain_id, horizon))

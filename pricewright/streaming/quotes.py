@@ -13,6 +13,9 @@ from pricewright.streaming.landing import appending, per_batch
 
 GRACE_DAYS = 5
 
+# Event time in whole days, in no time zone. It counts from year 1, as watermarks start at zero.
+_CLOCK = "timestamp_seconds((datediff(date(received_at), DATE '0001-01-01') + 1) * 86400L)"
+
 
 class RunningBars:
     """Bars that every quote corrects, however late it comes and however often it is sent.
@@ -53,7 +56,7 @@ class ClosedMonthBars:
         closes = F.date_add(F.add_months(bars.observed_month(), 1), GRACE_DAYS)
         timed = stream.withColumns(
             {
-                "day": F.expr("timestamp_seconds(unix_date(date(received_at)) * 86400L)"),
+                "day": F.expr(_CLOCK),
                 "days_left": F.datediff(closes, F.col("received_at").cast("date")),
             }
         )

@@ -131,6 +131,8 @@ _MODELS = [
     model(BROKEN, 1),
     model(BROKEN, 2, [2, 90]),
     model("flat", 1),
+    model("flat", 2, [2, 2**31 - 1]),
+    model("ancient", 1, [1, 1]),
     model("ancient", 2),
     model("brief", 1, subsample=0.01),
     model("brief", 2),
@@ -212,6 +214,7 @@ def _quotes(rng: random.Random, ids: list[str]) -> Rows:
         quote(datetime(2025, 11, 2, 1, 30), datetime(2025, 6, 2), **sure),
         quote(datetime(2026, 1, 2), datetime(2026, 1, 3), **sure),
         quote(datetime(2026, 2, 2), datetime(2026, 2, 3), **sure),
+        quote(datetime(1, 1, 1), datetime(2025, 6, 2), grain_id="new", price=1.0),
         quote(None, datetime(2026, 2, 6), grain_id=None, price=None),
     ]
     return [row | {"quote_id": n} for row, n in zip(rows, rng.sample(range(-9, 999), len(rows)))]

@@ -128,6 +128,18 @@ def test_next_rows_are_what_the_panel_gives_once_the_bar_exists(spark, odd_dir,
     assert_same_rows(foreseen, later.join(foreseen, key, "left_semi").select(*key, *PRICE_FEATURES))
 
 
+def test_pooled_bands_come_from_the_spread_of_the_trees(spark, odd_dir, data):
+    banded = pooled_jobs.pooled_forecast_bands(spark, odd_dir).where("h IN (0, 2)").toPandas()
+    forests, rows = data.fit(pooled_jobs.POOLED_FOREST), data.panel.next_rows()
+    by_tree = pooled.predict_by_tree(data.panel, rows, forests)
+    assert_same_rows(by_tree.drop("members"), pooled.predict(data.panel, rows, forests))
+    both = banded.merge(by_tree.selectExpr("grain_id", "horizon - 1 AS h", "members").toPandas())
+    members = np.stack(both.members)
+    assert members.shape == (len(banded), 100)
+    np.testing.assert_allclose(both.pred_max, members.mean(axis=1) + 1.645 * members.std(axis=1))
+    assert (both.pred_min >= 0).all()
+
+
 def test_pooled_grid_search(spark, odd_dir, data, tmp_path):
     scores = pooled_jobs.pooled_grid_search(spark, odd_dir, output_dir=str(tmp_path)).toPandas()
     scores = scores.sort_values(["candidate_no", "fold"]).set_index("candidate_no")
