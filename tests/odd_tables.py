@@ -58,9 +58,8 @@ def model(grain_id: str, horizon: int, lags: list | None = None, window: int | N
     """A ``horizon_spec`` row for a small model, with any column changed."""
     lags = [horizon, horizon + 1] if lags is None else lags
     sizes = {"n_estimators": 5, "max_depth": 3}
-    return {
-        "grain_id": grain_id, "horizon": horizon, "lags": lags, "window_rows": window, **sizes
-    } | changes
+    offsets = {"lags": lags, "window_rows": window}
+    return {"grain_id": grain_id, "horizon": horizon, **offsets, **sizes, **changes}
 
 
 def write_tables(folder: Path, tables: Mapping[str, Rows]) -> str:

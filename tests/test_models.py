@@ -38,15 +38,24 @@ def result(spark, odd_dir):
 @pytest.fixture(scope="module")
 def trained_dir(spark, odd_dir, tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("trained"))
-    training.train_horizon_models(
-        spark, odd_dir, output_dir=folder
-    ).write.parquet(f"{folder}/summary")
+    summary = training.train_horizon_models(spark, odd_dir, output_dir=folder)
+    summary.write.parquet(f"{folder}/summary")
     return folder
 
 
 @pytest.fixture(scope="module")
-def plan(spark, odd_dir):
-    return by_model(load_inputs(spark, odd_dir, REFERENCE_DATE).models)
+def saved(spark, trained_dir):
+    return spark.read.parquet(f"{trained_dir}/models")
+
+
+@pytest.fixture(scope="module")
+def inputs(spark, odd_dir):
+    return load_inputs(spark, odd_dir, REFERENCE_DATE)
+
+
+@pytest.fixture(scope="module")
+def plan(inputs):
+    return by_model(inputs.models)
 
 
 @pytest.fixture(scope="module")
@@ -97,10 +106,7 @@ def test_every_model_is_either_trained_or_reported(spark, result, trained_dir, p
         )
 
 
-def test_saved_models_reproduce_the_backtest_exactly(spark, odd_dir, trained_dir):
-    inputs, saved = load_inputs(spark, odd_dir, REFERENCE_DATE), spark.read.parquet(
-        f"{trained_dir}/models"
-    )
+def test_saved_models_reproduce_the_backtest_exactly(spark, odd_dir, trained_dir, inputs, saved):
     holdout = feature_rows(inputs).where("split_role = 'holdout'")
     again = store.apply_models(
         holdout, store.usable_models(saved, inputs.models), reports.PREDICTIONS
@@ -138,10 +144,9 @@ def test_holdout_metrics_follow_from_the_backtest(result, backtest):
     assert metrics.loc["flat", 1].r2 == 1
 
 
-def test_intervals_and_the_report_agree_with_the_backtest(result, backtest, plan):
-    forests, boosted = result(training.forest_holdout_intervals), result(
-        training.boosted_holdout_intervals
-    )
+def test_intervals_and_the_report_agree_with_the_backtest(result, backtest):
+    forests = result(training.forest_holdout_intervals)
+    boosted = result(training.boosted_holdout_intervals)
     both = pd.concat([forests.assign(member_mean=forests.pred), boosted]).merge(backtest, "outer")
     assert (both.pred == both.price_pred).all() and (both.actual == both.price_test).all()
     assert (boosted.n_members == 100).all() and (forests.n_members == 5).all()
@@ -159,8 +164,7 @@ def test_intervals_and_the_report_agree_with_the_backtest(result, backtest, plan
     assert (report.in_short_view == (from_end <= 14)).all()
 
 
-def test_refits_in_several_batches_give_the_same_band(spark, odd_dir, monkeypatch):
-    inputs = load_inputs(spark, odd_dir, REFERENCE_DATE)
+def test_refits_in_several_batches_give_the_same_band(inputs, monkeypatch):
     in_one_batch = forecasting.holdout_intervals(inputs).toArrow()
     monkeypatch.setattr(forecasting, "_SPLITS_PER_BATCH", 13)
     assert_same_rows(forecasting.holdout_intervals(inputs), in_one_batch, tolerance=1e-12)
@@ -171,11 +175,8 @@ def test_an_unknown_interval_method_is_refused(spark, odd_dir):
         training.boosted_holdout_intervals(spark, odd_dir, method="jackknife")
 
 
-def test_published_forecasts_are_those_of_the_saved_models(spark, odd_dir, result, trained_dir):
-    saved = spark.read.parquet(f"{trained_dir}/models")
-    exact = store.forecast_with_stored(
-        load_inputs(spark, odd_dir, REFERENCE_DATE), saved
-    ).toPandas()
+def test_published_forecasts_are_those_of_the_saved_models(result, inputs, saved):
+    exact = store.forecast_with_stored(inputs, saved).toPandas()
     published = result(publishing.monthly_forecast_run)
     both = published.merge(
         exact, "outer", ["snapshot_dt", "grain_id", "h"], suffixes=("", "_exact")
@@ -197,16 +198,12 @@ def test_attributions_add_up_to_the_predictions(result, backtest, plan):
         assert expected_value + rows.mean_signed.sum() == pytest.approx(mean_predictions[key])
 
 
-def test_exported_attributions_survive_the_csv(spark, odd_dir, trained_dir, tmp_path):
+def test_exported_attributions_survive_the_csv(spark, odd_dir, inputs, saved, tmp_path):
     for _ in range(2):
         exported = publishing.forecast_attribution_export(spark, odd_dir, output_dir=str(tmp_path))
     assert [path.name for path in tmp_path.iterdir()] == ["shap_results_20241205"]
-    inputs, saved = load_inputs(spark, odd_dir, REFERENCE_DATE), spark.read.parquet(
-        f"{trained_dir}/models"
-    )
-    usable, rows = store.usable_models(
-        saved, inputs.models
-    ), feature_rows(inputs).where("is_scoring")
+    usable = store.usable_models(saved, inputs.models)
+    rows = feature_rows(inputs).where("is_scoring")
     expected = (
         store.apply_models(rows, usable, reports.ATTRIBUTIONS)
         .join(
@@ -220,9 +217,8 @@ def test_exported_attributions_survive_the_csv(spark, odd_dir, trained_dir, tmp_
 
 
 def test_attributions_of_stored_models_match_brute_force(spark, odd_dir, result, plan):
-    models, found = by_model(Tables(spark, odd_dir).stored_models), result(
-        stored.stored_model_attributions
-    )
+    models = by_model(Tables(spark, odd_dir).stored_models)
+    found = result(stored.stored_model_attributions)
     scoring = result(model_features.scoring_features).groupby(KEY)
     shares, n_models = defaultdict(list), defaultdict(int)
     for key, rows in found.groupby(KEY):
@@ -289,11 +285,10 @@ def test_refreshing_the_store(spark, odd_dir, result, trained_dir, tmp_path):
 def test_grid_scores_match_one_fit_per_candidate_and_fold(result, plan):
     scores = result(tuning.grid_search_scores).sort_values("candidate_no").groupby(KEY)
     assert set(scores.groups) == set(result(model_features.cv_folds).set_index(KEY).index)
-    scaled = result(
-        model_features.scaled_features
-    ).query("split_role == 'train'").sort_values("seq")
+    scaled = result(model_features.scaled_features).sort_values("seq")
+    train = scaled.query("split_role == 'train'").groupby(KEY)
     for key in [("steady", 4), ("noisy", 3), ("winter", 2)]:
-        spec, rows = plan[key], scaled.groupby(KEY).get_group(key)
+        spec, rows = plan[key], train.get_group(key)
         x, labels = np.stack(rows.scaled), rows.label.to_numpy()
         rates, shares = spec["grid_rates"] or [0.3], spec["grid_subsamples"] or [1.0]
         grid = product(rates, spec["grid_depths"], spec["grid_trees"], shares)
@@ -315,12 +310,10 @@ def test_grid_scores_match_one_fit_per_candidate_and_fold(result, plan):
 
 def test_the_winners_settings_can_be_used_as_configuration(spark, odd_dir, result, tmp_path):
     winners = by_model(tuning.grid_search_refit(spark, odd_dir, output_dir=str(tmp_path / "out")))
-    for key, rows in result(tuning.grid_search_scores).sort_values(
-        ["cv_mape", "candidate_no"]
-    ).groupby(KEY):
-        assert (winners[key]["candidate_no"], winners[key]["n_candidates"]) == (
-            rows.candidate_no.iloc[0], len(rows)
-        )
+    scores = result(tuning.grid_search_scores).sort_values(["cv_mape", "candidate_no"])
+    for key, rows in scores.groupby(KEY):
+        assert winners[key]["candidate_no"] == rows.candidate_no.iloc[0]
+        assert winners[key]["n_candidates"] == len(rows)
     tuned = Tables(spark, str(tmp_path / "out")).horizon_spec.toArrow().to_pylist()
     tuned_dir = write_tables(tmp_path / "tuned", odd_tables() | {"horizon_spec": tuned})
     retrained = by_model(training.train_horizon_models(spark, tuned_dir))
@@ -345,9 +338,8 @@ def test_excluded_indicators_have_no_influence(spark, result, backtest, tmp_path
         row.update(dict.fromkeys(WEATHER_INDICATORS, float(number)))
     key = [*KEY, "feature_set"]
     before = result(tuning.indicator_ablation).set_index(key).sort_index()
-    after = tuning.indicator_ablation(
-        spark, write_tables(tmp_path, tables)
-    ).toPandas().set_index(key).sort_index()
+    other_weather = tuning.indicator_ablation(spark, write_tables(tmp_path, tables))
+    after = other_weather.toPandas().set_index(key).sort_index()
     unchanged = (before.mape == after.mape).groupby("feature_set").all()
     assert sorted(unchanged[unchanged].index) == ["no_indicators", "no_weather"]
     for model, rows in backtest.groupby(KEY):
@@ -366,9 +358,8 @@ def test_loss_curves_match_brute_force(result, plan):
         x, labels = np.stack(rows.features).astype(np.float32).astype(float), rows.label.to_numpy()
         is_train = np.arange(len(x)) < len(x) - 6
         settings = (spec["n_estimators"], spec["max_depth"], spec["learning_rate"] or 0.3)
-        squared = (
-            np.array(brute_force.boost_exactly(x, labels, is_train, *settings)) - labels
-        ) ** 2
+        stages = np.array(brute_force.boost_exactly(x, labels, is_train, *settings))
+        squared = (stages - labels) ** 2
         expected = [np.sqrt(squared[:, part].mean(axis=1)) for part in (is_train, ~is_train)]
         np.testing.assert_allclose(
             curves.get_group(key)[["train_rmse", "holdout_rmse"]].T, expected
@@ -394,9 +385,8 @@ def test_found_lags_are_a_usable_configuration(spark, odd_dir, tmp_path):
     assert {"no horizons", "#hash"} <= searched
     assert not searched & {row["grain_id"] for row in tables["horizon_spec"]}
     series_spec = Tables(spark, odd_dir).series_spec.union(written.series_spec)
-    assert [
-        row.status for row in plan_models(series_spec, written.horizon_spec).collect()
-    ] == ["ok"] * len(found)
+    planned = plan_models(series_spec, written.horizon_spec).collect()
+    assert [row.status for row in planned] == ["ok"] * len(found)
     specs = {"series_spec": series_spec, "horizon_spec": written.horizon_spec}
     new_dir = write_tables(
         tmp_path / "new", tables | {n: t.toArrow().to_pylist() for n, t in specs.items()}

@@ -10,6 +10,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from pricewright import cli, presets
@@ -83,6 +84,17 @@ def test_a_folder_with_other_files_is_never_overwritten(monthly_run, tmp_path):
     assert (tmp_path / "notes.txt").exists()
 
 
+def test_a_run_that_fails_in_training_leaves_the_earlier_output(
+    spark, odd_dir, monthly_run, tmp_path
+):
+    csv_files.write_forecasts(monthly_run, str(tmp_path))
+    inputs = load_inputs(spark, odd_dir, REFERENCE_DATE)
+    broken = replace(inputs, plan=inputs.plan.withColumn("learner", F.lit("linear")))
+    with pytest.raises(PythonException, match="unknown learner"):
+        publishing.publish_forecasts(broken, str(tmp_path))
+    assert len(csv_records(tmp_path)) == monthly_run.count()
+
+
 def test_a_table_that_others_wrote_is_never_overwritten(monthly_run, tmp_path):
     monthly_run.write.parquet(str(tmp_path / "prices"))
     with pytest.raises(ValueError, match="not an earlier output"):
@@ -118,9 +130,8 @@ def test_a_resumed_run_equals_an_uninterrupted_one(
 
     monkeypatch.setattr(resumable, "forecast", lambda _: pytest.fail("trained again"))
     assert_same_rows(ResumableRun(inputs, str(tmp_path)).finish(), resumed, tolerance=0)
-    assert not ResumableRun(
-        replace(inputs, month=date(2025, 1, 1)), str(tmp_path)
-    ).progress.exists()
+    next_month = ResumableRun(replace(inputs, month=date(2025, 1, 1)), str(tmp_path))
+    assert not next_month.progress.exists()
 
 
 def test_a_refresh_equals_a_full_run_on_the_merged_history(spark, odd_dir, tmp_path):
