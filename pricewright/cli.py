@@ -17,15 +17,19 @@ from pricewright.sources.readers import read_table
 def main(arguments: Sequence[str] | None = None) -> None:
     """Train every configured model and publish its forecast with a 90 percent band as CSV."""
     parser = argparse.ArgumentParser(prog="pricewright", description=main.__doc__)
-    parser.add_argument("date", type=parse_day, help="any day of the reference month, yyyy-MM-dd")
+    parser.add_argument("date", help="any day of the reference month, yyyy-MM-dd")
     parser.add_argument("prices", help="Parquet table of monthly bars")
     parser.add_argument("indicators", help="Parquet tables of indicators, separated by commas")
     parser.add_argument("output", help="folder for the CSV; an earlier output there is replaced")
     settings = parser.add_mutually_exclusive_group(required=True)
     settings.add_argument("--config", metavar="FOLDER", help="folder with specs and holidays")
     settings.add_argument("--korea", metavar="HOLIDAYS", help="use the preset, with these holidays")
-    parser.add_argument("--exclude", nargs="+", default=(), metavar="FEATURE")
+    parser.add_argument("--exclude", nargs="+", default=(), metavar="FEATURE", help="leave out")
     options = parser.parse_args(arguments)
+    try:
+        day = parse_day(options.date)
+    except ValueError as error:
+        parser.error(str(error))
 
     spark = session_builder().getOrCreate()
     if options.config:
@@ -33,5 +37,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
     else:
         config = korean_market(read_table(spark, options.korea, schemas.HOLIDAYS))
     paths = (options.prices, options.indicators, options.output)
-    published = run_forecast(spark, options.date, *paths, config, options.exclude)
+    published = run_forecast(spark, day, *paths, config, options.exclude)
     print(f"{published.count()} forecasts written to {options.output}")

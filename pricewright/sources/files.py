@@ -36,12 +36,7 @@ def write_output(
 
     Any other content is refused, so that a mistyped output path cannot cost anyone their data.
     """
-    names = list_folder(rows.sparkSession, folder)
-    foreign = [name for name in names if not name.startswith(("_", ".spark-staging"))]
-    if _OWN_OUTPUT in names or "_temporary" in names:
-        foreign = [name for name in foreign if not name.startswith("part-") and "=" not in name]
-    if foreign:
-        raise ValueError(f"{folder} is not an earlier output: it holds {foreign[0]!r}")
+    _require_replaceable(folder, list_folder(rows.sparkSession, folder))
     writer = rows.write.options(partitionOverwriteMode="static", **options)
     writer.save(folder, file_format, "overwrite", list(partition_by))
     file_system, marker = _hadoop_path(rows.sparkSession, f"{folder}/{_OWN_OUTPUT}")
@@ -67,6 +62,14 @@ def save_partitions(rows: DataFrame, folder: str, column: str, days: Sequence[da
     return table.where(F.col(column).isin(*days)).select(*rows.columns)
 
 
+def _require_replaceable(folder: str, names: Sequence[str]) -> None:
+    was_interrupted = "_temporary" in names and _FINISHED not in names
+    is_own = _OWN_OUTPUT in names or was_interrupted
+    for name in names:
+        if not (is_own and (name.startswith(("part-", "_")) or "=" in name)):
+            raise ValueError(f"{folder} is not an earlier output: it holds {name!r}")
+
+
 def _hadoop_path(spark: SparkSession, location: str) -> tuple:
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

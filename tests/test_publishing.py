@@ -129,6 +129,7 @@ def test_a_resumed_run_equals_an_uninterrupted_one(
     assert_same_rows(resumed, expected, tolerance=0)
 
     monkeypatch.setattr(resumable, "forecast", lambda _: pytest.fail("trained again"))
+    monkeypatch.setattr(csv_files, "write_forecasts", lambda *_: pytest.fail("written again"))
     assert_same_rows(ResumableRun(inputs, str(tmp_path)).finish(), resumed, tolerance=0)
     next_month = ResumableRun(replace(inputs, month=date(2025, 1, 1)), str(tmp_path))
     assert not next_month.progress.exists()
