@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -15,8 +16,10 @@ from pricewright.operators.features import feature_rows
 from pricewright.operators.history import ordered_bars
 from pricewright.operators.panel import PRICE_FEATURES
 from pricewright.plans import pooled as pooled_jobs
+from pricewright.plans import publishing, training
 from pricewright.plans.inputs import REFERENCE_DATE, load_inputs, load_panel
-from pricewright.runtime import BINNED_ROWS, EXACT_ROWS, GROUP_ROWS
+from pricewright.plans.tuning import learner_comparison
+from pricewright.runtime import BINNED_ROWS, EXACT_ROWS, GROUP_ROWS, SERIES_ROWS
 from pricewright.sources.tables import Tables
 from pricewright.trees import binned_search
 from pricewright.trees.growing import Learner
@@ -90,6 +93,23 @@ def test_an_oversized_model_is_the_same_model(inputs, set_limit):
         assert_same_rows(across_tasks, expected)
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        training.train_horizon_models,
+        training.holdout_feature_importance,
+        learner_comparison,
+        partial(publishing.forecast_backfill, last_month="2025-01-01"),
+    ],
+    ids=["saving", "explaining", "comparing", "backfilling"],
+)
+def test_jobs_do_not_change_when_a_series_outgrows_a_task(spark, odd_dir, set_limit, job):
+    expected = job(spark, odd_dir).toArrow()
+    set_limit(GROUP_ROWS, 150)
+    set_limit(SERIES_ROWS, 200)
+    assert_same_rows(job(spark, odd_dir), expected)
+
+
 def test_loss_curves_of_large_models_are_exact_too(inputs, set_limit):
     some = inputs.where("grain_id IN ('noisy', 'steady', 'brief') AND horizon < 4")
     models = some.models.withColumns(
