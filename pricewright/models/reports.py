@@ -70,13 +70,17 @@ def _predictions(model: Model, x: np.ndarray, rows: pa.Table) -> Columns:
 
 
 def _stages(model: Model, x: np.ndarray, rows: pa.Table) -> Columns:
-    ensemble, n_members = model.ensemble, len(model.ensemble.base)
-    member_of_row = (rows["fold"].to_numpy() - 1) % n_members
-    stages = np.empty((len(x), ensemble.trees.roots.shape[1] + 1))
-    for number in range(n_members):
-        member, own = ensemble.member(number), member_of_row == number
-        stages[own] = member.staged(member.leaves(x[own]))[0].T
-    return {"row": np.arange(len(x)), "stages": list_column(stages)}
+    stages = model.ensemble.staged(model.ensemble.leaves(x))[0]
+    return {"row": np.arange(len(x)), "stages": list_column(stages.T)}
+
+
+def _out_of_fold(model: Model, x: np.ndarray, rows: pa.Table) -> Columns:
+    tree_counts, folds = rows["tree_counts"][0].as_py(), rows["fold"].to_numpy()
+    preds = np.empty((len(x), len(tree_counts)))
+    for fold in np.unique(folds):
+        member, left_out = model.ensemble.member(fold - 1), folds == fold
+        preds[left_out] = member.staged(member.leaves(x[left_out]))[0, tree_counts].T
+    return {"row": np.arange(len(x)), "preds": list_column(preds)}
 
 
 def _attributions(model: Model, x: np.ndarray, rows: pa.Table) -> Columns:
@@ -110,8 +114,10 @@ def _stored_model(model: Model, x: np.ndarray, rows: pa.Table) -> Columns:
 PREDICTIONS = Report(
     ("seq", "dt", "label", "n_train"), {"pred": "double", "members": "array<double>"}, _predictions
 )
-# Per row: ``stages[n]`` is the prediction with n trees, by the fit that left out the row's fold.
-STAGES = Report(("label", "fold", "is_train"), {"stages": "array<double>"}, _stages)
+# Per row: ``stages[n]`` is the prediction of the first n trees.
+STAGES = Report(("label", "is_train"), {"stages": "array<double>"}, _stages)
+# Per row: one prediction for each of its ``tree_counts``, by the fit that left out its fold.
+OUT_OF_FOLD = Report(("label", "fold"), {"preds": "array<double>"}, _out_of_fold)
 # Per feature and batch of rows: sums of Shapley values, which ``mean_attributions`` completes.
 ATTRIBUTIONS = Report(
     (),
