@@ -23,6 +23,12 @@ def list_folder(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """``location`` as a full URI, which means the same place to code that does not use Hadoop."""
+    file_system, path = _hadoop_path(spark, location)
+    return file_system.makeQualified(path).toUri().toASCIIString()
+
+
 def is_finished(spark: SparkSession, folder: str) -> bool:
     """Whether a Spark write into ``folder`` ran to its end."""
     file_system, marker = _hadoop_path(spark, f"{folder}/{_FINISHED}")
