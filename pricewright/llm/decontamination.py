@@ -11,13 +11,13 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricewright.llm.documents import add_fields, join_result, keyed_texts, unused_name, whole_text
 from pricewright.llm.fm_index import FmIndex
+from pricewright.llm.hashing import numbered_hashes
 from pricewright.llm.spans import SPANS_TYPE, cut_spans, merge_spans, total_length
 from pricewright.llm.words import ALPHANUMERIC, Words, lists_by_text, map_texts, ranges, struct_of
 from pricewright.runtime import materialize
@@ -105,7 +105,7 @@ def _phrases(items: pa.Table, window: int) -> dict:
     lengths = np.minimum(words.counts, window)
     n_phrases = np.where(lengths > 0, words.counts - lengths + 1, 0)
     return {
-        "words": words.hashes(),
+        "words": words.hashes,
         "ends": ranges(words.bounds[:-1] + lengths, n_phrases),
         "lengths": np.repeat(lengths, n_phrases),
         "item_nos": np.repeat(np.arange(len(items)), n_phrases),
@@ -119,11 +119,12 @@ def _occurrences(phrases: Broadcast, shard_bytes: int) -> Column:
 
 def _search_shard(texts: pa.Array, phrases: dict) -> pa.StructArray:
     words = Words.of(texts, ALPHANUMERIC)
-    coded = pc.dictionary_encode(words.hashes())
-    symbols = coded.indices.to_numpy() + _FIRST_WORD
-    index = FmIndex(np.insert(symbols, words.bounds[1:], _BETWEEN_TEXTS))
-    wanted = pc.add(pc.index_in(phrases["words"], coded.dictionary), _FIRST_WORD).fill_null(0)
-    low, high = index.search(wanted.to_numpy(), phrases["ends"], phrases["lengths"])
+    firsts, word_nos = numbered_hashes(words.hashes)
+    index = FmIndex(np.insert(word_nos + _FIRST_WORD, words.bounds[1:], _BETWEEN_TEXTS))
+    vocabulary = words.hashes[firsts]
+    place, after = (vocabulary.searchsorted(phrases["words"], side) for side in ("left", "right"))
+    wanted = np.where(after > place, place + _FIRST_WORD, 0)
+    low, high = index.search(wanted, phrases["ends"], phrases["lengths"])
 
     # A phrase that several items share is located once.
     found = np.flatnonzero(low < high)
@@ -136,7 +137,7 @@ def _search_shard(texts: pa.Array, phrases: dict) -> pa.StructArray:
 
     first = positions - text_no
     end, origin = first + length[match_no], words.bounds[text_no]
-    start_char, end_char = words.code_points(first, end)
+    start_char, end_char = words.spans(first, end)
     item_ids = phrases["item_ids"].take(phrases["item_nos"][found])
     return struct_of(
         n_words=words.counts,

@@ -162,7 +162,7 @@ def _token_blocks(docs: DataFrame, order: int) -> Blocks:
                 offsets = offsets_of(words.counts + order)
                 first_token = offsets[:-1] + order - 1
                 hashes = np.full(offsets[-1], _END_HASH, np.uint64)
-                hashes[ranges(first_token, words.counts)] = words.hashes()
+                hashes[ranges(first_token, words.counts)] = words.hashes
                 is_token = np.ones(offsets[-1], bool)
                 is_token[offsets[:-1, None] + np.arange(order - 1)] = False
                 yield {

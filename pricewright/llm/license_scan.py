@@ -14,13 +14,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricewright.llm.documents import add_fields
+from pricewright.llm.hashing import hash_order, mix, opens_run
 from pricewright.llm.license_templates import standard_templates
 from pricewright.llm.words import (
     ALPHANUMERIC,
     Words,
     lists_by_text,
     map_texts,
-    mix,
     offsets_of,
     struct_of,
 )
@@ -111,8 +111,8 @@ def _least_size_ratio(min_dice: float) -> float:
 
 def _bigrams(words: Words) -> np.ndarray:
     """The hash of every word together with the next one."""
-    hashes = words.hashes()
-    spellings = Words.of(pa.array(map(" ".join, _SPELLINGS.items())), ALPHANUMERIC).hashes()
+    hashes = words.hashes.copy()
+    spellings = Words.of(pa.array(map(" ".join, _SPELLINGS.items())), ALPHANUMERIC).hashes
     for variant, standard in spellings.reshape(-1, 2):
         hashes[hashes == variant] = standard
     return mix(hashes[:-1]) + hashes[1:]
@@ -130,7 +130,7 @@ def _scan(texts: pa.Array, templates: _Templates, min_dice: float) -> pa.ListArr
     ]
     matches = _best_without_overlap(candidates, len(words.starts))
     first = np.array([match.first for match in matches], np.int64)
-    start, end = words.code_points(first, np.array([match.end for match in matches], np.int64))
+    start, end = words.spans(first, np.array([match.end for match in matches], np.int64))
     found = struct_of(
         license=pa.array([match.license for match in matches], pa.string()),
         dice=pa.array([match.dice for match in matches], pa.float64()),
@@ -164,8 +164,9 @@ def _promising(
     Known bigrams are counted with their repeats, and others only where they are new to the whole
     piece, so no passage that could match is lost.
     """
-    codes = pc.dictionary_encode(bigrams).indices.to_numpy()
-    is_new = np.diff(np.maximum.accumulate(codes), prepend=-1) > 0
+    order = hash_order(bigrams)
+    is_new = np.zeros(len(bigrams), bool)
+    is_new[order] = opens_run(bigrams[order])
     first, end = passages
     n_known, n_foreign = (
         so_far[end - 1] - so_far[first] for so_far in map(offsets_of, (is_known, is_new & ~is_known))

@@ -28,6 +28,7 @@ _SEQUENCES = (
     "sequence_id long, capacity int, n_tokens int, doc_ids array<long>, doc_offsets array<long>, "
     "lengths array<int>, token_ids array<int>"
 )
+_PIECE_BYTES = 4 << 20
 _SEQUENCES_PER_BATCH = 256
 # A row weighs at least as much as its bookkeeping, so that tiny texts make no huge group.
 _LEAST_ROW_BYTES = 256
@@ -104,7 +105,8 @@ def pack_documents(
     n_groups = math.ceil((texts.agg(F.sum(weight)).first()[0] or 1) / group_bytes)
     identity = ("doc_id", "text_hash", "doc_offset")
     return (
-        texts.mapInArrow(partial(_chunks, vocabulary, max(costs)), _CHUNKS)
+        texts.withColumn("text", F.make_valid_utf8("text"))
+        .mapInArrow(partial(_chunks, vocabulary, max(costs)), _CHUNKS)
         .withColumn("group", F.pmod(F.xxhash64(*identity), n_groups).cast("int"))
         .repartitionById(n_groups, "group")
         .sortWithinPartitions("group", *identity)
@@ -115,13 +117,10 @@ def pack_documents(
 def _chunks(
     vocabulary: Vocabulary, longest: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    encoding, end_token, id_type = vocabulary.encoding(), vocabulary.end_token, vocabulary.id_type
     for batch in batches:
-        for piece in pieces(batch["text"]):
+        for piece in pieces(batch["text"], _PIECE_BYTES):
             docs, rows, offsets, chunks = batch[piece], [], [], []
-            for row, text in enumerate(docs["text"].cast(pa.large_binary()).to_pylist()):
-                ids = encoding.encode_to_numpy(text.decode(errors="replace"), disallowed_special=())
-                ids = np.append(ids, end_token).astype(id_type)
+            for row, ids in enumerate(vocabulary.encode(docs["text"])):
                 for offset in range(0, len(ids), longest):
                     rows.append(row)
                     offsets.append(offset)

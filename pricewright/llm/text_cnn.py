@@ -101,7 +101,7 @@ def word_buckets(texts: pa.Array, n_buckets: int) -> list[np.ndarray]:
     buckets = []
     for piece in pieces(texts):
         words = Words.of(texts[piece], ALPHANUMERIC)
-        hashes = np.stack([words.hashes(), words.stem_hashes(_STEM_BYTES)], axis=1)
+        hashes = np.stack([words.hashes, words.stem_hashes(_STEM_BYTES)], axis=1)
         rows = np.ascontiguousarray(hashes.view(np.uint32).T) % np.uint32(n_buckets)
         buckets += np.split(rows, words.bounds[1:], axis=1)[:-1]
     return buckets

@@ -5,19 +5,27 @@ from __future__ import annotations
 import base64
 import os
 from dataclasses import dataclass
+from functools import cached_property
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import tiktoken
 
+from pricewright.llm.hashing import numbered_hashes
+from pricewright.llm.words import offsets_of, ranges, span_hashes
+
 DEFAULT_FILE = "byte_bpe_50k.tiktoken"
 # The published pattern by which these vocabularies cut text before merging bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+_SPACE = ord(" ")
+
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The ranks of a vocabulary. They travel with the job, so executors need no copy of the file."""
+    """The ranks of a vocabulary. They travel with the job, so executors do not need the file."""
 
     ranks: dict[bytes, int]
 
@@ -30,7 +38,7 @@ class Vocabulary:
         entries = map(bytes.split, lines.splitlines())
         return cls({base64.b64decode(token): int(rank) for token, rank in entries})
 
-    @property
+    @cached_property
     def end_token(self) -> int:
         """The first unused id, which ends each document."""
         return max(self.ranks.values()) + 1
@@ -40,8 +48,56 @@ class Vocabulary:
         """The smallest type that holds every id."""
         return np.min_scalar_type(self.end_token)
 
+    @cached_property
     def encoding(self) -> tiktoken.Encoding:
         """An encoder for which the names of special tokens are ordinary text."""
         return tiktoken.Encoding(
             "ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=self.ranks, special_tokens={}
         )
+
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
+        """The ids of each text, closed by the end token.
+
+        No token reaches from a visible character over the space after it. So texts are cut there,
+        and each distinct stretch between two cuts is encoded only once.
+        """
+        contents = texts.cast(pa.large_binary()).to_pylist()
+        joined = b"\n".join([*contents, bytes(8)])
+        data = np.frombuffer(joined, np.uint8)
+        text_starts = offsets_of([len(content) + 1 for content in contents])
+        cuts = np.flatnonzero((data[1:] == _SPACE) & (data[:-1].view(np.int8) > _SPACE)) + 1
+        cut_bounds = np.searchsorted(cuts, text_starts)
+        # The stretch after a text's last cut is left empty, as its tail is encoded on its own.
+        ends = np.roll(cuts, -1)
+        last_cuts = cut_bounds[1:][np.diff(cut_bounds) > 0] - 1
+        ends[last_cuts] = cuts[last_cuts]
+        ids, id_offsets = self._encode_stretches(data, cuts, ends)
+
+        encoded = []
+        for start, content, (first, after) in zip(text_starts, contents, pairwise(cut_bounds)):
+            end = start + len(content)
+            head_end, tail_start = cuts[[first, after - 1]] if after > first else (end, end)
+            head, tail = self._encode(joined[start:head_end]), self._encode(joined[tail_start:end])
+            parts = head, ids[id_offsets[first] : id_offsets[after]], tail, [self.end_token]
+            encoded.append(np.concatenate(parts, dtype=self.id_type, casting="unsafe"))
+        return encoded
+
+    @cached_property
+    def _token_bytes(self) -> np.ndarray:
+        lengths = np.zeros(self.end_token, np.int64)
+        lengths[list(self.ranks.values())] = list(map(len, self.ranks))
+        return lengths
+
+    def _encode(self, content: bytes) -> np.ndarray:
+        return self.encoding.encode_to_numpy(content.decode(), disallowed_special=())
+
+    def _encode_stretches(
+        self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all stretches in a row, and where those of each begin."""
+        firsts, numbers = numbered_hashes(span_hashes(data, starts, ends))
+        lengths = (ends - starts)[firsts]
+        ids = self._encode(data[ranges(starts[firsts], lengths)].tobytes())
+        bounds = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets_of(lengths))
+        n_ids = np.diff(bounds)[numbers]
+        return ids[ranges(bounds[numbers], n_ids)], offsets_of(n_ids)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
@@ -13,26 +14,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from pricewright.llm.documents import WHITE_SPACE, whole_text
+from pricewright.llm.hashing import GOLDEN_RATIO, mix
 
 # Which bytes belong to a word, as tables of 0 and 1. All that is not ASCII belongs in both.
 NOT_WHITE_SPACE = bytes(chr(byte) not in WHITE_SPACE for byte in range(256))
 ALPHANUMERIC = bytes(byte > 127 or chr(byte).isalnum() for byte in range(256))
 
 PIECE_BYTES = 1 << 20
-_GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 _LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 
 
-def mix(values: np.ndarray) -> np.ndarray:
-    """Scramble unsigned 64-bit values one to one, with the finaliser of SplitMix64."""
-    values = values + _GOLDEN_RATIO
-    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
-        values ^= values >> np.uint64(shift)
-        values *= np.uint64(factor)
-    values ^= values >> np.uint64(31)
-    return values
-
-
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where consecutive runs of these ``lengths`` start, and last where they end."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
@@ -44,6 +35,22 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], lengths)
 
 
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each range of bytes, summed over chunks of eight. Eight spare ones follow."""
+    eight_bytes = np.ndarray(len(data) - 7, "<u8", data, strides=1)
+
+    def chunk_hashes(places: np.ndarray, bytes_left: np.ndarray) -> np.ndarray:
+        chunks = eight_bytes[places] & _LOW_BYTES.take(bytes_left, mode="clip")
+        return mix(chunks + bytes_left.view(np.uint64) * GOLDEN_RATIO)
+
+    lengths = ends - starts
+    hashes, longer = chunk_hashes(starts, lengths), np.flatnonzero(lengths > 8)
+    n_more = (lengths[longer] - 1) // 8
+    span_no, skipped = np.repeat(longer, n_more), 8 * ranges(np.ones_like(n_more), n_more)
+    np.add.at(hashes, span_no, chunk_hashes(starts[span_no] + skipped, lengths[span_no] - skipped))
+    return hashes
+
+
 def lists_by_text(text_no: np.ndarray, values: pa.Array, n_texts: int) -> pa.ListArray:
     """One list per text from ``values``, which are sorted by their ``text_no``."""
     offsets = np.searchsorted(text_no, np.arange(n_texts + 1))
@@ -103,36 +110,27 @@ class Words:
         """The number of words in each text."""
         return np.diff(self.bounds)
 
+    @cached_property
     def hashes(self) -> np.ndarray:
-        """A 64-bit hash of every word: the sum of the hashes of its eight-byte chunks."""
-        lengths = self.ends - self.starts
-        hashes = self._chunk_hashes(self.starts, lengths)
-        longer = np.flatnonzero(lengths > 8)
-        n_more = (lengths[longer] - 1) // 8
-        word_no = np.repeat(longer, n_more)
-        skipped = 8 * ranges(np.ones_like(n_more), n_more)
-        more = self._chunk_hashes(self.starts[word_no] + skipped, lengths[word_no] - skipped)
-        np.add.at(hashes, word_no, more)
-        return hashes
+        """A 64-bit hash of every word."""
+        return span_hashes(self.data, self.starts, self.ends)
 
     def stem_hashes(self, n_bytes: int) -> np.ndarray:
-        """A hash of the first ``n_bytes``, at most eight, of every word."""
-        return mix(self._chunk_hashes(self.starts, np.minimum(self.ends - self.starts, n_bytes)))
+        """A hash of the first ``n_bytes`` of every word, unlike that of any whole word."""
+        ends = np.minimum(self.ends, self.starts + n_bytes)
+        return mix(span_hashes(self.data, self.starts, ends))
 
     def text_of(self, word_no: np.ndarray) -> np.ndarray:
         """The number of the text that holds each of these words."""
         return np.searchsorted(self.bounds, word_no, "right") - 1
 
-    def code_points(self, first: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Where runs of words start and end within their texts, in code points."""
-        edges = np.stack(
-            [self.text_starts[self.text_of(first)], self.starts[first], self.ends[end - 1]]
-        )
+    def offsets_in_texts(self, text_no: np.ndarray, places: list[np.ndarray]) -> np.ndarray:
+        """Rows of ``places`` in ``data``, as code points from the start of their texts."""
+        places = np.stack([self.text_starts[text_no], *places])
         continuation_bytes = np.flatnonzero(self.data & 0xC0 == 0x80)
-        origin, start, stop = edges - np.searchsorted(continuation_bytes, edges)
-        return start - origin, stop - origin
+        code_points = places - np.searchsorted(continuation_bytes, places)
+        return code_points[1:] - code_points[0]
 
-    def _chunk_hashes(self, starts: np.ndarray, bytes_left: np.ndarray) -> np.ndarray:
-        eight_bytes = np.ndarray(len(self.data) - 7, "<u8", self.data, strides=1)
-        chunks = eight_bytes[starts] & _LOW_BYTES[np.minimum(bytes_left, 8)]
-        return mix(chunks + bytes_left.astype(np.uint64) * _GOLDEN_RATIO)
+    def spans(self, first: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """Where runs of words start and end within their texts, in code points."""
+        return self.offsets_in_texts(self.text_of(first), [self.starts[first], self.ends[end - 1]])
