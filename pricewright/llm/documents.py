@@ -67,11 +67,14 @@ def add_fields(docs: DataFrame, result: Column) -> DataFrame:
     return rows.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
 
 
-def join_result(docs: DataFrame, results: DataFrame, column: str) -> tuple[DataFrame, str]:
+def join_result(
+    docs: DataFrame, results: DataFrame, column: str, key: Column | None = None
+) -> tuple[DataFrame, str]:
     """``docs`` with one ``column`` of a table keyed by ``doc_key``, and the name it was given.
 
-    It is null for documents that ``results`` lacks.
+    It is null for documents that ``results`` lacks. ``key`` takes the place of :func:`doc_key`.
     """
-    key, name = unused_name(docs, "doc_key"), unused_name(docs, column)
-    renamed = results.select(F.col("doc_key").alias(key), F.col(column).alias(name))
-    return docs.withColumn(key, doc_key()).join(renamed, key, "left").drop(key), name
+    key_name, name = unused_name(docs, "doc_key"), unused_name(docs, column)
+    keyed = docs.withColumn(key_name, doc_key() if key is None else key)
+    renamed = results.select("doc_key", column).toDF(key_name, name)
+    return keyed.join(renamed, key_name, "left").drop(key_name), name

@@ -1,73 +1,74 @@
-"""Removing passages that have appeared before, found by hashing lines or paragraphs."""
+"""Removing passages that have appeared before, found by hashing lines or paragraphs.
+
+A passage pasted into the middle of a line equals no line. So windows of words take part as further
+units, chosen by their content so that all copies of a passage choose the same ones (Schleimer et
+al., 2003, "Winnowing: Local Algorithms for Document Fingerprinting").
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricewright.llm.documents import join_result, keyed_texts, wide_hash
+from pricewright.llm.documents import doc_key, join_result, whole_text
+from pricewright.llm.hashing import numbered_hashes
 from pricewright.llm.spans import SPANS_TYPE, cut_spans, total_length
-from pricewright.runtime import materialize
+from pricewright.llm.words import ALPHANUMERIC, Words, pieces
 
-# Where each kind of unit ends. Units keep their line breaks, so their lengths add up to offsets.
-UNIT_ENDS = {"line": r"(?<=\n)", "paragraph": r"(?<=\n[ \t\r]{0,80}\n)"}
+# Two odd multipliers, one for each half of a 128-bit digest.
+_DIGEST_BASES = {"digest_high": 0x9E3779B97F4A7C15, "digest_low": 0xC2B2AE3D27D4EB4F}
+_PLACE = ("first_word", "end_word", "start", "end")
+_PIECE_BYTES = 2 << 20
 
 
-def repeated_spans(
-    docs: DataFrame, unit: str = "line", min_words: int = 50, rank: Column | None = None
-) -> DataFrame:
-    """What to remove, as ``doc_key`` and sorted ``spans`` of the original text.
+@dataclass(frozen=True)
+class PassageRules:
+    """What is compared, and how much of it must repeat.
 
-    Units are compared in lower case, by their words of letters and digits alone. The earliest
-    occurrence of each stays: that with the smallest ``rank``, if one is given, then the smallest
-    id, then the first in its text. Nulls rank last. Later occurrences go wherever they form a
-    passage of at least ``min_words`` words, alone or together with their neighbours, so that a
-    heading or a stock phrase is left in place. With ``min_words=1`` all of them go.
+    ``unit`` is ``line`` or ``paragraph``. Repeats of fewer than ``min_words`` words in a row stay,
+    so that a heading or a stock phrase is left in place. Windows have that many words too, and one
+    starts at least every ``window_step`` words; with None, only whole units are compared.
+
+    So a repeat of ``min_words + window_step - 1`` words, by default 50, is found wherever it
+    stands. Where it starts or ends inside a unit, fewer than ``window_step`` of its words remain.
     """
-    if unit not in UNIT_ENDS:
-        raise ValueError(f"unit must be one of {', '.join(UNIT_ENDS)}, not {unit!r}")
-    units = materialize(_units(docs, UNIT_ENDS[unit], F.lit(0) if rank is None else rank))
-    # Only winners travel back to their documents, so a unit with millions of copies is never a key
-    # of a join, and its minimum is taken on the map side first.
-    earliest = (
-        units.where(F.col("n_words") > 0)
-        .groupBy("hash_high", "hash_low")
-        .agg(F.min(F.struct(F.isnull("rank"), "rank", "doc_key", "unit_no")).alias("first"))
-        .select("first.doc_key", "first.unit_no", F.lit(True).alias("is_first"))
-    )
-    so_far = Window.partitionBy("doc_key").orderBy("unit_no")
-    placed = (
-        units.select("doc_key", "unit_no", "length", "n_words")
-        .unionByName(earliest, allowMissingColumns=True)
-        .groupBy("doc_key", "unit_no")
-        .agg(*(F.max(name).alias(name) for name in ("length", "n_words", "is_first")))
-        .withColumn("end", F.sum("length").over(so_far))
-        .withColumn("passage_no", F.count("is_first").over(so_far))
-    )
-    return (
-        placed.where(F.col("is_first").isNull() & (F.col("n_words") > 0))
-        .groupBy("doc_key", "passage_no")
-        .agg(
-            F.min(F.col("end") - F.col("length")).alias("start"),
-            F.max("end").alias("end"),
-            F.sum("n_words").alias("n_words"),
-        )
-        .where(F.col("n_words") >= min_words)
-        .groupBy("doc_key")
-        .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
-    )
+
+    unit: str = "line"
+    min_words: int = 40
+    window_step: int | None = 11
+
+    def __post_init__(self) -> None:
+        if self.unit not in ("line", "paragraph"):
+            raise ValueError(f"unit must be line or paragraph, not {self.unit!r}")
 
 
 def remove_repeated_passages(
-    docs: DataFrame, unit: str = "line", min_words: int = 50, rank: Column | None = None
+    docs: DataFrame, rules: PassageRules = PassageRules(), rank: Column | None = None
 ) -> DataFrame:
-    """``docs`` without their :func:`repeated_spans`, with ``removed_spans`` and ``removed_chars``.
+    """``docs`` without repeated passages, with their ``removed_spans`` and ``removed_chars``.
+
+    Units are compared by their words in lower case, without ASCII punctuation and white space. The
+    earliest occurrence of each stays: that with the smallest ``rank``, if one is given, then the
+    smallest id, then the first in its text. Nulls rank last. Spans refer to the original text.
 
     Every row stays, and a null or empty text is returned as it came. Repeated rows are one document
     and remove nothing from each other. Other columns are passed on unless a result bears their
     name, and an empty table stays empty.
     """
-    joined, name = join_result(docs, repeated_spans(docs, unit, min_words, rank), "spans")
+    key = doc_key()
+    if rank is not None:
+        fields = (key[name].alias(name) for name in ("lacks_id", "doc_id", "text_hash"))
+        key = F.struct(rank.isNull().alias("lacks_rank"), rank.alias("rank"), *fields)
+    texts = docs.select(key.alias("doc_key"), whole_text().alias("text"))
+    passages = _passages(_later_occurrences(texts, rules), rules.min_words)
+    joined, name = join_result(docs, passages, "spans", key)
     spans = F.coalesce(F.col(name), F.array().cast(SPANS_TYPE))
     results = {
         "text": cut_spans(F.col("text"), spans),
@@ -77,19 +78,107 @@ def remove_repeated_passages(
     return joined.withColumns(results).drop(name)
 
 
-def _units(docs: DataFrame, unit_end: str, rank: Column) -> DataFrame:
-    words = F.trim(F.regexp_replace(F.lower("unit"), r"[^\p{L}\p{M}\p{N}]+", " "))
-    n_gaps = F.octet_length("words") - F.octet_length(F.replace("words", F.lit(" ")))
+def _later_occurrences(texts: DataFrame, rules: PassageRules) -> DataFrame:
+    """Every unit but the earliest with its digest.
+
+    A task settles the repeats within each piece of text itself, and spreads them by document. So of
+    a unit with millions of copies, only one per piece meets the others.
+    """
+    schema = texts.schema[:1].add("is_settled", "boolean")
+    for name in (*_DIGEST_BASES, *_PLACE):
+        schema.add(name, "long")
+    units = texts.mapInArrow(lambda batches: _units(batches, rules), schema)
+    units = units.withColumn("salt", F.when(F.col("is_settled"), F.xxhash64("doc_key")))
+    place = F.struct("doc_key", "first_word")
+    same_digest = Window.partitionBy(*_DIGEST_BASES, "salt").orderBy("doc_key", "first_word")
+    earliest = F.first(place).over(same_digest.rowsBetween(Window.unboundedPreceding, 0))
+    is_later = F.col("is_settled") | (place != earliest)
+    return units.select("doc_key", *_PLACE, is_later.alias("is_later")).where("is_later")
+
+
+def _passages(repeats: DataFrame, min_words: int) -> DataFrame:
+    """Each document's ``spans``: repeats with no other word between them, if long enough."""
+    so_far = Window.partitionBy("doc_key").orderBy("first_word", "end_word")
+    reached = F.max("end_word").over(so_far.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        keyed_texts(docs, rank.alias("rank"))
-        .select("doc_key", "rank", F.posexplode(F.split("text", unit_end)).alias("unit_no", "unit"))
-        .withColumn("words", words)
-        .select(
-            "doc_key",
-            "rank",
-            "unit_no",
-            F.length("unit").alias("length"),
-            F.when(F.col("words") == "", 0).otherwise(n_gaps + 1).alias("n_words"),
-            *wide_hash(F.col("words")),
+        repeats.withColumn("follows_gap", F.col("first_word") > reached)
+        .withColumn("passage_no", F.count_if("follows_gap").over(so_far))
+        .groupBy("doc_key", "passage_no")
+        .agg(
+            F.min("start").alias("start"),
+            F.max("end").alias("end"),
+            (F.max("end_word") - F.min("first_word")).alias("n_words"),
         )
+        .where(F.col("n_words") >= min_words)
+        .groupBy("doc_key")
+        .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
+    )
+
+
+def _units(batches: Iterator[pa.RecordBatch], rules: PassageRules) -> Iterator[pa.RecordBatch]:
+    for batch in filter(len, batches):
+        by_rank = [(field.name, "ascending") for field in batch["doc_key"].type]
+        for piece in pieces(batch["text"], _PIECE_BYTES):
+            docs = batch[piece].take(pc.sort_indices(batch["doc_key"][piece], by_rank))
+            keys = docs["doc_key"].to_pylist()
+            docs = docs.filter([key != before for key, before in zip(keys, [None, *keys])])
+            words = Words.of(pc.utf8_lower(docs["text"]), ALPHANUMERIC)
+            columns = _hashed_units(words, rules)
+            yield pa.record_batch({"doc_key": docs["doc_key"].take(columns.pop("text")), **columns})
+
+
+def _hashed_units(words: Words, rules: PassageRules) -> dict[str, np.ndarray]:
+    """The units of texts that are in the order of their rank."""
+    units = np.hstack([_whole_units(words, rules.unit), _windows(words, rules)])
+    first, end, *byte_edges = units[:, np.argsort(units[0], kind="stable")]
+    digests = {name: _digests(words, base, first, end) for name, base in _DIGEST_BASES.items()}
+    high, low = digests.values()
+    earliest = np.take(*numbered_hashes(high.view(np.uint64)))
+    is_settled = (low == low[earliest]) & (first > first[earliest])
+    # In periodic text a window may overlap its own first occurrence, which must stay whole.
+    is_wanted = ~is_settled | (first >= end[earliest])
+    text_no = words.text_of(first)
+    origin = words.bounds[text_no]
+    place = first - origin, end - origin, *words.offsets_in_texts(text_no, byte_edges)
+    columns = {"text": text_no, "is_settled": is_settled, **digests, **dict(zip(_PLACE, place))}
+    return {name: column[is_wanted] for name, column in columns.items()}
+
+
+def _whole_units(words: Words, unit: str) -> np.ndarray:
+    """The first and end word and the first and end byte of each unit, with its last line break."""
+    byte_cuts = np.append(0, np.flatnonzero(words.data == ord("\n")) + 1)
+    word_cuts = np.searchsorted(words.starts, byte_cuts)
+    first_line = last_line = np.flatnonzero(np.diff(word_cuts))
+    if unit == "paragraph":
+        # Lines follow each other if neither a line without words nor a text's end lies between.
+        place = first_line + words.text_of(word_cuts[first_line])
+        is_apart = np.diff(place, prepend=-2, append=-2) != 1
+        first_line, last_line = first_line[is_apart[:-1]], last_line[is_apart[1:]]
+    first = word_cuts[first_line]
+    end_byte = np.minimum(byte_cuts[last_line + 1], words.text_starts[words.text_of(first) + 1] - 1)
+    return np.stack([first, word_cuts[last_line + 1], byte_cuts[first_line], end_byte])
+
+
+def _windows(words: Words, rules: PassageRules) -> np.ndarray:
+    """As :func:`_whole_units`, for the window of least digest among every ``window_step``."""
+    length, step = rules.min_words, rules.window_step
+    first = np.arange(len(words.starts) - length + 1)
+    if step is None or len(first) < step:
+        return np.empty((4, 0), np.int64)
+    digests = _digests(words, _DIGEST_BASES["digest_high"], first, first + length)
+    runs = first[: len(first) - step + 1]
+    text_ends = np.repeat(words.bounds[1:], words.counts)[runs]
+    least = runs + sliding_window_view(digests, step).argmin(axis=1)
+    least = least[runs + step - 1 + length <= text_ends]
+    first = least[np.diff(least, prepend=-1) > 0]
+    return np.stack([first, first + length, words.starts[first], words.ends[first + length - 1]])
+
+
+def _digests(words: Words, base: int, first: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A polynomial hash of each run of words, as the difference of two running sums."""
+    powers, inverse_powers = (
+        np.full(len(words.starts), factor, np.uint64).cumprod()
+        for factor in (base, pow(base, -1, 1 << 64))
     )
+    sums = np.append(np.uint64(0), np.cumsum(words.hashes * powers))
+    return ((sums[end] - sums[first]) * inverse_powers[first]).view(np.int64)
