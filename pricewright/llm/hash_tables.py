@@ -6,23 +6,24 @@ import pickle
 import uuid
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricewright.llm.words import mix, offsets_of
+from pricewright.llm.hashing import combined_hash, numbered_hashes
+from pricewright.llm.words import offsets_of
 from pricewright.runtime import materialize
 
 Batches = Iterator[pa.RecordBatch]
 Block = dict[str, np.ndarray]
 
-_KEYS_PER_BUCKET = 8
+_MOST_KEYS_PER_BUCKET = 16
 _MESSAGES = "block_no long, shard long, content binary"
 
 
@@ -36,45 +37,39 @@ def narrowed(counts: np.ndarray) -> np.ndarray:
     return counts.astype(np.min_scalar_type(counts.max(initial=0)), copy=False)
 
 
-def combined_hash(columns: list[np.ndarray]) -> np.ndarray:
-    """One hash per row of unsigned ``columns``."""
-    hashes = np.zeros(len(columns[0]), np.uint64)
-    for column in columns:
-        hashes = mix(hashes + column)
-    return hashes
-
-
 @dataclass(frozen=True)
 class HashTable:
-    """A folder with one Arrow file per shard.
+    """A folder with one Arrow file for each of ``n_shards`` equal ranges of the keys.
 
-    A shard holds its keys in order. An index of buckets stands for their high bits, so only a tag
-    of ``tag_type`` is stored per key: with 32 bits, two in a billion absent keys are taken for
-    present, however large the table. Each distinct row of values is stored once.
+    A shard holds its keys in order. An index of buckets stands for their high bits, so only the
+    next bits are stored per key, as a tag of ``tag_type``: with 32, about three in a billion absent
+    keys are taken for present. Each distinct row of values is stored once.
     """
 
     folder: str
     n_shards: int
     tag_type: str
 
-    def shard_of(self, keys: np.ndarray) -> np.ndarray:
-        return narrowed(_scaled(mix(keys), self.n_shards))
+    @cached_property
+    def _least_keys(self) -> np.ndarray:
+        return np.array([-(-(k << 64) // self.n_shards) for k in range(self.n_shards)], np.uint64)
+
+    def shard_slices(self, sorted_keys: np.ndarray) -> list[tuple[int, slice]]:
+        """Each shard that any of the keys belong to, and which they are."""
+        cuts = np.append(np.searchsorted(sorted_keys, self._least_keys), len(sorted_keys))
+        return [(k, slice(*cuts[k : k + 2])) for k in np.flatnonzero(np.diff(cuts)).tolist()]
 
     def write_shard(self, shard: int, keys: np.ndarray, values: list[np.ndarray]) -> int:
-        """Store distinct ``keys`` with their columns of ``values``, and return the bytes written.
+        """Store sorted, distinct ``keys`` with their columns of ``values``; return the bytes.
 
         The file appears whole or not at all, and a repeated task writes the same content.
         """
-        n_buckets = len(keys) // _KEYS_PER_BUCKET + 1
-        order = np.argsort(keys)
-        coded = pc.dictionary_encode(combined_hash(values))
-        codes = coded.indices.to_numpy() + 1
-        rows = np.zeros((len(values), len(coded.dictionary) + 1), np.uint64)
-        for row, column in zip(rows, values):
-            row[codes] = column
-        bucket_sizes = np.bincount(_scaled(keys, n_buckets), minlength=n_buckets)
-        arrays = [narrowed(offsets_of(bucket_sizes)), keys.astype(self.tag_type)[order]]
-        arrays += [narrowed(codes)[order], *map(narrowed, rows)]
+        n_buckets = 1 << (len(keys) // _MOST_KEYS_PER_BUCKET).bit_length()
+        buckets, tags = _buckets_and_tags(self._stretched(shard, keys), n_buckets, self.tag_type)
+        firsts, codes = numbered_hashes(combined_hash(values))
+        rows = [narrowed(np.insert(column[firsts], 0, 0)) for column in values]
+        bucket_starts = offsets_of(np.bincount(buckets, minlength=n_buckets))
+        arrays = [narrowed(bucket_starts), tags, narrowed(codes + 1), *rows]
         lists = [pa.LargeListArray.from_arrays([0, len(array)], array) for array in arrays]
         names = ["bucket_starts", "tags", "codes", *(f"values_{k}" for k in range(len(rows)))]
         content = pa.record_batch(lists, names)
@@ -98,16 +93,15 @@ class HashTable:
         return Shard(starts, tags, codes, values)
 
     def split(self, keys: np.ndarray) -> tuple[list[tuple[int, np.ndarray]], np.ndarray]:
-        """The distinct ``keys`` by shard, and each key's place among them in that order."""
-        coded = pc.dictionary_encode(keys)
-        distinct = coded.dictionary.to_numpy()
-        shards = self.shard_of(distinct)
-        order = np.argsort(shards, kind="stable")
-        places = np.empty_like(order)
-        places[order] = np.arange(len(order))
-        parts = np.split(order, np.flatnonzero(np.diff(shards[order])) + 1)
-        by_shard = [(int(shards[part[0]]), distinct[part]) for part in parts]
-        return by_shard, places[coded.indices.to_numpy()]
+        """What to ask each shard for the distinct ``keys``, and each key's place in the answers."""
+        firsts, places = numbered_hashes(keys)
+        distinct = keys[firsts]
+        slices = self.shard_slices(distinct)
+        return [(shard, self._stretched(shard, distinct[own])) for shard, own in slices], places
+
+    def _stretched(self, shard: int, keys: np.ndarray) -> np.ndarray:
+        """One shard's ``keys``, spread over all 64 bits in the same order."""
+        return (keys - self._least_keys[shard]) * self.n_shards
 
     def _file(self, shard: int) -> tuple[fs.FileSystem, str]:
         file_system, path = open_folder(self.folder)
@@ -124,19 +118,16 @@ class Shard:
     values: list[np.ndarray]
 
     def look_up(self, keys: np.ndarray) -> np.ndarray:
-        """One row per stored column, with one entry per key."""
-        bucket = _scaled(keys, len(self.bucket_starts) - 1)
-        place, end = self.bucket_starts[bucket].astype(np.int64), self.bucket_starts[bucket + 1]
-        wanted, codes = keys.astype(self.tags.dtype), np.zeros(len(keys), np.int64)
-        pending = np.flatnonzero(place < end)
-        place = place[pending]
-        while len(pending):
-            is_hit = self.tags[place] == wanted[pending]
-            hits = np.flatnonzero(is_hit)
-            codes[pending[hits]] = self.codes[place[hits]]
-            place += 1
-            go_on = np.flatnonzero(~is_hit & (place < end[pending]))
-            pending, place = pending[go_on], place[go_on]
+        """One row per stored column for stretched ``keys``, by binary search in their buckets."""
+        codes = np.zeros(len(keys), np.int64)
+        if len(self.tags):
+            bucket, wanted = _buckets_and_tags(keys, len(self.bucket_starts) - 1, self.tags.dtype)
+            place, end = (self.bucket_starts[bucket + k].astype(np.int64) for k in (0, 1))
+            for step in reversed(range(int((end - place).max() - 1).bit_length())):
+                probe = place + (1 << step)
+                place += ((self.tags.take(probe, mode="clip") <= wanted) & (probe < end)) << step
+            hits = np.flatnonzero((self.tags.take(place, mode="clip") == wanted) & (place < end))
+            codes[hits] = self.codes[place[hits]]
         return np.stack([column[codes] for column in self.values])
 
 
@@ -205,9 +196,11 @@ class Blocks:
         return Blocks(gathered.sortWithinPartitions("block_no", "shard"), read_and_update)
 
 
-def _scaled(hashes: np.ndarray, n: int) -> np.ndarray:
-    """The high bits of ``hashes`` as numbers below ``n``, in the hashes' order."""
-    return ((hashes >> np.uint64(32)) * np.uint64(n) >> np.uint64(32)).view(np.int64)
+def _buckets_and_tags(keys: np.ndarray, n_buckets: int, tag_type: str) -> tuple[np.ndarray, ...]:
+    """The high bits of ``keys``, for a power of two of buckets, and the bits that follow them."""
+    bucket_bits, tag_bits = n_buckets.bit_length() - 1, np.iinfo(tag_type).bits
+    tags = (keys << bucket_bits >> (64 - tag_bits)).astype(tag_type)
+    return (keys >> (64 - bucket_bits)).view(np.int64), tags
 
 
 def _messages(messages: list[tuple]) -> pa.RecordBatch:

@@ -23,15 +23,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewright.llm.documents import whole_text
-from pricewright.llm.hash_tables import (
-    Batches,
-    Block,
-    Blocks,
-    HashTable,
-    combined_hash,
-    narrowed,
-    open_folder,
-)
+from pricewright.llm.hash_tables import Batches, Block, Blocks, HashTable, narrowed, open_folder
+from pricewright.llm.hashing import combined_hash
 from pricewright.llm.ngram_counts import (
     COUNT_ROWS,
     Counts,
@@ -50,7 +43,7 @@ MAPPED_BYTES = Limit("spark.pricewright.mappedModelBytes", 16 << 30)
 # Word numbers. The vocabulary answers 0 for a word it lacks.
 _START, _FIRST_WORD = 1, 2
 _END_HASH = 0
-_BLOCK_BYTES = 3 << 20
+_BLOCK_BYTES = 2 << 20
 # The discounts for the counts 1, 2 and more, where a corpus is too small to estimate them.
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 

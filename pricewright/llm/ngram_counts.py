@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from pricewright.llm.hash_tables import HashTable, combined_hash, narrowed
+from pricewright.llm.hash_tables import HashTable, narrowed
+from pricewright.llm.hashing import combined_hash, hash_order, opens_run
 
 # A row holds a block of counts for a shard, or passes on the totals of a shard already written.
 _ROWS = pa.schema(
@@ -49,22 +50,26 @@ class Counts:
     def __len__(self) -> int:
         return len(self.words[0])
 
-    def take(self, rows: np.ndarray) -> Counts:
+    def take(self, rows: np.ndarray | slice) -> Counts:
         return Counts([word[rows] for word in self.words], [column[rows] for column in self.sums])
 
     @staticmethod
     def summed(parts: list[Counts]) -> Counts:
-        """One row for each distinct n-gram of ``parts``."""
+        """One row for each distinct n-gram of ``parts``, in the order of their hashes."""
         words = [np.concatenate(column) for column in zip(*(part.words for part in parts))]
         keys = combined_hash(words)
-        order = np.argsort(keys)
-        keys = keys[order]
-        first = np.flatnonzero(np.append(len(keys) > 0, keys[1:] != keys[:-1]))
-        sums = [
-            narrowed(np.add.reduceat(np.concatenate(column)[order], first, dtype=np.uint64))
-            for column in zip(*(part.sums for part in parts))
-        ]
-        return Counts([word[order[first]] for word in words], sums)
+        order = hash_order(keys)
+        starts = np.flatnonzero(opens_run(keys[order]))
+        firsts, lasts = order[starts], np.append(starts, len(order))[1:] - 1
+
+        def by_ngram(column: tuple[np.ndarray, ...]) -> np.ndarray:
+            if not any(map(np.any, column)):
+                return np.zeros(len(starts), np.uint8)
+            so_far = np.concatenate(column)[order].astype(np.int64).cumsum()
+            return narrowed(np.diff(so_far[lasts], prepend=0))
+
+        sums = map(by_ngram, zip(*(part.sums for part in parts)))
+        return Counts([word[firsts] for word in words], list(sums))
 
 
 def blocks_for(table: HashTable, parts: Iterable[Counts], n_rows: int) -> Iterator[pa.RecordBatch]:
@@ -124,23 +129,18 @@ def run_for_totals(rows: DataFrame) -> dict[int, Totals]:
 
 
 def _blocks(table: HashTable, counts: Counts) -> pa.RecordBatch:
-    shards = table.shard_of(combined_hash(counts.words))
-    order = np.argsort(counts.words[0])
-    order = order[np.argsort(shards[order], kind="stable")]
-    parts = np.split(order, np.flatnonzero(np.diff(shards[order])) + 1)
-    rows = [
-        {"shard": int(shards[part[0]]), "block": _pack(counts.take(part))}
-        for part in parts
-        if len(part)
-    ]
+    slices = table.shard_slices(combined_hash(counts.words))
+    rows = [{"shard": shard, "block": _pack(counts.take(own))} for shard, own in slices]
     return pa.RecordBatch.from_pylist(rows, _ROWS)
 
 
 def _pack(counts: Counts) -> bytes:
-    """Compress counts that are sorted by their first word, which is stored as differences.
+    """Compress counts in the order of their first word, which is stored as differences.
 
     Frequent words have small numbers, so each byte of each column is coded on its own.
     """
+    unused_bits = 64 - 8 * counts.words[0].itemsize
+    counts = counts.take(hash_order(counts.words[0].astype(np.uint64) << unused_bits))
     first, *others = counts.words
     steps = np.diff(first, prepend=first.dtype.type(0))
     columns = [narrowed(column) for column in (steps, *others, *counts.sums)]
