@@ -9,6 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricewright.functions.values import quoted
 from pricewright.runtime import concurrently, materialize
 
 _FINISHED = "_SUCCESS"
@@ -52,7 +53,8 @@ def write_output(
 def save_table(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``rows`` as a Parquet output, and return the written table."""
     write_output(rows, folder, "parquet", partition_by)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder).select(*rows.columns)
+    written = rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return written.select(*map(quoted, rows.columns))
 
 
 def save_partitions(rows: DataFrame, folder: str, column: str, days: Sequence[date]) -> DataFrame:
