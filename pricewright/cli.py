@@ -4,14 +4,18 @@ from __future__ import annotations
 
 import argparse
 from collections.abc import Sequence
+from dataclasses import replace
+from datetime import date
 
 from pricewright.functions.dates import parse_day
-from pricewright.plans.inputs import Configuration
-from pricewright.plans.publishing import run_forecast
+from pricewright.operators.features import BOOTSTRAP_RESAMPLES, HOLDOUT_ROWS
+from pricewright.plans.publishing import monthly_forecast_run
+from pricewright.plans.single_fit import train_once_run
 from pricewright.presets import korean_market
 from pricewright.session import session_builder
 from pricewright.sources import schemas
 from pricewright.sources.readers import read_table
+from pricewright.sources.tables import Configuration, OwnFiles
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -25,6 +29,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
     settings.add_argument("--config", metavar="FOLDER", help="folder with specs and holidays")
     settings.add_argument("--korea", metavar="HOLIDAYS", help="use the preset, with these holidays")
     parser.add_argument("--exclude", nargs="+", default=(), metavar="FEATURE", help="leave out")
+    parser.add_argument("--horizons", nargs="+", type=int, metavar="MONTHS", help="only these")
+    parser.add_argument("--holdout-rows", type=int, default=HOLDOUT_ROWS, help="kept from training")
+    parser.add_argument("--resamples", type=int, default=BOOTSTRAP_RESAMPLES, help="boosted refits")
+    parser.add_argument(
+        "--full", action="store_true", help="also write models, backtest and attributions"
+    )
     options = parser.parse_args(arguments)
     try:
         day = parse_day(options.date)
@@ -36,6 +46,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
         config = Configuration.read(spark, options.config)
     else:
         config = korean_market(read_table(spark, options.korea, schemas.HOLIDAYS))
-    paths = (options.prices, options.indicators, options.output)
-    published = run_forecast(spark, day, *paths, config, options.exclude)
+    sizes = {name: getattr(options, name) for name in ("horizons", "holdout_rows", "resamples")}
+    config = replace(config, excluded=options.exclude, **sizes)
+    files = OwnFiles(options.prices, options.indicators, config)
+    if options.full:
+        published = train_once_run(spark, files, day, date.today(), options.output)
+    else:
+        published = monthly_forecast_run(spark, files, day, options.output)
     print(f"{published.count()} forecasts written to {options.output}")

@@ -5,8 +5,8 @@ rows are first totalled in narrow value buckets. The totals give the exact gain
 end and an upper bound for the gains inside it. Only the few buckets that could hold the best
 split are then opened and totalled by value.
 
-Features have single precision and buckets span 1/64 of a doubling. So there are at most 36,000
-buckets per feature and 190,000 values per bucket, and no window here grows with the rows.
+Buckets span 1/64 of a doubling, so a feature has at most 36,000. A window sees only the distinct
+values of one opened bucket in one node.
 """
 
 from __future__ import annotations

@@ -1,15 +1,14 @@
 """Fitting the models of all series in one job.
 
 Spark brings each model's feature rows and trials together, and a task fits them and reports on
-the rows the job asks about. Fitted trees leave the task only if the job wants to store them. A
-model with too many rows for one group is fitted by the whole cluster instead.
+the rows the job asks about. Fitted trees leave the task only if the job wants to store them. Models
+with too many rows for one group are fitted by the whole cluster instead, with the same result.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from functools import partial
-from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -21,53 +20,69 @@ from pricewright.models.reports import Report, Reporter
 from pricewright.models.trials import Trial, complete_trials
 from pricewright.operators.features import set_aside_large
 from pricewright.operators.series import SeriesFrame
+from pricewright.operators.specs import HORIZONS
 from pricewright.operators.validation import fold_number
-from pricewright.runtime import GROUP_ROWS, SPLIT_BINS
-from pricewright.trees.binned_search import BinnedSearch
-from pricewright.trees.exact_search import ExactSearch
+from pricewright.runtime import GROUP_ROWS
 from pricewright.trees.growing import fit
-from pricewright.trees.sampling import count_copies
 
 HOLDOUT = "split_role = 'holdout'"
 SCORING = "is_scoring"
 
 # Work per feature row for one fit of a typical model, relative to one pass of a window.
-FIT_COST = 60.0
+FIT_COST = 200.0
+
+# Rows times trees times levels that one task gets through in a few seconds.
+_STEPS_PER_BATCH = 2_000_000
+_BATCH_COST = 100 * FIT_COST
+
+
+def with_batch_count(models: DataFrame, features: SeriesFrame, levels: str, most: str) -> DataFrame:
+    """``models`` with ``n_batches``: among how many tasks, at ``most``, to share a model's trials.
+
+    ``levels`` is the number of tree levels that they grow in all. Both are SQL expressions.
+    """
+    n_bars = features.sizes.counts.withColumnRenamed("count", "n_bars")
+    wanted = f"ceil(double(n_bars) * {levels} / {_STEPS_PER_BATCH})"
+    return models.join(n_bars, "grain_id").selectExpr(
+        *models.columns, f"int(greatest(least({wanted}, {most}), 1)) AS n_batches"
+    )
 
 
 def fit_and_report(features: SeriesFrame, trials: DataFrame, report: Report, on: str) -> DataFrame:
     """Fit every trial on its model's train rows, and ``report`` on the rows that satisfy ``on``.
 
+    If trials have a ``batch``, each batch gets its own copy of the model's finished rows, so that a
+    model with much to fit does not hold up the whole job.
+
     Models without a train row give nothing. A model depends on nothing but its own train rows
     and settings: not on other series, on partitioning or on which attempt of a task computed it.
     """
-    small, large = set_aside_large(features, GROUP_ROWS.of(features.spark))
-    reported = fit_in_groups(small, trials, report, on)
+    needed = features.transform(partial(_needed_rows, on=on))
+    small, large = set_aside_large(needed, GROUP_ROWS.of(features.spark))
+    reporter = Reporter(report, needed.short, features.key)
+    if "batch" in trials.columns:
+        key = (*features.key, "batch")
+        copied = small.join(trials.select(*key).distinct()).keyed_by(*key)
+        small = copied.colocated(_BATCH_COST, fan_out=len(HORIZONS))
+    reported = small.transform(partial(_fit_in_groups, small.key, trials, reporter)).rows
     if large is None:
         return reported
-    oversized = fit_oversized(_needed_rows(large, on), features.key, trials, report)
-    return reported.unionByName(oversized)
+    return reported.unionByName(fit_oversized(large, features.key, trials, reporter))
 
 
-def fit_in_groups(features: SeriesFrame, trials: DataFrame, report: Report, on: str) -> DataFrame:
-    """As :func:`fit_and_report`, for models whose rows are known to fit into a task."""
-    key, bins = features.key, SPLIT_BINS.of(features.spark)
-    rows = features.transform(partial(_needed_rows, on=on))
-    reporter = Reporter(report, rows.short, key)
-
+def _fit_in_groups(
+    key: Sequence[str], trials: DataFrame, reporter: Reporter, rows: DataFrame
+) -> DataFrame:
     def fit_group(own_rows: pa.Table, own_trials: pa.Table) -> pa.Table:
         if not len(own_rows):
             return reporter.table([])
         ordered = own_rows.sort_by("seq")
         train, wanted = ordered.filter(ordered["is_train"]), ordered.filter(ordered["is_wanted"])
-        fitted = _fit_in_task(train, [Trial.of(row) for row in own_trials.to_pylist()], bins)
+        fitted = _fit_in_task(train, [Trial.of(row) for row in own_trials.to_pylist()])
         return reporter.table([reporter.report(model, wanted, number) for number, model in fitted])
 
-    def in_groups(some: DataFrame) -> DataFrame:
-        groups = some.groupBy(*key).cogroup(complete_trials(trials, key).groupBy(*key))
-        return groups.applyInArrow(fit_group, reporter.schema)
-
-    return rows.transform(in_groups).rows
+    groups = rows.groupBy(*key).cogroup(complete_trials(trials, key).groupBy(*key))
+    return groups.applyInArrow(fit_group, reporter.schema)
 
 
 def _needed_rows(features: DataFrame, on: str) -> DataFrame:
@@ -80,19 +95,14 @@ def _needed_rows(features: DataFrame, on: str) -> DataFrame:
     ).where("n_train > 0 AND (is_train OR is_wanted)")
 
 
-def _fit_in_task(
-    train: pa.Table, trials: Sequence[Trial], bins: int
-) -> Iterator[tuple[int, Model]]:
-    """Each trial's number and model. Trials on the same inputs share a scaler and a search."""
+def _fit_in_task(train: pa.Table, trials: Sequence[Trial]) -> Iterator[tuple[int, Model]]:
     features = matrix(train["features"])
     labels, folds = train["label"].to_numpy(), train["fold"].to_numpy()
-    for inputs, alike in groupby(trials, key=lambda trial: trial.inputs):
-        if inputs.exact:
-            scaler = Scaler.identity(inputs.names).without(inputs.excluded)
-            search = ExactSearch(scaler.apply(features))
+    for trial in trials:
+        if trial.unscaled:
+            scaler = Scaler.identity(trial.feature_names)
         else:
-            scaler = Scaler.fit(inputs.scaler_kind, inputs.names, features).without(inputs.excluded)
-            search = BinnedSearch.of_few_rows(scaler.apply(features), bins)
-        for trial in alike:
-            ensemble = fit(search, labels, count_copies(trial.members, folds), trial.learner)
-            yield trial.number, Model(scaler, ensemble)
+            scaler = Scaler.fit(trial.scaler_kind, trial.feature_names, features)
+        scaler, members = scaler.without(trial.excluded), [own.rows(folds) for own in trial.members]
+        fitted = fit(scaler.apply(features), labels, members, trial.learner)
+        yield trial.number, trial.model(scaler, fitted)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import replace
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -12,54 +12,39 @@ from pyspark.sql import functions as F
 from pricewright.functions.bands import forecast_band, intervals
 from pricewright.functions.metrics import MACHINE_EPSILON
 from pricewright.models import reports
-from pricewright.models.fitting import FIT_COST, HOLDOUT, SCORING, fit_and_report
+from pricewright.models.fitting import FIT_COST, HOLDOUT, SCORING, fit_and_report, with_batch_count
 from pricewright.operators.features import ForecastInputs, feature_rows, with_features
 from pricewright.operators.history import as_known_at
 from pricewright.operators.recipes import apply_recipes, configured_bars
 from pricewright.operators.series import SeriesFrame
 from pricewright.operators.specs import MODEL_KEY
+from pricewright.runtime import materialize
 
-BOOTSTRAP_RESAMPLES = 100
+# A forest's members are always its own trees, so ``tree`` gives bands for forests only.
+INTERVAL_METHODS = ("bootstrap", "tree")
 
-# Refits of a boosted model per interval method. A forest's members are always its own trees, so
-# ``tree`` gives bands for forests only.
-_RESAMPLES_BY_METHOD = {"bootstrap": BOOTSTRAP_RESAMPLES, "tree": 0}
 
-# Refits are grown together, so each costs only this share of a fit on its own.
-_REFIT_SHARE = 0.1
-# How a model's refits are cut into batches, by the number of splits that one fit may make.
-_SPLITS_PER_BATCH = 1_000
-_MOST_SPLITS_PER_TREE = 100
-_MOST_BATCHES = 10
+def with_refits(features: SeriesFrame, models: DataFrame, n_resamples: int) -> DataFrame:
+    """Trial 0 for each model itself, and for a boosted one a trial for each batch of its refits."""
+    refits = f"IF(learner = 'boosted', {n_resamples}, 0)"
+    last_resample = f"int({{}} * {n_resamples} div n_batches)".format
+    own = f"sequence({last_resample('(trial - 1)')} + 1, {last_resample('trial')})"
+    return (
+        with_batch_count(models, features, f"n_estimators * max_depth * {refits}", refits)
+        .selectExpr("*", f"explode(sequence(0, least({refits}, n_batches))) AS trial")
+        .selectExpr("*", "trial % n_batches AS batch", f"IF(trial = 0, array(0), {own}) AS resamples")
+    )
 
 
 def member_predictions(inputs: ForecastInputs, on: str, method: str = "bootstrap") -> DataFrame:
-    """Train every accepted model, and give its ``pred`` and its ``members``' for the rows ``on``.
-
-    The refits of a boosted model with many or deep trees are shared out among several tasks, as
-    numbered batches, so that it does not hold up the whole run.
-    """
-    if method not in _RESAMPLES_BY_METHOD:
-        known = " or ".join(_RESAMPLES_BY_METHOD)
-        raise ValueError(f"unknown interval method {method!r}; use {known}")
-    n_resamples = _RESAMPLES_BY_METHOD[method]
-    splits = f"n_estimators * least(pow(2, max_depth), {_MOST_SPLITS_PER_TREE})"
-    batches = f"least(int(ceil({splits} / {_SPLITS_PER_BATCH})), {_MOST_BATCHES})"
-    own_resamples = "filter(sequence(0, n_resamples), n -> n > 0 AND n % n_batches = batch)"
-    trials = (
-        inputs.models.selectExpr("*", f"IF(learner = 'boosted', {n_resamples}, 0) AS n_resamples")
-        .selectExpr("*", f"IF(n_resamples > 0, {batches}, 1) AS n_batches")
-        .selectExpr("*", "explode(sequence(0, n_batches - 1)) AS batch")
-        .selectExpr("*", f"{own_resamples} AS resamples")
-    )
-    cost = FIT_COST * (1 + n_resamples * _REFIT_SHARE)
-    features = feature_rows(replace(inputs, plan=trials), cost, ("horizon", "batch"))
-    members = "flatten(sort_array(collect_list(struct(batch, members))).members) AS members"
-    return (
-        fit_and_report(features, trials, reports.PREDICTIONS, on)
-        .groupBy(*MODEL_KEY, *reports.PREDICTIONS.carried)
-        .agg(F.max("pred").alias("pred"), F.expr(members))
-    )
+    """Train every accepted model, and give its ``pred`` and its ``members``' for the rows ``on``."""
+    if method not in INTERVAL_METHODS:
+        raise ValueError(f"unknown interval method {method!r}; use {' or '.join(INTERVAL_METHODS)}")
+    if method == "tree":
+        return fit_and_report(feature_rows(inputs, FIT_COST), inputs.models, reports.PREDICTIONS, on)
+    features = feature_rows(inputs)
+    trials = with_refits(features, inputs.models, inputs.resamples)
+    return reports.gather_members(fit_and_report(features, trials, reports.PREDICTIONS, on))
 
 
 def forecast(inputs: ForecastInputs) -> DataFrame:
@@ -67,7 +52,7 @@ def forecast(inputs: ForecastInputs) -> DataFrame:
     return as_forecasts(member_predictions(inputs, SCORING), inputs.month)
 
 
-def as_forecasts(scored: DataFrame, month: date) -> DataFrame:
+def as_forecasts(scored: DataFrame, month: date, *extra: str) -> DataFrame:
     """Predictions for scoring rows as forecasts. ``h`` counts from 0, whatever was skipped."""
     return (
         reports.with_member_spread(scored)
@@ -80,10 +65,29 @@ def as_forecasts(scored: DataFrame, month: date) -> DataFrame:
             "pred",
             "pred_min",
             "pred_max",
+            *extra,
         )
     )
 
 
+def as_intervals(scored: DataFrame) -> DataFrame:
+    """Predictions with their ``actual`` and 90% and 95% intervals around the members' mean."""
+    spread = reports.with_member_spread(scored).withColumnRenamed("label", "actual")
+    return spread.withColumns(intervals(F.col("member_mean"), F.col("sigma")))
+
+
+def as_backtest(scored: DataFrame) -> DataFrame:
+    """Holdout predictions that have a ``product``, in the columns of the backtest table."""
+    return scored.selectExpr(
+        "product",
+        "horizon AS month",
+        "seq",
+        "dt AS date",
+        "label AS price_test",
+        "pred AS price_pred",
+    )
+
+
 def replay_forecasts(inputs: ForecastInputs, months: Sequence[date]) -> DataFrame:
     """Point forecasts as each of ``months``, up to ``inputs.month``, would have made them.
 
@@ -105,23 +109,68 @@ def holdout_predictions(features: SeriesFrame, trials: DataFrame) -> DataFrame:
 
 
 def holdout_intervals(inputs: ForecastInputs, method: str = "bootstrap") -> DataFrame:
-    """Holdout predictions with 90% and 95% intervals around the mean of the members."""
-    scored = member_predictions(inputs, HOLDOUT, method)
-    spread = reports.with_member_spread(scored).withColumnRenamed("label", "actual")
-    return spread.withColumns(intervals(F.col("member_mean"), F.col("sigma")))
+    """Train every accepted model, and give its holdout predictions :func:`as_intervals`."""
+    return as_intervals(member_predictions(inputs, HOLDOUT, method))
 
 
-def train_models(features: SeriesFrame, trials: DataFrame, month: date) -> DataFrame:
+def train_models(
+    features: SeriesFrame,
+    trials: DataFrame,
+    month: date,
+    report: reports.Report = reports.STORED_MODEL,
+) -> DataFrame:
     """Rows for a model table, each with its ``scored`` holdout rows and their rounded ``mape``."""
-    error = f"abs(row.label - row.pred) / greatest(abs(row.label), {MACHINE_EPSILON})"
-    mape = f"bround(aggregate(scored, 0D, (total, row) -> total + {error}) / size(scored), 4)"
-    # Joining the names beforehand spares the fitted trees a shuffle.
-    named = features.join(trials.select(*MODEL_KEY, "product"))
-    fitted = fit_and_report(named, trials, reports.STORED_MODEL, HOLDOUT)
-    return fitted.withColumns({"trained_for": F.lit(month), "mape": F.expr(mape)}).drop("trial")
+    return _as_saved(fit_and_report(_named(features, trials), trials, report, HOLDOUT), month)
 
 
 def explain(inputs: ForecastInputs, on: str) -> DataFrame:
     """Train every accepted model and average its Shapley values over the rows ``on``."""
     sums = fit_and_report(feature_rows(inputs, FIT_COST), inputs.models, reports.ATTRIBUTIONS, on)
     return reports.mean_attributions(sums)
+
+
+@dataclass(frozen=True)
+class SingleFit:
+    """Every accepted model and its refits, fitted once for any number of outputs."""
+
+    fitted: DataFrame
+    month: date
+
+    @classmethod
+    def of(cls, inputs: ForecastInputs, explained: str) -> SingleFit:
+        """Train, score the holdout and scoring rows, and explain those that are ``explained``."""
+        features = feature_rows(inputs)
+        trials = with_refits(features, inputs.models, inputs.resamples)
+        marked = _named(features, inputs.models).transform(
+            lambda rows: rows.withColumn("is_explained", F.expr(explained))
+        )
+        fitted = fit_and_report(marked, trials, reports.EVERYTHING, f"{HOLDOUT} OR {SCORING}")
+        return cls(materialize(fitted), inputs.month)
+
+    def models(self) -> DataFrame:
+        """The rows that :func:`train_models` gives."""
+        return _as_saved(self.fitted.where("trial = 0").drop("details"), self.month)
+
+    def predictions(self, on: str) -> DataFrame:
+        """The rows that :func:`member_predictions` gives."""
+        return reports.gather_members(self._details().where(on))
+
+    def attributions(self) -> DataFrame:
+        """Each explained row with its model's ``feature_names`` and their ``attributions``."""
+        explained = self._details().where("attributions IS NOT NULL")
+        return explained.select(*MODEL_KEY, "product", "seq", "feature_names", "attributions")
+
+    def _details(self) -> DataFrame:
+        of_model = ("product", "trial", "n_train", "feature_names")
+        return self.fitted.select(*MODEL_KEY, *of_model, F.inline("details"))
+
+
+def _named(features: SeriesFrame, trials: DataFrame) -> SeriesFrame:
+    """Joining the names beforehand spares the fitted trees a shuffle."""
+    return features.join(trials.select(*MODEL_KEY, "product").distinct())
+
+
+def _as_saved(fitted: DataFrame, month: date) -> DataFrame:
+    error = f"abs(row.label - row.pred) / greatest(abs(row.label), {MACHINE_EPSILON})"
+    mape = f"bround(aggregate(scored, 0D, (total, row) -> total + {error}) / size(scored), 4)"
+    return fitted.withColumns({"trained_for": F.lit(month), "mape": F.expr(mape)}).drop("trial")

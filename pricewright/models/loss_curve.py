@@ -2,77 +2,31 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricewright.models import reports
-from pricewright.models.exact_splits import SPLIT_COLUMNS, Criterion, best_splits
-from pricewright.models.fitting import fit_in_groups
-from pricewright.models.trials import complete_trials
-from pricewright.operators.features import set_aside_large, split_rows
+from pricewright.models.fitting import fit_and_report
+from pricewright.operators.features import split_rows
 from pricewright.operators.series import SeriesFrame
 from pricewright.operators.specs import MODEL_KEY
-from pricewright.runtime import EXACT_ROWS, counted_lookup, materialize
-from pricewright.trees.exact_search import MIN_GAIN
-
-_CRITERION = Criterion(penalty=1.0, min_leaf_rows=1, min_gain=MIN_GAIN)
-_NODE = [*MODEL_KEY, "path"]
 
 
 def loss_curves(features: SeriesFrame, models: DataFrame) -> DataFrame:
     """``train_rmse`` and ``holdout_rmse`` of each boosted model with 0, 1, 2, ... trees.
 
-    All train rows are used, unscaled and in single precision, and every threshold is tried. The
-    curve is then free of sampling noise and shows only the effect of the number of trees.
+    All train rows are used, unscaled and in single precision. The curve is then free of sampling
+    noise and shows only the effect of the number of trees.
     """
     single = F.expr("CAST(CAST(features AS array<float>) AS array<double>)")
     rows = split_rows(features).transform(lambda some: some.withColumn("features", single))
-    small, large = set_aside_large(rows, EXACT_ROWS.of(features.spark))
-    trials = models.withColumns({"exact": F.lit(True), "subsample": F.lit(1.0)})
-    staged = fit_in_groups(small, trials, reports.STAGES, on="true")
-    curves = _errors(staged.selectExpr("*", "posexplode(stages) AS (round_no, pred)"))
-    if large is None:
-        return curves
-    return curves.unionByName(_curves_of_large_models(large, complete_trials(trials, MODEL_KEY)))
-
-
-def _errors(scored: DataFrame) -> DataFrame:
-    return scored.groupBy(*MODEL_KEY, "round_no").agg(
-        F.expr("sqrt(avg(pow(label - pred, 2)) FILTER (WHERE is_train)) AS train_rmse"),
-        F.expr("sqrt(avg(pow(label - pred, 2)) FILTER (WHERE NOT is_train)) AS holdout_rmse"),
+    trials = models.withColumns({"unscaled": F.lit(True), "subsample": F.lit(1.0)})
+    return (
+        fit_and_report(rows, trials, reports.STAGES, on="true")
+        .selectExpr("*", "posexplode(stages) AS (round_no, pred)")
+        .groupBy(*MODEL_KEY, "round_no")
+        .agg(
+            F.expr("sqrt(avg(pow(label - pred, 2)) FILTER (WHERE is_train)) AS train_rmse"),
+            F.expr("sqrt(avg(pow(label - pred, 2)) FILTER (WHERE NOT is_train)) AS holdout_rmse"),
+        )
     )
-
-
-def _curves_of_large_models(features: DataFrame, trials: DataFrame) -> DataFrame:
-    """The same boosting as DataFrame steps, for models whose rows no single task can hold."""
-    rows = materialize(
-        features.selectExpr(*MODEL_KEY, "label", "features", "split_role = 'train' AS is_train")
-    )
-    settings = trials.select(*MODEL_KEY, "n_estimators", "max_depth", "learning_rate")
-    means = rows.where("is_train").groupBy(*MODEL_KEY).agg(F.avg("label").alias("pred"))
-    start = counted_lookup(means.join(settings, list(MODEL_KEY)))
-    rows = rows.join(start, list(MODEL_KEY))
-    most_trees, deepest = rows.agg(F.max("n_estimators"), F.max("max_depth")).first()
-    curves = [_errors(rows.withColumn("round_no", F.lit(0)))]
-    for n_trees in range(1, (most_trees or 0) + 1):
-        rows = materialize(_add_tree(rows.where(F.col("n_estimators") >= n_trees), deepest))
-        curves.append(materialize(_errors(rows.withColumn("round_no", F.lit(n_trees)))))
-    return reduce(DataFrame.unionByName, curves)
-
-
-def _add_tree(rows: DataFrame, deepest: int) -> DataFrame:
-    """Fit one tree per model to the residuals. A row's ``path`` spells its way down, as L and R."""
-    columns = rows.columns
-    rows = rows.selectExpr("*", "label - pred AS target", "'' AS path")
-    goes_left = "coalesce(features[slot] <= (value + next_value) / 2, missing_left)"
-    onward = F.expr(f"IF(slot IS NULL, path, path || IF({goes_left}, 'L', 'R'))")
-    for depth in range(deepest):
-        growing = rows.where(f"is_train AND length(path) = {depth} AND max_depth > {depth}")
-        splits = counted_lookup(best_splits(growing, _NODE, _CRITERION))
-        rows = rows.join(splits, _NODE, "left").withColumn("path", onward).drop(*SPLIT_COLUMNS)
-    leaf = F.expr(f"sum(target) / (count(*) + {_CRITERION.penalty}D) AS leaf")
-    leaves = rows.where("is_train").groupBy(*_NODE).agg(leaf)
-    updated = F.expr("pred + learning_rate * leaf")
-    return rows.join(counted_lookup(leaves), _NODE).withColumn("pred", updated).select(*columns)

@@ -46,10 +46,14 @@ class Scaler(NamedTuple):
 
 
 class Model(NamedTuple):
-    """An ensemble with the scaler whose output it was fitted on."""
+    """An ensemble with the scaler whose output it was fitted on.
+
+    If it ``is_refit``, its members are bootstrap refits of a boosted model, and not that model.
+    """
 
     scaler: Scaler
     ensemble: Ensemble
+    is_refit: bool = False
 
     @classmethod
     def from_stored(cls, stored: pa.Table, feature_names: Sequence[str]) -> Model:
@@ -63,13 +67,17 @@ class Model(NamedTuple):
             inputs.field("spread").to_numpy(),
         )
         trees, rules = read_nodes(stored["nodes"][0].values, names)
-        base = stored["base_value"].to_numpy()
-        return cls(scaler, Ensemble(stored["learner"][0].as_py(), base, trees, rules))
+        refit_bases = "refit_bases" in stored.column_names and stored["refit_bases"][0].as_py()
+        base = np.array(refit_bases or stored["base_value"])
+        trees = trees._replace(roots=trees.roots.reshape(len(base), -1))
+        ensemble = Ensemble(stored["learner"][0].as_py(), base, trees, rules)
+        return cls(scaler, ensemble, bool(refit_bases))
 
     def to_stored(self) -> dict[str, pa.Array]:
         """``learner``, ``base_value``, ``scaler`` and ``nodes`` for one row of a model table.
 
-        A feature without any train value has no scaling and no splits, and is left out.
+        A feature without any train value has no scaling and no splits, and is left out. The trees
+        of several refits follow each other.
         """
         names = pa.array(self.scaler.names, pa.string())
         inputs = _struct(feature=names, center=self.scaler.center, spread=self.scaler.spread)
@@ -127,7 +135,7 @@ def read_nodes(nodes: pa.StructArray, names: pa.Array) -> tuple[Trees, Rules]:
 
 def _write_nodes(ensemble: Ensemble, names: pa.Array) -> pa.StructArray:
     trees, rules = ensemble.trees, ensemble.rules
-    level = trees.roots[0]
+    level = trees.roots.ravel()
     tree_no = np.full(len(trees.rule), -1)
     tree_no[level] = np.arange(len(level))
     while len(parents := level[trees.rule[level] != LEAF]):

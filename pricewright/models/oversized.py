@@ -1,25 +1,39 @@
-"""Per-series models with too many rows for one group, as a flood of conflicting bars produces."""
+"""Per-series models with too many rows for one group, as a flood of conflicting bars produces.
+
+All of them grow together as keyed DataFrames, one tree level per step, by the same draws and the
+same exact search as in a task. The wide feature rows are written once. Only narrow rows, one per
+draw, carry the predictions from tree to tree, and no tree passes through the driver.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import partial
-from itertools import batched
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from functools import cached_property, reduce
+from itertools import starmap
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricewright.models.binned_rows import BinnedRows
-from pricewright.models.model import Scaler
-from pricewright.models.reports import Report, Reporter
+from pricewright.models.exact_splits import Criterion, best_splits
+from pricewright.models.model import Model, Scaler
+from pricewright.models.reports import Reporter
 from pricewright.models.trials import Trial, complete_trials
 from pricewright.operators.scaling import fit_scalers, scaler_arrays
-from pricewright.runtime import GROUP_ROWS, SPLIT_BINS, concurrently, new_folder
-from pricewright.sources.files import save_table
+from pricewright.operators.validation import CV_FOLDS
+from pricewright.runtime import GROUP_ROWS, as_lookup, counted_lookup, materialize
+from pricewright.trees.ensemble import FOREST, LEAF, Ensemble, Rules, Trees
+from pricewright.trees.exact_search import MIN_GAIN
+from pricewright.trees.growing import Learner
+from pricewright.trees.sampling import Purpose, uniform_sql
 
-_MODELS_AT_ONCE = 8
+_SETTINGS = ("n_estimators", "max_depth", "learning_rate", "subsample")
+_NODE_FIELDS = "slot, threshold, missing_left, value, cover, base"
+_NO_SPLIT = ("int(NULL) AS slot", "double(NULL) AS threshold", "boolean(NULL) AS missing_left")
+_SCALED = "transform(features, (x, i) -> try_divide(x - centers[i], spreads[i]))"
+_IS_USED = "transform(feature_names, name -> NOT array_contains(excluded, name))"
 
 
 def row_block(size: int) -> Column:
@@ -28,55 +42,176 @@ def row_block(size: int) -> Column:
 
 
 def fit_oversized(
-    rows: DataFrame, key: Sequence[str], trials: DataFrame, report: Report
+    rows: DataFrame, key: Sequence[str], trials: DataFrame, reporter: Reporter
 ) -> DataFrame:
-    """Fit on the rows that are ``is_train`` and report on those that are ``is_wanted``.
+    """Fit on the rows that are ``is_train`` and report on those that are ``is_wanted``."""
+    spark, key, rows = rows.sparkSession, list(key), materialize(rows)
+    trials = complete_trials(trials, key)
+    scalers = fit_scalers(rows, trials.select(*key, "scaler_kind").distinct(), key)
+    sizes = rows.select(*key, "n_train").distinct()
+    trials = materialize(trials.join(sizes, key).join(scaler_arrays(scalers, key), key))
+    train, levels = rows.where("is_train").select(*key, "row_no", "label", "features"), []
+    largest = trials.groupBy("learner").agg(F.max("n_estimators"), F.max("max_depth"))
+    for learner in starmap(Learner, largest.collect()):
+        growth = _Growth(train, trials.where(F.col("learner") == learner.kind), key, learner)
+        levels += growth.forests() if learner.kind == FOREST else growth.boosted()
+    if not levels:
+        return spark.createDataFrame([], reporter.schema)
+
+    def report_block(block: pa.Table, fitted: pa.Table) -> pa.Table:
+        ordered, models = block.sort_by("seq"), _models(fitted)
+        return reporter.table([reporter.report(model, ordered, number) for number, model in models])
+
+    in_level_order = f"struct(length(path) AS depth, member_no, tree_no, path, {_NODE_FIELDS})"
+    nodes = reduce(DataFrame.unionByName, levels).groupBy(*key, "trial")
+    fitted = nodes.agg(F.expr(f"sort_array(collect_list({in_level_order})) AS nodes"))
+    blocks = rows.where("is_wanted").select("*", row_block(GROUP_ROWS.of(spark)))
+    names = [*key, "block"]
+    addresses = blocks.selectExpr(*(f"{name} AS {name}" for name in names)).distinct()
+    per_block = addresses.join(materialize(fitted.join(trials, [*key, "trial"])), key)
+    groups = blocks.groupBy(*names).cogroup(per_block.groupBy(*names))
+    return groups.applyInArrow(report_block, reporter.schema)
+
 
-    The rows are written once, by model. A few models at a time then run as Spark jobs of their
-    own, and each adds its report to one table.
+@dataclass(frozen=True)
+class _Growth:
+    """Grows the trees of one learner's ``trials`` on their ``train`` rows, as tables of nodes.
+
+    ``largest`` has the most trees and levels of any trial. A node is known by its fit, its
+    ``tree_no`` and its ``path``, which spells the way down to it as L and R.
     """
-    spark, reporter = rows.sparkSession, Reporter(report, rows, key)
-    folder, trials = new_folder(spark, "oversized-models"), complete_trials(trials, key)
-    model_id = F.concat(F.lit("m"), F.md5(F.to_json(F.struct(*key))))
-    staged = save_table(rows.withColumn("model_id", model_id), f"{folder}/rows", ["model_id"])
-    scalers = fit_scalers(staged, trials.select(*key, "scaler_kind").distinct(), key)
-    models = (
-        staged.select(*key, "model_id", "n_train", "n_monthly")
-        .distinct()
-        .join(scaler_arrays(scalers, key), list(key))
-        .join(trials.groupBy(*key).agg(F.collect_list(F.struct("*")).alias("trials")), list(key))
-    )
-
-    def fit_and_write(model: Row) -> None:
-        reported = _fit_one(staged.where(F.col("model_id") == model.model_id), model, reporter)
-        reported.write.parquet(f"{folder}/reports/{model.model_id}")
-
-    spark.createDataFrame([], reporter.schema).limit(0).write.parquet(f"{folder}/reports/none")
-    for some in batched(models.toLocalIterator(), _MODELS_AT_ONCE):
-        concurrently(spark, *(partial(fit_and_write, model) for model in some))
-    return spark.read.schema(reporter.schema).parquet(f"{folder}/reports", recursiveFileLookup=True)
-
-
-def _fit_one(rows: DataFrame, model: Row, reporter: Reporter) -> DataFrame:
-    spark, trials = rows.sparkSession, [Trial.of(row) for row in model.trials]
-    center, spread = np.array([model.centers, model.spreads], dtype=float)
-    scaler = Scaler.identity(trials[0].inputs.names)._replace(center=center, spread=spread)
-    n_own = len(center) - model.n_monthly
-    train = rows.where("is_train").selectExpr(
-        "row_no AS row_id",
-        "dt",
-        "fold",
-        "label",
-        f"slice(features, 1, {n_own}) AS own",
-        f"slice(features, {n_own + 1}, {model.n_monthly}) AS monthly",
-    )
-    months = train.select("dt", "monthly").dropDuplicates(["dt"])
-    binned = BinnedRows.pack(train, months, model.n_train, scaler, SPLIT_BINS.of(spark))
-    fitted = [(t.number, binned.fit(t.learner, t.members, t.inputs.excluded)) for t in trials]
-
-    def report_block(block: pa.Table) -> pa.Table:
-        ordered = block.sort_by("seq")
-        return reporter.table([reporter.report(each, ordered, number) for number, each in fitted])
 
-    blocks = rows.where("is_wanted").select("*", row_block(GROUP_ROWS.of(spark)))
-    return blocks.groupBy("block").applyInArrow(report_block, reporter.schema)
+    train: DataFrame
+    trials: DataFrame
+    key: list[str]
+    largest: Learner
+
+    @property
+    def fit(self) -> list[str]:
+        return [*self.key, "trial", "member_no"]
+
+    def forests(self) -> list[DataFrame]:
+        trees = self._fits().selectExpr("*", "explode(sequence(0, n_estimators - 1)) AS tree_no")
+        bagged = f"floor({uniform_sql(Purpose.BAGGING, 'tree_no', 'draw')} * n_draws)"
+        from_scratch = {"base": 0.0, "pred": 0.0, "learning_rate": 1.0, "kept": True}
+        constants = {name: F.lit(value) for name, value in from_scratch.items()}
+        return self._grow(materialize(self._draws(trees, bagged).withColumns(constants)))[0]
+
+    def boosted(self) -> list[DataFrame]:
+        draws = self._draws(self._fits(), "draw")
+        mean = F.expr("least(greatest(avg(label), min(label)), max(label)) AS base")
+        bases = draws.join(self.train, [*self.key, "row_no"]).groupBy(*self.fit).agg(mean)
+        draws = draws.join(counted_lookup(bases), self.fit).withColumn("pred", F.col("base"))
+        trees, columns = [], draws.columns
+        for tree_no in range(self.largest.n_estimators):
+            draws = materialize(draws.where(F.col("n_estimators") > tree_no).select(*columns))
+            levels, draws = self._grow(materialize(self._subsampled(draws, tree_no)))
+            trees.append(materialize(reduce(DataFrame.unionByName, levels)))
+        return trees
+
+    def _fits(self) -> DataFrame:
+        """One row per member, with the number of rows it draws and the fold that it skips."""
+
+        def rows_in(n_folds: str) -> str:
+            return f"{n_folds} * (n_train div {CV_FOLDS}) + least({n_folds}, n_train % {CV_FOLDS})"
+
+        return (
+            self.trials.selectExpr("*", "posexplode(members) AS (member_no, member)")
+            .selectExpr("*", f"{rows_in('greatest(member.fold - 1, 0)')} AS skip_from")
+            .selectExpr("*", f"{rows_in('member.fold')} - skip_from AS n_skipped")
+            .selectExpr("*", "n_train - n_skipped AS n_draws", "member.resample")
+            .select(*self.fit, *_SETTINGS, "resample", "skip_from", "n_skipped", "n_draws")
+        )
+
+    def _draws(self, fits: DataFrame, place: str) -> DataFrame:
+        """One row per fit and ``draw``, with the ``row_no`` that its member lists at ``place``."""
+        resampled = f"floor({uniform_sql(Purpose.RESAMPLING, 'resample', 'place')} * n_draws)"
+        return (
+            self.train.selectExpr(*self.key, "row_no - 1 AS draw")
+            .join(counted_lookup(fits), self.key)
+            .where("draw < n_draws")
+            .withColumn("place", F.expr(place))
+            .withColumn("place", F.expr(f"IF(resample > 0, {resampled}, place)"))
+            .withColumn("row_no", F.expr("int(place + IF(place < skip_from, 1, n_skipped + 1))"))
+            .drop("place", "resample", "skip_from", "n_skipped", "n_draws")
+        )
+
+    def _subsampled(self, draws: DataFrame, tree_no: int) -> DataFrame:
+        is_kept = F.expr(f"{uniform_sql(Purpose.SUBSAMPLING, str(tree_no), 'draw')} < subsample")
+        has_rows = draws.groupBy(*self.fit).agg(F.bool_or(is_kept).alias("has_rows"))
+        kept = {"kept": is_kept | ~F.col("has_rows"), "tree_no": F.lit(tree_no)}
+        return draws.join(counted_lookup(has_rows), self.fit).withColumns(kept)
+
+    def _grow(self, draws: DataFrame) -> tuple[list[DataFrame], DataFrame]:
+        """The levels of one tree per fit and ``tree_no``, and the draws with it in their ``pred``."""
+        node, levels = [*self.fit, "tree_no", "path"], []
+        rows = draws.join(as_lookup(self._inputs), [*self.key, "trial", "row_no"]).selectExpr(
+            "*", "label - pred AS target", "'' AS path"
+        )
+        goes_left = "coalesce(features[slot] <= threshold, missing_left)"
+        onward = {
+            "path": F.expr(f"IF(slot IS NULL, path, path || IF({goes_left}, 'L', 'R'))"),
+            "pred": F.expr("IF(slot IS NULL, pred + coalesce(value, 0D), pred)"),
+        }
+        for depth in range(self.largest.max_depth + 1):
+            level = materialize(self._level(rows, node, depth))
+            n_nodes, n_splits = level.agg(F.count("*"), F.count("slot")).first()
+            tests = as_lookup(level.drop("cover", "base"), n_nodes)
+            rows = rows.join(tests, node, "left").withColumns(onward).select(*rows.columns)
+            levels.append(level)
+            if not n_splits:
+                break
+        return levels, rows
+
+    @cached_property
+    def _inputs(self) -> DataFrame:
+        """Each train row's label and features as each trial sees them; excluded ones are null."""
+        scaling = ("unscaled", "centers", "spreads", f"{_IS_USED} AS used")
+        per_trial = counted_lookup(self.trials.selectExpr(*self.key, "trial", *scaling))
+        features = f"zip_with(IF(unscaled, features, {_SCALED}), used, (x, u) -> IF(u, x, NULL))"
+        return self.train.join(per_trial, self.key).selectExpr(
+            *self.key, "trial", "row_no", "label", f"{features} AS features"
+        )
+
+    def _level(self, rows: DataFrame, node: list[str], depth: int) -> DataFrame:
+        """Each node at ``depth`` with its ``value`` and ``cover``, and its split if it has one."""
+        rows, penalty = rows.where(f"kept AND length(path) = {depth}"), self.largest.penalty
+        sums = rows.groupBy(*node, "base", "learning_rate").agg(
+            F.expr("double(count(*)) AS cover"),
+            F.expr(f"sum(target) / (count(*) + {penalty}D) AS mean"),
+        )
+        described = (*node, "base", "cover", "learning_rate * mean AS value")
+        if depth == self.largest.max_depth:
+            return sums.selectExpr(*described, *_NO_SPLIT)
+        growing = rows.where(F.col("max_depth") > depth)
+        if not penalty:
+            # Without a penalty, taking off the mean changes no gain and keeps the sums precise.
+            sums = counted_lookup(sums)
+            growing = growing.join(sums.select(*node, "mean"), node)
+            growing = growing.withColumn("target", F.col("target") - F.col("mean"))
+        middle = "(value + next_value) / 2"
+        threshold = f"IF({middle} < next_value, {middle}, value) AS threshold"
+        splits = best_splits(growing, node, Criterion(penalty, 1, MIN_GAIN))
+        tests = splits.selectExpr(*node, "slot", threshold, "missing_left")
+        return sums.selectExpr(*described).join(tests, node, "left")
+
+
+def _models(fitted: pa.Table) -> Iterator[tuple[int, Model]]:
+    """Each trial's number and model, from its ``nodes`` in the order of their levels."""
+    for row, nodes in zip(fitted.drop_columns("nodes").to_pylist(), fitted["nodes"]):
+        trial, nodes = Trial.of(row), pa.Table.from_struct_array(nodes.values)
+        center, spread = np.array([row["centers"], row["spreads"]], dtype=float)
+        scaler = Scaler.identity(trial.feature_names)
+        scaler = scaler if trial.unscaled else scaler._replace(center=center, spread=spread)
+        scaler = scaler.without(trial.excluded)
+
+        is_split = nodes["slot"].is_valid().to_numpy()
+        slot, *tests = nodes.filter(is_split).select(["slot", "threshold", "missing_left"]).columns
+        rules = Rules.numbered_from_one(np.searchsorted(scaler.columns, slot), *tests)
+        shape = len(trial.members), trial.learner.n_estimators
+        columns = np.where(is_split, is_split.cumsum(), LEAF), nodes["value"], nodes["cover"]
+        roots_and_rest = zip(*(np.split(np.array(own), [np.prod(shape)]) for own in columns))
+        trees = Trees.from_levels(list(roots_and_rest))
+        trees = trees._replace(roots=trees.roots.reshape(shape))
+        base = nodes["base"].to_numpy()[trees.roots[:, 0]]
+        yield trial.number, trial.model(scaler, Ensemble(trial.learner.kind, base, trees, rules))

@@ -65,8 +65,12 @@ class Reporter:
 def _predictions(model: Model, x: np.ndarray, rows: pa.Table) -> Columns:
     leaves = model.ensemble.leaves(x)
     final = model.ensemble.staged(leaves)[:, -1]
-    members = leaves[0] if model.ensemble.learner == FOREST else final[1:]
-    return {"row": np.arange(len(x)), "pred": final[0], "members": list_column(members.T)}
+    if model.is_refit:
+        pred, members = pa.nulls(len(x), pa.float64()), final
+    else:
+        pred = pa.array(final[0])
+        members = leaves[0] if model.ensemble.learner == FOREST else final[:0]
+    return {"row": np.arange(len(x)), "pred": pred, "members": list_column(members.T)}
 
 
 def _stages(model: Model, x: np.ndarray, rows: pa.Table) -> Columns:
@@ -100,7 +104,7 @@ def _attributions(model: Model, x: np.ndarray, rows: pa.Table) -> Columns:
 
 
 def _stored_model(model: Model, x: np.ndarray, rows: pa.Table) -> Columns:
-    pred = pa.array(_predictions(model, x, rows)["pred"])
+    pred = _predictions(model, x, rows)["pred"]
     scored = rows.select(["seq", "dt", "label"]).append_column("pred", pred).to_struct_array()
     return {
         "row": np.array([0]),
@@ -110,7 +114,28 @@ def _stored_model(model: Model, x: np.ndarray, rows: pa.Table) -> Columns:
     }
 
 
-# Per row: the model's prediction, and those of its trees (forest) or its refits (boosted).
+def _stored_with_refits(model: Model, x: np.ndarray, rows: pa.Table) -> Columns:
+    bases = pa.array([model.ensemble.base if model.is_refit else None], pa.list_(pa.float64()))
+    return {**_stored_model(model, x, rows), "refit_bases": bases}
+
+
+def _everything(model: Model, x: np.ndarray, rows: pa.Table) -> Columns:
+    details = rows.select(["seq", "dt", "label", "split_role", "is_scoring"])
+    predictions, attributions = _predictions(model, x, rows), [None] * len(x)
+    stored = dict.fromkeys(STORED_MODEL.columns, [None]) | {"row": [0]}
+    if not model.is_refit:
+        is_held_out = rows["split_role"].to_numpy() == "holdout"
+        stored = _stored_model(model, x[is_held_out], rows.filter(is_held_out))
+        explained = np.flatnonzero(rows["is_explained"])
+        for row, values in zip(explained, shapley_values(model.ensemble, x[explained])[0]):
+            attributions[row] = values
+    predictions["attributions"] = pa.array(attributions, pa.list_(pa.float64()))
+    for name in ("pred", "members", "attributions"):
+        details = details.append_column(name, predictions[name])
+    return {**stored, "details": one_list(details.to_struct_array().combine_chunks())}
+
+
+# Per row: the model's prediction and those of a forest's trees, or only those of some refits.
 PREDICTIONS = Report(
     ("seq", "dt", "label", "n_train"), {"pred": "double", "members": "array<double>"}, _predictions
 )
@@ -142,6 +167,30 @@ STORED_MODEL = Report(
     },
     _stored_model,
 )
+# Per model or batch of refits: as above, and where each of the refits starts.
+STORED_WITH_REFITS = Report(
+    STORED_MODEL.carried,
+    {**STORED_MODEL.columns, "refit_bases": "array<double>"},
+    _stored_with_refits,
+)
+# Per model or batch of refits: each row's predictions in ``details``. A model itself adds its stored
+# form, and the Shapley values of the rows that are ``is_explained``.
+EVERYTHING = Report(
+    STORED_MODEL.carried,
+    {
+        **STORED_MODEL.columns,
+        "details": """array<struct<seq:int, dt:date, label:double, split_role:string,
+            is_scoring:boolean, pred:double, members:array<double>, attributions:array<double>>>""",
+    },
+    _everything,
+)
+
+
+def gather_members(predictions: DataFrame) -> DataFrame:
+    """One row for each predicted row, with the ``members`` of all batches of refits in order."""
+    members = "sort_array(flatten(collect_list(members))) AS members"
+    rows = predictions.groupBy(*MODEL_KEY, *PREDICTIONS.carried)
+    return rows.agg(F.max("pred").alias("pred"), F.expr(members))
 
 
 def with_member_spread(predictions: DataFrame) -> DataFrame:

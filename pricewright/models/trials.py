@@ -11,28 +11,26 @@ from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
 
+from pricewright.models.model import Model, Scaler
+from pricewright.trees.ensemble import Ensemble
 from pricewright.trees.growing import Learner
 from pricewright.trees.sampling import Member
 
 DEFAULT_LEARNING_RATE = 0.3
 DEFAULT_SUBSAMPLE = 1.0
 
+# Scaled thresholds are raised by a hair, so that a value on one goes left however it was rounded.
+_THRESHOLD_MARGIN = 1e-10
 _OPTIONAL_COLUMNS = {
     "trial": "0",
     "excluded": "CAST(array() AS array<string>)",
-    "resamples": "CAST(array() AS array<int>)",
+    "resamples": "array(0)",
     "folds": "0",
-    "exact": "false",
+    "unscaled": "false",
 }
-
-
-class TrialInputs(NamedTuple):
-    """Which features a trial uses, and how they are prepared."""
-
-    names: Sequence[str]
-    excluded: Sequence[str]
-    scaler_kind: str
-    exact: bool
+_MEMBERS = """
+    IF(folds > 0, transform(sequence(1, folds), n -> struct(0 AS resample, n AS fold)),
+       transform(resamples, n -> struct(n AS resample, 0 AS fold)))"""
 
 
 class Trial(NamedTuple):
@@ -41,38 +39,51 @@ class Trial(NamedTuple):
     number: int
     learner: Learner
     members: Sequence[Member]
-    inputs: TrialInputs
+    feature_names: Sequence[str]
+    excluded: Sequence[str]
+    scaler_kind: str
+    unscaled: bool
 
     @classmethod
     def of(cls, row: Mapping[str, Any]) -> Trial:
         settings = ("learner", "n_estimators", "max_depth", "learning_rate", "subsample")
-        per_fold = [Member(fold=fold + 1) for fold in range(row["folds"])]
         return cls(
             row["trial"],
             Learner(*(row[name] for name in settings)),
-            per_fold or [Member(), *(Member(resample=number) for number in row["resamples"])],
-            TrialInputs(row["feature_names"], row["excluded"], row["scaler_kind"], row["exact"]),
+            [Member(**member) for member in row["members"]],
+            *(row[name] for name in ("feature_names", "excluded", "scaler_kind", "unscaled")),
         )
 
+    def model(self, scaler: Scaler, fitted: Ensemble) -> Model:
+        """The model whose trees were ``fitted`` on the output of ``scaler``."""
+        margin = 0.0 if self.unscaled else _THRESHOLD_MARGIN
+        rules = fitted.rules._replace(threshold=fitted.rules.threshold + margin)
+        return Model(scaler, fitted._replace(rules=rules), is_refit=self.members[0].resample > 0)
+
 
 def complete_trials(models: DataFrame, key: Sequence[str]) -> DataFrame:
     """The columns that a fit reads, with defaults for the optional ones:
 
     * ``trial`` tells the trials of one model apart.
     * ``excluded`` names features that the model must not use.
-    * ``resamples`` numbers the bootstrap resamples to refit on, beside the model itself.
+    * ``resamples`` numbers, from 1, bootstrap resamples to refit on in place of the model itself.
     * ``folds`` asks for one fit per fold, on the other folds, in place of the model itself.
-    * ``exact`` asks for an exact split search on unscaled features.
+    * ``unscaled`` leaves the features as they are.
+
+    ``resamples`` and ``folds`` become the list of ``members``.
     """
-    present = models.columns
-    return models.selectExpr(
+    absent = (f"{v} AS {name}" for name, v in _OPTIONAL_COLUMNS.items() if name not in models.columns)
+    return models.selectExpr("*", *absent).selectExpr(
         *(f"{name} AS {name}" for name in key),
+        "trial",
         "learner",
         "n_estimators",
         "max_depth",
         f"coalesce(learning_rate, {DEFAULT_LEARNING_RATE}D) AS learning_rate",
         f"coalesce(subsample, {DEFAULT_SUBSAMPLE}D) AS subsample",
-        "scaler_kind",
+        f"{_MEMBERS} AS members",
         "feature_names",
-        *(n if n in present else f"{value} AS {n}" for n, value in _OPTIONAL_COLUMNS.items()),
+        "excluded",
+        "scaler_kind",
+        "unscaled",
     )

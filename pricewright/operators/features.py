@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import date
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
@@ -12,12 +13,13 @@ from pyspark.sql import functions as F
 from pricewright.functions.arrays import array_deviation, array_mean
 from pricewright.operators.calendar import with_calendar_counts
 from pricewright.operators.indicators import IndicatorSpine
-from pricewright.operators.recipes import Reach, apply_recipes, configured_bars
+from pricewright.operators.recipes import ROWS_BACK, Reach, apply_recipes, configured_bars
 from pricewright.operators.series import SeriesFrame
 from pricewright.operators.specs import MODEL_KEY, accepted
 from pricewright.runtime import as_lookup, counted_lookup
 
 HOLDOUT_ROWS = 6
+BOOTSTRAP_RESAMPLES = 100
 FEATURE_COST = 4.0
 
 
@@ -61,6 +63,7 @@ class ForecastInputs:
     holidays: DataFrame
     spine: IndicatorSpine
     holdout_rows: int = HOLDOUT_ROWS
+    resamples: int = BOOTSTRAP_RESAMPLES
 
     @property
     def models(self) -> DataFrame:
@@ -85,12 +88,10 @@ class ForecastInputs:
         return replace(self, plan=self.plan.join(keys, keys.columns, "left_anti"))
 
 
-def feature_rows(
-    inputs: ForecastInputs, cost: float = FEATURE_COST, model_columns: Sequence[str] = ("horizon",)
-) -> SeriesFrame:
+def feature_rows(inputs: ForecastInputs, cost: float = FEATURE_COST) -> SeriesFrame:
     """From raw bars through :func:`apply_recipes` to :func:`with_features`, for every model."""
     bars, reach = configured_bars(inputs.prices, inputs.models, inputs.month)
-    prepared = apply_recipes(bars, inputs.models, reach, model_columns, cost)
+    prepared = apply_recipes(bars, inputs.models, reach, cost=cost)
     return with_features(prepared, inputs, reach)
 
 
@@ -104,13 +105,17 @@ def with_features(prepared: SeriesFrame, inputs: ForecastInputs, reach: Reach) -
     * ``row_no``: its place among the model's complete rows, from 1.
     * ``n_train``: the model's number of train rows; not positive if it cannot be trained.
     * ``is_scoring``: whether it is the model's last row, from which the forecast is made.
-    * ``n_monthly``: how many of the last features are indicators, which depend on ``dt`` alone.
 
     Rows are chosen and numbered while they are narrow. The wide array is built last, so it is
     never shuffled or sorted, and is not built at all for rows that a job filters out.
     """
+
+    def in_frame(narrower: int, frame: int) -> SeriesFrame:
+        own = prepared.where(f"{ROWS_BACK} BETWEEN {narrower + 1} AND {frame}")
+        return own.windowed(frame, partial(_with_earlier_labels, reach=frame))
+
     return (
-        prepared.windowed(reach.back, lambda rows, w: _with_earlier_labels(rows, w, reach.back))
+        reduce(SeriesFrame.union, map(in_frame, (0, *reach.frames), reach.frames))
         .where(F.expr(_HAS_PRICE_FEATURES) & inputs.spine.covers("first_lag"))
         .numbered(prepared.order, "row_no")
         .with_totals(n_labelled=F.count("label"), last_seq=F.max("seq"))
@@ -211,6 +216,5 @@ def _assemble(rows: DataFrame, kept: Sequence[str], inputs: ForecastInputs) -> D
             "row_no",
             "n_train",
             "seq = last_seq AS is_scoring",
-            f"{len(inputs.spine.names)} AS n_monthly",
         )
     )

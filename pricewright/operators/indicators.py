@@ -74,12 +74,14 @@ class IndicatorSpine:
         return cls(months.selectExpr("dt", *map(quoted, names)), tuple(names), first, last)
 
     @classmethod
-    def of_all_months(cls, spark: SparkSession, tables: Sequence[DataFrame]) -> IndicatorSpine:
+    def of_all_months(
+        cls, spark: SparkSession, tables: Sequence[DataFrame], names: Sequence[str]
+    ) -> IndicatorSpine:
         """A spine from the tables' first date to their last, computed once for repeated use."""
         dates = reduce(DataFrame.union, (table.select("dt") for table in tables))
         span = dates.agg(F.min("dt"), F.max("dt")).first()
         first, last = (day or FIRST_INDICATOR_MONTH for day in span)
-        spine = cls.build(spark, tables, last, first)
+        spine = cls.build(spark, tables, last, first, names)
         return replace(spine, months=materialize(spine.months))
 
     def covers(self, lag: str = "0") -> Column:

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, WindowSpec
+from pyspark.sql import DataFrame, Row, WindowSpec
 from pyspark.sql import functions as F
 
 from pricewright.functions.values import truncate
@@ -25,37 +25,55 @@ _MODEL_SETTINGS = (
     "first_window",
     "second_window",
 )
-_LONGEST_FRAME = 2**31 - 2
+
+# How many rows back a model's features look.
+ROWS_BACK = "(bigint(first_lag) - 1 + greatest(first_window, second_window, 1))"
+_ORDINARY_FRAME = 128
+# Anchors add one row a year to a series' bars, and future rows a few more.
+_MOST_ADDED_ROWS = 10_100
 
 
 @dataclass(frozen=True)
 class Reach:
     """How many models a plan has, and how far they look ahead, in months, and back, in rows.
 
-    Window frames need literal bounds. So all models share the widest frame, and each takes its
-    own lags from it.
+    Window frames need literal bounds, so models share a few ``frames``, from which each takes its
+    own lags. Those that look back up to 128 rows share the first. A further one serves each factor
+    of four beyond that, so a model with a huge window widens no ordinary model's frame.
     """
 
     n_models: int
     ahead: int
-    back: int
+    frames: tuple[int, ...]
 
     @classmethod
-    def of(cls, models: DataFrame) -> Reach:
-        n_models, ahead, back = models.selectExpr(
-            "count(*)",
-            "max(horizon)",
-            "max(bigint(first_lag) - 1 + greatest(first_window, second_window, 1))",
-        ).first()
-        return cls(n_models, ahead or 1, min(back or 1, _LONGEST_FRAME))
+    def of(cls, reaches: Sequence[Row], sizes: SeriesSizes) -> Reach:
+        """From :func:`count_reaches`. No frame is made for models that no series can satisfy."""
+        most = sizes.longest + _MOST_ADDED_ROWS
+        frames = sorted(min(own.widest, most) for own in reaches if own.narrowest <= most)
+        n_models, ahead = sum(own.n for own in reaches), max([1, *(own.ahead for own in reaches)])
+        return cls(n_models, ahead, tuple(frames) or (1,))
+
+
+def count_reaches(models: DataFrame) -> list[Row]:
+    """One summary for each of the at most 14 classes of ``models`` that share a frame."""
+    frame_no = F.expr(f"greatest(ceil(log(4, {ROWS_BACK} / {_ORDINARY_FRAME})), 0)")
+    summaries = models.groupBy(frame_no).agg(
+        F.count("*").alias("n"),
+        F.max("horizon").alias("ahead"),
+        F.expr(f"min({ROWS_BACK}) AS narrowest"),
+        F.expr(f"max({ROWS_BACK}) AS widest"),
+    )
+    return summaries.collect()
 
 
 def configured_bars(prices: DataFrame, models: DataFrame, month: date) -> tuple[SeriesFrame, Reach]:
     """The ordered bars that ``models`` may see, with their series' settings, and their reach."""
     known = history.known_before(prices, month)
-    sizes, reach = concurrently(
-        prices.sparkSession, lambda: SeriesSizes.count(known, models), lambda: Reach.of(models)
+    sizes, reaches = concurrently(
+        prices.sparkSession, lambda: SeriesSizes.count(known, models), lambda: count_reaches(models)
     )
+    reach = Reach.of(reaches, sizes)
     return recipe_bars(SeriesFrame.split(known, sizes), models, reach.n_models), reach
 
 

@@ -105,6 +105,10 @@ class SeriesFrame:
 
         return self._each(lambda rows: rows.join(as_lookup(settings, n_rows), on), join_long)
 
+    def union(self, other: SeriesFrame) -> SeriesFrame:
+        """These sequences and the ``other`` ones, which were split off from the same frame."""
+        return self._each(lambda rows: rows.union(other.short), lambda rows: rows.union(other.long))
+
     def keyed_by(self, *key: str) -> SeriesFrame:
         """The same rows as one sequence per ``key``, such as per series and horizon."""
         return replace(self, key=key)
@@ -145,18 +149,18 @@ class SeriesFrame:
         return ordered._each(lambda rows: rows.withColumn(name, number), across_tasks)
 
     def windowed(
-        self, reach: int, step: Callable[[DataFrame, WindowSpec], DataFrame]
+        self, reach: int, step: Callable[[DataFrame, WindowSpec], DataFrame], ahead: int = 0
     ) -> SeriesFrame:
-        """Apply window functions that look back at most ``reach`` rows.
+        """Apply window functions that look back at most ``reach`` rows, and ``ahead``.
 
-        The rows must be numbered without gaps. Each block of a long series borrows the ``reach``
-        rows before it, and gives them back once its windows are computed.
+        The rows must be numbered without gaps. Each block of a long series borrows that many
+        rows around it, and gives them back once its windows are computed.
         """
 
         def in_blocks(rows: DataFrame) -> DataFrame:
-            size = max(reach, self._block_rows())
-            own, borrower = f"{self.number} div {size}", f"({self.number} + {reach}L) div {size}"
-            copied = rows.selectExpr("*", f"explode(sequence({own}, {borrower})) AS _block")
+            size = max(reach, ahead, self._block_rows())
+            first, own, last = (f"({self.number} + {k}L) div {size}" for k in (-ahead, 0, reach))
+            copied = rows.selectExpr("*", f"explode(sequence({first}, {last})) AS _block")
             blocks = copied.repartition(self.tasks, *self.key, "_block")
             window = Window.partitionBy(*self.key, "_block").orderBy(self.number)
             return step(blocks, window).where(f"_block = {own}").drop("_block")

@@ -13,7 +13,7 @@ from pricewright.operators.calendar import month_flags, with_calendar_counts
 from pricewright.operators.lags import with_lagged_ranges, with_rolling_statistics, with_target_lags
 from pricewright.operators.specs import HORIZONS
 from pricewright.plans.inputs import REFERENCE_DATE, Day, load_bars
-from pricewright.sources.tables import Tables
+from pricewright.sources.tables import Source, Tables
 
 LAGS = (2, 3, 6)
 WINTER_SEASON = (11, 12, 1, 2, 3, 4, 5)
@@ -21,56 +21,56 @@ WINTER_SEASON = (11, 12, 1, 2, 3, 4, 5)
 
 def target_lags(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     reference_date: Day = REFERENCE_DATE,
     lags: Sequence[int] = LAGS,
 ) -> DataFrame:
     """Every bar with the prices that lie ``lags`` rows before it."""
-    lagged = with_target_lags(load_bars(spark, data_dir, reference_date), lags)
+    lagged = with_target_lags(load_bars(spark, source, reference_date), lags)
     return lagged.rows.drop(*history.BAR_RANGES, "v_count")
 
 
 def lagged_bar_ranges(
-    spark: SparkSession, data_dir: str, reference_date: Day = REFERENCE_DATE, horizon: int = 2
+    spark: SparkSession, source: Source, reference_date: Day = REFERENCE_DATE, horizon: int = 2
 ) -> DataFrame:
     """Every bar's truncated price with the low, high and deviation known a horizon earlier."""
-    return with_lagged_ranges(load_bars(spark, data_dir, reference_date), horizon).rows
+    return with_lagged_ranges(load_bars(spark, source, reference_date), horizon).rows
 
 
 def shifted_rolling_stats(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     reference_date: Day = REFERENCE_DATE,
     lags: Sequence[int] = LAGS,
     window_rows: int | None = 8,
 ) -> DataFrame:
     """Rolling statistics over two windows that end before each bar, so that nothing leaks."""
-    rolled = with_rolling_statistics(load_bars(spark, data_dir, reference_date), lags, window_rows)
+    rolled = with_rolling_statistics(load_bars(spark, source, reference_date), lags, window_rows)
     return rolled.rows.drop("v_mean", *history.BAR_RANGES, "v_count")
 
 
 def calendar_features(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     reference_date: Day = REFERENCE_DATE,
     season: Sequence[int] = WINTER_SEASON,
 ) -> DataFrame:
     """Every bar with its month's holiday and weekend-day counts and a flag per season month."""
-    bars = load_bars(spark, data_dir, reference_date).rows.select("grain_id", "seq", "dt")
-    counted = with_calendar_counts(bars, Tables(spark, data_dir).holidays)
+    bars = load_bars(spark, source, reference_date).rows.select("grain_id", "seq", "dt")
+    counted = with_calendar_counts(bars, Tables(spark, source).holidays)
     return counted.withColumns(month_flags(season))
 
 
 def future_rows(
-    spark: SparkSession, data_dir: str, reference_date: Day = REFERENCE_DATE
+    spark: SparkSession, source: Source, reference_date: Day = REFERENCE_DATE
 ) -> DataFrame:
     """The months by which each horizon extends a series, and how far a stale one lags behind."""
-    return history.future_months(Tables(spark, data_dir).prices, month_of(reference_date), HORIZONS)
+    return history.future_months(Tables(spark, source).prices, month_of(reference_date), HORIZONS)
 
 
 def season_anchors(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     reference_date: Day = REFERENCE_DATE,
     anchor_month: int = 11,
     anchor_value: float = 2000.0,
@@ -78,7 +78,7 @@ def season_anchors(
     """Every series with a stand-in bar at each season's start, also where a real bar exists."""
     anchor = {"anchor_month": F.lit(anchor_month), "anchor_value": F.lit(float(anchor_value))}
     anchored = (
-        history.with_neighbours(load_bars(spark, data_dir, reference_date))
+        history.with_neighbours(load_bars(spark, source, reference_date))
         .transform(lambda bars: history.insert_anchors(bars.withColumns(anchor)))
         .numbered(["dt", "collides", "seq"], "place")
     )

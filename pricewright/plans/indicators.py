@@ -18,17 +18,17 @@ from pricewright.operators.specs import HORIZONS
 from pricewright.plans.inputs import REFERENCE_DATE, Day, load_bars, load_spine
 from pricewright.runtime import concurrently
 from pricewright.sources.readers import read_indicator_files
-from pricewright.sources.tables import Tables
+from pricewright.sources.tables import Source, Tables
 
 
 def indicator_spine(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     reference_date: Day = REFERENCE_DATE,
     first_month: Day = FIRST_INDICATOR_MONTH,
 ) -> DataFrame:
     """The indicators that models use, on a complete calendar of months."""
-    tables = Tables(spark, data_dir).indicators
+    tables = Tables(spark, source).indicators
     last, first = month_of(reference_date), parse_day(first_month)
     return IndicatorSpine.build(spark, tables, last, first).months
 
@@ -45,13 +45,13 @@ def ingest_indicator_files(
 
 
 def indicator_lag_join(
-    spark: SparkSession, data_dir: str, reference_date: Day = REFERENCE_DATE, lag_months: int = 2
+    spark: SparkSession, source: Source, reference_date: Day = REFERENCE_DATE, lag_months: int = 2
 ) -> DataFrame:
     """Every bar with the indicators of exactly ``lag_months`` calendar months earlier."""
     bars, spine = concurrently(
         spark,
-        lambda: load_bars(spark, data_dir, reference_date),
-        lambda: load_spine(spark, data_dir, reference_date),
+        lambda: load_bars(spark, source, reference_date),
+        lambda: load_spine(spark, source, reference_date),
     )
     return spine.attach(bars.rows, lag_months).select(
         "grain_id", "seq", "dt", "source_dt", "v_mean", spine.as_columns()
@@ -59,13 +59,13 @@ def indicator_lag_join(
 
 
 def indicator_lag_correlation(
-    spark: SparkSession, data_dir: str, reference_date: Day = REFERENCE_DATE
+    spark: SparkSession, source: Source, reference_date: Day = REFERENCE_DATE
 ) -> DataFrame:
     """The three indicators that each series follows most closely, at every horizon's lag."""
-    prices, month = Tables(spark, data_dir).prices, month_of(reference_date)
+    prices, month = Tables(spark, source).prices, month_of(reference_date)
     bars, spine = concurrently(
         spark,
         lambda: distinct_bars(prices, month, fan_out=len(HORIZONS)),
-        lambda: load_spine(spark, data_dir, month),
+        lambda: load_spine(spark, source, month),
     )
     return strongest_correlations(bars.rows, spine, HORIZONS, min_pairs=24, keep=3)

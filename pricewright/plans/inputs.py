@@ -3,21 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from pricewright.functions.dates import month_of
 from pricewright.operators.features import ForecastInputs
 from pricewright.operators.history import ordered_bars
-from pricewright.operators.indicators import MODEL_INDICATORS, IndicatorSpine
+from pricewright.operators.indicators import IndicatorSpine
 from pricewright.operators.panel import Panel
 from pricewright.operators.series import SeriesFrame
-from pricewright.operators.specs import HORIZONS, plan_models
 from pricewright.runtime import concurrently
-from pricewright.sources.readers import read_indicator_files, read_prices
-from pricewright.sources.tables import Tables
+from pricewright.sources.tables import Source, Tables
 
 Day = date | str
 
@@ -25,72 +22,43 @@ Day = date | str
 REFERENCE_DATE = date(2024, 12, 1)
 
 
-@dataclass(frozen=True)
-class Configuration:
-    """Which series are forecast and how, the holidays they observe and the indicators they use."""
-
-    series_spec: DataFrame
-    horizon_spec: DataFrame
-    holidays: DataFrame
-    indicator_names: Sequence[str] = MODEL_INDICATORS
-
-    @classmethod
-    def read(cls, spark: SparkSession, folder: str) -> Configuration:
-        """The tables ``series_spec``, ``horizon_spec`` and ``holiday_calendar`` of a folder."""
-        tables = Tables(spark, folder)
-        reads = (lambda: tables.series_spec, lambda: tables.horizon_spec, lambda: tables.holidays)
-        return cls(*concurrently(spark, *reads))
-
-
-def read_inputs(
-    spark: SparkSession,
-    reference_date: Day,
-    price_path: str,
-    indicator_paths: str | Sequence[str],
-    config: Configuration,
-) -> ForecastInputs:
+def load_inputs(spark: SparkSession, source: Source, reference_date: Day) -> ForecastInputs:
     """Read and check the prices and indicators, and plan the configured models."""
-    month, names = month_of(reference_date), config.indicator_names
-
-    def read_spine() -> IndicatorSpine:
-        tables = read_indicator_files(spark, indicator_paths)
-        return IndicatorSpine.build(spark, tables, month, names=names)
-
+    tables, month = Tables(spark, source), month_of(reference_date)
     prices, plan, spine = concurrently(
         spark,
-        lambda: read_prices(spark, price_path),
-        lambda: plan_models(config.series_spec, config.horizon_spec, names),
-        read_spine,
+        lambda: tables.prices,
+        lambda: tables.config.plan(),
+        lambda: load_spine(spark, source, month),
     )
-    return ForecastInputs(month, prices, plan, config.holidays, spine)
-
-
-def load_inputs(spark: SparkSession, data_dir: str, reference_date: Day) -> ForecastInputs:
-    """The inputs of per-series models, all from one data folder."""
-    tables, config = Tables(spark, data_dir), Configuration.read(spark, data_dir)
-    prices = tables.path("price_history")
-    return read_inputs(spark, reference_date, prices, tables.indicator_paths, config)
+    config = tables.config
+    inputs = ForecastInputs(
+        month, prices, plan, config.holidays, spine, config.holdout_rows, config.resamples
+    )
+    return inputs.excluding(config.excluded)
 
 
-def load_bars(spark: SparkSession, data_dir: str, reference_date: Day) -> SeriesFrame:
+def load_bars(spark: SparkSession, source: Source, reference_date: Day) -> SeriesFrame:
     """The distinct, ordered bars of all series before the reference month."""
-    return ordered_bars(Tables(spark, data_dir).prices, month_of(reference_date))
+    return ordered_bars(Tables(spark, source).prices, month_of(reference_date))
 
 
-def load_spine(spark: SparkSession, data_dir: str, reference_date: Day) -> IndicatorSpine:
+def load_spine(spark: SparkSession, source: Source, reference_date: Day) -> IndicatorSpine:
     """The indicators that models use, on every month up to the reference month."""
-    return IndicatorSpine.build(spark, Tables(spark, data_dir).indicators, month_of(reference_date))
+    tables, month = Tables(spark, source), month_of(reference_date)
+    return IndicatorSpine.build(spark, tables.indicators, month, names=tables.indicator_names)
 
 
 def load_panel(
-    spark: SparkSession, data_dir: str, reference_date: Day, horizons: Sequence[int] = HORIZONS
+    spark: SparkSession, source: Source, reference_date: Day, horizons: Sequence[int] = ()
 ) -> Panel:
     """The inputs of pooled models: all series, whether they are configured or not."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, source)
+    horizons = horizons or tables.horizons
     bars, holidays, spine = concurrently(
         spark,
         lambda: ordered_bars(tables.prices, month_of(reference_date), fan_out=len(horizons)),
         lambda: tables.holidays,
-        lambda: load_spine(spark, data_dir, reference_date),
+        lambda: load_spine(spark, source, reference_date),
     )
     return Panel(bars, holidays, spine, horizons)

@@ -9,30 +9,30 @@ from pricewright.operators import bars, deliveries, quality
 from pricewright.plans.inputs import REFERENCE_DATE, Day, load_bars
 from pricewright.runtime import concurrently, new_folder
 from pricewright.sources.files import save_table
-from pricewright.sources.tables import Tables
+from pricewright.sources.tables import Source, Tables
 
 
 def clean_history(
-    spark: SparkSession, data_dir: str, reference_date: Day = REFERENCE_DATE
+    spark: SparkSession, source: Source, reference_date: Day = REFERENCE_DATE
 ) -> DataFrame:
     """Every series' bars before the reference month, without copies, numbered in date order."""
-    return load_bars(spark, data_dir, reference_date).rows
+    return load_bars(spark, source, reference_date).rows
 
 
-def monthly_bars(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def monthly_bars(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """Roll raw quotes up into monthly bars and write them in the schema of the price history."""
-    rolled = bars.roll_up(Tables(spark, data_dir).quotes)
+    rolled = bars.roll_up(Tables(spark, source).quotes)
     return save_table(rolled, output_dir or new_folder(spark, "monthly-bars"))
 
 
-def approx_quote_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_quote_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     """Each bar's approximate median, 5% to 95% range and market count, to spot distorted means."""
-    return bars.quote_quantiles(Tables(spark, data_dir).quotes, (5, 50, 95), accuracy=400)
+    return bars.quote_quantiles(Tables(spark, source).quotes, (5, 50, 95), accuracy=400)
 
 
-def delivery_intake(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def delivery_intake(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """Write usable deliveries to ``accepted`` and others to ``quarantine``; list every outcome."""
-    delivered = Tables(spark, data_dir).deliveries
+    delivered = Tables(spark, source).deliveries
     folder = output_dir or new_folder(spark, "intake")
     accepted, rejected = concurrently(
         spark,
@@ -46,22 +46,22 @@ def delivery_intake(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def series_coverage(
-    spark: SparkSession, data_dir: str, reference_date: Day = REFERENCE_DATE
+    spark: SparkSession, source: Source, reference_date: Day = REFERENCE_DATE
 ) -> DataFrame:
     """Each series' first and last date, gaps and staleness, and whether it is configured."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, source)
     return quality.coverage(tables.prices, tables.series_spec, month_of(reference_date))
 
 
-def conflicting_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+def conflicting_bars(spark: SparkSession, source: Source) -> DataFrame:
     """Dates with differing bars, which survive de-duplication and shift every later lag."""
-    return quality.conflicts(Tables(spark, data_dir).prices)
+    return quality.conflicts(Tables(spark, source).prices)
 
 
 def bar_quality_checks(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, source: Source, output_dir: str | None = None
 ) -> DataFrame:
     """Write the rows that cannot be a proper monthly bar, and count them per broken rule."""
-    offending = quality.offending_bars(Tables(spark, data_dir).prices)
+    offending = quality.offending_bars(Tables(spark, source).prices)
     folder = output_dir or new_folder(spark, "offending-bars")
     return quality.violations_per_rule(save_table(offending, folder))

@@ -10,28 +10,27 @@ from pricewright.functions.dates import month_of
 from pricewright.operators import features, scaling, validation
 from pricewright.operators.indicators import WEATHER_INDICATORS
 from pricewright.operators.recipes import apply_recipes, configured_bars
-from pricewright.operators.specs import MODEL_KEY, accepted, plan_models
+from pricewright.operators.specs import MODEL_KEY, accepted
 from pricewright.plans.inputs import REFERENCE_DATE, Day, load_inputs
 from pricewright.runtime import concurrently, new_folder
 from pricewright.sources.files import save_table
-from pricewright.sources.tables import Tables
+from pricewright.sources.tables import Source, Tables
 
 EXCLUDED_FEATURES = ("holidays", "stat056", "stat077", *WEATHER_INDICATORS)
 
 
-def model_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_plan(spark: SparkSession, source: Source) -> DataFrame:
     """One validated model per series and horizon, with the features it will be given."""
-    tables = Tables(spark, data_dir)
-    plan = plan_models(tables.series_spec, tables.horizon_spec)
+    plan = Tables(spark, source).plan()
     return plan.select(*MODEL_KEY, "product", "learner", "status", "feature_names")
 
 
 def recipe_rows(
-    spark: SparkSession, data_dir: str, reference_date: Day = REFERENCE_DATE
+    spark: SparkSession, source: Source, reference_date: Day = REFERENCE_DATE
 ) -> DataFrame:
     """Each model's bars after its series' preparation: repair, anchors, truncation and lags."""
-    tables = Tables(spark, data_dir)
-    models = accepted(plan_models(tables.series_spec, tables.horizon_spec))
+    tables = Tables(spark, source)
+    models = accepted(tables.plan())
     bars, reach = configured_bars(tables.prices, models, month_of(reference_date))
     return (
         apply_recipes(bars, models, reach)
@@ -41,18 +40,18 @@ def recipe_rows(
 
 
 def training_features(
-    spark: SparkSession, data_dir: str, reference_date: Day = REFERENCE_DATE
+    spark: SparkSession, source: Source, reference_date: Day = REFERENCE_DATE
 ) -> DataFrame:
     """Every model's training table: lags, rolling statistics, calendar counts and indicators."""
-    rows = features.feature_rows(load_inputs(spark, data_dir, reference_date))
+    rows = features.feature_rows(load_inputs(spark, source, reference_date))
     return features.training_rows(rows).rows.select(*MODEL_KEY, "seq", "dt", "label", "features")
 
 
 def scoring_features(
-    spark: SparkSession, data_dir: str, reference_date: Day = REFERENCE_DATE
+    spark: SparkSession, source: Source, reference_date: Day = REFERENCE_DATE
 ) -> DataFrame:
     """The one row from which each model forecasts, feature by feature."""
-    inputs = load_inputs(spark, data_dir, reference_date)
+    inputs = load_inputs(spark, source, reference_date)
     rows = features.scoring_rows(features.feature_rows(inputs)).rows
     named = features.name_features(features.feature_values(rows, *MODEL_KEY, "dt"), inputs.models)
     return named.selectExpr(*MODEL_KEY, "feature", "feature_no", "dt AS target_dt", "feature_value")
@@ -60,13 +59,13 @@ def scoring_features(
 
 def design_matrix(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     reference_date: Day = REFERENCE_DATE,
     excluded: Sequence[str] = EXCLUDED_FEATURES,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Write every model's ``matrices`` without the ``excluded`` features, and its feature names."""
-    inputs = load_inputs(spark, data_dir, reference_date)
+    inputs = load_inputs(spark, source, reference_date)
     folder = output_dir or new_folder(spark, "design-matrix")
     training = features.training_rows(features.feature_rows(inputs))
     narrowed, names = features.exclude_features(training, inputs.models, excluded)
@@ -87,31 +86,31 @@ def design_matrix(
 
 
 def holdout_split(
-    spark: SparkSession, data_dir: str, reference_date: Day = REFERENCE_DATE
+    spark: SparkSession, source: Source, reference_date: Day = REFERENCE_DATE
 ) -> DataFrame:
     """The rows of every trainable model: its last six as ``holdout``, the rest as ``train``."""
-    rows = features.feature_rows(load_inputs(spark, data_dir, reference_date))
+    rows = features.feature_rows(load_inputs(spark, source, reference_date))
     return features.split_rows(rows).rows.select(*MODEL_KEY, "seq", "dt", "label", "split_role")
 
 
 def skipped_models(
-    spark: SparkSession, data_dir: str, reference_date: Day = REFERENCE_DATE
+    spark: SparkSession, source: Source, reference_date: Day = REFERENCE_DATE
 ) -> DataFrame:
     """Every configured series and horizon that will get no forecast, and why."""
-    return validation.untrainable_models(load_inputs(spark, data_dir, reference_date))
+    return validation.untrainable_models(load_inputs(spark, source, reference_date))
 
 
-def cv_folds(spark: SparkSession, data_dir: str, reference_date: Day = REFERENCE_DATE) -> DataFrame:
+def cv_folds(spark: SparkSession, source: Source, reference_date: Day = REFERENCE_DATE) -> DataFrame:
     """The five contiguous, unshuffled validation folds of every model's train rows."""
-    rows = features.feature_rows(load_inputs(spark, data_dir, reference_date))
+    rows = features.feature_rows(load_inputs(spark, source, reference_date))
     return validation.describe_folds(rows.rows)
 
 
 def scaler_parameters(
-    spark: SparkSession, data_dir: str, reference_date: Day = REFERENCE_DATE
+    spark: SparkSession, source: Source, reference_date: Day = REFERENCE_DATE
 ) -> DataFrame:
     """Every model's standard or min-max scaler, fitted on its train rows alone."""
-    inputs = load_inputs(spark, data_dir, reference_date)
+    inputs = load_inputs(spark, source, reference_date)
     scalers = scaling.fit_scalers(features.feature_rows(inputs).rows, inputs.models)
     return features.name_features(scalers, inputs.models).select(
         *MODEL_KEY, "feature", "kind", "n_values", "center", "spread"
@@ -119,20 +118,20 @@ def scaler_parameters(
 
 
 def scaled_features(
-    spark: SparkSession, data_dir: str, reference_date: Day = REFERENCE_DATE
+    spark: SparkSession, source: Source, reference_date: Day = REFERENCE_DATE
 ) -> DataFrame:
     """Every model's train and holdout rows, scaled with the parameters of its train rows."""
-    inputs = load_inputs(spark, data_dir, reference_date)
+    inputs = load_inputs(spark, source, reference_date)
     rows = features.split_rows(features.feature_rows(inputs))
     scaled = scaling.apply_scalers(rows, scaling.fit_scalers(rows.rows, inputs.models))
     return scaled.rows.select(*MODEL_KEY, "seq", "split_role", "label", "scaled")
 
 
 def scoring_feature_drift(
-    spark: SparkSession, data_dir: str, reference_date: Day = REFERENCE_DATE
+    spark: SparkSession, source: Source, reference_date: Day = REFERENCE_DATE
 ) -> DataFrame:
     """Inputs of a forecast that lie outside anything its model was trained on."""
-    inputs = load_inputs(spark, data_dir, reference_date)
+    inputs = load_inputs(spark, source, reference_date)
     drift = scaling.find_drift(features.feature_rows(inputs).rows)
     return features.name_features(drift, inputs.models).select(
         *MODEL_KEY, "feature", "finding", "feature_value", "train_min", "train_max"

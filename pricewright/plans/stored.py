@@ -11,40 +11,38 @@ from pricewright.functions.bands import INTERVAL_COLUMNS, intervals
 from pricewright.functions.dates import month_of
 from pricewright.models import reports, store
 from pricewright.operators.features import feature_rows, scoring_rows, training_rows
-from pricewright.operators.indicators import MODEL_INDICATORS
 from pricewright.operators.ranking import top_rows
 from pricewright.operators.series import SeriesFrame
-from pricewright.operators.specs import MODEL_KEY, accepted, plan_models
+from pricewright.operators.specs import MODEL_KEY, accepted
 from pricewright.plans.inputs import REFERENCE_DATE, Day, load_inputs
 from pricewright.runtime import concurrently, new_folder
 from pricewright.sources.files import save_table
-from pricewright.sources.tables import Tables
+from pricewright.sources.tables import Source, Tables
 
 _MIN_TOTAL_ATTRIBUTION = 1e-6
 
 
 def model_store_audit(
-    spark: SparkSession, data_dir: str, reference_date: Day = REFERENCE_DATE
+    spark: SparkSession, source: Source, reference_date: Day = REFERENCE_DATE
 ) -> DataFrame:
     """Whether each model is missing, orphaned, incompatible or usable, and how old it is."""
-    tables = Tables(spark, data_dir)
-    models = accepted(plan_models(tables.series_spec, tables.horizon_spec))
+    tables = Tables(spark, source)
+    models = accepted(tables.plan())
     return store.audit(tables.stored_models, models, month_of(reference_date))
 
 
 def forecast_from_stored_models(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     reference_date: Day = REFERENCE_DATE,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Forecast without retraining, and write which models were absent or did not fit."""
-    inputs = load_inputs(spark, data_dir, reference_date)
-    stored = Tables(spark, data_dir).stored_models
+    inputs = load_inputs(spark, source, reference_date)
+    stored = Tables(spark, source).stored_models
 
     def report_skipped() -> None:
-        findings = store.audit(stored, inputs.models, inputs.month)
-        skipped = findings.where("status IN ('missing', 'mismatch')").select(*MODEL_KEY, "status")
+        skipped = store.unusable_models(stored, inputs.models)
         save_table(skipped, output_dir or new_folder(spark, "skipped-models"))
 
     forecasts, _ = concurrently(
@@ -54,21 +52,21 @@ def forecast_from_stored_models(
 
 
 def stored_model_scores(
-    spark: SparkSession, data_dir: str, reference_date: Day = REFERENCE_DATE
+    spark: SparkSession, source: Source, reference_date: Day = REFERENCE_DATE
 ) -> DataFrame:
     """Fitted prices and residuals over every series' whole history, from its saved models."""
-    scored = _apply_stored(spark, data_dir, reference_date, training_rows, reports.PREDICTIONS)
+    scored = _apply_stored(spark, source, reference_date, training_rows, reports.PREDICTIONS)
     return scored.selectExpr(
         *MODEL_KEY, "seq", "dt", "label AS actual", "pred", "label - pred AS residual"
     )
 
 
 def stored_forest_intervals(
-    spark: SparkSession, data_dir: str, reference_date: Day = REFERENCE_DATE
+    spark: SparkSession, source: Source, reference_date: Day = REFERENCE_DATE
 ) -> DataFrame:
     """90% and 95% intervals for every historical row, from the trees of its saved forest."""
     scored = _apply_stored(
-        spark, data_dir, reference_date, training_rows, reports.PREDICTIONS, "learner = 'forest'"
+        spark, source, reference_date, training_rows, reports.PREDICTIONS, "learner = 'forest'"
     )
     return (
         reports.with_member_spread(scored)
@@ -78,27 +76,27 @@ def stored_forest_intervals(
 
 
 def stored_model_attributions(
-    spark: SparkSession, data_dir: str, reference_date: Day = REFERENCE_DATE
+    spark: SparkSession, source: Source, reference_date: Day = REFERENCE_DATE
 ) -> DataFrame:
     """Each saved model's forecast, split exactly into signed contributions of its features."""
-    explained = _apply_stored(spark, data_dir, reference_date, scoring_rows, reports.ATTRIBUTIONS)
+    explained = _apply_stored(spark, source, reference_date, scoring_rows, reports.ATTRIBUTIONS)
     return explained.selectExpr(
         *MODEL_KEY, "feature", "sum_signed AS attribution", "expected_value"
     )
 
 
 def stored_model_importance(
-    spark: SparkSession, data_dir: str, reference_date: Day = REFERENCE_DATE
+    spark: SparkSession, source: Source, reference_date: Day = REFERENCE_DATE
 ) -> DataFrame:
     """Each feature's mean absolute attribution for a saved model, over its whole history."""
-    sums = _apply_stored(spark, data_dir, reference_date, training_rows, reports.ATTRIBUTIONS)
+    sums = _apply_stored(spark, source, reference_date, training_rows, reports.ATTRIBUTIONS)
     return reports.mean_attributions(sums).select(
         *MODEL_KEY, "feature", "n_rows", "n_splits", "mean_abs"
     )
 
 
 def top_indicator_drivers(
-    spark: SparkSession, data_dir: str, reference_date: Day = REFERENCE_DATE, keep: int = 10
+    spark: SparkSession, source: Source, reference_date: Day = REFERENCE_DATE, keep: int = 10
 ) -> DataFrame:
     """The indicators that move this month's forecasts most, per horizon.
 
@@ -106,7 +104,7 @@ def top_indicator_drivers(
     """
     model, horizon = Window.partitionBy(*MODEL_KEY), Window.partitionBy("horizon")
     per_feature = (
-        stored_model_attributions(spark, data_dir, reference_date)
+        stored_model_attributions(spark, source, reference_date)
         .withColumns(
             {
                 "total": F.sum(F.abs("attribution")).over(model),
@@ -123,14 +121,14 @@ def top_indicator_drivers(
     )
     indicators = per_feature.withColumn(
         "mean_share", F.col("shares") / F.sum("opened").over(horizon)
-    ).where(F.col("indicator").isin(*MODEL_INDICATORS))
+    ).where(F.col("indicator").isin(*Tables(spark, source).indicator_names))
     ranked = top_rows(indicators, ["horizon"], [F.round("mean_share", 9).desc(), "indicator"], keep)
     return ranked.select("horizon", "place", "indicator", "n_models", "mean_share")
 
 
 def model_store_refresh(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     reference_date: Day = REFERENCE_DATE,
     output_dir: str | None = None,
 ) -> DataFrame:
@@ -138,8 +136,8 @@ def model_store_refresh(
     table = store.model_table(spark, output_dir or new_folder(spark, "model-store"))
     inputs, _ = concurrently(
         spark,
-        lambda: load_inputs(spark, data_dir, reference_date),
-        lambda: table.create(Tables(spark, data_dir).stored_models),
+        lambda: load_inputs(spark, source, reference_date),
+        lambda: table.create(Tables(spark, source).stored_models),
     )
     changes = store.refresh_store(table, inputs)
     return (
@@ -158,7 +156,7 @@ def model_store_refresh(
 
 def _apply_stored(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     reference_date: Day,
     choose_rows: Callable[[SeriesFrame], SeriesFrame],
     report: reports.Report,
@@ -166,8 +164,8 @@ def _apply_stored(
 ) -> DataFrame:
     inputs, stored = concurrently(
         spark,
-        lambda: load_inputs(spark, data_dir, reference_date),
-        lambda: Tables(spark, data_dir).stored_models.where(which_models),
+        lambda: load_inputs(spark, source, reference_date),
+        lambda: Tables(spark, source).stored_models.where(which_models),
     )
     usable = store.usable_models(stored, inputs.models)
     return store.apply_models(choose_rows(feature_rows(inputs)), usable, report)

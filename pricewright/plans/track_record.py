@@ -21,22 +21,22 @@ from pricewright.plans.inputs import REFERENCE_DATE, Day, load_inputs
 from pricewright.runtime import new_folder
 from pricewright.sources import csv_files, schemas
 from pricewright.sources.keyed_table import KeyedTable
-from pricewright.sources.tables import Tables
+from pricewright.sources.tables import Source, Tables
 
 
 def forecast_csv_export(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, source: Source, output_dir: str | None = None
 ) -> DataFrame:
     """Export the archive as CSV, one folder per reference month, and return the written lines."""
     folder = output_dir or new_folder(spark, "archive-export")
-    distinct = Tables(spark, data_dir).forecast_archive.distinct()
+    distinct = Tables(spark, source).forecast_archive.distinct()
     csv_files.write_forecasts(distinct, folder, by_snapshot=True)
     return csv_files.read_forecast_records(spark, folder)
 
 
 def forecast_archive_upsert(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     reference_dates: Sequence[Day] = (date(2024, 11, 1), REFERENCE_DATE),
     output_dir: str | None = None,
 ) -> DataFrame:
@@ -44,47 +44,47 @@ def forecast_archive_upsert(
 
     A run replaces all earlier forecasts of the series it covers for its own reference month.
     """
-    tables, columns = Tables(spark, data_dir), {**schemas.FORECASTS, "origin": "string"}
+    tables, columns = Tables(spark, source), {**schemas.FORECASTS, "origin": "string"}
     folder = output_dir or new_folder(spark, "archive")
     table = KeyedTable(spark, folder, columns, ["snapshot_dt", "grain_id"])
     table.create(tables.forecast_archive.distinct().withColumn("origin", F.lit("archive")))
     for reference_date in reference_dates:
-        inputs = load_inputs(spark, data_dir, reference_date)
+        inputs = load_inputs(spark, source, reference_date)
         run = forecast_with_stored(inputs, tables.stored_models)
         table.replace(run.withColumn("origin", F.lit("new")))
     return table.read()
 
 
-def published_forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+def published_forecast_accuracy(spark: SparkSession, source: Source) -> DataFrame:
     """MAPE, RMSE, normalised RMSE, MAE and R squared of past forecasts, per series and horizon."""
-    per_model = _settled(Tables(spark, data_dir)).groupBy("grain_id", "h")
+    per_model = _settled(Tables(spark, source)).groupBy("grain_id", "h")
     return per_model.agg(F.count("*").alias("n"), *error_metrics("actual", "pred"))
 
 
-def published_band_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def published_band_coverage(spark: SparkSession, source: Source) -> DataFrame:
     """How often the published 90% bands held the true price, per run and horizon."""
-    return archive.band_coverage(_settled(Tables(spark, data_dir)))
+    return archive.band_coverage(_settled(Tables(spark, source)))
 
 
-def band_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+def band_calibration(spark: SparkSession, source: Source) -> DataFrame:
     """The multiples of sigma that would have given true 90% and 95% coverage, per horizon."""
-    return archive.calibrated_multipliers(_settled(Tables(spark, data_dir)), (90, 95))
+    return archive.calibrated_multipliers(_settled(Tables(spark, source)), (90, 95))
 
 
-def forecast_skill_vs_naive(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_skill_vs_naive(spark: SparkSession, source: Source) -> DataFrame:
     """Whether published forecasts beat repeating the last price known at the time."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, source)
     return archive.skill_against_last_price(tables.forecast_archive, tables.prices)
 
 
-def forecast_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_revisions(spark: SparkSession, source: Source) -> DataFrame:
     """How the forecast for each series and target month moved from one run to the next."""
-    return archive.revisions(Tables(spark, data_dir).forecast_archive)
+    return archive.revisions(Tables(spark, source).forecast_archive)
 
 
-def worst_forecast_series(spark: SparkSession, data_dir: str, keep: int = 10) -> DataFrame:
+def worst_forecast_series(spark: SparkSession, source: Source, keep: int = 10) -> DataFrame:
     """The series that each past run forecast worst, as candidates for retuning."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, source)
     errors = (
         _settled(tables)
         .groupBy("snapshot_dt", "grain_id")
@@ -97,11 +97,11 @@ def worst_forecast_series(spark: SparkSession, data_dir: str, keep: int = 10) ->
     )
 
 
-def approx_error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_error_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     """The approximate median and tail relative errors of all published forecasts, per horizon."""
     quantiles = F.percentile_approx(relative_error("actual", "pred"), [0.5, 0.9, 0.99], 10_000)
     return (
-        _settled(Tables(spark, data_dir))
+        _settled(Tables(spark, source))
         .groupBy("h")
         .agg(F.count("*").alias("n"), quantiles.alias("errors"))
         .selectExpr("h", "n", "errors[0] AS p50", "errors[1] AS p90", "errors[2] AS p99")
@@ -109,10 +109,10 @@ def approx_error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def naive_baseline_errors(
-    spark: SparkSession, data_dir: str, reference_date: Day = REFERENCE_DATE
+    spark: SparkSession, source: Source, reference_date: Day = REFERENCE_DATE
 ) -> DataFrame:
     """The holdout error of two naive forecasts: the baseline that any model must beat."""
-    bars = distinct_bars(Tables(spark, data_dir).prices, month_of(reference_date)).rows
+    bars = distinct_bars(Tables(spark, source).prices, month_of(reference_date)).rows
     return naive_errors(bars, HORIZONS, HOLDOUT_ROWS)
 
 

@@ -11,12 +11,12 @@ from pricewright.operators.deliveries import prices_as_known
 from pricewright.operators.history_store import DeliveredHistory, QuotedHistory
 from pricewright.operators.lags import latest_features
 from pricewright.runtime import new_folder
-from pricewright.sources.tables import Tables
+from pricewright.sources.tables import Source, Tables
 
 
-def history_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def history_upsert(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """Merge revised and late bars into a written price history, the latest delivery winning."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, source)
     history = DeliveredHistory(spark, output_dir or new_folder(spark, "delivered-history"))
     history.start_from(tables.prices)
     history.merge(tables.deliveries)
@@ -24,10 +24,10 @@ def history_upsert(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def quotes_into_history(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, source: Source, output_dir: str | None = None
 ) -> DataFrame:
     """Extend a written price history from raw quotes, correcting bars when late quotes arrive."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, source)
     history = QuotedHistory(spark, output_dir or new_folder(spark, "quoted-history"))
     history.start_from(tables.prices)
     history.catch_up(tables.quotes)
@@ -36,11 +36,11 @@ def quotes_into_history(
 
 def point_in_time_features(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     first_month: date | str = date(2025, 7, 1),
     last_month: date | str = date(2025, 11, 1),
 ) -> DataFrame:
     """One-month-ahead features as they were known at past month starts, before later revisions."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, source)
     known = prices_as_known(tables.prices, tables.deliveries, month_starts(first_month, last_month))
     return latest_features(known, ["snapshot_dt", "grain_id"])

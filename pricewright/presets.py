@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from pricewright.operators.indicators import STATISTIC_NUMBERS
-from pricewright.plans.inputs import Configuration
 from pricewright.sources import schemas
+from pricewright.sources.tables import Configuration
 
 # Values to try when tuning each kind of learner.
 _GRIDS = {

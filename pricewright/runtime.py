@@ -34,14 +34,12 @@ class Limit:
 SERIES_ROWS = Limit("spark.pricewright.seriesRows", 250_000)
 # Rows of a narrow lookup table that may be broadcast. Larger ones are joined by shuffle.
 BROADCAST_ROWS = Limit("spark.pricewright.broadcastRows", 100_000)
-# Feature rows of one model that may be handed to Python as one group.
-GROUP_ROWS = Limit("spark.pricewright.groupRows", 2_048)
-# Binned training rows, of 25 to 60 bytes, that one task may hold while it grows whole trees.
-BINNED_ROWS = Limit("spark.pricewright.binnedRows", 3_000_000)
-# Feature rows of one model on which one task may run an exact split search.
-EXACT_ROWS = Limit("spark.pricewright.exactRows", 400_000)
-# Quantile bins per feature in the split search of a per-series model.
-SPLIT_BINS = Limit("spark.pricewright.splitBins", 16)
+# Feature rows of one model, of about 600 bytes, that may be handed to Python as one group.
+GROUP_ROWS = Limit("spark.pricewright.groupRows", 100_000)
+# Binned rows of a pooled fit, of 32 bytes, that are packed together. A task holds up to 32 blocks.
+BLOCK_ROWS = Limit("spark.pricewright.blockRows", 32_768)
+# Rows per bucket of a table that takes upserts. A batch reads and rewrites whole buckets.
+BUCKET_ROWS = Limit("spark.pricewright.bucketRows", 4_000_000)
 
 
 def shared_root(spark: SparkSession) -> str:

@@ -1,33 +1,127 @@
-"""The input tables of one data folder."""
+"""Where a job's tables come from: one data folder, or a user's own files and settings."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from pricewright.operators.features import BOOTSTRAP_RESAMPLES, HOLDOUT_ROWS
+from pricewright.operators.indicators import MODEL_INDICATORS
+from pricewright.operators.specs import HORIZONS, plan_models
+from pricewright.runtime import concurrently
 from pricewright.sources import schemas
 from pricewright.sources.readers import read_indicator_files, read_prices, read_table
 
+_MOST_HOLDOUT_ROWS = 1_000
+
+
+@dataclass(frozen=True)
+class Configuration:
+    """Which series are forecast and how, the holidays they observe and the indicators they use.
+
+    ``horizons`` limits the models to those; None takes all that are configured. No model uses a
+    feature named in ``excluded``. The last ``holdout_rows`` of each are kept from training, and a
+    boosted model's band comes from ``resamples`` refits.
+    """
+
+    series_spec: DataFrame
+    horizon_spec: DataFrame
+    holidays: DataFrame
+    indicator_names: Sequence[str] = MODEL_INDICATORS
+    horizons: Sequence[int] | None = None
+    excluded: Sequence[str] = ()
+    holdout_rows: int = HOLDOUT_ROWS
+    resamples: int = BOOTSTRAP_RESAMPLES
+
+    def __post_init__(self) -> None:
+        if not 1 <= self.holdout_rows <= _MOST_HOLDOUT_ROWS:
+            raise ValueError(f"holdout_rows must be from 1 to {_MOST_HOLDOUT_ROWS}")
+        if self.resamples < 1:
+            raise ValueError("resamples must be at least 1")
+
+    @classmethod
+    def read(cls, spark: SparkSession, folder: str, **settings: object) -> Configuration:
+        """The tables ``series_spec``, ``horizon_spec`` and ``holiday_calendar`` of a folder."""
+        tables = Tables(spark, folder)
+        reads = (lambda: tables.series_spec, lambda: tables.horizon_spec, lambda: tables.holidays)
+        return cls(*concurrently(spark, *reads), **settings)
+
+    def plan(self) -> DataFrame:
+        """One validated model per series and wanted horizon."""
+        plan = plan_models(self.series_spec, self.horizon_spec, self.indicator_names)
+        return plan if self.horizons is None else plan.where(F.col("horizon").isin(*self.horizons))
+
+
+@dataclass(frozen=True)
+class OwnFiles:
+    """Files and settings that any job takes in place of a data folder.
+
+    ``indicator_paths`` may be comma-separated. Jobs that read further tables, such as quotes or
+    stored models, find them in ``folder``.
+    """
+
+    price_path: str
+    indicator_paths: str | Sequence[str]
+    config: Configuration
+    folder: str | None = None
+
+
+Source = str | OwnFiles
+
 
 @dataclass(frozen=True)
 class Tables:
-    """A folder with one ``<table>.parquet`` per table, each read and checked on first use."""
+    """The tables of a ``source``, each read and checked on first use.
+
+    A data folder has one ``<table>.parquet`` per table.
+    """
 
     spark: SparkSession
-    folder: str
+    source: Source
+
+    @property
+    def own(self) -> OwnFiles | None:
+        return self.source if isinstance(self.source, OwnFiles) else None
+
+    @property
+    def folder(self) -> str | None:
+        return self.own.folder if self.own else self.source
 
     def path(self, table: str) -> str:
+        if self.folder is None:
+            raise ValueError(f"this job reads {table}; give OwnFiles the folder that holds it")
         return f"{self.folder}/{table}.parquet"
 
     @property
-    def indicator_paths(self) -> list[str]:
+    def price_path(self) -> str:
+        return self.own.price_path if self.own else self.path("price_history")
+
+    @property
+    def indicator_paths(self) -> str | Sequence[str]:
+        if self.own:
+            return self.own.indicator_paths
         return [self.path("stat_indicators"), self.path("weather_indicators")]
 
+    @property
+    def indicator_names(self) -> Sequence[str]:
+        return self.own.config.indicator_names if self.own else MODEL_INDICATORS
+
+    @property
+    def horizons(self) -> Sequence[int]:
+        """The horizons of jobs that cover all series, whether they are configured or not."""
+        return self.own and self.own.config.horizons or HORIZONS
+
+    @cached_property
+    def config(self) -> Configuration:
+        return self.own.config if self.own else Configuration.read(self.spark, self.folder)
+
     @cached_property
     def prices(self) -> DataFrame:
-        return read_prices(self.spark, self.path("price_history"))
+        return read_prices(self.spark, self.price_path)
 
     @cached_property
     def indicators(self) -> list[DataFrame]:
@@ -35,28 +129,41 @@ class Tables:
 
     @cached_property
     def quotes(self) -> DataFrame:
-        return read_table(self.spark, self.path("price_quotes"), schemas.QUOTES)
+        return self._read("price_quotes", schemas.QUOTES)
 
     @cached_property
     def deliveries(self) -> DataFrame:
-        return read_table(self.spark, self.path("bar_deliveries"), schemas.DELIVERIES)
+        return self._read("bar_deliveries", schemas.DELIVERIES)
 
     @cached_property
     def holidays(self) -> DataFrame:
-        return read_table(self.spark, self.path("holiday_calendar"), schemas.HOLIDAYS)
+        if self.own:
+            return self.config.holidays
+        return self._read("holiday_calendar", schemas.HOLIDAYS)
 
     @cached_property
     def series_spec(self) -> DataFrame:
-        return read_table(self.spark, self.path("series_spec"), schemas.SERIES_SPEC)
+        if self.own:
+            return self.config.series_spec
+        return self._read("series_spec", schemas.SERIES_SPEC)
 
     @cached_property
     def horizon_spec(self) -> DataFrame:
-        return read_table(self.spark, self.path("horizon_spec"), schemas.HORIZON_SPEC)
+        if self.own:
+            return self.config.horizon_spec
+        return self._read("horizon_spec", schemas.HORIZON_SPEC)
 
     @cached_property
     def stored_models(self) -> DataFrame:
-        return read_table(self.spark, self.path("stored_models"), schemas.MODELS)
+        return self._read("stored_models", schemas.MODELS)
 
     @cached_property
     def forecast_archive(self) -> DataFrame:
-        return read_table(self.spark, self.path("forecast_archive"), schemas.FORECASTS)
+        return self._read("forecast_archive", schemas.FORECASTS)
+
+    def plan(self) -> DataFrame:
+        """The configured models, for jobs that need no holidays."""
+        return self.config.plan() if self.own else plan_models(self.series_spec, self.horizon_spec)
+
+    def _read(self, table: str, schema: schemas.Schema) -> DataFrame:
+        return read_table(self.spark, self.path(table), schema)

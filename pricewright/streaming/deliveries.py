@@ -51,8 +51,9 @@ class LiveHistory:
 class LiveSeriesTable(LiveHistory):
     """A table derived from the live history, recomputed only for the series that a batch touches.
 
-    The touched series are taken from the batch, not from what the merge changed. So a batch that
-    is replayed after a stop between the two writes still completes the second.
+    Only their buckets of the history are read, and the table has as many buckets. The touched series
+    are taken from the batch, not from what the merge changed. So a batch that is replayed after a
+    stop between the two writes still completes the second.
     """
 
     def __init__(self, prices: DataFrame, folder: str, name: str, derive: Derivation):
@@ -61,12 +62,12 @@ class LiveSeriesTable(LiveHistory):
         initial = derive(self.history.prices(), None)
         schema = dict(initial.dtypes)
         self.table = KeyedTable(prices.sparkSession, f"{folder}/{name}", schema, ["grain_id"])
-        self.table.create(initial)
+        self.table.create(initial, prices.count())
 
     def apply(self, batch: DataFrame) -> None:
         super().apply(batch)
         touched = accepted_bars(batch).select("grain_id").distinct()
-        self.table.replace(self.derive(self.history.prices(), touched), keys=touched)
+        self.table.replace(self.derive(self.history.prices(touching=touched), touched), touched)
 
     def result(self) -> DataFrame:
         return self.table.read()

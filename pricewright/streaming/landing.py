@@ -11,6 +11,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from pricewright.sources import schemas
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 class StreamJob(Protocol):
     """Queries over one stream, with their checkpoints and their result in one folder."""
@@ -27,10 +30,12 @@ def start(
 ) -> list[StreamingQuery]:
     """Start ``job`` on the files in ``landing``, going on from where it last stopped.
 
-    ``trigger`` takes the arguments of ``DataStreamWriter.trigger``.
+    ``trigger`` takes the arguments of ``DataStreamWriter.trigger``. Remembered ids grow without end,
+    so state is kept off the heap, in Spark's RocksDB store, unless the session names another.
     """
     stream = spark.readStream.schema(schemas.ddl(job.source_schema)).parquet(landing)
-    return [writer.trigger(**trigger).start() for writer in job.writers(stream)]
+    with setting(spark, STATE_STORE, spark.conf.get(STATE_STORE, ROCKSDB)):
+        return [writer.trigger(**trigger).start() for writer in job.writers(stream)]
 
 
 def drain(spark: SparkSession, job: StreamJob, landing: str) -> None:
@@ -45,15 +50,17 @@ def drain(spark: SparkSession, job: StreamJob, landing: str) -> None:
 
 
 @contextmanager
-def state_partitions(spark: SparkSession, count: int) -> Iterator[None]:
-    """Give ``count`` state partitions, for good, to the streams that first start in this block."""
-    setting = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, count)
+def setting(spark: SparkSession, name: str, value: str | int) -> Iterator[None]:
+    """Change a session setting for a block. Streams that first start in it keep it for good."""
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(setting, before)
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
 
 
 def appending(rows: DataFrame, folder: str, table: str) -> DataStreamWriter:

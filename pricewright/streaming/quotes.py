@@ -20,8 +20,8 @@ _CLOCK = "timestamp_seconds((datediff(date(received_at), DATE '0001-01-01') + 1)
 class RunningBars:
     """Bars that every quote corrects, however late it comes and however often it is sent.
 
-    No lateness limit means that no quote id may ever be forgotten. Use the RocksDB state store
-    for a large feed, or :class:`ClosedMonthBars`, whose state is bounded.
+    No lateness limit means that no quote id may ever be forgotten. Where that is too much to
+    keep even on disk, use :class:`ClosedMonthBars`, whose state is bounded.
     """
 
     source_schema = schemas.QUOTES

@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from pricewright.operators.indicators import IndicatorSpine
 from pricewright.plans.inputs import Day, load_inputs
 from pricewright.runtime import concurrently, new_folder, task_count
-from pricewright.sources.tables import Tables
+from pricewright.sources.tables import Source, Tables
 from pricewright.streaming import deliveries
-from pricewright.streaming.landing import StreamJob, drain, state_partitions
+from pricewright.streaming.landing import StreamJob, drain, setting
 from pricewright.streaming.quotes import ClosedMonthBars, RunningBars
 
 BATCHES = 3
@@ -36,62 +36,62 @@ def replay(
     extent = rows.agg(F.min(day), F.max(day), F.count("*")).fillna(0)
     job, (first, last, n_rows) = concurrently(spark, lambda: make_job(folder), extent.first)
     batch_of_row = F.floor((day - first) * batches / (last - first + 1))
-    with state_partitions(spark, task_count(spark, n_rows)):
+    with setting(spark, "spark.sql.shuffle.partitions", task_count(spark, n_rows)):
         for batch in range(batches):
             rows.where(batch_of_row == batch).write.mode("append").parquet(f"{folder}/landing")
             drain(spark, job, f"{folder}/landing")
     return job.result()
 
 
-def stream_monthly_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_monthly_bars(spark: SparkSession, source: Source) -> DataFrame:
     """Running monthly bars from the quote stream, corrected however late a quote comes."""
-    return replay(Tables(spark, data_dir).quotes, "received_at", partial(RunningBars, spark))
+    return replay(Tables(spark, source).quotes, "received_at", partial(RunningBars, spark))
 
 
-def stream_closed_month_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_closed_month_bars(spark: SparkSession, source: Source) -> DataFrame:
     """Each monthly bar once, when its month closes after five days' grace."""
-    return replay(Tables(spark, data_dir).quotes, "received_at", partial(ClosedMonthBars, spark))
+    return replay(Tables(spark, source).quotes, "received_at", partial(ClosedMonthBars, spark))
 
 
-def stream_history_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_history_upsert(spark: SparkSession, source: Source) -> DataFrame:
     """The price history after the stream of delivered bars has been applied to it."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, source)
     return _replay_deliveries(tables, partial(deliveries.LiveHistory, tables.prices))
 
 
-def stream_bar_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_bar_enrichment(spark: SparkSession, source: Source) -> DataFrame:
     """Each arriving bar once, with its product, calendar counts and last month's indicators."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, source)
 
     def make_job(folder: str) -> StreamJob:
-        spine = IndicatorSpine.of_all_months(spark, tables.indicators)
+        spine = IndicatorSpine.of_all_months(spark, tables.indicators, tables.indicator_names)
         return deliveries.enrichment(tables.series_spec, tables.holidays, spine, folder)
 
     return _replay_deliveries(tables, make_job)
 
 
-def stream_latest_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_latest_features(spark: SparkSession, source: Source) -> DataFrame:
     """Every series' latest lag and rolling features, kept current as bars stream in."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, source)
     return _replay_deliveries(tables, partial(deliveries.live_features, tables.prices))
 
 
 def stream_stored_model_forecasts(
-    spark: SparkSession, data_dir: str, reference_date: Day = date(2025, 10, 1)
+    spark: SparkSession, source: Source, reference_date: Day = date(2025, 10, 1)
 ) -> DataFrame:
     """Forecasts from saved models, refreshed for a series whenever a bar for it arrives."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, source)
 
     def make_job(folder: str) -> StreamJob:
-        inputs = load_inputs(spark, data_dir, reference_date)
+        inputs = load_inputs(spark, source, reference_date)
         return deliveries.live_forecasts(inputs, tables.stored_models, folder)
 
     return _replay_deliveries(tables, make_job)
 
 
-def stream_band_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_band_breaches(spark: SparkSession, source: Source) -> DataFrame:
     """An alert for every arriving price outside a band that was published for its month."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, source)
     return _replay_deliveries(tables, partial(deliveries.breach_alerts, tables.forecast_archive))
 
 

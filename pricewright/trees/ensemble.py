@@ -83,7 +83,7 @@ class Trees(NamedTuple):
 class Ensemble(NamedTuple):
     """Forests or boosted models that share their rules. ``trees.roots`` is members by trees.
 
-    Member 0 is the model itself; further members are its refits on resamples or on other folds.
+    A model itself is one member; its refits on resamples, or without each fold, are several.
     """
 
     learner: str

@@ -1,81 +1,158 @@
-"""Split search over every distinct value, for results that must not depend on binning."""
+"""Split search over every threshold in a node, by running sums along presorted columns.
+
+Columns are sorted once. Their lists are divided stably along with the nodes, so they stay sorted
+within each node (Shafer et al., "SPRINT: A Scalable Parallel Classifier for Data Mining", 1996).
+Several trees are searched at once: entry ``t * len(x) + r`` stands for row ``r`` in tree ``t``.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 
-from pricewright.trees.ensemble import LEAF, Rules
-from pricewright.trees.sampling import Sample
+from pricewright.trees.ensemble import Rules
 
 MIN_GAIN = 1e-6
 TIE_TOLERANCE = 1e-9
-_VALUES_PER_SCAN = 50_000
 
+_VALUES_PER_SCAN = 24_000
+# A list item holds an entry in its low half and, as a float, its value's rank in the high half.
+_ENTRY_BITS = (1 << 32) - 1
+
+
+class SortedColumns(NamedTuple):
+    """The columns of ``x`` that vary, each as a list of entries by node and then by value.
+
+    A ``feature`` with missing values has two lists, with them first (``missing_left``) and last.
+    ``scans`` holds the lists as rows of matrices that are small enough to stay in the cache.
+    """
+
+    x: np.ndarray
+    feature: np.ndarray
+    missing_left: np.ndarray
+    scans: list[np.ndarray]
+
+    @classmethod
+    def of(cls, x: np.ndarray) -> SortedColumns:
+        """The lists of one tree's root."""
+        varies = np.fmin.reduce(x) < np.fmax.reduce(x)
+        feature, is_twin = np.column_stack([varies, varies & np.isnan(x).any(axis=0)]).nonzero()
+        columns = x.T[feature]
+        placed = np.where(np.isnan(columns), np.where(is_twin, np.inf, -np.inf)[:, None], columns)
+        rows = np.argsort(placed, axis=1, kind="stable")
+        values = np.take_along_axis(columns, rows, axis=1)
+        ranks = (np.diff(values, prepend=np.nan) > 0).cumsum(axis=1)
+        ranks = np.where(np.isnan(values), np.nan, ranks).astype(np.float32)
+        items = ranks.view(np.int32).astype(np.int64) << 32 | rows
+        return cls(x, feature, is_twin == 0, [items] if items.size else [])
+
+    def repeated(self, n_trees: int) -> SortedColumns:
+        """The lists of the roots of ``n_trees`` trees, from those of one."""
+        firsts = np.arange(n_trees)[:, None] * len(self.x)
+        step = max(1, _VALUES_PER_SCAN // (n_trees * len(self.x)))
+        parts = (items[at : at + step] for items in self.scans for at in range(0, len(items), step))
+        return self._replace(scans=[(own[:, None] + firsts).reshape(len(own), -1) for own in parts])
+
+    def divided(self, side: np.ndarray, n_sides: int) -> SortedColumns:
+        """The entries of ``side`` 1, then those of side 2 if there are two. Others drop out."""
+
+        def divide(items: np.ndarray) -> np.ndarray:
+            sides = side.take(items & _ENTRY_BITS).ravel()
+            places = [(sides == k + 1).nonzero()[0].reshape(len(items), -1) for k in range(n_sides)]
+            return items.take(np.concatenate(places, axis=1))
 
-class ExactSearch:
-    """Exact greedy splits of one tree over all rows of ``x``, each counted once.
+        return self._replace(scans=[divide(items) for items in self.scans])
 
-    A threshold lies midway between adjacent distinct values in the node, and missing values go
-    all left or all right. Ties go to the earlier feature, the lower threshold, then missing left.
+    def best_splits(
+        self, node: np.ndarray, weight: np.ndarray, target: np.ndarray, penalty: float
+    ) -> tuple[np.ndarray, Rules]:
+        """The nodes, rising, that gain from a split, and their rules. Arguments are by entry.
+
+        Rows with the weighted target sum G and weight n score ``G * G / (n + penalty)``. A threshold
+        lies midway between adjacent distinct values in the node, and missing values go all left or
+        all right. Ties go to the earlier feature, the lower threshold, then missing left.
+        """
+        if not self.scans:
+            return self.feature, Rules(self.feature, np.empty(0), self.missing_left)
+        listed = self.scans[0][0] & _ENTRY_BITS
+        nodes = _Nodes.of(node[listed], weight[listed], target[listed], penalty)
+        steps = np.empty(len(node), complex)
+        steps[listed] = nodes.steps
+        scores = np.empty((len(self.feature), len(listed)))
+        firsts = range(0, len(scores), len(self.scans[0]))
+        for first, items in zip(firsts, self.scans):
+            nodes.score_cuts(items, steps, scores[first : first + len(items)])
+
+        best_at = scores.max(axis=0)
+        needed = nodes.winning_scores(np.maximum.reduceat(best_at, nodes.starts))
+        (place,) = (best_at >= needed).nonzero()
+        column = (scores[:, place] >= needed[place]).argmax(axis=0)
+        feature, owner = self.feature[column], node[listed[place]]
+        around = np.concatenate([items.take([place, place + 1], axis=1) for items in self.scans])
+        rows = (around[column, :, np.arange(len(place))] & _ENTRY_BITS) % len(self.x)
+        low, high = self.x[rows.T, feature]
+        threshold = (low + high) / 2
+        rules = feature, np.where(threshold < high, threshold, low), self.missing_left[column]
+        ranking = np.lexsort([column, low, feature, owner])
+        winners = ranking[_run_starts(owner[ranking])]
+        return owner[winners], Rules(*(part[winners] for part in rules))
+
+
+class _Nodes(NamedTuple):
+    """The nodes of one level, in the order in which every list holds them.
+
+    With ``a`` and ``b`` the weights of the two sides plus the penalty, a split gains ``D * D * (a +
+    b) / (a * b)`` less a ``toll`` per node, where ``D`` is the left sum less ``a`` times the node's
+    mean. ``D`` and ``a`` are the real and imaginary part of one running sum over the entries'
+    ``steps``, which ``restarts`` at each node. ``D`` is in units of the node's ``scale``, so that no
+    node drowns in the rounding error of another.
     """
 
-    def __init__(self, x: np.ndarray):
-        self.x, self.n_cells = x, len(x)
-        self.rules = Rules.numbered_from_one([], [], [])
-        self._order = np.argsort(x.T, axis=1, kind="stable")
-        self._sorted = np.take_along_axis(x.T, self._order, axis=1)
-
-    def send_left(self, rows: np.ndarray, rule: np.ndarray) -> np.ndarray:
-        return self.rules.send_left(self.x, rows, rule)
-
-    def best_rules(
-        self, sample: Sample, cover: np.ndarray, total: np.ndarray, penalty: float
-    ) -> np.ndarray:
-        targets, node_of_row = np.zeros(len(self.x)), np.full(len(self.x), -1)
-        targets[sample.row], node_of_row[sample.row] = sample.target, sample.node
-        best = np.full(len(cover), LEAF)
-        for node in np.flatnonzero(cover > 1):
-            contenders = list(self._contenders(node_of_row == node, targets, total[node], penalty))
-            top = max((gain for gain, _ in contenders), default=0.0)
-            if top > MIN_GAIN:
-                tied = (split for gain, split in contenders if gain >= top * (1 - TIE_TOLERANCE))
-                feature, threshold, missing_right = min(tied)
-                best[node] = len(self.rules.feature)
-                rule = (feature, threshold, not missing_right)
-                self.rules = Rules(*map(np.append, self.rules, rule))
-        return best
-
-    def _contenders(
-        self, inside: np.ndarray, targets: np.ndarray, total: float, penalty: float
-    ) -> Iterator[tuple[float, tuple[int, float, bool]]]:
-        """The best splits of a node with their gains, scanning a few features at a time."""
-        step = max(1, _VALUES_PER_SCAN // len(self.x))
-        for first in range(0, self.x.shape[1], step):
-            order = self._order[first : first + step]
-            here = np.flatnonzero(inside.take(order)).reshape(len(order), -1)
-            values = self._sorted[first : first + step].take(here)
-            gains = _gains(values, targets.take(order.take(here)), total, penalty)
-            if (top := gains.max()) > 0:
-                tied = np.flatnonzero(gains >= top * (1 - TIE_TOLERANCE))
-                for side, feature, place in zip(*np.unravel_index(tied, gains.shape)):
-                    threshold = (values[feature, place] + values[feature, place + 1]) / 2
-                    yield gains[side, feature, place], (first + feature, threshold, side == 1)
-
-
-def _gains(values: np.ndarray, targets: np.ndarray, total: float, penalty: float) -> np.ndarray:
-    """The gain of a cut after each sorted value: by side of the missing ones, feature and place."""
-    n_rows, missing = values.shape[1], np.isnan(values)
-    sums, counts = targets[:, :-1].cumsum(axis=1), np.arange(1.0, n_rows)
-    with_missing = (
-        sums + (targets * missing).sum(axis=1, keepdims=True),
-        np.minimum(counts + missing.sum(axis=1, keepdims=True), n_rows - 1),
-    )
-    gains = np.empty((2, *sums.shape))
-    for gain, (left, size) in zip(gains, (with_missing, (sums, counts))):
-        np.divide(np.square(left), size + penalty, out=gain)
-        gain += np.square(total - left) / (n_rows + penalty - size)
-    gains -= total**2 / (n_rows + penalty)
-    gains *= values[:, :-1] < values[:, 1:]
-    return gains
+    starts: np.ndarray
+    sizes: np.ndarray
+    steps: np.ndarray
+    restarts: np.ndarray
+    both_sides: np.ndarray
+    scale: np.ndarray
+    toll: np.ndarray
+
+    @classmethod
+    def of(cls, node: np.ndarray, weight: np.ndarray, target: np.ndarray, penalty: float) -> _Nodes:
+        starts = _run_starts(node)
+        sizes = np.append(starts[1:], len(node)) - starts
+        cover, total = np.add.reduceat(weight, starts), np.add.reduceat(weight * target, starts)
+        mean = total / (cover + 2 * penalty)
+        deviation = weight * (target - mean.repeat(sizes))
+        scale = np.add.reduceat(np.abs(deviation), starts) + penalty * np.abs(mean) + 1e-100
+        steps = deviation / scale.repeat(sizes) + 1j * weight
+        restarts = penalty * (1j - mean / scale)
+        restarts[1:] -= (restarts + np.add.reduceat(steps, starts))[:-1]
+        both_sides = (cover + 2 * penalty).repeat(sizes)
+        both_sides[starts + sizes - 1] = np.inf
+        toll = total * mean * penalty / (cover + penalty)
+        return cls(starts, sizes, steps, restarts, both_sides, scale, toll)
+
+    def score_cuts(self, items: np.ndarray, steps: np.ndarray, scores: np.ndarray) -> None:
+        """Write ``D * D / (a * b)`` for a cut after each item, or 0 where no threshold lies."""
+        sums = steps.take(items & _ENTRY_BITS)
+        sums[:, self.starts] += self.restarts
+        sums.cumsum(axis=1, out=sums)
+        np.subtract(self.both_sides, sums.imag, out=scores)
+        scores *= sums.imag
+        np.divide(np.square(sums.real), scores, out=scores)
+        ranks = items.view(np.float32).ravel()[1::2]
+        scores.ravel()[:-1] *= ranks[:-1] < ranks[1:]
+
+    def winning_scores(self, best: np.ndarray) -> np.ndarray:
+        """By list place, the least score that ties with its node's ``best``, if that is worth it."""
+        gain_per_score = np.where(self.sizes > 1, self.both_sides[self.starts], 1) * self.scale**2
+        gain = best * gain_per_score - self.toll
+        tied = best - TIE_TOLERANCE * gain / gain_per_score
+        return np.where(gain > MIN_GAIN, tied, np.inf).repeat(self.sizes)
+
+
+def _run_starts(values: np.ndarray) -> np.ndarray:
+    differs = np.ones(len(values), bool)
+    differs[1:] = values[1:] != values[:-1]
+    return differs.nonzero()[0]

@@ -6,15 +6,18 @@ Scalable Tree Boosting System" (2016), whose leaf penalty shrinks small leaves.
 
 from __future__ import annotations
 
-from typing import NamedTuple, Protocol
+import math
+from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
 
 from pricewright.trees.ensemble import BOOSTED, FOREST, LEAF, Ensemble, Rules, Trees
-from pricewright.trees.sampling import Sample, bagged, subsampled
+from pricewright.trees.exact_search import SortedColumns
+from pricewright.trees.sampling import Purpose, resamples, uniform
 
-# Trees are grown together while their arrays stay about this small.
-_ELEMENTS_PER_PASS = 500_000
+# Trees are grown together while their sorted lists stay about this small.
+_ELEMENTS_PER_PASS = 400_000
 
 
 class Learner(NamedTuple):
@@ -28,94 +31,112 @@ class Learner(NamedTuple):
 
     @property
     def penalty(self) -> float:
-        return 1.0 if self.kind == BOOSTED else 0.0
-
-
-class Search(Protocol):
-    """A way of choosing splits over one set of training rows."""
-
-    rules: Rules
-    n_cells: int
-
-    def best_rules(
-        self, sample: Sample, cover: np.ndarray, total: np.ndarray, penalty: float
-    ) -> np.ndarray: ...
-
-    def send_left(self, rows: np.ndarray, rule: np.ndarray) -> np.ndarray: ...
-
-
-def grow(
-    search: Search, sample: Sample, n_trees: int, learner: Learner
-) -> tuple[Trees, np.ndarray]:
-    """One tree per ``sample.node``, and the leaf value that each entry of the sample reaches."""
-    levels, penalty = [], learner.penalty
-    entries, reached = np.arange(len(sample.row)), np.empty(len(sample.row))
-    cover = np.bincount(sample.node, sample.weight, n_trees)
-    while width := len(cover):
-        total = np.bincount(sample.node, sample.weight * sample.target, width)
-        value = total / (cover + penalty)
-        if len(levels) == learner.max_depth:
-            levels.append((np.full(width, LEAF), value, cover))
-            reached[entries] = value[sample.node]
-            break
-        rule = search.best_rules(sample, cover, total, penalty)
-        child = 2 * sample.node + ~search.send_left(sample.row, rule[sample.node])
-        child_cover = np.bincount(child, sample.weight, 2 * width)
-        splits = child_cover[::2] * child_cover[1::2] > 0
-        levels.append((np.where(splits, rule, LEAF), value, cover))
-        sample, cover = sample._replace(node=child), child_cover
-        if not splits.all():
-            reached[entries] = value.repeat(2)[child]
-            exists = splits.repeat(2)
-            (going_on,) = exists[child].nonzero()
-            sample = sample._replace(node=(exists.cumsum() - 1)[child]).take(going_on)
-            entries, cover = entries[going_on], cover[exists]
-    return Trees.from_levels(levels), reached
+        return leaf_penalty(self.kind)
+
+
+def leaf_penalty(kind: str) -> float:
+    """What a learner of this ``kind`` adds to a leaf's row count before it takes the mean."""
+    if kind not in (FOREST, BOOSTED):
+        raise ValueError(f"unknown learner {kind!r}")
+    return 1.0 if kind == BOOSTED else 0.0
 
 
 def fit(
-    search: Search,
-    labels: np.ndarray,
-    copies: np.ndarray,
-    learner: Learner,
-    tree_nos: range | None = None,
+    x: np.ndarray, labels: np.ndarray, members: Sequence[np.ndarray], learner: Learner
 ) -> Ensemble:
-    """One model per row of ``copies``. A forest may be limited to some of its ``tree_nos``."""
-    widest_level = min(2 ** min(learner.max_depth - 1, 30), len(labels))
-    per_pass = max(1, _ELEMENTS_PER_PASS // max(len(labels) * 8, widest_level * search.n_cells))
+    """One model for each list of row numbers in ``members``, which other rows do not affect.
+
+    Boosting keeps each listed row with probability ``subsample``; a tree left with none keeps all.
+    """
+    grower = _Grower(SortedColumns.of(x), labels, learner)
     if learner.kind == FOREST:
-        tree_nos = tree_nos or range(learner.n_estimators)
-        base = np.zeros(len(copies))
-        passes = [tree_nos[at : at + per_pass] for at in range(0, len(tree_nos), per_pass)]
-        parts = [_bag(search, labels, member, learner, passes) for member in copies]
-    elif learner.kind == BOOSTED:
-        means = (copies * labels).sum(axis=1) / copies.sum(axis=1)
-        base = means.clip(labels.min(), labels.max())
-        batches = (slice(at, at + per_pass) for at in range(0, len(copies), per_pass))
-        parts = [_boost(search, labels, copies[b], base[b], learner) for b in batches]
+        base, parts = np.zeros(len(members)), [grower.bag(rows) for rows in members]
     else:
-        raise ValueError(f"unknown learner {learner.kind!r}")
-    return Ensemble(learner.kind, base, Trees.joined(parts), search.rules)
-
-
-def _bag(
-    search: Search, labels: np.ndarray, copies: np.ndarray, learner: Learner, passes: list[range]
-) -> Trees:
-    grown = (grow(search, bagged(labels, copies, some), len(some), learner) for some in passes)
-    trees = Trees.joined([trees for trees, _ in grown])
-    value = trees.value.clip(labels.min(), labels.max())
-    return trees._replace(roots=trees.roots[None, :], value=value)
-
-
-def _boost(
-    search: Search, labels: np.ndarray, copies: np.ndarray, base: np.ndarray, learner: Learner
-) -> Trees:
-    member, row = np.nonzero(copies)
-    sample = Sample(row, member, copies[member, row].astype(float), labels[row] - base[member])
-    added, rate = [], learner.learning_rate
-    for tree_no in range(learner.n_estimators):
-        drawn = subsampled(sample, learner.subsample, tree_no)
-        trees, reached = grow(search, drawn, len(copies), learner)
-        sample = sample._replace(target=sample.target - rate * reached)
-        added.append(trees._replace(roots=trees.roots[:, None], value=rate * trees.value))
-    return Trees.joined(added, axis=1)
+        base = np.array([_mean(labels[rows]) for rows in members])
+        parts = [grower.boost(members[some], base[some]) for some in grower.passes(len(members))]
+    rules = Rules(*map(np.concatenate, zip(*grower.rules)))
+    return Ensemble(learner.kind, base, Trees.joined(parts), rules)
+
+
+def _mean(values: np.ndarray) -> float:
+    """The mean, kept from rounding away from values that are all equal."""
+    return min(max(values.mean(), values.min()), values.max())
+
+
+class _Grower:
+    """Grows trees over one matrix, and gathers the ``rules`` to which they refer by number."""
+
+    def __init__(self, columns: SortedColumns, labels: np.ndarray, learner: Learner):
+        self.columns, self.labels, self.learner = columns, labels, learner
+        self.rules, self._n_rules = [Rules.numbered_from_one([], [], [])], 1
+
+    def passes(self, n_trees: int) -> list[slice]:
+        """Runs of about equal length, into which ``n_trees`` are cut to be grown together."""
+        elements = n_trees * len(self.labels) * max(len(self.columns.feature), 1)
+        step = math.ceil(n_trees / math.ceil(elements / _ELEMENTS_PER_PASS))
+        return [slice(at, at + step) for at in range(0, n_trees, step)]
+
+    def bag(self, rows: np.ndarray) -> Trees:
+        parts, tree_nos = [], range(self.learner.n_estimators)
+        for some in self.passes(len(tree_nos)):
+            drawn = resamples(rows, Purpose.BAGGING, tree_nos[some])
+            targets = np.tile(self.labels, len(drawn))
+            weight = np.bincount(self._entries(drawn), minlength=len(targets))
+            parts.append(self._grow(self.columns.repeated(len(drawn)), weight, targets)[0])
+        trees = Trees.joined(parts)
+        value = trees.value.clip(self.labels[rows].min(), self.labels[rows].max())
+        return trees._replace(roots=trees.roots[None, :], value=value)
+
+    def boost(self, members: Sequence[np.ndarray], base: np.ndarray) -> Trees:
+        columns, entries = self.columns.repeated(len(members)), self._entries(members)
+        places = np.concatenate([np.arange(len(rows)) for rows in members])
+        member_no = entries // len(self.labels)
+        residuals, added = (self.labels - base[:, None]).ravel(), []
+        _, n_trees, _, rate, share = self.learner
+        for tree_no in range(n_trees):
+            (draws,) = uniform(Purpose.SUBSAMPLING, [tree_no], np.arange(places.max() + 1))
+            is_kept = (draws < share)[places]
+            is_kept |= (np.bincount(member_no, is_kept) == 0)[member_no]
+            weight = np.bincount(entries, is_kept, len(residuals))
+            trees, reached = self._grow(columns, weight, residuals)
+            residuals = residuals - rate * reached
+            added.append(trees._replace(roots=trees.roots[:, None], value=rate * trees.value))
+        return Trees.joined(added, axis=1)
+
+    def _entries(self, rows_by_tree: Sequence[np.ndarray]) -> np.ndarray:
+        return np.concatenate([rows + k * len(self.labels) for k, rows in enumerate(rows_by_tree)])
+
+    def _grow(
+        self, columns: SortedColumns, weight: np.ndarray, target: np.ndarray
+    ) -> tuple[Trees, np.ndarray]:
+        """One tree per root in ``columns``, and the leaf value that each entry reaches.
+
+        Entries without weight take no part in the search, but go down the trees with the others.
+        """
+        penalty, weighted = self.learner.penalty, weight * target
+        entries = np.arange(len(weight))
+        node, row = np.divmod(entries, len(self.labels))
+        levels, reached = [], np.empty(len(weight))
+        side, n_sides = (weight > 0).view(np.int8), 1
+        while len(entries):
+            own = node[entries]
+            cover = np.bincount(own, weight[entries])
+            value = np.bincount(own, weighted[entries]) / (cover + penalty)
+            rule, reached[entries] = np.full(len(cover), LEAF), value[own]
+            levels.append((rule, value, cover))
+            if len(levels) > self.learner.max_depth:
+                break
+            if n_sides > 1 or not side.all():
+                columns = columns.divided(side, n_sides)
+            parents, rules = columns.best_splits(node, weight, target, penalty)
+            rule[parents] = self._n_rules + np.arange(len(parents))
+            split_no = rule[own] - self._n_rules
+            self.rules.append(rules)
+            self._n_rules += len(parents)
+
+            entries, split_no = entries[split_no >= 0], split_no[split_no >= 0]
+            goes_right = ~rules.send_left(columns.x, row[entries], split_no)
+            node[entries] = 2 * split_no + goes_right
+            side, n_sides = np.zeros(len(weight), np.int8), 2
+            side[entries] = 1 + goes_right
+        return Trees.from_levels(levels), reached

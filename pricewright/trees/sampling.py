@@ -1,15 +1,35 @@
-"""Which rows each tree sees. Draws follow from the seed, so any task can repeat any of them."""
+"""Which rows each tree sees.
+
+Every random number is the hash of its purpose, its stream and its place in the stream. So any task
+can repeat any of them, and NumPy and Spark SQL draw the very same ones.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from enum import IntEnum
 from typing import NamedTuple
 
 import numpy as np
 
+# The seed of Spark's xxhash64, and the five primes of that hash function.
 SEED = 42
-_RESAMPLING, _BAGGING, _SUBSAMPLING = range(3)
-_STREAM_SPACING = 3**40
+_PRIMES = (
+    0x9E3779B185EBCA87,
+    0xC2B2AE3D27D4EB4F,
+    0x165667B19E3779F9,
+    0x85EBCA77C2B2AE63,
+    0x27D4EB2F165667C5,
+)
+_STREAM_SHIFT, _PURPOSE_SHIFT = 40, 60
+
+
+class Purpose(IntEnum):
+    """What a stream of random numbers decides."""
+
+    RESAMPLING = 0
+    BAGGING = 1
+    SUBSAMPLING = 2
 
 
 class Member(NamedTuple):
@@ -18,69 +38,38 @@ class Member(NamedTuple):
     resample: int = 0
     fold: int = 0
 
+    def rows(self, folds: np.ndarray) -> np.ndarray:
+        """Its rows in the order drawn, given the fold that each row lies in."""
+        pool = np.flatnonzero(folds != self.fold)
+        return resamples(pool, Purpose.RESAMPLING, [self.resample])[0] if self.resample else pool
+
+
+def resamples(rows: np.ndarray, purpose: Purpose, streams: Sequence[int]) -> np.ndarray:
+    """For each stream, as many of the ``rows`` as there are, drawn with replacement."""
+    draws = uniform(purpose, streams, np.arange(len(rows)))
+    return rows[(draws * len(rows)).astype(np.intp)]
+
+
+def uniform(purpose: Purpose, streams: Sequence[int], places: np.ndarray) -> np.ndarray:
+    """Numbers from 0 to below 1, by stream and place. A place is any 64-bit number."""
+    starts = (purpose << _PURPOSE_SHIFT) + (np.array(streams, np.int64) << _STREAM_SHIFT)
+    hashes = _xxhash64((starts[:, None] ^ places).view(np.uint64))
+    return (hashes >> 11).view(np.int64) * 2.0**-53
+
+
+def uniform_sql(purpose: Purpose, stream: str, place: str) -> str:
+    """:func:`uniform` as an SQL expression."""
+    start = f"({purpose << _PURPOSE_SHIFT}L + shiftleft(bigint({stream}), {_STREAM_SHIFT}))"
+    return f"(shiftrightunsigned(xxhash64({start} ^ bigint({place})), 11) / {2**53}D)"
+
+
+def _xxhash64(values: np.ndarray) -> np.ndarray:
+    def rotated(bits: np.ndarray, by: int) -> np.ndarray:
+        return bits << by | bits >> (64 - by)
 
-class Sample(NamedTuple):
-    """The rows of several trees together: one entry per tree and row that it holds."""
-
-    row: np.ndarray
-    node: np.ndarray
-    weight: np.ndarray
-    target: np.ndarray
-
-    def take(self, entries: np.ndarray) -> Sample:
-        return Sample(*(column[entries] for column in self))
-
-
-def count_copies(members: Sequence[Member], folds: np.ndarray, block: int = 0) -> np.ndarray:
-    """How often each member sees each row of a ``block``, given the fold that each row lies in."""
-    resample, left_out = np.array(members).T
-    copies = (folds != left_out[:, None]).astype(np.intp)
-    copies[resample > 0] = _resamples(len(folds), _RESAMPLING, block, resample[resample > 0])
-    return copies
-
-
-def bagged(
-    labels: np.ndarray, copies: np.ndarray, tree_nos: Sequence[int], block: int = 0
-) -> Sample:
-    """For each of a forest's ``tree_nos``, a same-size resample of the rows that have copies."""
-    pool = np.flatnonzero(copies)
-    draws = _resamples(len(pool), _BAGGING, block, tree_nos)
-    tree, place = np.nonzero(draws)
-    return Sample(pool[place], tree, draws[tree, place].astype(float), labels[pool[place]])
-
-
-def subsampled(sample: Sample, share: float, tree_no: int, block: int = 0) -> Sample:
-    """Keep each copy of a row with probability ``share``. A tree left with none keeps all.
-
-    Every tree uses the same draws for its first, second, ... copy, so what it keeps does not
-    depend on the other trees in the sample. The entries must be ordered by tree.
-    """
-    if share >= 1:
-        return sample
-    copies = sample.weight.astype(np.intp)
-    sizes = np.bincount(sample.node, sample.weight).astype(np.intp)
-    draws = _uniform(int(sizes.max(initial=0)), _SUBSAMPLING, block, [tree_no])
-    kept_among_first = np.concatenate([[0.0], (draws < share).cumsum()])
-    last_copy = copies.cumsum() - (sizes.cumsum() - sizes)[sample.node]
-    kept = kept_among_first[last_copy] - kept_among_first[last_copy - copies]
-    has_rows = kept_among_first[sizes] > 0
-    return sample._replace(weight=np.where(has_rows[sample.node], kept, sample.weight))
-
-
-def _resamples(size: int, purpose: int, block: int, numbers: Sequence[int]) -> np.ndarray:
-    """How often each of ``size`` rows is drawn, in each of the numbered same-size resamples."""
-    drawn = (_uniform(size, purpose, block, numbers) * size).astype(np.intp)
-    drawn += np.arange(len(numbers))[:, None] * size
-    return np.bincount(drawn.ravel(), minlength=drawn.size).reshape(drawn.shape)
-
-
-def _uniform(size: int, purpose: int, block: int, numbers: Sequence[int]) -> np.ndarray:
-    """The first ``size`` draws of each numbered stream."""
-    random, position = np.random.default_rng([SEED, purpose, block]), 0
-    draws = np.empty((len(numbers), size))
-    for number, stream in zip(numbers, draws):
-        start = int(number) * _STREAM_SPACING
-        random.bit_generator.advance(start - position)
-        random.random(out=stream)
-        position = start + size
-    return draws
+    first, second, third, fourth, fifth = _PRIMES
+    hashes = rotated(values * second, 31) * first ^ (SEED + fifth + values.itemsize)
+    hashes = rotated(hashes, 27) * first + fourth
+    hashes = (hashes ^ hashes >> 33) * second
+    hashes = (hashes ^ hashes >> 29) * third
+    return hashes ^ hashes >> 32

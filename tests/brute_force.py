@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from itertools import combinations
 
 import numpy as np
@@ -59,6 +59,14 @@ def split_gain(targets: np.ndarray, left: np.ndarray, penalty: float) -> float:
     return score(targets[left]) + score(targets[~left]) - score(targets)
 
 
+def all_splits(x: np.ndarray, targets: np.ndarray, penalty: float) -> Iterator[float]:
+    """The gain of every threshold of every feature, with missing values on either side."""
+    for column in x.T:
+        for value in np.unique(column[~np.isnan(column)])[:-1]:
+            yield split_gain(targets, column <= value, penalty)
+            yield split_gain(targets, ~(column > value), penalty)
+
+
 def boost_exactly(
     x: np.ndarray, labels: np.ndarray, is_train: np.ndarray, n_trees: int, depth: int, rate: float
 ) -> Sequence[np.ndarray]:

@@ -11,6 +11,7 @@ from tests.comparing import assert_same_rows, run_sql
 
 MODULES = (
     "plans.intake",
+    "plans.screening",
     "plans.bar_features",
     "plans.indicators",
     "plans.model_features",
@@ -46,7 +47,7 @@ def check(spark, name: str, data_dir: str) -> None:
 
 
 def test_all_restatements_are_found():
-    assert len(JOBS) == 51
+    assert len(JOBS) == 53
 
 
 @pytest.mark.parametrize("name", JOBS)
@@ -65,6 +66,8 @@ def test_sample_tables(spark, small_dir, name):
         "lagged_bar_ranges",
         "shifted_rolling_stats",
         "season_anchors",
+        "price_spike_screen",
+        "season_settings",
         "indicator_lag_correlation",
         "panel_features",
         "scoring_features",

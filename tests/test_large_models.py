@@ -1,36 +1,27 @@
-"""Models with more rows than one group may hold, and models pooled over all series."""
+"""Models with more rows than one group may hold are the same models."""
 
 from __future__ import annotations
 
+import random
 from dataclasses import replace
 from functools import partial
 
 import numpy as np
-import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from pricewright.models import forecasting, levelwise, pooled, tuning
+from pricewright.functions.dates import month_starts
+from pricewright.models import forecasting, tuning
 from pricewright.models.loss_curve import loss_curves
 from pricewright.operators.features import feature_rows
-from pricewright.operators.history import ordered_bars
-from pricewright.operators.panel import PRICE_FEATURES
-from pricewright.plans import pooled as pooled_jobs
 from pricewright.plans import publishing, training
-from pricewright.plans.inputs import REFERENCE_DATE, load_inputs, load_panel
-from pricewright.plans.tuning import learner_comparison
-from pricewright.runtime import BINNED_ROWS, EXACT_ROWS, GROUP_ROWS, SERIES_ROWS
-from pricewright.sources.tables import Tables
-from pricewright.trees import binned_search
-from pricewright.trees.growing import Learner
-from pricewright.trees.sampling import Member
+from pricewright.plans.inputs import REFERENCE_DATE, load_inputs
+from pricewright.plans.tuning import CONTESTANTS, learner_comparison
+from pricewright.runtime import GROUP_ROWS, SERIES_ROWS
+from pricewright.sources.tables import Configuration, OwnFiles, Tables
+from pricewright.trees.sampling import Purpose, uniform, uniform_sql
 from tests.comparing import assert_same_rows
-
-
-@pytest.fixture(autouse=True)
-def double_precision(monkeypatch):
-    """The small nodes here stand for large ones, which are searched in double precision."""
-    monkeypatch.setattr(binned_search, "_SINGLE_PRECISION_ROWS", 0)
+from tests.odd_tables import bar, model, odd_tables, series, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -38,42 +29,31 @@ def inputs(spark, odd_dir):
     return load_inputs(spark, odd_dir, REFERENCE_DATE)
 
 
-@pytest.fixture(scope="module")
-def data(spark, odd_dir):
-    return pooled.PooledData.prepare(load_panel(spark, odd_dir, REFERENCE_DATE, [1, 3]))
+@pytest.mark.parametrize("purpose", Purpose)
+def test_spark_and_numpy_draw_the_same_numbers(spark, purpose):
+    drawn = spark.range(-5, 50).selectExpr(uniform_sql(purpose, "360", "id")).collect()
+    assert [value for (value,) in drawn] == list(uniform(purpose, [360], np.arange(-5, 50))[0])
 
 
-def assert_same_trees(first, second) -> None:
-    x = np.random.default_rng(0).normal(1, [0.1] * 7 + [12] * 57, size=(300, 64))
-    np.testing.assert_allclose(first.ensemble.base, second.ensemble.base)
-    np.testing.assert_allclose(first.ensemble.leaves(x), second.ensemble.leaves(x), atol=1e-12)
+def test_a_series_of_over_20000_rows_gets_the_same_trees_either_way(spark, set_limit, tmp_path):
+    rng, months = random.Random(0), month_starts("2019-01-01", "2024-11-01")
+    tables = odd_tables() | {
+        "price_history": [bar("flood", dt, rng.gauss(100 + dt.month, 3)) for dt in months * 300],
+        "series_spec": [series("flood", "boosted")],
+        "horizon_spec": [model("flood", 1, n_estimators=2, max_depth=2, subsample=0.7)],
+    }
+    own = Tables(spark, write_tables(tmp_path, tables))
+    config = Configuration.read(spark, own.folder, indicator_names=["stat056", "rainfall"])
+    flooded = load_inputs(spark, OwnFiles(own.price_path, own.indicator_paths, config), "2024-12-01")
 
+    def nodes():
+        trained = forecasting.train_models(feature_rows(flooded), flooded.models, flooded.month)
+        return trained.selectExpr("n_train", "base_value", "inline(nodes)").toArrow()
 
-@pytest.mark.parametrize(
-    ("learner", "members"),
-    [
-        (Learner("forest", 9, 5), [Member(fold=1), Member(fold=4)]),
-        (Learner("boosted", 4, 2, 0.3, 0.7), [Member(), Member(resample=1), Member(resample=2)]),
-    ],
-)
-def test_growing_by_level_gives_the_trees_that_one_task_grows(data, monkeypatch, learner, members):
-    monkeypatch.setattr(levelwise, "_TREES_BETWEEN_CHECKPOINTS", 1)
-    monkeypatch.setattr(levelwise, "_TOTALS_PER_PASS", 40_000)
-    binned = data.binned(1, pooled.month_blocks(data.train_rows(1)))
-    by_level = replace(binned, n_blocks=2)
-    assert_same_trees(binned.fit(learner, members), by_level.fit(learner, members))
-
-
-def test_totals_of_many_blocks_add_up(data, set_limit, monkeypatch):
-    learner = Learner("boosted", 2, 3)
-    in_one_block = data.binned(1).fit(learner)
-    set_limit(BINNED_ROWS, 300)
-    monkeypatch.setattr(levelwise, "_SOURCES_PER_GROUP", 3)
-    spread_out = data.binned(1)
-    assert spread_out.n_blocks > 8
-    assert_same_trees(in_one_block, spread_out.fit(learner))
-    forest = spread_out.fit(Learner("forest", 3, 2)).ensemble.trees
-    assert (forest.cover[forest.roots] == data.n_train[1]).all()
+    in_one_task = nodes()
+    assert in_one_task["n_train"][0].as_py() > 20_000 and len(in_one_task) == 14
+    set_limit(GROUP_ROWS, 20_000)
+    assert_same_rows(nodes(), in_one_task)
 
 
 def test_an_oversized_model_is_the_same_model(inputs, set_limit):
@@ -98,7 +78,7 @@ def test_an_oversized_model_is_the_same_model(inputs, set_limit):
     [
         training.train_horizon_models,
         training.holdout_feature_importance,
-        learner_comparison,
+        partial(learner_comparison, contestants=[c._replace(n_estimators=3) for c in CONTESTANTS]),
         partial(publishing.forecast_backfill, last_month="2025-01-01"),
     ],
     ids=["saving", "explaining", "comparing", "backfilling"],
@@ -116,67 +96,5 @@ def test_loss_curves_of_large_models_are_exact_too(inputs, set_limit):
         {"n_estimators": F.expr("1 + horizon % 2"), "max_depth": F.expr("least(horizon + 1, 3)")}
     )
     in_tasks = loss_curves(feature_rows(some), models).toArrow()
-    set_limit(EXACT_ROWS, 20)
+    set_limit(GROUP_ROWS, 20)
     assert_same_rows(loss_curves(feature_rows(some), models), in_tasks)
-
-
-def test_saved_pooled_models_predict_the_same(spark, data, tmp_path):
-    models = data.fit(Learner("boosted", 5, 3, 0.2, 0.8))
-    pooled.save_pooled_models(spark, models, str(tmp_path))
-    reloaded = pooled.load_pooled_models(spark, str(tmp_path), data.feature_names)
-    before, after = (pooled.predict(data.panel, data.rows, each) for each in (models, reloaded))
-    assert_same_rows(after, before, tolerance=0)
-
-
-def test_pooled_models_ignore_row_order_and_holdout_rows(spark, odd_dir, data):
-    changed = F.expr("IF(dt >= '2024-06-01', 2, 1) * v_mean")
-    prices = Tables(spark, odd_dir).prices.withColumn("v_mean", changed).repartition(3, "v_low")
-    other = pooled.PooledData.prepare(
-        replace(data.panel, bars=ordered_bars(prices, REFERENCE_DATE))
-    )
-    learner = Learner("forest", 8, 4)
-    assert_same_trees(data.binned(3).fit(learner), other.binned(3).fit(learner))
-
-
-def test_next_rows_are_what_the_panel_gives_once_the_bar_exists(spark, odd_dir, data):
-    earlier = load_panel(spark, odd_dir, "2024-03-01", [1, 3])
-    key = ["grain_id", "horizon", "dt"]
-    last = earlier.bars.rows.groupBy("grain_id").agg(F.max("seq").alias("last_seq"))
-    later = data.rows.join(last, "grain_id").where("seq = last_seq + horizon")
-    foreseen = earlier.next_rows().join(later, key, "left_semi").checkpoint()
-    assert foreseen.count() > 10
-    assert_same_rows(foreseen, later.join(foreseen, key, "left_semi").select(*key, *PRICE_FEATURES))
-
-
-def test_pooled_bands_come_from_the_spread_of_the_trees(spark, odd_dir, data):
-    banded = pooled_jobs.pooled_forecast_bands(spark, odd_dir).where("h IN (0, 2)").toPandas()
-    forests, rows = data.fit(pooled_jobs.POOLED_FOREST), data.panel.next_rows()
-    by_tree = pooled.predict_by_tree(data.panel, rows, forests)
-    assert_same_rows(by_tree.drop("members"), pooled.predict(data.panel, rows, forests))
-    both = banded.merge(by_tree.selectExpr("grain_id", "horizon - 1 AS h", "members").toPandas())
-    members = np.stack(both.members)
-    assert members.shape == (len(banded), 100)
-    np.testing.assert_allclose(both.pred_max, members.mean(axis=1) + 1.645 * members.std(axis=1))
-    assert (both.pred_min >= 0).all()
-
-
-def test_pooled_grid_search(spark, odd_dir, data, tmp_path):
-    scores = pooled_jobs.pooled_grid_search(spark, odd_dir, output_dir=str(tmp_path)).toPandas()
-    scores = scores.sort_values(["candidate_no", "fold"]).set_index("candidate_no")
-    dates = data.train_rows(1).toPandas().dt
-    blocks = [(b[0], b[-1], dates.isin(b).sum()) for b in np.array_split(np.unique(dates), 5)]
-    for _, rows in scores.groupby("candidate_no"):
-        assert list(zip(rows.first_dt, rows.last_dt, rows.n_valid)) == blocks
-        np.testing.assert_allclose(rows.cv_mape, rows.fold_mape.mean())
-    assert set(scores[scores.is_best].index) == {scores.cv_mape.idxmin()}
-
-    fold = pooled.month_blocks(data.train_rows(1))
-    alone = data.binned(1, fold).fit(Learner("forest", 100, 5), [Member(fold=2)])
-    left_out = data.train_rows(1).where((fold == 2) & (F.col("label") != 0))
-    scored: pd.DataFrame = pooled.predict(data.panel, left_out, {1: alone}).toPandas()
-    error = ((scored.label - scored.pred) / scored.label).abs().mean()
-    assert scores.loc[1].fold_mape.iloc[1] == pytest.approx(error)
-
-    trees = pooled.load_pooled_models(spark, str(tmp_path), data.feature_names)[1].ensemble.trees
-    best = scores[scores.is_best].iloc[0]
-    assert (trees.roots.size, trees.depth()) == (best.n_estimators, best.max_depth)

@@ -12,19 +12,20 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from pricewright.models import forecasting, reports, store
+from pricewright.functions.dates import month_starts
+from pricewright.models import fitting, forecasting, reports, store
+from pricewright.models.lag_search import LagSearch
 from pricewright.operators.features import feature_rows
 from pricewright.operators.indicators import MODEL_INDICATORS, WEATHER_INDICATORS
 from pricewright.operators.specs import plan_models
 from pricewright.plans import model_features, publishing, stored, training, tuning
 from pricewright.plans.inputs import REFERENCE_DATE, load_inputs
 from pricewright.runtime import GROUP_ROWS
-from pricewright.sources.tables import Tables
-from pricewright.trees.binned_search import BinnedSearch
+from pricewright.sources.tables import Configuration, OwnFiles, Tables
 from pricewright.trees.growing import Learner, fit
 from tests import brute_force
 from tests.comparing import assert_same_rows
-from tests.odd_tables import odd_tables, write_tables
+from tests.odd_tables import bar, odd_tables, write_tables
 
 KEY = ["grain_id", "horizon"]
 
@@ -166,7 +167,7 @@ def test_intervals_and_the_report_agree_with_the_backtest(result, backtest):
 
 def test_refits_in_several_batches_give_the_same_band(inputs, monkeypatch):
     in_one_batch = forecasting.holdout_intervals(inputs).toArrow()
-    monkeypatch.setattr(forecasting, "_SPLITS_PER_BATCH", 13)
+    monkeypatch.setattr(fitting, "_STEPS_PER_BATCH", 40_000)
     assert_same_rows(forecasting.holdout_intervals(inputs), in_one_batch, tolerance=1e-12)
 
 
@@ -301,9 +302,9 @@ def test_grid_scores_match_one_fit_per_candidate_and_fold(result, plan):
             assert (row.learning_rate, row.subsample) == pytest.approx(shown, nan_ok=True)
             expected = []
             for fold in np.array_split(np.arange(len(x)), 5):
-                copies = np.isin(np.arange(len(x)), fold, invert=True)[None, :].astype(int)
+                others = np.delete(np.arange(len(x)), fold)
                 learner = Learner(spec["learner"], trees, depth, rate, share)
-                model = fit(BinnedSearch.of_few_rows(x, 16), labels, copies, learner)
+                model = fit(x[others], labels[others], [np.arange(len(others))], learner)
                 expected.append(mape(labels[fold], model.staged(model.leaves(x[fold]))[0, -1]))
             assert [*row.fold_mapes, row.cv_mape] == pytest.approx([*expected, np.mean(expected)])
 
@@ -378,6 +379,45 @@ def test_holdout_labels_other_series_and_row_order_change_no_model(spark, odd_di
     assert models(shuffled) == models(inputs) != {}
 
 
+def test_the_design_matrix_comes_with_the_names_of_its_columns(spark, odd_dir, plan, tmp_path):
+    excluded = ["holidays", "v_prev_2", "rainfall"]
+    matrices = model_features.design_matrix(spark, odd_dir, REFERENCE_DATE, excluded, str(tmp_path))
+    written = by_model(spark.read.parquet(str(tmp_path / "feature_names")))
+    names = {key: [n for n in own["feature_names"] if n not in excluded] for key, own in plan.items()}
+    assert {key: row["feature_names"] for key, row in written.items()} == names
+    assert all(row["n_features"] == len(names[key]) for key, row in by_model(matrices).items())
+
+
+def test_stored_models_that_cannot_forecast_are_reported(spark, odd_dir, tmp_path):
+    stored.forecast_from_stored_models(spark, odd_dir, output_dir=str(tmp_path))
+    assert sorted(map(tuple, spark.read.parquet(str(tmp_path)).collect())) == [
+        ("brief", 2, "missing"),
+        ("steady", 7, "mismatch"),
+        ("winter", 2, "missing"),
+    ]
+
+
+def test_a_planted_lag_and_a_planted_window_are_found(spark, tmp_path):
+    rng, months = np.random.default_rng(0), month_starts("2000-02-01", "2024-11-01")
+    echo, swing = list(rng.uniform(50, 150, 17)), list(rng.uniform(50, 150, 5))
+    for noise in rng.normal(size=len(months)):
+        echo.append(10 + 0.9 * echo[-17] + 12 * noise)
+        swing.append(100 + 40 * np.sin(np.mean(swing[-5:]) / 3) + noise)
+    prices = [
+        bar(grain_id, dt, float(price))
+        for grain_id, own in {"echo": echo, "swing": swing}.items()
+        for dt, price in zip(months, own)
+    ]
+    tables = Tables(spark, write_tables(tmp_path / "in", {"price_history": prices}))
+    config = Configuration.read(spark, tables.folder, horizons=[1])
+    files = OwnFiles(tables.price_path, tables.indicator_paths, config)
+    search, output = LagSearch(windows=(3, 5, 8), n_estimators=15), str(tmp_path / "out")
+    found = by_model(tuning.lag_window_search(spark, files, output_dir=output, search=search))
+    assert 17 in found["echo", 1]["lags"] and found["swing", 1]["window_rows"] == 5
+    assert {(row["n_candidates"] % 3, row["n_valid"]) for row in found.values()} == {(0, 12)}
+    assert [row.n_estimators for row in Tables(spark, output).horizon_spec.collect()] == [15, 15]
+
+
 def test_found_lags_are_a_usable_configuration(spark, odd_dir, tmp_path):
     found = by_model(tuning.lag_window_search(spark, odd_dir, output_dir=str(tmp_path / "out")))
     tables, written = odd_tables(), Tables(spark, str(tmp_path / "out"))

@@ -6,6 +6,7 @@ import csv
 import re
 from dataclasses import replace
 from datetime import date, datetime
+from itertools import product
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -15,17 +16,18 @@ from pyspark.sql import functions as F
 
 from pricewright import cli, presets
 from pricewright.functions.dates import month_starts
+from pricewright.functions.values import to_cents
 from pricewright.models import forecasting
 from pricewright.operators.indicators import MODEL_INDICATORS
 from pricewright.operators.specs import plan_models
-from pricewright.plans import intake, publishing, resumable, track_record, updates
+from pricewright.plans import intake, pooled, publishing, resumable, track_record, updates
 from pricewright.plans.inputs import REFERENCE_DATE, load_inputs
 from pricewright.plans.refreshing import RefreshedForecasts
 from pricewright.plans.resumable import ResumableRun
 from pricewright.sources import csv_files, schemas
 from pricewright.sources.tables import Tables
 from tests.comparing import assert_same_rows
-from tests.odd_tables import bar, odd_tables, write_tables
+from tests.odd_tables import bar, model, odd_tables, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -119,7 +121,7 @@ def test_a_resumed_run_equals_an_uninterrupted_one(
     inputs = load_inputs(spark, odd_dir, REFERENCE_DATE)
     ResumableRun(inputs, str(tmp_path)).train(up_to_horizon=3)
     assert not (tmp_path / "forecasts").exists()
-    half_written = tmp_path / "progress" / "2024-12-01" / "00000002-attempt-1"
+    half_written = tmp_path / "progress" / "2024-12-01" / "00000003-attempt-1"
     half_written.mkdir()
     # Deliberately corrupt, as the file of a task that was killed while writing.
     (half_written / "part-00000.parquet").write_text("PAR1")
@@ -135,6 +137,29 @@ def test_a_resumed_run_equals_an_uninterrupted_one(
     assert not next_month.progress.exists()
 
 
+def test_a_start_that_finished_nothing_counts_as_an_attempt(spark, tmp_path):
+    far = {"horizon_spec": [model("flat", horizon) for horizon in (4, 5, 6, 7)]}
+    resumed = publishing.forecast_run_resume(spark, write_tables(tmp_path, odd_tables() | far))
+    assert sorted((row.h, row.attempt) for row in resumed.collect()) == [(h, 2) for h in range(3, 7)]
+
+
+def test_every_series_gets_its_own_forecast_a_pooled_one_or_none(
+    spark, odd_dir, monthly_run, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(pooled, "POOLED_FOREST", pooled.POOLED_FOREST._replace(max_depth=3))
+    rows = publishing.all_series_forecast_run(spark, odd_dir, output_dir=str(tmp_path)).checkpoint()
+    ids = [row.grain_id for row in intake.series_coverage(spark, odd_dir).collect()]
+    assert sorted((row.grain_id, row.h) for row in rows.collect()) == sorted(product(ids, range(7)))
+    assert_same_rows(rows.where("source = 'own'").select(*schemas.FORECASTS), monthly_run, 0)
+    banded = pooled.pooled_forecast_bands(spark, odd_dir)
+    rounded = {name: to_cents(F.col(name)) for name in schemas.FORECAST_PRICES}
+    expected = banded.join(monthly_run, ["grain_id", "h"], "left_anti").withColumns(rounded)
+    assert_same_rows(rows.where("source = 'pooled'").select(*expected.columns), expected)
+    uncovered = rows.where("source = 'none'").select("target_dt", *rounded).distinct().collect()
+    assert list(map(tuple, uncovered)) == [(None,) * 4]
+    assert len(csv_records(tmp_path)) == rows.dropna().count()
+
+
 def test_a_refresh_equals_a_full_run_on_the_merged_history(spark, odd_dir, tmp_path):
     refreshed = publishing.forecast_refresh_changed(spark, odd_dir)
     full = run_on_history(spark, updates.history_upsert(spark, odd_dir), tmp_path, REFERENCE_DATE)

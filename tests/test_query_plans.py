@@ -9,12 +9,13 @@ from pyspark.sql import DataFrame
 
 from pricewright.plans import bar_features, intake, model_features, pooled, training, updates
 from pricewright.runtime import SERIES_ROWS
+from tests.odd_tables import model, odd_tables, write_tables
 
 
 @pytest.fixture
 def plan_of(spark, tiny_dir, capsys):
-    def explain(job) -> str:
-        result: DataFrame = job(spark, tiny_dir)
+    def explain(job, data_dir: str = tiny_dir) -> str:
+        result: DataFrame = job(spark, data_dir)
         capsys.readouterr()
         result.explain("formatted")
         return capsys.readouterr().out
@@ -53,6 +54,15 @@ def test_the_last_bars_are_chosen_before_the_shuffle(plan_of):
     assert re.search(r"row_number\(\), 11, Partial", plan_of(updates.point_in_time_features))
 
 
+def test_a_huge_window_widens_no_other_models_frame(plan_of, tmp_path):
+    windows = {1: 4, 2: 5_000, 3: 1_000_000}
+    specs = [model("noisy", horizon, window=window) for horizon, window in windows.items()]
+    data_dir = write_tables(tmp_path, odd_tables() | {"horizon_spec": specs})
+    plan = plan_of(model_features.training_features, data_dir)
+    frames = re.findall(r"RowFrame, -(\d+), -1\)\) AS earlier#", plan)
+    assert sorted(map(int, frames)) == [4, 5_001]
+
+
 def test_long_series_are_windowed_by_block(plan_of, set_limit):
     set_limit(SERIES_ROWS, 100)
     assert re.search(r"hashpartitioning\(grain_id#\d+, _block", plan_of(bar_features.target_lags))

@@ -8,10 +8,11 @@ import pytest
 
 from pricewright.models.model import Model, Scaler
 from pricewright.trees import exact_search, growing
-from pricewright.trees.binned_search import BinnedSearch, propose_rules
-from pricewright.trees.exact_search import ExactSearch
+from pricewright.trees.binned_search import Cells
+from pricewright.trees.ensemble import Rules
+from pricewright.trees.exact_search import SortedColumns
 from pricewright.trees.growing import Learner, fit
-from pricewright.trees.sampling import Member, Sample, count_copies
+from pricewright.trees.sampling import Member
 from pricewright.trees.shapley import shapley_values
 from tests import brute_force
 
@@ -30,7 +31,7 @@ def problem(n_rows: int, seed: int = 0) -> tuple[np.ndarray, np.ndarray]:
 
 def fitted(x, labels, learner, members=(Member(),), folds=None):
     folds = np.ones(len(x)) if folds is None else folds
-    return fit(BinnedSearch.of_few_rows(x, 16), labels, count_copies(members, folds), learner)
+    return fit(x, labels, [member.rows(folds) for member in members], learner)
 
 
 def predict(ensemble, x):
@@ -39,29 +40,45 @@ def predict(ensemble, x):
 
 @pytest.mark.parametrize("n_rows", [2, 9, 120, 511, 512, 1500])
 @pytest.mark.parametrize("penalty", [0.0, 1.0])
-def test_binned_search_finds_the_best_proposed_rule(n_rows, penalty):
+def test_the_chosen_split_gains_as_much_as_the_best_of_all(n_rows, penalty):
     for seed in range(5):
         x, labels = problem(n_rows, seed)
-        targets, rows = labels - 990 * penalty, np.arange(n_rows)
-        search = BinnedSearch.of_few_rows(x, 16)
-        gains = [
-            brute_force.split_gain(targets, search.rules.send_left(x, rows, rule), penalty)
-            for rule in range(len(search.rules.feature))
-        ]
-        sample = Sample(rows, 0 * rows, np.ones(n_rows), targets)
-        (chosen,) = search.best_rules(sample, np.r_[float(n_rows)], np.r_[targets.sum()], penalty)
-        assert gains[chosen] >= 0.99 * max(gains)
+        targets, weight = labels - 1000 * penalty, np.arange(n_rows) % 3 + 1
+        copies = np.arange(n_rows).repeat(weight)
+        best = max(brute_force.all_splits(x[copies], targets[copies], penalty), default=0)
+        node = np.zeros(n_rows, int)
+        nodes, rules = SortedColumns.of(x).best_splits(node, weight, targets, penalty)
+        left = rules.send_left(x, copies, 0) if len(nodes) else copies >= 0
+        gain = brute_force.split_gain(targets[copies], left, penalty)
+        assert gain == pytest.approx(max(best, 0), rel=1e-9)
 
 
-def test_enough_bins_try_every_threshold():
-    x = np.array([[1.0], [2.0], [2.0], [4.0], [8.0]])
-    assert propose_rules(x, 256).threshold[1:] == pytest.approx([1.5, 3, 6])
+@pytest.mark.parametrize("missing_left", [False, True])
+def test_a_single_missing_value_is_sent_to_the_side_that_suits_it(missing_left):
+    x = np.append(np.arange(99.0), np.nan)[:, None]
+    labels = np.append(x[:-1, 0] > 70, not missing_left).astype(float)
+    rules = fitted(x, labels, Learner("boosted", 1, 1)).rules
+    assert (rules.threshold[1], rules.missing_left[1]) == (pytest.approx(70.5), missing_left)
 
 
 def test_a_rare_flag_value_still_gets_a_cut():
     for rare in (0.0, 1.0):
         x = np.array([[rare]] + [[1 - rare]] * 99)
-        assert propose_rules(x, 4).threshold[1:] == pytest.approx([0.5])
+        rules = fitted(x, x[:, 0], Learner("boosted", 1, 1)).rules
+        assert rules.threshold[1:] == pytest.approx([0.5])
+
+
+@pytest.mark.parametrize("penalty", [0.0, 1.0])
+def test_totals_by_cell_give_the_best_of_the_offered_rules(penalty):
+    x, labels = problem(120)
+    targets, rows = np.rint(100 * (labels - 1000)), np.arange(120)
+    rules = Rules.numbered_from_one([0, 0, 2, 3, 3], [-1, 0.3, 0.5, 0, 0], [1, 1, 1, 0, 1])
+    totals = np.tile([[np.ones(120)], [targets]], 2)
+    found = Cells.of(rules, [x[:, :2], x[:, 2:]]).best_splits(totals, penalty)
+    sides = [rules.send_left(x, rows, rule) for rule in range(6)]
+    best = np.argmax([brute_force.split_gain(targets, left, penalty) for left in sides])
+    expected = [best, 120, targets.sum(), sides[best].sum(), targets[sides[best]].sum()]
+    assert np.concatenate(found).tolist() == expected
 
 
 @pytest.mark.parametrize("learner", [Learner("forest", 30, 8), Learner("boosted", 40, 3, 0.3, 0.8)])
@@ -110,12 +127,12 @@ def test_bootstrap_members_differ_and_leave_the_model_itself_alone():
 
 
 @pytest.mark.parametrize("learner", LEARNERS)
-def test_a_left_out_fold_has_no_influence(learner):
+def test_a_left_out_fold_might_as_well_not_exist(learner):
     x, labels = problem(60)
     folds = np.arange(60) // 12 + 1
-    changed = np.where(folds == 2, 1e6, labels)
-    before, after = (fitted(x, y, learner, [Member(fold=2)], folds) for y in (labels, changed))
-    assert (predict(before, x) == predict(after, x)).all()
+    together = predict(fitted(x, labels, learner, [Member(fold=k) for k in (1, 2, 3)], folds), x)
+    alone = fitted(x[folds != 2], labels[folds != 2], learner)
+    assert (together[1] == predict(alone, x)[0]).all()
 
 
 @pytest.mark.parametrize("learner", LEARNERS)
@@ -149,9 +166,7 @@ def test_exact_boosting_matches_brute_force(monkeypatch, seed, values_per_scan):
     monkeypatch.setattr(exact_search, "_VALUES_PER_SCAN", values_per_scan)
     x, labels = problem(60, seed)
     x = np.column_stack([x, -x[:, 0]])
-    ensemble = fit(
-        ExactSearch(x[:40]), labels[:40], np.ones((1, 40)), Learner("boosted", 5, 4, 0.3)
-    )
+    ensemble = fitted(x[:40], labels[:40], Learner("boosted", 5, 4, 0.3))
     expected = brute_force.boost_exactly(x, labels, np.arange(60) < 40, 5, 4, 0.3)
     np.testing.assert_allclose(ensemble.staged(ensemble.leaves(x))[0], expected, rtol=1e-12)
 

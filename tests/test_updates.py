@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from datetime import datetime
 
 import pyarrow.parquet as pq
@@ -12,10 +13,11 @@ from pyspark.sql import functions as F
 from pricewright.operators import deliveries as delivery_rules
 from pricewright.operators.history_store import DeliveredHistory, QuotedHistory
 from pricewright.plans import intake, intake_sql, track_record, track_record_sql, updates_sql
+from pricewright.runtime import BUCKET_ROWS
 from pricewright.sources.keyed_table import KeyedTable
 from pricewright.sources.tables import Tables
 from pricewright.streaming import deliveries, replays_sql
-from pricewright.streaming.landing import drain
+from pricewright.streaming.landing import ROCKSDB, drain
 from pricewright.streaming.quotes import ClosedMonthBars, RunningBars
 from tests.comparing import assert_same_rows, run_sql
 
@@ -69,6 +71,23 @@ def test_a_keyed_table_replaces_whole_keys(spark, tmp_path):
     assert len(table.superseded()) == len(list(tmp_path.iterdir())) - 1
 
 
+def test_a_batch_reads_and_compacts_only_the_buckets_it_touches(spark, set_limit, tmp_path):
+    def buckets(paths) -> set[str]:
+        return {re.search(r"_bucket=[^/]+", str(path))[0] for path in paths}
+
+    set_limit(BUCKET_ROWS, 10)
+    layout = str(tmp_path), {"k": "int", "v": "int"}, ["k"]
+    KeyedTable(spark, *layout).create(spark.range(40).selectExpr("id AS k", "0 AS v"), n_rows=40)
+    table, seven = KeyedTable(spark, *layout, max_changes=2), spark.range(7, 8).toDF("k")
+    for value in (1, 2):
+        table.replace(seven.withColumn("v", F.lit(value)))
+    touched = table.read(touching=seven)
+    assert len(buckets(table.read().inputFiles())) == 4 and len(buckets(touched.inputFiles())) == 1
+    assert buckets(tmp_path.glob("00000004-snapshot/_bucket=*")) == buckets(touched.inputFiles())
+    assert (7, 2) in map(tuple, touched.collect())
+    assert sorted(map(tuple, table.read().collect())) == [(k, 2 * (k == 7)) for k in range(40)]
+
+
 def test_deliveries_in_any_order_and_twice_give_one_history(spark, odd_dir, tables, tmp_path):
     history = DeliveredHistory(spark, str(tmp_path))
     for batch in (*newest_first_with_overlap(tables.deliveries, "delivered_at"), tables.deliveries):
@@ -135,9 +154,13 @@ def test_alerts_are_not_repeated_for_resent_deliveries(odd_dir, tables, feed, tm
     job = deliveries.breach_alerts(tables.forecast_archive, str(tmp_path))
     final = feed(job, *newest_first_with_overlap(tables.deliveries, "delivered_at"))
     assert_same_rows(final, run_sql(replays_sql.STREAM_BAND_BREACHES, odd_dir))
+    assert ROCKSDB in (tmp_path / "checkpoints" / "alerts" / "offsets" / "0").read_text()
 
 
-def test_features_catch_up_after_a_stop_between_two_writes(odd_dir, tables, feed, tmp_path):
+def test_features_catch_up_after_a_stop_between_two_writes(
+    odd_dir, tables, feed, set_limit, tmp_path
+):
+    set_limit(BUCKET_ROWS, 500)
     first, second = newest_first_with_overlap(tables.deliveries, "delivered_at")
     failing = deliveries.live_features(tables.prices, str(tmp_path))
     failing.derive = lambda *_: 1 / 0
