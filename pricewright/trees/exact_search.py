@@ -7,6 +7,7 @@ Several trees are searched at once: entry ``t * len(x) + r`` stands for row ``r`
 
 from __future__ import annotations
 
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -76,13 +77,11 @@ class SortedColumns(NamedTuple):
         if not self.scans:
             return self.feature, Rules(self.feature, np.empty(0), self.missing_left)
         listed = self.scans[0][0] & _ENTRY_BITS
-        nodes = _Nodes.of(node[listed], weight[listed], target[listed], penalty)
-        steps = np.empty(len(node), complex)
-        steps[listed] = nodes.steps
+        nodes = _Nodes(listed, node, weight, target, penalty)
         scores = np.empty((len(self.feature), len(listed)))
         firsts = range(0, len(scores), len(self.scans[0]))
         for first, items in zip(firsts, self.scans):
-            nodes.score_cuts(items, steps, scores[first : first + len(items)])
+            nodes.score_cuts(items, scores[first : first + len(items)])
 
         best_at = scores.max(axis=0)
         needed = nodes.winning_scores(np.maximum.reduceat(best_at, nodes.starts))
@@ -99,57 +98,52 @@ class SortedColumns(NamedTuple):
         return owner[winners], Rules(*(part[winners] for part in rules))
 
 
-class _Nodes(NamedTuple):
-    """The nodes of one level, in the order in which every list holds them.
+class _Nodes:
+    """The nodes of one level, whose entries are ``listed`` node by node as in every list.
 
     With ``a`` and ``b`` the weights of the two sides plus the penalty, a split gains ``D * D * (a +
-    b) / (a * b)`` less a ``toll`` per node, where ``D`` is the left sum less ``a`` times the node's
-    mean. ``D`` and ``a`` are the real and imaginary part of one running sum over the entries'
-    ``steps``, which ``restarts`` at each node. ``D`` is in units of the node's ``scale``, so that no
-    node drowns in the rounding error of another.
+    b) / (a * b)`` less a toll per node, where ``D`` is the left sum less ``a`` times the node's mean.
+    Deviations are summed as whole numbers of 61 bits per node, which is finer than a double and
+    gives the same sum in any order. The running weight looks up the factor that goes with ``D``.
     """
 
-    starts: np.ndarray
-    sizes: np.ndarray
-    steps: np.ndarray
-    restarts: np.ndarray
-    both_sides: np.ndarray
-    scale: np.ndarray
-    toll: np.ndarray
-
-    @classmethod
-    def of(cls, node: np.ndarray, weight: np.ndarray, target: np.ndarray, penalty: float) -> _Nodes:
-        starts = _run_starts(node)
-        sizes = np.append(starts[1:], len(node)) - starts
-        cover, total = np.add.reduceat(weight, starts), np.add.reduceat(weight * target, starts)
+    def __init__(
+        self, listed: np.ndarray, node: np.ndarray, weight: np.ndarray, y: np.ndarray, penalty: float
+    ):
+        self.starts, self._weight = _run_starts(node[listed]), weight
+        self._sizes = np.append(self.starts[1:], len(listed)) - self.starts
+        by_node = partial(np.add.reduceat, indices=self.starts)
+        weight, y = weight[listed], y[listed]
+        cover, total = by_node(weight), by_node(weight * y)
         mean = total / (cover + 2 * penalty)
-        deviation = weight * (target - mean.repeat(sizes))
-        scale = np.add.reduceat(np.abs(deviation), starts) + penalty * np.abs(mean) + 1e-100
-        steps = deviation / scale.repeat(sizes) + 1j * weight
-        restarts = penalty * (1j - mean / scale)
-        restarts[1:] -= (restarts + np.add.reduceat(steps, starts))[:-1]
-        both_sides = (cover + 2 * penalty).repeat(sizes)
-        both_sides[starts + sizes - 1] = np.inf
-        toll = total * mean * penalty / (cover + penalty)
-        return cls(starts, sizes, steps, restarts, both_sides, scale, toll)
-
-    def score_cuts(self, items: np.ndarray, steps: np.ndarray, scores: np.ndarray) -> None:
-        """Write ``D * D / (a * b)`` for a cut after each item, or 0 where no threshold lies."""
-        sums = steps.take(items & _ENTRY_BITS)
-        sums[:, self.starts] += self.restarts
-        sums.cumsum(axis=1, out=sums)
-        np.subtract(self.both_sides, sums.imag, out=scores)
-        scores *= sums.imag
-        np.divide(np.square(sums.real), scores, out=scores)
-        ranks = items.view(np.float32).ravel()[1::2]
+        self._toll = total * mean * penalty / (cover + penalty)
+
+        deviations = weight * (y - mean.repeat(self._sizes))
+        unit = (by_node(np.abs(deviations)) + penalty * np.abs(mean) + 1e-100) * 2.0**-61
+        self._steps = np.empty(len(node), np.int64)
+        self._steps[listed] = deviations / unit.repeat(self._sizes)
+        self._restarts = (-penalty * mean / unit).astype(np.int64)
+        self._restarts[1:] -= (self._restarts + by_node(self._steps[listed]))[:-1]
+
+        whole, ends = cover.repeat(cover), cover.cumsum()
+        right = ends.repeat(cover) - np.arange(1, ends[-1] + 1)
+        sides = (whole - right + penalty) * np.where(right > 0, right + penalty, np.inf)
+        self._factors = np.append(0.0, (unit * unit * (cover + 2 * penalty)).repeat(cover) / sides)
+
+    def score_cuts(self, items: np.ndarray, scores: np.ndarray) -> None:
+        """Write the gain before the toll of a cut after each item, or 0 where no threshold lies."""
+        entries, ranks = items & _ENTRY_BITS, items.view(np.float32).ravel()[1::2]
+        sums = self._steps.take(entries)
+        sums[:, self.starts] += self._restarts
+        scores[:] = sums.cumsum(axis=1, out=sums)
+        scores *= scores
+        scores *= self._factors.take(self._weight.take(entries).cumsum(axis=1, out=sums))
         scores.ravel()[:-1] *= ranks[:-1] < ranks[1:]
 
     def winning_scores(self, best: np.ndarray) -> np.ndarray:
-        """By list place, the least score that ties with its node's ``best``, if that is worth it."""
-        gain_per_score = np.where(self.sizes > 1, self.both_sides[self.starts], 1) * self.scale**2
-        gain = best * gain_per_score - self.toll
-        tied = best - TIE_TOLERANCE * gain / gain_per_score
-        return np.where(gain > MIN_GAIN, tied, np.inf).repeat(self.sizes)
+        """By list place, the least score that ties with its node's ``best``, if that is a gain."""
+        gain = best - self._toll
+        return np.where(gain > MIN_GAIN, best - TIE_TOLERANCE * gain, np.inf).repeat(self._sizes)
 
 
 def _run_starts(values: np.ndarray) -> np.ndarray:

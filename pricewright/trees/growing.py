@@ -97,7 +97,7 @@ class _Grower:
             (draws,) = uniform(Purpose.SUBSAMPLING, [tree_no], np.arange(places.max() + 1))
             is_kept = (draws < share)[places]
             is_kept |= (np.bincount(member_no, is_kept) == 0)[member_no]
-            weight = np.bincount(entries, is_kept, len(residuals))
+            weight = np.bincount(entries[is_kept], minlength=len(residuals))
             trees, reached = self._grow(columns, weight, residuals)
             residuals = residuals - rate * reached
             added.append(trees._replace(roots=trees.roots[:, None], value=rate * trees.value))
