@@ -64,7 +64,7 @@ class LanguageModel:
         """What is taken off the counts 0, 1, 2 and more of this order."""
         totals = self.totals[order]
         n = np.array([totals.n_1, totals.n_2, totals.n_3, totals.n_4], float)
-        if n.all():
+        if n[:3].all():
             count = np.arange(1, 4)
             estimates = count - (count + 1) * n[0] / (n[0] + 2 * n[1]) * n[1:] / n[:-1]
             if (estimates > 0).all():

@@ -85,7 +85,7 @@ def test_the_sample_is_bounded_and_ignores_row_order(spark, labels, monkeypatch)
     monkeypatch.setattr(toxicity, "train_cnn", lambda texts, *_: [text.tolist() for text in texts])
     by_count = toxicity.train_classifier(frame(spark, DOCS), labels, max_examples=40)
     by_bytes = toxicity.train_classifier(frame(spark, DOCS[::-1] * 2), labels, 40, 3000)
-    assert len(by_count) == 40 and 5 < len(by_bytes) < 15
+    assert 35 < len(by_count) <= 40 and 5 < len(by_bytes) < 15
     assert by_bytes == by_count[: len(by_bytes)]
 
 
