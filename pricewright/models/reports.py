@@ -187,17 +187,21 @@ EVERYTHING = Report(
 
 
 def gather_members(predictions: DataFrame) -> DataFrame:
-    """One row for each predicted row, with the ``members`` of all batches of refits in order."""
-    members = "sort_array(flatten(collect_list(members))) AS members"
+    """One row for each predicted row, with the ``members`` of all batches of refits."""
+    members = "flatten(collect_list(members)) AS members"
     rows = predictions.groupBy(*MODEL_KEY, *PREDICTIONS.carried)
     return rows.agg(F.max("pred").alias("pred"), F.expr(members))
 
 
 def with_member_spread(predictions: DataFrame) -> DataFrame:
-    """Replace ``members`` by their number, ``member_mean`` and population deviation ``sigma``."""
+    """Replace ``members`` by their number, ``member_mean`` and population deviation ``sigma``.
+
+    They are summed in sorted order, so that no digit depends on which batch arrived first.
+    """
     sigma = array_deviation("members", "member_mean", sample=False)
     return (
-        predictions.selectExpr("*", f"{array_mean('members')} AS member_mean")
+        predictions.withColumn("members", F.sort_array("members"))
+        .selectExpr("*", f"{array_mean('members')} AS member_mean")
         .selectExpr("*", "size(members) AS n_members", f"{sigma} AS sigma")
         .drop("members")
     )

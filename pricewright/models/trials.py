@@ -20,7 +20,7 @@ DEFAULT_LEARNING_RATE = 0.3
 DEFAULT_SUBSAMPLE = 1.0
 
 # Scaled thresholds are raised by a hair, so that a value on one goes left however it was rounded.
-_THRESHOLD_MARGIN = 1e-10
+THRESHOLD_MARGIN = 1e-10
 _OPTIONAL_COLUMNS = {
     "trial": "0",
     "excluded": "CAST(array() AS array<string>)",
@@ -56,7 +56,7 @@ class Trial(NamedTuple):
 
     def model(self, scaler: Scaler, fitted: Ensemble) -> Model:
         """The model whose trees were ``fitted`` on the output of ``scaler``."""
-        margin = 0.0 if self.unscaled else _THRESHOLD_MARGIN
+        margin = 0.0 if self.unscaled else THRESHOLD_MARGIN
         rules = fitted.rules._replace(threshold=fitted.rules.threshold + margin)
         return Model(scaler, fitted._replace(rules=rules), is_refit=self.members[0].resample > 0)
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pricewright.functions.dates import month_starts
 from pricewright.models import fitting, forecasting, reports, store
 from pricewright.models.lag_search import LagSearch
+from pricewright.models.trials import THRESHOLD_MARGIN
 from pricewright.operators.features import feature_rows
 from pricewright.operators.indicators import MODEL_INDICATORS, WEATHER_INDICATORS
 from pricewright.operators.specs import plan_models
@@ -305,7 +306,9 @@ def test_grid_scores_match_one_fit_per_candidate_and_fold(result, plan):
                 others = np.delete(np.arange(len(x)), fold)
                 learner = Learner(spec["learner"], trees, depth, rate, share)
                 model = fit(x[others], labels[others], [np.arange(len(others))], learner)
-                expected.append(mape(labels[fold], model.staged(model.leaves(x[fold]))[0, -1]))
+                # A value on a threshold goes left, however its scaling was rounded.
+                leaves = model.leaves(x[fold] - THRESHOLD_MARGIN)
+                expected.append(mape(labels[fold], model.staged(leaves)[0, -1]))
             assert [*row.fold_mapes, row.cv_mape] == pytest.approx([*expected, np.mean(expected)])
 
 
