@@ -32,16 +32,18 @@ def with_refits(features: SeriesFrame, models: DataFrame, n_resamples: int) -> D
     return (
         with_batch_count(models, features, f"n_estimators * max_depth * {refits}", refits)
         .selectExpr("*", f"explode(sequence(0, least({refits}, n_batches))) AS trial")
-        .selectExpr("*", "trial % n_batches AS batch", f"IF(trial = 0, array(0), {own}) AS resamples")
+        .selectExpr("*", "trial % n_batches AS batch")
+        .selectExpr("*", f"IF(trial = 0, array(0), {own}) AS resamples")
     )
 
 
 def member_predictions(inputs: ForecastInputs, on: str, method: str = "bootstrap") -> DataFrame:
-    """Train every accepted model, and give its ``pred`` and its ``members``' for the rows ``on``."""
+    """Train every accepted model, and give its ``pred`` and ``members`` for the rows ``on``."""
     if method not in INTERVAL_METHODS:
         raise ValueError(f"unknown interval method {method!r}; use {' or '.join(INTERVAL_METHODS)}")
     if method == "tree":
-        return fit_and_report(feature_rows(inputs, FIT_COST), inputs.models, reports.PREDICTIONS, on)
+        features = feature_rows(inputs, FIT_COST)
+        return fit_and_report(features, inputs.models, reports.PREDICTIONS, on)
     features = feature_rows(inputs)
     trials = with_refits(features, inputs.models, inputs.resamples)
     return reports.gather_members(fit_and_report(features, trials, reports.PREDICTIONS, on))

@@ -23,7 +23,7 @@ from pricewright.models.reports import Reporter
 from pricewright.models.trials import Trial, complete_trials
 from pricewright.operators.scaling import fit_scalers, scaler_arrays
 from pricewright.operators.validation import CV_FOLDS
-from pricewright.runtime import GROUP_ROWS, as_lookup, counted_lookup, materialize
+from pricewright.runtime import GROUP_ROWS, as_lookup, counted_lookup, end_step, materialize
 from pricewright.trees.ensemble import FOREST, LEAF, Ensemble, Rules, Trees
 from pricewright.trees.exact_search import MIN_GAIN
 from pricewright.trees.growing import Learner
@@ -95,19 +95,21 @@ class _Growth:
         bagged = f"floor({uniform_sql(Purpose.BAGGING, 'tree_no', 'draw')} * n_draws)"
         from_scratch = {"base": 0.0, "pred": 0.0, "learning_rate": 1.0, "kept": True}
         constants = {name: F.lit(value) for name, value in from_scratch.items()}
-        return self._grow(materialize(self._draws(trees, bagged).withColumns(constants)))[0]
+        with self._with_inputs(self._draws(trees, bagged).withColumns(constants)) as rows:
+            return self._grow(rows)[0]
 
     def boosted(self) -> list[DataFrame]:
         draws = self._draws(self._fits(), "draw")
         mean = F.expr("least(greatest(avg(label), min(label)), max(label)) AS base")
         bases = draws.join(self.train, [*self.key, "row_no"]).groupBy(*self.fit).agg(mean)
         draws = draws.join(counted_lookup(bases), self.fit).withColumn("pred", F.col("base"))
-        trees, columns = [], draws.columns
+        levels = []
         for tree_no in range(self.largest.n_estimators):
-            draws = materialize(draws.where(F.col("n_estimators") > tree_no).select(*columns))
-            levels, draws = self._grow(materialize(self._subsampled(draws, tree_no)))
-            trees.append(materialize(reduce(DataFrame.unionByName, levels)))
-        return trees
+            with self._with_inputs(self._subsampled(draws, tree_no)) as rows:
+                tree, updated = self._grow(rows)
+                unfinished = updated.where(F.col("n_estimators") > tree_no + 1)
+                levels, draws = levels + tree, end_step(unfinished.select(*draws.columns))
+        return levels
 
     def _fits(self) -> DataFrame:
         """One row per member, with the number of rows it draws and the fold that it skips."""
@@ -142,19 +144,26 @@ class _Growth:
         kept = {"kept": is_kept | ~F.col("has_rows"), "tree_no": F.lit(tree_no)}
         return draws.join(counted_lookup(has_rows), self.fit).withColumns(kept)
 
-    def _grow(self, draws: DataFrame) -> tuple[list[DataFrame], DataFrame]:
-        """The levels of one tree per fit and ``tree_no``, and the draws with it in their ``pred``."""
+    @contextmanager
+    def _with_inputs(self, draws: DataFrame) -> Iterator[DataFrame]:
+        """The draws at their roots with their features and targets, cached while a tree grows."""
+        joined = draws.join(as_lookup(self._inputs), [*self.key, "trial", "row_no"])
+        rows = joined.selectExpr("*", "label - pred AS target", "'' AS path").persist()
+        try:
+            yield rows
+        finally:
+            rows.unpersist()
+
+    def _grow(self, rows: DataFrame) -> tuple[list[DataFrame], DataFrame]:
+        """The levels of one tree per fit and ``tree_no``, and the rows with it in ``pred``."""
         node, levels = [*self.fit, "tree_no", "path"], []
-        rows = draws.join(as_lookup(self._inputs), [*self.key, "trial", "row_no"]).selectExpr(
-            "*", "label - pred AS target", "'' AS path"
-        )
         goes_left = "coalesce(features[slot] <= threshold, missing_left)"
         onward = {
             "path": F.expr(f"IF(slot IS NULL, path, path || IF({goes_left}, 'L', 'R'))"),
             "pred": F.expr("IF(slot IS NULL, pred + coalesce(value, 0D), pred)"),
         }
         for depth in range(self.largest.max_depth + 1):
-            level = materialize(self._level(rows, node, depth))
+            level = end_step(self._level(rows, node, depth))
             n_nodes, n_splits = level.agg(F.count("*"), F.count("slot")).first()
             tests = as_lookup(level.drop("cover", "base"), n_nodes)
             rows = rows.join(tests, node, "left").withColumns(onward).select(*rows.columns)
@@ -169,9 +178,8 @@ class _Growth:
         scaling = ("unscaled", "centers", "spreads", f"{_IS_USED} AS used")
         per_trial = counted_lookup(self.trials.selectExpr(*self.key, "trial", *scaling))
         features = f"zip_with(IF(unscaled, features, {_SCALED}), used, (x, u) -> IF(u, x, NULL))"
-        return self.train.join(per_trial, self.key).selectExpr(
-            *self.key, "trial", "row_no", "label", f"{features} AS features"
-        )
+        columns = (*self.key, "trial", "row_no", "label", f"{features} AS features")
+        return end_step(self.train.join(per_trial, self.key).selectExpr(*columns))
 
     def _level(self, rows: DataFrame, node: list[str], depth: int) -> DataFrame:
         """Each node at ``depth`` with its ``value`` and ``cover``, and its split if it has one."""

@@ -173,8 +173,8 @@ STORED_WITH_REFITS = Report(
     {**STORED_MODEL.columns, "refit_bases": "array<double>"},
     _stored_with_refits,
 )
-# Per model or batch of refits: each row's predictions in ``details``. A model itself adds its stored
-# form, and the Shapley values of the rows that are ``is_explained``.
+# Per model or batch of refits: each row's predictions in ``details``. A model itself adds its
+# stored form, and the Shapley values of the rows that are ``is_explained``.
 EVERYTHING = Report(
     STORED_MODEL.carried,
     {

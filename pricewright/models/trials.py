@@ -72,7 +72,8 @@ def complete_trials(models: DataFrame, key: Sequence[str]) -> DataFrame:
 
     ``resamples`` and ``folds`` become the list of ``members``.
     """
-    absent = (f"{v} AS {name}" for name, v in _OPTIONAL_COLUMNS.items() if name not in models.columns)
+    present = models.columns
+    absent = (f"{v} AS {name}" for name, v in _OPTIONAL_COLUMNS.items() if name not in present)
     return models.selectExpr("*", *absent).selectExpr(
         *(f"{name} AS {name}" for name in key),
         "trial",

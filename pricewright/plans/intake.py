@@ -30,7 +30,9 @@ def approx_quote_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     return bars.quote_quantiles(Tables(spark, source).quotes, (5, 50, 95), accuracy=400)
 
 
-def delivery_intake(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
+def delivery_intake(
+    spark: SparkSession, source: Source, output_dir: str | None = None
+) -> DataFrame:
     """Write usable deliveries to ``accepted`` and others to ``quarantine``; list every outcome."""
     delivered = Tables(spark, source).deliveries
     folder = output_dir or new_folder(spark, "intake")

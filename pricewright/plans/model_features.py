@@ -100,7 +100,9 @@ def skipped_models(
     return validation.untrainable_models(load_inputs(spark, source, reference_date))
 
 
-def cv_folds(spark: SparkSession, source: Source, reference_date: Day = REFERENCE_DATE) -> DataFrame:
+def cv_folds(
+    spark: SparkSession, source: Source, reference_date: Day = REFERENCE_DATE
+) -> DataFrame:
     """The five contiguous, unshuffled validation folds of every model's train rows."""
     rows = features.feature_rows(load_inputs(spark, source, reference_date))
     return validation.describe_folds(rows.rows)

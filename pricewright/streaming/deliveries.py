@@ -51,9 +51,9 @@ class LiveHistory:
 class LiveSeriesTable(LiveHistory):
     """A table derived from the live history, recomputed only for the series that a batch touches.
 
-    Only their buckets of the history are read, and the table has as many buckets. The touched series
-    are taken from the batch, not from what the merge changed. So a batch that is replayed after a
-    stop between the two writes still completes the second.
+    Only their buckets of the history are read, and the table has as many buckets. The touched
+    series are taken from the batch, not from what the merge changed. So a batch that is replayed
+    after a stop between the two writes still completes the second.
     """
 
     def __init__(self, prices: DataFrame, folder: str, name: str, derive: Derivation):

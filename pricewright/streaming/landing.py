@@ -30,8 +30,8 @@ def start(
 ) -> list[StreamingQuery]:
     """Start ``job`` on the files in ``landing``, going on from where it last stopped.
 
-    ``trigger`` takes the arguments of ``DataStreamWriter.trigger``. Remembered ids grow without end,
-    so state is kept off the heap, in Spark's RocksDB store, unless the session names another.
+    ``trigger`` takes the arguments of ``DataStreamWriter.trigger``. Remembered ids grow without
+    end, so state is kept off the heap, in Spark's RocksDB store, unless the session names another.
     """
     stream = spark.readStream.schema(schemas.ddl(job.source_schema)).parquet(landing)
     with setting(spark, STATE_STORE, spark.conf.get(STATE_STORE, ROCKSDB)):

@@ -70,9 +70,9 @@ class SortedColumns(NamedTuple):
     ) -> tuple[np.ndarray, Rules]:
         """The nodes, rising, that gain from a split, and their rules. Arguments are by entry.
 
-        Rows with the weighted target sum G and weight n score ``G * G / (n + penalty)``. A threshold
-        lies midway between adjacent distinct values in the node, and missing values go all left or
-        all right. Ties go to the earlier feature, the lower threshold, then missing left.
+        Rows with the weighted target sum G and the whole weight n score ``G * G / (n + penalty)``.
+        A threshold lies midway between adjacent distinct values in the node, and missing values go
+        all left or all right. Ties go to the earlier feature, the lower threshold, then left.
         """
         if not self.scans:
             return self.feature, Rules(self.feature, np.empty(0), self.missing_left)
@@ -101,24 +101,29 @@ class SortedColumns(NamedTuple):
 class _Nodes:
     """The nodes of one level, whose entries are ``listed`` node by node as in every list.
 
-    With ``a`` and ``b`` the weights of the two sides plus the penalty, a split gains ``D * D * (a +
-    b) / (a * b)`` less a toll per node, where ``D`` is the left sum less ``a`` times the node's mean.
+    With ``a`` and ``b`` the weights of the two sides plus the penalty, and ``D`` the left sum less
+    ``a`` times the node's mean, a split gains ``D * D * (a + b) / (a * b)`` less a toll per node.
     Deviations are summed as whole numbers of 61 bits per node, which is finer than a double and
     gives the same sum in any order. The running weight looks up the factor that goes with ``D``.
     """
 
     def __init__(
-        self, listed: np.ndarray, node: np.ndarray, weight: np.ndarray, y: np.ndarray, penalty: float
+        self,
+        listed: np.ndarray,
+        node: np.ndarray,
+        weight: np.ndarray,
+        target: np.ndarray,
+        penalty: float,
     ):
         self.starts, self._weight = _run_starts(node[listed]), weight
         self._sizes = np.append(self.starts[1:], len(listed)) - self.starts
         by_node = partial(np.add.reduceat, indices=self.starts)
-        weight, y = weight[listed], y[listed]
-        cover, total = by_node(weight), by_node(weight * y)
+        weight, target = weight[listed], target[listed]
+        cover, total = by_node(weight), by_node(weight * target)
         mean = total / (cover + 2 * penalty)
         self._toll = total * mean * penalty / (cover + penalty)
 
-        deviations = weight * (y - mean.repeat(self._sizes))
+        deviations = weight * (target - mean.repeat(self._sizes))
         unit = (by_node(np.abs(deviations)) + penalty * np.abs(mean) + 1e-100) * 2.0**-61
         self._steps = np.empty(len(node), np.int64)
         self._steps[listed] = deviations / unit.repeat(self._sizes)

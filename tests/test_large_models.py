@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import random
-from dataclasses import replace
 from functools import partial
 
 import numpy as np
@@ -44,7 +43,8 @@ def test_a_series_of_over_20000_rows_gets_the_same_trees_either_way(spark, set_l
     }
     own = Tables(spark, write_tables(tmp_path, tables))
     config = Configuration.read(spark, own.folder, indicator_names=["stat056", "rainfall"])
-    flooded = load_inputs(spark, OwnFiles(own.price_path, own.indicator_paths, config), "2024-12-01")
+    files = OwnFiles(own.price_path, own.indicator_paths, config)
+    flooded = load_inputs(spark, files, REFERENCE_DATE)
 
     def nodes():
         trained = forecasting.train_models(feature_rows(flooded), flooded.models, flooded.month)

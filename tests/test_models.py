@@ -386,7 +386,7 @@ def test_the_design_matrix_comes_with_the_names_of_its_columns(spark, odd_dir, p
     excluded = ["holidays", "v_prev_2", "rainfall"]
     matrices = model_features.design_matrix(spark, odd_dir, REFERENCE_DATE, excluded, str(tmp_path))
     written = by_model(spark.read.parquet(str(tmp_path / "feature_names")))
-    names = {key: [n for n in own["feature_names"] if n not in excluded] for key, own in plan.items()}
+    names = {key: [n for n in plan[key]["feature_names"] if n not in excluded] for key in plan}
     assert {key: row["feature_names"] for key, row in written.items()} == names
     assert all(row["n_features"] == len(names[key]) for key, row in by_model(matrices).items())
 

@@ -140,7 +140,7 @@ def test_a_resumed_run_equals_an_uninterrupted_one(
 def test_a_start_that_finished_nothing_counts_as_an_attempt(spark, tmp_path):
     far = {"horizon_spec": [model("flat", horizon) for horizon in (4, 5, 6, 7)]}
     resumed = publishing.forecast_run_resume(spark, write_tables(tmp_path, odd_tables() | far))
-    assert sorted((row.h, row.attempt) for row in resumed.collect()) == [(h, 2) for h in range(3, 7)]
+    assert {row.h: row.attempt for row in resumed.collect()} == {3: 2, 4: 2, 5: 2, 6: 2}
 
 
 def test_every_series_gets_its_own_forecast_a_pooled_one_or_none(
