@@ -23,13 +23,13 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 def remove_shared_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop long lines that five or more documents share, and recount ``n_chars`` where any went."""
-    cleaned = line_dedup.drop_shared_lines(docs.select("doc_id", "text", F.struct("*").alias("row")))
+    rows = docs.select("doc_id", "text", F.struct("*").alias("row"))
     shortened = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         n_chars = F.length("text").cast(docs.schema["n_chars"].dataType)
         shortened = shortened.withField("n_chars", n_chars)
     row = F.when(F.col("n_dropped") > 0, shortened).otherwise(F.col("row"))
-    return cleaned.select(F.inline(F.array(row)))
+    return line_dedup.drop_shared_lines(rows).select(F.inline(F.array(row)))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
