@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pricewright.runtime import materialize
+from pricewright.runtime import end_step
 
 _LEAST_SALTS = 256
 
@@ -37,19 +37,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     until every component is a star, which takes a number of steps logarithmic in its size (Kiveris
     et al., 2014, "Connected Components in MapReduce and Beyond").
     """
-    links = materialize(_downward(edges, "node", "other").distinct())
+    downward = ("greatest(node, other) AS node", "least(node, other) AS other")
+    links = end_step(edges.where("node != other").selectExpr(*downward).distinct())
     while not _are_stars(links):
-        links = materialize(_small_star(_large_star(links)))
+        links = end_step(_small_star(_large_star(links)))
     return links.withColumnRenamed("other", "root")
 
 
-def _downward(rows: DataFrame, one: str, another: str) -> DataFrame:
-    """Links from the larger to the smaller of two columns, without loops."""
-    return rows.where(F.col(one) != F.col(another)).select(
-        F.greatest(one, another).alias("node"), F.least(one, another).alias("other")
-    )
-
-
 def _both_ways(links: DataFrame) -> DataFrame:
     return links.selectExpr("stack(2, node, other, other, node) AS (node, other)")
 

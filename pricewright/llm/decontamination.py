@@ -61,7 +61,8 @@ def find_contamination(
     def earlier_pass(block_no: int) -> DataFrame:
         phrases = block(block_no)
         found = F.explode(F.array(_occurrences(phrases, shard_bytes))).alias("found")
-        hits = materialize(keyed_texts(docs).select("doc_key", found).where("size(found.spans) > 0"))
+        searched = keyed_texts(docs).select("doc_key", found)
+        hits = materialize(searched.where("size(found.spans) > 0"))
         phrases.destroy()
         return hits
 

@@ -1,4 +1,4 @@
-"""Tables from 64-bit hashes to counts, kept as sorted arrays in files that tasks map into memory."""
+"""Tables from 64-bit hashes to counts, as sorted arrays in files that tasks map into memory."""
 
 from __future__ import annotations
 

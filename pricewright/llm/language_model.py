@@ -195,7 +195,7 @@ def _with_word_numbers(tokens: Blocks, vocabulary: HashTable, mapped: bool) -> B
 def _count_ngrams(
     tokens: Blocks, tables: dict[int, HashTable], shard_rows: int
 ) -> dict[int, Totals]:
-    """One job with a stage per order, each of which sends the next what it derives from its sums."""
+    """One job with a stage per order, each sending the next what it derives from its sums."""
     highest = max(tables)
 
     def send(blocks: Iterator[Block]) -> Batches:
@@ -253,7 +253,8 @@ def _interpolate(model: LanguageModel, order: int, block: Block, entries: np.nda
     freed = sum(discount * n for discount, n in zip(discounts[1:], classes))
     own = (count - discounts[np.minimum(count, 3)] + freed * lower) / np.maximum(total, 1)
     probabilities = np.where(np.asarray(total) > 0, own, lower)
-    return block | {"probabilities": probabilities, "contexts": entries[1:].take(places - 1, axis=1)}
+    contexts = entries[1:].take(places - 1, axis=1)
+    return block | {"probabilities": probabilities, "contexts": contexts}
 
 
 def _document_scores(words: Totals, block: Block) -> pa.RecordBatch:

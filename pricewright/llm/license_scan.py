@@ -66,7 +66,7 @@ class _Templates:
         )
 
     def similar(self, passage: set[int], min_dice: float) -> Iterator[tuple[str, float, int]]:
-        """The licence, coefficient and shared bigrams of each template that reaches ``min_dice``."""
+        """Licence, coefficient and shared bigrams of each template that reaches ``min_dice``."""
         ratio = _least_size_ratio(min_dice)
         for k in range(*np.searchsorted(self.sizes, [len(passage) * ratio, len(passage) / ratio])):
             n_shared = len(passage & self.bigram_sets[k])
@@ -168,9 +168,8 @@ def _promising(
     is_new = np.zeros(len(bigrams), bool)
     is_new[order] = opens_run(bigrams[order])
     first, end = passages
-    n_known, n_foreign = (
-        so_far[end - 1] - so_far[first] for so_far in map(offsets_of, (is_known, is_new & ~is_known))
-    )
+    running = map(offsets_of, (is_known, is_new & ~is_known))
+    n_known, n_foreign = (so_far[end - 1] - so_far[first] for so_far in running)
     is_promising = n_known > _least_size_ratio(min_dice) * (n_known + n_foreign)
     return np.unique(passages[:, is_promising], axis=1)
 

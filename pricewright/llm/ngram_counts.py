@@ -110,7 +110,8 @@ def write_sums(
         totals += [np.count_nonzero(count == k) for k in (1, 2, 3, 4)]
         reports = own.filter(own["totals"].is_valid()).to_pylist()
         reports.append({"shard": shard, "order": order, "totals": totals})
-        return pa.Table.from_batches([pa.RecordBatch.from_pylist(reports, _ROWS), *passed_on(counts)])
+        batches = pa.RecordBatch.from_pylist(reports, _ROWS), *passed_on(counts)
+        return pa.Table.from_batches(batches)
 
     every_shard = rows.sparkSession.range(table.n_shards).selectExpr("int(id) AS shard")
     return (

@@ -1,8 +1,8 @@
 """Packing documents into training sequences of several permitted lengths, by best fit.
 
 A document is cut only if it exceeds the longest sequence (Ding et al., 2024, "Fewer Truncations
-Improve Language Modeling"). Chunks are dealt out by hash to groups of even size, which mixes sources
-and copies, and each group is packed by one task.
+Improve Language Modeling"). Chunks are dealt out by hash to groups of even size, which mixes
+sources and copies, and each group is packed by one task.
 """
 
 from __future__ import annotations
@@ -131,7 +131,10 @@ def _chunks(
 
 
 def _pack_groups(
-    costs: Mapping[int, float], id_type: np.dtype, most_bytes: int, batches: Iterator[pa.RecordBatch]
+    costs: Mapping[int, float],
+    id_type: np.dtype,
+    most_bytes: int,
+    batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     chunks = (chunk for batch in batches for chunk in batch.to_pylist())
     for group, own in groupby(chunks, itemgetter("group")):

@@ -1,8 +1,8 @@
 """DuckDB restatements of the corpus jobs whose whole result SQL can state."""
 
-import string
+from string import ascii_lowercase, ascii_uppercase
 
-_LOWER_TEXT = f"translate(coalesce(text, ''), '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
+_LOWER_TEXT = f"translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}')"
 _WORDS = rf"regexp_extract_all({_LOWER_TEXT}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"
 
 SHARED_LINE_REPORT = rf"""

@@ -106,7 +106,7 @@ def _decode_hex(digits: str) -> bytes:
 def _decoded(
     candidate: re.Match, decode: Callable[[str], bytes], digit_bits: int, depth: int
 ) -> Iterator[Finding]:
-    """The secrets in a run of digits. A key may start on any of its lines and end before it does."""
+    """The secrets in a run of digits. A key may start and end on any of its lines."""
     lines = [line for line in re.finditer(rf"{_WRAP}|({_DIGIT}+)=*", candidate[0]) if line[1]]
     digits = "".join(line[1] for line in lines)
     line_starts = np.cumsum([0, *(len(line[1]) for line in lines)])

@@ -35,7 +35,7 @@ class CnnSettings:
 
 @dataclass(frozen=True)
 class TextCnn:
-    """The weights. A row of ``filters`` spans the widest window, with zeros beyond its own width."""
+    """The weights. A row of ``filters`` spans the widest window, with zeros beyond its own."""
 
     embeddings: np.ndarray
     filters: np.ndarray

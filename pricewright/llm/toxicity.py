@@ -51,8 +51,11 @@ def score_toxicity(docs: DataFrame, classifier: TextCnn) -> DataFrame:
     other columns are passed on unless named ``score``, and an empty table stays empty.
     """
     weights = docs.sparkSession.sparkContext.broadcast(vars(classifier))
-    score = map_texts(lambda texts: pa.array(TextCnn(**weights.value).probabilities(texts)), "double")
-    return add_fields(docs, F.struct(score.alias("score")))
+
+    def scores(texts: pa.Array) -> pa.Array:
+        return pa.array(TextCnn(**weights.value).probabilities(texts))
+
+    return add_fields(docs, F.struct(map_texts(scores, "double").alias("score")))
 
 
 def calibrate_thresholds(scored: DataFrame, labels: DataFrame, min_labels: int = 10) -> DataFrame:

@@ -36,7 +36,10 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each range of bytes, summed over chunks of eight. Eight spare ones follow."""
+    """A 64-bit hash of each range of bytes, summed over chunks of eight.
+
+    ``data`` must go on for eight bytes after the last range.
+    """
     eight_bytes = np.ndarray(len(data) - 7, "<u8", data, strides=1)
 
     def chunk_hashes(places: np.ndarray, bytes_left: np.ndarray) -> np.ndarray:

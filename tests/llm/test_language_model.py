@@ -17,7 +17,7 @@ from pricewright.llm.language_model import (
     train_language_model,
 )
 from tests.comparing import assert_same_rows
-from tests.llm.corpus import ascii_lower, frame, odd_docs, prose, spaced_words
+from tests.llm.corpus import ascii_lower, frame, odd_docs, spaced_words
 
 START, END = ("start",), ("end",)
 TRAINING = [doc for place, doc in enumerate(odd_docs()) if place % 5 != 1]

@@ -76,7 +76,8 @@ def test_every_token_is_packed_once_whatever_the_row_order(spark, vocabulary_pat
         found.update((d, at, tuple(row["token_ids"][end - n : end])) for d, at, n, end in chunks)
     assert found == expected
     assert len(packed["sequence_id"].unique()) == len(packed)
-    assert_same_rows(pack_documents(frame(spark, docs[::-1]), COSTS, vocabulary_path, 40_000), packed)
+    backwards = pack_documents(frame(spark, docs[::-1]), COSTS, vocabulary_path, 40_000)
+    assert_same_rows(backwards, packed)
 
 
 def test_an_empty_table_and_unusable_capacities(spark, vocabulary_path):

@@ -53,7 +53,7 @@ def test_measurements_match_literal_ones(spark):
 
 def test_every_rule_catches_its_text_and_spares_a_clean_one(ledger):
     assert "text" not in ledger.columns
-    *failing, clean, null, _ = quality_rules.apply_policy(ledger, STRICT).orderBy("doc_id").collect()
+    *failing, clean, null, _ = sorted(quality_rules.apply_policy(ledger, STRICT).collect())
     assert [row.failed_rules for row in failing] == [[rule] for rule in FAILING]
     assert [row.failure_bits for row in failing] == list(RULE_BITS.values())
     assert (clean.kept, clean.policy, null.failed_rules) == (True, "strict-1", ["few_words"])

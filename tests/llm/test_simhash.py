@@ -62,9 +62,10 @@ def test_groups_match_comparing_every_pair(spark):
 
 @pytest.mark.parametrize(("max_distance", "n_segments"), [(3, 2), (4, 2), (5, 4)])
 def test_probing_finds_exactly_the_close_pairs_in_crowded_slots(spark, max_distance, n_segments):
-    rng, loose_bits = random.Random(0), [*(1 << bit for bit in range(0, 63, 4)), 1 << 31, -(1 << 63)]
+    rng = random.Random(0)
+    loose = [*(1 << bit for bit in range(0, 63, 4)), 1 << 31, -(1 << 63)]
     centres = (0, -1, rng.getrandbits(63))
-    prints = {c ^ sum(rng.sample(loose_bits, rng.randrange(5))) for c in centres for _ in range(150)}
+    prints = {c ^ sum(rng.sample(loose, rng.randrange(5))) for c in centres for _ in range(150)}
     table = spark.createDataFrame(pa.table({"fingerprint": list(prints)}))
     rows = simhash.close_fingerprints(table, max_distance, n_segments, tile_rows=8).collect()
     found = {tuple(sorted((row.fingerprint, other))) for row in rows for other in row.neighbours}
@@ -72,7 +73,7 @@ def test_probing_finds_exactly_the_close_pairs_in_crowded_slots(spark, max_dista
 
 
 def test_components_of_a_long_chain_a_hub_and_a_ring(spark):
-    chain = random.Random(0).sample(range(-20, 20), 40)
+    chain = random.Random(0).sample(range(-600, 20), 600)
     hub, ring = ((999, n) for n in range(100, 400)), pairwise([50, 51, 52, 50, 50])
     links = [*pairwise(chain), *hub, *ring]
     edges = spark.createDataFrame(pa.table(list(zip(*links)), names=["node", "other"]))

@@ -35,8 +35,8 @@ def literal_spans(texts: list[str | None]) -> list[list[tuple[int, int]]]:
 
 def test_every_later_line_goes_in_the_order_of_the_rank(spark):
     rules, docs = PassageRules(min_words=1, window_step=None), odd_docs()
-    result = remove_repeated_passages(numbered(spark, docs, "removed_chars"), rules, -F.col("place"))
-    rows = in_place_order(result)
+    table = numbered(spark, docs, "removed_chars")
+    rows = in_place_order(remove_repeated_passages(table, rules, rank=-F.col("place")))
     expected = literal_spans([text for _, text in reversed(docs)])[::-1]
     assert [pairs(row["removed_spans"]) for row in rows] == expected
     for (_, text), row, spans in zip(docs, rows, expected):
