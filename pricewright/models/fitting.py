@@ -104,5 +104,5 @@ def _fit_in_task(train: pa.Table, trials: Sequence[Trial]) -> Iterator[tuple[int
         else:
             scaler = Scaler.fit(trial.scaler_kind, trial.feature_names, features)
         scaler, members = scaler.without(trial.excluded), [own.rows(folds) for own in trial.members]
-        fitted = fit(scaler.apply(features), labels, members, trial.learner)
-        yield trial.number, trial.model(scaler, fitted)
+        fitted = fit(scaler.apply(features), labels, members, trial.learner, trial.margin)
+        yield trial.number, Model(scaler, fitted, trial.is_refit)

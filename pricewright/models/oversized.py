@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pricewright.models.exact_splits import Criterion, best_splits
 from pricewright.models.model import Model, Scaler
 from pricewright.models.reports import Reporter
-from pricewright.models.trials import Trial, complete_trials
+from pricewright.models.trials import THRESHOLD_MARGIN, Trial, complete_trials
 from pricewright.operators.scaling import fit_scalers, scaler_arrays
 from pricewright.operators.validation import CV_FOLDS
 from pricewright.runtime import GROUP_ROWS, as_lookup, counted_lookup, end_step, materialize
@@ -30,7 +30,7 @@ from pricewright.trees.exact_search import MIN_GAIN
 from pricewright.trees.growing import Learner
 from pricewright.trees.sampling import Purpose, uniform_sql
 
-_SETTINGS = ("n_estimators", "max_depth", "learning_rate", "subsample")
+_SETTINGS = ("n_estimators", "max_depth", "learning_rate", "subsample", "unscaled")
 _NODE_FIELDS = "slot, threshold, missing_left, value, cover, base"
 _NO_SPLIT = ("int(NULL) AS slot", "double(NULL) AS threshold", "boolean(NULL) AS missing_left")
 _SCALED = "transform(features, (x, i) -> try_divide(x - centers[i], spreads[i]))"
@@ -185,7 +185,7 @@ class _Growth:
     def _level(self, rows: DataFrame, node: list[str], depth: int) -> DataFrame:
         """Each node at ``depth`` with its ``value`` and ``cover``, and its split if it has one."""
         rows, penalty = rows.where(f"kept AND length(path) = {depth}"), self.largest.penalty
-        sums = rows.groupBy(*node, "base", "learning_rate").agg(
+        sums = rows.groupBy(*node, "base", "learning_rate", "unscaled").agg(
             F.expr("double(count(*)) AS cover"),
             F.expr(f"sum(target) / (count(*) + {penalty}D) AS mean"),
         )
@@ -198,11 +198,11 @@ class _Growth:
             sums = counted_lookup(sums)
             growing = growing.join(sums.select(*node, "mean"), node)
             growing = growing.withColumn("target", F.col("target") - F.col("mean"))
-        middle = "(value + next_value) / 2"
+        middle = f"(value + next_value) / 2 + IF(unscaled, 0, {THRESHOLD_MARGIN})"
         threshold = f"IF({middle} < next_value, {middle}, value) AS threshold"
         splits = best_splits(growing, node, Criterion(penalty, 1, MIN_GAIN))
-        tests = splits.selectExpr(*node, "slot", threshold, "missing_left")
-        return sums.selectExpr(*described).join(tests, node, "left")
+        nodes = sums.join(splits, node, "left")
+        return nodes.selectExpr(*described, "slot", threshold, "missing_left")
 
 
 def _models(fitted: pa.Table) -> Iterator[tuple[int, Model]]:
@@ -223,4 +223,5 @@ def _models(fitted: pa.Table) -> Iterator[tuple[int, Model]]:
         trees = Trees.from_levels(list(roots_and_rest))
         trees = trees._replace(roots=trees.roots.reshape(shape))
         base = nodes["base"].to_numpy()[trees.roots[:, 0]]
-        yield trial.number, trial.model(scaler, Ensemble(trial.learner.kind, base, trees, rules))
+        ensemble = Ensemble(trial.learner.kind, base, trees, rules)
+        yield trial.number, Model(scaler, ensemble, trial.is_refit)

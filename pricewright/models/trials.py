@@ -11,8 +11,6 @@ from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
 
-from pricewright.models.model import Model, Scaler
-from pricewright.trees.ensemble import Ensemble
 from pricewright.trees.growing import Learner
 from pricewright.trees.sampling import Member
 
@@ -54,11 +52,13 @@ class Trial(NamedTuple):
             *(row[name] for name in ("feature_names", "excluded", "scaler_kind", "unscaled")),
         )
 
-    def model(self, scaler: Scaler, fitted: Ensemble) -> Model:
-        """The model whose trees were ``fitted`` on the output of ``scaler``."""
-        margin = 0.0 if self.unscaled else THRESHOLD_MARGIN
-        rules = fitted.rules._replace(threshold=fitted.rules.threshold + margin)
-        return Model(scaler, fitted._replace(rules=rules), is_refit=self.members[0].resample > 0)
+    @property
+    def is_refit(self) -> bool:
+        return self.members[0].resample > 0
+
+    @property
+    def margin(self) -> float:
+        return 0.0 if self.unscaled else THRESHOLD_MARGIN
 
 
 def complete_trials(models: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -27,15 +27,17 @@ class SortedColumns(NamedTuple):
 
     A ``feature`` with missing values has two lists, with them first (``missing_left``) and last.
     ``scans`` holds the lists as rows of matrices that are small enough to stay in the cache.
+    Thresholds are raised by ``margin``.
     """
 
     x: np.ndarray
+    margin: float
     feature: np.ndarray
     missing_left: np.ndarray
     scans: list[np.ndarray]
 
     @classmethod
-    def of(cls, x: np.ndarray) -> SortedColumns:
+    def of(cls, x: np.ndarray, margin: float = 0.0) -> SortedColumns:
         """The lists of one tree's root."""
         varies = np.fmin.reduce(x) < np.fmax.reduce(x)
         feature, is_twin = np.column_stack([varies, varies & np.isnan(x).any(axis=0)]).nonzero()
@@ -46,7 +48,7 @@ class SortedColumns(NamedTuple):
         ranks = (np.diff(values, prepend=np.nan) > 0).cumsum(axis=1)
         ranks = np.where(np.isnan(values), np.nan, ranks).astype(np.float32)
         items = ranks.view(np.int32).astype(np.int64) << 32 | rows
-        return cls(x, feature, is_twin == 0, [items] if items.size else [])
+        return cls(x, margin, feature, is_twin == 0, [items] if items.size else [])
 
     def repeated(self, n_trees: int) -> SortedColumns:
         """The lists of the roots of ``n_trees`` trees, from those of one."""
@@ -91,7 +93,7 @@ class SortedColumns(NamedTuple):
         around = np.concatenate([items.take([place, place + 1], axis=1) for items in self.scans])
         rows = (around[column, :, np.arange(len(place))] & _ENTRY_BITS) % len(self.x)
         low, high = self.x[rows.T, feature]
-        threshold = (low + high) / 2
+        threshold = (low + high) / 2 + self.margin
         rules = feature, np.where(threshold < high, threshold, low), self.missing_left[column]
         ranking = np.lexsort([column, low, feature, owner])
         winners = ranking[_run_starts(owner[ranking])]

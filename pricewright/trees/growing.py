@@ -42,13 +42,18 @@ def leaf_penalty(kind: str) -> float:
 
 
 def fit(
-    x: np.ndarray, labels: np.ndarray, members: Sequence[np.ndarray], learner: Learner
+    x: np.ndarray,
+    labels: np.ndarray,
+    members: Sequence[np.ndarray],
+    learner: Learner,
+    margin: float = 0.0,
 ) -> Ensemble:
     """One model for each list of row numbers in ``members``, which other rows do not affect.
 
     Boosting keeps each listed row with probability ``subsample``; a tree left with none keeps all.
+    Thresholds lie ``margin`` above the middle of their gap.
     """
-    grower = _Grower(SortedColumns.of(x), labels, learner)
+    grower = _Grower(SortedColumns.of(x, margin), labels, learner)
     if learner.kind == FOREST:
         base, parts = np.zeros(len(members)), [grower.bag(rows) for rows in members]
     else:

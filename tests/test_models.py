@@ -305,10 +305,9 @@ def test_grid_scores_match_one_fit_per_candidate_and_fold(result, plan):
             for fold in np.array_split(np.arange(len(x)), 5):
                 others = np.delete(np.arange(len(x)), fold)
                 learner = Learner(spec["learner"], trees, depth, rate, share)
-                model = fit(x[others], labels[others], [np.arange(len(others))], learner)
-                # A value on a threshold goes left, however its scaling was rounded.
-                leaves = model.leaves(x[fold] - THRESHOLD_MARGIN)
-                expected.append(mape(labels[fold], model.staged(leaves)[0, -1]))
+                everything = [np.arange(len(others))]
+                model = fit(x[others], labels[others], everything, learner, THRESHOLD_MARGIN)
+                expected.append(mape(labels[fold], model.staged(model.leaves(x[fold]))[0, -1]))
             assert [*row.fold_mapes, row.cv_mape] == pytest.approx([*expected, np.mean(expected)])
 
 

@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 
 from pricewright.models.model import Model, Scaler
+from pricewright.models.trials import THRESHOLD_MARGIN
 from pricewright.trees import exact_search, growing
 from pricewright.trees.binned_search import Cells
 from pricewright.trees.ensemble import Rules
@@ -142,6 +143,17 @@ def test_a_smaller_model_is_the_beginning_of_a_larger(learner):
     assert large.staged(large.leaves(x))[:, 3] == pytest.approx(predict(small, x), rel=1e-14)
 
 
+def test_rounding_in_the_scaler_changes_no_refit():
+    x, labels = problem(40)
+    members = [Member(resample=number).rows(np.ones(40)) for number in range(50)]
+
+    def predictions(spread: float) -> np.ndarray:
+        scaled = (x - 0.37) / spread
+        return predict(fit(scaled, labels, members, LEARNERS[1], THRESHOLD_MARGIN), scaled)
+
+    assert (predictions(1.7) == predictions(np.nextafter(1.7, 2))).all()
+
+
 def test_a_shallow_forest_is_a_deep_one_cut_off():
     x, labels = problem(60)
     deep, shallow = (fitted(x, labels, Learner("forest", 5, depth)) for depth in (9, 2))
