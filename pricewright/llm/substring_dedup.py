@@ -1,8 +1,8 @@
 """Removing passages that have appeared before, found by hashing lines or paragraphs.
 
 A passage pasted into the middle of a line equals no line. So windows of words take part as further
-units, chosen by their content so that all copies of a passage choose the same ones (Schleimer et
-al., 2003, "Winnowing: Local Algorithms for Document Fingerprinting").
+units, chosen by their content so that all copies of a passage choose the same ones (Groot Koerkamp
+and Pibiri, 2024, "The mod-minimizer: a simple and efficient sampling algorithm for long k-mers").
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricewright.llm.documents import doc_key, join_result, whole_text
-from pricewright.llm.hashing import numbered_hashes
+from pricewright.llm.hashing import numbered_hashes, opens_run
 from pricewright.llm.spans import SPANS_TYPE, cut_spans, total_length
 from pricewright.llm.words import ALPHANUMERIC, Words, pieces
 
@@ -26,6 +26,7 @@ from pricewright.llm.words import ALPHANUMERIC, Words, pieces
 _DIGEST_BASES = {"digest_high": 0x9E3779B97F4A7C15, "digest_low": 0xC2B2AE3D27D4EB4F}
 _PLACE = ("first_word", "end_word", "start", "end")
 _PIECE_BYTES = 2 << 20
+_LEAST_PHRASE_WORDS = 4
 
 
 @dataclass(frozen=True)
@@ -160,17 +161,22 @@ def _whole_units(words: Words, unit: str) -> np.ndarray:
 
 
 def _windows(words: Words, rules: PassageRules) -> np.ndarray:
-    """As :func:`_whole_units`, for the window of least digest among every ``window_step``."""
+    """As :func:`_whole_units`, for one window out of every run of ``window_step`` windows.
+
+    The short phrase of least digest in the run decides which: its place modulo the step. Runs that
+    follow each other then mostly agree, so there are hardly more windows than one per step.
+    """
     length, step = rules.min_words, rules.window_step
-    first = np.arange(len(words.starts) - length + 1)
-    if step is None or len(first) < step:
+    if step is None or len(words.starts) < length + step - 1:
         return np.empty((4, 0), np.int64)
-    digests = _digests(words, _DIGEST_BASES["digest_high"], first, first + length)
-    runs = first[: len(first) - step + 1]
+    phrase_words = min(_LEAST_PHRASE_WORDS + (length - _LEAST_PHRASE_WORDS) % step, length)
+    places = np.arange(len(words.starts) - phrase_words + 1)
+    digests = _digests(words, _DIGEST_BASES["digest_high"], places, places + phrase_words)
+    least = sliding_window_view(digests, length + step - phrase_words).argmin(axis=1)
+    runs = places[: len(least)]
     text_ends = np.repeat(words.bounds[1:], words.counts)[runs]
-    least = runs + sliding_window_view(digests, step).argmin(axis=1)
-    least = least[runs + step - 1 + length <= text_ends]
-    first = least[np.diff(least, prepend=-1) > 0]
+    chosen = (runs + least % step)[runs + step - 1 + length <= text_ends]
+    first = chosen[opens_run(chosen)]
     return np.stack([first, first + length, words.starts[first], words.ends[first + length - 1]])
 
 
