@@ -31,8 +31,8 @@ _ASSIGNMENT = (
 _ACCESS_KEY = r"AKIA[A-Z0-9]{12,}"
 _LOWER_HEX = r"[0-9a-f]{32,}"
 _HEX = r"[0-9A-Fa-f]{64,}"
-_TOKEN = r"\b(e[wy][A-Za-z0-9_-]{10,})\.[A-Za-z0-9_-]*\.([A-Za-z0-9_-]{40,})"
 _DIGIT = r"[A-Za-z0-9+/_-]"
+_TOKEN = r"(?<![\w-])(e[wy][\w-]{10,})\.[\w-]*\.([\w-]{40,})"
 # A line break inside wrapped base64, also as it is escaped in JSON or source code.
 _WRAP = r"(?:\r?\n|(?:\\r)?\\n)[ \t]*"
 _BASE64 = rf"(?<!\\){_DIGIT}{{40,}}(?:{_WRAP}(?!-----){_DIGIT}+)*={{0,2}}"

@@ -17,8 +17,11 @@ from pricewright.llm.hashing import numbered_hashes
 from pricewright.llm.words import offsets_of, ranges, span_hashes
 
 DEFAULT_FILE = "byte_bpe_50k.tiktoken"
-# The published pattern by which these vocabularies cut text before merging bytes.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The published pattern by which these vocabularies cut text before merging bytes. Its run of white
+# space is cut after 100,000 characters here, as a much longer one overflows the matcher's stack.
+SPLIT_PATTERN = (
+    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s{1,100000}(?!\S)|\s+"
+)
 
 _SPACE = ord(" ")
 

@@ -136,6 +136,7 @@ def _sample(docs: DataFrame, labels: DataFrame, max_examples: int, max_bytes: in
     examples = materialize(
         docs.select("doc_id", whole_text().alias("text"))
         .join(F.broadcast(reduce(DataFrame.union, halves)), "doc_id")
+        .where(F.octet_length("text") <= max_bytes)
         .groupBy("text")
         .agg(F.max("toxic").alias("toxic"))
         .withColumn("turn", F.xxhash64("text"))

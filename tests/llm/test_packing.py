@@ -59,6 +59,13 @@ def test_encoding_distinct_stretches_equals_encoding_each_text(vocabulary_path):
     assert [ids.tolist() for ids in vocabulary.encode(pa.array(texts))] == expected
 
 
+@pytest.mark.parametrize("text", [" " * 1_500_000 + "ka", "ka" * 500_000], ids=["gap", "word"])
+def test_a_huge_gap_or_word_loses_no_character(vocabulary_path, text):
+    vocabulary = Vocabulary.read(vocabulary_path)
+    (ids,) = vocabulary.encode(pa.array([text]))
+    assert vocabulary.encoding.decode(ids[:-1].tolist()) == text
+
+
 def test_every_token_is_packed_once_whatever_the_row_order(spark, vocabulary_path):
     docs = [*odd_docs(), *[(77, "one row, repeated")] * 400]
     vocabulary = Vocabulary.read(vocabulary_path)
