@@ -43,7 +43,7 @@ MAPPED_BYTES = Limit("spark.pricewright.mappedModelBytes", 16 << 30)
 # Word numbers. The vocabulary answers 0 for a word it lacks.
 _START, _FIRST_WORD = 1, 2
 _END_HASH = 0
-_BLOCK_BYTES = 2 << 20
+_BLOCK_BYTES = 4 << 20
 # The discounts for the counts 1, 2 and more, where a corpus is too small to estimate them.
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 

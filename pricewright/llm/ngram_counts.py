@@ -149,7 +149,7 @@ def _pack(counts: Counts) -> bytes:
     packed = [bytes(column.itemsize for column in columns)]
     for column in columns:
         for plane in column.view(np.uint8).reshape(len(column), -1).T:
-            packed.append(stream.compress(plane.tobytes()))
+            packed.append(stream.compress(plane.copy()))
             packed.append(stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))
     return b"".join([*packed, stream.flush()])
 
