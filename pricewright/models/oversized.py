@@ -10,8 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import cached_property, reduce
-from itertools import starmap
+from functools import cached_property, partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +23,14 @@ from pricewright.models.reports import Reporter
 from pricewright.models.trials import THRESHOLD_MARGIN, Trial, complete_trials
 from pricewright.operators.scaling import fit_scalers, scaler_arrays
 from pricewright.operators.validation import CV_FOLDS
-from pricewright.runtime import GROUP_ROWS, as_lookup, counted_lookup, end_step, materialize
+from pricewright.runtime import (
+    GROUP_ROWS,
+    as_lookup,
+    concurrently,
+    counted_lookup,
+    end_step,
+    materialize,
+)
 from pricewright.trees.ensemble import FOREST, LEAF, Ensemble, Rules, Trees
 from pricewright.trees.exact_search import MIN_GAIN
 from pricewright.trees.growing import Learner
@@ -51,11 +57,14 @@ def fit_oversized(
     scalers = fit_scalers(rows, trials.select(*key, "scaler_kind").distinct(), key)
     sizes = rows.select(*key, "n_train").distinct()
     trials = materialize(trials.join(sizes, key).join(scaler_arrays(scalers, key), key))
-    train, levels = rows.where("is_train").select(*key, "row_no", "label", "features"), []
-    largest = trials.groupBy("learner").agg(F.max("n_estimators"), F.max("max_depth"))
-    for learner in starmap(Learner, largest.collect()):
-        growth = _Growth(train, trials.where(F.col("learner") == learner.kind), key, learner)
-        levels += growth.forests() if learner.kind == FOREST else growth.boosted()
+    train = rows.where("is_train").select(*key, "row_no", "label", "features")
+
+    def grow(largest: Learner) -> list[DataFrame]:
+        growth = _Growth(train, trials.where(F.col("learner") == largest.kind), key, largest)
+        return growth.forests() if largest.kind == FOREST else growth.boosted()
+
+    learners = trials.groupBy("learner").agg(F.max("n_estimators"), F.max("max_depth")).collect()
+    levels = sum(concurrently(spark, *(partial(grow, Learner(*row)) for row in learners)), [])
     if not levels:
         return spark.createDataFrame([], reporter.schema)
 

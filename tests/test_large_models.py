@@ -16,7 +16,7 @@ from pricewright.operators.features import feature_rows
 from pricewright.plans import publishing, training
 from pricewright.plans.inputs import REFERENCE_DATE, load_inputs
 from pricewright.plans.tuning import CONTESTANTS, learner_comparison
-from pricewright.runtime import GROUP_ROWS, SERIES_ROWS
+from pricewright.runtime import GROUP_ROWS, SERIES_ROWS, concurrently
 from pricewright.sources.tables import Configuration, OwnFiles, Tables
 from pricewright.trees.sampling import Purpose, uniform, uniform_sql
 from tests.comparing import assert_same_rows
@@ -56,16 +56,16 @@ def test_a_series_of_over_20000_rows_gets_the_same_trees_either_way(spark, set_l
     assert_same_rows(nodes(), in_one_task)
 
 
-def test_an_oversized_model_is_the_same_model(inputs, set_limit):
+def test_an_oversized_model_is_the_same_model(spark, inputs, set_limit):
     some = inputs.where("(grain_id, horizon) IN (('noisy', 1), ('winter', 2), ('brief', 1))")
     some = some.excluding(["v_prev_2", "stat022", "rainfall"])
 
     def run():
-        rows = feature_rows(some)
-        return [
-            forecasting.holdout_intervals(some).toArrow(),
-            tuning.cross_validate(rows, some.models).toArrow(),
-        ]
+        return concurrently(
+            spark,
+            lambda: forecasting.holdout_intervals(some).toArrow(),
+            lambda: tuning.cross_validate(feature_rows(some), some.models).toArrow(),
+        )
 
     in_groups = run()
     set_limit(GROUP_ROWS, 10)
@@ -73,21 +73,22 @@ def test_an_oversized_model_is_the_same_model(inputs, set_limit):
         assert_same_rows(across_tasks, expected)
 
 
-@pytest.mark.parametrize(
-    "job",
-    [
+def test_jobs_do_not_change_when_a_series_outgrows_a_task(spark, odd_dir, set_limit):
+    jobs = [
         training.train_horizon_models,
         training.holdout_feature_importance,
         partial(learner_comparison, contestants=[c._replace(n_estimators=3) for c in CONTESTANTS]),
         partial(publishing.forecast_backfill, last_month="2025-01-01"),
-    ],
-    ids=["saving", "explaining", "comparing", "backfilling"],
-)
-def test_jobs_do_not_change_when_a_series_outgrows_a_task(spark, odd_dir, set_limit, job):
-    expected = job(spark, odd_dir).toArrow()
+    ]
+
+    def run():
+        return concurrently(spark, *(lambda job=job: job(spark, odd_dir).toArrow() for job in jobs))
+
+    in_groups = run()
     set_limit(GROUP_ROWS, 150)
     set_limit(SERIES_ROWS, 200)
-    assert_same_rows(job(spark, odd_dir), expected)
+    for across_tasks, expected in zip(run(), in_groups):
+        assert_same_rows(across_tasks, expected)
 
 
 def test_loss_curves_of_large_models_are_exact_too(inputs, set_limit):
