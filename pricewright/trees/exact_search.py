@@ -1,7 +1,7 @@
-"""Split search over every threshold in a node, by running sums along presorted columns.
+"""Split search over every threshold in a node, by running sums along its sorted columns.
 
-Columns are sorted once. Their lists are divided stably along with the nodes, so they stay sorted
-within each node (Shafer et al., "SPRINT: A Scalable Parallel Classifier for Data Mining", 1996).
+Large nodes first get an upper bound for every column, which is cheap because they can all go down
+the same sorted rows side by side. A column is passed over only if its bound proves that it loses.
 Several trees are searched at once: entry ``t * len(x) + r`` stands for row ``r`` in tree ``t``.
 """
 
@@ -17,55 +17,56 @@ from pricewright.trees.ensemble import Rules
 MIN_GAIN = 1e-6
 TIE_TOLERANCE = 1e-9
 
-_VALUES_PER_SCAN = 24_000
-# A list item holds an entry in its low half and, as a float, its value's rank in the high half.
-_ENTRY_BITS = (1 << 32) - 1
+# These four decide how fast the best split is found, and never which it is.
+_VALUES_PER_SCAN = 32_000
+_LEAST_BOUNDED_SHARE = 0.1
+_LEAST_BOUNDS = 2_000
+_PROMISING_SHARE = 0.99
+
+# An item to be sorted holds its entry in these low bits, and its rank above them.
+_ENTRY_BITS = 24
+_ENTRY_MASK = (1 << _ENTRY_BITS) - 1
+
+
+class _Cuts(NamedTuple):
+    """Cuts that reach their node's winning ``score``, each between two rows of one list."""
+
+    owner: np.ndarray
+    score: np.ndarray
+    column: np.ndarray
+    low_row: np.ndarray
+    high_row: np.ndarray
 
 
 class SortedColumns(NamedTuple):
-    """The columns of ``x`` that vary, each as a list of entries by node and then by value.
+    """The columns of ``x`` that vary, each as a list of rows by value.
 
     A ``feature`` with missing values has two lists, with them first (``missing_left``) and last.
-    ``scans`` holds the lists as rows of matrices that are small enough to stay in the cache.
-    Thresholds are raised by ``margin``.
+    By place and list, ``rows`` has the row and ``rises`` whether a greater value follows. By list
+    and row, ``ranks`` of known values lie within ``len(x)`` of each other, and missing ones further
+    off. Thresholds are raised by ``margin``.
     """
 
     x: np.ndarray
     margin: float
     feature: np.ndarray
     missing_left: np.ndarray
-    scans: list[np.ndarray]
+    rows: np.ndarray
+    rises: np.ndarray
+    ranks: np.ndarray
 
     @classmethod
     def of(cls, x: np.ndarray, margin: float = 0.0) -> SortedColumns:
-        """The lists of one tree's root."""
         varies = np.fmin.reduce(x) < np.fmax.reduce(x)
         feature, is_twin = np.column_stack([varies, varies & np.isnan(x).any(axis=0)]).nonzero()
         columns = x.T[feature]
         placed = np.where(np.isnan(columns), np.where(is_twin, np.inf, -np.inf)[:, None], columns)
         rows = np.argsort(placed, axis=1, kind="stable")
-        values = np.take_along_axis(columns, rows, axis=1)
-        ranks = (np.diff(values, prepend=np.nan) > 0).cumsum(axis=1)
-        ranks = np.where(np.isnan(values), np.nan, ranks).astype(np.float32)
-        items = ranks.view(np.int32).astype(np.int64) << 32 | rows
-        return cls(x, margin, feature, is_twin == 0, [items] if items.size else [])
-
-    def repeated(self, n_trees: int) -> SortedColumns:
-        """The lists of the roots of ``n_trees`` trees, from those of one."""
-        firsts = np.arange(n_trees)[:, None] * len(self.x)
-        step = max(1, _VALUES_PER_SCAN // (n_trees * len(self.x)))
-        parts = (items[at : at + step] for items in self.scans for at in range(0, len(items), step))
-        return self._replace(scans=[(own[:, None] + firsts).reshape(len(own), -1) for own in parts])
-
-    def divided(self, side: np.ndarray, n_sides: int) -> SortedColumns:
-        """The entries of ``side`` 1, then those of side 2 if there are two. Others drop out."""
-
-        def divide(items: np.ndarray) -> np.ndarray:
-            sides = side.take(items & _ENTRY_BITS).ravel()
-            places = [(sides == k + 1).nonzero()[0].reshape(len(items), -1) for k in range(n_sides)]
-            return items.take(np.concatenate(places, axis=1))
-
-        return self._replace(scans=[divide(items) for items in self.scans])
+        rises = np.diff(np.take_along_axis(columns, rows, axis=1), append=np.nan) > 0
+        ranks = np.empty_like(rows)
+        np.put_along_axis(ranks, rows, len(x) + rises.cumsum(axis=1) - rises, axis=1)
+        ranks = np.where(np.isnan(columns), 3 * len(x) * is_twin[:, None], ranks)
+        return cls(x, margin, feature, is_twin == 0, rows.T, rises.T, ranks << _ENTRY_BITS)
 
     def best_splits(
         self, node: np.ndarray, weight: np.ndarray, target: np.ndarray, penalty: float
@@ -75,82 +76,148 @@ class SortedColumns(NamedTuple):
         Rows with the weighted target sum G and the whole weight n score ``G * G / (n + penalty)``.
         A threshold lies midway between adjacent distinct values in the node, and missing values go
         all left or all right. Ties go to the earlier feature, the lower threshold, then left.
+        Entries without weight take no part.
         """
-        if not self.scans:
-            return self.feature, Rules(self.feature, np.empty(0), self.missing_left)
-        listed = self.scans[0][0] & _ENTRY_BITS
-        nodes = _Nodes(listed, node, weight, target, penalty)
-        scores = np.empty((len(self.feature), len(listed)))
-        firsts = range(0, len(scores), len(self.scans[0]))
-        for first, items in zip(firsts, self.scans):
-            nodes.score_cuts(items, scores[first : first + len(items)])
-
-        best_at = scores.max(axis=0)
-        needed = nodes.winning_scores(np.maximum.reduceat(best_at, nodes.starts))
-        (place,) = (best_at >= needed).nonzero()
-        column = (scores[:, place] >= needed[place]).argmax(axis=0)
-        feature, owner = self.feature[column], node[listed[place]]
-        around = np.concatenate([items.take([place, place + 1], axis=1) for items in self.scans])
-        rows = (around[column, :, np.arange(len(place))] & _ENTRY_BITS) % len(self.x)
-        low, high = self.x[rows.T, feature]
+        nodes = _Nodes(len(self.x), node, weight, target, penalty)
+        found = self._winning_cuts(nodes) if len(self.feature) else []
+        if not found:
+            return node[:0], Rules(node[:0], np.empty(0), np.empty(0, bool))
+        owner, _, column, *around = map(np.concatenate, zip(*found))
+        feature = self.feature[column]
+        low, high = self.x[around, feature]
         threshold = (low + high) / 2 + self.margin
         rules = feature, np.where(threshold < high, threshold, low), self.missing_left[column]
         ranking = np.lexsort([column, low, feature, owner])
         winners = ranking[_run_starts(owner[ranking])]
-        return owner[winners], Rules(*(part[winners] for part in rules))
+        return nodes.numbers[owner[winners]], Rules(*(part[winners] for part in rules))
+
+    def _winning_cuts(self, nodes: _Nodes) -> list[_Cuts]:
+        """Search the promising lists of large nodes, and all lists where that settles nothing."""
+        found, is_open = [], nodes.sizes > 1
+        (large,) = (nodes.sizes > 3 + _LEAST_BOUNDED_SHARE * len(self.x)).nonzero()
+        if len(large) * len(self.feature) >= _LEAST_BOUNDS:
+            bounds = nodes.score_bounds(large, self.rows, self.rises)
+            gains = bounds - nodes.toll[large, None]
+            is_promising = gains >= _PROMISING_SHARE * gains.max(axis=1, keepdims=True)
+            is_promising[is_promising.mean(axis=1) > 0.5] = False
+            slot, column = is_promising.nonzero()
+            if len(slot):
+                cuts = self._best_cuts(nodes, large[slot], column)
+                rival = np.where(is_promising, 0, bounds).max(axis=1)
+                is_proven = cuts.score > rival[np.searchsorted(large, cuts.owner)]
+                found.append(_Cuts(*(part[is_proven] for part in cuts)))
+                is_open[found[0].owner] = False
+        (rest,) = is_open.nonzero()
+        scan_no = nodes.sizes[rest].cumsum() * len(self.feature) // _VALUES_PER_SCAN
+        scans = np.split(rest, _run_starts(scan_no))[1:]
+        return found + [self._best_cuts(nodes, owner) for owner in scans]
+
+    def _best_cuts(
+        self, nodes: _Nodes, owner: np.ndarray, column: np.ndarray | None = None
+    ) -> _Cuts:
+        """Search each ``owner`` on the list in the matching ``column``, or else on all lists."""
+        part, entries = nodes.laid_out(owner)
+        rows, own = nodes.rows[entries], owner[part]
+        items = self.ranks.take(rows, 1) if column is None else self.ranks[None, column[part], rows]
+        items += part * (4 * len(self.x)) << _ENTRY_BITS | entries
+        items.sort()
+        entries, gaps = items & _ENTRY_MASK, np.diff(items.ravel() >> _ENTRY_BITS)
+        scores = nodes.score_cuts(owner, entries)
+        scores.ravel()[:-1] *= (gaps > 0) & (gaps < len(self.x))
+
+        best_at = scores.max(axis=0)
+        needed = nodes.winning_scores(own, best_at)
+        (place,) = (best_at >= needed).nonzero()
+        line = (scores[:, place] >= needed[place]).argmax(axis=0)
+        column = line if column is None else column[part[place]]
+        around = nodes.rows[entries[line, [place, place + 1]]]
+        return _Cuts(own[place], needed[place], column, *around)
 
 
 class _Nodes:
-    """The nodes of one level, whose entries are ``listed`` node by node as in every list.
+    """The nodes of one level, with their weighted entries numbered anew, node by node.
 
     With ``a`` and ``b`` the weights of the two sides plus the penalty, and ``D`` the left sum less
     ``a`` times the node's mean, a split gains ``D * D * (a + b) / (a * b)`` less a toll per node.
     Deviations are summed as whole numbers of 61 bits per node, which is finer than a double and
-    gives the same sum in any order. The running weight looks up the factor that goes with ``D``.
+    gives the same sum in any order.
     """
 
     def __init__(
-        self,
-        listed: np.ndarray,
-        node: np.ndarray,
-        weight: np.ndarray,
-        target: np.ndarray,
-        penalty: float,
+        self, n_rows: int, node: np.ndarray, weight: np.ndarray, target: np.ndarray, penalty: float
     ):
-        self.starts, self._weight = _run_starts(node[listed]), weight
-        self._sizes = np.append(self.starts[1:], len(listed)) - self.starts
-        by_node = partial(np.add.reduceat, indices=self.starts)
-        weight, target = weight[listed], target[listed]
-        cover, total = by_node(weight), by_node(weight * target)
-        mean = total / (cover + 2 * penalty)
-        self._toll = total * mean * penalty / (cover + penalty)
-
-        deviations = weight * (target - mean.repeat(self._sizes))
-        unit = (by_node(np.abs(deviations)) + penalty * np.abs(mean) + 1e-100) * 2.0**-61
-        self._steps = np.empty(len(node), np.int64)
-        self._steps[listed] = deviations / unit.repeat(self._sizes)
-        self._restarts = (-penalty * mean / unit).astype(np.int64)
-        self._restarts[1:] -= (self._restarts + by_node(self._steps[listed]))[:-1]
-
+        (listed,) = (weight > 0).nonzero()
+        listed = np.sort(node[listed] << _ENTRY_BITS | listed) & _ENTRY_MASK
+        node, weight, target = node[listed], weight[listed], target[listed]
+        self._starts, self._weight, self._penalty = _run_starts(node), weight, penalty
+        self.numbers, self.rows = node[self._starts], listed % n_rows
+        self.sizes = np.append(self._starts[1:], len(listed)) - self._starts
+        by_node = partial(np.add.reduceat, indices=self._starts)
+        self._cover, total = by_node(weight), by_node(weight * target)
+        mean = total / (self._cover + 2 * penalty)
+        self.toll = total * mean * penalty / (self._cover + penalty)
+
+        deviations = weight * (target - mean.repeat(self.sizes))
+        self._unit = (by_node(np.abs(deviations)) + penalty * np.abs(mean) + 1e-100) * 2.0**-61
+        self._steps = (deviations / self._unit.repeat(self.sizes)).astype(np.int64)
+        self._first_sum = (-penalty * mean / self._unit).astype(np.int64)
+        self._last_sum = self._first_sum + by_node(self._steps)
+
+    def laid_out(self, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For the entries of one ``owner`` after another: their place in it, and their number."""
+        sizes = self.sizes[owner]
+        part = np.arange(len(owner)).repeat(sizes)
+        return part, np.arange(len(part)) + (self._starts[owner] - sizes.cumsum() + sizes)[part]
+
+    def score_cuts(self, owner: np.ndarray, entries: np.ndarray) -> np.ndarray:
+        """The gain before the toll of a cut after each of the ``entries``, by list and place."""
+        cover, penalty = self._cover[owner], self._penalty
         whole, ends = cover.repeat(cover), cover.cumsum()
         right = ends.repeat(cover) - np.arange(1, ends[-1] + 1)
         sides = (whole - right + penalty) * np.where(right > 0, right + penalty, np.inf)
-        self._factors = np.append(0.0, (unit * unit * (cover + 2 * penalty)).repeat(cover) / sides)
-
-    def score_cuts(self, items: np.ndarray, scores: np.ndarray) -> None:
-        """Write the gain before the toll of a cut after each item, or 0 where no threshold lies."""
-        entries, ranks = items & _ENTRY_BITS, items.view(np.float32).ravel()[1::2]
-        sums = self._steps.take(entries)
-        sums[:, self.starts] += self._restarts
-        scores[:] = sums.cumsum(axis=1, out=sums)
+        scale = self._unit[owner] ** 2 * (cover + 2 * penalty)
+        factor_by_weight = np.append(0.0, scale.repeat(cover) / sides)
+
+        sums, restarts, sizes = self._steps.take(entries), self._first_sum[owner], self.sizes[owner]
+        restarts[1:] -= self._last_sum[owner[:-1]]
+        sums[:, sizes.cumsum() - sizes] += restarts
+        scores = sums.cumsum(axis=1, out=sums).astype(float)
         scores *= scores
-        scores *= self._factors.take(self._weight.take(entries).cumsum(axis=1, out=sums))
-        scores.ravel()[:-1] *= ranks[:-1] < ranks[1:]
+        scores *= factor_by_weight.take(self._weight.take(entries).cumsum(axis=1, out=sums))
+        return scores
 
-    def winning_scores(self, best: np.ndarray) -> np.ndarray:
-        """By list place, the least score that ties with its node's ``best``, if that is a gain."""
-        gain = best - self._toll
-        return np.where(gain > MIN_GAIN, best - TIE_TOLERANCE * gain, np.inf).repeat(self._sizes)
+    def score_bounds(self, owner: np.ndarray, rows: np.ndarray, rises: np.ndarray) -> np.ndarray:
+        """By ``owner`` and list, a number that no score of :meth:`score_cuts` exceeds.
+
+        ``D`` and ``(a - b) / 2`` run down all rows in single precision, where rows outside a node
+        add nothing. The result is raised by more than rounding can have lowered it.
+        """
+        (n_rows, n_lists), (part, entries) = rows.shape, self.laid_out(owner)
+        whole, epsilon = self._cover[owner] + 2 * self._penalty, np.finfo(np.float32).eps
+        slack = 1e-4 + 2 * epsilon * whole
+        added = np.zeros((2, n_rows, len(owner)), np.float32)
+        added[:, self.rows[entries], part] = self._steps[entries] * 2.0**-61, self._weight[entries]
+        running = np.empty((2, n_lists, len(owner)), np.float32)
+        running[0], running[1] = self._first_sum[owner] * 2.0**-61, -self._cover[owner] / 2
+        balanced = np.tile(np.float32(whole * (whole / 4 + slack)), (n_lists, 1))
+        best, sums = np.zeros_like(balanced), np.empty_like(running)
+        ratios, sides = sums
+        for row, is_tied in zip(rows, ~rises):
+            running += added.take(row, axis=1, out=sums, mode="clip")
+            np.square(running, out=sums)
+            ratios /= np.subtract(balanced, sides, out=sides)
+            ratios[is_tied] = 0
+            np.maximum(best, ratios, out=best)
+        error = (self.sizes[owner] + 2) * epsilon
+        root = np.sqrt(best * whole * (1 + 4 * slack)) + error
+        return ((root * self._unit[owner] * 2.0**61) ** 2).T
+
+    def winning_scores(self, own: np.ndarray, scores: np.ndarray) -> np.ndarray:
+        """By place, the least score that ties with its ``own`` node's best, if that is a gain."""
+        best, starts = np.zeros(len(self.toll)), _run_starts(own)
+        best[own[starts]] = np.maximum.reduceat(scores, starts)
+        gain = best - self.toll
+        return np.where(gain > MIN_GAIN, best - TIE_TOLERANCE * gain, np.inf)[own]
 
 
 def _run_starts(values: np.ndarray) -> np.ndarray:

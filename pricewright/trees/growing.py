@@ -16,8 +16,8 @@ from pricewright.trees.ensemble import BOOSTED, FOREST, LEAF, Ensemble, Rules, T
 from pricewright.trees.exact_search import SortedColumns
 from pricewright.trees.sampling import Purpose, resamples, uniform
 
-# Trees are grown together while their sorted lists stay about this small.
-_ELEMENTS_PER_PASS = 400_000
+# Trees are grown together while trees times rows times sorted lists stay about this few.
+_ELEMENTS_PER_PASS = 2_500_000
 
 
 class Learner(NamedTuple):
@@ -87,13 +87,13 @@ class _Grower:
             drawn = resamples(rows, Purpose.BAGGING, tree_nos[some])
             targets = np.tile(self.labels, len(drawn))
             weight = np.bincount(self._entries(drawn), minlength=len(targets))
-            parts.append(self._grow(self.columns.repeated(len(drawn)), weight, targets)[0])
+            parts.append(self._grow(weight, targets)[0])
         trees = Trees.joined(parts)
         value = trees.value.clip(self.labels[rows].min(), self.labels[rows].max())
         return trees._replace(roots=trees.roots[None, :], value=value)
 
     def boost(self, members: Sequence[np.ndarray], base: np.ndarray) -> Trees:
-        columns, entries = self.columns.repeated(len(members)), self._entries(members)
+        entries = self._entries(members)
         places = np.concatenate([np.arange(len(rows)) for rows in members])
         member_no = entries // len(self.labels)
         residuals, added = (self.labels - base[:, None]).ravel(), []
@@ -103,7 +103,7 @@ class _Grower:
             is_kept = (draws < share)[places]
             is_kept |= (np.bincount(member_no, is_kept) == 0)[member_no]
             weight = np.bincount(entries[is_kept], minlength=len(residuals))
-            trees, reached = self._grow(columns, weight, residuals)
+            trees, reached = self._grow(weight, residuals)
             residuals = residuals - rate * reached
             added.append(trees._replace(roots=trees.roots[:, None], value=rate * trees.value))
         return Trees.joined(added, axis=1)
@@ -111,10 +111,8 @@ class _Grower:
     def _entries(self, rows_by_tree: Sequence[np.ndarray]) -> np.ndarray:
         return np.concatenate([rows + k * len(self.labels) for k, rows in enumerate(rows_by_tree)])
 
-    def _grow(
-        self, columns: SortedColumns, weight: np.ndarray, target: np.ndarray
-    ) -> tuple[Trees, np.ndarray]:
-        """One tree per root in ``columns``, and the leaf value that each entry reaches.
+    def _grow(self, weight: np.ndarray, target: np.ndarray) -> tuple[Trees, np.ndarray]:
+        """One tree per copy of the rows, and the leaf value that each entry reaches.
 
         Entries without weight take no part in the search, but go down the trees with the others.
         """
@@ -122,7 +120,7 @@ class _Grower:
         entries = np.arange(len(weight))
         node, row = np.divmod(entries, len(self.labels))
         levels, reached = [], np.empty(len(weight))
-        side, n_sides = (weight > 0).view(np.int8), 1
+        columns, open_weight = self.columns, weight.copy()
         while len(entries):
             own = node[entries]
             cover = np.bincount(own, weight[entries])
@@ -131,17 +129,14 @@ class _Grower:
             levels.append((rule, value, cover))
             if len(levels) > self.learner.max_depth:
                 break
-            if n_sides > 1 or not side.all():
-                columns = columns.divided(side, n_sides)
-            parents, rules = columns.best_splits(node, weight, target, penalty)
+            parents, rules = columns.best_splits(node, open_weight, target, penalty)
             rule[parents] = self._n_rules + np.arange(len(parents))
             split_no = rule[own] - self._n_rules
             self.rules.append(rules)
             self._n_rules += len(parents)
 
+            open_weight[entries[split_no < 0]] = 0
             entries, split_no = entries[split_no >= 0], split_no[split_no >= 0]
             goes_right = ~rules.send_left(columns.x, row[entries], split_no)
             node[entries] = 2 * split_no + goes_right
-            side, n_sides = np.zeros(len(weight), np.int8), 2
-            side[entries] = 1 + goes_right
         return Trees.from_levels(levels), reached

@@ -167,6 +167,27 @@ def test_a_forest_is_the_same_in_any_number_of_passes(monkeypatch):
     assert (fitted(x, labels, LEARNERS[0]).leaves(x) == at_once).all()
 
 
+@pytest.mark.parametrize("learner", LEARNERS)
+@pytest.mark.parametrize("n_rows", [12, 90, 700])
+@pytest.mark.parametrize("oddity", ["none", "outlier", "missing", "rounded"])
+def test_passing_over_columns_by_their_bounds_changes_no_tree(monkeypatch, learner, n_rows, oddity):
+    x, labels = problem(n_rows)
+    x = np.column_stack([x, -x[:, 0], np.random.default_rng(1).normal(size=(n_rows, 9))])
+    labels = {
+        "none": labels,
+        "outlier": np.append(1e9, labels[1:]),
+        "missing": labels + 500 * np.isnan(x[:, 3]),
+        "rounded": labels.round(-1),
+    }[oddity]
+
+    def grown(least_bounds: float) -> tuple:
+        monkeypatch.setattr(exact_search, "_LEAST_BOUNDS", least_bounds)
+        ensemble = fitted(x, labels, learner, [Member(resample=number) for number in range(4)])
+        return *ensemble.trees, *ensemble.rules
+
+    np.testing.assert_equal(grown(least_bounds=1), grown(least_bounds=np.inf))
+
+
 def test_an_unknown_learner_is_refused():
     with pytest.raises(ValueError, match="linear"):
         fitted(*problem(9), Learner("linear", 1, 1))
