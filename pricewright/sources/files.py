@@ -13,6 +13,7 @@ from pricewright.functions.values import quoted
 from pricewright.runtime import concurrently, materialize
 
 _FINISHED = "_SUCCESS"
+_UNCOMMITTED = "_temporary"
 _OWN_OUTPUT = "_PRICEWRIGHT"
 
 
@@ -41,7 +42,8 @@ def write_output(
 ) -> None:
     """Write ``rows`` into a new folder, or in place of what this function wrote there before.
 
-    Any other content is refused, so that a mistyped output path cannot cost anyone their data.
+    A folder with nothing but the uncommitted files of a stopped write counts as new. Any other
+    content is refused, so that a mistyped output path cannot cost anyone their data.
     """
     _require_replaceable(folder, list_folder(rows.sparkSession, folder))
     writer = rows.write.options(partitionOverwriteMode="static", **options)
@@ -71,10 +73,10 @@ def save_partitions(rows: DataFrame, folder: str, column: str, days: Sequence[da
 
 
 def _require_replaceable(folder: str, names: Sequence[str]) -> None:
-    was_interrupted = "_temporary" in names and _FINISHED not in names
-    is_own = _OWN_OUTPUT in names or was_interrupted
+    if list(names) == [_UNCOMMITTED]:
+        return
     for name in names:
-        if not (is_own and (name.startswith(("part-", "_")) or "=" in name)):
+        if not (_OWN_OUTPUT in names and (name.startswith(("part-", "_")) or "=" in name)):
             raise ValueError(f"{folder} is not an earlier output: it holds {name!r}")
 
 
