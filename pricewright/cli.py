@@ -14,6 +14,7 @@ from pricewright.plans.single_fit import train_once_run
 from pricewright.presets import korean_market
 from pricewright.session import session_builder
 from pricewright.sources import schemas
+from pricewright.sources.files import current_version
 from pricewright.sources.readers import read_table
 from pricewright.sources.tables import Configuration, OwnFiles
 
@@ -24,7 +25,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser.add_argument("date", help="any day of the reference month, yyyy-MM-dd")
     parser.add_argument("prices", help="Parquet table of monthly bars")
     parser.add_argument("indicators", help="Parquet tables of indicators, separated by commas")
-    parser.add_argument("output", help="folder for the CSV; an earlier output there is replaced")
+    parser.add_argument("output", help="folder for the CSV; each run adds a version to it")
     settings = parser.add_mutually_exclusive_group(required=True)
     settings.add_argument("--config", metavar="FOLDER", help="folder with specs and holidays")
     settings.add_argument("--korea", metavar="HOLIDAYS", help="use the preset, with these holidays")
@@ -53,4 +54,4 @@ def main(arguments: Sequence[str] | None = None) -> None:
         published = train_once_run(spark, files, day, date.today(), options.output)
     else:
         published = monthly_forecast_run(spark, files, day, options.output)
-    print(f"{published.count()} forecasts written to {options.output}")
+    print(f"{published.count()} forecasts written to {current_version(spark, options.output)}")

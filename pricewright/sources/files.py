@@ -1,9 +1,16 @@
-"""Folder listings and job outputs, on any file system that Spark can reach."""
+"""Folder listings and job outputs, on any file system that Spark can reach.
+
+An output is a folder of numbered versions. Every write adds one, and readers take the newest that
+Spark has marked finished. So a rerun replaces an output in one step, a stopped write changes
+nothing, and whoever is still reading the earlier version can go on. No file is ever removed.
+An output has one writer at a time.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from fnmatch import fnmatchcase
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,9 +19,10 @@ from pyspark.sql import functions as F
 from pricewright.functions.values import quoted
 from pricewright.runtime import concurrently, materialize
 
+MARK_FINISHED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 _FINISHED = "_SUCCESS"
-_UNCOMMITTED = "_temporary"
-_OWN_OUTPUT = "_PRICEWRIGHT"
+_VERSION_DIGITS = 6
+_VERSION = "version-" + "[0-9]" * _VERSION_DIGITS
 
 
 def list_folder(spark: SparkSession, folder: str) -> list[str]:
@@ -37,47 +45,75 @@ def is_finished(spark: SparkSession, folder: str) -> bool:
     return file_system.exists(marker)
 
 
+def current_version(spark: SparkSession, location: str) -> str:
+    """Where the newest finished version of an output lies; for a plain table, ``location``."""
+    newest_first = reversed(_versions(spark, location))
+    return next((version for version in newest_first if is_finished(spark, version)), location)
+
+
+def superseded(spark: SparkSession, folder: str) -> list[str]:
+    """The versions of an output before its current one, for a retention job to expire."""
+    versions, current = _versions(spark, folder), current_version(spark, folder)
+    return versions[: versions.index(current)] if current in versions else []
+
+
+def read_parquet(spark: SparkSession, location: str) -> DataFrame:
+    """The current version of a Parquet output, or a plain Parquet table."""
+    return spark.read.parquet(current_version(spark, location))
+
+
 def write_output(
     rows: DataFrame, folder: str, file_format: str, partition_by: Sequence[str] = (), **options: str
-) -> None:
-    """Write ``rows`` into a new folder, or in place of what this function wrote there before.
+) -> str:
+    """Write ``rows`` as the next version of the output in ``folder``, and return where it lies.
 
-    A folder with nothing but the uncommitted files of a stopped write counts as new. Any other
-    content is refused, so that a mistyped output path cannot cost anyone their data.
+    A folder with other visible content is refused, so that a mistyped path cannot hide a table
+    behind a version.
     """
-    _require_replaceable(folder, list_folder(rows.sparkSession, folder))
-    writer = rows.write.options(partitionOverwriteMode="static", **options)
-    writer.save(folder, file_format, "overwrite", list(partition_by))
-    file_system, marker = _hadoop_path(rows.sparkSession, f"{folder}/{_OWN_OUTPUT}")
-    file_system.create(marker).close()
+    names = [name for name in list_folder(rows.sparkSession, folder) if name[0] not in "_."]
+    for name in names:
+        if not fnmatchcase(name, _VERSION):
+            raise ValueError(f"{folder} is not an earlier output: it holds {name!r}")
+    number = int(names[-1][-_VERSION_DIGITS:]) + 1 if names else 1
+    version = f"{folder}/version-{number:0{_VERSION_DIGITS}d}"
+    writer = rows.write.options(**MARK_FINISHED, **options)
+    writer.save(version, file_format, "errorifexists", list(partition_by))
+    return version
 
 
 def save_table(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``rows`` as a Parquet output, and return the written table."""
-    write_output(rows, folder, "parquet", partition_by)
-    written = rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    version = write_output(rows, folder, "parquet", partition_by)
+    written = rows.sparkSession.read.schema(rows.schema).parquet(version)
     return written.select(*map(quoted, rows.columns))
 
 
 def save_partitions(rows: DataFrame, folder: str, column: str, days: Sequence[date]) -> DataFrame:
-    """Replace the partitions of exactly these ``days``, also by nothing, and return their rows."""
-    computed = materialize(rows.hint("rebalance", column))
+    """Replace the partitions of exactly these ``days``, also by nothing, and return their rows.
 
-    def save(day: date) -> None:
-        own_rows = computed.where(F.col(column) == day).drop(column)
-        write_output(own_rows, f"{folder}/{column}={day}", "parquet")
+    Each partition is an output of its own, named ``<column>=<day>``.
+    """
+    spark, computed = rows.sparkSession, materialize(rows.hint("rebalance", column))
 
-    concurrently(rows.sparkSession, *(partial(save, day) for day in days))
-    table = rows.sparkSession.read.schema(rows.schema).parquet(folder)
-    return table.where(F.col(column).isin(*days)).select(*rows.columns)
+    def save(day: date) -> str:
+        own_rows = computed.where(F.col(column) == day)
+        return write_output(own_rows, f"{folder}/{column}={day}", "parquet")
 
+    versions = concurrently(spark, *(partial(save, day) for day in days))
+    return spark.read.schema(rows.schema).parquet(*versions)
 
-def _require_replaceable(folder: str, names: Sequence[str]) -> None:
-    if list(names) == [_UNCOMMITTED]:
-        return
-    for name in names:
-        if not (_OWN_OUTPUT in names and (name.startswith(("part-", "_")) or "=" in name)):
-            raise ValueError(f"{folder} is not an earlier output: it holds {name!r}")
+
+def read_partitions(spark: SparkSession, folder: str) -> DataFrame:
+    """The current rows of all partitions that :func:`save_partitions` ever wrote to ``folder``."""
+    partitions = (f"{folder}/{name}" for name in list_folder(spark, folder) if "=" in name)
+    versions = (current_version(spark, partition) for partition in partitions)
+    return spark.read.parquet(*(version for version in versions if is_finished(spark, version)))
+
+
+def _versions(spark: SparkSession, folder: str) -> list[str]:
+    """Oldest first. The JVM does the matching, since a plain table may have very many files."""
+    file_system, pattern = _hadoop_path(spark, f"{folder}/{_VERSION}")
+    return sorted(status.getPath().toString() for status in file_system.globStatus(pattern) or ())
 
 
 def _hadoop_path(spark: SparkSession, location: str) -> tuple:

@@ -12,6 +12,7 @@ from pricewright.functions.dates import text_to_date
 from pricewright.functions.values import finite_sql
 from pricewright.runtime import concurrently
 from pricewright.sources import schemas
+from pricewright.sources.files import read_parquet
 
 # Timestamps in nanoseconds arrive as numbers. Any that is not a whole second is something else.
 _NANOSECONDS_AS_DATE = """
@@ -29,7 +30,7 @@ def require_columns(table: DataFrame, names: Iterable[str], source: str) -> None
 
 def read_table(spark: SparkSession, path: str, schema: schemas.Schema) -> DataFrame:
     """The columns of ``schema`` from a Parquet table that must have them all."""
-    table = spark.read.parquet(path)
+    table = read_parquet(spark, path)
     require_columns(table, schema, path)
     return table.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in schema.items()))
 
@@ -39,7 +40,7 @@ def read_prices(spark: SparkSession, path: str) -> DataFrame:
 
     ``dt`` may be stored as a date, a timestamp or yyyy-MM-dd text. Other text fails the job.
     """
-    table = spark.read.parquet(path)
+    table = read_parquet(spark, path)
     require_columns(table, schemas.BARS, path)
     return select_bars(table.withColumn("dt", _checked_date(table, path)))
 
@@ -69,7 +70,7 @@ def read_indicator_files(spark: SparkSession, paths: str | Sequence[str]) -> lis
 
 
 def _read_indicator_file(spark: SparkSession, path: str) -> DataFrame:
-    table = spark.read.parquet(path)
+    table = read_parquet(spark, path)
     require_columns(table, ["dt"], path)
     return table.drop(_PANDAS_ROW_INDEX)
 

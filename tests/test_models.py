@@ -22,6 +22,7 @@ from pricewright.operators.specs import plan_models
 from pricewright.plans import model_features, publishing, stored, training, tuning
 from pricewright.plans.inputs import REFERENCE_DATE, load_inputs
 from pricewright.runtime import GROUP_ROWS
+from pricewright.sources.files import read_parquet
 from pricewright.sources.tables import Configuration, OwnFiles, Tables
 from pricewright.trees.growing import Learner, fit
 from tests import brute_force
@@ -47,7 +48,7 @@ def trained_dir(spark, odd_dir, tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def saved(spark, trained_dir):
-    return spark.read.parquet(f"{trained_dir}/models")
+    return read_parquet(spark, f"{trained_dir}/models")
 
 
 @pytest.fixture(scope="module")
@@ -95,10 +96,10 @@ def assert_well_formed(model: dict) -> None:
 
 
 def test_every_model_is_either_trained_or_reported(spark, result, trained_dir, plan, backtest):
-    summary = by_model(spark.read.parquet(f"{trained_dir}/summary"))
+    summary = by_model(read_parquet(spark, f"{trained_dir}/summary"))
     split = result(model_features.holdout_split).query("split_role == 'train'").groupby(KEY).size()
     assert {key: row["n_train"] for key, row in summary.items()} == split.to_dict()
-    skipped = by_model(spark.read.parquet(f"{trained_dir}/skipped"))
+    skipped = by_model(read_parquet(spark, f"{trained_dir}/skipped"))
     assert set(skipped) == set(result(model_features.skipped_models).set_index(KEY).index)
     for key, rows in backtest.groupby(KEY):
         assert summary[key]["n_trees"] == plan[key]["n_estimators"]
@@ -115,12 +116,12 @@ def test_saved_models_reproduce_the_backtest_exactly(spark, odd_dir, trained_dir
     )
     before = saved.selectExpr(*KEY, "inline(scored)")
     assert_same_rows(again.select(*before.columns), before, tolerance=0)
-    written = spark.read.parquet(f"{trained_dir}/holdout")
+    written = read_parquet(spark, f"{trained_dir}/holdout")
     assert_same_rows(written, training.holdout_backtest(spark, odd_dir), tolerance=0)
 
 
 def test_saved_scalers_are_those_that_spark_aggregates(spark, odd_dir, trained_dir):
-    saved = spark.read.parquet(f"{trained_dir}/models").selectExpr(*KEY, "inline(scaler)")
+    saved = read_parquet(spark, f"{trained_dir}/models").selectExpr(*KEY, "inline(scaler)")
     aggregated = model_features.scaler_parameters(spark, odd_dir).where("center IS NOT NULL")
     assert_same_rows(saved, aggregated.select(*saved.columns), tolerance=1e-6)
 
@@ -268,7 +269,7 @@ def test_refreshing_the_store(spark, odd_dir, result, trained_dir, tmp_path):
     listing = by_model(stored.model_store_refresh(spark, odd_dir, output_dir=str(tmp_path)))
     table = store.model_table(spark, str(tmp_path))
     after, before = by_model(table.read()), by_model(Tables(spark, odd_dir).stored_models)
-    fresh = by_model(spark.read.parquet(f"{trained_dir}/models").select(*table.schema))
+    fresh = by_model(read_parquet(spark, f"{trained_dir}/models").select(*table.schema))
     for key, finding in result(stored.model_store_audit).set_index(KEY).iterrows():
         if key in fresh and (finding.status != "usable" or finding.age_months > 6):
             assert listing[key]["change"] == ("replaced" if key in before else "inserted")
@@ -384,7 +385,7 @@ def test_holdout_labels_other_series_and_row_order_change_no_model(spark, odd_di
 def test_the_design_matrix_comes_with_the_names_of_its_columns(spark, odd_dir, plan, tmp_path):
     excluded = ["holidays", "v_prev_2", "rainfall"]
     matrices = model_features.design_matrix(spark, odd_dir, REFERENCE_DATE, excluded, str(tmp_path))
-    written = by_model(spark.read.parquet(str(tmp_path / "feature_names")))
+    written = by_model(read_parquet(spark, str(tmp_path / "feature_names")))
     names = {key: [n for n in plan[key]["feature_names"] if n not in excluded] for key in plan}
     assert {key: row["feature_names"] for key, row in written.items()} == names
     assert all(row["n_features"] == len(names[key]) for key, row in by_model(matrices).items())
@@ -392,7 +393,7 @@ def test_the_design_matrix_comes_with_the_names_of_its_columns(spark, odd_dir, p
 
 def test_stored_models_that_cannot_forecast_are_reported(spark, odd_dir, tmp_path):
     stored.forecast_from_stored_models(spark, odd_dir, output_dir=str(tmp_path))
-    assert sorted(map(tuple, spark.read.parquet(str(tmp_path)).collect())) == [
+    assert sorted(map(tuple, read_parquet(spark, str(tmp_path)).collect())) == [
         ("brief", 2, "missing"),
         ("steady", 7, "mismatch"),
         ("winter", 2, "missing"),

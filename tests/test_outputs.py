@@ -1,20 +1,56 @@
-"""Which folders an output may replace."""
+"""Outputs are replaced by adding a version, and never by removing a file."""
 
 from __future__ import annotations
 
+from datetime import date
+from pathlib import Path
+
 import pytest
+from pyspark.errors import SparkRuntimeException
+from pyspark.sql import functions as F
 
-from pricewright.sources.files import save_table
+from pricewright.sources.files import (
+    read_parquet,
+    read_partitions,
+    save_partitions,
+    save_table,
+    superseded,
+)
 
 
-def test_a_rerun_replaces_its_own_output(spark, tmp_path):
-    save_table(spark.range(5), str(tmp_path))
+def contents(folder: Path) -> dict[Path, bytes]:
+    return {path: path.read_bytes() for path in folder.rglob("*") if path.is_file()}
+
+
+def test_a_rerun_replaces_its_own_output_and_removes_nothing(spark, tmp_path):
+    first = save_table(spark.range(5), str(tmp_path))
+    before = contents(tmp_path)
     assert save_table(spark.range(3), str(tmp_path)).count() == 3
+    assert read_parquet(spark, str(tmp_path)).count() == 3
+    assert before.items() < contents(tmp_path).items() and first.count() == 5
+    assert [Path(old).name for old in superseded(spark, str(tmp_path))] == ["version-000001"]
+
+
+def test_an_output_can_be_made_from_its_earlier_version(spark, tmp_path):
+    first = save_table(spark.range(5), str(tmp_path))
+    assert save_table(first.where("id > 0"), str(tmp_path)).count() == 4
+
+
+def test_a_write_that_fails_leaves_the_earlier_version_current(spark, tmp_path):
+    save_table(spark.range(5), str(tmp_path))
+    failing = spark.range(3).selectExpr("IF(id < 2, id, raise_error('stopped')) AS id")
+    with pytest.raises(SparkRuntimeException, match="stopped"):
+        save_table(failing, str(tmp_path))
+    assert read_parquet(spark, str(tmp_path)).count() == 5
+    assert superseded(spark, str(tmp_path)) == []
 
 
 def test_a_write_that_was_stopped_can_be_repeated(spark, tmp_path):
-    spark.range(5).write.parquet(str(tmp_path / "_temporary/0/task_0"))
+    (tmp_path / "version-000001").mkdir()
+    # Deliberately corrupt, as the file of a task that was killed while writing.
+    (tmp_path / "version-000001" / "part-00000.parquet").write_text("PAR1")
     assert save_table(spark.range(3), str(tmp_path)).count() == 3
+    assert read_parquet(spark, str(tmp_path)).count() == 3
 
 
 @pytest.mark.parametrize("name", ["part-00000.csv", "day=1"])
@@ -24,3 +60,20 @@ def test_committed_files_beside_someone_elses_stopped_write_stay(spark, tmp_path
     with pytest.raises(ValueError, match="not an earlier output"):
         save_table(spark.range(3), str(tmp_path))
     assert (tmp_path / name).read_text() == "keep me"
+
+
+def test_plain_tables_are_read_by_folder_file_or_pattern(spark, tmp_path):
+    spark.range(5).coalesce(1).write.parquet(str(tmp_path / "plain"))
+    (file,) = (tmp_path / "plain").glob("*.parquet")
+    for location in (file.parent, file, file.with_name("*.parquet")):
+        assert read_parquet(spark, str(location)).count() == 5
+
+
+def test_partitions_are_replaced_one_by_one_and_also_by_nothing(spark, tmp_path):
+    days = [date(2024, month, 1) for month in (1, 2, 3)]
+    rows = spark.range(2).withColumn("day", F.explode(F.lit(days)))
+    save_partitions(rows, str(tmp_path), "day", days)
+    again = save_partitions(rows.where("id = 1 AND month(day) = 2"), str(tmp_path), "day", days[1:])
+    assert list(map(tuple, again.collect())) == [(1, days[1])]
+    current = sorted(map(tuple, read_partitions(spark, str(tmp_path)).collect()))
+    assert current == [(0, days[0]), (1, days[0]), (1, days[1])]

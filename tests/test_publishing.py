@@ -25,6 +25,7 @@ from pricewright.plans.inputs import REFERENCE_DATE, load_inputs
 from pricewright.plans.refreshing import RefreshedForecasts
 from pricewright.plans.resumable import ResumableRun
 from pricewright.sources import csv_files, schemas
+from pricewright.sources.files import read_parquet, read_partitions
 from pricewright.sources.tables import Tables
 from tests.comparing import assert_same_rows
 from tests.odd_tables import bar, model, odd_tables, write_tables
@@ -36,8 +37,9 @@ def monthly_run(spark, odd_dir):
 
 
 def csv_records(folder: Path) -> list[list[str]]:
+    """The records of an output's newest finished version, found and read without Spark."""
     records = []
-    for path in folder.rglob("*.csv"):
+    for path in max(folder.glob("version-*/_SUCCESS")).parent.rglob("*.csv"):
         with path.open(encoding="utf-8", newline="") as file:
             header, *rows = csv.reader(file)
         assert header == list(schemas.FORECASTS)
@@ -60,7 +62,7 @@ def test_the_command_line_publishes_and_a_rerun_replaces(spark, odd_dir, monthly
     expected = [("2024-12-01", row.grain_id, str(row.h)) for row in monthly_run.collect()]
     assert sorted(tuple(record[:3]) for record in records) == sorted(expected)
     assert all(re.fullmatch(r"-?\d+\.\d\d", price) for record in records for price in record[3:])
-    skipped = spark.read.parquet(str(tmp_path / "_skipped" / "models")).collect()
+    skipped = read_parquet(spark, str(tmp_path / "_skipped" / "models")).collect()
     assert {row.reason for row in skipped} == {
         "no_series", "bad_spec", "leaks", "too_little_history"
     }
@@ -157,7 +159,7 @@ def test_every_series_gets_its_own_forecast_a_pooled_one_or_none(
     assert_same_rows(rows.where("source = 'pooled'").select(*expected.columns), expected)
     uncovered = rows.where("source = 'none'").select("target_dt", *rounded).distinct().collect()
     assert list(map(tuple, uncovered)) == [(None,) * 4]
-    assert len(csv_records(tmp_path)) == rows.dropna().count()
+    assert len(csv_records(tmp_path / "forecasts")) == rows.dropna().count()
 
 
 def test_a_refresh_equals_a_full_run_on_the_merged_history(spark, odd_dir, tmp_path):
@@ -203,7 +205,7 @@ def test_a_backfilled_month_equals_running_it_alone(spark, odd_dir, tmp_path):
         "pred_min", "pred_max"
     )
     assert_same_rows(alone.select(*monthly.columns), monthly, tolerance=0)
-    assert_same_rows(spark.read.parquet(folder).select(*alone.columns), together, tolerance=0)
+    assert_same_rows(read_partitions(spark, folder).select(*alone.columns), together, tolerance=0)
 
 
 def test_the_archive_export_has_a_header_in_every_file(spark, odd_dir, tmp_path, monkeypatch):
