@@ -74,10 +74,17 @@ class Trees(NamedTuple):
 
     def depth(self) -> int:
         """The greatest number of splits from a root to a leaf."""
-        level, depth = self.roots.ravel(), 0
-        while len(splits := level[self.rule[level] != LEAF]):
-            level, depth = np.append(self.left[splits], self.right[splits]), depth + 1
-        return depth
+        return int(self.depths().max(initial=0))
+
+    def depths(self) -> np.ndarray:
+        """The :meth:`depth` of each tree."""
+        level = self.roots.ravel()
+        tree, depths = np.arange(len(level)), np.zeros(len(level), np.int32)
+        while (is_split := self.rule[level] != LEAF).any():
+            splits, tree = level[is_split], tree[is_split]
+            depths[np.unique(tree)] += 1
+            level, tree = np.append(self.left[splits], self.right[splits]), np.tile(tree, 2)
+        return depths
 
 
 class Ensemble(NamedTuple):

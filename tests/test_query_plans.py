@@ -7,8 +7,10 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
+from pricewright.models import store
 from pricewright.plans import bar_features, intake, model_features, pooled, training, updates
 from pricewright.runtime import SERIES_ROWS
+from pricewright.sources.tables import Tables
 from tests.odd_tables import model, odd_tables, write_tables
 
 
@@ -50,6 +52,15 @@ def test_long_remarks_are_never_read(plan_of):
     assert "remark" not in plan_of(intake.approx_quote_quantiles)
 
 
+def test_listing_unusable_models_reads_no_trees(plan_of):
+    def unusable(spark, data_dir: str) -> DataFrame:
+        tables = Tables(spark, data_dir)
+        return store.unusable_models(tables.stored_models, tables.plan())
+
+    plan = plan_of(unusable)
+    assert "stored_models.parquet" in plan and "nodes" not in plan
+
+
 def test_the_last_bars_are_chosen_before_the_shuffle(plan_of):
     assert re.search(r"row_number\(\), 11, Partial", plan_of(updates.point_in_time_features))
 
