@@ -111,11 +111,18 @@ def live_features(prices: DataFrame, folder: str) -> LiveSeriesTable:
 
 
 def live_forecasts(inputs: ForecastInputs, stored: DataFrame, folder: str) -> LiveSeriesTable:
-    """A job that scores a series again with its saved models whenever a bar for it arrives."""
+    """A job that scores a series again with its saved models whenever a bar for it arrives.
+
+    The models are copied into buckets by series at each start, so that a batch reads only those of
+    the series it touches. A bucket's size is counted in tree nodes.
+    """
+    spark = stored.sparkSession
+    models = KeyedTable(spark, new_folder(spark, "live-models"), dict(stored.dtypes), ["grain_id"])
+    models.create(stored, stored.agg(F.sum(F.size("nodes.node_no"))).first()[0] or 0)
 
     def derive(current: DataFrame, touched: DataFrame | None) -> DataFrame:
         needed = inputs if touched is None else inputs.only(touched)
-        return forecast_with_stored(replace(needed, prices=current), stored)
+        return forecast_with_stored(replace(needed, prices=current), models.read(touching=touched))
 
     return LiveSeriesTable(inputs.prices, folder, "forecasts", derive)
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pricewright.operators import deliveries as delivery_rules
 from pricewright.operators.history_store import DeliveredHistory, QuotedHistory
 from pricewright.plans import intake, intake_sql, track_record, track_record_sql, updates_sql
+from pricewright.plans.inputs import load_inputs
 from pricewright.runtime import BUCKET_ROWS
 from pricewright.sources.keyed_table import KeyedTable
 from pricewright.sources.tables import Tables
@@ -168,3 +169,22 @@ def test_features_catch_up_after_a_stop_between_two_writes(
         feed(failing, first)
     final = feed(deliveries.live_features(tables.prices, str(tmp_path)), second)
     assert_same_rows(final, run_sql(replays_sql.STREAM_LATEST_FEATURES, odd_dir))
+
+
+def test_a_batch_of_one_series_reads_one_bucket_of_the_saved_models(
+    spark, odd_dir, tables, set_limit, tmp_path
+):
+    DeliveredHistory(spark, str(tmp_path)).start_from(tables.prices)
+    set_limit(BUCKET_ROWS, tables.stored_models.selectExpr("explode(nodes)").count() // 6)
+    inputs = load_inputs(spark, odd_dir, "2025-10-01")
+    job = deliveries.live_forecasts(inputs, tables.stored_models, str(tmp_path))
+
+    def model_buckets(forecasts) -> set[str]:
+        return set(re.findall(r"live-models\S*/(_bucket=[^/]+)", " ".join(forecasts.inputFiles())))
+
+    steady = job.derive(job.history.prices(), spark.sql("SELECT 'steady' AS grain_id"))
+    assert len(model_buckets(steady)) == 1
+    assert model_buckets(steady) < model_buckets(job.derive(job.history.prices(), None))
+    expected = job.result().where("grain_id = 'steady'").toArrow()
+    assert len(expected) > 0
+    assert_same_rows(steady, expected, tolerance=0)
