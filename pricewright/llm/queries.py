@@ -22,6 +22,7 @@ from pricewright.llm import (
     toxicity,
 )
 from pricewright.llm.documents import whole_text
+from pricewright.sources.files import read_parquet
 from pricewright.sources.readers import require_columns
 
 _REQUIRED_COLUMNS = {
@@ -36,7 +37,7 @@ _TOXICITY_FOLDS = 3
 def read_corpus_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """``documents``, ``benchmark`` or ``labels``, with all of its columns."""
     path = f"{data_dir}/{table}.parquet"
-    rows = spark.read.parquet(path)
+    rows = read_parquet(spark, path)
     require_columns(rows, _REQUIRED_COLUMNS[table], path)
     return rows
 
