@@ -33,15 +33,15 @@ def decode_base64(digits: str) -> bytes:
     return base64.urlsafe_b64decode(usable + "==")
 
 
-def private_key_at_start(data: bytes) -> tuple[str, int] | None:
+def private_key_at_start(data: memoryview) -> tuple[str, int] | None:
     """The kind and length of the private key that ``data`` starts with, if it does.
 
     Every nested length must add up. Public keys and certificates are no secrets and give None.
     """
     try:
-        if data.startswith(_OPENSSH_MAGIC):
+        if data[: len(_OPENSSH_MAGIC)] == _OPENSSH_MAGIC:
             return "openssh_private_key", _openssh_length(data)
-        layout, length = _der_element(memoryview(data), _DER_DEPTH)
+        layout, length = _der_element(data, _DER_DEPTH)
     except (IndexError, ValueError):
         return None
     kinds = (kind for kind, pattern in _DER_LAYOUTS.items() if re.fullmatch(pattern, layout))
@@ -78,7 +78,7 @@ def _der_element(data: memoryview, depth: int) -> tuple[str, int]:
     return layout, start + length
 
 
-def _openssh_length(data: bytes) -> int:
+def _openssh_length(data: memoryview) -> int:
     """Walk the cipher, key derivation, its options, the public keys and the private section."""
 
     def after_string(place: int, least_bytes: int) -> int:

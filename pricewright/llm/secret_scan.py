@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -33,9 +34,12 @@ _LOWER_HEX = r"[0-9a-f]{32,}"
 _HEX = r"[0-9A-Fa-f]{64,}"
 _DIGIT = r"[A-Za-z0-9+/_-]"
 _TOKEN = r"(?<![\w-])(e[wy][\w-]{10,})\.[\w-]*\.([\w-]{40,})"
-# A line break inside wrapped base64, also as it is escaped in JSON or source code.
-_WRAP = r"(?:\r?\n|(?:\\r)?\\n)[ \t]*"
+# A line break inside wrapped base64, also as it is escaped in JSON or source code, or as the space
+# that is left of it after a full line in text taken from a web page.
+_WRAP = rf"(?:(?:\r?\n|(?:\\r)?\\n)[ \t]*| (?<={_DIGIT}{{64}} ))"
 _BASE64 = rf"(?<!\\){_DIGIT}{{40,}}(?:{_WRAP}(?!-----){_DIGIT}+)*={{0,2}}"
+# The dashes of a key's armour end a line too, since its breaks may be lost altogether.
+_LINE = rf"{_WRAP}|-----|((?:[A-Za-z0-9+/_]++|-(?!----))++)=*"
 _ENCODING_DEPTH = 3
 
 
@@ -107,15 +111,17 @@ def _decoded(
     candidate: re.Match, decode: Callable[[str], bytes], digit_bits: int, depth: int
 ) -> Iterator[Finding]:
     """The secrets in a run of digits. A key may start and end on any of its lines."""
-    lines = [line for line in re.finditer(rf"{_WRAP}|({_DIGIT}+)=*", candidate[0]) if line[1]]
+    lines = [line for line in re.finditer(_LINE, candidate[0]) if line[1]]
     digits = "".join(line[1] for line in lines)
     line_starts = np.cumsum([0, *(len(line[1]) for line in lines)])
+    # Four digits make whole bytes, so four decodings of the run serve all of its lines.
+    shifted = cache(lambda shift: memoryview(decode(digits[shift:])))
     n_keys = 0
     for line, first in zip(lines, line_starts):
         # DER keys start with a sequence, and OpenSSH keys with their name.
         if not decode(digits[first : first + 4]).startswith((b"\x30", b"op")):
             continue
-        if key := private_key_at_start(decode(digits[first:])):
+        if key := private_key_at_start(shifted(first % 4)[first // 4 * digit_bits // 2 :]):
             kind, n_bytes = key
             last = lines[np.searchsorted(line_starts, first + 8 * n_bytes / digit_bits) - 1]
             n_keys += 1
