@@ -6,15 +6,25 @@ two runs can be compared.
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Iterator
+from itertools import batched, groupby
+from operator import itemgetter
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewright.llm import (
     decontamination,
+    language_id,
     language_model,
+    lexical_index,
+    lexical_search,
     license_scan,
     line_dedup,
     packing,
+    prefix_trie,
     quality_rules,
     secret_scan,
     simhash,
@@ -29,13 +39,17 @@ _REQUIRED_COLUMNS = {
     "documents": ("doc_id", "text"),
     "benchmark": ("item_id", "text"),
     "labels": ("doc_id", "toxic"),
+    "conversations": ("conv_id", "turn", "role", "text"),
 }
 _LANGUAGE_MODEL_FOLDS = 5
 _TOXICITY_FOLDS = 3
+_LANGUAGE_ID_FOLDS = 3
+_IDS_PER_RUN_BITS = 16
+_DIGESTS_PER_BATCH = 10_000
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """``documents``, ``benchmark`` or ``labels``, with all of its columns."""
+    """``documents``, ``benchmark``, ``labels`` or ``conversations``, with all of its columns."""
     path = f"{data_dir}/{table}.parquet"
     rows = read_parquet(spark, path)
     require_columns(rows, _REQUIRED_COLUMNS[table], path)
@@ -173,3 +187,59 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         "threshold",
         "rejected",
     )
+
+
+def benchmark_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that BM25 ranks highest for each benchmark item."""
+    index = lexical_index.build_index(read_corpus_table(spark, data_dir, "documents"))
+    return lexical_search.search(index, read_corpus_table(spark, data_dir, "benchmark"))
+
+
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's language, by a classifier of the two thirds not held out."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    require_columns(docs, ["lang"], "documents")
+    held_out = is_held_out(_LANGUAGE_ID_FOLDS)
+    classifier = language_id.train_language_id(docs.where(~held_out))
+    identified = language_id.identify_languages(docs, classifier)
+    return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def trie_report(trie: prefix_trie.PrefixTrie) -> DataFrame:
+    """Every node, with its saved bytes as ``saved_tokens`` and a digest of the ids ending there.
+
+    ``ends_sha256`` covers the ids in rising order, joined by commas. They are joined in runs of
+    bounded length and hashed as a stream, so the copies of a conversation are never held together.
+    """
+    node = ["conv_id", "depth"]
+    digests = (
+        trie.endings.groupBy(*node, F.shiftright("member_id", _IDS_PER_RUN_BITS).alias("run"))
+        .agg(F.array_join(F.sort_array(F.collect_list("member_id")).cast("array<string>"), ","))
+        .toDF(*node, "run", "ids")
+        .repartition(*node)
+        .sortWithinPartitions(*node, "run")
+        .mapInArrow(_digest_runs, "conv_id long, depth long, ends_sha256 string")
+    )
+    grouped = trie.grouped.join(digests, node, "left")
+    lone_id = F.expr("IF(n_ends = 1, string(conv_id), '')")
+    return grouped.unionByName(trie.tails, allowMissingColumns=True).select(
+        *node,
+        "parent_conv_id",
+        "n_convs",
+        "n_children",
+        "n_leaves",
+        F.col("saved_bytes").alias("saved_tokens"),
+        F.coalesce("ends_sha256", F.sha2(lone_id, 256)).alias("ends_sha256"),
+    )
+
+
+def _digest_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def digests() -> Iterator[dict]:
+        runs = (run for batch in batches for run in batch.to_pylist())
+        for (conv_id, depth), own in groupby(runs, itemgetter("conv_id", "depth")):
+            digest = hashlib.sha256(next(own)["ids"].encode())
+            for run in own:
+                digest.update(f",{run['ids']}".encode())
+            yield {"conv_id": conv_id, "depth": depth, "ends_sha256": digest.hexdigest()}
+
+    return (pa.RecordBatch.from_pylist(rows) for rows in batched(digests(), _DIGESTS_PER_BATCH))

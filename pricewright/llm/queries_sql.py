@@ -51,3 +51,25 @@ SELECT doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit,
        hits.n_hit IS NOT NULL AS contaminated
 FROM docs LEFT JOIN hits USING (doc_id)
 """
+
+BENCHMARK_NEIGHBOURS = f"""
+WITH terms AS (SELECT doc_id, unnest({_WORDS}) AS term FROM documents),
+postings AS (
+    SELECT doc_id, term, count(*) AS tf, sum(count(*)) OVER (PARTITION BY doc_id) AS length,
+           count(*) OVER (PARTITION BY term) AS df
+    FROM terms GROUP BY doc_id, term
+),
+corpus AS (SELECT count(DISTINCT doc_id) AS n_docs, count(*) AS n_terms FROM terms),
+items AS (SELECT DISTINCT item_id, unnest({_WORDS}) AS term FROM benchmark),
+scores AS (
+    SELECT item_id, doc_id,
+           sum(floor(1000 * ln((2 * n_docs + 2) / (2 * df + 1)))::BIGINT
+               * (1000000000 * tf // (1000 * tf + 8 * (10 + 90 * length * n_docs // n_terms)))
+           )::BIGINT AS score
+    FROM postings JOIN items USING (term), corpus GROUP BY item_id, doc_id
+)
+SELECT item_id,
+       row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id)::INT AS rank,
+       doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 10
+"""
