@@ -36,10 +36,16 @@ SERIES_ROWS = Limit("spark.pricewright.seriesRows", 250_000)
 BROADCAST_ROWS = Limit("spark.pricewright.broadcastRows", 100_000)
 # Feature rows of one model, of about 600 bytes, that may be handed to Python as one group.
 GROUP_ROWS = Limit("spark.pricewright.groupRows", 100_000)
-# Binned rows of a pooled fit, of 32 bytes, that are packed together. A task holds up to 32 blocks.
+# Tree nodes, of about 100 bytes, in one row. A larger model is cut into shards of whole trees.
+SHARD_NODES = Limit("spark.pricewright.shardNodes", 500_000)
+# Binned rows of a pooled fit, of 32 bytes, that are packed together. A pass reads 32 per task.
 BLOCK_ROWS = Limit("spark.pricewright.blockRows", 32_768)
-# Rows per bucket of a table that takes upserts. A batch reads and rewrites whole buckets.
+# Binned rows, of about 100 bytes with their work arrays, that a task keeps from tree to tree.
+RESIDENT_ROWS = Limit("spark.pricewright.residentRows", 4_000_000)
+# Rows, or tree nodes, that a new table puts in each of its buckets.
 BUCKET_ROWS = Limit("spark.pricewright.bucketRows", 4_000_000)
+# Stored bytes at which a bucket that takes upserts is split. A batch rewrites whole buckets.
+BUCKET_BYTES = Limit("spark.pricewright.bucketBytes", 256 << 20)
 
 
 def shared_root(spark: SparkSession) -> str:

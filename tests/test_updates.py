@@ -14,8 +14,9 @@ from pricewright.operators import deliveries as delivery_rules
 from pricewright.operators.history_store import DeliveredHistory, QuotedHistory
 from pricewright.plans import intake, intake_sql, track_record, track_record_sql, updates_sql
 from pricewright.plans.inputs import load_inputs
-from pricewright.runtime import BUCKET_ROWS
+from pricewright.runtime import BUCKET_BYTES, BUCKET_ROWS
 from pricewright.sources.keyed_table import KeyedTable
+from pricewright.sources.storage import Location
 from pricewright.sources.tables import Tables
 from pricewright.streaming import deliveries, replays_sql
 from pricewright.streaming.landing import ROCKSDB, drain
@@ -72,10 +73,16 @@ def test_a_keyed_table_replaces_whole_keys(spark, tmp_path):
     assert len(table.superseded()) == len(list(tmp_path.iterdir())) - 1
 
 
-def test_a_batch_reads_and_compacts_only_the_buckets_it_touches(spark, set_limit, tmp_path):
-    def buckets(paths) -> set[str]:
-        return {re.search(r"_bucket=[^/]+", str(path))[0] for path in paths}
+def buckets(paths) -> set[str]:
+    return {re.search(r"_bucket=[^/]+", str(path))[0] for path in paths}
+
+
+def bulky(spark, start: int, end: int, key: str = "id"):
+    """Rows of about a hundred bytes that do not compress."""
+    return spark.range(start, end, 1, 1).selectExpr(f"{key} AS k", "sha2(string(id), 384) AS v")
+
 
+def test_a_batch_reads_and_compacts_only_the_buckets_it_touches(spark, set_limit, tmp_path):
     set_limit(BUCKET_ROWS, 10)
     layout = str(tmp_path), {"k": "int", "v": "int"}, ["k"]
     KeyedTable(spark, *layout).create(spark.range(40).selectExpr("id AS k", "0 AS v"), n_rows=40)
@@ -89,6 +96,43 @@ def test_a_batch_reads_and_compacts_only_the_buckets_it_touches(spark, set_limit
     assert sorted(map(tuple, table.read().collect())) == [(k, 2 * (k == 7)) for k in range(40)]
 
 
+def test_a_table_created_empty_splits_and_then_rewrites_one_bucket(
+    spark, set_limit, tmp_path, monkeypatch
+):
+    set_limit(BUCKET_BYTES, 150_000)
+    layout = str(tmp_path), {"k": "bigint", "v": "string"}, ["k"]
+    table = KeyedTable(spark, *layout)
+    for start in range(0, 3_000, 1_000):
+        table.replace(bulky(spark, start, start + 1_000))
+    grown, before = table.buckets(), set(tmp_path.glob("*/_bucket=*"))
+    assert len(grown) > 2 and sum(1 / bucket.modulus for bucket in grown) == 1
+    assert_same_rows(table.read(version=1), bulky(spark, 0, 1_000))
+
+    for batch in range(40):
+        table.replace(bulky(spark, 46 - batch, 47 - batch, key="7"))
+    rewritten = set(tmp_path.glob("*/_bucket=*")) - before
+    assert len(buckets(rewritten)) == 1 and len(rewritten) == 41 and table.buckets() == grown
+
+    records, read_json = [], Location.read_json
+    monkeypatch.setattr(Location, "read_json", lambda own: records.append(own) or read_json(own))
+    assert_same_rows(KeyedTable(spark, *layout).read(), bulky(spark, 0, 3_000))
+    assert len(records) <= 16
+
+
+def test_only_the_bucket_that_grows_is_split_and_never_a_single_key(spark, set_limit, tmp_path):
+    set_limit(BUCKET_BYTES, 50_000)
+    set_limit(BUCKET_ROWS, 100)
+    table = KeyedTable(spark, str(tmp_path), {"k": "bigint", "v": "string"}, ["k"])
+    hot = bulky(spark, 0, 2_000, key="-1L")
+    table.create(hot, n_rows=300)
+    assert len(table.buckets()) == 3
+    crowd = bulky(spark, 0, 3_000).where("pmod(xxhash64(k), 3) = pmod(xxhash64(-1L) % 3 + 1, 3)")
+    table.replace(crowd)
+    assert sorted(bucket.modulus for bucket in table.buckets())[:3] in ([3, 3, 12], [3, 3, 24])
+    assert_same_rows(table.read(), hot.union(crowd))
+    assert_same_rows(table.read(touching=crowd), crowd)
+
+
 def test_deliveries_in_any_order_and_twice_give_one_history(spark, odd_dir, tables, tmp_path):
     history = DeliveredHistory(spark, str(tmp_path))
     for batch in (*newest_first_with_overlap(tables.deliveries, "delivered_at"), tables.deliveries):
