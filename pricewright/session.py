@@ -10,6 +10,9 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "5000",
     # pandas writes timestamps in nanoseconds, which Spark otherwise refuses to read.
     "spark.sql.legacy.parquet.nanosAsLong": "true",
+    # Pooled fits have another way when a barrier stage lacks slots, so Spark need not wait long.
+    "spark.scheduler.barrier.maxConcurrentTasksCheck.interval": "2s",
+    "spark.scheduler.barrier.maxConcurrentTasksCheck.maxFailures": "2",
     "spark.ui.enabled": "false",
 }
 
