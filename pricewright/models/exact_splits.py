@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from pricewright.operators.ranking import top_rows
 from pricewright.runtime import counted_lookup
-from pricewright.trees.exact_search import TIE_TOLERANCE
+from pricewright.trees.nodes import TIE_TOLERANCE
 
 SPLIT_COLUMNS = ("slot", "value", "next_value", "missing_left")
 

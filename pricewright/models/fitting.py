@@ -7,9 +7,11 @@ with too many rows for one group are fitted by the whole cluster instead, with t
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,7 +25,7 @@ from pricewright.operators.series import SeriesFrame
 from pricewright.operators.specs import HORIZONS
 from pricewright.operators.validation import fold_number
 from pricewright.runtime import GROUP_ROWS
-from pricewright.trees.growing import fit
+from pricewright.trees.growing import Request, fit_all
 
 HOLDOUT = "split_role = 'holdout'"
 SCORING = "is_scoring"
@@ -96,13 +98,20 @@ def _needed_rows(features: DataFrame, on: str) -> DataFrame:
 
 
 def _fit_in_task(train: pa.Table, trials: Sequence[Trial]) -> Iterator[tuple[int, Model]]:
-    features = matrix(train["features"])
+    """Trials that see the same matrix share its scaling and sorting, and grow together."""
+    features, together = matrix(train["features"]), defaultdict(list)
     labels, folds = train["label"].to_numpy(), train["fold"].to_numpy()
     for trial in trials:
-        if trial.unscaled:
-            scaler = Scaler.identity(trial.feature_names)
-        else:
-            scaler = Scaler.fit(trial.scaler_kind, trial.feature_names, features)
-        scaler, members = scaler.without(trial.excluded), [own.rows(folds) for own in trial.members]
-        fitted = fit(scaler.apply(features), labels, members, trial.learner, trial.margin)
-        yield trial.number, Model(scaler, fitted, trial.is_refit)
+        together[trial.shared_work].append(trial)
+    for own in together.values():
+        scaler = _scaler_of(own[0], features)
+        requests = [Request([m.rows(folds) for m in trial.members], trial.learner) for trial in own]
+        fitted = fit_all(scaler.apply(features), labels, requests, own[0].margin)
+        for trial, ensemble in zip(own, fitted):
+            yield trial.number, Model(scaler, ensemble, trial.is_refit)
+
+
+def _scaler_of(trial: Trial, features: np.ndarray) -> Scaler:
+    if trial.unscaled:
+        return Scaler.identity(trial.feature_names).without(trial.excluded)
+    return Scaler.fit(trial.scaler_kind, trial.feature_names, features).without(trial.excluded)

@@ -32,7 +32,7 @@ from pricewright.runtime import (
     materialize,
 )
 from pricewright.trees.ensemble import FOREST, LEAF, Ensemble, Rules, Trees
-from pricewright.trees.exact_search import MIN_GAIN
+from pricewright.trees.nodes import MIN_GAIN
 from pricewright.trees.growing import Learner
 from pricewright.trees.sampling import Purpose, uniform_sql
 

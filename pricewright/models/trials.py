@@ -11,6 +11,7 @@ from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
 
+from pricewright.trees.ensemble import FOREST
 from pricewright.trees.growing import Learner
 from pricewright.trees.sampling import Member
 
@@ -56,6 +57,12 @@ class Trial(NamedTuple):
     def is_refit(self) -> bool:
         return self.members[0].resample > 0
 
+    @property
+    def shared_work(self) -> tuple:
+        """Equal for those trials of a model that can be fitted together."""
+        inputs = *self.feature_names, frozenset(self.excluded), self.scaler_kind, self.unscaled
+        return inputs, self.learner.kind, self.learner.kind == FOREST and tuple(self.members)
+
     @property
     def margin(self) -> float:
         return 0.0 if self.unscaled else THRESHOLD_MARGIN

@@ -72,6 +72,15 @@ class Trees(NamedTuple):
             depth += 1
         return node
 
+    def part(self, roots: np.ndarray, max_depth: float = np.inf) -> Trees:
+        """Only the trees with these ``roots``, cut off at ``max_depth``."""
+        levels, level = [], roots.ravel()
+        while len(level):
+            rule = np.where(len(levels) < max_depth, self.rule[level], LEAF)
+            levels.append((rule, self.value[level], self.cover[level]))
+            level = np.column_stack([self.left[level], self.right[level]])[rule != LEAF].ravel()
+        return Trees.from_levels(levels)._replace(roots=np.arange(roots.size).reshape(roots.shape))
+
     def depth(self) -> int:
         """The greatest number of splits from a root to a leaf."""
         return int(self.depths().max(initial=0))
@@ -118,3 +127,11 @@ class Ensemble(NamedTuple):
         """One member as an ensemble of its own."""
         trees = self.trees._replace(roots=self.trees.roots[[number]])
         return self._replace(base=self.base[[number]], trees=trees)
+
+    def as_shard(self, first_tree: int, n_trees: int) -> Ensemble:
+        """These trees as part of ``n_trees``, of which the others add nothing."""
+        zero_leaf = Trees.from_levels([(np.array([LEAF]), np.zeros(1), np.ones(1))])
+        joined = Trees.joined([self.trees._replace(roots=self.trees.roots[0]), zero_leaf])
+        roots = np.full((len(self.base), n_trees), len(self.trees.rule))
+        roots[:, first_tree : first_tree + self.trees.roots.shape[1]] = self.trees.roots
+        return self._replace(base=self.base * (first_tree == 0), trees=joined._replace(roots=roots))

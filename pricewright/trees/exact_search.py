@@ -1,72 +1,68 @@
-"""Split search over every threshold in a node, by running sums along its sorted columns.
+"""Split search over every threshold of every column, for all nodes of a level at once.
 
-Large nodes first get an upper bound for every column, which is cheap because they can all go down
-the same sorted rows side by side. A column is passed over only if its bound proves that it loses.
-Several trees are searched at once: entry ``t * len(x) + r`` stands for row ``r`` in tree ``t``.
+A matrix is sorted once. Large nodes go down that one order and leave a short list of cuts. Small
+nodes sort the whole-number ranks of their few rows. Either way, exact sums decide.
 """
 
 from __future__ import annotations
 
-from functools import partial
+from bisect import bisect_left, bisect_right
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 
 from pricewright.trees.ensemble import Rules
+from pricewright.trees.nodes import Nodes, run_starts, spread_out
+from pricewright.trees.shortlist import SortedBlocks, shortlist
 
-MIN_GAIN = 1e-6
-TIE_TOLERANCE = 1e-9
+# These decide how fast the best split is found, and never which it is.
+_VALUES_PER_SCAN = 64_000
+_ENTRIES_PER_SORT = 128
+_VALUES_PER_SHORTLIST = 3_000_000
+_LEAST_SHORTLISTED = 7
+_LEAST_SHORTLISTED_SHARE = 0.06
 
-# These four decide how fast the best split is found, and never which it is.
-_VALUES_PER_SCAN = 32_000
-_LEAST_BOUNDED_SHARE = 0.1
-_LEAST_BOUNDS = 2_000
-_PROMISING_SHARE = 0.99
-
-# An item to be sorted holds its entry in these low bits, and its rank above them.
-_ENTRY_BITS = 24
-_ENTRY_MASK = (1 << _ENTRY_BITS) - 1
+# In a heavier node, sums of 16 bits are too coarse to rule out much.
+_MOST_SHORTLISTED_WEIGHT = 600
 
 
 class _Cuts(NamedTuple):
-    """Cuts that reach their node's winning ``score``, each between two rows of one list."""
+    """Cuts that tie for the best of their ``node``, each between the ranks ``low`` and ``high``."""
 
-    owner: np.ndarray
-    score: np.ndarray
+    node: np.ndarray
     column: np.ndarray
-    low_row: np.ndarray
-    high_row: np.ndarray
+    missing_left: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
 
 
 class SortedColumns(NamedTuple):
-    """The columns of ``x`` that vary, each as a list of rows by value.
+    """The columns of ``x`` that vary, those with missing values first.
 
-    A ``feature`` with missing values has two lists, with them first (``missing_left``) and last.
-    By place and list, ``rows`` has the row and ``rises`` whether a greater value follows. By list
-    and row, ``ranks`` of known values lie within ``len(x)`` of each other, and missing ones further
-    off. Thresholds are raised by ``margin``.
+    By column and row, ``ranks`` has 0 for a missing value, and else its place, from 1, among the
+    column's distinct ``values``. Thresholds are raised by ``margin``.
     """
 
     x: np.ndarray
     margin: float
     feature: np.ndarray
-    missing_left: np.ndarray
-    rows: np.ndarray
-    rises: np.ndarray
+    values: np.ndarray
     ranks: np.ndarray
+    blocks: SortedBlocks
 
     @classmethod
     def of(cls, x: np.ndarray, margin: float = 0.0) -> SortedColumns:
-        varies = np.fmin.reduce(x) < np.fmax.reduce(x)
-        feature, is_twin = np.column_stack([varies, varies & np.isnan(x).any(axis=0)]).nonzero()
-        columns = x.T[feature]
-        placed = np.where(np.isnan(columns), np.where(is_twin, np.inf, -np.inf)[:, None], columns)
-        rows = np.argsort(placed, axis=1, kind="stable")
-        rises = np.diff(np.take_along_axis(columns, rows, axis=1), append=np.nan) > 0
-        ranks = np.empty_like(rows)
-        np.put_along_axis(ranks, rows, len(x) + rises.cumsum(axis=1) - rises, axis=1)
-        ranks = np.where(np.isnan(columns), 3 * len(x) * is_twin[:, None], ranks)
-        return cls(x, margin, feature, is_twin == 0, rows.T, rises.T, ranks << _ENTRY_BITS)
+        varies, is_patchy = np.fmin.reduce(x) < np.fmax.reduce(x), np.isnan(x).any(axis=0)
+        _, feature = np.stack([varies & is_patchy, varies & ~is_patchy]).nonzero()
+        rows = np.argsort(x.T[feature], axis=1)
+        ordered = np.take_along_axis(x.T[feature], rows, axis=1)
+        places = (1 + (np.diff(ordered, prepend=np.nan) > 0).cumsum(axis=1)) * ~np.isnan(ordered)
+        values, ranks = np.empty((len(feature), len(x) + 1)), np.empty(rows.shape, np.int32)
+        np.put_along_axis(values, places, ordered, axis=1)
+        np.put_along_axis(ranks, rows, places, axis=1)
+        blocks = SortedBlocks.of(rows, places, np.count_nonzero(varies & is_patchy))
+        return cls(x, margin, feature, values, ranks, blocks)
 
     def best_splits(
         self, node: np.ndarray, weight: np.ndarray, target: np.ndarray, penalty: float
@@ -76,151 +72,102 @@ class SortedColumns(NamedTuple):
         Rows with the weighted target sum G and the whole weight n score ``G * G / (n + penalty)``.
         A threshold lies midway between adjacent distinct values in the node, and missing values go
         all left or all right. Ties go to the earlier feature, the lower threshold, then left.
-        Entries without weight take no part.
+        Weights and the penalty are whole numbers, and entries without weight take no part.
         """
-        nodes = _Nodes(len(self.x), node, weight, target, penalty)
-        found = self._winning_cuts(nodes) if len(self.feature) else []
+        found = self._best_cuts(Nodes.of(len(self.x), node, weight, target, penalty))
         if not found:
             return node[:0], Rules(node[:0], np.empty(0), np.empty(0, bool))
-        owner, _, column, *around = map(np.concatenate, zip(*found))
-        feature = self.feature[column]
-        low, high = self.x[around, feature]
+        cuts = _Cuts(*map(np.concatenate, zip(*found)))
+        ranking = np.lexsort([~cuts.missing_left, cuts.low, self.feature[cuts.column], cuts.node])
+        winners = ranking[run_starts(cuts.node[ranking])]
+        node, column, missing_left, *around = (part[winners] for part in cuts)
+        low, high = self.values[column, around]
         threshold = (low + high) / 2 + self.margin
-        rules = feature, np.where(threshold < high, threshold, low), self.missing_left[column]
-        ranking = np.lexsort([column, low, feature, owner])
-        winners = ranking[_run_starts(owner[ranking])]
-        return nodes.numbers[owner[winners]], Rules(*(part[winners] for part in rules))
-
-    def _winning_cuts(self, nodes: _Nodes) -> list[_Cuts]:
-        """Search the promising lists of large nodes, and all lists where that settles nothing."""
-        found, is_open = [], nodes.sizes > 1
-        (large,) = (nodes.sizes > 3 + _LEAST_BOUNDED_SHARE * len(self.x)).nonzero()
-        if len(large) * len(self.feature) >= _LEAST_BOUNDS:
-            bounds = nodes.score_bounds(large, self.rows, self.rises)
-            gains = bounds - nodes.toll[large, None]
-            is_promising = gains >= _PROMISING_SHARE * gains.max(axis=1, keepdims=True)
-            is_promising[is_promising.mean(axis=1) > 0.5] = False
-            slot, column = is_promising.nonzero()
-            if len(slot):
-                cuts = self._best_cuts(nodes, large[slot], column)
-                rival = np.where(is_promising, 0, bounds).max(axis=1)
-                is_proven = cuts.score > rival[np.searchsorted(large, cuts.owner)]
-                found.append(_Cuts(*(part[is_proven] for part in cuts)))
-                is_open[found[0].owner] = False
-        (rest,) = is_open.nonzero()
-        scan_no = nodes.sizes[rest].cumsum() * len(self.feature) // _VALUES_PER_SCAN
-        scans = np.split(rest, _run_starts(scan_no))[1:]
-        return found + [self._best_cuts(nodes, owner) for owner in scans]
-
-    def _best_cuts(
-        self, nodes: _Nodes, owner: np.ndarray, column: np.ndarray | None = None
+        threshold = np.where(threshold < high, threshold, low)
+        return node, Rules(self.feature[column], threshold, missing_left)
+
+    def _best_cuts(self, nodes: Nodes) -> list[_Cuts]:
+        """Shortlist the large nodes. Sort the small ones, and those whose lists stay long."""
+        found, is_open = [], nodes.could_gain() & (len(self.feature) > 0)
+        is_large = nodes.sizes > _LEAST_SHORTLISTED + _LEAST_SHORTLISTED_SHARE * len(self.x)
+        (large,) = (is_open & is_large & (nodes.whole <= _MOST_SHORTLISTED_WEIGHT)).nonzero()
+        step = max(_VALUES_PER_SHORTLIST // max(self.ranks.size, 1), 1)
+        for some in (large[at : at + step] for at in range(0, len(large), step)):
+            slot, column, low = shortlist(self.blocks, nodes.take(some))
+            is_open[some] = np.bincount(slot, minlength=len(some)) > len(self.feature)
+            kept = ~is_open[some[slot]]
+            found.append(self._best_listed(nodes, some[slot[kept]], column[kept], low[kept]))
+        if is_open.any():
+            rest = nodes.take(is_open.nonzero()[0])
+            sorts = _runs(rest.bounds.tolist(), _ENTRIES_PER_SORT)
+            for start, end in pairwise(_runs(sorts, _VALUES_PER_SCAN // len(self.feature))):
+                edges = sorts[bisect_left(sorts, start) : bisect_right(sorts, end)]
+                found.append(self._best_sorted(rest, edges))
+        return found
+
+    def _best_listed(
+        self, nodes: Nodes, owner: np.ndarray, column: np.ndarray, low: np.ndarray
     ) -> _Cuts:
-        """Search each ``owner`` on the list in the matching ``column``, or else on all lists."""
-        part, entries = nodes.laid_out(owner)
-        rows, own = nodes.rows[entries], owner[part]
-        items = self.ranks.take(rows, 1) if column is None else self.ranks[None, column[part], rows]
-        items += part * (4 * len(self.x)) << _ENTRY_BITS | entries
-        items.sort()
-        entries, gaps = items & _ENTRY_MASK, np.diff(items.ravel() >> _ENTRY_BITS)
-        scores = nodes.score_cuts(owner, entries)
-        scores.ravel()[:-1] *= (gaps > 0) & (gaps < len(self.x))
-
-        best_at = scores.max(axis=0)
-        needed = nodes.winning_scores(own, best_at)
-        (place,) = (best_at >= needed).nonzero()
-        line = (scores[:, place] >= needed[place]).argmax(axis=0)
-        column = line if column is None else column[part[place]]
-        around = nodes.rows[entries[line, [place, place + 1]]]
-        return _Cuts(own[place], needed[place], column, *around)
-
-
-class _Nodes:
-    """The nodes of one level, with their weighted entries numbered anew, node by node.
-
-    With ``a`` and ``b`` the weights of the two sides plus the penalty, and ``D`` the left sum less
-    ``a`` times the node's mean, a split gains ``D * D * (a + b) / (a * b)`` less a toll per node.
-    Deviations are summed as whole numbers of 61 bits per node, which is finer than a double and
-    gives the same sum in any order.
-    """
-
-    def __init__(
-        self, n_rows: int, node: np.ndarray, weight: np.ndarray, target: np.ndarray, penalty: float
-    ):
-        (listed,) = (weight > 0).nonzero()
-        listed = np.sort(node[listed] << _ENTRY_BITS | listed) & _ENTRY_MASK
-        node, weight, target = node[listed], weight[listed], target[listed]
-        self._starts, self._weight, self._penalty = _run_starts(node), weight, penalty
-        self.numbers, self.rows = node[self._starts], listed % n_rows
-        self.sizes = np.append(self._starts[1:], len(listed)) - self._starts
-        by_node = partial(np.add.reduceat, indices=self._starts)
-        self._cover, total = by_node(weight), by_node(weight * target)
-        mean = total / (self._cover + 2 * penalty)
-        self.toll = total * mean * penalty / (self._cover + penalty)
-
-        deviations = weight * (target - mean.repeat(self.sizes))
-        self._unit = (by_node(np.abs(deviations)) + penalty * np.abs(mean) + 1e-100) * 2.0**-61
-        self._steps = (deviations / self._unit.repeat(self.sizes)).astype(np.int64)
-        self._first_sum = (-penalty * mean / self._unit).astype(np.int64)
-        self._last_sum = self._first_sum + by_node(self._steps)
-
-    def laid_out(self, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For the entries of one ``owner`` after another: their place in it, and their number."""
-        sizes = self.sizes[owner]
-        part = np.arange(len(owner)).repeat(sizes)
-        return part, np.arange(len(part)) + (self._starts[owner] - sizes.cumsum() + sizes)[part]
-
-    def score_cuts(self, owner: np.ndarray, entries: np.ndarray) -> np.ndarray:
-        """The gain before the toll of a cut after each of the ``entries``, by list and place."""
-        cover, penalty = self._cover[owner], self._penalty
-        whole, ends = cover.repeat(cover), cover.cumsum()
-        right = ends.repeat(cover) - np.arange(1, ends[-1] + 1)
-        sides = (whole - right + penalty) * np.where(right > 0, right + penalty, np.inf)
-        scale = self._unit[owner] ** 2 * (cover + 2 * penalty)
-        factor_by_weight = np.append(0.0, scale.repeat(cover) / sides)
-
-        sums, restarts, sizes = self._steps.take(entries), self._first_sum[owner], self.sizes[owner]
-        restarts[1:] -= self._last_sum[owner[:-1]]
-        sums[:, sizes.cumsum() - sizes] += restarts
-        scores = sums.cumsum(axis=1, out=sums).astype(float)
-        scores *= scores
-        scores *= factor_by_weight.take(self._weight.take(entries).cumsum(axis=1, out=sums))
-        return scores
-
-    def score_bounds(self, owner: np.ndarray, rows: np.ndarray, rises: np.ndarray) -> np.ndarray:
-        """By ``owner`` and list, a number that no score of :meth:`score_cuts` exceeds.
-
-        ``D`` and ``(a - b) / 2`` run down all rows in single precision, where rows outside a node
-        add nothing. The result is raised by more than rounding can have lowered it.
+        """The best among the cuts of each ``owner`` after the rank ``low`` of a ``column``."""
+        each = nodes.take(owner)
+        ranks = self.ranks.take((column * len(self.x))[each.owner] + each.rows)
+        is_right, starts, beyond = ranks > low[each.owner], each.bounds[:-1], len(self.x) + 1
+        high = np.minimum.reduceat(np.where(is_right, ranks, beyond), starts)
+        sums = each.last_sum - np.add.reduceat(each.steps * is_right, starts)
+        sums = np.stack([sums, sums - np.add.reduceat(each.steps * (ranks == 0), starts)])
+        scores = nodes.scores(owner, sums, high < beyond)
+        side, cut = (scores >= nodes.winning_scores(owner, scores.max(axis=0))).nonzero()
+        return _Cuts(each.numbers[cut], column[cut], side == 0, low[cut], high[cut])
+
+    def _best_sorted(self, nodes: Nodes, edges: list[int]) -> _Cuts:
+        """The best of all cuts of the nodes whose entries lie between the ``edges``.
+
+        Missing values sort first. Only the cuts that follow some are scored again without them.
         """
-        (n_rows, n_lists), (part, entries) = rows.shape, self.laid_out(owner)
-        whole, epsilon = self._cover[owner] + 2 * self._penalty, np.finfo(np.float32).eps
-        slack = 1e-4 + 2 * epsilon * whole
-        added = np.zeros((2, n_rows, len(owner)), np.float32)
-        added[:, self.rows[entries], part] = self._steps[entries] * 2.0**-61, self._weight[entries]
-        running = np.empty((2, n_lists, len(owner)), np.float32)
-        running[0], running[1] = self._first_sum[owner] * 2.0**-61, -self._cover[owner] / 2
-        balanced = np.tile(np.float32(whole * (whole / 4 + slack)), (n_lists, 1))
-        best, sums = np.zeros_like(balanced), np.empty_like(running)
-        ratios, sides = sums
-        for row, is_tied in zip(rows, ~rises):
-            running += added.take(row, axis=1, out=sums, mode="clip")
-            np.square(running, out=sums)
-            ratios /= np.subtract(balanced, sides, out=sides)
-            ratios[is_tied] = 0
-            np.maximum(best, ratios, out=best)
-        error = (self.sizes[owner] + 2) * epsilon
-        root = np.sqrt(best * whole * (1 + 4 * slack)) + error
-        return ((root * self._unit[owner] * 2.0**61) ** 2).T
-
-    def winning_scores(self, own: np.ndarray, scores: np.ndarray) -> np.ndarray:
-        """By place, the least score that ties with its ``own`` node's best, if that is a gain."""
-        best, starts = np.zeros(len(self.toll)), _run_starts(own)
-        best[own[starts]] = np.maximum.reduceat(scores, starts)
-        gain = best - self.toll
-        return np.where(gain > MIN_GAIN, best - TIE_TOLERANCE * gain, np.inf)[own]
-
-
-def _run_starts(values: np.ndarray) -> np.ndarray:
-    differs = np.ones(len(values), bool)
-    differs[1:] = values[1:] != values[:-1]
-    return differs.nonzero()[0]
+        ranks, sums, can_cut = self._running_sums(nodes, edges)
+        owner, patchy = nodes.owner[edges[0] : edges[-1]], slice(self.blocks.n_patchy)
+        last_missing = np.flatnonzero(can_cut[patchy] & (ranks[patchy] == 0))
+        can_cut.put(last_missing, False)
+        with_missing = nodes.scores(owner, sums, can_cut)
+
+        place = last_missing % len(owner)
+        n_known = nodes.bounds[owner[place] + 1] - edges[0] - place - 1
+        run, cells = spread_out(last_missing + 1, n_known)
+        missing, own = sums.take(last_missing) - nodes.first_sum[owner[place]], owner[place][run]
+        without = nodes.scores(own, sums.take(cells) - missing[run], can_cut.take(cells))
+
+        best = np.append(with_missing.max(axis=0), without)
+        needed = nodes.winning_scores(np.append(owner, own), best)
+        wins_with, wins_without = np.split(best >= needed, [len(owner)])
+        place, in_order = np.flatnonzero(wins_with), self.feature.argsort()
+        first = (with_missing.take(place, axis=1) >= needed[place])[in_order].argmax(axis=0)
+        cells = np.append(in_order[first] * len(owner) + place, cells[wins_without])
+        node, around = nodes.numbers[owner[cells % len(owner)]], ranks.take([cells, cells + 1])
+        return _Cuts(node, cells // len(owner), np.arange(len(cells)) < len(place), *around)
+
+    def _running_sums(self, nodes: Nodes, edges: list[int]) -> tuple[np.ndarray, ...]:
+        """By column, each node's ranks in order, the sums up to them, and where they rise."""
+        entries, own = slice(edges[0], edges[-1]), slice(*nodes.bounds.searchsorted(edges)[[0, -1]])
+        owner, firsts = nodes.owner[entries] - own.start, nodes.bounds[own] - edges[0]
+        place_bits, rank_bits = len(owner).bit_length(), len(self.x).bit_length()
+        key_type = np.int32 if len(firsts).bit_length() + rank_bits + place_bits < 32 else np.int64
+        keys = self.ranks.take(nodes.rows[entries], axis=1).astype(key_type, copy=False)
+        keys <<= place_bits
+        keys |= (owner << rank_bits + place_bits | np.arange(len(owner))).astype(key_type)
+        for start, end in pairwise(edges):
+            keys[:, start - edges[0] : end - edges[0]].sort()
+        sums = nodes.steps[entries].take(keys & (1 << place_bits) - 1)
+        sums[:, firsts] += nodes.first_sum[own] - np.append(0, nodes.last_sum[own][:-1])
+        ranks, rises = keys >> place_bits & (1 << rank_bits) - 1, np.empty(keys.shape, bool)
+        np.less(ranks.ravel()[:-1], ranks.ravel()[1:], out=rises.ravel()[:-1])
+        rises[:, firsts - 1] = False
+        return ranks, sums.cumsum(axis=1, out=sums), rises
+
+
+def _runs(bounds: list[int], longest: int) -> list[int]:
+    """As few of the ``bounds`` as keeps the distances within ``longest``, where they can."""
+    kept, at = bounds[:1], 0
+    while at < len(bounds) - 1:
+        at = max(bisect_right(bounds, bounds[at] + longest) - 1, at + 1)
+        kept.append(bounds[at])
+    return kept

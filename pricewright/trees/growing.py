@@ -16,8 +16,10 @@ from pricewright.trees.ensemble import BOOSTED, FOREST, LEAF, Ensemble, Rules, T
 from pricewright.trees.exact_search import SortedColumns
 from pricewright.trees.sampling import Purpose, resamples, uniform
 
-# Trees are grown together while trees times rows times sorted lists stay about this few.
+# Trees are grown together while trees times rows times columns stay about this few.
 _ELEMENTS_PER_PASS = 2_500_000
+# Once glibc has freed a block this large, it keeps work arrays instead of mapping each one anew.
+_SCRATCH_BYTES = 31 << 20
 
 
 class Learner(NamedTuple):
@@ -41,6 +43,13 @@ def leaf_penalty(kind: str) -> float:
     return 1.0 if kind == BOOSTED else 0.0
 
 
+class Request(NamedTuple):
+    """One model for each list of row numbers in ``members``, which other rows do not affect."""
+
+    members: Sequence[np.ndarray]
+    learner: Learner
+
+
 def fit(
     x: np.ndarray,
     labels: np.ndarray,
@@ -48,19 +57,43 @@ def fit(
     learner: Learner,
     margin: float = 0.0,
 ) -> Ensemble:
-    """One model for each list of row numbers in ``members``, which other rows do not affect.
+    """:func:`fit_all` for a single request."""
+    return fit_all(x, labels, [Request(members, learner)], margin)[0]
+
+
+def fit_all(
+    x: np.ndarray, labels: np.ndarray, requests: Sequence[Request], margin: float = 0.0
+) -> list[Ensemble]:
+    """The models of all ``requests``, each the same as if it were fitted alone.
 
-    Boosting keeps each listed row with probability ``subsample``; a tree left with none keeps all.
-    Thresholds lie ``margin`` above the middle of their gap.
+    Boosted models of any settings grow side by side. Forests must have the same members, and are
+    all cut out of the largest. Boosting keeps each listed row with probability ``subsample``; a
+    tree left with none keeps all. Thresholds lie ``margin`` above the middle of their gap.
     """
-    grower = _Grower(SortedColumns.of(x, margin), labels, learner)
-    if learner.kind == FOREST:
-        base, parts = np.zeros(len(members)), [grower.bag(rows) for rows in members]
+    np.empty(_SCRATCH_BYTES, np.uint8)
+    learners = [request.learner for request in requests]
+    (kind,) = {learner.kind for learner in learners}
+    grower = _Grower(SortedColumns.of(x, margin), labels, leaf_penalty(kind))
+    n_trees, sizes = max(own.n_estimators for own in learners), [len(own) for own, _ in requests]
+    if kind == FOREST:
+        members, firsts = requests[0].members, [0] * len(requests)
+        depth, base = max(own.max_depth for own in learners), np.zeros(len(members))
+        parts = [grower.bag(members, n_trees, depth)]
     else:
+        members, firsts = [rows for own, _ in requests for rows in own], np.cumsum([0, *sizes])
         base = np.array([_mean(labels[rows]) for rows in members])
-        parts = [grower.boost(members[some], base[some]) for some in grower.passes(len(members))]
-    rules = Rules(*map(np.concatenate, zip(*grower.rules)))
-    return Ensemble(learner.kind, base, Trees.joined(parts), rules)
+        settings = np.repeat([own[2:] for own in learners], sizes, axis=0)
+        parts = [
+            grower.boost(members[some], base[some], n_trees, *settings[some].T)
+            for some in grower.passes(len(members))
+        ]
+    trees, rules = Trees.joined(parts), Rules(*map(np.concatenate, zip(*grower.rules)))
+
+    def cut_out(learner: Learner, own: slice) -> Ensemble:
+        roots = trees.roots[own, : learner.n_estimators]
+        return Ensemble(kind, base[own], trees.part(roots, learner.max_depth), rules)
+
+    return [cut_out(own, slice(at, at + size)) for own, at, size in zip(learners, firsts, sizes)]
 
 
 def _mean(values: np.ndarray) -> float:
@@ -71,8 +104,8 @@ def _mean(values: np.ndarray) -> float:
 class _Grower:
     """Grows trees over one matrix, and gathers the ``rules`` to which they refer by number."""
 
-    def __init__(self, columns: SortedColumns, labels: np.ndarray, learner: Learner):
-        self.columns, self.labels, self.learner = columns, labels, learner
+    def __init__(self, columns: SortedColumns, labels: np.ndarray, penalty: float):
+        self.columns, self.labels, self.penalty = columns, labels, penalty
         self.rules, self._n_rules = [Rules.numbered_from_one([], [], [])], 1
 
     def passes(self, n_trees: int) -> list[slice]:
@@ -81,62 +114,79 @@ class _Grower:
         step = math.ceil(n_trees / math.ceil(elements / _ELEMENTS_PER_PASS))
         return [slice(at, at + step) for at in range(0, n_trees, step)]
 
-    def bag(self, rows: np.ndarray) -> Trees:
-        parts, tree_nos = [], range(self.learner.n_estimators)
-        for some in self.passes(len(tree_nos)):
-            drawn = resamples(rows, Purpose.BAGGING, tree_nos[some])
+    def bag(self, members: Sequence[np.ndarray], n_trees: int, max_depth: int) -> Trees:
+        """``n_trees`` for each of the ``members``, with no value beyond that member's labels."""
+        member_nos, streams = np.indices((len(members), n_trees)).reshape(2, -1)
+        ranges = [(self.labels[rows].min(), self.labels[rows].max()) for rows in members]
+        ranges, parts = np.repeat(ranges, n_trees, axis=0), []
+        for some in self.passes(len(streams)):
+            drawn = []
+            for member_no in np.unique(member_nos[some]):
+                own = streams[some][member_nos[some] == member_no]
+                drawn.extend(resamples(members[member_no], Purpose.BAGGING, own))
             targets = np.tile(self.labels, len(drawn))
             weight = np.bincount(self._entries(drawn), minlength=len(targets))
-            parts.append(self._grow(weight, targets)[0])
+            trees, tree_no, _ = self._grow(weight, targets, np.full(len(drawn), max_depth))
+            parts.append(trees._replace(value=trees.value.clip(*ranges[some][tree_no].T)))
         trees = Trees.joined(parts)
-        value = trees.value.clip(self.labels[rows].min(), self.labels[rows].max())
-        return trees._replace(roots=trees.roots[None, :], value=value)
-
-    def boost(self, members: Sequence[np.ndarray], base: np.ndarray) -> Trees:
+        return trees._replace(roots=trees.roots.reshape(len(members), n_trees))
+
+    def boost(
+        self,
+        members: Sequence[np.ndarray],
+        base: np.ndarray,
+        n_trees: int,
+        max_depth: np.ndarray,
+        rate: np.ndarray,
+        share: np.ndarray,
+    ) -> Trees:
+        """``n_trees`` for each of the ``members``, by its own settings."""
         entries = self._entries(members)
         places = np.concatenate([np.arange(len(rows)) for rows in members])
         member_no = entries // len(self.labels)
-        residuals, added = (self.labels - base[:, None]).ravel(), []
-        _, n_trees, _, rate, share = self.learner
+        residuals, shares, added = self.labels - base[:, None], share[member_no], []
+        all_kept = np.bincount(entries, minlength=residuals.size).reshape(residuals.shape)
         for tree_no in range(n_trees):
             (draws,) = uniform(Purpose.SUBSAMPLING, [tree_no], np.arange(places.max() + 1))
-            is_kept = (draws < share)[places]
-            is_kept |= (np.bincount(member_no, is_kept) == 0)[member_no]
-            weight = np.bincount(entries[is_kept], minlength=len(residuals))
-            trees, reached = self._grow(weight, residuals)
-            residuals = residuals - rate * reached
-            added.append(trees._replace(roots=trees.roots[:, None], value=rate * trees.value))
+            left_out = np.bincount(entries.compress(draws[places] >= shares), None, residuals.size)
+            weight = all_kept - left_out.reshape(residuals.shape)
+            np.copyto(weight, all_kept, where=~weight.any(axis=1, keepdims=True))
+            trees, member, leaf = self._grow(weight.ravel(), residuals.ravel(), max_depth)
+            value = rate[member] * trees.value
+            added.append(trees._replace(roots=trees.roots[:, None], value=value))
+            residuals -= value[leaf].reshape(residuals.shape)
         return Trees.joined(added, axis=1)
 
     def _entries(self, rows_by_tree: Sequence[np.ndarray]) -> np.ndarray:
         return np.concatenate([rows + k * len(self.labels) for k, rows in enumerate(rows_by_tree)])
 
-    def _grow(self, weight: np.ndarray, target: np.ndarray) -> tuple[Trees, np.ndarray]:
-        """One tree per copy of the rows, and the leaf value that each entry reaches.
+    def _grow(
+        self, weight: np.ndarray, target: np.ndarray, max_depth: np.ndarray
+    ) -> tuple[Trees, np.ndarray, np.ndarray]:
+        """One tree per copy of the rows, the tree of each node, and the leaf of each entry.
 
         Entries without weight take no part in the search, but go down the trees with the others.
         """
-        penalty, weighted = self.learner.penalty, weight * target
-        entries = np.arange(len(weight))
-        node, row = np.divmod(entries, len(self.labels))
-        levels, reached = [], np.empty(len(weight))
-        columns, open_weight = self.columns, weight.copy()
-        while len(entries):
-            own = node[entries]
-            cover = np.bincount(own, weight[entries])
-            value = np.bincount(own, weighted[entries]) / (cover + penalty)
-            rule, reached[entries] = np.full(len(cover), LEAF), value[own]
-            levels.append((rule, value, cover))
-            if len(levels) > self.learner.max_depth:
+        tree_nos, first = [np.arange(len(max_depth))], 0
+        node, row = np.indices((len(max_depth), len(self.labels))).reshape(2, -1)
+        levels, sums = [], (weight.astype(float), weight * target)
+        while len(tree_no := tree_nos[-1]):
+            end = first + len(tree_no)
+            cover, total = (np.bincount(node, own, end)[first:] for own in sums)
+            rule, is_open = np.full(end, LEAF), np.zeros(end, bool)
+            is_open[first:] = max_depth[tree_no] > len(levels)
+            levels.append((rule[first:], total / (cover + self.penalty), cover))
+            if not is_open.any():
                 break
-            parents, rules = columns.best_splits(node, open_weight, target, penalty)
+            open_weight = weight * is_open[node]
+            parents, rules = self.columns.best_splits(node, open_weight, target, self.penalty)
             rule[parents] = self._n_rules + np.arange(len(parents))
-            split_no = rule[own] - self._n_rules
+            split_no = (rule - self._n_rules)[node]
+            (moving,) = (split_no >= 0).nonzero()
+            split_no = split_no[moving]
+            goes_right = ~rules.send_left(self.columns.x, row[moving], split_no)
+            node[moving] = end + 2 * split_no + goes_right
+            tree_nos.append(tree_no[parents - first].repeat(2))
             self.rules.append(rules)
-            self._n_rules += len(parents)
-
-            open_weight[entries[split_no < 0]] = 0
-            entries, split_no = entries[split_no >= 0], split_no[split_no >= 0]
-            goes_right = ~rules.send_left(columns.x, row[entries], split_no)
-            node[entries] = 2 * split_no + goes_right
-        return Trees.from_levels(levels), reached
+            self._n_rules, first = self._n_rules + len(parents), end
+        return Trees.from_levels(levels), np.concatenate(tree_nos), node
