@@ -14,7 +14,6 @@ from pricewright.plans.single_fit import train_once_run
 from pricewright.presets import korean_market
 from pricewright.session import session_builder
 from pricewright.sources import schemas
-from pricewright.sources.files import current_version
 from pricewright.sources.readers import read_table
 from pricewright.sources.tables import Configuration, OwnFiles
 
@@ -25,7 +24,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser.add_argument("date", help="any day of the reference month, yyyy-MM-dd")
     parser.add_argument("prices", help="Parquet table of monthly bars")
     parser.add_argument("indicators", help="Parquet tables of indicators, separated by commas")
-    parser.add_argument("output", help="folder for the CSV; each run adds a version to it")
+    parser.add_argument("output", help="where the CSV goes, in place of an earlier run's")
     settings = parser.add_mutually_exclusive_group(required=True)
     settings.add_argument("--config", metavar="FOLDER", help="folder with specs and holidays")
     settings.add_argument("--korea", metavar="HOLIDAYS", help="use the preset, with these holidays")
@@ -34,6 +33,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser.add_argument("--holdout-rows", type=int, default=HOLDOUT_ROWS, help="kept from training")
     parser.add_argument("--resamples", type=int, default=BOOTSTRAP_RESAMPLES, help="boosted refits")
     parser.add_argument(
+        "--tune", choices=("none", "missing", "all"), default="missing", help="models to tune first"
+    )
+    parser.add_argument("--explain", action="store_true", help="export attributions beside it")
+    layout = parser.add_mutually_exclusive_group()
+    layout.add_argument("--single-file", action="store_true", help="implied by an output in .csv")
+    layout.add_argument(
         "--full", action="store_true", help="also write models, backtest and attributions"
     )
     options = parser.parse_args(arguments)
@@ -51,7 +56,15 @@ def main(arguments: Sequence[str] | None = None) -> None:
     config = replace(config, excluded=options.exclude, **sizes)
     files = OwnFiles(options.prices, options.indicators, config)
     if options.full:
-        published = train_once_run(spark, files, day, date.today(), options.output)
+        published = train_once_run(spark, files, day, date.today(), options.output, options.tune)
     else:
-        published = monthly_forecast_run(spark, files, day, options.output)
-    print(f"{published.count()} forecasts written to {current_version(spark, options.output)}")
+        published = monthly_forecast_run(
+            spark,
+            files,
+            day,
+            options.output,
+            tune=options.tune,
+            single_file=options.single_file or options.output.endswith(".csv"),
+            explain_on=date.today() if options.explain else None,
+        )
+    print(f"{published.count()} forecasts written to {options.output}")

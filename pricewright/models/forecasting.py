@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricewright.functions.bands import forecast_band, intervals
-from pricewright.functions.metrics import MACHINE_EPSILON
+from pricewright.functions.values import horizon_label
 from pricewright.models import reports
 from pricewright.models.fitting import FIT_COST, HOLDOUT, SCORING, fit_and_report, with_batch_count
 from pricewright.operators.features import ForecastInputs, feature_rows, with_features
@@ -23,6 +23,8 @@ from pricewright.runtime import materialize
 # A forest's members are always its own trees, so ``tree`` gives bands for forests only.
 INTERVAL_METHODS = ("bootstrap", "tree")
 
+BY_FEATURE = "inline(arrays_zip(feature_names, attributions)) AS (feature, attribution)"
+
 
 def with_refits(features: SeriesFrame, models: DataFrame, n_resamples: int) -> DataFrame:
     """Trial 0 for each model itself, and for a boosted one a trial for each batch of its refits."""
@@ -121,7 +123,7 @@ def train_models(
     month: date,
     report: reports.Report = reports.STORED_MODEL,
 ) -> DataFrame:
-    """Rows for a model table, each with its ``scored`` holdout rows and their rounded ``mape``."""
+    """Rows for a model table. A model's first has its ``scored`` holdout and rounded ``mape``."""
     return _as_saved(fit_and_report(_named(features, trials), trials, report, HOLDOUT), month)
 
 
@@ -162,6 +164,16 @@ class SingleFit:
         explained = self._details().where("attributions IS NOT NULL")
         return explained.select(*MODEL_KEY, "product", "seq", "feature_names", "attributions")
 
+    def exported_attributions(self) -> DataFrame:
+        """The explained rows by feature, in the columns of the attribution export."""
+        by_feature = self.attributions().selectExpr("product", "horizon", BY_FEATURE)
+        return by_feature.select(
+            "feature",
+            F.abs("attribution").alias("shap_value_mean_abs"),
+            horizon_label(F.col("horizon")).alias("month"),
+            "product",
+        )
+
     def _details(self) -> DataFrame:
         of_model = ("product", "trial", "n_train", "feature_names")
         return self.fitted.select(*MODEL_KEY, *of_model, F.inline("details"))
@@ -173,6 +185,7 @@ def _named(features: SeriesFrame, trials: DataFrame) -> SeriesFrame:
 
 
 def _as_saved(fitted: DataFrame, month: date) -> DataFrame:
-    error = f"abs(row.label - row.pred) / greatest(abs(row.label), {MACHINE_EPSILON})"
-    mape = f"bround(aggregate(scored, 0D, (total, row) -> total + {error}) / size(scored), 4)"
-    return fitted.withColumns({"trained_for": F.lit(month), "mape": F.expr(mape)}).drop("trial")
+    """Batches of refits keep their ``trial``, by which the shards of one find each other."""
+    mape = F.expr(f"bround({reports.MAPE_OF_SCORED}, 4)")
+    saved = fitted.withColumns({"trained_for": F.lit(month), "mape": mape})
+    return saved if "refit_bases" in saved.columns else saved.drop("trial")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -45,15 +46,24 @@ class Scaler(NamedTuple):
         return (features[:, self.columns] - self.center) / self.spread
 
 
+class Shard(NamedTuple):
+    """The ``trees`` that a shard holds, and where the members of the whole model start."""
+
+    trees: range
+    base: np.ndarray
+
+
 class Model(NamedTuple):
     """An ensemble with the scaler whose output it was fitted on.
 
     If it ``is_refit``, its members are bootstrap refits of a boosted model, and not that model.
+    If it is a ``shard``, the ensemble is the shard's share of the whole model.
     """
 
     scaler: Scaler
     ensemble: Ensemble
     is_refit: bool = False
+    shard: Shard | None = None
 
     @classmethod
     def from_stored(cls, stored: pa.Table, feature_names: Sequence[str]) -> Model:
@@ -73,19 +83,33 @@ class Model(NamedTuple):
         ensemble = Ensemble(stored["learner"][0].as_py(), base, trees, rules)
         return cls(scaler, ensemble, bool(refit_bases))
 
-    def to_stored(self) -> dict[str, pa.Array]:
-        """``learner``, ``base_value``, ``scaler`` and ``nodes`` for one row of a model table.
+    @property
+    def base(self) -> np.ndarray:
+        """Where each member of the whole model starts."""
+        return (self.shard or self.ensemble).base
+
+    def as_shard(self, first_tree: int, n_trees: int) -> Model:
+        """These trees as those from ``first_tree`` on, in a model of ``n_trees``."""
+        own = Shard(range(first_tree, first_tree + self.ensemble.trees.roots.shape[1]), self.base)
+        return self._replace(ensemble=self.ensemble.as_shard(first_tree, n_trees), shard=own)
+
+    def to_stored(self, nodes_per_row: float = math.inf) -> dict[str, pa.Array]:
+        """``learner``, ``base_value``, ``scaler`` and ``nodes`` for the rows of a model table.
 
-        A feature without any train value has no scaling and no splits, and is left out. The trees
-        of several refits follow each other.
+        There is one row, or else as many as give each about ``nodes_per_row`` in whole trees. A
+        feature without any train value has no scaling and no splits, and is left out. The trees of
+        several refits follow each other.
         """
-        names = pa.array(self.scaler.names, pa.string())
+        trees, names = self.ensemble.trees, pa.array(self.scaler.names, pa.string())
+        own = self.shard.trees if self.shard else range(trees.roots.shape[1])
+        n_rows = min(max(math.ceil(len(trees.rule) / nodes_per_row), 1), len(own))
+        nodes = (_write_nodes(self.ensemble, names, some) for some in np.array_split(own, n_rows))
         inputs = _struct(feature=names, center=self.scaler.center, spread=self.scaler.spread)
         return {
-            "learner": pa.array([self.ensemble.learner]),
-            "base_value": pa.array(self.ensemble.base[:1]),
-            "scaler": one_list(inputs.filter(~np.isnan(self.scaler.center))),
-            "nodes": one_list(_write_nodes(self.ensemble, names)),
+            "learner": pa.repeat(self.ensemble.learner, n_rows),
+            "base_value": pa.repeat(self.base[0], n_rows),
+            "scaler": pa.repeat(one_list(inputs.filter(~np.isnan(self.scaler.center)))[0], n_rows),
+            "nodes": pa.concat_arrays(map(one_list, nodes)),
         }
 
 
@@ -133,11 +157,12 @@ def read_nodes(nodes: pa.StructArray, names: pa.Array) -> tuple[Trees, Rules]:
     return trees, Rules.numbered_from_one(feature, field("threshold"), field("missing_left", False))
 
 
-def _write_nodes(ensemble: Ensemble, names: pa.Array) -> pa.StructArray:
+def _write_nodes(ensemble: Ensemble, names: pa.Array, wanted: np.ndarray) -> pa.StructArray:
+    """The ``wanted`` trees of every member, under their numbers in the whole ensemble."""
     trees, rules = ensemble.trees, ensemble.rules
-    level = trees.roots.ravel()
+    level = trees.roots[:, wanted].ravel()
     tree_no = np.full(len(trees.rule), -1)
-    tree_no[level] = np.arange(len(level))
+    tree_no[level] = np.arange(trees.roots.size).reshape(trees.roots.shape)[:, wanted].ravel()
     while len(parents := level[trees.rule[level] != LEAF]):
         level = np.append(trees.left[parents], trees.right[parents])
         tree_no[level] = np.tile(tree_no[parents], 2)

@@ -2,12 +2,13 @@
 
 All of them grow together as keyed DataFrames, one tree level per step, by the same draws and the
 same exact search as in a task. The wide feature rows are written once. Only narrow rows, one per
-draw, carry the predictions from tree to tree, and no tree passes through the driver.
+draw, carry the predictions from tree to tree, and no tree passes through the driver. Finished
+trees are gathered in shards of bounded size.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property, partial, reduce
@@ -25,6 +26,7 @@ from pricewright.operators.scaling import fit_scalers, scaler_arrays
 from pricewright.operators.validation import CV_FOLDS
 from pricewright.runtime import (
     GROUP_ROWS,
+    SHARD_NODES,
     as_lookup,
     concurrently,
     counted_lookup,
@@ -32,8 +34,8 @@ from pricewright.runtime import (
     materialize,
 )
 from pricewright.trees.ensemble import FOREST, LEAF, Ensemble, Rules, Trees
-from pricewright.trees.nodes import MIN_GAIN
 from pricewright.trees.growing import Learner
+from pricewright.trees.nodes import MIN_GAIN
 from pricewright.trees.sampling import Purpose, uniform_sql
 
 _SETTINGS = ("n_estimators", "max_depth", "learning_rate", "subsample", "unscaled")
@@ -43,7 +45,7 @@ _SCALED = "transform(features, (x, i) -> try_divide(x - centers[i], spreads[i]))
 _IS_USED = "transform(feature_names, name -> NOT array_contains(excluded, name))"
 
 
-def row_block(size: int) -> Column:
+def _row_block(size: int) -> Column:
     """A grouping column that cuts a model's train rows into blocks and keeps the rest together."""
     return F.expr(f"IF(split_role = 'train', row_no div {size}, -1) AS block")
 
@@ -68,18 +70,49 @@ def fit_oversized(
     if not levels:
         return spark.createDataFrame([], reporter.schema)
 
-    def report_block(block: pa.Table, fitted: pa.Table) -> pa.Table:
-        ordered, models = block.sort_by("seq"), _models(fitted)
-        return reporter.table([reporter.report(model, ordered, number) for number, model in models])
-
+    nodes, model = reduce(DataFrame.unionByName, levels), [*key, "trial"]
+    wanted_shards = F.expr(f"ceil(count(*) / {SHARD_NODES.of(spark)}) AS n_shards")
+    sized = trials.join(nodes.groupBy(*model).agg(wanted_shards), model)
+    trials = end_step(sized.withColumn("shard_trees", F.expr("ceil(n_estimators / n_shards)")))
     in_level_order = f"struct(length(path) AS depth, member_no, tree_no, path, {_NODE_FIELDS})"
-    nodes = reduce(DataFrame.unionByName, levels).groupBy(*key, "trial")
-    fitted = nodes.agg(F.expr(f"sort_array(collect_list({in_level_order})) AS nodes"))
-    blocks = rows.where("is_wanted").select("*", row_block(GROUP_ROWS.of(spark)))
-    names = [*key, "block"]
-    addresses = blocks.selectExpr(*(f"{name} AS {name}" for name in names)).distinct()
-    per_block = addresses.join(materialize(fitted.join(trials, [*key, "trial"])), key)
-    groups = blocks.groupBy(*names).cogroup(per_block.groupBy(*names))
+    fitted = end_step(
+        nodes.join(counted_lookup(trials.select(*model, "shard_trees")), model)
+        .groupBy(*model, F.expr("tree_no - tree_no % shard_trees AS first_tree"))
+        .agg(F.expr(f"sort_array(collect_list({in_level_order})) AS nodes"))
+        .join(trials, model)
+    )
+    wanted = rows.where("is_wanted")
+    reported = report_in_blocks(wanted, fitted.where("n_shards = 1"), key, reporter, _models)
+    if trials.where("n_shards > 1").isEmpty():
+        return reported
+    parts = report_in_blocks(wanted, fitted.where("n_shards > 1"), key, reporter.of_shards, _models)
+    return reported.unionByName(reporter.added_up(parts))
+
+
+def report_in_blocks(
+    rows: DataFrame,
+    models: DataFrame,
+    key: Sequence[str],
+    reporter: Reporter,
+    read: Callable[[pa.Table], Iterator[tuple[int, Model]]],
+) -> DataFrame:
+    """Let each row of ``models``, told apart by ``trial`` and ``first_tree``, meet its ``rows``.
+
+    A task gets one model or shard, which it can ``read``, and one block of the rows.
+    """
+
+    def report_block(block: pa.Table, own: pa.Table) -> pa.Table:
+        ordered, found = block.sort_by("seq"), read(own)
+        return reporter.table([reporter.report(model, ordered, trial) for trial, model in found])
+
+    def addresses(table: DataFrame, *names: str) -> DataFrame:
+        return counted_lookup(table.selectExpr(*(f"{name} AS {name}" for name in names)).distinct())
+
+    key, piece = list(key), [*key, "trial", "first_tree"]
+    blocks = rows.select("*", _row_block(GROUP_ROWS.of(rows.sparkSession)))
+    copies = blocks.join(addresses(models, *piece), key)
+    per_block = models.join(addresses(blocks, *key, "block"), key)
+    groups = copies.groupBy(*piece, "block").cogroup(per_block.groupBy(*piece, "block"))
     return groups.applyInArrow(report_block, reporter.schema)
 
 
@@ -215,7 +248,7 @@ class _Growth:
 
 
 def _models(fitted: pa.Table) -> Iterator[tuple[int, Model]]:
-    """Each trial's number and model, from its ``nodes`` in the order of their levels."""
+    """Each trial's number and model or shard, from its ``nodes`` in the order of their levels."""
     for row, nodes in zip(fitted.drop_columns("nodes").to_pylist(), fitted["nodes"]):
         trial, nodes = Trial.of(row), pa.Table.from_struct_array(nodes.values)
         center, spread = np.array([row["centers"], row["spreads"]], dtype=float)
@@ -226,11 +259,12 @@ def _models(fitted: pa.Table) -> Iterator[tuple[int, Model]]:
         is_split = nodes["slot"].is_valid().to_numpy()
         slot, *tests = nodes.filter(is_split).select(["slot", "threshold", "missing_left"]).columns
         rules = Rules.numbered_from_one(np.searchsorted(scaler.columns, slot), *tests)
-        shape = len(trial.members), trial.learner.n_estimators
+        first_tree, n_trees = row["first_tree"], trial.learner.n_estimators
+        shape = len(trial.members), min(row["shard_trees"], n_trees - first_tree)
         columns = np.where(is_split, is_split.cumsum(), LEAF), nodes["value"], nodes["cover"]
         roots_and_rest = zip(*(np.split(np.array(own), [np.prod(shape)]) for own in columns))
         trees = Trees.from_levels(list(roots_and_rest))
         trees = trees._replace(roots=trees.roots.reshape(shape))
         base = nodes["base"].to_numpy()[trees.roots[:, 0]]
-        ensemble = Ensemble(trial.learner.kind, base, trees, rules)
-        yield trial.number, Model(scaler, ensemble, trial.is_refit)
+        model = Model(scaler, Ensemble(trial.learner.kind, base, trees, rules), trial.is_refit)
+        yield trial.number, model.as_shard(first_tree, n_trees) if row["n_shards"] > 1 else model

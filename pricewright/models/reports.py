@@ -16,24 +16,36 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from pricewright.functions.arrays import array_deviation, array_mean
+from pricewright.functions.metrics import MACHINE_EPSILON
 from pricewright.models.model import Model, list_column, matrix, one_list
+from pricewright.models.shards import add_up
 from pricewright.operators.specs import MODEL_KEY
+from pricewright.runtime import SHARD_NODES
 from pricewright.sources import schemas
 from pricewright.trees.ensemble import FOREST, LEAF
 from pricewright.trees.shapley import shapley_values
 
 _ROWS_PER_CALL = 2_048
+_SCORED = "array<struct<seq:int,dt:date,label:double,pred:double>>"
+_ERROR = f"abs(row.label - row.pred) / greatest(abs(row.label), {MACHINE_EPSILON})"
+
+MAPE_OF_SCORED = f"aggregate(scored, 0D, (total, row) -> total + {_ERROR}) / size(scored)"
 
 Columns = dict[str, np.ndarray | pa.Array]
 
 
 @dataclass(frozen=True)
 class Report:
-    """``compute`` gives the new ``columns`` and, as ``row``, whose ``carried`` columns they get."""
+    """``compute`` gives the new ``columns`` and, as ``row``, whose ``carried`` columns they get.
+
+    A report whose columns include ``nodes`` gives one row, which is joined by the stored model. One
+    that cannot be added up over shards says ``in_shards`` what can, and how to finish that.
+    """
 
     carried: Sequence[str]
     columns: schemas.Schema
     compute: Callable[[Model, np.ndarray, pa.Table], Columns]
+    in_shards: tuple[Report, Callable[[DataFrame], DataFrame]] | None = None
 
 
 class Reporter:
@@ -44,24 +56,44 @@ class Reporter:
         added = StructType.fromDDL(schemas.ddl({"trial": "int", **report.columns}))
         self.schema = StructType([*(rows.schema[n] for n in self._carried), *added]).toNullable()
         self._arrow_schema = to_arrow_schema(self.schema)
+        self._nodes_per_row = SHARD_NODES.of(rows.sparkSession)
+        additive, self._finish = report.in_shards or (None, None)
+        self.of_shards = Reporter(additive, rows, key) if additive else self
 
     def report(self, model: Model, rows: pa.Table, trial: int = 0) -> pa.Table:
         parts = []
         for start in range(0, len(rows), _ROWS_PER_CALL):
             some = rows.slice(start, _ROWS_PER_CALL)
             columns = self._compute(model, model.scaler.apply(matrix(some["features"])), some)
+            if "nodes" in self.schema.names and "nodes" not in columns:
+                columns = _with_stored(columns, model.to_stored(self._nodes_per_row))
             carried = some.select(self._carried).take(columns.pop("row"))
             columns.update(zip(self._carried, carried.columns))
             columns["trial"] = np.full(len(carried), trial, np.int32)
             parts.append(pa.table(columns, schema=self._arrow_schema))
         return self.table(parts)
 
+    def added_up(self, parts: DataFrame) -> DataFrame:
+        """The report on whole models, from what :attr:`of_shards` reported on their shards."""
+        totals = add_up(parts)
+        return (self._finish(totals) if self._finish else totals).select(*self.schema.names)
+
     def table(self, parts: Sequence[pa.Table]) -> pa.Table:
         if not parts:
             return self._arrow_schema.empty_table()
         return pa.concat_tables(parts).combine_chunks()
 
 
+def _with_stored(columns: Columns, stored: Columns) -> Columns:
+    """A model's one row of ``columns`` on each ``stored`` row, with predictions on the first."""
+    each = np.zeros(len(stored["nodes"]), np.intp)
+    first = pa.array(each, mask=np.arange(len(each)) > 0)
+    return stored | {
+        name: column.take(first if name in ("scored", "details") else each)
+        for name, column in columns.items()
+    }
+
+
 def _predictions(model: Model, x: np.ndarray, rows: pa.Table) -> Columns:
     leaves = model.ensemble.leaves(x)
     final = model.ensemble.staged(leaves)[:, -1]
@@ -100,22 +132,33 @@ def _attributions(model: Model, x: np.ndarray, rows: pa.Table) -> Columns:
         "n_rows": np.full(n_features, len(x)),
         "sum_abs": np.abs(values).sum(axis=0),
         "sum_signed": values.sum(axis=0),
+        "attributions": list_column(values.T),
     }
 
 
+def _importance(model: Model, x: np.ndarray, rows: pa.Table) -> Columns:
+    is_train = rows["is_train"].to_numpy()
+    columns = _attributions(model, x[is_train], rows)
+    scored = _scored(model, x[~is_train], rows.filter(~is_train))
+    return {**columns, "scored": scored.take(columns["row"])}
+
+
+def _scored(model: Model, x: np.ndarray, rows: pa.Table) -> pa.Array:
+    fields = {name: rows[name].combine_chunks() for name in ("seq", "dt", "label")}
+    fields["pred"] = _predictions(model, x, rows)["pred"]
+    return one_list(pa.record_batch(fields).to_struct_array())
+
+
 def _stored_model(model: Model, x: np.ndarray, rows: pa.Table) -> Columns:
-    pred = _predictions(model, x, rows)["pred"]
-    scored = rows.select(["seq", "dt", "label"]).append_column("pred", pred).to_struct_array()
     return {
         "row": np.array([0]),
-        **model.to_stored(),
         "feature_names": one_list(pa.array(model.scaler.names, pa.string())),
-        "scored": one_list(scored.combine_chunks()),
+        "scored": _scored(model, x, rows),
     }
 
 
 def _stored_with_refits(model: Model, x: np.ndarray, rows: pa.Table) -> Columns:
-    bases = pa.array([model.ensemble.base if model.is_refit else None], pa.list_(pa.float64()))
+    bases = pa.array([model.base if model.is_refit else None], pa.list_(pa.float64()))
     return {**_stored_model(model, x, rows), "refit_bases": bases}
 
 
@@ -135,6 +178,20 @@ def _everything(model: Model, x: np.ndarray, rows: pa.Table) -> Columns:
     return {**stored, "details": one_list(details.to_struct_array().combine_chunks())}
 
 
+def _by_feature(carried: Sequence[str], compute: Callable, **columns: str) -> Report:
+    """Shards give each row's own attributions, since absolute values cannot be added up."""
+    named = {"feature": "string", "feature_no": "int", "n_splits": "int"}
+    shared = {**named, "expected_value": "double", "n_rows": "bigint", **columns}
+    sums = {"sum_abs": "abs(value)", "sum_signed": "value"}
+
+    def finish(totals: DataFrame) -> DataFrame:
+        summed = "aggregate(attributions, 0D, (total, value) -> total + {})".format
+        return totals.withColumns({name: F.expr(summed(term)) for name, term in sums.items()})
+
+    by_row = Report((*carried, "seq"), {**shared, "attributions": "array<double>"}, compute)
+    return Report(carried, shared | dict.fromkeys(sums, "double"), compute, (by_row, finish))
+
+
 # Per row: the model's prediction and those of a forest's trees, or only those of some refits.
 PREDICTIONS = Report(
     ("seq", "dt", "label", "n_train"), {"pred": "double", "members": "array<double>"}, _predictions
@@ -144,26 +201,16 @@ STAGES = Report(("label", "is_train"), {"stages": "array<double>"}, _stages)
 # Per row: one prediction for each of its ``tree_counts``, by the fit that left out its fold.
 OUT_OF_FOLD = Report(("label", "fold"), {"preds": "array<double>"}, _out_of_fold)
 # Per feature and batch of rows: sums of Shapley values, which ``mean_attributions`` completes.
-ATTRIBUTIONS = Report(
-    (),
-    {
-        "feature": "string",
-        "feature_no": "int",
-        "n_splits": "int",
-        "expected_value": "double",
-        "n_rows": "bigint",
-        "sum_abs": "double",
-        "sum_signed": "double",
-    },
-    _attributions,
-)
+ATTRIBUTIONS = _by_feature((), _attributions)
+# The same for the batch's train rows, with the predictions for its other rows as ``scored``.
+IMPORTANCE = _by_feature(("n_train",), _importance, scored=_SCORED)
 # Per model: its stored form, with its predictions for a few rows as ``scored``.
 STORED_MODEL = Report(
     ("product", "n_train"),
     {
         **{name: schemas.MODELS[name] for name in ("learner", "base_value", "scaler", "nodes")},
         "feature_names": "array<string>",
-        "scored": "array<struct<seq:int,dt:date,label:double,pred:double>>",
+        "scored": _SCORED,
     },
     _stored_model,
 )

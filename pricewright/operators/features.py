@@ -79,6 +79,13 @@ class ForecastInputs:
         excluded = F.lit(list(names)).cast("array<string>")
         return replace(self, plan=self.plan.withColumn("excluded", excluded))
 
+    def excluding_per_model(self, exclusions: DataFrame) -> ForecastInputs:
+        """The same inputs, where each model also leaves out what ``exclusions`` lists for it."""
+        own = exclusions.groupBy(*MODEL_KEY).agg(F.flatten(F.collect_set("excluded")).alias("own"))
+        both = F.expr("array_sort(array_union(excluded, coalesce(own, array())))")
+        plan = self.plan.join(own, list(MODEL_KEY), "left").withColumn("excluded", both)
+        return replace(self, plan=plan.drop("own"))
+
     def only(self, keys: DataFrame) -> ForecastInputs:
         """The same inputs for the series, or the series and horizons, that ``keys`` lists."""
         return replace(self, plan=self.plan.join(keys, keys.columns, "left_semi"))

@@ -17,6 +17,7 @@ _STATUS = """
          WHEN lags IS NULL OR size(lags) = 0 OR exists(lags, n -> n IS NULL) OR window_rows < 2
              THEN 'bad_spec'
          WHEN array_min(lags) < horizon THEN 'leaks'
+         WHEN n_estimators IS NULL OR max_depth IS NULL THEN 'no_settings'
          ELSE 'ok' END"""
 
 # What the settings mean for a feature row. A window that is not used has no length, and the
@@ -53,7 +54,8 @@ def plan_models(
 
     The status is ``no_series`` without a ``series_spec`` row, ``bad_spec`` for unusable lags or
     windows, ``leaks`` if a lag is shorter than the horizon and would read a price not yet known,
-    and otherwise ``ok``. Only ``ok`` models have feature names.
+    ``no_settings`` until a model without trees or depth is tuned, and otherwise ``ok``. Only the
+    last two have feature names.
     """
     series = series_spec.withColumnsRenamed(
         {"holidays": "use_holidays", "weekends": "use_weekends", "scaler": "scaler_kind"}
@@ -68,7 +70,7 @@ def plan_models(
     return (
         horizon_spec.join(series, "grain_id", "left")
         .selectExpr("*", f"{_STATUS} AS status", *derived)
-        .withColumn("feature_names", F.when(F.col("status") == "ok", names))
+        .withColumn("feature_names", F.when(F.col("status").isin("ok", "no_settings"), names))
         .drop("configured")
     )
 

@@ -34,8 +34,9 @@ def load_inputs(spark: SparkSession, source: Source, reference_date: Day) -> For
     config = tables.config
     inputs = ForecastInputs(
         month, prices, plan, config.holidays, spine, config.holdout_rows, config.resamples
-    )
-    return inputs.excluding(config.excluded)
+    ).excluding(config.excluded)
+    own = config.excluded_features
+    return inputs if own is None else inputs.excluding_per_model(own)
 
 
 def load_bars(spark: SparkSession, source: Source, reference_date: Day) -> SeriesFrame:

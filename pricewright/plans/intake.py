@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pricewright.functions.dates import month_of
 from pricewright.operators import bars, deliveries, quality
 from pricewright.plans.inputs import REFERENCE_DATE, Day, load_bars
-from pricewright.runtime import concurrently, new_folder
-from pricewright.sources.files import save_table
+from pricewright.runtime import new_folder
+from pricewright.sources.files import save_table, save_together
 from pricewright.sources.tables import Source, Tables
 
 
@@ -36,11 +36,11 @@ def delivery_intake(
     """Write usable deliveries to ``accepted`` and others to ``quarantine``; list every outcome."""
     delivered = Tables(spark, source).deliveries
     folder = output_dir or new_folder(spark, "intake")
-    accepted, rejected = concurrently(
-        spark,
-        lambda: save_table(deliveries.accepted_bars(delivered).distinct(), f"{folder}/accepted"),
-        lambda: save_table(deliveries.rejected(delivered), f"{folder}/quarantine"),
-    )
+    outputs = {
+        "accepted": deliveries.accepted_bars(delivered).distinct(),
+        "quarantine": deliveries.rejected(delivered),
+    }
+    accepted, rejected = save_together(spark, folder, outputs).values()
     outcomes = accepted.selectExpr(
         "delivery_id", "grain_id", "raw_dt", "dt AS bar_month", "'ok' AS status"
     )

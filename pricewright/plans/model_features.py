@@ -12,8 +12,8 @@ from pricewright.operators.indicators import WEATHER_INDICATORS
 from pricewright.operators.recipes import apply_recipes, configured_bars
 from pricewright.operators.specs import MODEL_KEY, accepted
 from pricewright.plans.inputs import REFERENCE_DATE, Day, load_inputs
-from pricewright.runtime import concurrently, new_folder
-from pricewright.sources.files import save_table
+from pricewright.runtime import new_folder
+from pricewright.sources.files import save_together
 from pricewright.sources.tables import Source, Tables
 
 EXCLUDED_FEATURES = ("holidays", "stat056", "stat077", *WEATHER_INDICATORS)
@@ -77,12 +77,7 @@ def design_matrix(
         "size(features) AS n_features",
         "size(filter(features, value -> value IS NULL)) AS n_missing",
     )
-    written, _ = concurrently(
-        spark,
-        lambda: save_table(matrices, f"{folder}/matrices"),
-        lambda: save_table(names, f"{folder}/feature_names"),
-    )
-    return written
+    return save_together(spark, folder, {"matrices": matrices, "feature_names": names})["matrices"]
 
 
 def holdout_split(

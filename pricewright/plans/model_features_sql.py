@@ -17,7 +17,8 @@ checked AS (
     SELECT *,
            CASE WHEN product IS NULL THEN 'no_series'
                 WHEN list_count(lags) < greatest(len(lags), 1) OR window_rows < 2 THEN 'bad_spec'
-                WHEN list_min(lags) < horizon THEN 'leaks' ELSE 'ok' END AS status,
+                WHEN list_min(lags) < horizon THEN 'leaks'
+                WHEN n_estimators + max_depth IS NULL THEN 'no_settings' ELSE 'ok' END AS status,
            flatten([
                if(bar_lags, [stem || horizon FOR stem IN ['v_low_', 'v_high_', 'v_std_']], []),
                if(holidays, ['holidays'], []),

@@ -9,9 +9,9 @@ from pricewright.functions.dates import month_of
 from pricewright.operators import screening
 from pricewright.operators.history import BAR_ORDER, distinct_bars
 from pricewright.plans.inputs import REFERENCE_DATE, Day
-from pricewright.runtime import concurrently, materialize, new_folder
+from pricewright.runtime import materialize, new_folder
 from pricewright.sources import schemas
-from pricewright.sources.files import save_table
+from pricewright.sources.files import save_table, save_together
 from pricewright.sources.tables import Source, Tables
 
 
@@ -35,11 +35,8 @@ def price_spike_screen(
     is_set_aside = F.col("status").isin(*screening.SET_ASIDE)
     history = screened.where(~is_set_aside).select(*schemas.BARS)
     folder = output_dir or new_folder(spark, "screened-prices")
-    concurrently(
-        spark,
-        lambda: save_table(history, Tables(spark, folder).price_path),
-        lambda: save_table(screened.where(is_set_aside), f"{folder}/quarantine"),
-    )
+    outputs = {"price_history.parquet": history, "quarantine": screened.where(is_set_aside)}
+    save_together(spark, folder, outputs)
     return screened.select("grain_id", "seq", "dt", "v_mean", "usual_price", "status")
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -10,8 +11,10 @@ from pyspark.sql import functions as F
 from pricewright.functions.bands import INTERVAL_COLUMNS, intervals
 from pricewright.functions.dates import month_of
 from pricewright.models import reports, store
+from pricewright.models.forecasting import as_forecasts
 from pricewright.operators.features import feature_rows, scoring_rows, training_rows
 from pricewright.operators.ranking import top_rows
+from pricewright.operators.scenarios import STANDARD_SCENARIOS, Scenarios, under_scenarios
 from pricewright.operators.series import SeriesFrame
 from pricewright.operators.specs import MODEL_KEY, accepted
 from pricewright.plans.inputs import REFERENCE_DATE, Day, load_inputs
@@ -51,6 +54,38 @@ def forecast_from_stored_models(
     return forecasts
 
 
+def indicator_stress_test(
+    spark: SparkSession,
+    source: Source,
+    reference_date: Day = REFERENCE_DATE,
+    scenarios: Scenarios = STANDARD_SCENARIOS,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """How far each saved model's forecast would move under each of the ``scenarios``.
+
+    ``n_changed`` counts the model's inputs that a scenario changes. Nothing is trained, and a model
+    is read once for all scenarios. Models that are absent or do not fit are listed in the output.
+    """
+    inputs, stored = load_inputs(spark, source, reference_date), Tables(spark, source).stored_models
+    rows = scoring_rows(feature_rows(inputs))
+    copies = rows.transform(lambda own: under_scenarios(own, inputs.spine.names, scenarios))
+    skipped = store.unusable_models(stored, inputs.models)
+    save_table(skipped, output_dir or new_folder(spark, "skipped-models"))
+    report = replace(reports.PREDICTIONS, carried=("dt", "scenario", "changed"))
+    as_it_is = F.max(F.expr("IF(scenario IS NULL, pred, NULL)"))
+    scored = (
+        store.apply_models(copies, store.usable_models(stored, inputs.models), report)
+        .withColumn("base_pred", as_it_is.over(Window.partitionBy(*MODEL_KEY)))
+        .where("scenario IS NOT NULL")
+        .join(stored.select(*MODEL_KEY, "scaler.feature").distinct(), list(MODEL_KEY))
+    )
+    n_changed = "size(array_intersect(changed, feature)) AS n_changed"
+    return as_forecasts(scored, inputs.month, "scenario", n_changed, "base_pred").selectExpr(
+        *("grain_id", "h", "scenario", "target_dt", "n_changed", "base_pred"),
+        *("pred", "pred_min", "pred_max", "pred - base_pred AS pred_change"),
+    )
+
+
 def stored_model_scores(
     spark: SparkSession, source: Source, reference_date: Day = REFERENCE_DATE
 ) -> DataFrame:
@@ -139,17 +174,17 @@ def model_store_refresh(
         lambda: load_inputs(spark, source, reference_date),
         lambda: table.create(Tables(spark, source).stored_models),
     )
-    changes = store.refresh_store(table, inputs)
+    changes, n_features = store.refresh_store(table, inputs), F.size("scaler").alias("n_features")
     return (
-        table.read()
+        store.count_trees(table.read(), "learner", "trained_for", n_features)
         .join(changes, list(MODEL_KEY), "left")
         .selectExpr(
             *MODEL_KEY,
             "coalesce(change, 'kept') AS change",
             "learner",
             "trained_for",
-            "size(array_distinct(nodes.tree_no)) AS n_trees",
-            "size(scaler) AS n_features",
+            "n_trees",
+            "n_features",
         )
     )
 

@@ -7,7 +7,9 @@ _NODES = """
 tree_nodes AS (SELECT grain_id, horizon, unnest(nodes, recursive := true) FROM stored_models)"""
 
 
-def _scored(rows: str, month: str = MONTH, prices: str = DISTINCT_PRICES) -> str:
+def _scored(
+    rows: str, month: str = MONTH, prices: str = DISTINCT_PRICES, value: str = "feature_value"
+) -> str:
     """A ``WITH`` clause whose table ``scored`` has a prediction for each of the ``rows``."""
     return f"""WITH RECURSIVE {feature_tables(month, prices)}, {_NODES},
 usable AS (
@@ -15,7 +17,8 @@ usable AS (
     WHERE list_has_all(feature_names, [s.feature FOR s IN m.scaler])
 ),
 scaled AS MATERIALIZED (
-    SELECT grain_id, horizon, seq, feature, (feature_value - center) / spread AS x
+    SELECT grain_id, horizon, seq, feature, ({value} - center) / spread AS x,
+           {value} IS DISTINCT FROM feature_value AS is_changed
     FROM {by_feature(rows)}
     JOIN (SELECT grain_id, horizon, unnest(scaler, recursive := true) FROM usable)
     USING (grain_id, horizon, feature)
@@ -49,6 +52,16 @@ SELECT {month} AS snapshot_dt, grain_id, horizon - 1 AS h, dt AS target_dt, pred
 FROM scored"""
 
 
+def _under(scenario: str, features: str, changed: str) -> str:
+    """The forecasts when the features whose names are like ``features`` are ``changed``."""
+    value = f"if(feature LIKE '{features}', {changed}, feature_value)"
+    return f"""({_scored("scoring", value=value)}
+SELECT grain_id, horizon - 1 AS h, '{scenario}' AS scenario, pred, sigma,
+       (SELECT count(*) FILTER (is_changed) FROM scaled
+        WHERE grain_id = s.grain_id AND horizon = s.horizon)::INT AS n_changed
+FROM scored s)"""
+
+
 MODEL_STORE_AUDIT = f"""WITH RECURSIVE {PLAN}, {_NODES},
 descent AS (
     SELECT grain_id, horizon, tree_no, node_no, 0 AS depth FROM tree_nodes WHERE node_no = 0
@@ -72,6 +85,16 @@ USING (grain_id, horizon)"""
 
 FORECAST_FROM_STORED_MODELS = stored_forecasts()
 
+INDICATOR_STRESS_TEST = f"""
+SELECT grain_id, h, scenario, target_dt, n_changed, base.pred AS base_pred, moved.pred,
+       if(sigma IS NULL, NULL, greatest(moved.pred - 1.645 * sigma, 0)) AS pred_min,
+       moved.pred + 1.645 * sigma AS pred_max, moved.pred - base.pred AS pred_change
+FROM ({_under("warm", "%temp%", "feature_value + 2")}
+      UNION ALL {_under("dry", "rainfall", "feature_value / 2")}
+      UNION ALL {_under("stats_up", "stat%", "feature_value * 1.1")}
+      UNION ALL {_under("stats_late", "stat%", "NULL")}) moved
+JOIN ({FORECAST_FROM_STORED_MODELS}) base USING (grain_id, h)"""
+
 STORED_MODEL_SCORES = f"""{_scored("training")}
 SELECT grain_id, horizon, seq, dt, label AS actual, pred, label - pred AS residual FROM scored"""
 

@@ -1,16 +1,9 @@
-"""Folder listings and job outputs, on any file system that Spark can reach.
-
-An output is a folder of numbered versions. Every write adds one, and readers take the newest that
-Spark has marked finished. So a rerun replaces an output in one step, a stopped write changes
-nothing, and whoever is still reading the earlier version can go on. No file is ever removed.
-An output has one writer at a time.
-"""
+"""Publishing tables as plain Parquet, alone or several at once, in place of earlier ones."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
-from fnmatch import fnmatchcase
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,104 +11,87 @@ from pyspark.sql import functions as F
 
 from pricewright.functions.values import quoted
 from pricewright.runtime import concurrently, materialize
+from pricewright.sources.outputs import Output
+from pricewright.sources.storage import Location
 
-MARK_FINISHED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
-_FINISHED = "_SUCCESS"
-_VERSION_DIGITS = 6
-_VERSION = "version-" + "[0-9]" * _VERSION_DIGITS
+# A table for Parquet, or a function that writes something else to the path it is given.
+Content = DataFrame | Callable[[str], object]
 
 
 def list_folder(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in ``folder``; none if it does not exist."""
-    file_system, path = _hadoop_path(spark, folder)
-    if not file_system.exists(path):
-        return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(path))
+    return [child.name for child in Location.of(spark, folder).children()]
 
 
 def qualified(spark: SparkSession, location: str) -> str:
     """``location`` as a full URI, which means the same place to code that does not use Hadoop."""
-    file_system, path = _hadoop_path(spark, location)
-    return file_system.makeQualified(path).toUri().toASCIIString()
+    return Location.of(spark, location).uri
 
 
-def is_finished(spark: SparkSession, folder: str) -> bool:
-    """Whether a Spark write into ``folder`` ran to its end."""
-    file_system, marker = _hadoop_path(spark, f"{folder}/{_FINISHED}")
-    return file_system.exists(marker)
+def readable(spark: SparkSession, location: str) -> str:
+    """``location`` itself, unless it is an output whose last run was killed while committing."""
+    if Location.of(spark, location).exists():
+        return location
+    return str(Output.at(spark, location).current())
 
 
-def current_version(spark: SparkSession, location: str) -> str:
-    """Where the newest finished version of an output lies; for a plain table, ``location``."""
-    newest_first = reversed(_versions(spark, location))
-    return next((version for version in newest_first if is_finished(spark, version)), location)
+def read_parquet(spark: SparkSession, location: str) -> DataFrame:
+    """A Parquet output, or any other Parquet table."""
+    return spark.read.parquet(readable(spark, location))
 
 
-def superseded(spark: SparkSession, folder: str) -> list[str]:
-    """The versions of an output before its current one, for a retention job to expire."""
-    versions, current = _versions(spark, folder), current_version(spark, folder)
-    return versions[: versions.index(current)] if current in versions else []
+def write_table(
+    rows: DataFrame, path: str, partition_by: Sequence[str] = (), **options: str
+) -> None:
+    """Write Parquet to a ``path`` that does not exist yet."""
+    rows.write.save(path, "parquet", "errorifexists", list(partition_by), **options)
 
 
-def read_parquet(spark: SparkSession, location: str) -> DataFrame:
-    """The current version of a Parquet output, or a plain Parquet table."""
-    return spark.read.parquet(current_version(spark, location))
-
-
-def write_output(
-    rows: DataFrame, folder: str, file_format: str, partition_by: Sequence[str] = (), **options: str
-) -> str:
-    """Write ``rows`` as the next version of the output in ``folder``, and return where it lies.
-
-    A folder with other visible content is refused, so that a mistyped path cannot hide a table
-    behind a version.
-    """
-    names = [name for name in list_folder(rows.sparkSession, folder) if name[0] not in "_."]
-    for name in names:
-        if not fnmatchcase(name, _VERSION):
-            raise ValueError(f"{folder} is not an earlier output: it holds {name!r}")
-    number = int(names[-1][-_VERSION_DIGITS:]) + 1 if names else 1
-    version = f"{folder}/version-{number:0{_VERSION_DIGITS}d}"
-    writer = rows.write.options(**MARK_FINISHED, **options)
-    writer.save(version, file_format, "errorifexists", list(partition_by))
-    return version
-
-
-def save_table(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write ``rows`` as a Parquet output, and return the written table."""
-    version = write_output(rows, folder, "parquet", partition_by)
-    written = rows.sparkSession.read.schema(rows.schema).parquet(version)
-    return written.select(*map(quoted, rows.columns))
+def write_all(spark: SparkSession, folder: str, outputs: Mapping[str, Content]) -> None:
+    """Write each of the ``outputs`` under its name into a new ``folder``, side by side."""
 
+    def write(name: str, content: Content) -> None:
+        writer = partial(write_table, content) if isinstance(content, DataFrame) else content
+        writer(f"{folder}/{name}")
 
-def save_partitions(rows: DataFrame, folder: str, column: str, days: Sequence[date]) -> DataFrame:
-    """Replace the partitions of exactly these ``days``, also by nothing, and return their rows.
+    concurrently(spark, *(partial(write, *named) for named in outputs.items()))
 
-    Each partition is an output of its own, named ``<column>=<day>``.
-    """
-    spark, computed = rows.sparkSession, materialize(rows.hint("rebalance", column))
 
-    def save(day: date) -> str:
-        own_rows = computed.where(F.col(column) == day)
-        return write_output(own_rows, f"{folder}/{column}={day}", "parquet")
+def as_written(rows: DataFrame, path: str) -> DataFrame:
+    """The table to which ``rows`` were written, with their columns even if it is empty."""
+    written = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return written.select(*map(quoted, rows.columns))
+
 
-    versions = concurrently(spark, *(partial(save, day) for day in days))
-    return spark.read.schema(rows.schema).parquet(*versions)
+def save_table(
+    rows: DataFrame, folder: str, partition_by: Sequence[str] = (), **options: str
+) -> DataFrame:
+    """Publish ``rows`` at ``folder``, and return the written table, which holds until a rerun."""
+    with Output.at(rows.sparkSession, folder).staged() as stage:
+        write_table(rows, stage, partition_by, **options)
+    return as_written(rows, folder)
 
 
-def read_partitions(spark: SparkSession, folder: str) -> DataFrame:
-    """The current rows of all partitions that :func:`save_partitions` ever wrote to ``folder``."""
-    partitions = (f"{folder}/{name}" for name in list_folder(spark, folder) if "=" in name)
-    versions = (current_version(spark, partition) for partition in partitions)
-    return spark.read.parquet(*(version for version in versions if is_finished(spark, version)))
+def save_together(
+    spark: SparkSession, folder: str, outputs: Mapping[str, Content]
+) -> dict[str, DataFrame]:
+    """Publish all ``outputs`` in ``folder`` or none of them, and return the written tables."""
+    with Output.at(spark, folder).staged(outputs) as stage:
+        write_all(spark, stage, outputs)
+    tables = {name: rows for name, rows in outputs.items() if isinstance(rows, DataFrame)}
+    return {name: as_written(rows, f"{folder}/{name}") for name, rows in tables.items()}
 
 
-def _versions(spark: SparkSession, folder: str) -> list[str]:
-    """Oldest first. The JVM does the matching, since a plain table may have very many files."""
-    file_system, pattern = _hadoop_path(spark, f"{folder}/{_VERSION}")
-    return sorted(status.getPath().toString() for status in file_system.globStatus(pattern) or ())
+def save_partitions(rows: DataFrame, folder: str, column: str, days: Sequence[date]) -> DataFrame:
+    """Replace the partitions of exactly these ``days``, also by nothing, and return their rows."""
+    spark, computed = rows.sparkSession, materialize(rows.hint("rebalance", column))
 
+    def save(day: date) -> str:
+        partition = Output.at(spark, folder).part(f"{column}={day}")
+        with partition.staged() as stage:
+            write_table(computed.where(F.col(column) == day).drop(column), stage)
+        return str(partition.place)
 
-def _hadoop_path(spark: SparkSession, location: str) -> tuple:
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+    paths = concurrently(spark, *(partial(save, day) for day in days))
+    written = spark.read.schema(rows.schema).option("basePath", folder).parquet(*paths)
+    return written.select(*map(quoted, rows.columns))

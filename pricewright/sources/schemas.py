@@ -63,6 +63,8 @@ HORIZON_SPEC: Schema = {
     "subsample": "double",
 }
 
+EXCLUDED_FEATURES: Schema = {"grain_id": "string", "horizon": "int", "excluded": "array<string>"}
+
 MODELS: Schema = {
     "grain_id": "string",
     "horizon": "int",

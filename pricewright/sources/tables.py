@@ -15,6 +15,8 @@ from pricewright.operators.specs import HORIZONS, plan_models
 from pricewright.runtime import concurrently
 from pricewright.sources import schemas
 from pricewright.sources.readers import read_indicator_files, read_prices, read_table
+from pricewright.sources.schemas import EXCLUDED_FEATURES
+from pricewright.sources.storage import Location
 
 _MOST_HOLDOUT_ROWS = 1_000
 
@@ -24,8 +26,9 @@ class Configuration:
     """Which series are forecast and how, the holidays they observe and the indicators they use.
 
     ``horizons`` limits the models to those; None takes all that are configured. No model uses a
-    feature named in ``excluded``. The last ``holdout_rows`` of each are kept from training, and a
-    boosted model's band comes from ``resamples`` refits.
+    feature named in ``excluded``, or in its own row of ``excluded_features``. The last
+    ``holdout_rows`` of each are kept from training, and a boosted model's band comes from
+    ``resamples`` refits.
     """
 
     series_spec: DataFrame
@@ -36,6 +39,7 @@ class Configuration:
     excluded: Sequence[str] = ()
     holdout_rows: int = HOLDOUT_ROWS
     resamples: int = BOOTSTRAP_RESAMPLES
+    excluded_features: DataFrame | None = None
 
     def __post_init__(self) -> None:
         if not 1 <= self.holdout_rows <= _MOST_HOLDOUT_ROWS:
@@ -45,8 +49,10 @@ class Configuration:
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str, **settings: object) -> Configuration:
-        """The tables ``series_spec``, ``horizon_spec`` and ``holiday_calendar`` of a folder."""
+        """A folder's ``series_spec``, ``horizon_spec``, ``holiday_calendar`` and any exclusions."""
         tables = Tables(spark, folder)
+        if Location.of(spark, path := tables.path("excluded_features")).exists():
+            settings.setdefault("excluded_features", read_table(spark, path, EXCLUDED_FEATURES))
         reads = (lambda: tables.series_spec, lambda: tables.horizon_spec, lambda: tables.holidays)
         return cls(*concurrently(spark, *reads), **settings)
 

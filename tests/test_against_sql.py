@@ -18,6 +18,7 @@ MODULES = (
     "plans.stored",
     "plans.updates",
     "plans.track_record",
+    "plans.release",
     "plans.pooled",
     "streaming.replays",
 )
@@ -47,7 +48,7 @@ def check(spark, name: str, data_dir: str) -> None:
 
 
 def test_all_restatements_are_found():
-    assert len(JOBS) == 53
+    assert len(JOBS) == 56
 
 
 @pytest.mark.parametrize("name", JOBS)

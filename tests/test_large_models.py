@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from dataclasses import replace
 from functools import partial
 
 import numpy as np
@@ -10,13 +11,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from pricewright.functions.dates import month_starts
-from pricewright.models import forecasting, tuning
+from pricewright.models import forecasting, reports, store, tuning
 from pricewright.models.loss_curve import loss_curves
 from pricewright.operators.features import feature_rows
-from pricewright.plans import publishing, training
+from pricewright.plans import publishing, single_fit, stored, training
 from pricewright.plans.inputs import REFERENCE_DATE, load_inputs
 from pricewright.plans.tuning import CONTESTANTS, learner_comparison
-from pricewright.runtime import GROUP_ROWS, SERIES_ROWS, concurrently
+from pricewright.runtime import GROUP_ROWS, SERIES_ROWS, SHARD_NODES, concurrently
+from pricewright.sources.files import read_parquet
 from pricewright.sources.tables import Configuration, OwnFiles, Tables
 from pricewright.trees.sampling import Purpose, uniform, uniform_sql
 from tests.comparing import assert_same_rows
@@ -91,6 +93,67 @@ def test_jobs_do_not_change_when_a_series_outgrows_a_task(spark, odd_dir, set_li
         assert_same_rows(across_tasks, expected)
 
 
+@pytest.fixture(scope="module")
+def few_files(spark, odd_dir):
+    """One boosted model and two forests, one without a split, with few features and refits."""
+    tables, kept = Tables(spark, odd_dir), "grain_id IN ('noisy', 'winter', 'flat')"
+    specs = tables.series_spec, tables.horizon_spec.where(kept).withColumn("max_depth", F.lit(2))
+    config = Configuration(*specs, tables.holidays, ["stat056"], horizons=[1], resamples=3)
+    return OwnFiles(tables.price_path, tables.indicator_paths, config, odd_dir)
+
+
+def test_models_stored_in_shards_give_the_same_results(spark, few_files, set_limit, tmp_path):
+    def run(folder: str) -> list:
+        jobs = single_fit.train_once_run, single_fit.reloaded_model_bands
+        runs = (partial(job, output_dir=f"{folder}/{job.__name__}") for job in jobs)
+        actions = (lambda job=job: job(spark, few_files).toArrow() for job in runs)
+        results = concurrently(spark, *actions)
+        inputs = load_inputs(spark, few_files, REFERENCE_DATE)
+        saved = read_parquet(spark, f"{folder}/train_once_run/models")
+        usable = store.usable_models(saved, inputs.models)
+        sums = store.apply_models(feature_rows(inputs), usable, reports.ATTRIBUTIONS)
+        audit = store.audit(saved, inputs.models, inputs.month)
+        return [*results, reports.mean_attributions(sums).toArrow(), audit.toArrow()]
+
+    whole = run(str(tmp_path / "whole"))
+    set_limit(SHARD_NODES, 12)
+    for in_shards, expected in zip(run(str(tmp_path / "shards")), whole, strict=True):
+        assert_same_rows(in_shards, expected)
+    saved = read_parquet(spark, str(tmp_path / "shards" / "train_once_run" / "models"))
+    n_trees = saved.where("grain_id != 'flat'").selectExpr("size(array_distinct(nodes.tree_no))")
+    assert {n for (n,) in n_trees.collect()} == {1, 2}
+
+
+def test_oversized_models_are_gathered_and_scored_in_shards(spark, few_files, set_limit):
+    inputs = load_inputs(spark, few_files, REFERENCE_DATE)
+    stumps = inputs.plan.withColumns({"n_estimators": F.lit(2), "max_depth": F.lit(1)})
+
+    def run() -> list:
+        fit = forecasting.SingleFit.of(replace(inputs, plan=stumps), explained="is_scoring")
+        models = fit.models()
+        return [
+            models.selectExpr("grain_id", "base_value", "inline(nodes)"),
+            models.selectExpr("grain_id", "mape", "inline(scored)"),
+            forecasting.as_intervals(fit.predictions("true")),
+            fit.exported_attributions(),
+            models.selectExpr("max(size(nodes))").first()[0],
+        ]
+
+    *whole, most_nodes = run()
+    set_limit(SHARD_NODES, 3)
+    set_limit(GROUP_ROWS, 20)
+    *in_shards, most_in_a_shard = run()
+    assert (most_nodes, most_in_a_shard) == (6, 3)
+    for found, expected in zip(in_shards, whole):
+        assert_same_rows(found, expected)
+
+
+def test_a_refreshed_store_lists_a_model_in_shards_once(spark, few_files, set_limit):
+    whole = stored.model_store_refresh(spark, few_files).toArrow()
+    set_limit(SHARD_NODES, 12)
+    assert_same_rows(stored.model_store_refresh(spark, few_files), whole)
+
+
 def test_loss_curves_of_large_models_are_exact_too(inputs, set_limit):
     some = inputs.where("grain_id IN ('noisy', 'steady', 'brief') AND horizon < 4")
     models = some.models.withColumns(

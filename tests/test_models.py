@@ -6,6 +6,7 @@ from collections import defaultdict
 from dataclasses import replace
 from functools import cache
 from itertools import product
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -21,7 +22,7 @@ from pricewright.operators.indicators import MODEL_INDICATORS, WEATHER_INDICATOR
 from pricewright.operators.specs import plan_models
 from pricewright.plans import model_features, publishing, stored, training, tuning
 from pricewright.plans.inputs import REFERENCE_DATE, load_inputs
-from pricewright.runtime import GROUP_ROWS
+from pricewright.runtime import BUCKET_ROWS, GROUP_ROWS
 from pricewright.sources.files import read_parquet
 from pricewright.sources.tables import Configuration, OwnFiles, Tables
 from pricewright.trees.growing import Learner, fit
@@ -133,6 +134,18 @@ def test_models_are_loaded_by_product_and_horizons(spark, trained_dir):
     assert sorted(loaded) == [("winter", 1), ("winter", 5)]
 
 
+def test_loading_from_a_large_store_reads_one_bucket(spark, inputs, saved, set_limit, tmp_path):
+    set_limit(BUCKET_ROWS, 100)
+    store.write_models(saved, inputs.models, path := str(tmp_path / "models"))
+    assert len(list(tmp_path.glob("models/product_bucket=*"))) > 4
+    assert by_model(spark.read.parquet(path).drop("product_bucket")) == by_model(saved)
+    for name in {row.product for row in saved.select("product").collect()} | {"unheard of"}:
+        loaded = store.load_models(spark, path, name, [1, 2])
+        expected = saved.where((F.col("product") == name) & (F.col("horizon") < 3))
+        assert by_model(loaded) == by_model(expected.select(*loaded.columns))
+        assert len({Path(file).parent for file in loaded.inputFiles()}) == 1
+
+
 def test_holdout_metrics_follow_from_the_backtest(result, backtest):
     metrics = result(training.holdout_metrics).set_index(KEY)
     for key, rows in backtest.groupby(KEY):
@@ -204,7 +217,8 @@ def test_attributions_add_up_to_the_predictions(result, backtest, plan):
 def test_exported_attributions_survive_the_csv(spark, odd_dir, inputs, saved, tmp_path):
     for _ in range(2):
         exported = publishing.forecast_attribution_export(spark, odd_dir, output_dir=str(tmp_path))
-    assert [path.name for path in tmp_path.iterdir()] == ["shap_results_20241205"]
+    names = sorted(path.name for path in tmp_path.iterdir())
+    assert names == [".shap_results_20241205.runs", "shap_results_20241205"]
     usable = store.usable_models(saved, inputs.models)
     rows = feature_rows(inputs).where("is_scoring")
     expected = (

@@ -1,59 +1,164 @@
-"""Outputs are replaced by adding a version, and never by removing a file."""
+"""Outputs are replaced at a stable path, as one whole, and never by removing a file."""
 
 from __future__ import annotations
 
+import csv
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from pricewright.sources.files import (
-    read_parquet,
-    read_partitions,
-    save_partitions,
-    save_table,
-    superseded,
-)
+from pricewright.sources import csv_files, schemas, storage
+from pricewright.sources.files import read_parquet, save_partitions, save_table, save_together
+from pricewright.sources.outputs import Output
+from pricewright.sources.storage import Location
+from tests.odd_tables import BROKEN, PADDED, QUOTED, UNCONFIGURED
+
+STOPS = "IF(id < 2, id, raise_error('stopped')) AS id"
 
 
 def contents(folder: Path) -> dict[Path, bytes]:
-    return {path: path.read_bytes() for path in folder.rglob("*") if path.is_file()}
+    files = (path for path in folder.rglob("*") if path.is_file())
+    return {path.relative_to(folder): path.read_bytes() for path in files}
 
 
-def test_a_rerun_replaces_its_own_output_and_removes_nothing(spark, tmp_path):
-    first = save_table(spark.range(5), str(tmp_path))
-    before = contents(tmp_path)
-    assert save_table(spark.range(3), str(tmp_path)).count() == 3
-    assert read_parquet(spark, str(tmp_path)).count() == 3
-    assert before.items() < contents(tmp_path).items() and first.count() == 5
-    assert [Path(old).name for old in superseded(spark, str(tmp_path))] == ["version-000001"]
+def records(path: Path) -> list[list[str]]:
+    """The data records of a file, or of all files in a folder, as a plain CSV reader finds them."""
+    found = []
+    for file in [path] if path.is_file() else sorted(path.rglob("*.csv")):
+        with file.open(encoding="utf-8", newline="") as text:
+            header, *rows = csv.reader(text)
+        assert header == list(schemas.FORECASTS)
+        found += rows
+    return found
+
+
+def forecasts(spark, n_rows: int, pred: str = "id"):
+    series = F.lit([QUOTED, PADDED, BROKEN, *UNCONFIGURED, "￿", "😀"])[F.col("id") % 11]
+    prices = (f"double({pred}) AS {name}" for name in schemas.FORECAST_PRICES)
+    rows = spark.range(n_rows).withColumn("grain_id", series)
+    return rows.selectExpr("DATE '2024-12-01' AS snapshot_dt", "grain_id", "int(id) AS h", *prices)
+
+
+@pytest.fixture
+def out(tmp_path) -> Path:
+    return tmp_path / "out"
+
+
+def test_a_rerun_replaces_its_own_output_and_keeps_the_earlier_one(spark, out):
+    save_table(spark.range(5), str(out))
+    before = contents(out)
+    assert save_table(spark.range(3), str(out)).count() == 3
+    assert spark.read.parquet(str(out)).count() == pq.read_table(out).num_rows == 3
+    (earlier,) = Output.at(spark, str(out)).earlier()
+    assert contents(Path(earlier.removeprefix("file:"))) == before
+    assert read_parquet(spark, earlier).count() == 5
 
 
-def test_an_output_can_be_made_from_its_earlier_version(spark, tmp_path):
+def test_a_run_can_be_rolled_back_and_forth(spark, out):
+    output = Output.at(spark, str(out))
+    save_table(spark.range(5), str(out))
+    with pytest.raises(ValueError, match="no earlier output"):
+        output.roll_back()
+    save_table(spark.range(3), str(out))
+    for n_rows in (5, 3):
+        output.roll_back()
+        assert pq.read_table(out).num_rows == n_rows
+
+
+def test_an_output_can_be_made_from_its_earlier_self(spark, tmp_path):
     first = save_table(spark.range(5), str(tmp_path))
     assert save_table(first.where("id > 0"), str(tmp_path)).count() == 4
 
 
-def test_a_write_that_fails_leaves_the_earlier_version_current(spark, tmp_path):
-    save_table(spark.range(5), str(tmp_path))
-    failing = spark.range(3).selectExpr("IF(id < 2, id, raise_error('stopped')) AS id")
+@pytest.mark.parametrize("single_file", [False, True])
+def test_a_plain_reader_sees_exactly_the_last_finished_run(spark, out, single_file):
+    neighbour = out.with_name("notes.txt")
+    neighbour.write_text("keep me")
+    for n_rows in (30, 12):
+        csv_files.write_forecasts(forecasts(spark, n_rows), str(out), single_file)
+    failing = forecasts(spark, 30, "IF(id < 20, id, raise_error('stopped'))")
+    with pytest.raises(Exception, match="stopped"):
+        csv_files.write_forecasts(failing, str(out), single_file)
+    assert sorted(int(record[2]) for record in records(out)) == list(range(12))
+    assert spark.read.csv(str(out), header=True, multiLine=True, escape='"').count() == 12
+    assert out.is_file() == single_file and neighbour.read_text() == "keep me"
+    csv_files.write_forecasts(forecasts(spark, 0), str(out), single_file)
+    assert records(out) == []
+
+
+@pytest.mark.parametrize("capability", [storage._JOINS_FILES, "fs.capability.that.none.has"])
+def test_a_single_file_is_joined_in_order_from_many_tasks(spark, out, monkeypatch, capability):
+    monkeypatch.setattr(storage, "_JOINS_FILES", capability)
+    rows = forecasts(spark.newSession(), 200, "id / 8 + 0.001")
+    rows.sparkSession.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    csv_files.write_forecasts(rows, str(out), single_file=True)
+    ordered = sorted(rows.collect(), key=lambda row: (row.grain_id.encode(), row.h))
+    assert records(out) == [
+        ["2024-12-01", row.grain_id, str(row.h), *[f"{row.pred:.2f}"] * 3] for row in ordered
+    ]
+    assert len(list(out.parent.glob(".out.runs/*/*/part-*.csv"))) > 3
+
+
+def test_outputs_are_committed_together_or_not_at_all(spark, out):
+    save_together(spark, str(out), {"a": spark.range(5), "b": spark.range(6), "c": spark.range(1)})
+    before = contents(out)
+    failing = {"a": spark.range(1), "b": spark.range(3).selectExpr(STOPS)}
     with pytest.raises(SparkRuntimeException, match="stopped"):
-        save_table(failing, str(tmp_path))
-    assert read_parquet(spark, str(tmp_path)).count() == 5
-    assert superseded(spark, str(tmp_path)) == []
+        save_together(spark, str(out), failing)
+    assert contents(out) == before
+
+    save_together(spark, str(out), {"a": spark.range(2), "b": spark.range(3)})
+    manifest = Output.at(spark, str(out)).manifest()
+    assert {name: pq.read_table(out / name).num_rows for name in manifest["outputs"]} == {
+        "a": 2,
+        "b": 3,
+    }
+    assert manifest["run"] == 3 and not (out / "c").exists()
+    visible = [path for path in (out / "a").iterdir() if not path.name.startswith(".")]
+    sizes = {"files": len(visible), "bytes": sum(path.stat().st_size for path in visible)}
+    assert manifest["outputs"]["a"] == sizes
+
+
+def test_a_run_that_lacks_one_of_its_outputs_is_not_committed(spark, out):
+    with pytest.raises(Exception, match="staged/b"):
+        with Output.at(spark, str(out)).staged(["a", "b"]) as stage:
+            spark.range(1).write.parquet(f"{stage}/a")
+    assert not out.exists()
+
+
+@pytest.mark.parametrize("is_killed", [False, True])
+def test_a_stop_between_the_two_renames_leaves_the_earlier_run(spark, out, monkeypatch, is_killed):
+    save_table(spark.range(5), str(out))
+    move_to = Location.move_to
+
+    def stopping(source: Location, target: Location) -> None:
+        if target.name == "out" and (is_killed or source.name == "staged"):
+            raise OSError("stopped")
+        move_to(source, target)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(Location, "move_to", stopping)
+        save_table(spark.range(3), str(out))
+    assert out.exists() != is_killed and read_parquet(spark, str(out)).count() == 5
+    with pytest.raises(SparkRuntimeException, match="stopped"):
+        save_table(spark.range(3).selectExpr(STOPS), str(out))
+    assert pq.read_table(out).num_rows == 5
 
 
-def test_a_write_that_was_stopped_can_be_repeated(spark, tmp_path):
-    (tmp_path / "version-000001").mkdir()
+def test_a_write_that_was_stopped_can_be_repeated(spark, out):
+    stage = out.with_name(".out.runs") / "000001" / "staged"
+    stage.mkdir(parents=True)
     # Deliberately corrupt, as the file of a task that was killed while writing.
-    (tmp_path / "version-000001" / "part-00000.parquet").write_text("PAR1")
-    assert save_table(spark.range(3), str(tmp_path)).count() == 3
-    assert read_parquet(spark, str(tmp_path)).count() == 3
+    (stage / "part-00000.parquet").write_text("PAR1")
+    assert save_table(spark.range(3), str(out)).count() == 3
+    assert read_parquet(spark, str(out)).count() == 3
 
 
-@pytest.mark.parametrize("name", ["part-00000.csv", "day=1"])
+@pytest.mark.parametrize("name", ["part-00000.csv", "day=1", ".hidden"])
 def test_committed_files_beside_someone_elses_stopped_write_stay(spark, tmp_path, name):
     (tmp_path / "_temporary").mkdir()
     (tmp_path / name).write_text("keep me")
@@ -62,6 +167,23 @@ def test_committed_files_beside_someone_elses_stopped_write_stay(spark, tmp_path
     assert (tmp_path / name).read_text() == "keep me"
 
 
+def test_an_output_to_which_others_have_added_stays(spark, out):
+    save_together(spark, str(out), {"a": spark.range(5)})
+    (out / "a" / "notes.txt").write_text("keep me")
+    with pytest.raises(ValueError, match="files have been added"):
+        save_table(spark.range(3), str(out))
+    assert (out / "a" / "notes.txt").exists()
+
+
+def test_a_file_is_replaced_only_if_it_has_the_same_header(spark, out):
+    out.write_text("name,salary\n")
+    with pytest.raises(ValueError, match="another kind of file"):
+        csv_files.write_forecasts(forecasts(spark, 2), str(out), single_file=True)
+    out.write_text(",".join(schemas.FORECASTS) + "\r\n")
+    csv_files.write_forecasts(forecasts(spark, 2), str(out), single_file=True)
+    assert len(records(out)) == 2
+
+
 def test_plain_tables_are_read_by_folder_file_or_pattern(spark, tmp_path):
     spark.range(5).coalesce(1).write.parquet(str(tmp_path / "plain"))
     (file,) = (tmp_path / "plain").glob("*.parquet")
@@ -69,11 +191,12 @@ def test_plain_tables_are_read_by_folder_file_or_pattern(spark, tmp_path):
         assert read_parquet(spark, str(location)).count() == 5
 
 
-def test_partitions_are_replaced_one_by_one_and_also_by_nothing(spark, tmp_path):
+def test_partitions_are_replaced_one_by_one_and_also_by_nothing(spark, out):
     days = [date(2024, month, 1) for month in (1, 2, 3)]
     rows = spark.range(2).withColumn("day", F.explode(F.lit(days)))
-    save_partitions(rows, str(tmp_path), "day", days)
-    again = save_partitions(rows.where("id = 1 AND month(day) = 2"), str(tmp_path), "day", days[1:])
+    save_partitions(rows, str(out), "day", days)
+    again = save_partitions(rows.where("id = 1 AND month(day) = 2"), str(out), "day", days[1:])
     assert list(map(tuple, again.collect())) == [(1, days[1])]
-    current = sorted(map(tuple, read_partitions(spark, str(tmp_path)).collect()))
+    current = sorted(map(tuple, spark.read.parquet(str(out)).collect()))
     assert current == [(0, days[0]), (1, days[0]), (1, days[1])]
+    assert sum(pq.read_metadata(file).num_rows for file in out.rglob("*.parquet")) == 3

@@ -25,7 +25,7 @@ from pricewright.plans.inputs import REFERENCE_DATE, load_inputs
 from pricewright.plans.refreshing import RefreshedForecasts
 from pricewright.plans.resumable import ResumableRun
 from pricewright.sources import csv_files, schemas
-from pricewright.sources.files import read_parquet, read_partitions
+from pricewright.sources.files import read_parquet
 from pricewright.sources.tables import Tables
 from tests.comparing import assert_same_rows
 from tests.odd_tables import bar, model, odd_tables, write_tables
@@ -37,9 +37,9 @@ def monthly_run(spark, odd_dir):
 
 
 def csv_records(folder: Path) -> list[list[str]]:
-    """The records of an output's newest finished version, found and read without Spark."""
+    """The records of every CSV file in an output, found and read without Spark."""
     records = []
-    for path in max(folder.glob("version-*/_SUCCESS")).parent.rglob("*.csv"):
+    for path in folder.rglob("*.csv"):
         with path.open(encoding="utf-8", newline="") as file:
             header, *rows = csv.reader(file)
         assert header == list(schemas.FORECASTS)
@@ -205,7 +205,7 @@ def test_a_backfilled_month_equals_running_it_alone(spark, odd_dir, tmp_path):
         "pred_min", "pred_max"
     )
     assert_same_rows(alone.select(*monthly.columns), monthly, tolerance=0)
-    assert_same_rows(read_partitions(spark, folder).select(*alone.columns), together, tolerance=0)
+    assert_same_rows(spark.read.parquet(folder).select(*alone.columns), together, tolerance=0)
 
 
 def test_the_archive_export_has_a_header_in_every_file(spark, odd_dir, tmp_path, monkeypatch):

@@ -12,7 +12,7 @@ from pricewright.trees import exact_search, growing
 from pricewright.trees.binned_search import Cells
 from pricewright.trees.ensemble import Rules
 from pricewright.trees.exact_search import SortedColumns
-from pricewright.trees.growing import Learner, fit
+from pricewright.trees.growing import Learner, Request, fit, fit_all
 from pricewright.trees.sampling import Member
 from pricewright.trees.shapley import shapley_values
 from tests import brute_force
@@ -168,9 +168,9 @@ def test_a_forest_is_the_same_in_any_number_of_passes(monkeypatch):
 
 
 @pytest.mark.parametrize("learner", LEARNERS)
-@pytest.mark.parametrize("n_rows", [12, 90, 700])
+@pytest.mark.parametrize("n_rows", [12, 90, 500, 700])
 @pytest.mark.parametrize("oddity", ["none", "outlier", "missing", "rounded"])
-def test_passing_over_columns_by_their_bounds_changes_no_tree(monkeypatch, learner, n_rows, oddity):
+def test_ruling_out_cuts_by_their_bounds_changes_no_tree(monkeypatch, learner, n_rows, oddity):
     x, labels = problem(n_rows)
     x = np.column_stack([x, -x[:, 0], np.random.default_rng(1).normal(size=(n_rows, 9))])
     labels = {
@@ -180,12 +180,38 @@ def test_passing_over_columns_by_their_bounds_changes_no_tree(monkeypatch, learn
         "rounded": labels.round(-1),
     }[oddity]
 
-    def grown(least_bounds: float) -> tuple:
-        monkeypatch.setattr(exact_search, "_LEAST_BOUNDS", least_bounds)
+    def grown(least_rows: float) -> tuple:
+        monkeypatch.setattr(exact_search, "_LEAST_SHORTLISTED", least_rows)
         ensemble = fitted(x, labels, learner, [Member(resample=number) for number in range(4)])
         return *ensemble.trees, *ensemble.rules
 
-    np.testing.assert_equal(grown(least_bounds=1), grown(least_bounds=np.inf))
+    np.testing.assert_equal(grown(least_rows=-np.inf), grown(least_rows=np.inf))
+
+
+@pytest.mark.parametrize("kind", ["forest", "boosted"])
+def test_candidates_fitted_together_are_those_fitted_alone(kind):
+    x, labels = problem(75)
+    members = [Member(fold=k).rows(np.arange(75) // 15 + 1) for k in (1, 2, 5)]
+    sizes = [(4, 2, 0.5, 1.0), (7, 1, 0.1, 0.6), (2, 5, 0.3, 0.01)]
+    requests = [Request(members, Learner(kind, *size)) for size in sizes]
+    for request, together in zip(requests, fit_all(x, labels, requests), strict=True):
+        both = (Model(Scaler.identity(NAMES), own) for own in (together, fit(x, labels, *request)))
+        assert next(both).to_stored() == next(both).to_stored()
+
+
+@pytest.mark.parametrize("learner", LEARNERS)
+def test_the_shards_of_a_model_add_up_to_it(learner):
+    x, labels = problem(70)
+    whole = Model(Scaler.fit("standard", NAMES[:-1], x[:, :-1]), fitted(x, labels, learner))
+    rows, shards, first_tree = pa.table(whole.to_stored(nodes_per_row=40)), [], 0
+    for place in range(len(rows)):
+        shard = Model.from_stored(rows.slice(place, 1), NAMES)
+        shards.append(shard.as_shard(first_tree, learner.n_estimators).ensemble)
+        first_tree += shard.ensemble.trees.roots.size
+    assert len(shards) > 2 and first_tree == learner.n_estimators
+    for measure in (predict, lambda ensemble, x: shapley_values(ensemble, x)[0]):
+        total = sum(measure(shard, x) for shard in shards)
+        np.testing.assert_allclose(total, measure(whole.ensemble, x), rtol=1e-12, atol=1e-9)
 
 
 def test_an_unknown_learner_is_refused():
