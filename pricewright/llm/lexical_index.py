@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pricewright.llm.documents import whole_text
 from pricewright.llm.words import ALPHANUMERIC, Words, offsets_of, pieces
 from pricewright.runtime import new_folder
-from pricewright.sources.files import write_output
+from pricewright.sources.files import save_table
 
 _SHARDS = "n_docs long, n_terms long, docs binary, vocabulary binary, postings binary"
 # A reader holds a whole row group, so a large shard is given its own.
@@ -38,13 +38,11 @@ def build_index(
     Every row with a term is a document, also if its id is null or the row is repeated. Null and
     empty texts are not indexed, other columns are ignored, and an empty table gives no shards.
     """
-    spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     shards = texts.mapInArrow(partial(_shards, shard_bytes), _SHARDS)
     drawn = shards.withColumn("lot", F.crc32("docs") / 2**32)
-    folder = folder or new_folder(spark, "lexical-index")
-    written = write_output(drawn, folder, "parquet", **_SMALL_ROW_GROUPS)
-    return spark.read.schema(drawn.schema).parquet(written)
+    folder = folder or new_folder(docs.sparkSession, "lexical-index")
+    return save_table(drawn, folder, **_SMALL_ROW_GROUPS)
 
 
 def count_terms(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
