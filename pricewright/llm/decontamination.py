@@ -84,8 +84,12 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -
 
 
 def cut_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
-    """:func:`find_contamination`, with each span of ``text`` replaced by a line break."""
-    found = find_contamination(docs, benchmark, window)
+    """:func:`find_contamination`, with each span of ``text`` replaced by a line break.
+
+    Bytes that are not UTF-8 first become U+FFFD.
+    """
+    repaired = docs.withColumn("text", F.make_valid_utf8("text"))
+    found = find_contamination(repaired, benchmark, window)
     return found.withColumn("text", cut_spans(F.col("text"), F.col("spans"), "\n"))
 
 

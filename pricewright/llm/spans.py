@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -41,12 +42,22 @@ def total_length(spans: Column) -> Column:
 
 
 def cut_spans(text: Column, spans: Column, filler: str = "") -> Column:
-    """``text`` with each of the sorted, disjoint ``spans`` replaced by ``filler``."""
+    """``text`` with each of the sorted, disjoint ``spans`` replaced by ``filler``.
 
-    def part_before(k: Column) -> Column:
-        start = F.coalesce(F.get(spans, k - 1).end, F.lit(0))
-        end = F.coalesce(F.get(spans, k).start, F.length(text))
-        return F.substring(text, (start + 1).cast("int"), (end - start).cast("int"))
+    Spark's ``substring`` scans from the start of the text for every span, so texts that have spans
+    are cut in Python, in one pass. In those, bytes that are not UTF-8 become U+FFFD.
+    """
+
+    def cut_one(raw: bytes | None, own: pa.ListScalar) -> str | None:
+        if raw is None:
+            return None
+        starts, ends = (own.values.field(name).to_pylist() for name in ("start", "end"))
+        whole = raw.decode(errors="replace")
+        return filler.join(whole[start:end] for start, end in zip([0, *ends], [*starts, None]))
+
+    def cut(texts: pa.Array, lists: pa.Array) -> pa.Array:
+        return pa.array(map(cut_one, texts.to_pylist(), lists), pa.string())
 
-    parts = F.transform(F.sequence(F.lit(0), F.size(spans)), part_before)
-    return F.when(F.size(spans) > 0, F.array_join(parts, filler)).otherwise(text)
+    has_spans = F.size(spans) > 0
+    shortened = F.arrow_udf(cut, "string")(F.when(has_spans, text.cast("binary")), spans)
+    return F.when(has_spans, shortened).otherwise(text)

@@ -61,9 +61,9 @@ def remove_repeated_passages(
 
     Every row stays, and a null or empty text is returned as it came. Repeated rows are one document
     and remove nothing from each other. Other columns are passed on unless a result bears their
-    name, and an empty table stays empty.
+    name, and an empty table stays empty. Bytes that are not UTF-8 first become U+FFFD.
     """
-    key = doc_key()
+    docs, key = docs.withColumn("text", F.make_valid_utf8("text")), doc_key()
     if rank is not None:
         fields = (key[name].alias(name) for name in ("lacks_id", "doc_id", "text_hash"))
         key = F.struct(rank.isNull().alias("lacks_rank"), rank.alias("rank"), *fields)
