@@ -17,7 +17,7 @@ _DER_LAYOUTS = {
     "pkcs8_private_key": r"S\(VS\(D.*\)O(x.*)?\)",
     "encrypted_private_key": r"S\(S\(DS\(.*\)\)O\)",
 }
-_DER_DEPTH = 16
+_HAS_FIELDS = 0x20
 _OPENSSH_MAGIC = b"openssh-key-v1\0"
 # Signature lengths in bytes of the token algorithms of RFC 7518 and RFC 8037.
 _SIGNATURE_BYTES = {
@@ -41,7 +41,7 @@ def private_key_at_start(data: memoryview) -> tuple[str, int] | None:
     try:
         if data[: len(_OPENSSH_MAGIC)] == _OPENSSH_MAGIC:
             return "openssh_private_key", _openssh_length(data)
-        layout, length = _der_element(data, _DER_DEPTH)
+        layout, length = _der_element(data)
     except (IndexError, ValueError):
         return None
     kinds = (kind for kind, pattern in _DER_LAYOUTS.items() if re.fullmatch(pattern, layout))
@@ -57,25 +57,26 @@ def is_signed_token(header: str, signature: str) -> bool:
     return len(decode_base64(signature)) in lengths
 
 
-def _der_element(data: memoryview, depth: int) -> tuple[str, int]:
-    """The layout and the length of the first element of ``data``."""
-    tag, length, start = data[0], data[1], 2
-    if length >= 0x80:
-        start += length - 0x80
-        length = int.from_bytes(data[2:start])
-    if depth == 0 or start + length > len(data):
-        raise ValueError("the element does not fit")
-    content, layout = data[start : start + length], _DER_LETTERS.get(tag, "?")
-    if layout == "I" and content in (b"\0", b"\1"):
-        layout = "V"
-    if tag & 0x20:
-        fields = []
-        while content:
-            field, used = _der_element(content, depth - 1)
-            fields.append(field)
-            content = content[used:]
-        layout += f"({''.join(fields)})"
-    return layout, start + length
+def _der_element(data: memoryview) -> tuple[str, int]:
+    """The layout and the length of the first element of ``data``, however deeply it is nested."""
+    letters, place, open_ends = [], 0, [len(data)]
+    while not letters or len(open_ends) > 1:
+        tag, length, start = data[place], data[place + 1], place + 2
+        if length >= 0x80:
+            start += length - 0x80
+            length = int.from_bytes(data[place + 2 : start])
+        if (end := start + length) > open_ends[-1]:
+            raise ValueError("the element does not fit")
+        letter, place = _DER_LETTERS.get(tag, "?"), end
+        letters.append("V" if letter == "I" and data[start:end] in (b"\0", b"\1") else letter)
+        if tag & _HAS_FIELDS:
+            letters.append("(")
+            open_ends.append(end)
+            place = start
+        while len(open_ends) > 1 and place == open_ends[-1]:
+            letters.append(")")
+            open_ends.pop()
+    return "".join(letters), place
 
 
 def _openssh_length(data: memoryview) -> int:

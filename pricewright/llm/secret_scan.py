@@ -40,7 +40,6 @@ _WRAP = rf"(?:(?:\r?\n|(?:\\r)?\\n)[ \t]*| (?<={_DIGIT}{{64}} ))"
 _BASE64 = rf"(?<!\\){_DIGIT}{{40,}}(?:{_WRAP}(?!-----){_DIGIT}+)*={{0,2}}"
 # The dashes of a key's armour end a line too, since its breaks may be lost altogether.
 _LINE = rf"{_WRAP}|-----|((?:[A-Za-z0-9+/_]++|-(?!----))++)=*"
-_ENCODING_DEPTH = 3
 
 
 def find_secrets(docs: DataFrame) -> DataFrame:
@@ -50,7 +49,7 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     span includes the name), ``access`` (a cloud access key id) and ``hex`` (32 or more lower-case
     hex digits) go by their look. All others are confirmed by their structure: private keys in
     base64 or hex, with or without their armour, ``signed_token``, and ``encoded_secret`` for any of
-    these inside another layer of base64 or hex. Spans of different kinds may overlap.
+    these inside further layers of base64 or hex. Spans of different kinds may overlap.
 
     A null or empty text has none. Each row is scanned whole and on its own, so ids may be null or
     repeated. Other columns are passed on unless named ``secrets``, and an empty table stays empty.
@@ -75,7 +74,7 @@ def _scan(texts: pa.Array) -> pa.Array:
         (_ASSIGNMENT, _assignments),
         (_ACCESS_KEY, lambda text: _matches("access", _ACCESS_KEY, text)),
         (_LOWER_HEX, lambda text: _matches("hex", _LOWER_HEX, text)),
-        (f"{_DIGIT}{{40}}", lambda text: _confirmed(text, _ENCODING_DEPTH)),
+        (f"{_DIGIT}{{40}}", _confirmed),
     )
     found: list[list[Finding]] = [[] for _ in range(len(texts))]
     for hint, search in searches:
@@ -93,14 +92,14 @@ def _assignments(text: str) -> Iterator[Finding]:
     return (("assign", *match.span()) for match in matches if len(match[2]) >= 8)
 
 
-def _confirmed(text: str, depth: int) -> Iterator[Finding]:
+def _confirmed(text: str) -> Iterator[Finding]:
     for match in re.finditer(_TOKEN, text, re.ASCII):
         if is_signed_token(match[1], match[2]):
             yield "signed_token", *match.span()
     for match in re.finditer(_HEX, text):
-        yield from _decoded(match, _decode_hex, 4, depth)
+        yield from _decoded(match, _decode_hex, 4)
     for match in re.finditer(_BASE64, text):
-        yield from _decoded(match, decode_base64, 6, depth)
+        yield from _decoded(match, decode_base64, 6)
 
 
 def _decode_hex(digits: str) -> bytes:
@@ -108,9 +107,12 @@ def _decode_hex(digits: str) -> bytes:
 
 
 def _decoded(
-    candidate: re.Match, decode: Callable[[str], bytes], digit_bits: int, depth: int
+    candidate: re.Match, decode: Callable[[str], bytes], digit_bits: int
 ) -> Iterator[Finding]:
-    """The secrets in a run of digits. A key may start and end on any of its lines."""
+    """The secrets in a run of digits. A key may start and end on any of its lines.
+
+    Every decoding shortens its input, so layers are opened until nothing decodes.
+    """
     lines = [line for line in re.finditer(_LINE, candidate[0]) if line[1]]
     digits = "".join(line[1] for line in lines)
     line_starts = np.cumsum([0, *(len(line[1]) for line in lines)])
@@ -126,5 +128,5 @@ def _decoded(
             last = lines[np.searchsorted(line_starts, first + 8 * n_bytes / digit_bits) - 1]
             n_keys += 1
             yield kind, candidate.start() + line.start(), candidate.start() + last.end()
-    if not n_keys and depth > 1 and any(_confirmed(decode(digits).decode("latin-1"), depth - 1)):
+    if not n_keys and any(_confirmed(decode(digits).decode("latin-1"))):
         yield "encoded_secret", *candidate.span()
