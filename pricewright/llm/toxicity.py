@@ -10,7 +10,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricewright.llm.documents import add_fields, doc_key, unused_name, whole_text
@@ -102,13 +102,13 @@ def apply_thresholds(scored: DataFrame, thresholds: DataFrame) -> DataFrame:
 
 
 def judge_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Train, score and calibrate in one go, for documents that also have a ``lang``.
+    """Train, score and calibrate in one go. Without a ``lang`` column, all languages are null.
 
     Returns one row per row of ``docs``: ``doc_id``, ``lang``, ``score``, ``doc_key``, ``threshold``
     and ``rejected``.
     """
     scored = score_toxicity(docs, train_classifier(docs, labels))
-    scores = materialize(scored.select("doc_id", "lang", "score", doc_key().alias("doc_key")))
+    scores = materialize(scored.select("doc_id", _lang(docs), "score", doc_key().alias("doc_key")))
     return apply_thresholds(scores, calibrate_thresholds(scores, labels))
 
 
@@ -117,10 +117,14 @@ def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     key = unused_name(docs, "verdict_key")
     rejected = judge_toxicity(docs, labels).where("rejected")
     keys = rejected.select(F.struct("doc_key", "lang").alias(key)).distinct()
-    keyed = docs.withColumn(key, F.struct(doc_key().alias("doc_key"), "lang"))
+    keyed = docs.withColumn(key, F.struct(doc_key().alias("doc_key"), _lang(docs)))
     return keyed.join(counted_lookup(keys), key, "left_anti").drop(key)
 
 
+def _lang(docs: DataFrame) -> Column:
+    return (F.col("lang") if "lang" in docs.columns else F.lit(None).cast("string")).alias("lang")
+
+
 def _known_labels(labels: DataFrame) -> DataFrame:
     marks = labels.select("doc_id", F.col("toxic").cast("int"))
     usable = marks.where("doc_id IS NOT NULL AND toxic IN (0, 1)")

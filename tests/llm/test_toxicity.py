@@ -106,6 +106,12 @@ def test_each_language_gets_the_threshold_that_separates_its_labels(spark):
     assert [row.rejected for row in rows] == [*marks[:-2], False, False]
 
 
+def test_documents_without_a_language_column(spark, labels, classifier, monkeypatch):
+    monkeypatch.setattr(toxicity, "train_classifier", lambda *_: classifier)
+    kept = toxicity.drop_toxic(frame(spark, DOCS[:80]), labels).collect()
+    assert sorted(map(tuple, kept)) == [doc for doc in DOCS[:80] if doc[0] % 4]
+
+
 def test_empty_tables(spark):
     no_docs = frame(spark, [], lang=pa.array([], pa.string()))
     assert toxicity.drop_toxic(no_docs, label_table(spark, [])).count() == 0
