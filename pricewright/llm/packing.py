@@ -2,7 +2,7 @@
 
 A document is cut only if it exceeds the longest sequence (Ding et al., 2024, "Fewer Truncations
 Improve Language Modeling"). Chunks are dealt out by hash to groups of even size, which mixes
-sources and copies, and each group is packed by one task.
+sources and copies, and a task packs one group after another.
 """
 
 from __future__ import annotations
@@ -22,14 +22,18 @@ from pyspark.sql import functions as F
 from pricewright.llm.documents import keyed_texts
 from pricewright.llm.tokens import Vocabulary
 from pricewright.llm.words import offsets_of, pieces
+from pricewright.runtime import as_lookup, materialize
 
-_CHUNKS = "doc_id long, text_hash long, doc_offset long, tokens binary"
+_IDENTITY = ["doc_id", "text_hash", "copy_no", "doc_offset"]
+_CHUNKS = "doc_id long, text_hash long, copy_no long, doc_offset long, tokens binary"
 _SEQUENCES = (
     "sequence_id long, capacity int, n_tokens int, doc_ids array<long>, doc_offsets array<long>, "
     "lengths array<int>, token_ids array<int>"
 )
 _PIECE_BYTES = 4 << 20
 _SEQUENCES_PER_BATCH = 256
+_GROUPS_PER_TASK = 64
+_LEAST_WAVES = 8
 # A row weighs at least as much as its bookkeeping, so that tiny texts make no huge group.
 _LEAST_ROW_BYTES = 256
 
@@ -100,17 +104,42 @@ def pack_documents(
     if not costs or min(costs) < 1:
         raise ValueError("costs must name at least one capacity, and only positive ones")
     vocabulary = Vocabulary.read(vocabulary_path)
-    texts = keyed_texts(docs).select("doc_key.doc_id", "doc_key.text_hash", "text")
+    texts = keyed_texts(docs)
     weight = F.greatest(F.octet_length("text"), F.lit(_LEAST_ROW_BYTES))
-    n_groups = math.ceil((texts.agg(F.sum(weight)).first()[0] or 1) / group_bytes)
-    identity = ("doc_id", "text_hash", "doc_offset")
+    totals = F.count("*").alias("n_copies"), F.sum(weight).alias("size")
+    sizes = materialize(texts.groupBy("doc_key").agg(*totals))
+    n_bytes, n_repeated = sizes.agg(F.sum("size"), F.count_if(F.col("n_copies") > 1)).first()
+    n_groups = math.ceil((n_bytes or 1) / group_bytes)
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    n_tasks = min(n_groups, max(_LEAST_WAVES * cores, n_groups // _GROUPS_PER_TASK))
     return (
-        texts.withColumn("text", F.make_valid_utf8("text"))
+        _with_copy_numbers(texts, sizes.where("n_copies > 1"), n_repeated, group_bytes, n_tasks)
+        .select("doc_key.*", "copy_no", F.make_valid_utf8("text").alias("text"))
         .mapInArrow(partial(_chunks, vocabulary, max(costs)), _CHUNKS)
-        .withColumn("group", F.pmod(F.xxhash64(*identity), n_groups).cast("int"))
-        .repartitionById(n_groups, "group")
-        .sortWithinPartitions("group", *identity)
-        .mapInArrow(partial(_pack_groups, costs, vocabulary.id_type, 2 * group_bytes), _SEQUENCES)
+        .withColumn("group", F.pmod(F.xxhash64(*_IDENTITY), n_groups).cast("int"))
+        .repartitionById(n_tasks, "group")
+        .sortWithinPartitions("group", *_IDENTITY)
+        .mapInArrow(partial(_pack_groups, costs, vocabulary.id_type), _SEQUENCES)
+    )
+
+
+def _with_copy_numbers(
+    texts: DataFrame, repeated: DataFrame, n_repeated: int, run_bytes: int, n_tasks: int
+) -> DataFrame:
+    """Tell equal rows apart by a ``copy_no``, without bringing them together.
+
+    Each task keeps one of them, and the copies are made anew in runs of about ``run_bytes``.
+    """
+    if not n_repeated:
+        return texts.withColumn("copy_no", F.lit(0).cast("long"))
+    lookup, n_runs = as_lookup(repeated, n_repeated), f"least(ceil(size / {run_bytes}), n_copies)"
+    return (
+        texts.distinct()
+        .join(lookup, "doc_key", "left")
+        .fillna(1, ["n_copies", "size"])
+        .selectExpr("*", f"explode(sequence(0, {n_runs} - 1)) AS run")
+        .repartition(n_tasks, "doc_key", "run")
+        .selectExpr("doc_key", "text", f"explode(sequence(run, n_copies - 1, {n_runs})) AS copy_no")
     )
 
 
@@ -125,38 +154,21 @@ def _chunks(
                     rows.append(row)
                     offsets.append(offset)
                     chunks.append(ids[offset : offset + longest].tobytes())
-            owners = docs.select(["doc_id", "text_hash"]).take(pa.array(rows, pa.int64()))
+            owners = docs.select(_IDENTITY[:-1]).take(pa.array(rows, pa.int64()))
             placed = owners.append_column("doc_offset", pa.array(offsets, pa.int64()))
             yield placed.append_column("tokens", pa.array(chunks, pa.binary()))
 
 
 def _pack_groups(
-    costs: Mapping[int, float],
-    id_type: np.dtype,
-    most_bytes: int,
-    batches: Iterator[pa.RecordBatch],
+    costs: Mapping[int, float], id_type: np.dtype, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    chunks = (chunk for batch in batches for chunk in batch.to_pylist())
-    for group, own in groupby(chunks, itemgetter("group")):
-        next_id = group << 32
-        for load in _loads(own, most_bytes):
-            bins = best_fit([len(chunk["tokens"]) // id_type.itemsize for chunk in load], costs)
-            for first in range(0, len(bins), _SEQUENCES_PER_BATCH):
-                some = bins[first : first + _SEQUENCES_PER_BATCH]
-                yield _sequences(next_id + first, some, load, id_type)
-            next_id += len(bins)
-
-
-def _loads(chunks: Iterable[dict], most_bytes: int) -> Iterator[list[dict]]:
-    """A group's chunks all at once, or in parts if repeats of one row have swollen the group."""
-    load, n_bytes = [], 0
-    for chunk in chunks:
-        if n_bytes >= most_bytes:
-            yield load
-            load, n_bytes = [], 0
-        load.append(chunk)
-        n_bytes += max(len(chunk["tokens"]), _LEAST_ROW_BYTES)
-    yield load
+    rows = (row for batch in batches for row in batch.to_pylist())
+    for group, own in groupby(rows, itemgetter("group")):
+        chunks = list(own)
+        bins = best_fit([len(chunk["tokens"]) // id_type.itemsize for chunk in chunks], costs)
+        for first in range(0, len(bins), _SEQUENCES_PER_BATCH):
+            some = bins[first : first + _SEQUENCES_PER_BATCH]
+            yield _sequences((group << 32) + first, some, chunks, id_type)
 
 
 def _sequences(

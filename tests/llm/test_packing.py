@@ -43,6 +43,37 @@ def test_bins_by_hand(lengths, costs, expected):
     assert best_fit(lengths, costs) == expected
 
 
+def literal_best_fit(lengths: list[int], costs: dict) -> list[tuple[int, list[int]]]:
+    waiting, bins = sorted(enumerate(lengths), key=lambda item: -item[1]), []
+    while waiting:
+        unplaced, (item, length) = sum(length for _, length in waiting), waiting.pop(0)
+        if not (fitting := [own for own in bins if own["room"] >= length]):
+            sizes = (size for size in sorted(costs) if size >= length)
+            size = min(sizes, key=lambda size: costs[size] / min(size, unplaced))
+            bins += (fitting := [{"size": size, "room": size, "items": []}])
+        tightest = min(fitting, key=lambda own: own["room"])
+        tightest["room"] -= length
+        tightest["items"].append(item)
+    holding = ([n for n in sorted(costs) if n >= own["size"] - own["room"]] for own in bins)
+    return [(min(sizes, key=costs.get), own["items"]) for sizes, own in zip(holding, bins)]
+
+
+@pytest.mark.parametrize("seed", range(20))
+def test_bins_equal_those_of_a_literal_best_fit(seed):
+    rng = random.Random(seed)
+    costs = {size: rng.randint(1, 3) * size + rng.randrange(9) for size in (8, 20, 50)}
+    lengths = [rng.randint(1, rng.choice([5, 20, 50])) for _ in range(150)]
+    assert best_fit(lengths, costs) == literal_best_fit(lengths, costs)
+
+
+def test_the_copies_of_one_row_are_spread_over_all_groups(spark, vocabulary_path):
+    packed = pack_documents(frame(spark, [(1, "ka")] * 2_000), COSTS, vocabulary_path, 256 * 200)
+    per_group = Counter()
+    for row in packed.collect():
+        per_group[row.sequence_id >> 32] += len(row.doc_ids)
+    assert per_group.total() == 2_000 and len(per_group) == 10 and max(per_group.values()) < 260
+
+
 def test_several_capacities_cost_less_than_the_longest_alone():
     rng, costs = random.Random(0), transformer_costs()
     lengths = [min(int(rng.lognormvariate(6.5, 1)) + 1, 8192) for _ in range(3000)]
