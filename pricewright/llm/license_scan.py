@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
@@ -29,6 +30,18 @@ from pricewright.llm.words import (
 _SPELLINGS = {"licence": "license", "licenced": "licensed", "licences": "licenses", "https": "http"}
 # Foreign bigrams in a row that a stretch of licence wording may hold: none, or a name's worth.
 _STRETCH_GAPS = (0, 8)
+# Longer templates are sought on their own: their many common bigrams would hide a short notice.
+_SHORT_TEMPLATE_CHARS = 4_000
+# A wording names its own licence at its start; further down it may speak of others.
+_NAMING_WORDS = 48
+# In normalised wording: the version of a licence, and the words that name a variant of it.
+_VERSION = re.compile(
+    rb"\b(?:v|version|license|apache|cc0|[al]?gpl|mpl|bsd|by|nc|nd|sa|attribution|noncommercial"
+    rb"|noderivatives|sharealike) v?(\d)(?: ([1-9]))?\b"
+)
+_VARIANT = re.compile(
+    rb"\b(?:lesser|affero|library(?= general)|nc|nd|sa|noncommercial|noderivatives|sharealike)\b"
+)
 _TEMPLATE_CHARS = 16 << 20
 _MATCHES_TYPE = "array<struct<license: string, dice: double, start: bigint, end: bigint>>"
 
@@ -43,11 +56,31 @@ class _Match(NamedTuple):
     n_shared: int
 
 
+class _Naming(NamedTuple):
+    """The few words in which the wordings of related licences differ."""
+
+    version: tuple[bytes, ...] | None
+    variants: frozenset[bytes]
+
+    @classmethod
+    def of(cls, words: Words, first: int, end: int) -> _Naming:
+        opening = slice(first, min(end, first + _NAMING_WORDS))
+        spans = zip(words.starts[opening], words.ends[opening])
+        wording = b" ".join(words.data[start:stop] for start, stop in spans)
+        version = _VERSION.search(wording.replace(b"licence", b"license"))
+        return cls(version and version.groups(), frozenset(_VARIANT.findall(wording)))
+
+    def agrees_with(self, other: _Naming) -> bool:
+        versions = {self.version, other.version} - {None}
+        return len(versions) < 2 and self.variants == other.variants
+
+
 @dataclass(frozen=True)
 class _Templates:
     """The templates' bigram sets, from the smallest to the largest, and all of their bigrams."""
 
     licenses: list[str]
+    namings: list[_Naming]
     bigram_sets: list[frozenset[int]]
     sizes: np.ndarray
     known: pa.Array
@@ -60,19 +93,26 @@ class _Templates:
         order = sorted(range(len(sets)), key=lambda k: len(sets[k]))
         return cls(
             [templates[k][0] for k in order],
+            [_Naming.of(words, *words.bounds[k : k + 2]) for k in order],
             [sets[k] for k in order],
             np.array([len(sets[k]) for k in order]),
             pa.array(frozenset().union(*sets), pa.uint64()),
         )
 
-    def similar(self, passage: set[int], min_dice: float) -> Iterator[tuple[str, float, int]]:
-        """Licence, coefficient and shared bigrams of each template that reaches ``min_dice``."""
+    def matches(
+        self, words: Words, bigrams: np.ndarray, is_new: np.ndarray, min_dice: float
+    ) -> Iterator[_Match]:
+        """Every pair of a passage and a template that reaches ``min_dice`` and is named alike."""
+        is_known = pc.is_in(bigrams, self.known).to_numpy(zero_copy_only=False)
+        passages = _promising(_passages(words, is_known), is_new, is_known, min_dice, self.sizes[0])
         ratio = _least_size_ratio(min_dice)
-        for k in range(*np.searchsorted(self.sizes, [len(passage) * ratio, len(passage) / ratio])):
-            n_shared = len(passage & self.bigram_sets[k])
-            dice = 2 * n_shared / (len(passage) + len(self.bigram_sets[k]))
-            if dice >= min_dice:
-                yield self.licenses[k], dice, n_shared
+        for first, end in passages.T.tolist():
+            own = set(bigrams[first : end - 1].tolist())
+            for k in range(*np.searchsorted(self.sizes, [len(own) * ratio, len(own) / ratio])):
+                n_shared = len(own & self.bigram_sets[k])
+                dice = 2 * n_shared / (len(own) + len(self.bigram_sets[k]))
+                if dice >= min_dice and self.namings[k].agrees_with(_Naming.of(words, first, end)):
+                    yield _Match(first, end, self.licenses[k], dice, n_shared)
 
 
 def find_licenses(
@@ -83,7 +123,8 @@ def find_licenses(
     ``templates`` are pairs of a licence and a wording, the standard ones unless given. They are
     compared with the whole text, each paragraph, each line, and each stretch of the templates' own
     bigrams, which finds a notice inside a sentence or a header above source code. Case in A to Z,
-    punctuation, comment marks and British spelling are ignored.
+    punctuation, comment marks and British spelling are ignored. A passage that names another
+    version or variant than a template, such as Lesser or NonCommercial, does not match it.
 
     A match is ``(license, dice, start, end)``, in code points. Of overlapping matches, that with
     the largest product of coefficient and shared bigrams stays; ties go to the earlier passage and
@@ -98,7 +139,9 @@ def find_licenses(
     templates = standard_templates() if templates is None else templates
     if sum(len(text) for _, text in templates) > _TEMPLATE_CHARS:
         raise ValueError(f"templates go to every task, and may hold {_TEMPLATE_CHARS} characters")
-    prepared = _Templates.of(templates)
+    short = [own for own in templates if len(own[1]) <= _SHORT_TEMPLATE_CHARS]
+    long = [own for own in templates if len(own[1]) > _SHORT_TEMPLATE_CHARS]
+    prepared = [_Templates.of(some) for some in (short, long) if some]
     matches = map_texts(lambda texts: _scan(texts, prepared, min_dice), _MATCHES_TYPE)
     scanned = add_fields(docs, F.struct(matches.alias("license_matches")))
     return scanned.withColumn("licenses", F.sort_array(F.array_distinct("license_matches.license")))
@@ -118,15 +161,13 @@ def _bigrams(words: Words) -> np.ndarray:
     return mix(hashes[:-1]) + hashes[1:]
 
 
-def _scan(texts: pa.Array, templates: _Templates, min_dice: float) -> pa.ListArray:
+def _scan(texts: pa.Array, templates: list[_Templates], min_dice: float) -> pa.ListArray:
     words = Words.of(texts, ALPHANUMERIC)
     bigrams = _bigrams(words)
-    is_known = pc.is_in(bigrams, templates.known).to_numpy(zero_copy_only=False)
-    passages = _promising(_passages(words, is_known), bigrams, is_known, min_dice)
+    order, is_new = hash_order(bigrams), np.zeros(len(bigrams), bool)
+    is_new[order] = opens_run(bigrams[order])
     candidates = [
-        _Match(first, end, *template)
-        for first, end in passages.T.tolist()
-        for template in templates.similar(set(bigrams[first : end - 1].tolist()), min_dice)
+        match for some in templates for match in some.matches(words, bigrams, is_new, min_dice)
     ]
     matches = _best_without_overlap(candidates, len(words.starts))
     first = np.array([match.first for match in matches], np.int64)
@@ -157,20 +198,17 @@ def _passages(words: Words, is_known: np.ndarray) -> np.ndarray:
 
 
 def _promising(
-    passages: np.ndarray, bigrams: np.ndarray, is_known: np.ndarray, min_dice: float
+    passages: np.ndarray, is_new: np.ndarray, is_known: np.ndarray, min_dice: float, least_size: int
 ) -> np.ndarray:
     """The distinct passages that have enough known bigrams, and few enough others, to match.
 
     Known bigrams are counted with their repeats, and others only where they are new to the whole
     piece, so no passage that could match is lost.
     """
-    order = hash_order(bigrams)
-    is_new = np.zeros(len(bigrams), bool)
-    is_new[order] = opens_run(bigrams[order])
     first, end = passages
     running = map(offsets_of, (is_known, is_new & ~is_known))
     n_known, n_foreign = (so_far[end - 1] - so_far[first] for so_far in running)
-    is_promising = n_known > _least_size_ratio(min_dice) * (n_known + n_foreign)
+    is_promising = n_known > _least_size_ratio(min_dice) * (n_known + n_foreign).clip(least_size)
     return np.unique(passages[:, is_promising], axis=1)
 
 

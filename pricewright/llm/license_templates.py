@@ -1,7 +1,12 @@
-"""The wording of common licences and of their usual notices, by SPDX identifier."""
+"""The wording of common licences and of their usual notices, by SPDX identifier.
+
+The published texts of the long ones lie in the folder ``licenses``.
+"""
 
 from __future__ import annotations
 
+from importlib.resources import files
+
 # The published texts of short licences, without their copyright lines.
 _MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this
 software and associated documentation files (the "Software"), to deal in the Software without
@@ -79,8 +84,10 @@ for more details.
 You should have received a copy of the {name} along with this program."""
 
 _GNU_LICENSES = {
+    "GPL-1.0": ("GNU General Public License", "1"),
     "GPL-2.0": ("GNU General Public License", "2"),
     "GPL-3.0": ("GNU General Public License", "3"),
+    "LGPL-2.0": ("GNU Library General Public License", "2"),
     "LGPL-2.1": ("GNU Lesser General Public License", "2.1"),
     "LGPL-3.0": ("GNU Lesser General Public License", "3"),
     "AGPL-3.0": ("GNU Affero General Public License", "3"),
@@ -121,6 +128,8 @@ def standard_templates() -> list[tuple[str, str]]:
     for license_id, names in _names().items():
         templates.append((license_id, f"SPDX-License-Identifier: {license_id}"))
         templates += [(license_id, notice.format(name)) for name in names for notice in _NOTICES]
+    for text in sorted(files(__package__).joinpath("licenses").iterdir(), key=str):
+        templates.append((text.name.removesuffix(".txt"), text.read_text("utf-8")))
     return templates
 
 

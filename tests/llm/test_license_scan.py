@@ -47,6 +47,26 @@ def test_wording_is_found_amid_other_text(spark):
     assert rows[1]["text"][match["start"] : match["end"]] == notice
 
 
+def test_a_related_licence_is_given_its_own_name_or_none(spark):
+    header = dict(standard_templates()[::-1])["GPL-2.0"]
+    commons = "This work is licensed under a Creative Commons {} International License"
+    cases = {
+        "This project is licensed under the Apache License, Version 1.1": [],
+        commons.format("Attribution-NonCommercial 3.0"): [],
+        commons.format("Attribution-NonCommercial 4.0"): ["CC-BY-NC-4.0"],
+        header.replace("version 2", "version 1"): ["GPL-1.0"],
+        header.replace("version 2", "version 9"): [],
+        header.replace("GNU General", "GNU Library General"): ["LGPL-2.0"],
+        header.replace("GNU General", "GNU Affero General"): [],
+        header.replace("This program", "This library"): ["GPL-2.0"],
+    }
+    for name in ("GPL-1.0", "GPL-3.0", "LGPL-2.0", "LGPL-3.0", "MPL-1.1", "CC0-1.0", "Apache-2.0"):
+        terms = textwrap.fill(LONGEST[name].partition("END OF TERMS AND CONDITIONS")[0], 50)
+        cases[f"{prose(1, 3000)}\n{textwrap.indent(terms, '# ')}\n{prose(2, 3000)}"] = [name]
+    rows = find_licenses(frame(spark, enumerate(cases))).collect()
+    assert [row.licenses for row in rows] == list(cases.values())
+
+
 @pytest.mark.parametrize("min_dice", [0.5, 0.8])
 def test_pruning_loses_no_text_that_is_similar_enough(spark, min_dice):
     rng = random.Random(0)
@@ -58,7 +78,9 @@ def test_pruning_loses_no_text_that_is_similar_enough(spark, min_dice):
 
     texts = [damaged(text) for text in templates.values() for _ in range(40)]
     rows = find_licenses(frame(spark, enumerate(texts)), [*templates.items()], min_dice).collect()
-    for row in rows:
+    as_lines = frame(spark, enumerate(f"{'x y z ' * 9}\n{text}\n{'z y x ' * 9}" for text in texts))
+    for row, inside in zip(rows, find_licenses(as_lines, [*templates.items()], min_dice).collect()):
+        assert inside.licenses == row.licenses
         assert {k for k, own in templates.items() if dice(row.text, own) >= min_dice} <= {
             *row.licenses
         }
