@@ -15,8 +15,8 @@ def rank_features(inputs: ForecastInputs, share: float) -> DataFrame:
     """Fit every model, and give each feature's ``importance`` and whether it is ``kept``.
 
     Importance is the mean absolute attribution over the train rows. The fewest leading features
-    that hold this ``share`` of it are kept, or all if the model has no split. The same fit gives the
-    holdout error ``mape_full``, which has no say in the choice.
+    that hold this ``share`` of it are kept, or all if the model has no split. The same fit gives
+    the holdout error ``mape_full``, which has no say in the choice.
     """
     if not 0 < share <= 1:
         raise ValueError("the share to keep must be above 0 and at most 1")
