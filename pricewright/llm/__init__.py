@@ -4,9 +4,10 @@ They take a table with ``doc_id`` (a whole number) and ``text``, and share these
 
 * A null text is read as an empty one, and every text is read whole, however long.
 * Rows equal in ``doc_id`` and ``text`` are one document, and each gets that document's result.
-  Rows that share only an id, or have none, are told apart by their texts.
+  Rows that share only an id, or have none, are told apart by their texts. Where every row counts,
+  as in packing and in search, the operator says so.
 * Other columns are passed on. One that bears the name of a result column is replaced by it.
 * An empty table gives an empty result with the usual columns.
 
-Nothing else in the library depends on this package.
+The prefix trie takes conversation turns instead. Nothing else in the library depends on this package.
 """
