@@ -6,7 +6,7 @@ Reports stay close to the raw predictions. Errors, bands and rankings are left t
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -57,8 +57,11 @@ class Reporter:
         self.schema = StructType([*(rows.schema[n] for n in self._carried), *added]).toNullable()
         self._arrow_schema = to_arrow_schema(self.schema)
         self._nodes_per_row = SHARD_NODES.of(rows.sparkSession)
-        additive, self._finish = report.in_shards or (None, None)
-        self.of_shards = Reporter(additive, rows, key) if additive else self
+        additive, self._finish = report.in_shards or (report, None)
+        if "seq" not in additive.carried:
+            # Rows that agree in all other columns must not be added to each other.
+            additive = replace(additive, carried=(*additive.carried, "seq"))
+        self.of_shards = self if additive is report else Reporter(additive, rows, key)
 
     def report(self, model: Model, rows: pa.Table, trial: int = 0) -> pa.Table:
         parts = []
@@ -188,7 +191,7 @@ def _by_feature(carried: Sequence[str], compute: Callable, **columns: str) -> Re
         summed = "aggregate(attributions, 0D, (total, value) -> total + {})".format
         return totals.withColumns({name: F.expr(summed(term)) for name, term in sums.items()})
 
-    by_row = Report((*carried, "seq"), {**shared, "attributions": "array<double>"}, compute)
+    by_row = Report(carried, {**shared, "attributions": "array<double>"}, compute)
     return Report(carried, shared | dict.fromkeys(sums, "double"), compute, (by_row, finish))
 
 

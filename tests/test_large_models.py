@@ -113,8 +113,11 @@ def test_models_stored_in_shards_give_the_same_results(spark, few_files, set_lim
         usable = store.usable_models(saved, inputs.models)
         sums = store.apply_models(feature_rows(inputs), usable, reports.ATTRIBUTIONS)
         audit = store.audit(saved, inputs.models, inputs.month)
-        return [*results, reports.mean_attributions(sums).toArrow(), audit.toArrow()]
+        staged = store.apply_models(feature_rows(inputs), usable, by_label)
+        others = reports.mean_attributions(sums), audit, staged.selectExpr("label", "stages[4]")
+        return [*results, *concurrently(spark, *(rows.toArrow for rows in others))]
 
+    by_label = replace(reports.STAGES, carried=["label"])
     whole = run(str(tmp_path / "whole"))
     set_limit(SHARD_NODES, 12)
     for in_shards, expected in zip(run(str(tmp_path / "shards")), whole, strict=True):
