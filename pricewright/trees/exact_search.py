@@ -21,7 +21,7 @@ _VALUES_PER_SCAN = 64_000
 _ENTRIES_PER_SORT = 128
 _VALUES_PER_SHORTLIST = 3_000_000
 _LEAST_SHORTLISTED = 7
-_LEAST_SHORTLISTED_SHARE = 0.06
+_LEAST_SHORTLISTED_SHARE = 0.03
 
 # In a heavier node, sums of 16 bits are too coarse to rule out much.
 _MOST_SHORTLISTED_WEIGHT = 600
