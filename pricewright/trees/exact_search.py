@@ -20,6 +20,7 @@ from pricewright.trees.shortlist import SortedBlocks, shortlist
 _VALUES_PER_SCAN = 64_000
 _ENTRIES_PER_SORT = 128
 _VALUES_PER_SHORTLIST = 3_000_000
+_LEAST_VALUES_SHORTLISTED = 36_000
 _LEAST_SHORTLISTED = 7
 _LEAST_SHORTLISTED_SHARE = 0.03
 
@@ -77,7 +78,7 @@ class SortedColumns(NamedTuple):
         found = self._best_cuts(Nodes.of(len(self.x), node, weight, target, penalty))
         if not found:
             return node[:0], Rules(node[:0], np.empty(0), np.empty(0, bool))
-        cuts = _Cuts(*map(np.concatenate, zip(*found)))
+        cuts = found[0] if len(found) == 1 else _Cuts(*map(np.concatenate, zip(*found)))
         ranking = np.lexsort([~cuts.missing_left, cuts.low, self.feature[cuts.column], cuts.node])
         winners = ranking[run_starts(cuts.node[ranking])]
         node, column, missing_left, *around = (part[winners] for part in cuts)
@@ -87,10 +88,12 @@ class SortedColumns(NamedTuple):
         return node, Rules(self.feature[column], threshold, missing_left)
 
     def _best_cuts(self, nodes: Nodes) -> list[_Cuts]:
-        """Shortlist the large nodes. Sort the small ones, and those whose lists stay long."""
+        """Shortlist large nodes if they are many. Sort the rest, and those with long lists."""
         found, is_open = [], nodes.could_gain() & (len(self.feature) > 0)
         is_large = nodes.sizes > _LEAST_SHORTLISTED + _LEAST_SHORTLISTED_SHARE * len(self.x)
         (large,) = (is_open & is_large & (nodes.whole <= _MOST_SHORTLISTED_WEIGHT)).nonzero()
+        if nodes.sizes[large].sum() * len(self.feature) < _LEAST_VALUES_SHORTLISTED:
+            large = large[:0]
         step = max(_VALUES_PER_SHORTLIST // max(self.ranks.size, 1), 1)
         for some in (large[at : at + step] for at in range(0, len(large), step)):
             slot, column, low = shortlist(self.blocks, nodes.take(some))
@@ -98,7 +101,7 @@ class SortedColumns(NamedTuple):
             kept = ~is_open[some[slot]]
             found.append(self._best_listed(nodes, some[slot[kept]], column[kept], low[kept]))
         if is_open.any():
-            rest = nodes.take(is_open.nonzero()[0])
+            rest = nodes if is_open.all() else nodes.take(is_open.nonzero()[0])
             sorts = _runs(rest.bounds.tolist(), _ENTRIES_PER_SORT)
             for start, end in pairwise(_runs(sorts, _VALUES_PER_SCAN // len(self.feature))):
                 edges = sorts[bisect_left(sorts, start) : bisect_right(sorts, end)]
@@ -136,12 +139,12 @@ class SortedColumns(NamedTuple):
         missing, own = sums.take(last_missing) - nodes.first_sum[owner[place]], owner[place][run]
         without = nodes.scores(own, sums.take(cells) - missing[run], can_cut.take(cells))
 
-        best = np.append(with_missing.max(axis=0), without)
-        needed = nodes.winning_scores(np.append(owner, own), best)
-        wins_with, wins_without = np.split(best >= needed, [len(owner)])
-        place, in_order = np.flatnonzero(wins_with), self.feature.argsort()
+        best = np.concatenate([with_missing.max(axis=0), without])
+        needed = nodes.winning_scores(np.concatenate([owner, own]), best)
+        wins = best >= needed
+        (place,), in_order = wins[: len(owner)].nonzero(), self.feature.argsort()
         first = (with_missing.take(place, axis=1) >= needed[place])[in_order].argmax(axis=0)
-        cells = np.append(in_order[first] * len(owner) + place, cells[wins_without])
+        cells = np.concatenate([in_order[first] * len(owner) + place, cells[wins[len(owner) :]]])
         node, around = nodes.numbers[owner[cells % len(owner)]], ranks.take([cells, cells + 1])
         return _Cuts(node, cells // len(owner), np.arange(len(cells)) < len(place), *around)
 
@@ -151,13 +154,13 @@ class SortedColumns(NamedTuple):
         owner, firsts = nodes.owner[entries] - own.start, nodes.bounds[own] - edges[0]
         place_bits, rank_bits = len(owner).bit_length(), len(self.x).bit_length()
         key_type = np.int32 if len(firsts).bit_length() + rank_bits + place_bits < 32 else np.int64
-        keys = self.ranks.take(nodes.rows[entries], axis=1).astype(key_type, copy=False)
+        keys = self.ranks.take(nodes.rows[entries], 1, mode="clip").astype(key_type, copy=False)
         keys <<= place_bits
         keys |= (owner << rank_bits + place_bits | np.arange(len(owner))).astype(key_type)
         for start, end in pairwise(edges):
             keys[:, start - edges[0] : end - edges[0]].sort()
-        sums = nodes.steps[entries].take(keys & (1 << place_bits) - 1)
-        sums[:, firsts] += nodes.first_sum[own] - np.append(0, nodes.last_sum[own][:-1])
+        sums = nodes.steps[entries].take(keys & (1 << place_bits) - 1, mode="clip")
+        sums[:, firsts] += nodes.first_sum[own] - np.concatenate([[0], nodes.last_sum[own][:-1]])
         ranks, rises = keys >> place_bits & (1 << rank_bits) - 1, np.empty(keys.shape, bool)
         np.less(ranks.ravel()[:-1], ranks.ravel()[1:], out=rises.ravel()[:-1])
         rises[:, firsts - 1] = False

@@ -17,6 +17,7 @@ TIE_TOLERANCE = 1e-9
 
 # A node's absolute deviations add up to two to this power.
 SUM_BITS = 61
+_NO_DIVISION_BY_ZERO = 1e-100
 
 
 class Nodes(NamedTuple):
@@ -48,18 +49,20 @@ class Nodes(NamedTuple):
         listed = listed[node[listed].astype(np.min_scalar_type(node.max())).argsort(kind="stable")]
         node, weight, target = node[listed], weight[listed], target[listed]
         starts = run_starts(node)
-        bounds = np.append(starts, len(listed))
-        sizes, owner = np.diff(bounds), np.arange(len(starts)).repeat(np.diff(bounds))
+        bounds = np.concatenate([starts, [len(listed)]])
+        sizes = bounds[1:] - starts
+        owner = np.arange(len(starts)).repeat(sizes)
         cover, total = np.add.reduceat(weight, starts), np.add.reduceat(weight * target, starts)
         whole = cover + 2.0 * penalty
-        deviations = weight * (target - (total / whole)[owner])
-        spread = np.add.reduceat(np.abs(deviations), starts) + penalty * np.abs(total / whole)
-        unit = (spread + 1e-100) * 2.0**-SUM_BITS
+        mean = total / whole
+        deviations = weight * (target - mean[owner])
+        spread = np.add.reduceat(np.abs(deviations), starts) + penalty * np.abs(mean)
+        unit = (spread + _NO_DIVISION_BY_ZERO) * 2.0**-SUM_BITS
         weight_bits = max(int(whole.max(initial=0)), n_rows + 2).bit_length()
         grains = np.rint(deviations * (2.0 ** -(weight_bits + 1) / unit)[owner])
         steps = grains.astype(np.int64) << weight_bits + 1
         half = np.add.reduceat(steps, starts) >> 1
-        toll = total * total * penalty / (whole * (cover + penalty))
+        toll = total * mean * penalty / (cover + penalty)
         ends = int(penalty) - half, int(penalty) + half + cover
         entries = sizes, bounds, owner, listed % n_rows, steps + weight
         return cls(node[starts], whole, unit**2 * whole, toll, *ends, *entries, 2**weight_bits - 1)
@@ -71,7 +74,7 @@ class Nodes(NamedTuple):
     def take(self, chosen: np.ndarray) -> Nodes:
         """The nodes at these places, which may repeat."""
         sizes = self.sizes[chosen]
-        bounds = np.append(0, sizes.cumsum())
+        bounds = np.concatenate([[0], sizes.cumsum()])
         owner, entries = spread_out(self.bounds[chosen], sizes)
         own = (column[chosen] for column in self[: self._fields.index("bounds")])
         return Nodes(*own, bounds, owner, self.rows[entries], self.steps[entries], self.weight_mask)
@@ -79,8 +82,12 @@ class Nodes(NamedTuple):
     def scores(self, owner: np.ndarray, sums: np.ndarray, can_cut: np.ndarray) -> np.ndarray:
         """The score of each cut with these ``sums`` on its left, or 0 where there can be none."""
         left = sums & self.weight_mask
-        squares = np.square((sums - left) * can_cut, dtype=float)
-        return squares / np.maximum(left * (self.whole[owner] - left), 1)
+        scores, left = (sums - left).astype(float), left.astype(float)
+        scores *= scores
+        scores *= can_cut
+        left *= self.whole[owner] - left
+        left += _NO_DIVISION_BY_ZERO
+        return np.divide(scores, left, out=scores)
 
     def winning_scores(self, owner: np.ndarray, scores: np.ndarray) -> np.ndarray:
         """For each score the least one that ties with its ``owner``'s best, if that is a gain."""

@@ -181,6 +181,7 @@ def test_ruling_out_cuts_by_their_bounds_changes_no_tree(monkeypatch, learner, n
     }[oddity]
 
     def grown(least_rows: float) -> tuple:
+        monkeypatch.setattr(exact_search, "_LEAST_VALUES_SHORTLISTED", 0)
         monkeypatch.setattr(exact_search, "_LEAST_SHORTLISTED", least_rows)
         ensemble = fitted(x, labels, learner, [Member(resample=number) for number in range(4)])
         return *ensemble.trees, *ensemble.rules
