@@ -24,27 +24,25 @@ _ADDITIVE = frozenset(
 )
 
 
-def set_aside_sharded(stored: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
-    """The rows that hold a whole model, and the others if there are any, without reading trees.
+def mark_shards(stored: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Give each shard its ``first_tree`` and its model's ``n_trees``, both counted per member.
 
-    Shards get their ``first_tree`` and their model's ``n_trees``, both counted per member.
+    They are null for whole models. A table without shards stays as it is, and no tree is read.
     """
     key = list(key)
     split = stored.groupBy(*key).count().where("count > 1").drop("count")
     if split.isEmpty():
-        return stored, None
-    split = counted_lookup(split)
-    whole, shards = (stored.join(split, key, how) for how in ("anti", "semi"))
+        return stored
     n_members = "greatest(size(refit_bases), 1)" if "refit_bases" in stored.columns else "1"
-    marked = shards.withColumn("start", F.array_min("nodes.tree_no"))
-    model = Window.partitionBy(*key)
-    places = marked.selectExpr(*key, "start", f"{N_TREES} div {n_members} AS own").select(
+    marked = stored.withColumn("start", F.array_min("nodes.tree_no"))
+    shards, model = marked.join(counted_lookup(split), key, "semi"), Window.partitionBy(*key)
+    places = shards.selectExpr(*key, "start", f"{N_TREES} div {n_members} AS own").select(
         *key,
         "start",
         (F.sum("own").over(model.orderBy("start")) - F.col("own")).alias("first_tree"),
         F.sum("own").over(model).alias("n_trees"),
     )
-    return whole, marked.join(counted_lookup(places), [*key, "start"]).drop("start")
+    return marked.join(counted_lookup(places), [*key, "start"], "left").drop("start")
 
 
 def add_up(parts: DataFrame) -> DataFrame:
