@@ -9,5 +9,6 @@ They take a table with ``doc_id`` (a whole number) and ``text``, and share these
 * Other columns are passed on. One that bears the name of a result column is replaced by it.
 * An empty table gives an empty result with the usual columns.
 
-The prefix trie takes conversation turns instead. Nothing else in the library depends on this package.
+The prefix trie takes conversation turns instead. Nothing else in the library depends on this
+package.
 """
