@@ -1,26 +1,38 @@
 """Finding benchmark passages in training text, with an FM-index over each shard of the corpus.
 
 Shards are indexed where they are read and the benchmark comes to them, so the corpus is not
-shuffled, and a phrase that occurs everywhere burdens no task more than another.
+shuffled, and a phrase that occurs everywhere burdens no task more than another. Each index is
+built once, and a benchmark of any size streams through it in blocks.
 """
 
 from __future__ import annotations
 
 import math
-from functools import reduce
+from collections.abc import Callable, Iterable
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricewright.llm.documents import add_fields, join_result, keyed_texts, unused_name, whole_text
+from pricewright.llm.array_files import read_arrays, write_arrays
+from pricewright.llm.documents import add_fields, unused_name, whole_text
 from pricewright.llm.fm_index import FmIndex
 from pricewright.llm.hashing import numbered_hashes
 from pricewright.llm.spans import SPANS_TYPE, cut_spans, merge_spans, total_length
-from pricewright.llm.words import ALPHANUMERIC, Words, lists_by_text, map_texts, ranges, struct_of
-from pricewright.runtime import materialize
+from pricewright.llm.words import (
+    ALPHANUMERIC,
+    Words,
+    lists_by_text,
+    map_texts,
+    offsets_of,
+    ranges,
+    struct_of,
+)
+from pricewright.runtime import new_folder
+from pricewright.sources.files import qualified
+
+Phrases = dict[str, np.ndarray | pa.Array]
 
 _FOUND_TYPE = (
     f"n_words bigint, word_spans {SPANS_TYPE}, spans {SPANS_TYPE}, item_ids array<string>"
@@ -47,33 +59,13 @@ def find_contamination(
     repeated. Other columns are passed on unless a result bears their name; either table may be
     empty.
 
-    One index covers about ``shard_bytes`` of whole texts. The benchmark is broadcast in blocks of
-    about ``block_bytes``, and each further block costs one more pass. Neither changes the result.
+    One index covers about ``shard_bytes`` of whole texts, and a task holds about ``block_bytes``
+    of the benchmark at a time. Neither changes the result, and the corpus is always read once.
     """
-    items = benchmark.select(F.col("item_id").cast("string"), whole_text().alias("text")).distinct()
-    n_bytes = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text")))).first()[0]
-    n_blocks = math.ceil((n_bytes or 1) / block_bytes)
-
-    def block(block_no: int) -> Broadcast:
-        own = items.where(F.pmod(F.xxhash64("item_id", "text"), n_blocks) == block_no)
-        return docs.sparkSession.sparkContext.broadcast(_phrases(own.toArrow(), window))
-
-    def earlier_pass(block_no: int) -> DataFrame:
-        phrases = block(block_no)
-        found = F.explode(F.array(_occurrences(phrases, shard_bytes))).alias("found")
-        searched = keyed_texts(docs).select("doc_key", found)
-        hits = materialize(searched.where("size(found.spans) > 0"))
-        phrases.destroy()
-        return hits
-
-    passes = F.array(_occurrences(block(0), shard_bytes))
-    name = unused_name(docs, "passes")
-    if n_blocks > 1:
-        hits = reduce(DataFrame.union, map(earlier_pass, range(1, n_blocks)))
-        earlier = hits.groupBy("doc_key").agg(F.collect_set("found").alias("passes"))
-        docs, name = join_result(docs, earlier, "passes")
-        passes = F.concat(passes, F.coalesce(name, F.array()))
-    searched = docs.withColumn(name, F.explode(F.array(passes)))
+    blocks = _phrase_blocks(benchmark, window, block_bytes)
+    found = map_texts(lambda shard: _search_shard(shard, blocks()), _FOUND_TYPE, shard_bytes)
+    name = unused_name(docs, "found")
+    searched = docs.withColumn(name, F.explode(F.array(found)))
     return add_fields(searched, _merged(F.col(name))).drop(name)
 
 
@@ -93,24 +85,53 @@ def cut_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10) -
     return found.withColumn("text", cut_spans(F.col("text"), F.col("spans"), "\n"))
 
 
-def _merged(passes: Column) -> Column:
-    n_hit = total_length(merge_spans(F.flatten(passes["word_spans"])))
+def _merged(found: Column) -> Column:
     return F.struct(
-        passes[0].n_words.alias("n_words"),
-        n_hit.alias("n_hit"),
-        F.sort_array(F.array_distinct(F.flatten(passes["item_ids"]))).alias("item_ids"),
-        merge_spans(F.flatten(passes["spans"])).alias("spans"),
-        (F.size(F.flatten(passes["spans"])) > 0).alias("contaminated"),
+        found.n_words.alias("n_words"),
+        total_length(merge_spans(found.word_spans)).alias("n_hit"),
+        found.item_ids.alias("item_ids"),
+        merge_spans(found.spans).alias("spans"),
+        (F.size(found.spans) > 0).alias("contaminated"),
     )
 
 
-def _phrases(items: pa.Table, window: int) -> dict:
-    """The words of ``items`` as hashes, and each phrase's end, length and item among them."""
+def _phrase_blocks(
+    benchmark: DataFrame, window: int, block_bytes: int
+) -> Callable[[], Iterable[Phrases]]:
+    """A function by which any task gets the benchmark's phrases, one block after another.
+
+    A single block is broadcast. Several are made by tasks and wait in the shared folder.
+    """
+    spark = benchmark.sparkSession
+    items = benchmark.select(F.col("item_id").cast("string"), whole_text().alias("text")).distinct()
+    n_bytes = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text")))).first()[0]
+    n_blocks = math.ceil((n_bytes or 1) / block_bytes)
+    if n_blocks == 1:
+        only = spark.sparkContext.broadcast(_phrases(items.toArrow(), window))
+        return lambda: [only.value]
+
+    folder = qualified(spark, new_folder(spark, "benchmark-phrases"))
+
+    def write_block(own: pa.Table) -> pa.Table:
+        uri = f"{folder}/block-{own['block_no'][0].as_py():06d}.arrow"
+        write_arrays(uri, _phrases(own, window))
+        return pa.table({"uri": [uri]})
+
+    dealt = items.withColumn("block_no", F.pmod(F.xxhash64("item_id", "text"), n_blocks))
+    written = dealt.groupBy("block_no").applyInArrow(write_block, "uri string")
+    uris = [row.uri for row in written.collect()]
+    return lambda: map(read_arrays, uris)
+
+
+def _phrases(items: pa.Table, window: int) -> Phrases:
+    """The words of ``items`` by number, and each phrase's end, length and item among them."""
     words = Words.of(items["text"].combine_chunks(), ALPHANUMERIC)
+    firsts, word_nos = numbered_hashes(words.hashes)
     lengths = np.minimum(words.counts, window)
     n_phrases = np.where(lengths > 0, words.counts - lengths + 1, 0)
     return {
-        "words": words.hashes,
+        "vocabulary": words.hashes[firsts],
+        "word_nos": word_nos,
         "ends": ranges(words.bounds[:-1] + lengths, n_phrases),
         "lengths": np.repeat(lengths, n_phrases),
         "item_nos": np.repeat(np.arange(len(items)), n_phrases),
@@ -118,48 +139,60 @@ def _phrases(items: pa.Table, window: int) -> dict:
     }
 
 
-def _occurrences(phrases: Broadcast, shard_bytes: int) -> Column:
-    return map_texts(lambda shard: _search_shard(shard, phrases.value), _FOUND_TYPE, shard_bytes)
-
-
-def _search_shard(texts: pa.Array, phrases: dict) -> pa.StructArray:
+def _search_shard(texts: pa.Array, blocks: Iterable[Phrases]) -> pa.StructArray:
+    """Index ``texts`` and search all blocks. Of the matches at one word, the longest is kept."""
     words = Words.of(texts, ALPHANUMERIC)
     firsts, word_nos = numbered_hashes(words.hashes)
     index = FmIndex(np.insert(word_nos + _FIRST_WORD, words.bounds[1:], _BETWEEN_TEXTS))
-    vocabulary = words.hashes[firsts]
-    place, after = (vocabulary.searchsorted(phrases["words"], side) for side in ("left", "right"))
-    wanted = np.where(after > place, place + _FIRST_WORD, 0)
-    low, high = index.search(wanted, phrases["ends"], phrases["lengths"])
-
-    # A phrase that several items share is located once.
-    found = np.flatnonzero(low < high)
-    matches = np.stack([low, high - low, phrases["lengths"]])[:, found]
-    (first_row, n_rows, length), match_of_found = np.unique(matches, axis=1, return_inverse=True)
-    positions = index.locate(ranges(first_row, n_rows))
-    order = np.argsort(positions)
-    positions, match_no = positions[order], np.repeat(np.arange(len(n_rows)), n_rows)[order]
-    text_no = np.searchsorted(words.bounds + np.arange(len(texts) + 1), positions, "right") - 1
-
-    first = positions - text_no
-    end, origin = first + length[match_no], words.bounds[text_no]
-    start_char, end_char = words.spans(first, end)
-    item_ids = phrases["item_ids"].take(phrases["item_nos"][found])
+    vocabulary, text_starts = words.hashes[firsts], words.bounds + np.arange(len(texts) + 1)
+    longest, item_ids = np.zeros(len(word_nos), np.int64), [set() for _ in range(len(texts))]
+    for phrases in blocks:
+        (first_row, n_rows, length), items_of_match = _matches(index, vocabulary, phrases)
+        positions = index.locate(ranges(first_row, n_rows))
+        match_nos = np.repeat(np.arange(len(n_rows)), n_rows)
+        text_nos = np.searchsorted(text_starts, positions, "right") - 1
+        np.maximum.at(longest, positions - text_nos, length[match_nos])
+        for pair in np.unique(match_nos * len(texts) + text_nos).tolist():
+            match_no, text_no = divmod(pair, len(texts))
+            item_ids[text_no] |= items_of_match[match_no]
+
+    first = np.flatnonzero(longest)
+    end, text_nos = first + longest[first], words.text_of(first)
+    origin = words.bounds[text_nos]
+
+    def spans(starts: np.ndarray, ends: np.ndarray) -> pa.ListArray:
+        return lists_by_text(text_nos, struct_of(start=starts, end=ends), len(texts))
+
     return struct_of(
         n_words=words.counts,
-        word_spans=lists_by_text(
-            text_no, struct_of(start=first - origin, end=end - origin), len(texts)
-        ),
-        spans=lists_by_text(text_no, struct_of(start=start_char, end=end_char), len(texts)),
-        item_ids=_items_by_text(
-            lists_by_text(text_no, match_no, len(texts)), match_of_found.ravel(), item_ids
-        ),
+        word_spans=spans(first - origin, end - origin),
+        spans=spans(*words.spans(first, end)),
+        item_ids=pa.array([sorted(own - {None}) for own in item_ids], pa.list_(pa.string())),
     )
 
 
-def _items_by_text(matches: pa.ListArray, match_nos: np.ndarray, item_ids: pa.Array) -> pa.Array:
-    """The items behind each text's ``matches``; ``match_nos`` pairs a match with each id."""
-    items_of: dict[int, set] = {}
-    for match_no, item_id in zip(match_nos.tolist(), item_ids.to_pylist()):
-        items_of.setdefault(match_no, set()).add(item_id)
-    found = (set().union(*map(items_of.get, set(own))) - {None} for own in matches.to_pylist())
-    return pa.array(map(sorted, found), pa.list_(pa.string()))
+def _matches(
+    index: FmIndex, vocabulary: np.ndarray, phrases: Phrases
+) -> tuple[np.ndarray, list[set]]:
+    """The first row, row count and length of each distinct phrase that occurs, and its items.
+
+    A phrase that several items share is thus located once. One with a word that the shard's
+    ``vocabulary`` lacks needs no search.
+    """
+    hashes, word_nos, ends, lengths, item_nos = (
+        np.asarray(phrases[name])
+        for name in ("vocabulary", "word_nos", "ends", "lengths", "item_nos")
+    )
+    place, after = (vocabulary.searchsorted(hashes, side) for side in ("left", "right"))
+    symbols = np.where(after > place, place + _FIRST_WORD, 0)[word_nos]
+    n_lacking = offsets_of(symbols == 0)
+    possible = np.flatnonzero(n_lacking[ends] == n_lacking[ends - lengths])
+    low, high = index.search(symbols, ends[possible], lengths[possible])
+
+    found = np.stack([low, high - low, lengths[possible]])[:, low < high]
+    matches, match_nos = np.unique(found, axis=1, return_inverse=True)
+    found_ids = phrases["item_ids"].take(item_nos[possible[low < high]])
+    items_of_match = [set() for _ in range(matches.shape[1])]
+    for match_no, item_id in zip(match_nos.ravel().tolist(), found_ids.to_pylist()):
+        items_of_match[match_no].add(item_id)
+    return matches, items_of_match

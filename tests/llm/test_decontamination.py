@@ -5,8 +5,10 @@ from __future__ import annotations
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from pricewright.llm import decontamination
 from pricewright.llm.decontamination import cut_contamination, drop_contaminated, find_contamination
 from pricewright.llm.fm_index import FmIndex, suffix_array
 from tests.llm.corpus import ascii_lower, frame, in_place_order, numbered, odd_docs, pairs, prose
@@ -80,6 +82,20 @@ def test_contamination_matches_a_literal_search_in_any_shards_and_blocks(spark,
     ] == [literal_result(text) for _, text in DOCS]
 
 
+def test_a_benchmark_of_many_blocks_takes_one_pass_and_one_index(spark, monkeypatch):
+    found = find_contamination(frame(spark, DOCS), benchmark(spark, ITEMS), block_bytes=10)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan
+
+    blocks = list(decontamination._phrase_blocks(benchmark(spark, ITEMS), 10, 10)())
+    built = []
+    monkeypatch.setattr(decontamination, "FmIndex", lambda text: built.append(1) or FmIndex(text))
+    texts = [text or "" for _, text in DOCS]
+    item_ids = decontamination._search_shard(pa.array(texts), blocks).field("item_ids")
+    assert len(blocks) > 5 and len(built) == 1
+    assert item_ids.to_pylist() == [literal_result(text)[2] for text in texts]
+
+
 def test_contaminated_text_is_cut_or_dropped(spark):
     docs = frame(spark, [(1, "é: Two; words! The rest"), (2, "two clean words"), (3, None)])
     items = benchmark(spark, ITEMS)
