@@ -2,21 +2,22 @@
 
 from __future__ import annotations
 
+import os
 import pickle
-import uuid
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
-from functools import cached_property
-from itertools import groupby
+from dataclasses import dataclass, replace
+from functools import lru_cache
+from itertools import groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark import SparkFiles
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricewright.llm.hashing import combined_hash, numbered_hashes
+from pricewright.llm.array_files import read_arrays, write_arrays
+from pricewright.llm.hashing import combined_hash, hash_order, numbered_hashes, opens_run
 from pricewright.llm.words import offsets_of
 from pricewright.runtime import materialize
 
@@ -24,12 +25,6 @@ Batches = Iterator[pa.RecordBatch]
 Block = dict[str, np.ndarray]
 
 _MOST_KEYS_PER_BUCKET = 16
-_MESSAGES = "block_no long, shard long, content binary"
-
-
-def open_folder(folder: str) -> tuple[fs.FileSystem, str]:
-    """The file system and path of a qualified Hadoop URI, for use inside a task."""
-    return fs.FileSystem.from_uri(folder.replace("s3a://", "s3://", 1))
 
 
 def narrowed(counts: np.ndarray) -> np.ndarray:
@@ -49,15 +44,27 @@ class HashTable:
     folder: str
     n_shards: int
     tag_type: str
+    is_fetched: bool = False
+
+    def shards_of(self, keys: np.ndarray) -> np.ndarray:
+        """The shard of each key: the high half of its 128-bit product with ``n_shards``."""
+        carry = (keys & 0xFFFFFFFF) * self.n_shards >> 32
+        return ((keys >> 32) * self.n_shards + carry >> 32).view(np.int64)
 
-    @cached_property
-    def _least_keys(self) -> np.ndarray:
-        return np.array([-(-(k << 64) // self.n_shards) for k in range(self.n_shards)], np.uint64)
+    def shard_slices(self, sorted_keys: np.ndarray, span: int = 1) -> list[tuple[int, slice]]:
+        """The first of each ``span`` shards that any of the keys belong to, and which they are."""
+        return list(_runs(self.shards_of(sorted_keys) // span * span))
 
-    def shard_slices(self, sorted_keys: np.ndarray) -> list[tuple[int, slice]]:
-        """Each shard that any of the keys belong to, and which they are."""
-        cuts = np.append(np.searchsorted(sorted_keys, self._least_keys), len(sorted_keys))
-        return [(k, slice(*cuts[k : k + 2])) for k in np.flatnonzero(np.diff(cuts)).tolist()]
+    def mappable(self, spark: SparkSession) -> HashTable:
+        """This table where tasks can map it. Its folder's name must be unique in the session.
+
+        From a store that is not mounted, Spark fetches one copy for each executor, and also for
+        any that replaces a lost one.
+        """
+        if _is_mounted(self.folder):
+            return self
+        spark.sparkContext.addFile(self.folder, recursive=True)
+        return replace(self, is_fetched=True)
 
     def write_shard(self, shard: int, keys: np.ndarray, values: list[np.ndarray]) -> int:
         """Store sorted, distinct ``keys`` with their columns of ``values``; return the bytes.
@@ -70,26 +77,12 @@ class HashTable:
         rows = [narrowed(np.insert(column[firsts], 0, 0)) for column in values]
         bucket_starts = offsets_of(np.bincount(buckets, minlength=n_buckets))
         arrays = [narrowed(bucket_starts), tags, narrowed(codes + 1), *rows]
-        lists = [pa.LargeListArray.from_arrays([0, len(array)], array) for array in arrays]
         names = ["bucket_starts", "tags", "codes", *(f"values_{k}" for k in range(len(rows)))]
-        content = pa.record_batch(lists, names)
-
-        file_system, path = self._file(shard)
-        unfinished = f"{path}.{uuid.uuid4().hex}.tmp"
-        file_system.create_dir(path.rpartition("/")[0])
-        with file_system.open_output_stream(unfinished) as sink:
-            with pa.ipc.new_file(sink, content.schema) as writer:
-                writer.write(content)
-        file_system.move(unfinished, path)
-        return content.nbytes
+        return write_arrays(self._file(shard), dict(zip(names, arrays)))
 
     def open_shard(self, shard: int) -> Shard:
         """Map a shard into memory. From a store that cannot be mapped it is read instead."""
-        file_system, path = self._file(shard)
-        is_mounted = isinstance(file_system, fs.LocalFileSystem)
-        with pa.memory_map(path) if is_mounted else file_system.open_input_file(path) as source:
-            content = pa.ipc.open_file(source).get_batch(0)
-        starts, tags, codes, *values = (column.values.to_numpy() for column in content.columns)
+        starts, tags, codes, *values = map(np.asarray, read_arrays(self._file(shard)).values())
         return Shard(starts, tags, codes, values)
 
     def split(self, keys: np.ndarray) -> tuple[list[tuple[int, np.ndarray]], np.ndarray]:
@@ -101,11 +94,12 @@ class HashTable:
 
     def _stretched(self, shard: int, keys: np.ndarray) -> np.ndarray:
         """One shard's ``keys``, spread over all 64 bits in the same order."""
-        return (keys - self._least_keys[shard]) * self.n_shards
+        least_key = -(-(shard << 64) // self.n_shards)
+        return (keys - np.uint64(least_key)) * self.n_shards
 
-    def _file(self, shard: int) -> tuple[fs.FileSystem, str]:
-        file_system, path = open_folder(self.folder)
-        return file_system, f"{path}/shard-{shard:06d}.arrow"
+    def _file(self, shard: int) -> str:
+        folder = SparkFiles.get(os.path.basename(self.folder)) if self.is_fetched else self.folder
+        return f"{folder}/shard-{shard:06d}.arrow"
 
 
 @dataclass(frozen=True)
@@ -152,12 +146,12 @@ class Blocks:
         """Update each block with the values of its keys, of which it has at least one.
 
         If ``mapped``, every task maps all shards and nothing is shuffled. Otherwise each block's
-        distinct keys travel to their shards and the values travel back, so that a task needs only
-        one shard at a time. The result is the same.
+        distinct keys travel to their shards as Spark rows and the values travel back, so that a
+        task needs only one shard at a time, however many there are. The result is the same.
         """
         if not mapped:
             return self._look_up_by_shuffle(table, keys_of, update)
-        read = self.read
+        read, table = self.read, table.mappable(self.rows.sparkSession)
 
         def read_and_update(batches: Batches) -> Iterator[Block]:
             shards: dict[int, Shard] = {}
@@ -170,30 +164,52 @@ class Blocks:
         return Blocks(self.rows, read_and_update)
 
     def _look_up_by_shuffle(self, table: HashTable, keys_of: Callable, update: Callable) -> Blocks:
+        def store(blocks: Iterator[Block]) -> Batches:
+            return (pa.record_batch({"content": [pickle.dumps(block)]}) for block in blocks)
+
         def ask(batches: Batches) -> Batches:
-            for block_no, _, block in _received(batches):
-                questions, _ = table.split(keys_of(block))
-                yield _messages([(block_no, shard, keys) for shard, keys in questions])
+            for block_no, row in _runs_of_rows(batches, "block_no"):
+                keys = keys_of(pickle.loads(row["content"][0].as_buffer()))
+                distinct = keys[numbered_hashes(keys)[0]]
+                block_nos, shards = np.full(len(distinct), block_no), table.shards_of(distinct)
+                yield pa.record_batch(
+                    {"block_no": block_nos, "shard": shards, "key": distinct.view(np.int64)}
+                )
 
         def answer(batches: Batches) -> Batches:
-            for shard_no, questions in groupby(_received(batches), itemgetter(1)):
-                shard = table.open_shard(shard_no)
-                for block_no, _, keys in questions:
-                    yield _messages([(block_no, shard_no, shard.look_up(keys))])
+            open_shard = lru_cache(1)(table.open_shard)
+            for shard, rows in _runs_of_rows(batches, "shard"):
+                keys = table._stretched(shard, rows["key"].to_numpy().view(np.uint64))
+                values = open_shard(shard).look_up(keys).astype(np.int64)
+                offsets = np.arange(len(keys) + 1, dtype=np.int32) * len(values)
+                lists = pa.ListArray.from_arrays(offsets, values.T.ravel())
+                yield rows.drop_columns("shard").append_column("values", lists)
 
         def read_and_update(batches: Batches) -> Iterator[Block]:
-            for _, messages in groupby(_received(batches), itemgetter(0)):
-                block, *answers = (content for _, _, content in messages)
-                _, places = table.split(keys_of(block))
-                yield update(block, np.hstack(answers).take(places, axis=1))
-
-        # A block is addressed to shard -1, so that it sorts before its answers.
-        blocks = self.to_rows(lambda own: (_messages([(0, -1, block)]) for block in own), _MESSAGES)
+            for _, runs in groupby(_runs_of_rows(batches, "block_no"), itemgetter(0)):
+                rows = pa.Table.from_batches(map(itemgetter(1), runs))
+                block, answers = pickle.loads(rows["content"][0].as_buffer()), rows[1:]
+                by_key = hash_order(answers["key"].to_numpy().view(np.uint64))
+                values = narrowed(answers["values"].combine_chunks().flatten().to_numpy())
+                places = by_key[numbered_hashes(keys_of(block))[1]]
+                yield update(block, values.reshape(len(answers), -1).T.take(places, axis=1))
+
+        blocks = self.to_rows(store, "content binary")
         blocks = materialize(blocks.withColumn("block_no", F.monotonically_increasing_id()))
-        questions = blocks.mapInArrow(ask, _MESSAGES).repartition("shard")
-        answers = questions.sortWithinPartitions("shard").mapInArrow(answer, _MESSAGES)
-        gathered = blocks.union(answers).repartition("block_no")
-        return Blocks(gathered.sortWithinPartitions("block_no", "shard"), read_and_update)
+        answers = (
+            blocks.mapInArrow(ask, "block_no long, shard long, key long")
+            .repartition("shard")
+            .sortWithinPartitions("shard")
+            .mapInArrow(answer, "block_no long, key long, values array<long>")
+        )
+        # A block has no key, so it sorts before its answers.
+        gathered = blocks.unionByName(answers, allowMissingColumns=True).repartition("block_no")
+        ordered = gathered.sortWithinPartitions("block_no", F.col("key").isNotNull())
+        return Blocks(ordered, read_and_update)
+
+
+def _is_mounted(folder: str) -> bool:
+    return folder.startswith("file:")
 
 
 def _buckets_and_tags(keys: np.ndarray, n_buckets: int, tag_type: str) -> tuple[np.ndarray, ...]:
@@ -203,14 +219,13 @@ def _buckets_and_tags(keys: np.ndarray, n_buckets: int, tag_type: str) -> tuple[
     return (keys >> (64 - bucket_bits)).view(np.int64), tags
 
 
-def _messages(messages: list[tuple]) -> pa.RecordBatch:
-    block_nos, shards, contents = zip(*messages)
-    return pa.record_batch(
-        {"block_no": block_nos, "shard": shards, "content": list(map(pickle.dumps, contents))}
-    )
+def _runs(ordered: np.ndarray) -> Iterator[tuple[int, slice]]:
+    """The value and the extent of each run of equal values."""
+    cuts = [*np.flatnonzero(opens_run(ordered)).tolist(), len(ordered)]
+    return ((int(ordered[start]), slice(start, end)) for start, end in pairwise(cuts))
 
 
-def _received(batches: Batches) -> Iterator[tuple]:
+def _runs_of_rows(batches: Batches, column: str) -> Iterator[tuple[int, pa.RecordBatch]]:
     for batch in batches:
-        for block_no, shard, content in zip(*batch.columns):
-            yield block_no.as_py(), shard.as_py(), pickle.loads(content.as_buffer())
+        for value, own in _runs(batch[column].to_numpy()):
+            yield value, batch[own]

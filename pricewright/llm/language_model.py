@@ -13,23 +13,26 @@ from __future__ import annotations
 
 import json
 import math
+import uuid
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
 from functools import partial
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricewright.llm.array_files import open_folder
 from pricewright.llm.documents import whole_text
-from pricewright.llm.hash_tables import Batches, Block, Blocks, HashTable, narrowed, open_folder
+from pricewright.llm.hash_tables import Batches, Block, Blocks, HashTable, narrowed
 from pricewright.llm.hashing import combined_hash
 from pricewright.llm.ngram_counts import (
     COUNT_ROWS,
     Counts,
+    Route,
     Totals,
-    blocks_for,
     run_for_totals,
     write_sums,
 )
@@ -39,6 +42,10 @@ from pricewright.sources.files import list_folder, qualified
 
 # Bytes of model files that every task may map. Beyond them, keys are shuffled to their shards.
 MAPPED_BYTES = Limit("spark.pricewright.mappedModelBytes", 16 << 30)
+# A task that maps a table visits all its shards for every block, so they must be few as well.
+_MOST_MAPPED_SHARDS = 2048
+# The vocabulary's shards are sized by counting the distinct words among one hash in so many.
+_WORDS_PER_COUNTED = 256
 
 # Word numbers. The vocabulary answers 0 for a word it lacks.
 _START, _FIRST_WORD = 1, 2
@@ -50,11 +57,15 @@ _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Where a model lies. Entry 0 of each list is for the vocabulary, and entry n for order n."""
+    """Where a model lies. Entry 0 of each list is for the vocabulary, and entry n for order n.
+
+    ``suffix`` ends the names of its tables, which tells them from those of any other model.
+    """
 
     folder: str
     n_shards: list[int]
     totals: list[Totals]
+    suffix: str
 
     @property
     def order(self) -> int:
@@ -73,31 +84,43 @@ class LanguageModel:
 
 
 def train_language_model(
-    docs: DataFrame, folder: str | None = None, order: int = 3, shard_rows: int = 1_500_000
+    docs: DataFrame,
+    folder: str | None = None,
+    order: int = 3,
+    shard_rows: int = 1_500_000,
+    fan_out: int = 256,
 ) -> LanguageModel:
     """Count every n-gram of every row of ``docs``, and write the model into a new ``folder``.
 
     Only ``text`` is read. A null or empty text adds just an end token, and repeated rows count as
     often as they occur. An empty table gives a model that knows only the unknown word. A task
-    holds about ``shard_rows`` n-grams at a time, which does not change the model.
+    holds about ``shard_rows`` n-grams at a time and sends them to at most ``fan_out`` others.
+    Neither changes a score.
     """
     if order < 1:
         raise ValueError(f"order must be at least 1, not {order}")
+    if fan_out < 2:
+        raise ValueError(f"fan_out must be at least 2, not {fan_out}")
     spark = docs.sparkSession
     folder = folder or new_folder(spark, "language-model")
     if list_folder(spark, folder):
         raise ValueError(f"{folder} is not empty")
-    folder = qualified(spark, folder)
+    folder, suffix = qualified(spark, folder), f"-{uuid.uuid4().hex}"
     tokens = _token_blocks(docs.select(F.lit(None).alias("doc_id"), "text"), order)
 
-    vocabulary = _table(folder, 0, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    words = _count_words(tokens, vocabulary, shard_rows)
-    n_shards = [vocabulary.n_shards, *[max(math.ceil(words.total / shard_rows), 1)] * order]
-    numbered = _with_word_numbers(tokens, vocabulary, _may_map(spark, folder, words.n_bytes))
-    tables = {n: _table(folder, n, n_shards[n]) for n in range(1, order + 1)}
-    totals = _count_ngrams(numbered, tables, shard_rows)
+    def route(n: int, n_rows: int, least_shards: int = 1) -> Route:
+        n_shards = max(math.ceil(n_rows / shard_rows), least_shards)
+        return Route.to(_table(folder, suffix, n, n_shards), shard_rows, fan_out)
+
+    least_shards = min(int(spark.conf.get("spark.sql.shuffle.partitions")), fan_out)
+    to_vocabulary = route(0, _estimated_words(tokens), least_shards)
+    vocabulary, words = to_vocabulary.table, _count_words(tokens, to_vocabulary)
+    numbered = _with_word_numbers(tokens, vocabulary, _may_map(spark, vocabulary, words.n_bytes))
+    routes = {n: route(n, words.total) for n in range(1, order + 1)}
+    totals = _count_ngrams(numbered, routes)
 
-    model = LanguageModel(folder, n_shards, [words, *(totals[n] for n in tables)])
+    n_shards = [vocabulary.n_shards, *(own.table.n_shards for own in routes.values())]
+    model = LanguageModel(folder, n_shards, [words, *(totals[n] for n in routes)], suffix)
     file_system, path = open_folder(folder)
     with file_system.open_output_stream(f"{path}/model.json") as sink:
         sink.write(json.dumps(asdict(model)).encode())
@@ -110,7 +133,8 @@ def load_language_model(spark: SparkSession, folder: str) -> LanguageModel:
     file_system, path = open_folder(folder)
     with file_system.open_input_stream(f"{path}/model.json") as source:
         saved = json.loads(source.read())
-    return LanguageModel(folder, saved["n_shards"], [Totals(**own) for own in saved["totals"]])
+    totals = [Totals(**own) for own in saved["totals"]]
+    return LanguageModel(folder, saved["n_shards"], totals, saved.get("suffix", ""))
 
 
 def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -121,13 +145,13 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     A null or empty text is its end token alone. Ids may be null or repeated, other columns are
     ignored, and an empty table stays empty.
     """
-    n_bytes = sum(totals.n_bytes for totals in model.totals)
-    mapped = _may_map(docs.sparkSession, model.folder, n_bytes)
-    vocabulary, *tables = (_table(model.folder, *entry) for entry in enumerate(model.n_shards))
-    blocks = _with_word_numbers(_token_blocks(docs, model.order), vocabulary, mapped)
-    for order, table in enumerate(tables, 1):
-        keys_of = partial(_ngram_keys, order)
-        blocks = blocks.look_up(table, keys_of, partial(_interpolate, model, order), mapped)
+    tables = [_table(model.folder, model.suffix, *entry) for entry in enumerate(model.n_shards)]
+    bytes_so_far = accumulate(totals.n_bytes for totals in model.totals)
+    mapped = [_may_map(docs.sparkSession, *sized) for sized in zip(tables, bytes_so_far)]
+    blocks = _with_word_numbers(_token_blocks(docs, model.order), tables[0], mapped[0])
+    for order in range(1, model.order + 1):
+        keys_of, update = partial(_ngram_keys, order), partial(_interpolate, model, order)
+        blocks = blocks.look_up(tables[order], keys_of, update, mapped[order])
     scores = blocks.to_rows(
         lambda own: (_document_scores(model.totals[0], block) for block in own),
         "doc_id long, n_tokens long, n_known long, base_score double, score double",
@@ -135,14 +159,14 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return scores.withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))
 
 
-def _table(folder: str, order: int, n_shards: int) -> HashTable:
+def _table(folder: str, suffix: str, order: int, n_shards: int) -> HashTable:
     if order == 0:
-        return HashTable(f"{folder}/vocabulary", n_shards, "uint64")
-    return HashTable(f"{folder}/{order}-grams", n_shards, "uint32")
+        return HashTable(f"{folder}/vocabulary{suffix}", n_shards, "uint64")
+    return HashTable(f"{folder}/{order}-grams{suffix}", n_shards, "uint32")
 
 
-def _may_map(spark: SparkSession, folder: str, n_bytes: int) -> bool:
-    return folder.startswith("file:") and n_bytes <= MAPPED_BYTES.of(spark)
+def _may_map(spark: SparkSession, table: HashTable, n_bytes: int) -> bool:
+    return table.n_shards <= _MOST_MAPPED_SHARDS and n_bytes <= MAPPED_BYTES.of(spark)
 
 
 def _token_blocks(docs: DataFrame, order: int) -> Blocks:
@@ -168,18 +192,29 @@ def _token_blocks(docs: DataFrame, order: int) -> Blocks:
     return Blocks(docs.select(F.col("doc_id").cast("long"), whole_text().alias("text")), read)
 
 
-def _count_words(tokens: Blocks, vocabulary: HashTable, shard_rows: int) -> Totals:
+def _estimated_words(tokens: Blocks) -> int:
+    """About how many distinct words all texts have."""
+
+    def counted(blocks: Iterator[Block]) -> Batches:
+        for block in blocks:
+            hashes = block["words"][block["words"] % _WORDS_PER_COUNTED == 1]
+            yield pa.record_batch({"word": np.unique(hashes).view(np.int64)})
+
+    estimate = tokens.to_rows(counted, "word long").agg(F.approx_count_distinct("word"))
+    return estimate.first()[0] * _WORDS_PER_COUNTED
+
+
+def _count_words(tokens: Blocks, route: Route) -> Totals:
     """Write every word's number and count. The more frequent in its shard, the lower its number."""
 
     def numbers_and_counts(shard: int, words: Counts) -> list[np.ndarray]:
         rank = np.argsort(np.argsort(words.sums[0], kind="stable")[::-1])
-        return [narrowed(rank * vocabulary.n_shards + shard + _FIRST_WORD), words.sums[0]]
+        return [narrowed(rank * route.table.n_shards + shard + _FIRST_WORD), words.sums[0]]
 
     def send(blocks: Iterator[Block]) -> Batches:
-        parts = (Counts.summed([_occurrences(1, block)]) for block in blocks)
-        return blocks_for(vocabulary, parts, shard_rows)
+        return route.send(Counts.summed([_occurrences(1, block)]) for block in blocks)
 
-    rows = write_sums(tokens.to_rows(send, COUNT_ROWS), vocabulary, 1, 1, numbers_and_counts)
+    rows = write_sums(tokens.to_rows(send, COUNT_ROWS), route, 1, 1, numbers_and_counts)
     return run_for_totals(rows)[1]
 
 
@@ -192,25 +227,22 @@ def _with_word_numbers(tokens: Blocks, vocabulary: HashTable, mapped: bool) -> B
     return tokens.look_up(vocabulary, partial(_ngram_keys, 1), numbered, mapped)
 
 
-def _count_ngrams(
-    tokens: Blocks, tables: dict[int, HashTable], shard_rows: int
-) -> dict[int, Totals]:
+def _count_ngrams(tokens: Blocks, routes: dict[int, Route]) -> dict[int, Totals]:
     """One job with a stage per order, each sending the next what it derives from its sums."""
-    highest = max(tables)
+    highest = max(routes)
 
     def send(blocks: Iterator[Block]) -> Batches:
-        parts = (_occurrences(highest, block) for block in blocks)
-        return blocks_for(tables[highest], parts, shard_rows)
+        return routes[highest].send(_occurrences(highest, block) for block in blocks)
 
     def send_shorter(ngrams: Counts) -> Batches:
-        if shorter := tables.get(len(ngrams.words) - 1):
+        if shorter := routes.get(len(ngrams.words) - 1):
             for part in _shorter(ngrams):
-                yield from blocks_for(shorter, [part], shard_rows)
+                yield from shorter.send([part])
 
     rows = tokens.to_rows(send, COUNT_ROWS)
     for order in range(highest, 0, -1):
         n_sums = 1 if order == highest else 5
-        rows = write_sums(rows, tables[order], order, n_sums, passed_on=send_shorter)
+        rows = write_sums(rows, routes[order], order, n_sums, passed_on=send_shorter)
     return run_for_totals(rows)
 
 

@@ -3,21 +3,27 @@
 Tasks sum what they have read before they send it, and an n-gram's shard follows from all of its
 words, so no frequent word or context gathers in one task. Counts cross the shuffle as compressed
 blocks, which takes about a fifth of the bytes of one Spark row per n-gram.
+
+A task cuts its sums into at most ``fan_out`` blocks. Where a table has more shards, a block holds a
+range of them, and relay tasks add up the blocks of one range and cut them finer. So blocks stay
+large, and a batch costs the same for any number of shards.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import zstandard
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from pricewright.llm.hash_tables import HashTable, narrowed
+from pricewright.llm.hash_tables import Batches, HashTable, narrowed
 from pricewright.llm.hashing import combined_hash, hash_order, opens_run
 
 # A row holds a block of counts for a shard, or passes on the totals of a shard already written.
@@ -72,54 +78,106 @@ class Counts:
         return Counts([word[firsts] for word in words], list(sums))
 
 
-def blocks_for(table: HashTable, parts: Iterable[Counts], n_rows: int) -> Iterator[pa.RecordBatch]:
-    """Sum ``parts``, about ``n_rows`` at a time, and cut the sums into one block per shard."""
-    waiting: list[Counts] = []
-    for part in parts:
-        waiting.append(part)
-        if sum(map(len, waiting)) >= n_rows:
-            yield _blocks(table, Counts.summed(waiting))
-            waiting = []
-    if waiting:
-        yield _blocks(table, Counts.summed(waiting))
+@dataclass(frozen=True)
+class Route:
+    """One step towards the shards of ``table``, in which a block is for ``span`` of them."""
+
+    table: HashTable
+    n_rows: int
+    fan_out: int
+    span: int
+
+    @classmethod
+    def to(cls, table: HashTable, n_rows: int, fan_out: int) -> Route:
+        """The first step, for tasks that sum about ``n_rows`` at a time."""
+        span = 1
+        while span * fan_out < table.n_shards:
+            span *= fan_out
+        return cls(table, n_rows, fan_out, span)
+
+    def onward(self) -> Route:
+        return replace(self, span=self.span // self.fan_out)
+
+    def send(self, parts: Iterable[Counts]) -> Batches:
+        """Sum ``parts`` and cut the sums into one block for each range of shards."""
+        waiting: list[Counts] = []
+        n_waiting = 0
+        for part in parts:
+            waiting.append(part)
+            n_waiting += len(part)
+            if n_waiting >= self.n_rows:
+                yield self._blocks(Counts.summed(waiting))
+                waiting, n_waiting = [], 0
+        if waiting:
+            yield self._blocks(Counts.summed(waiting))
+
+    def _blocks(self, counts: Counts) -> pa.RecordBatch:
+        """A range has one relay per shard, and the sender's partition number chooses among them.
+
+        A repeated task thus gives every receiver the same sums, in whatever order it reads.
+        """
+        task = TaskContext.get()
+        sender = task.partitionId() if task else 0
+        rows = [
+            {
+                "shard": first + sender % min(self.span, self.table.n_shards - first),
+                "block": _pack(counts.take(own)),
+            }
+            for first, own in self.table.shard_slices(combined_hash(counts.words), self.span)
+        ]
+        return pa.RecordBatch.from_pylist(rows, _ROWS)
 
 
 def write_sums(
     rows: DataFrame,
-    table: HashTable,
+    route: Route,
     order: int,
     n_sums: int,
     stored: Callable[[int, Counts], list[np.ndarray]] = lambda _, counts: counts.sums,
     passed_on: Callable[[Counts], Iterable[pa.RecordBatch]] = lambda _: (),
 ) -> DataFrame:
-    """Sum the blocks in ``rows``, one task per shard, and write every shard of ``table``.
+    """Sum the blocks that ``route`` sent as ``rows``, and write every shard of its table.
 
-    The blocks hold ``order`` words and ``n_sums`` sums, of which the first is the count. ``stored``
-    gives a shard's values. The result holds the totals of all shards so far, and whatever blocks
-    ``passed_on`` makes of the sums.
+    The blocks hold ``order`` words and ``n_sums`` sums, of which the first is the count. They are
+    added up as they arrive, so a task holds little more than its shard. ``stored`` gives a shard's
+    values. The result holds the totals of all shards so far, and whatever blocks ``passed_on``
+    makes of the sums.
     """
-
-    def write_shard(own: pa.Table) -> pa.Table:
-        shard, none = own["shard"][0].as_py(), np.empty(0, np.uint8)
-        parts = [_unpack(block.as_py(), order, n_sums) for block in own["block"].drop_null()]
-        counts = Counts.summed([Counts([none] * order, [none] * n_sums), *parts])
-        del parts
+    table = route.table
+
+    def received(batches: Batches, reports: list[dict]) -> Iterator[Counts]:
+        for batch in batches:
+            reports += batch.filter(batch["totals"].is_valid()).to_pylist()
+            for block in batch["block"].drop_null():
+                yield _unpack(block.as_py(), order, n_sums)
+
+    def relay(onward: Route, batches: Batches) -> Batches:
+        reports: list[dict] = []
+        yield from onward.send(received(batches, reports))
+        yield pa.RecordBatch.from_pylist(reports, _ROWS)
+
+    def write_shard(batches: Batches) -> Batches:
+        shard, none, reports = TaskContext.get().partitionId(), np.empty(0, np.uint8), []
+        nothing = Counts([none] * order, [none] * n_sums)
+        counts = _running_sum(nothing, received(batches, reports), route.n_rows)
         n_bytes = table.write_shard(shard, combined_hash(counts.words), stored(shard, counts))
         count = counts.sums[0]
         totals = [n_bytes, np.count_nonzero(count), int(count.sum())]
         totals += [np.count_nonzero(count == k) for k in (1, 2, 3, 4)]
-        reports = own.filter(own["totals"].is_valid()).to_pylist()
         reports.append({"shard": shard, "order": order, "totals": totals})
-        batches = pa.RecordBatch.from_pylist(reports, _ROWS), *passed_on(counts)
-        return pa.Table.from_batches(batches)
-
+        yield pa.RecordBatch.from_pylist(reports, _ROWS)
+        yield from passed_on(counts)
+
+    step = route
+    while step.span > 1:
+        step = step.onward()
+        relays = rows.repartitionById(table.n_shards, "shard")
+        rows = relays.mapInArrow(partial(relay, step), COUNT_ROWS)
     every_shard = rows.sparkSession.range(table.n_shards).selectExpr("int(id) AS shard")
     return (
-        rows.withColumn("shard", F.col("shard") % table.n_shards)
-        .unionByName(every_shard, allowMissingColumns=True)
+        rows.unionByName(every_shard, allowMissingColumns=True)
         .repartitionById(table.n_shards, "shard")
-        .groupBy("shard")
-        .applyInArrow(write_shard, COUNT_ROWS)
+        .mapInArrow(write_shard, COUNT_ROWS)
     )
 
 
@@ -129,10 +187,15 @@ def run_for_totals(rows: DataFrame) -> dict[int, Totals]:
     return {order: Totals(*totals) for order, *totals in rows.groupBy("order").agg(*sums).collect()}
 
 
-def _blocks(table: HashTable, counts: Counts) -> pa.RecordBatch:
-    slices = table.shard_slices(combined_hash(counts.words))
-    rows = [{"shard": shard, "block": _pack(counts.take(own))} for shard, own in slices]
-    return pa.RecordBatch.from_pylist(rows, _ROWS)
+def _running_sum(start: Counts, parts: Iterable[Counts], n_rows: int) -> Counts:
+    """Add ``parts`` to ``start``, whenever both ``n_rows`` and the size of the sum are waiting."""
+    held, n_waiting = [start], 0
+    for part in parts:
+        if n_waiting >= max(n_rows, len(held[0])):
+            held, n_waiting = [Counts.summed(held)], 0
+        held.append(part)
+        n_waiting += len(part)
+    return Counts.summed(held)
 
 
 def _pack(counts: Counts) -> bytes:

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import math
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark import SparkFiles
 
+from pricewright.llm import hash_tables
 from pricewright.llm.hash_tables import HashTable
 from pricewright.llm.hashing import hash_order
 from pricewright.llm.language_model import (
@@ -16,6 +19,7 @@ from pricewright.llm.language_model import (
     score_documents,
     train_language_model,
 )
+from pricewright.llm.ngram_counts import Counts, Route
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import ascii_lower, frame, odd_docs, spaced_words
 
@@ -106,6 +110,42 @@ def test_a_model_too_large_to_map_gives_the_same_scores(spark, model, scores, se
     assert_same_rows(score_documents(frame(spark, odd_docs()), model), scores, tolerance=0)
 
 
+def test_the_lower_orders_of_a_large_model_are_still_mapped(spark, model, scores, set_limit):
+    set_limit(MAPPED_BYTES, sum(totals.n_bytes for totals in model.totals[:-1]))
+    assert_same_rows(score_documents(frame(spark, odd_docs()), model), scores, tolerance=0)
+
+
+def test_counts_that_pass_through_relays_give_the_same_scores(spark, scores):
+    relayed = train_language_model(frame(spark, TRAINING), shard_rows=3500, fan_out=3)
+    assert relayed.n_shards[-1] > 3 * 3
+    assert_same_rows(score_documents(frame(spark, odd_docs()), relayed), scores, tolerance=0)
+
+
+def test_vocabulary_shards_grow_with_the_distinct_words(spark):
+    docs = frame(spark, [(1, " ".join(f"w{n}" for n in range(60_000)))])
+    wide = train_language_model(docs, order=1, shard_rows=5000)
+    assert 10 <= wide.n_shards[0] <= 15 and wide.totals[0].n_grams == 60_001
+
+
+@pytest.mark.parametrize("n_shards", [50, 50_000, 15_000_000])
+def test_a_batch_is_cut_into_few_blocks_for_any_number_of_shards(n_shards):
+    table, words = HashTable("unused", n_shards, "uint32"), np.arange(100_000, dtype=np.uint32)
+    counts = Counts([words], [np.ones(len(words), np.uint8)])
+    (blocks,) = Route.to(table, len(words), fan_out=256).send([counts])
+    assert 50 <= len(blocks) <= 256
+    keys = [0, 2**64 - 1, 2**63, *(-(-(7 << 64) // n_shards) - back for back in (0, 1))]
+    assert table.shards_of(np.uint64(keys)).tolist() == [key * n_shards >> 64 for key in keys]
+
+
+def test_executors_map_their_own_copy_of_a_remote_model(spark, model, scores, monkeypatch):
+    monkeypatch.setattr(hash_tables, "_is_mounted", lambda _: False)
+    fetched = score_documents(frame(spark, odd_docs()), model)
+    assert "Exchange" not in fetched._jdf.queryExecution().executedPlan().toString()
+    assert_same_rows(fetched, scores, tolerance=0)
+    copy = Path(SparkFiles.get(f"3-grams{model.suffix}"))
+    assert len(list(copy.glob("*.arrow"))) == model.n_shards[3]
+
+
 def test_a_saved_model_is_reloaded_and_never_overwritten(spark, model):
     assert load_language_model(spark, model.folder) == model
     with pytest.raises(ValueError, match="not empty"):
