@@ -27,6 +27,9 @@ _DIGEST_BASES = {"digest_high": 0x9E3779B97F4A7C15, "digest_low": 0xC2B2AE3D27D4
 _PLACE = ("first_word", "end_word", "start", "end")
 _PIECE_BYTES = 2 << 20
 _LEAST_PHRASE_WORDS = 4
+# Bits by which a task notes the digests it has seen, and the recurring units it may hold back.
+_SEEN_BITS = 1 << 27
+_HELD_UNITS = 250_000
 
 
 @dataclass(frozen=True)
@@ -82,13 +85,13 @@ def remove_repeated_passages(
 def _later_occurrences(texts: DataFrame, rules: PassageRules) -> DataFrame:
     """Every unit but the earliest with its digest.
 
-    A task settles the repeats within each piece of text itself, and spreads them by document. So of
-    a unit with millions of copies, only one per piece meets the others.
+    A task settles the repeats within its own texts, and spreads them by document. So of a unit that
+    every document holds, about two per task meet the others, as in a partial aggregation.
     """
     schema = texts.schema[:1].add("is_settled", "boolean")
     for name in (*_DIGEST_BASES, *_PLACE):
         schema.add(name, "long")
-    units = texts.mapInArrow(lambda batches: _units(batches, rules), schema)
+    units = texts.mapInArrow(lambda batches: _across_pieces(_units(batches, rules)), schema)
     units = units.withColumn("salt", F.when(F.col("is_settled"), F.xxhash64("doc_key")))
     place = F.struct("doc_key", "first_word")
     same_digest = Window.partitionBy(*_DIGEST_BASES, "salt").orderBy("doc_key", "first_word")
@@ -118,16 +121,56 @@ def _passages(repeats: DataFrame, min_words: int) -> DataFrame:
 
 def _units(batches: Iterator[pa.RecordBatch], rules: PassageRules) -> Iterator[pa.RecordBatch]:
     for batch in filter(len, batches):
-        by_rank = [(field.name, "ascending") for field in batch["doc_key"].type]
         for piece in pieces(batch["text"], _PIECE_BYTES):
-            docs = batch[piece].take(pc.sort_indices(batch["doc_key"][piece], by_rank))
-            keys = docs["doc_key"].to_pylist()
-            docs = docs.filter([key != before for key, before in zip(keys, [None, *keys])])
+            docs = _by_rank(batch[piece])
+            docs = docs.filter(_opens_run_in_any(docs["doc_key"].flatten()))
             words = Words.of(pc.utf8_lower(docs["text"]), ALPHANUMERIC)
             columns = _hashed_units(words, rules)
             yield pa.record_batch({"doc_key": docs["doc_key"].take(columns.pop("text")), **columns})
 
 
+def _across_pieces(unit_batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hold back open units whose digest an earlier piece probably had, and settle them together.
+
+    A unit that is held by mistake is only delayed.
+    """
+    seen, held = np.zeros(_SEEN_BITS // 8, np.uint8), []
+    for units in unit_batches:
+        byte_no, bit_no = np.divmod(units["digest_high"].to_numpy() % _SEEN_BITS, 8)
+        bit = (1 << bit_no).astype(np.uint8)
+        recurs = (seen[byte_no] & bit > 0) & ~units["is_settled"].to_numpy(zero_copy_only=False)
+        np.bitwise_or.at(seen, byte_no, bit)
+        yield units.filter(~recurs)
+        held.append(units.filter(recurs))
+        if sum(map(len, held)) >= _HELD_UNITS:
+            yield _settled(pa.concat_batches(held))
+            held = []
+    if held:
+        yield _settled(pa.concat_batches(held))
+
+
+def _settled(units: pa.RecordBatch) -> pa.RecordBatch:
+    """Open ``units``, once per document, with all but the earliest of each digest settled."""
+    units = _by_rank(units)
+    doc_no = np.cumsum(_opens_run_in_any(units["doc_key"].flatten()))
+    order = np.lexsort([units[name].to_numpy() for name in _DIGEST_BASES])
+    units, doc_no = units.take(order), doc_no[order]
+    is_earliest = _opens_run_in_any([units[name] for name in _DIGEST_BASES])
+    marked = units.set_column(units.column_names.index("is_settled"), "is_settled", ~is_earliest)
+    return marked.filter(is_earliest | opens_run(doc_no))
+
+
+def _by_rank(rows: pa.RecordBatch) -> pa.RecordBatch:
+    fields = [(field.name, "ascending") for field in rows["doc_key"].type]
+    return rows.take(pc.sort_indices(rows["doc_key"], fields))
+
+
+def _opens_run_in_any(columns: list[pa.Array]) -> np.ndarray:
+    """Whether each row differs from the one before it. Nulls equal each other, and so do NaNs."""
+    codes = (pc.dictionary_encode(column, null_encoding="encode").indices for column in columns)
+    return np.any([opens_run(own.to_numpy()) for own in codes], axis=0)
+
+
 def _hashed_units(words: Words, rules: PassageRules) -> dict[str, np.ndarray]:
     """The units of texts that are in the order of their rank."""
     units = np.hstack([_whole_units(words, rules.unit), _windows(words, rules)])

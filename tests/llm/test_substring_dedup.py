@@ -4,11 +4,15 @@ from __future__ import annotations
 
 import re
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from pricewright.llm import substring_dedup
+from pricewright.llm.documents import keyed_texts
 from pricewright.llm.substring_dedup import PassageRules, remove_repeated_passages
-from tests.llm.corpus import frame, in_place_order, numbered, odd_docs, pairs, prose
+from pricewright.streaming.landing import setting
+from tests.llm.corpus import FOOTER, frame, in_place_order, numbered, odd_docs, pairs, prose
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 
@@ -65,6 +69,27 @@ def test_fifty_repeated_words_are_found_anywhere_and_fewer_than_forty_never(spar
     assert changed[11] == changed[2**62] == "" and changed[7].startswith("la " * 40)
 
 
+@pytest.mark.parametrize("rules", [PassageRules(), PassageRules(min_words=1, window_step=None)])
+@pytest.mark.parametrize("rank", [None, "IF(doc_id % 3 = 0, double('NaN'), -doc_id)"])
+def test_small_pieces_give_the_same_result_as_one(spark, rules, rank):
+    docs = numbered(spark, odd_docs() * 4)
+
+    def result() -> list[dict]:
+        return in_place_order(remove_repeated_passages(docs, rules, rank and F.expr(rank)))
+
+    with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", 2):
+        in_pieces = result()
+    assert in_pieces == result()
+
+
+def test_a_line_in_every_document_leaves_a_task_open_only_twice(spark):
+    docs = keyed_texts(frame(spark, [(n, FOOTER) for n in range(60, 0, -1)] * 2)).toArrow()
+    units = substring_dedup._units(iter(docs.to_batches(1)), PassageRules())
+    sent = pa.Table.from_batches(substring_dedup._across_pieces(units)).to_pylist()
+    assert [unit["doc_key"]["doc_id"] for unit in sent if not unit["is_settled"]] == [60, 1]
+    assert [unit["doc_key"]["doc_id"] for unit in sent if unit["is_settled"]] == [*range(2, 61)]
+
+
 def test_a_paragraph_may_be_wrapped_in_another_way(spark):
     texts = ["one two\nthree\n\nfour\n", "five\r\n \r\nOne, two three!\n\none two", "four"]
     rules = PassageRules("paragraph", min_words=2, window_step=None)
