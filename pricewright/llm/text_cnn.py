@@ -49,8 +49,12 @@ class TextCnn:
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         """How likely each whole text has label 1. One without words gets the output bias alone."""
+        return self.probabilities_of(word_buckets(texts, len(self.embeddings)))
+
+    def probabilities_of(self, texts: list[np.ndarray]) -> np.ndarray:
+        """As :meth:`probabilities`, for texts that are given as their :func:`word_buckets`."""
         logits = np.full(len(texts), self.output_bias[0], np.float64)
-        for row, buckets in enumerate(word_buckets(texts, len(self.embeddings))):
+        for row, buckets in enumerate(texts):
             if buckets.size:
                 logits[row] += self.pool(buckets)[0] @ self.output
         return _sigmoid(logits)

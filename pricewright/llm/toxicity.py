@@ -1,12 +1,15 @@
 """Scoring documents for toxicity with a convolutional classifier, and deciding per language.
 
 The classifier is fitted on a bounded sample of labelled texts and has a fixed size. Scoring covers
-every document, and the thresholds come from every label.
+every document. The thresholds come from every label, each with the score of a classifier that never
+saw its text.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from functools import reduce
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -19,14 +22,49 @@ from pricewright.llm.words import map_texts
 from pricewright.runtime import counted_lookup, materialize
 
 DEFAULT_THRESHOLD = 0.7
+MAX_EXAMPLES = 12_000
+MAX_EXAMPLE_BYTES = 40 << 20
 _THRESHOLD_STEPS = 100
+_CALIBRATION_FOLDS = 3
+
+
+@dataclass(frozen=True)
+class _Examples:
+    """The sample: each text's word buckets, its label and the hash of the text."""
+
+    texts: list[np.ndarray]
+    marks: np.ndarray
+    text_hashes: np.ndarray
+    settings: CnnSettings
+
+    @classmethod
+    def of(cls, sample: DataFrame, settings: CnnSettings) -> _Examples:
+        texts, marks, hashes = [], [], []
+        for row in sample.toLocalIterator():
+            texts += word_buckets(pa.array([row.text]), settings.n_buckets)
+            marks.append(row.toxic)
+            hashes.append(row.turn)
+        return cls(texts, np.array(marks, np.int64), np.array(hashes, np.int64), settings)
+
+    def fit(self) -> TextCnn:
+        return train_cnn(self.texts, self.marks, self.settings)
+
+    def out_of_fold_scores(self) -> pa.Table:
+        """Each ``text_hash`` with its ``unseen_score``, from a classifier of the other folds."""
+        scores, folds = np.empty(len(self.texts)), self.text_hashes % _CALIBRATION_FOLDS
+        for fold in np.unique(folds):
+            own = folds == fold
+            classifier = train_cnn([*compress(self.texts, ~own)], self.marks[~own], self.settings)
+            scores[own] = classifier.probabilities_of([*compress(self.texts, own)])
+            del classifier
+        return pa.table({"text_hash": self.text_hashes, "unseen_score": scores})
 
 
 def train_classifier(
     docs: DataFrame,
     labels: DataFrame,
-    max_examples: int = 12_000,
-    max_example_bytes: int = 40 << 20,
+    max_examples: int = MAX_EXAMPLES,
+    max_example_bytes: int = MAX_EXAMPLE_BYTES,
     settings: CnnSettings = CnnSettings(),
 ) -> TextCnn:
     """Fit a classifier to the texts that ``labels`` marks as ``toxic`` 0 or 1, by ``doc_id``.
@@ -37,11 +75,7 @@ def train_classifier(
     examples of both labels, the classifier gives all texts the same score.
     """
     sample = _sample(docs, _known_labels(labels), max_examples, max_example_bytes)
-    texts, marks = [], []
-    for row in sample.toLocalIterator():
-        texts += word_buckets(pa.array([row.text]), settings.n_buckets)
-        marks.append(row.toxic)
-    return train_cnn(texts, np.array(marks, np.int64), settings)
+    return _Examples.of(sample, settings).fit()
 
 
 def score_toxicity(docs: DataFrame, classifier: TextCnn) -> DataFrame:
@@ -59,11 +93,12 @@ def score_toxicity(docs: DataFrame, classifier: TextCnn) -> DataFrame:
 
 
 def calibrate_thresholds(scored: DataFrame, labels: DataFrame, min_labels: int = 10) -> DataFrame:
-    """For each ``lang`` of ``scored``, the ``threshold`` in hundredths with the best F1.
+    """For each ``lang`` of ``scored``, a ``threshold`` in hundredths, chosen by its F1.
 
-    All labelled rows take part. Ties go to the threshold nearest the default, then to the higher.
-    A null language is a language of its own, and one with fewer than ``min_labels`` rows of either
-    label gets no row.
+    All labelled rows take part. With few labels the very best threshold is mostly chance, so of
+    those within one standard error of it the nearest to the default wins, then the higher. A null
+    language is a language of its own, and one with fewer than ``min_labels`` rows of either label
+    gets no row.
     """
     step = F.floor(F.col("score") * _THRESHOLD_STEPS).cast("int")
     histogram = (
@@ -83,10 +118,14 @@ def calibrate_thresholds(scored: DataFrame, labels: DataFrame, min_labels: int =
         )
         .where(F.col("n_rarer") >= max(min_labels, 1))
     )
-    f1 = F.expr("2 * n_caught / (n_flagged + n_toxic)")
+    good_enough = (
+        candidates.withColumn("f1", F.expr("2 * n_caught / (n_flagged + n_toxic)"))
+        .withColumn("best_f1", F.max("f1").over(Window.partitionBy("lang")))
+        .where("f1 >= best_f1 - sqrt(best_f1 * (1 - best_f1) / n_toxic)")
+    )
     nearness = -F.abs(F.col("cut") - round(DEFAULT_THRESHOLD * _THRESHOLD_STEPS))
-    best = F.max_by("cut", F.struct(f1, nearness, "cut"))
-    return candidates.groupBy("lang").agg((best / _THRESHOLD_STEPS).alias("threshold"))
+    chosen = F.max_by("cut", F.struct(nearness, "cut"))
+    return good_enough.groupBy("lang").agg((chosen / _THRESHOLD_STEPS).alias("threshold"))
 
 
 def apply_thresholds(scored: DataFrame, thresholds: DataFrame) -> DataFrame:
@@ -101,15 +140,33 @@ def apply_thresholds(scored: DataFrame, thresholds: DataFrame) -> DataFrame:
     )
 
 
-def judge_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Train, score and calibrate in one go. Without a ``lang`` column, all languages are null.
+def judge_toxicity(
+    docs: DataFrame,
+    labels: DataFrame,
+    max_examples: int = MAX_EXAMPLES,
+    max_example_bytes: int = MAX_EXAMPLE_BYTES,
+    settings: CnnSettings = CnnSettings(),
+) -> DataFrame:
+    """Train as :func:`train_classifier` does, score and calibrate in one go.
+
+    A classifier is too sure of its own examples. So for the thresholds, and only for them, these
+    and their copies are scored by classifiers fitted to the other two of three folds.
 
     Returns one row per row of ``docs``: ``doc_id``, ``lang``, ``score``, ``doc_key``, ``threshold``
-    and ``rejected``.
+    and ``rejected``. Without a ``lang`` column, all languages are null.
     """
-    scored = score_toxicity(docs, train_classifier(docs, labels))
+    sample = _sample(docs, _known_labels(labels), max_examples, max_example_bytes)
+    examples = _Examples.of(sample, settings)
+    unseen, classifier = examples.out_of_fold_scores(), examples.fit()
+    del examples
+    scored = score_toxicity(docs, classifier)
     scores = materialize(scored.select("doc_id", _lang(docs), "score", doc_key().alias("doc_key")))
-    return apply_thresholds(scores, calibrate_thresholds(scores, labels))
+    as_if_unseen = (
+        scores.withColumn("text_hash", F.col("doc_key.text_hash"))
+        .join(F.broadcast(docs.sparkSession.createDataFrame(unseen)), "text_hash", "left")
+        .withColumn("score", F.coalesce("unseen_score", "score"))
+    )
+    return apply_thresholds(scores, calibrate_thresholds(as_if_unseen, labels))
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:

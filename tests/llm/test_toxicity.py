@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 
 import numpy as np
@@ -64,6 +65,44 @@ def test_gradients_match_finite_differences():
             assert gradient[place] == pytest.approx(slope, abs=1e-4)
 
 
+def literal_probability(model: TextCnn, text: str) -> float:
+    (buckets,) = word_buckets(pa.array([text]), len(model.embeddings))
+    vectors = [sum(model.embeddings[row].astype(float) for row in rows) for rows in buckets.T]
+    logit = float(model.output_bias[0])
+    for weights, bias, output in zip(model.filters, model.filter_bias, model.output):
+        peak = 0.0
+        for start in range(len(vectors)):
+            window = [value for vector in vectors[start : start + model.width] for value in vector]
+            peak = max(peak, bias + sum(weight * value for weight, value in zip(weights, window)))
+        logit += peak * output
+    return 1 / (1 + math.exp(-logit))
+
+
+def test_scores_match_a_network_of_plain_loops(classifier):
+    texts = ["", "?!", "ka", "ka zorgle", *(text for _, text in DOCS[300:312])]
+    expected = [literal_probability(classifier, text) for text in texts]
+    assert classifier.probabilities(pa.array(texts)) == pytest.approx(expected, abs=1e-5)
+
+
+def test_thresholds_come_from_classifiers_that_never_saw_the_text(spark, monkeypatch):
+    """Labels that are pure noise can be learnt by heart, but not foretold."""
+    noise = [(doc_id, random.Random(-doc_id - 0.5).randrange(2)) for doc_id, _ in DOCS[:150]]
+    calibrate, used = toxicity.calibrate_thresholds, []
+
+    def recording(scored, labels):
+        used.append(scored)
+        return calibrate(scored, labels)
+
+    def share_right(scored) -> float:
+        return np.mean([(row.score > 0.5) == dict(noise)[row.doc_id] for row in scored.collect()])
+
+    monkeypatch.setattr(toxicity, "calibrate_thresholds", recording)
+    eager = CnnSettings(n_buckets=1 << 16, embedding_rate=1)
+    docs = frame(spark, DOCS[:150])
+    judged = toxicity.judge_toxicity(docs, label_table(spark, noise), settings=eager)
+    assert share_right(judged) > 0.9 and share_right(used[0]) < 0.65
+
+
 def test_held_out_texts_are_classified_and_odd_ones_scored(spark, classifier):
     at_the_very_end = (1, f"{prose(1, 40_000)} {INSULTS[0]}")
     docs = [*DOCS[300:], at_the_very_end, *odd_docs()]
@@ -106,10 +145,17 @@ def test_each_language_gets_the_threshold_that_separates_its_labels(spark):
     assert [row.rejected for row in rows] == [*marks[:-2], False, False]
 
 
-def test_documents_without_a_language_column(spark, labels, classifier, monkeypatch):
-    monkeypatch.setattr(toxicity, "train_classifier", lambda *_: classifier)
-    kept = toxicity.drop_toxic(frame(spark, DOCS[:80]), labels).collect()
-    assert sorted(map(tuple, kept)) == [doc for doc in DOCS[:80] if doc[0] % 4]
+def test_one_stray_label_does_not_move_a_threshold(spark):
+    cases = [(0.9, 1)] * 40 + [(0.01, 0)] * 200 + [(0.01, 1)] * 5 + [(0.2, 1)]
+    values, marks = zip(*cases)
+    scored = frame(spark, [(n, "") for n in range(246)], lang=["en"] * 246, score=values)
+    thresholds = toxicity.calibrate_thresholds(scored, label_table(spark, [*enumerate(marks)]))
+    assert thresholds.collect() == [("en", 0.7)]
+
+
+def test_documents_without_a_language_column(spark, labels):
+    kept = toxicity.drop_toxic(frame(spark, DOCS), labels).collect()
+    assert sorted(map(tuple, kept)) == [doc for doc in DOCS if doc[0] % 4]
 
 
 def test_empty_tables(spark):
