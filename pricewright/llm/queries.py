@@ -32,6 +32,7 @@ from pricewright.llm import (
     toxicity,
 )
 from pricewright.llm.documents import whole_text
+from pricewright.runtime import new_folder
 from pricewright.sources.files import read_parquet
 from pricewright.sources.readers import require_columns
 
@@ -108,6 +109,15 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quality_rule_ablations(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store the quality ledger, and read from it what each rule of each policy alone removes."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    ledger = quality_rules.save_ledger(docs, output_dir or new_folder(spark, "quality-ledger"))
+    return quality_rules.rule_ablations(ledger)
+
+
 def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document holds secrets, as ``kind:start:end``, without the secrets themselves.
 
