@@ -8,7 +8,7 @@ with too many rows for one group are fitted by the whole cluster instead, with t
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -25,7 +25,8 @@ from pricewright.operators.series import SeriesFrame
 from pricewright.operators.specs import HORIZONS
 from pricewright.operators.validation import fold_number
 from pricewright.runtime import GROUP_ROWS
-from pricewright.trees.growing import Request, fit_all
+from pricewright.trees.ensemble import BOOSTED
+from pricewright.trees.growing import Problem, Request, boost_each, fit_all
 
 HOLDOUT = "split_role = 'holdout'"
 SCORING = "is_scoring"
@@ -36,6 +37,9 @@ FIT_COST = 200.0
 # Rows times trees times levels that one task gets through in a few seconds.
 _STEPS_PER_BATCH = 2_000_000
 _BATCH_COST = 100 * FIT_COST
+# Lone boosted fits wait for each other until they have about this many train rows.
+_WAITING_ROWS = 24_000
+_MOST_WAITING = 512
 
 
 def with_batch_count(models: DataFrame, features: SeriesFrame, levels: str, most: str) -> DataFrame:
@@ -75,16 +79,32 @@ def fit_and_report(features: SeriesFrame, trials: DataFrame, report: Report, on:
 def _fit_in_groups(
     key: Sequence[str], trials: DataFrame, reporter: Reporter, rows: DataFrame
 ) -> DataFrame:
+    """A batch of trials is work enough for one call. Other groups are passed on, many at a time."""
+
     def fit_group(own_rows: pa.Table, own_trials: pa.Table) -> pa.Table:
-        if not len(own_rows):
-            return reporter.table([])
-        ordered = own_rows.sort_by("seq")
-        train, wanted = ordered.filter(ordered["is_train"]), ordered.filter(ordered["is_wanted"])
-        fitted = _fit_in_task(train, [Trial.of(row) for row in own_trials.to_pylist()])
-        return reporter.table([reporter.report(model, wanted, number) for number, model in fitted])
+        return reporter.table(list(_fit_in_task([(own_rows, own_trials)], reporter)))
+
+    def pass_on(own_rows: pa.Table, own_trials: pa.Table) -> pa.Table:
+        return pa.table({"rows": [_as_stream(own_rows)], "trials": [_as_stream(own_trials)]})
+
+    def fit_many(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs = (pair for batch in batches for pair in zip(*batch.columns))
+        tables = ([pa.ipc.open_stream(own.as_py()).read_all() for own in pair] for pair in pairs)
+        for reported in _fit_in_task(tables, reporter):
+            yield from reported.to_batches()
 
     groups = rows.groupBy(*key).cogroup(complete_trials(trials, key).groupBy(*key))
-    return groups.applyInArrow(fit_group, reporter.schema)
+    if "batch" in key:
+        return groups.applyInArrow(fit_group, reporter.schema)
+    passed_on = groups.applyInArrow(pass_on, "rows binary, trials binary")
+    return passed_on.mapInArrow(fit_many, reporter.schema)
+
+
+def _as_stream(table: pa.Table) -> bytes:
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, table.schema) as writer:
+        writer.write_table(table)
+    return sink.getvalue().to_pybytes()
 
 
 def _needed_rows(features: DataFrame, on: str) -> DataFrame:
@@ -97,18 +117,44 @@ def _needed_rows(features: DataFrame, on: str) -> DataFrame:
     ).where("n_train > 0 AND (is_train OR is_wanted)")
 
 
-def _fit_in_task(train: pa.Table, trials: Sequence[Trial]) -> Iterator[tuple[int, Model]]:
-    """Trials that see the same matrix share its scaling and sorting, and grow together."""
-    features, together = matrix(train["features"]), defaultdict(list)
-    labels, folds = train["label"].to_numpy(), train["fold"].to_numpy()
-    for trial in trials:
-        together[trial.shared_work].append(trial)
-    for own in together.values():
-        scaler = _scaler_of(own[0], features)
-        requests = [Request([m.rows(folds) for m in trial.members], trial.learner) for trial in own]
-        fitted = fit_all(scaler.apply(features), labels, requests, own[0].margin)
-        for trial, ensemble in zip(own, fitted):
-            yield trial.number, Model(scaler, ensemble, trial.is_refit)
+def _fit_in_task(groups: Iterable[Sequence[pa.Table]], reporter: Reporter) -> Iterator[pa.Table]:
+    """The report on every trial of the ``groups``, each a model's rows and its trials.
+
+    Trials that see the same matrix share its scaling and sorting, and grow together. A boosted fit
+    that has its matrix to itself grows beside those of other models instead.
+    """
+    problems, owners = [], []
+
+    def report_on_waiting() -> Iterator[pa.Table]:
+        for place, ensemble in boost_each(problems):
+            trial, scaler, wanted = owners[place]
+            yield reporter.report(Model(scaler, ensemble, trial.is_refit), wanted, trial.number)
+        del problems[:], owners[:]
+
+    for rows, trials in groups:
+        if not len(rows):
+            continue
+        ordered = rows.sort_by("seq")
+        train, wanted = ordered.filter(ordered["is_train"]), ordered.filter(ordered["is_wanted"])
+        features, together = matrix(train["features"]), defaultdict(list)
+        labels, folds = train["label"].to_numpy(), train["fold"].to_numpy()
+        for trial in map(Trial.of, trials.to_pylist()):
+            together[trial.shared_work].append(trial)
+        for own in together.values():
+            scaler, margin = _scaler_of(own[0], features), own[0].margin
+            requests = [Request([m.rows(folds) for m in t.members], t.learner) for t in own]
+            x, (members, learner) = scaler.apply(features), requests[0]
+            if learner.kind == BOOSTED and len(requests) == len(members) == 1:
+                problems.append(Problem(x, labels, members[0], learner, margin))
+                owners.append((own[0], scaler, wanted))
+            else:
+                for trial, ensemble in zip(own, fit_all(x, labels, requests, margin)):
+                    model = Model(scaler, ensemble, trial.is_refit)
+                    yield reporter.report(model, wanted, trial.number)
+            n_waiting = sum(len(problem.x) for problem in problems)
+            if n_waiting >= _WAITING_ROWS or len(problems) >= _MOST_WAITING:
+                yield from report_on_waiting()
+    yield from report_on_waiting()
 
 
 def _scaler_of(trial: Trial, features: np.ndarray) -> Scaler:

@@ -7,6 +7,7 @@ nodes sort the whole-number ranks of their few rows. Either way, exact sums deci
 from __future__ import annotations
 
 from bisect import bisect_left, bisect_right
+from collections.abc import Sequence
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -23,6 +24,7 @@ _VALUES_PER_SHORTLIST = 3_000_000
 _LEAST_VALUES_SHORTLISTED = 36_000
 _LEAST_SHORTLISTED = 7
 _LEAST_SHORTLISTED_SHARE = 0.03
+_LEAST_SHARE_OF_STACK = 0.15
 
 # In a heavier node, sums of 16 bits are too coarse to rule out much.
 _MOST_SHORTLISTED_WEIGHT = 600
@@ -42,7 +44,8 @@ class SortedColumns(NamedTuple):
     """The columns of ``x`` that vary, those with missing values first.
 
     By column and row, ``ranks`` has 0 for a missing value, and else its place, from 1, among the
-    column's distinct ``values``. Thresholds are raised by ``margin``.
+    column's distinct ``values``. Thresholds are raised by ``margin``. A model has at most
+    ``model_rows``, which are fewer than all if ``x`` stacks the matrices of several.
     """
 
     x: np.ndarray
@@ -51,19 +54,25 @@ class SortedColumns(NamedTuple):
     values: np.ndarray
     ranks: np.ndarray
     blocks: SortedBlocks
+    model_rows: int
 
     @classmethod
-    def of(cls, x: np.ndarray, margin: float = 0.0) -> SortedColumns:
+    def of(cls, x: np.ndarray, margin: float = 0.0, sizes: Sequence[int] = ()) -> SortedColumns:
+        """With ``sizes``, ``x`` is a stack of matrices, and each has ranks of its own."""
+        sizes = np.array(sizes or [len(x)])
         varies, is_patchy = np.fmin.reduce(x) < np.fmax.reduce(x), np.isnan(x).any(axis=0)
         _, feature = np.stack([varies & is_patchy, varies & ~is_patchy]).nonzero()
-        rows = np.argsort(x.T[feature], axis=1)
-        ordered = np.take_along_axis(x.T[feature], rows, axis=1)
-        places = (1 + (np.diff(ordered, prepend=np.nan) > 0).cumsum(axis=1)) * ~np.isnan(ordered)
+        columns, bounds = x.T[feature], np.append(0, sizes.cumsum())
+        rows = np.hstack([columns[:, at:end].argsort(axis=1) + at for at, end in pairwise(bounds)])
+        ordered = np.take_along_axis(columns, rows, axis=1)
+        is_new = np.diff(ordered, prepend=np.nan) > 0
+        is_new[:, bounds[1:-1]] = True
+        places = (1 + is_new.cumsum(axis=1)) * ~np.isnan(ordered)
         values, ranks = np.empty((len(feature), len(x) + 1)), np.empty(rows.shape, np.int32)
         np.put_along_axis(values, places, ordered, axis=1)
         np.put_along_axis(ranks, rows, places, axis=1)
-        blocks = SortedBlocks.of(rows, places, np.count_nonzero(varies & is_patchy))
-        return cls(x, margin, feature, values, ranks, blocks)
+        blocks = SortedBlocks.of(rows, places, np.count_nonzero(varies & is_patchy), sizes)
+        return cls(x, margin, feature, values, ranks, blocks, int(sizes.max()))
 
     def best_splits(
         self, node: np.ndarray, weight: np.ndarray, target: np.ndarray, penalty: float
@@ -75,8 +84,8 @@ class SortedColumns(NamedTuple):
         all left or all right. Ties go to the earlier feature, the lower threshold, then left.
         Weights and the penalty are whole numbers, and entries without weight take no part.
         """
-        found = self._best_cuts(Nodes.of(len(self.x), node, weight, target, penalty))
-        if not found:
+        nodes = Nodes.of(len(self.x), node, weight, target, penalty, self.model_rows)
+        if not (found := self._best_cuts(nodes)):
             return node[:0], Rules(node[:0], np.empty(0), np.empty(0, bool))
         cuts = found[0] if len(found) == 1 else _Cuts(*map(np.concatenate, zip(*found)))
         ranking = np.lexsort([~cuts.missing_left, cuts.low, self.feature[cuts.column], cuts.node])
@@ -90,11 +99,13 @@ class SortedColumns(NamedTuple):
     def _best_cuts(self, nodes: Nodes) -> list[_Cuts]:
         """Shortlist large nodes if they are many. Sort the rest, and those with long lists."""
         found, is_open = [], nodes.could_gain() & (len(self.feature) > 0)
-        is_large = nodes.sizes > _LEAST_SHORTLISTED + _LEAST_SHORTLISTED_SHARE * len(self.x)
+        is_stack = self.model_rows < len(self.x)
+        is_large = nodes.sizes > _LEAST_SHORTLISTED + _LEAST_SHORTLISTED_SHARE * self.model_rows
         (large,) = (is_open & is_large & (nodes.whole <= _MOST_SHORTLISTED_WEIGHT)).nonzero()
-        if nodes.sizes[large].sum() * len(self.feature) < _LEAST_VALUES_SHORTLISTED:
+        least = max(_LEAST_VALUES_SHORTLISTED, _LEAST_SHARE_OF_STACK * self.ranks.size * is_stack)
+        if nodes.sizes[large].sum() * len(self.feature) < least:
             large = large[:0]
-        step = max(_VALUES_PER_SHORTLIST // max(self.ranks.size, 1), 1)
+        step = max(_VALUES_PER_SHORTLIST // max(self.model_rows * len(self.feature), 1), 1)
         for some in (large[at : at + step] for at in range(0, len(large), step)):
             slot, column, low = shortlist(self.blocks, nodes.take(some))
             is_open[some] = np.bincount(slot, minlength=len(some)) > len(self.feature)

@@ -7,17 +7,22 @@ Scalable Tree Boosting System" (2016), whose leaf penalty shrinks small leaves.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
 
 from pricewright.trees.ensemble import BOOSTED, FOREST, LEAF, Ensemble, Rules, Trees
 from pricewright.trees.exact_search import SortedColumns
+from pricewright.trees.nodes import count_bits, run_starts
 from pricewright.trees.sampling import Purpose, resamples, uniform
 
 # Trees are grown together while trees times rows times columns stay about this few.
 _ELEMENTS_PER_PASS = 2_500_000
+# Small models are stacked up to this many rows, which is enough to share the fixed cost of a level.
+_ROWS_PER_STACK = 4_096
 # Once glibc has freed a block this large, it keeps work arrays instead of mapping each one anew.
 _SCRATCH_BYTES = 31 << 20
 
@@ -50,6 +55,16 @@ class Request(NamedTuple):
     learner: Learner
 
 
+class Problem(NamedTuple):
+    """One boosted model to fit on the listed ``rows`` of a matrix of its own."""
+
+    x: np.ndarray
+    labels: np.ndarray
+    rows: np.ndarray
+    learner: Learner
+    margin: float = 0.0
+
+
 def fit(
     x: np.ndarray,
     labels: np.ndarray,
@@ -82,12 +97,11 @@ def fit_all(
     else:
         members, firsts = [rows for own, _ in requests for rows in own], np.cumsum([0, *sizes])
         base = np.array([_mean(labels[rows]) for rows in members])
-        settings = np.repeat([own[2:] for own in learners], sizes, axis=0)
-        parts = [
-            grower.boost(members[some], base[some], n_trees, *settings[some].T)
-            for some in grower.passes(len(members))
-        ]
-    trees, rules = Trees.joined(parts), Rules(*map(np.concatenate, zip(*grower.rules)))
+        settings, parts = np.repeat([own[1:] for own in learners], sizes, axis=0), []
+        for some in grower.passes(len(members)):
+            entries = _Entries.of_copies(members[some], len(labels))
+            parts.append(grower.boost(entries, base[some], *settings[some].T))
+    trees, rules = Trees.joined(parts), grower.all_rules()
 
     def cut_out(learner: Learner, own: slice) -> Ensemble:
         roots = trees.roots[own, : learner.n_estimators]
@@ -96,6 +110,41 @@ def fit_all(
     return [cut_out(own, slice(at, at + size)) for own, at, size in zip(learners, firsts, sizes)]
 
 
+def boost_each(problems: Sequence[Problem]) -> Iterator[tuple[int, Ensemble]]:
+    """The place and the model of every problem, each the same as if it were fitted alone.
+
+    A level of one small tree costs more in calls than in arithmetic. So matrices of like shape are
+    stacked, and their trees grow side by side, each on its own rows.
+    """
+    keep_work_arrays()
+    alike = defaultdict(list)
+    for place, own in sorted(enumerate(problems), key=lambda pair: pair[1].learner.n_estimators):
+        n_rows, n_columns = own.x.shape
+        alike[count_bits(n_rows), round(math.log2(n_columns + 1)), own.margin].append(place)
+    for (row_bits, *_), places in alike.items():
+        for some in batched(places, max(_ROWS_PER_STACK >> row_bits, 1)):
+            yield from zip(some, _boost_stack([problems[place] for place in some]))
+
+
+def _boost_stack(problems: Sequence[Problem]) -> Iterator[Ensemble]:
+    sizes = [len(own.x) for own in problems]
+    firsts = np.cumsum([0, *sizes])
+    x = np.zeros((firsts[-1], max(own.x.shape[1] for own in problems)))
+    for own, first in zip(problems, firsts):
+        x[first : first + len(own.x), : own.x.shape[1]] = own.x
+    columns = SortedColumns.of(x, problems[0].margin, sizes)
+    labels = np.concatenate([own.labels for own in problems])
+    grower = _Grower(columns, labels, leaf_penalty(BOOSTED))
+    listed = [own.rows + first for own, first in zip(problems, firsts)]
+    entries = _Entries(np.arange(len(sizes)).repeat(sizes), np.arange(len(x)), listed)
+    base = np.array([_mean(labels[rows]) for rows in listed])
+    trees = grower.boost(entries, base, *np.transpose([own.learner[1:] for own in problems]))
+    rules = grower.all_rules()
+    for place, own in enumerate(problems):
+        roots = trees.roots[[place], : own.learner.n_estimators]
+        yield Ensemble(BOOSTED, base[[place]], trees.part(roots), rules)
+
+
 def keep_work_arrays() -> None:
     """Let this process reuse the memory of work arrays, which spares it a fault for every page."""
     np.empty(_SCRATCH_BYTES, np.uint8)
@@ -106,6 +155,20 @@ def _mean(values: np.ndarray) -> float:
     return min(max(values.mean(), values.min()), values.max())
 
 
+class _Entries(NamedTuple):
+    """The ``tree`` and the ``row`` of every entry, and the entries ``listed`` for each tree."""
+
+    tree: np.ndarray
+    row: np.ndarray
+    listed: Sequence[np.ndarray]
+
+    @classmethod
+    def of_copies(cls, rows_by_tree: Sequence[np.ndarray], n_rows: int) -> _Entries:
+        """For trees that each have their own copy of all rows."""
+        listed = [rows + k * n_rows for k, rows in enumerate(rows_by_tree)]
+        return cls(*np.indices((len(listed), n_rows)).reshape(2, -1), listed)
+
+
 class _Grower:
     """Grows trees over one matrix, and gathers the ``rules`` to which they refer by number."""
 
@@ -113,6 +176,9 @@ class _Grower:
         self.columns, self.labels, self.penalty = columns, labels, penalty
         self.rules, self._n_rules = [Rules.numbered_from_one([], [], [])], 1
 
+    def all_rules(self) -> Rules:
+        return Rules(*map(np.concatenate, zip(*self.rules)))
+
     def passes(self, n_trees: int) -> list[slice]:
         """Runs of about equal length, into which ``n_trees`` are cut to be grown together."""
         elements = n_trees * len(self.labels) * max(len(self.columns.feature), 1)
@@ -129,51 +195,48 @@ class _Grower:
             for member_no in np.unique(member_nos[some]):
                 own = streams[some][member_nos[some] == member_no]
                 drawn.extend(resamples(members[member_no], Purpose.BAGGING, own))
-            targets = np.tile(self.labels, len(drawn))
-            weight = np.bincount(self._entries(drawn), minlength=len(targets))
-            trees, tree_no, _ = self._grow(weight, targets, np.full(len(drawn), max_depth))
+            entries = _Entries.of_copies(drawn, len(self.labels))
+            targets, depths = np.tile(self.labels, len(drawn)), np.full(len(drawn), max_depth)
+            weight = np.bincount(np.concatenate(entries.listed), minlength=len(targets))
+            trees, tree_no, _ = self._grow(entries, weight, targets, depths)
             parts.append(trees._replace(value=trees.value.clip(*ranges[some][tree_no].T)))
         trees = Trees.joined(parts)
         return trees._replace(roots=trees.roots.reshape(len(members), n_trees))
 
     def boost(
         self,
-        members: Sequence[np.ndarray],
+        entries: _Entries,
         base: np.ndarray,
-        n_trees: int,
+        n_trees: np.ndarray,
         max_depth: np.ndarray,
         rate: np.ndarray,
         share: np.ndarray,
     ) -> Trees:
-        """``n_trees`` for each of the ``members``, by its own settings."""
-        entries = self._entries(members)
-        places = np.concatenate([np.arange(len(rows)) for rows in members])
-        member_no = entries // len(self.labels)
-        residuals, shares, added = self.labels - base[:, None], share[member_no], []
-        all_kept = np.bincount(entries, minlength=residuals.size).reshape(residuals.shape)
-        for tree_no in range(n_trees):
+        """A model for each tree of ``entries``, by its own settings, filled up with lone leaves."""
+        listed, starts = np.concatenate(entries.listed), run_starts(entries.tree)
+        places = np.concatenate([np.arange(len(own)) for own in entries.listed])
+        residuals, added = self.labels[entries.row] - base[entries.tree], []
+        all_kept, shares = np.bincount(listed, None, len(residuals)), share[entries.tree[listed]]
+        for tree_no in range(int(n_trees.max())):
             (draws,) = uniform(Purpose.SUBSAMPLING, [tree_no], np.arange(places.max() + 1))
-            left_out = np.bincount(entries.compress(draws[places] >= shares), None, residuals.size)
-            weight = all_kept - left_out.reshape(residuals.shape)
-            np.copyto(weight, all_kept, where=~weight.any(axis=1, keepdims=True))
-            trees, member, leaf = self._grow(weight.ravel(), residuals.ravel(), max_depth)
+            left_out = np.bincount(listed.compress(draws[places] >= shares), None, len(residuals))
+            weight, depths = all_kept - left_out, max_depth * (tree_no < n_trees)
+            np.copyto(weight, all_kept, where=(np.add.reduceat(weight, starts) == 0)[entries.tree])
+            trees, member, leaf = self._grow(entries, weight, residuals, depths)
             value = rate[member] * trees.value
             added.append(trees._replace(roots=trees.roots[:, None], value=value))
-            residuals -= value[leaf].reshape(residuals.shape)
+            residuals -= value[leaf]
         return Trees.joined(added, axis=1)
 
-    def _entries(self, rows_by_tree: Sequence[np.ndarray]) -> np.ndarray:
-        return np.concatenate([rows + k * len(self.labels) for k, rows in enumerate(rows_by_tree)])
-
     def _grow(
-        self, weight: np.ndarray, target: np.ndarray, max_depth: np.ndarray
+        self, entries: _Entries, weight: np.ndarray, target: np.ndarray, max_depth: np.ndarray
     ) -> tuple[Trees, np.ndarray, np.ndarray]:
-        """One tree per copy of the rows, the tree of each node, and the leaf of each entry.
+        """The trees of the ``entries``, the tree of each node, and the leaf of each entry.
 
         Entries without weight take no part in the search, but go down the trees with the others.
         """
         tree_nos, first = [np.arange(len(max_depth))], 0
-        node, row = np.indices((len(max_depth), len(self.labels))).reshape(2, -1)
+        node, row = entries.tree.copy(), entries.row
         levels, sums = [], (weight.astype(float), weight * target)
         while len(tree_no := tree_nos[-1]):
             end = first + len(tree_no)

@@ -42,9 +42,18 @@ class Nodes(NamedTuple):
 
     @classmethod
     def of(
-        cls, n_rows: int, node: np.ndarray, weight: np.ndarray, target: np.ndarray, penalty: float
+        cls,
+        n_rows: int,
+        node: np.ndarray,
+        weight: np.ndarray,
+        target: np.ndarray,
+        penalty: float,
+        model_rows: int,
     ) -> Nodes:
-        """All nodes with a weighted entry. Entry ``t * n_rows + r`` is row ``r`` in tree ``t``."""
+        """All nodes with a weighted entry. Entry ``t * n_rows + r`` is row ``r`` in copy ``t``.
+
+        Sums are rounded as suits a model of ``model_rows``.
+        """
         (listed,) = (weight > 0).nonzero()
         listed = listed[node[listed].astype(np.min_scalar_type(node.max())).argsort(kind="stable")]
         node, weight, target = node[listed], weight[listed], target[listed]
@@ -58,7 +67,7 @@ class Nodes(NamedTuple):
         deviations = weight * (target - mean[owner])
         spread = np.add.reduceat(np.abs(deviations), starts) + penalty * np.abs(mean)
         unit = (spread + _NO_DIVISION_BY_ZERO) * 2.0**-SUM_BITS
-        weight_bits = max(int(whole.max(initial=0)), n_rows + 2).bit_length()
+        weight_bits = max(int(whole.max(initial=0)).bit_length(), count_bits(model_rows))
         grains = np.rint(deviations * (2.0 ** -(weight_bits + 1) / unit)[owner])
         steps = grains.astype(np.int64) << weight_bits + 1
         half = np.add.reduceat(steps, starts) >> 1
@@ -97,6 +106,11 @@ class Nodes(NamedTuple):
         return np.where(gain > MIN_GAIN, best - TIE_TOLERANCE * gain / self.scale, np.inf)[owner]
 
 
+def count_bits(n_rows: int) -> int:
+    """The low bits of a sum that hold its weight, in a model of ``n_rows``."""
+    return (n_rows + 2).bit_length()
+
+
 def spread_out(starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Ranges with these ``starts`` and ``sizes`` in a row: each value's range, and the value."""
     run = np.arange(len(sizes)).repeat(sizes)

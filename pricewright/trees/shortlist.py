@@ -3,7 +3,8 @@
 All nodes go down the same sorted columns side by side, in 16-bit sums of ``D`` and of the imbalance
 ``a - b``, to which rows outside a node add nothing. A block of rows is opened only if its extreme
 sums could beat a cut that is already known. Every bound allows for rounding, so no cut that wins or
-ties is ever ruled out.
+ties is ever ruled out. In a stack of several models' matrices, each model's nodes go down its own
+columns, and all models advance together.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from pricewright.trees.nodes import SUM_BITS, Nodes
+from pricewright.trees.nodes import SUM_BITS, Nodes, spread_out
 
 _BLOCK_ROWS = 12
 _COARSE_UNIT = 2.0 ** (15 - SUM_BITS)
@@ -21,7 +22,7 @@ _FLOAT_SLACK = 1 - 2e-4
 
 
 class SortedBlocks(NamedTuple):
-    """The known values of each column in order, by place in the block, block and column.
+    """The known values of each column in order, by place in the block, block, column and model.
 
     ``rows`` is filled up with the number after the last row, and ``rises`` says whether a greater
     value follows. The first ``n_patchy`` columns have missing values.
@@ -30,58 +31,77 @@ class SortedBlocks(NamedTuple):
     rows: np.ndarray
     ranks: np.ndarray
     rises: np.ndarray
-    n_rows: int
+    model_of_row: np.ndarray
     n_patchy: int
 
     @classmethod
-    def of(cls, rows: np.ndarray, ranks: np.ndarray, n_patchy: int) -> SortedBlocks:
-        """From each column's ``rows`` by value and their ``ranks``, which end in 0 if missing."""
+    def of(
+        cls, rows: np.ndarray, ranks: np.ndarray, n_patchy: int, sizes: np.ndarray
+    ) -> SortedBlocks:
+        """From each column's ``rows`` by model and value, and their ``ranks``, 0 if missing."""
 
         def in_blocks(by_column: np.ndarray, filler: int) -> np.ndarray:
-            filled = np.full((n_blocks * _BLOCK_ROWS, n_columns), filler, by_column.dtype)
-            filled[:n_rows] = by_column.T
-            return filled.reshape(n_blocks, _BLOCK_ROWS, n_columns).swapaxes(0, 1).copy()
+            filled = np.full(shape, filler, by_column.dtype)
+            filled[place % _BLOCK_ROWS, place // _BLOCK_ROWS, :, model] = by_column.T
+            return filled
 
-        n_columns, n_rows = rows.shape
-        n_blocks, rises = -(-n_rows // _BLOCK_ROWS), np.diff(ranks, append=0) > 0
-        known_rows = in_blocks(np.where(ranks > 0, rows, n_rows), n_rows)
-        return cls(known_rows, in_blocks(ranks, 0), in_blocks(rises, 0), n_rows, n_patchy)
+        model, place = spread_out(np.zeros_like(sizes), sizes)
+        shape = _BLOCK_ROWS, -(-sizes.max() // _BLOCK_ROWS), len(rows), len(sizes)
+        rises = (np.diff(ranks, append=0) > 0) & (place + 1 < sizes[model])
+        known_rows = in_blocks(np.where(ranks > 0, rows, len(model)), len(model))
+        return cls(known_rows, in_blocks(ranks, 0), in_blocks(rises, 0), model, n_patchy)
 
 
 def shortlist(blocks: SortedBlocks, nodes: Nodes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The node, the column and the last rank on the left of every cut that may be best."""
-    node, cell = _Scan(blocks, nodes).leading_cuts()
-    return node, cell % blocks.rows.shape[2], blocks.ranks.take(cell)
+    scan, (n_columns, n_models) = _Scan(blocks, nodes), blocks.rows.shape[2:]
+    lane, cell = scan.leading_cuts()
+    return scan.node_in_lane[lane], cell // n_models % n_columns, blocks.ranks.take(cell)
 
 
 class _Scan:
     """Nodes in 16 bits, always along the last axis. A sum is within ``error`` of the true ``D``.
 
+    That axis has ``width`` lanes for each model, of which those without a node reach no score.
     Scores here are a quarter of the exact ones. A node's best cut reaches what is ``known``, unless
     none gains anything.
     """
 
     def __init__(self, blocks: SortedBlocks, nodes: Nodes):
+        def by_lane(by_node: np.ndarray, filler: float = 0) -> np.ndarray:
+            lanes = np.full((*by_node.shape[:-1], n_models * self.width), filler, by_node.dtype)
+            lanes[..., model * self.width + own_lane] = by_node
+            return lanes
+
         exact, starts = nodes.steps * _COARSE_UNIT, nodes.bounds[:-1]
-        rounded, entries = np.rint(exact), nodes.rows * len(starts) + nodes.owner
-        self.blocks, self.steps = blocks, np.zeros((2, blocks.n_rows + 1, len(starts)), np.int16)
-        self.steps[0].ravel()[entries] = rounded.astype(np.int16)
-        self.steps[1].ravel()[entries] = 2 * (nodes.steps & nodes.weight_mask).astype(np.int16)
-        totals, first_sum = self.steps.sum(axis=1, dtype=np.int16), nodes.first_sum * _COARSE_UNIT
-        self.first = np.array([first_sum, totals[1] // -2], np.int16)
-        self.last = self.first + totals
+        n_models = blocks.rows.shape[3]
+        counts = np.bincount(blocks.model_of_row[nodes.rows[starts]])
+        model, own_lane = spread_out(np.zeros_like(counts), counts)
+        # NumPy copies short rows fastest if their length is a power of two.
+        self.width = len(starts) if n_models == 1 else 1 << int(counts.max() - 1).bit_length()
+        rounded, entries = np.rint(exact), nodes.rows * self.width + own_lane[nodes.owner]
+        self.blocks = blocks
+        self.steps = np.zeros((2, len(blocks.model_of_row) + 1, self.width), np.int16)
+        both = rounded.astype(np.int16), 2 * (nodes.steps & nodes.weight_mask).astype(np.int16)
+        self.steps[0].ravel()[entries], self.steps[1].ravel()[entries] = both
+        totals = np.array([np.add.reduceat(own, starts, dtype=np.int16) for own in both])
+        first_sum = nodes.first_sum * _COARSE_UNIT
+        self.first = by_lane(np.array([first_sum, totals[1] // -2], np.int16))
+        self.last = self.first + by_lane(totals)
         off = np.add.reduceat(np.abs(rounded - exact), starts) + np.abs(totals[0] + 2 * first_sum)
-        self.error = np.int16(off / 2 + 3)
+        self.error = by_lane(np.int16(off / 2 + 3))
         # A hair too large, so that no side is ever empty.
-        self.whole_squared = np.nextafter(np.float32(nodes.whole**2), np.float32(np.inf))
-        self.known = np.float32(nodes.toll / nodes.scale * _COARSE_UNIT**2 / 4)
+        whole_squared = np.nextafter(np.float32(nodes.whole**2), np.float32(np.inf))
+        self.whole_squared = by_lane(whole_squared, np.inf)
+        self.known = by_lane(np.float32(nodes.toll / nodes.scale * _COARSE_UNIT**2 / 4), np.inf)
+        self.node_in_lane = by_lane(np.arange(len(starts)))
 
     def leading_cuts(self) -> tuple[np.ndarray, np.ndarray]:
-        """The nodes of all cuts that may be best, and the cells of the blocks that they follow."""
+        """The lanes of all cuts that may be best, and the cells of the blocks that they follow."""
         edges, ups, downs = self._block_sums()
         left_sum, imbalance = edges[:, 1:-1]
         least = np.abs(left_sum) * ((edges[1, 0] < imbalance) & (imbalance < edges[1, -1]))
-        least[~self.blocks.rises[-1, :-1]] = 0
+        least *= self.blocks.rises[-1, :-1].repeat(self.width, axis=-1)
         best = np.sqrt(self._scores(least, imbalance).max(axis=0, initial=0).max(axis=0))
         overrated = self.error / np.sqrt(self.whole_squared - np.square(self.last[1] - 2.0))
         self.known = np.maximum(self.known, np.float32(best - overrated).clip(0) ** 2)
@@ -105,14 +125,17 @@ class _Scan:
         weights = weights.astype(np.min_scalar_type(_BLOCK_ROWS * int(weights.max())))
         edges = np.empty((2, len(first) + 1, first.shape[1], len(self.known)), np.int16)
         (ups, downs), sums = np.empty((2, *edges[:, 1:].shape), np.int16), edges[0, 1:]
-        high = low = steps.take(first, axis=0, out=sums, mode="clip").copy()
+        by_model = (*first.shape, self.width)
+        steps.take(first, axis=0, out=sums.reshape(by_model), mode="clip")
+        high = low = sums.copy()
         for rows in later:
-            sums += steps.take(rows, axis=0, out=ups[1], mode="clip")
+            steps.take(rows, axis=0, out=ups[1].reshape(by_model), mode="clip")
+            sums += ups[1]
             high, low = np.maximum(high, sums, out=ups[0]), np.minimum(low, sums, out=downs[0])
-        total = weights.take(first, axis=0)
+        total = weights.take(first, axis=0, mode="clip")
         for rows in later:
-            total += weights.take(rows, axis=0)
-        edges[:, 0], edges[1, 1:] = self.first[:, None], total
+            total += weights.take(rows, axis=0, mode="clip")
+        edges[:, 0], edges[1, 1:] = self.first[:, None], total.reshape(sums.shape)
         for before, own in (*pairwise(edges[0]), *pairwise(edges[1])):
             own += before
         high += edges[0, :-1]
@@ -131,8 +154,12 @@ class _Scan:
         self, block: np.ndarray, node: np.ndarray, starts: np.ndarray, room: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
         """Go through blocks from their ``starts``, until the known values' ``room`` is used up."""
-        entries = (self.blocks.rows * len(self.known)).reshape(_BLOCK_ROWS, -1).take(block, axis=1)
-        sums = self.steps.reshape(2, -1).take(np.add(entries, node, out=entries), axis=1)
+        model = node // self.width
+        block = block * self.blocks.rows.shape[3] + model
+        entries = self.blocks.rows.reshape(_BLOCK_ROWS, -1).take(block, axis=1, mode="clip")
+        entries *= self.width
+        entries += node - model * self.width
+        sums = self.steps.reshape(2, -1).take(entries, axis=1, mode="clip")
         can_cut = sums[1] > 0
         for place in range(1, _BLOCK_ROWS):
             sums[:, place] += sums[:, place - 1]
