@@ -244,6 +244,14 @@ def test_shapley_values_match_brute_force(learner):
     assert (values[:, -2:] == 0).all()
 
 
+def test_quadrature_points_are_not_found_anew_for_every_model(monkeypatch):
+    x, labels = problem(70)
+    ensemble = fitted(x, labels, LEARNERS[0])
+    first = shapley_values(ensemble, x[:3])
+    monkeypatch.setattr(np.polynomial.legendre, "leggauss", lambda _: pytest.fail("found anew"))
+    np.testing.assert_equal(shapley_values(ensemble, x[:3]), first)
+
+
 @pytest.mark.parametrize("learner", LEARNERS)
 @pytest.mark.parametrize("kind", ["standard", "minmax"])
 def test_a_reloaded_model_predicts_exactly_the_same(learner, kind):
