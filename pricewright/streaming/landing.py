@@ -13,6 +13,7 @@ from pricewright.sources import schemas
 
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+COUNT_STATE_ROWS = "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows"
 
 
 class StreamJob(Protocol):
@@ -32,9 +33,14 @@ def start(
 
     ``trigger`` takes the arguments of ``DataStreamWriter.trigger``. Remembered ids grow without
     end, so state is kept off the heap, in Spark's RocksDB store, unless the session names another.
+    That store looks up every key it writes or drops, only to report how many it holds. This count
+    is switched off, unless the session asks for it.
     """
     stream = spark.readStream.schema(schemas.ddl(job.source_schema)).parquet(landing)
-    with setting(spark, STATE_STORE, spark.conf.get(STATE_STORE, ROCKSDB)):
+    with (
+        setting(spark, STATE_STORE, spark.conf.get(STATE_STORE, ROCKSDB)),
+        setting(spark, COUNT_STATE_ROWS, spark.conf.get(COUNT_STATE_ROWS, "false")),
+    ):
         return [writer.trigger(**trigger).start() for writer in job.writers(stream)]
 
 

@@ -19,7 +19,7 @@ from pricewright.sources.keyed_table import KeyedTable
 from pricewright.sources.storage import Location
 from pricewright.sources.tables import Tables
 from pricewright.streaming import deliveries, replays_sql
-from pricewright.streaming.landing import ROCKSDB, drain
+from pricewright.streaming.landing import COUNT_STATE_ROWS, ROCKSDB, drain, start
 from pricewright.streaming.quotes import ClosedMonthBars, RunningBars
 from tests.comparing import assert_same_rows, run_sql
 
@@ -195,6 +195,17 @@ def test_a_month_is_emitted_at_its_close_and_never_again(spark, odd_dir, tables,
     ]
 
 
+def test_remembered_quotes_are_not_looked_up_just_to_be_counted(spark, tables, tmp_path):
+    tables.quotes.write.parquet(landing := str(tmp_path / "landing"))
+    queries = start(spark, ClosedMonthBars(spark, str(tmp_path)), landing, availableNow=True)
+    for query in queries:
+        query.awaitTermination()
+    states = queries[0].recentProgress[0].stateOperators
+    assert len(states) == 2
+    assert all(state.numRowsUpdated > 0 >= state.numRowsTotal for state in states)
+    assert spark.conf.get(COUNT_STATE_ROWS, None) is None
+
+
 def test_alerts_are_not_repeated_for_resent_deliveries(odd_dir, tables, feed, tmp_path):
     job = deliveries.breach_alerts(tables.forecast_archive, str(tmp_path))
     final = feed(job, *newest_first_with_overlap(tables.deliveries, "delivered_at"))
