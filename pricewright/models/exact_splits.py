@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricewright.operators.ranking import top_rows
-from pricewright.runtime import counted_lookup
+from pricewright.runtime import BROADCAST_ROWS, as_lookup, materialize
 from pricewright.trees.nodes import TIE_TOLERANCE
 
 SPLIT_COLUMNS = ("slot", "value", "next_value", "missing_left")
@@ -57,14 +57,16 @@ def best_splits(rows: DataFrame, node: Sequence[str], criterion: Criterion) -> D
     after it, and ``missing_left``. Ties go to the earlier feature, the lower value, then to missing
     values going left. The closer a node's targets sum to zero, the fewer buckets are opened.
     """
-    values = rows.selectExpr(*node, "target", "posexplode(features) AS (slot, value)").selectExpr(
-        "*", f"{_BUCKET} AS bucket"
-    )
-    bucket = [*node, "slot", "bucket"]
-    promising = counted_lookup(_promising_buckets(values, node, criterion))
+    values = rows.selectExpr(*node, "target", "posexplode(features) AS (slot, value)")
+    bucket, with_bucket = [*node, "slot", "bucket"], ("*", f"{_BUCKET} AS bucket")
+    opened = materialize(_promising_buckets(values.selectExpr(*with_bucket), node, criterion))
+    promising = as_lookup(opened, n_opened := opened.count())
+    if n_opened <= BROADCAST_ROWS.of(rows.sparkSession):
+        values = _values_near(opened, rows, node)
     in_bucket = f"OVER (PARTITION BY {', '.join(bucket)}, missing_left ORDER BY value)"
     splits = (
-        values.join(promising, bucket, "left_semi")
+        values.selectExpr(*with_bucket)
+        .join(promising, bucket, "left_semi")
         .groupBy(*bucket, "value")
         .agg(F.count("*").alias("n"), F.sum("target").alias("total"))
         .join(promising, bucket)
@@ -86,6 +88,18 @@ def best_splits(rows: DataFrame, node: Sequence[str], criterion: Criterion) -> D
     return winners.where(f"best > {criterion.min_gain}").select(*node, *SPLIT_COLUMNS)
 
 
+def _values_near(buckets: DataFrame, rows: DataFrame, node: Sequence[str]) -> DataFrame:
+    """The values from a feature's first to its last of these ``buckets``. Most have none."""
+    spans = buckets.groupBy(*node, "slot").agg(
+        F.min("low").alias("low"), F.expr("max(coalesce(next_low, double('inf'))) AS high")
+    )
+    return (
+        rows.join(F.broadcast(spans), list(node))
+        .where("features[slot] BETWEEN low AND high")
+        .selectExpr(*node, "target", "slot", "features[slot] AS value")
+    )
+
+
 def _nearly_best(splits: DataFrame, group: Sequence[str]) -> DataFrame:
     best = F.max("gain").over(Window.partitionBy(*group))
     is_tied = f"gain > 0 AND gain >= best * (1 - {TIE_TOLERANCE})"
@@ -137,5 +151,5 @@ def _promising_buckets(values: DataFrame, node: Sequence[str], criterion: Criter
         placed.selectExpr("*", f"max({at_end}) OVER ({per_node}) AS best")
         .selectExpr("*", f"greatest({', '.join(corners)}) AS bound")
         .where(f"bound >= greatest(best, {criterion.min_gain}) * (1 - {_BOUND_SLACK})")
-        .select(*node, "slot", "bucket", "missing_left", "next_low", *_TOTALS)
+        .select(*node, "slot", "bucket", "missing_left", "low", "next_low", *_TOTALS)
     )
