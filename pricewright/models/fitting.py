@@ -3,19 +3,25 @@
 Spark brings each model's feature rows and trials together, and a task fits them and reports on
 the rows the job asks about. Fitted trees leave the task only if the job wants to store them. Models
 with too many rows for one group are fitted by the whole cluster instead, with the same result.
+
+Within a task, Python scales and sorts a model's rows, a Java function grows its trees, and Python
+reports on them. Where that function cannot be had, NumPy grows the same trees.
 """
 
 from __future__ import annotations
 
+import pickle
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
 
+from pricewright.java_functions import java_function
 from pricewright.models.model import Model, Scaler, matrix
 from pricewright.models.oversized import fit_oversized
 from pricewright.models.reports import Report, Reporter
@@ -25,8 +31,16 @@ from pricewright.operators.series import SeriesFrame
 from pricewright.operators.specs import HORIZONS
 from pricewright.operators.validation import fold_number
 from pricewright.runtime import GROUP_ROWS
+from pricewright.trees.compiled import GROW_TREES, pack_fits, unpack_fits
 from pricewright.trees.ensemble import BOOSTED
-from pricewright.trees.growing import Problem, Request, boost_each, fit_all
+from pricewright.trees.growing import (
+    Learner,
+    Problem,
+    Request,
+    boost_each,
+    fit_all,
+    keep_work_arrays,
+)
 
 HOLDOUT = "split_role = 'holdout'"
 SCORING = "is_scoring"
@@ -40,6 +54,7 @@ _BATCH_COST = 100 * FIT_COST
 # Lone boosted fits wait for each other until they have about this many train rows.
 _WAITING_ROWS = 24_000
 _MOST_WAITING = 512
+_REPORTED_BYTES = 1 << 20
 
 
 def with_batch_count(models: DataFrame, features: SeriesFrame, levels: str, most: str) -> DataFrame:
@@ -79,6 +94,55 @@ def fit_and_report(features: SeriesFrame, trials: DataFrame, report: Report, on:
 def _fit_in_groups(
     key: Sequence[str], trials: DataFrame, reporter: Reporter, rows: DataFrame
 ) -> DataFrame:
+    groups = rows.groupBy(*key).cogroup(complete_trials(trials, key).groupBy(*key))
+    if grow_trees := java_function(rows.sparkSession, GROW_TREES):
+        return _fit_in_java(groups, grow_trees, reporter)
+    return _fit_in_numpy(groups, "batch" in trials.columns, reporter)
+
+
+def _fit_in_java(groups: PandasCogroupedOps, grow_trees: str, reporter: Reporter) -> DataFrame:
+    """Three steps of one stage, between which there is a row for every scaled matrix."""
+
+    def prepare(own_rows: pa.Table, own_trials: pa.Table) -> pa.Table:
+        columns = {"fits": [], "context": [], "wanted": []}
+        for work in _shared_work(own_rows, own_trials):
+            fits, layout = pack_fits(work.x, work.labels, work.requests, work.margin)
+            trials = [(own.number, own.is_refit, tuple(own.learner)) for own in work.trials]
+            columns["fits"].append(fits)
+            columns["context"].append(pickle.dumps((trials, tuple(work.scaler), layout)))
+            columns["wanted"].append(_as_stream(work.wanted))
+        return pa.table({name: pa.array(own, pa.binary()) for name, own in columns.items()})
+
+    def report_on(grown: pa.Buffer, context: pa.Buffer, wanted: pa.Buffer) -> Iterator[pa.Table]:
+        trials, scaler, layout = pickle.loads(context)
+        rows, learners = pa.ipc.open_stream(wanted).read_all(), [Learner(*t[2]) for t in trials]
+        for (number, is_refit, _), ensemble in zip(trials, unpack_fits(grown, learners, layout)):
+            yield reporter.report(Model(Scaler(*scaler), ensemble, is_refit), rows, number)
+
+    def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keep_work_arrays()
+        rows = (row for batch in batches for row in zip(*batch.columns))
+        return _in_batches(own for row in rows for own in report_on(*(v.as_buffer() for v in row)))
+
+    prepared = groups.applyInArrow(prepare, "fits binary, context binary, wanted binary")
+    grown = prepared.withColumn("fits", F.call_udf(grow_trees, "fits"))
+    return grown.mapInArrow(report, reporter.schema)
+
+
+def _in_batches(tables: Iterable[pa.Table]) -> Iterator[pa.RecordBatch]:
+    """Small ``tables`` joined, as Spark pays for every batch that it takes from Python."""
+    waiting, n_bytes = [], 0
+    for table in tables:
+        waiting.append(table)
+        n_bytes += table.get_total_buffer_size()
+        if n_bytes >= _REPORTED_BYTES or len(waiting) >= _MOST_WAITING:
+            yield from pa.concat_tables(waiting).combine_chunks().to_batches()
+            waiting, n_bytes = [], 0
+    if waiting:
+        yield from pa.concat_tables(waiting).combine_chunks().to_batches()
+
+
+def _fit_in_numpy(groups: PandasCogroupedOps, is_batched: bool, reporter: Reporter) -> DataFrame:
     """A batch of trials is work enough for one call. Other groups are passed on, many at a time."""
 
     def fit_group(own_rows: pa.Table, own_trials: pa.Table) -> pa.Table:
@@ -93,8 +157,7 @@ def _fit_in_groups(
         for reported in _fit_in_task(tables, reporter):
             yield from reported.to_batches()
 
-    groups = rows.groupBy(*key).cogroup(complete_trials(trials, key).groupBy(*key))
-    if "batch" in key:
+    if is_batched:
         return groups.applyInArrow(fit_group, reporter.schema)
     passed_on = groups.applyInArrow(pass_on, "rows binary, trials binary")
     return passed_on.mapInArrow(fit_many, reporter.schema)
@@ -120,8 +183,8 @@ def _needed_rows(features: DataFrame, on: str) -> DataFrame:
 def _fit_in_task(groups: Iterable[Sequence[pa.Table]], reporter: Reporter) -> Iterator[pa.Table]:
     """The report on every trial of the ``groups``, each a model's rows and its trials.
 
-    Trials that see the same matrix share its scaling and sorting, and grow together. A boosted fit
-    that has its matrix to itself grows beside those of other models instead.
+    Trials that see the same matrix grow together. A boosted fit that has its matrix to itself grows
+    beside those of other models instead.
     """
     problems, owners = [], []
 
@@ -131,32 +194,53 @@ def _fit_in_task(groups: Iterable[Sequence[pa.Table]], reporter: Reporter) -> It
             yield reporter.report(Model(scaler, ensemble, trial.is_refit), wanted, trial.number)
         del problems[:], owners[:]
 
-    for rows, trials in groups:
-        if not len(rows):
-            continue
-        ordered = rows.sort_by("seq")
-        train, wanted = ordered.filter(ordered["is_train"]), ordered.filter(ordered["is_wanted"])
-        features, together = matrix(train["features"]), defaultdict(list)
-        labels, folds = train["label"].to_numpy(), train["fold"].to_numpy()
-        for trial in map(Trial.of, trials.to_pylist()):
-            together[trial.shared_work].append(trial)
-        for own in together.values():
-            scaler, margin = _scaler_of(own[0], features), own[0].margin
-            requests = [Request([m.rows(folds) for m in t.members], t.learner) for t in own]
-            x, (members, learner) = scaler.apply(features), requests[0]
-            if learner.kind == BOOSTED and len(requests) == len(members) == 1:
-                problems.append(Problem(x, labels, members[0], learner, margin))
-                owners.append((own[0], scaler, wanted))
-            else:
-                for trial, ensemble in zip(own, fit_all(x, labels, requests, margin)):
-                    model = Model(scaler, ensemble, trial.is_refit)
-                    yield reporter.report(model, wanted, trial.number)
-            n_waiting = sum(len(problem.x) for problem in problems)
-            if n_waiting >= _WAITING_ROWS or len(problems) >= _MOST_WAITING:
-                yield from report_on_waiting()
+    for work in (work for group in groups for work in _shared_work(*group)):
+        members, learner = work.requests[0]
+        if learner.kind == BOOSTED and len(work.requests) == len(members) == 1:
+            problems.append(Problem(work.x, work.labels, members[0], learner, work.margin))
+            owners.append((work.trials[0], work.scaler, work.wanted))
+        else:
+            fitted = fit_all(work.x, work.labels, work.requests, work.margin)
+            for trial, ensemble in zip(work.trials, fitted):
+                model = Model(work.scaler, ensemble, trial.is_refit)
+                yield reporter.report(model, work.wanted, trial.number)
+        n_waiting = sum(len(problem.x) for problem in problems)
+        if n_waiting >= _WAITING_ROWS or len(problems) >= _MOST_WAITING:
+            yield from report_on_waiting()
     yield from report_on_waiting()
 
 
+class _SharedWork(NamedTuple):
+    """Those ``trials`` of a model that see the same matrix, and share its scaling and sort."""
+
+    trials: Sequence[Trial]
+    requests: Sequence[Request]
+    scaler: Scaler
+    x: np.ndarray
+    labels: np.ndarray
+    wanted: pa.Table
+
+    @property
+    def margin(self) -> float:
+        return self.trials[0].margin
+
+
+def _shared_work(rows: pa.Table, trials: pa.Table) -> Iterator[_SharedWork]:
+    if not len(rows):
+        return
+    ordered = rows.sort_by("seq")
+    train = ordered.select(["features", "label", "fold"]).filter(ordered["is_train"])
+    wanted = ordered.filter(ordered["is_wanted"])
+    features, together = matrix(train["features"]), defaultdict(list)
+    labels, folds = train["label"].to_numpy(), train["fold"].to_numpy()
+    for trial in map(Trial.of, trials.to_pylist()):
+        together[trial.shared_work].append(trial)
+    for own in together.values():
+        scaler = _scaler_of(own[0], features)
+        requests = [Request([m.rows(folds) for m in t.members], t.learner) for t in own]
+        yield _SharedWork(own, requests, scaler, scaler.apply(features), labels, wanted)
+
+
 def _scaler_of(trial: Trial, features: np.ndarray) -> Scaler:
     if trial.unscaled:
         return Scaler.identity(trial.feature_names).without(trial.excluded)

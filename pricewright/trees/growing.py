@@ -96,7 +96,7 @@ def fit_all(
         parts = [grower.bag(members, n_trees, depth)]
     else:
         members, firsts = [rows for own, _ in requests for rows in own], np.cumsum([0, *sizes])
-        base = np.array([_mean(labels[rows]) for rows in members])
+        base = np.array([bounded_mean(labels[rows]) for rows in members])
         settings, parts = np.repeat([own[1:] for own in learners], sizes, axis=0), []
         for some in grower.passes(len(members)):
             entries = _Entries.of_copies(members[some], len(labels))
@@ -137,7 +137,7 @@ def _boost_stack(problems: Sequence[Problem]) -> Iterator[Ensemble]:
     grower = _Grower(columns, labels, leaf_penalty(BOOSTED))
     listed = [own.rows + first for own, first in zip(problems, firsts)]
     entries = _Entries(np.arange(len(sizes)).repeat(sizes), np.arange(len(x)), listed)
-    base = np.array([_mean(labels[rows]) for rows in listed])
+    base = np.array([bounded_mean(labels[rows]) for rows in listed])
     trees = grower.boost(entries, base, *np.transpose([own.learner[1:] for own in problems]))
     rules = grower.all_rules()
     for place, own in enumerate(problems):
@@ -150,7 +150,7 @@ def keep_work_arrays() -> None:
     np.empty(_SCRATCH_BYTES, np.uint8)
 
 
-def _mean(values: np.ndarray) -> float:
+def bounded_mean(values: np.ndarray) -> float:
     """The mean, kept from rounding away from values that are all equal."""
     return min(max(values.mean(), values.min()), values.max())
 
