@@ -4,13 +4,12 @@ Spark brings each model's feature rows and trials together, and a task fits them
 the rows the job asks about. Fitted trees leave the task only if the job wants to store them. Models
 with too many rows for one group are fitted by the whole cluster instead, with the same result.
 
-Within a task, Python scales and sorts a model's rows, a Java function grows its trees, and Python
-reports on them. Where that function cannot be had, NumPy grows the same trees.
+Within a task, a Java function scales a model's rows and grows its trees. Where such functions
+cannot be had, NumPy grows the same trees.
 """
 
 from __future__ import annotations
 
-import pickle
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from functools import partial, reduce
@@ -21,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
 
-from pricewright.java_functions import java_function
+from pricewright.models.java_fits import fit_in_java, has_java_fits
 from pricewright.models.model import Model, Scaler, matrix
 from pricewright.models.oversized import fit_oversized
 from pricewright.models.reports import Report, Reporter
@@ -31,7 +30,6 @@ from pricewright.operators.series import SeriesFrame
 from pricewright.operators.specs import HORIZONS
 from pricewright.operators.validation import fold_number
 from pricewright.runtime import GROUP_ROWS, as_lookup, materialize
-from pricewright.trees.compiled import GROW_TREES, pack_fits, unpack_fits
 from pricewright.trees.ensemble import BOOSTED
 from pricewright.trees.growing import (
     Learner,
@@ -55,7 +53,6 @@ _STEPS_PER_BATCH = 40_000_000
 # Lone boosted fits wait for each other until they have about this many train rows.
 _WAITING_ROWS = 24_000
 _MOST_WAITING = 512
-_REPORTED_BYTES = 1 << 20
 
 
 def with_batch_count(models: DataFrame, features: SeriesFrame, levels: str, most: str) -> DataFrame:
@@ -109,54 +106,13 @@ def _copies_by_batch(features: SeriesFrame, trials: DataFrame) -> SeriesFrame |
 def _fit_in_groups(
     key: Sequence[str], trials: DataFrame, reporter: Reporter, rows: DataFrame
 ) -> DataFrame:
-    groups = rows.groupBy(*key).cogroup(complete_trials(trials, key).groupBy(*key))
-    if grow_trees := java_function(rows.sparkSession, GROW_TREES):
-        return _fit_in_java(groups, grow_trees, reporter)
+    complete = complete_trials(trials, key)
+    if has_java_fits(rows.sparkSession):
+        return fit_in_java(rows, key, complete, reporter)
+    groups = rows.groupBy(*key).cogroup(complete.groupBy(*key))
     return _fit_in_numpy(groups, "batch" in trials.columns, reporter)
 
 
-def _fit_in_java(groups: PandasCogroupedOps, grow_trees: str, reporter: Reporter) -> DataFrame:
-    """Three steps of one stage, between which there is a row for every scaled matrix."""
-
-    def prepare(own_rows: pa.Table, own_trials: pa.Table) -> pa.Table:
-        columns = {"fits": [], "context": [], "wanted": []}
-        for work in _shared_work(own_rows, own_trials):
-            fits, layout = pack_fits(work.x, work.labels, work.requests, work.margin)
-            trials = [(own.number, own.is_refit, tuple(own.learner)) for own in work.trials]
-            columns["fits"].append(fits)
-            columns["context"].append(pickle.dumps((trials, tuple(work.scaler), layout)))
-            columns["wanted"].append(_as_stream(work.wanted))
-        return pa.table({name: pa.array(own, pa.binary()) for name, own in columns.items()})
-
-    def report_on(grown: pa.Buffer, context: pa.Buffer, wanted: pa.Buffer) -> Iterator[pa.Table]:
-        trials, scaler, layout = pickle.loads(context)
-        rows, learners = pa.ipc.open_stream(wanted).read_all(), [Learner(*t[2]) for t in trials]
-        for (number, is_refit, _), ensemble in zip(trials, unpack_fits(grown, learners, layout)):
-            yield reporter.report(Model(Scaler(*scaler), ensemble, is_refit), rows, number)
-
-    def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keep_work_arrays()
-        rows = (row for batch in batches for row in zip(*batch.columns))
-        return _in_batches(own for row in rows for own in report_on(*(v.as_buffer() for v in row)))
-
-    prepared = groups.applyInArrow(prepare, "fits binary, context binary, wanted binary")
-    grown = prepared.withColumn("fits", F.call_udf(grow_trees, "fits"))
-    return grown.mapInArrow(report, reporter.schema)
-
-
-def _in_batches(tables: Iterable[pa.Table]) -> Iterator[pa.RecordBatch]:
-    """Small ``tables`` joined, as Spark pays for every batch that it takes from Python."""
-    waiting, n_bytes = [], 0
-    for table in tables:
-        waiting.append(table)
-        n_bytes += table.get_total_buffer_size()
-        if n_bytes >= _REPORTED_BYTES or len(waiting) >= _MOST_WAITING:
-            yield from pa.concat_tables(waiting).combine_chunks().to_batches()
-            waiting, n_bytes = [], 0
-    if waiting:
-        yield from pa.concat_tables(waiting).combine_chunks().to_batches()
-
-
 def _fit_in_numpy(groups: PandasCogroupedOps, is_batched: bool, reporter: Reporter) -> DataFrame:
     """A batch of trials is work enough for one call. Other groups are passed on, many at a time."""
 

@@ -25,6 +25,10 @@ from pricewright.sources import schemas
 from pricewright.trees.ensemble import FOREST, LEAF
 from pricewright.trees.shapley import shapley_values
 
+PREDICT_MEMBERS = "pricewright.models.Predict$Members"
+PREDICT_STAGES = "pricewright.models.Predict$Stages"
+PREDICT_FOLDS = "pricewright.models.Predict$Folds"
+
 _ROWS_PER_CALL = 2_048
 _SCORED = "array<struct<seq:int,dt:date,label:double,pred:double>>"
 _ERROR = f"abs(row.label - row.pred) / greatest(abs(row.label), {MACHINE_EPSILON})"
@@ -40,12 +44,15 @@ class Report:
 
     A report whose columns include ``nodes`` gives one row, which is joined by the stored model. One
     that cannot be added up over shards says ``in_shards`` what can, and how to finish that.
+
+    ``in_java`` names a Java function that can give it, and the SQL for ``columns`` from its result.
     """
 
     carried: Sequence[str]
     columns: schemas.Schema
     compute: Callable[[Model, np.ndarray, pa.Table], Columns]
     in_shards: tuple[Report, Callable[[DataFrame], DataFrame]] | None = None
+    in_java: tuple[str, Sequence[str]] | None = None
 
 
 class Reporter:
@@ -53,6 +60,7 @@ class Reporter:
 
     def __init__(self, report: Report, rows: DataFrame, key: Sequence[str]):
         self._compute, self._carried = report.compute, [*key, *report.carried]
+        self.in_java, self.carried = report.in_java, report.carried
         added = StructType.fromDDL(schemas.ddl({"trial": "int", **report.columns}))
         self.schema = StructType([*(rows.schema[n] for n in self._carried), *added]).toNullable()
         self._arrow_schema = to_arrow_schema(self.schema)
@@ -197,12 +205,25 @@ def _by_feature(carried: Sequence[str], compute: Callable, **columns: str) -> Re
 
 # Per row: the model's prediction and those of a forest's trees, or only those of some refits.
 PREDICTIONS = Report(
-    ("seq", "dt", "label", "n_train"), {"pred": "double", "members": "array<double>"}, _predictions
+    ("seq", "dt", "label", "n_train"),
+    {"pred": "double", "members": "array<double>"},
+    _predictions,
+    in_java=(PREDICT_MEMBERS, ["pred", "parts AS members"]),
 )
 # Per row: ``stages[n]`` is the prediction of the first n trees.
-STAGES = Report(("label", "is_train"), {"stages": "array<double>"}, _stages)
+STAGES = Report(
+    ("label", "is_train"),
+    {"stages": "array<double>"},
+    _stages,
+    in_java=(PREDICT_STAGES, ["parts AS stages"]),
+)
 # Per row: one prediction for each of its ``tree_counts``, by the fit that left out its fold.
-OUT_OF_FOLD = Report(("label", "fold"), {"preds": "array<double>"}, _out_of_fold)
+OUT_OF_FOLD = Report(
+    ("label", "fold", "tree_counts"),
+    {"preds": "array<double>"},
+    _out_of_fold,
+    in_java=(PREDICT_FOLDS, ["transform(tree_counts, n -> parts[pmod(n, size(parts))]) AS preds"]),
+)
 # Per feature and batch of rows: sums of Shapley values, which ``mean_attributions`` completes.
 ATTRIBUTIONS = _by_feature((), _attributions)
 # The same for the batch's train rows, with the predictions for its other rows as ``scored``.

@@ -1,7 +1,8 @@
 """Fits as ``GrowTrees.java`` reads them, and its nodes as ensembles.
 
-Most nodes of a monthly series hold a few dozen rows. Plain compiled loops search those several
-times as fast as array operations do, so that step runs as a Java function in the executor.
+Most nodes of a monthly series hold a few dozen rows. Compiled loops search those several times as
+fast as array operations do, so that step runs in Java in the executor. ``GrowTrees`` takes a matrix
+that is already at hand; the functions of ``models/java_fits.py`` start from feature rows.
 """
 
 from __future__ import annotations
