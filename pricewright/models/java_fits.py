@@ -15,20 +15,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewright.java_functions import java_function
-from pricewright.models.model import Model, Scaler
+from pricewright.models.model import Model, Scaler, list_column
 from pricewright.models.reports import Reporter
 from pricewright.models.trials import THRESHOLD_MARGIN
 from pricewright.trees.compiled import unpack_fits
 from pricewright.trees.growing import Learner, keep_work_arrays
 
 FIT_TREES = "pricewright.models.FitTrees"
+EXPLAIN_TREES = "pricewright.models.ExplainTrees"
 
-# What ``ScaledRows.java`` reads, and what ``FitTrees.java`` and ``Predict.java`` give.
+# What ``ScaledRows.java`` reads, and what the functions give.
 _ROW = "struct(seq, is_train, is_wanted, fold, label, features)"
 _TRIAL = "struct(trial, n_estimators, max_depth, learning_rate, subsample, members)"
 _ARGUMENTS = "model_rows, struct(learner, scaling, margin, is_kept, trials)"
 _FITTED = """struct<center:array<double>, spread:array<double>, varying:array<int>,
                     bases:array<array<double>>, nodes:binary>"""
+_EXPLAINED = f"struct<fitted:{_FITTED}, attributions:array<binary>>"
 _PREDICTED = "array<array<struct<trial:int, pred:double, parts:array<double>>>>"
 
 _BYTES_PER_BATCH = 1 << 20
@@ -89,7 +91,8 @@ def _report_in_python(
     rows: DataFrame, key: Sequence[str], trials: DataFrame, reporter: Reporter
 ) -> DataFrame:
     def report_on(own: pa.StructScalar) -> Iterator[pa.Table]:
-        fitted, is_kept = own["fitted"], own["is_kept"].values.to_numpy(zero_copy_only=False)
+        fitted = own["result"]["fitted"]
+        is_kept = own["is_kept"].values.to_numpy(zero_copy_only=False)
         center, spread, varying = (
             fitted[name].values.to_numpy() for name in ("center", "spread", "varying")
         )
@@ -99,19 +102,29 @@ def _report_in_python(
         kind, layout = own["learner"].as_py(), (varying, fitted["bases"].as_py())
         learners = [Learner(kind, trial["n_estimators"], trial["max_depth"]) for trial in listed]
         ensembles = unpack_fits(fitted["nodes"].as_buffer(), learners, layout)
-        for trial, ensemble in zip(listed, ensembles):
+        for place, (trial, ensemble) in enumerate(zip(listed, ensembles)):
             model = Model(scaler, ensemble, is_refit=trial["members"][0]["resample"] > 0)
-            yield reporter.report(model, wanted, trial["trial"])
+            given = wanted
+            if reporter.explains_all:
+                values = np.frombuffer(own["result"]["attributions"][place].as_py(), "<f8")
+                by_row = list_column(values.reshape(len(wanted), len(names)))
+                given = wanted.append_column("attributions", by_row)
+            yield reporter.report(model, given, trial["trial"])
 
     def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keep_work_arrays()
         fits = (own for batch in batches for own in batch.to_struct_array())
         return _in_batches(table for own in fits for table in report_on(own))
 
-    fit = f"{java_function(rows.sparkSession, FIT_TREES, _FITTED)}({_ARGUMENTS}) AS fitted"
+    if reporter.explains_all:
+        explain = java_function(rows.sparkSession, EXPLAIN_TREES, _EXPLAINED)
+        row, result = _ROW, f"{explain}({_ARGUMENTS})"
+    else:
+        fit = java_function(rows.sparkSession, FIT_TREES, _FITTED)
+        row, result = f"IF(is_train, {_ROW}, NULL)", f"struct({fit}({_ARGUMENTS}) AS fitted)"
     return (
-        _gathered(rows, key, trials, f"IF(is_train, {_ROW}, NULL)", rows.columns)
-        .selectExpr("learner", "names", "is_kept", "trials", "wanted", fit)
+        _gathered(rows, key, trials, row, rows.columns)
+        .selectExpr("learner", "names", "is_kept", "trials", "wanted", f"{result} AS result")
         .mapInArrow(report, reporter.schema)
     )
 

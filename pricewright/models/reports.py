@@ -46,6 +46,8 @@ class Report:
     that cannot be added up over shards says ``in_shards`` what can, and how to finish that.
 
     ``in_java`` names a Java function that can give it, and the SQL for ``columns`` from its result.
+    A report that ``explains_all`` its rows finds their ``attributions`` among their columns, if
+    Java has fitted the model.
     """
 
     carried: Sequence[str]
@@ -53,6 +55,7 @@ class Report:
     compute: Callable[[Model, np.ndarray, pa.Table], Columns]
     in_shards: tuple[Report, Callable[[DataFrame], DataFrame]] | None = None
     in_java: tuple[str, Sequence[str]] | None = None
+    explains_all: bool = False
 
 
 class Reporter:
@@ -61,6 +64,7 @@ class Reporter:
     def __init__(self, report: Report, rows: DataFrame, key: Sequence[str]):
         self._compute, self._carried = report.compute, [*key, *report.carried]
         self.in_java, self.carried = report.in_java, report.carried
+        self.explains_all = report.explains_all
         added = StructType.fromDDL(schemas.ddl({"trial": "int", **report.columns}))
         self.schema = StructType([*(rows.schema[n] for n in self._carried), *added]).toNullable()
         self._arrow_schema = to_arrow_schema(self.schema)
@@ -131,7 +135,11 @@ def _out_of_fold(model: Model, x: np.ndarray, rows: pa.Table) -> Columns:
 
 
 def _attributions(model: Model, x: np.ndarray, rows: pa.Table) -> Columns:
-    values, expected = shapley_values(model.ensemble, x)
+    if "attributions" in rows.column_names:
+        values = matrix(rows["attributions"]).reshape(x.shape)
+        _, expected = shapley_values(model.ensemble, x[:0])
+    else:
+        values, expected = shapley_values(model.ensemble, x)
     rule, n_features = model.ensemble.trees.rule, x.shape[1]
     n_splits = np.bincount(model.ensemble.rules.feature[rule[rule != LEAF]], minlength=n_features)
     return {
@@ -149,7 +157,7 @@ def _attributions(model: Model, x: np.ndarray, rows: pa.Table) -> Columns:
 
 def _importance(model: Model, x: np.ndarray, rows: pa.Table) -> Columns:
     is_train = rows["is_train"].to_numpy()
-    columns = _attributions(model, x[is_train], rows)
+    columns = _attributions(model, x[is_train], rows.filter(is_train))
     scored = _scored(model, x[~is_train], rows.filter(~is_train))
     return {**columns, "scored": scored.take(columns["row"])}
 
@@ -227,7 +235,7 @@ OUT_OF_FOLD = Report(
 # Per feature and batch of rows: sums of Shapley values, which ``mean_attributions`` completes.
 ATTRIBUTIONS = _by_feature((), _attributions)
 # The same for the batch's train rows, with the predictions for its other rows as ``scored``.
-IMPORTANCE = _by_feature(("n_train",), _importance, scored=_SCORED)
+IMPORTANCE = replace(_by_feature(("n_train",), _importance, scored=_SCORED), explains_all=True)
 # Per model: its stored form, with its predictions for a few rows as ``scored``.
 STORED_MODEL = Report(
     ("product", "n_train"),
