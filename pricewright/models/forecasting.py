@@ -110,8 +110,8 @@ def replay_forecasts(inputs: ForecastInputs, months: Sequence[date]) -> DataFram
     The reference month is one more key column, so all months are trained in a single job.
     """
     bars, reach = configured_bars(inputs.prices, inputs.models, inputs.month)
-    cost = FIT_COST * len(months)
-    prepared = apply_recipes(as_known_at(bars, months), inputs.models, reach, cost=cost)
+    known = as_known_at(bars, months)
+    prepared = apply_recipes(known, inputs.models, reach, cost=FIT_COST, variants=len(months))
     trials = inputs.models.withColumn("snapshot_dt", F.explode(F.lit(list(months))))
     features = with_features(prepared, inputs, reach)
     return fit_and_report(features, trials, reports.PREDICTIONS, SCORING).selectExpr(

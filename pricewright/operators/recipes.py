@@ -89,6 +89,7 @@ def apply_recipes(
     reach: Reach,
     model_columns: Sequence[str] = ("horizon",),
     cost: float = 1.0,
+    variants: int = 1,
 ) -> SeriesFrame:
     """One sequence of rows per model, numbered by ``seq``, with ``label`` and lagged bar ranges.
 
@@ -98,7 +99,8 @@ def apply_recipes(
     they never affect an earlier row. All that horizons share is done once per series.
 
     ``model_columns`` tell the ``models`` of one series apart, and ``cost`` is the work that will
-    follow per row (see :meth:`SeriesFrame.colocated`).
+    follow per row (see :meth:`SeriesFrame.colocated`). ``variants`` is how many sequences there
+    are for each series and horizon, such as one per reference month.
     """
     key = (*bars.key, *model_columns)
     return (
@@ -109,7 +111,7 @@ def apply_recipes(
         .join(models.select("grain_id", *model_columns, *_MODEL_SETTINGS), n_rows=reach.n_models)
         .transform(lambda rows: _complete_rows(rows, key))
         .keyed_by(*key)
-        .colocated(cost, fan_out=reach.ahead)
+        .colocated(cost, fan_out=reach.ahead * variants)
         .numbered(["place"])
     )
 

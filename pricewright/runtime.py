@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _ROWS_PER_TASK = 1_000_000
 _BALANCING_WAVES = 8
+# From this cost on a stage fits models, for which it gathers and sorts wide feature rows.
+_FITTING_COST = 100
+_ROWS_PER_FITTING_TASK = 200_000
 
 
 @dataclass(frozen=True)
@@ -106,10 +109,12 @@ def task_count(spark: SparkSession, n_rows: int, cost: float = 1.0) -> int:
 
     Adaptive execution sizes partitions by bytes and would merge small but slow work into too few
     tasks. Slow stages get up to eight tasks per core, which evens out models of unequal size.
+    Stages that fit models get as many more as keep a task's rows in memory.
     """
     cores = spark.sparkContext.defaultParallelism
     waves = n_rows / _ROWS_PER_TASK / cores
-    return cores * math.ceil(max(1, waves, min(waves * cost, _BALANCING_WAVES)))
+    least = n_rows / _ROWS_PER_FITTING_TASK / cores if cost >= _FITTING_COST else waves
+    return cores * math.ceil(max(1, least, min(waves * cost, _BALANCING_WAVES)))
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
