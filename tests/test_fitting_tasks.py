@@ -6,11 +6,12 @@ from datetime import date
 
 import pytest
 
-from pricewright.models import forecasting
+from pricewright.models import forecasting, lag_search
 from pricewright.models.fitting import FIT_COST
 from pricewright.operators import series
 from pricewright.plans.inputs import REFERENCE_DATE, load_inputs
 from pricewright.runtime import task_count
+from pricewright.sources.tables import Tables
 
 
 @pytest.fixture
@@ -37,3 +38,10 @@ def test_every_replayed_month_counts_towards_the_tasks(spark, tiny_dir, planned_
     for months in ([12], [10, 11, 12]):
         forecasting.replay_forecasts(inputs, [date(2024, month, 1) for month in months])
     assert planned_rows[1] == 3 * planned_rows[0] > 0
+
+
+def test_every_lag_candidate_counts_towards_the_tasks(spark, tiny_dir, planned_rows):
+    inputs, spec = load_inputs(spark, tiny_dir, REFERENCE_DATE), Tables(spark, tiny_dir).series_spec
+    for windows in ([3], [3, 6]):
+        lag_search.search_lags(inputs, spec, [1], lag_search.LagSearch(windows=windows))
+    assert planned_rows[1] == 2 * planned_rows[0] > 0
