@@ -18,6 +18,6 @@ def array_deviation(values: str, mean: str, *, sample: bool) -> str:
 
     It is exactly 0 for equal values, and null if there are too few.
     """
-    squares = f"aggregate({values}, 0D, (total, x) -> total + pow(x - {mean}, 2D))"
+    squares = f"aggregate({values}, 0D, (total, x) -> total + (x - {mean}) * (x - {mean}))"
     freedom = f"size({values}) - {int(sample)}"
     return f"IF({freedom} > 0, sqrt({squares} / ({freedom})), NULL)"

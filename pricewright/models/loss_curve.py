@@ -24,9 +24,10 @@ def loss_curves(features: SeriesFrame, models: DataFrame) -> DataFrame:
     return (
         fit_and_report(rows, trials, reports.STAGES, on="true")
         .selectExpr("*", "posexplode(stages) AS (round_no, pred)")
+        .withColumn("square", F.expr("(label - pred) * (label - pred)"))
         .groupBy(*MODEL_KEY, "round_no")
         .agg(
-            F.expr("sqrt(avg(pow(label - pred, 2)) FILTER (WHERE is_train)) AS train_rmse"),
-            F.expr("sqrt(avg(pow(label - pred, 2)) FILTER (WHERE NOT is_train)) AS holdout_rmse"),
+            F.expr("sqrt(avg(square) FILTER (WHERE is_train)) AS train_rmse"),
+            F.expr("sqrt(avg(square) FILTER (WHERE NOT is_train)) AS holdout_rmse"),
         )
     )
