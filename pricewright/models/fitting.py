@@ -30,7 +30,7 @@ from pricewright.operators.series import SeriesFrame
 from pricewright.operators.specs import HORIZONS
 from pricewright.operators.validation import fold_number
 from pricewright.runtime import GROUP_ROWS, as_lookup, materialize
-from pricewright.trees.ensemble import BOOSTED
+from pricewright.trees.ensemble import BOOSTED, FOREST
 from pricewright.trees.growing import (
     Learner,
     Problem,
@@ -107,7 +107,9 @@ def _fit_in_groups(
     key: Sequence[str], trials: DataFrame, reporter: Reporter, rows: DataFrame
 ) -> DataFrame:
     complete = complete_trials(trials, key)
-    if has_java_fits(rows.sparkSession):
+    # An unknown learner is left to Python, which raises the error that callers expect.
+    unknown = trials.where(~F.col("learner").isin(FOREST, BOOSTED))
+    if has_java_fits(rows.sparkSession) and unknown.isEmpty():
         return fit_in_java(rows, key, complete, reporter)
     groups = rows.groupBy(*key).cogroup(complete.groupBy(*key))
     return _fit_in_numpy(groups, "batch" in trials.columns, reporter)
