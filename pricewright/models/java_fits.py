@@ -1,4 +1,4 @@
-"""Fitting by Java functions, on one row for each model and choice of its features.
+"""Fitting by Java functions, on one row for each model and scaling of its features.
 
 Spark gathers a model's train rows in the stage that built them and joins its trials to them. Plain
 predictions never leave the JVM. For other reports, Python gets the trees and the wanted rows.
@@ -27,6 +27,7 @@ EXPLAIN_TREES = "pricewright.models.ExplainTrees"
 # What ``ScaledRows.java`` reads, and what the functions give.
 _ROW = "struct(seq, is_train, is_wanted, fold, label, features)"
 _TRIAL = "struct(trial, n_estimators, max_depth, learning_rate, subsample, members)"
+_GROUP = "struct(learner, scaling, margin, is_kept, trials, names)"
 _ARGUMENTS = "model_rows, struct(learner, scaling, margin, is_kept, trials)"
 _FITTED = """struct<center:array<double>, spread:array<double>, varying:array<int>,
                     bases:array<array<double>>, nodes:binary>"""
@@ -50,7 +51,7 @@ def fit_in_java(
         return _report_in_python(rows, key, trials, reporter)
     class_name, columns = reporter.in_java
     predict = java_function(rows.sparkSession, class_name, _PREDICTED)
-    by_row = f"inline(arrays_zip(wanted, {predict}({_ARGUMENTS}))) AS (own, predicted)"
+    by_row = f"inline(arrays_zip(wanted, {predict}(model_rows, groups))) AS (own, predicted)"
     return (
         _gathered(rows, key, trials, _ROW, reporter.carried)
         .selectExpr(*key, by_row)
@@ -63,7 +64,7 @@ def fit_in_java(
 def _gathered(
     rows: DataFrame, key: Sequence[str], trials: DataFrame, row: str, carried: Sequence[str]
 ) -> DataFrame:
-    """A model's rows beside the ``trials`` that see the same matrix and can be fitted together.
+    """A model's rows beside its ``trials``, in ``groups`` that see one matrix and grow together.
 
     ``wanted`` has the ``carried`` columns of the wanted rows, by ``seq``. Hashing the trials spares
     the wide rows a sort.
@@ -83,6 +84,9 @@ def _gathered(
         trials.withColumns({name: F.expr(rule) for name, rule in shared.items()})
         .groupBy(*key, "learner", *shared)
         .agg(F.expr(f"collect_list({_TRIAL}) AS trials"), F.first("feature_names").alias("names"))
+        .groupBy(*key, "scaling")
+        .agg(F.expr(f"collect_list({_GROUP}) AS groups"))
+        .drop("scaling")
     )
     return by_model.join(together.hint("shuffle_hash"), list(key))
 
@@ -124,6 +128,7 @@ def _report_in_python(
         row, result = f"IF(is_train, {_ROW}, NULL)", f"struct({fit}({_ARGUMENTS}) AS fitted)"
     return (
         _gathered(rows, key, trials, row, rows.columns)
+        .selectExpr("model_rows", "wanted", "inline_outer(groups)")
         .selectExpr("learner", "names", "is_kept", "trials", "wanted", f"{result} AS result")
         .mapInArrow(report, reporter.schema)
     )

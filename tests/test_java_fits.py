@@ -7,6 +7,7 @@ import re
 import pytest
 
 from pricewright.java_functions import JAVA_SETTING
+from pricewright.models import java_fits
 from pricewright.plans import tuning
 from tests.comparing import assert_same_rows
 
@@ -27,3 +28,18 @@ def test_predictions_need_no_python_and_are_those_of_numpy(spark, odd_dir, capsy
     result.explain("formatted")
     assert not re.search("Python|Arrow|Pandas", capsys.readouterr().out)
     assert_same_rows(result, by_numpy(spark, lambda: job(spark, odd_dir)), tolerance=0)
+
+
+def test_feature_sets_share_one_unshuffled_copy_of_their_rows(spark, odd_dir, capsys, monkeypatch):
+    def noting(*arguments):
+        noted.append(gather(*arguments))
+        return noted[-1]
+
+    noted, gather = [], java_fits._gathered
+    monkeypatch.setattr(java_fits, "_gathered", noting)
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "200")
+    tuning.indicator_ablation(session, odd_dir).explain("formatted")
+    assert not re.search(r"Exchange\nInput .*\b(features|model_rows)#", capsys.readouterr().out)
+    models = noted[0].select("grain_id", "horizon").collect()
+    assert len(models) == len(set(models)) > 0
