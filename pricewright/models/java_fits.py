@@ -1,7 +1,8 @@
 """Fitting by Java functions, on one row for each model and scaling of its features.
 
 Spark gathers a model's train rows in the stage that built them and joins its trials to them. Plain
-predictions never leave the JVM. For other reports, Python gets the trees and the wanted rows.
+predictions and stored models never leave the JVM. For other reports, Python gets the trees and the
+wanted rows.
 """
 
 from __future__ import annotations
@@ -16,8 +17,10 @@ from pyspark.sql import functions as F
 
 from pricewright.java_functions import java_function
 from pricewright.models.model import Model, Scaler, list_column
-from pricewright.models.reports import Reporter
+from pricewright.models.reports import STORE_TREES, Reporter
 from pricewright.models.trials import THRESHOLD_MARGIN
+from pricewright.runtime import SHARD_NODES
+from pricewright.sources.schemas import MODELS
 from pricewright.trees.compiled import unpack_fits
 from pricewright.trees.growing import Learner, keep_work_arrays
 
@@ -33,6 +36,8 @@ _FITTED = """struct<center:array<double>, spread:array<double>, varying:array<in
                     bases:array<array<double>>, nodes:binary>"""
 _EXPLAINED = f"struct<fitted:{_FITTED}, attributions:array<binary>>"
 _PREDICTED = "array<array<struct<trial:int, pred:double, parts:array<double>>>>"
+_STORED = f"""array<struct<trial:int, base_value:double, scaler:{MODELS["scaler"]},
+    nodes:{MODELS["nodes"]}, feature_names:array<string>, preds:array<double>>>"""
 
 _BYTES_PER_BATCH = 1 << 20
 _TABLES_PER_BATCH = 512
@@ -50,6 +55,8 @@ def fit_in_java(
     if reporter.in_java is None:
         return _report_in_python(rows, key, trials, reporter)
     class_name, columns = reporter.in_java
+    if class_name == STORE_TREES:
+        return _stored(rows, key, trials, reporter)
     predict = java_function(rows.sparkSession, class_name, _PREDICTED)
     by_row = f"inline(arrays_zip(wanted, {predict}(model_rows, groups))) AS (own, predicted)"
     return (
@@ -61,6 +68,24 @@ def fit_in_java(
     )
 
 
+def _stored(
+    rows: DataFrame, key: Sequence[str], trials: DataFrame, reporter: Reporter
+) -> DataFrame:
+    """The rows of a model table, with the ``carried`` columns of each model's first wanted row."""
+    spark, (class_name, columns) = rows.sparkSession, reporter.in_java
+    store = java_function(spark, class_name, _STORED)
+    by_shard = f"inline({store}(model_rows, shared, {SHARD_NODES.of(spark)}L))"
+    carried = (f"wanted[0].{name} AS {name}" for name in reporter.carried)
+    return (
+        _gathered(rows, key, trials, _ROW, ["dt", "label", *reporter.carried])
+        .where("size(wanted) > 0")
+        .selectExpr(*key, "model_rows", "wanted", "explode_outer(groups) AS shared")
+        .selectExpr(*key, "wanted", "shared.learner", by_shard)
+        .selectExpr("*", *carried, *columns)
+        .select(*reporter.schema.names)
+    )
+
+
 def _gathered(
     rows: DataFrame, key: Sequence[str], trials: DataFrame, row: str, carried: Sequence[str]
 ) -> DataFrame:

@@ -28,6 +28,7 @@ from pricewright.trees.shapley import shapley_values
 PREDICT_MEMBERS = "pricewright.models.Predict$Members"
 PREDICT_STAGES = "pricewright.models.Predict$Stages"
 PREDICT_FOLDS = "pricewright.models.Predict$Folds"
+STORE_TREES = "pricewright.models.StoreTrees"
 
 _ROWS_PER_CALL = 2_048
 _SCORED = "array<struct<seq:int,dt:date,label:double,pred:double>>"
@@ -246,6 +247,10 @@ STORED_MODEL = Report(
         "scored": _SCORED,
     },
     _stored_model,
+    in_java=(
+        STORE_TREES,
+        ["zip_with(wanted, preds, (w, p) -> struct(w.seq, w.dt, w.label, p AS pred)) AS scored"],
+    ),
 )
 # Per model or batch of refits: as above, where each of the refits starts, and their packed trees.
 STORED_WITH_REFITS = Report(

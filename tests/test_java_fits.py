@@ -1,4 +1,4 @@
-"""Jobs that only predict, which scale, fit and score a model without leaving the JVM."""
+"""Jobs that scale, fit, score and store a model without leaving the JVM."""
 
 from __future__ import annotations
 
@@ -7,8 +7,11 @@ import re
 import pytest
 
 from pricewright.java_functions import JAVA_SETTING
-from pricewright.models import java_fits
+from pricewright.models import forecasting, java_fits
+from pricewright.operators.features import feature_rows
 from pricewright.plans import tuning
+from pricewright.plans.inputs import REFERENCE_DATE, load_inputs
+from pricewright.runtime import SHARD_NODES
 from tests.comparing import assert_same_rows
 
 
@@ -43,3 +46,19 @@ def test_feature_sets_share_one_unshuffled_copy_of_their_rows(spark, odd_dir, ca
     assert not re.search(r"Exchange\nInput .*\b(features|model_rows)#", capsys.readouterr().out)
     models = noted[0].select("grain_id", "horizon").collect()
     assert len(models) == len(set(models)) > 0
+
+
+@pytest.mark.parametrize("nodes_per_row", [SHARD_NODES.default, 40])
+def test_stored_models_need_no_python_and_are_those_of_numpy(
+    spark, odd_dir, capsys, set_limit, nodes_per_row
+):
+    def train():
+        return forecasting.train_models(feature_rows(inputs), inputs.models, inputs.month)
+
+    set_limit(SHARD_NODES, nodes_per_row)
+    inputs = load_inputs(spark, odd_dir, REFERENCE_DATE).excluding(["holidays", "stat056"])
+    trained = train()
+    trained.explain("formatted")
+    assert not re.search("Python|Arrow|Pandas", capsys.readouterr().out)
+    found, expected = (own.to_pylist() for own in (trained.toArrow(), by_numpy(spark, train)))
+    assert found and sorted(map(repr, found)) == sorted(map(repr, expected))
