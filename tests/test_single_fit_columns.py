@@ -7,7 +7,9 @@ from dataclasses import replace
 
 from pricewright.models import forecasting
 from pricewright.models.fitting import SCORING
+from pricewright.plans import single_fit
 from pricewright.plans.inputs import REFERENCE_DATE, load_inputs
+from pricewright.runtime import end_step
 
 
 def test_forecasts_and_attributions_read_no_trees(spark, odd_dir, capsys):
@@ -17,3 +19,14 @@ def test_forecasts_and_attributions_read_no_trees(spark, odd_dir, capsys):
         output.explain("formatted")
         plan = capsys.readouterr().out
         assert "details#" in plan and not re.search(r"\bnodes\b", plan)
+
+
+def test_an_experiment_writes_no_trees(spark, odd_dir, monkeypatch):
+    def noting(rows, **options):
+        written.extend(rows.columns)
+        return end_step(rows, **options)
+
+    written = []
+    monkeypatch.setattr(forecasting, "end_step", noting)
+    assert single_fit.run_experiment(spark, odd_dir).count() > 0
+    assert "details" in written and "nodes" not in written
